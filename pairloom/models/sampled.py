@@ -1,0 +1,75 @@
+"""A statistical model that samples its answer, for when no neural weights are at hand."""
+
+from __future__ import annotations
+
+import random
+import re
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pairloom.models.base import GenerationSettings, PromptBatch
+from pairloom.models.word_table import WordTable
+
+_WORD = re.compile(r"[^\W\d_]+(?:['-][^\W\d_]+)*")
+
+
+@dataclass(frozen=True)
+class SampledWordModel:
+    """Draws a translation for each source word from learned probabilities, applying the settings to whole words.
+
+    Numbers, punctuation and unknown words are copied.
+    """
+
+    choices: WordTable
+
+    @classmethod
+    def of(cls, lexicon: DataFrame) -> SampledWordModel:
+        """From a lexicon cut off at some probability p, which leaves a word at most 1/p translations."""
+        entries = F.sort_array(F.collect_list(F.struct("target_word", F.round("probability", 9))))
+        return cls(WordTable.of(lexicon.groupBy("source_word").agg(F.map_from_entries(entries))))
+
+    def generate(self, batch: PromptBatch) -> list[list[int]]:
+        sources = batch.source_texts()
+        choices = self.choices.covering({word.lower() for source in sources for word in _WORD.findall(source)})
+        return batch.completed_with([_answer(*row, choices, batch.settings) for row in zip(sources, batch.seeds)])
+
+
+def draw(probabilities: Mapping[str, float], settings: GenerationSettings, generator: random.Random) -> str:
+    """Sharpen by the temperature, keep the likeliest words that together reach ``top_p``, and draw one of them."""
+    words = sorted(probabilities, key=lambda word: (-probabilities[word], word))
+    if not settings.do_sample:
+        return words[0]
+    top = probabilities[words[0]]
+    cumulative = list(accumulate((probabilities[word] / top) ** (1 / settings.temperature) for word in words))
+    size = 1 + sum(mass < settings.top_p * cumulative[-1] for mass in cumulative)
+    return generator.choices(words[:size], cum_weights=cumulative[:size])[0]
+
+
+def _answer(
+    source: str, seed: int, choices: Mapping[str, Sequence[tuple[str, float]]], settings: GenerationSettings
+) -> str:
+    generator, said, phrases, recent = random.Random(seed), set(), set(), ()
+
+    def translate(match: re.Match) -> str:
+        nonlocal recent
+        allowed = {
+            word: probability**settings.repetition_penalty if word in said else probability
+            for word, probability in choices.get(match[0].lower(), [(match[0], 1.0)])
+            if (*recent, word) not in phrases
+        }
+        if not allowed:
+            return ""
+        word = draw(allowed, settings, generator)
+        said.add(word)
+        recent = (*recent, word)
+        if len(recent) == settings.no_repeat_ngram_size:
+            phrases.add(recent)
+        if len(recent) >= settings.no_repeat_ngram_size:
+            recent = recent[1:]
+        return word
+
+    return _WORD.sub(translate, source)

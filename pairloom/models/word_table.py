@@ -1,0 +1,43 @@
+"""The word lists of word-based models, for lookups inside tasks."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+from typing import Any
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+
+from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, is_small
+from pairloom.sources.folders import new_folder, store
+
+
+@dataclass(frozen=True)
+class WordTable:
+    """Maps words to entries. A small table travels with the model; a large one is read, as needed, from shared files."""
+
+    entries: Mapping[str, Any] | None = None
+    path: str | None = None
+
+    @classmethod
+    def of(cls, table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> WordTable:
+        """From a table of two columns: a unique word, and its entry."""
+        table = table.toDF("word", "entry")
+        if is_small(table, limit):
+            return cls(entries=_as_dict(table.toArrow()))
+        path = new_folder(table.sparkSession, "word-table")
+        store(table.orderBy("word"), path)
+        return cls(path=path)
+
+    def covering(self, words: Collection[str]) -> Mapping[str, Any]:
+        """A mapping with at least those of the words that the table lists."""
+        if self.entries is not None:
+            return self.entries
+        return _as_dict(pq.read_table(self.path, filters=pc.field("word").isin(pa.array(words, pa.string()))))
+
+
+def _as_dict(table: pa.Table) -> dict[str, Any]:
+    return dict(zip(table["word"].to_pylist(), table["entry"].to_pylist()))
