@@ -26,7 +26,7 @@ from pairloom.sources.tables import read_table
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable record of the delivered corpus files, each file read by its own header."""
-    return _usable_records(spark, data_dir, "corpus_files", RAW_COLUMNS).drop("split")
+    return _usable_records(spark, data_dir, "corpus_files", RAW_COLUMNS)
 
 
 def scan_csv_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,11 @@ _DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
-WRITE_OPTIONS = {**_DIALECT, **MARK_COMPLETE}
+
+
+def write_options(n_columns: int) -> dict[str, object]:
+    """Writer options for this dialect. A lone column is always quoted, or a null in it would be a line to skip."""
+    return {**_DIALECT, **MARK_COMPLETE, "quoteAll": n_columns == 1}
 
 
 def read_options(multi_line: bool = True, keep_empty: bool = False) -> dict[str, object]:
@@ -37,7 +41,7 @@ def read_options(multi_line: bool = True, keep_empty: bool = False) -> dict[str,
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing an earlier one."""
-    table.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    table.write.mode("overwrite").options(**write_options(len(table.columns))).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True, keep_empty: bool = False) -> DataFrame:

@@ -58,7 +58,8 @@ class SplitDataset:
         return is_complete(self.spark, self.path)
 
     def _writer(self, table: DataFrame) -> DataFrameWriter:
-        options = csv_files.WRITE_OPTIONS if self.file_format == "csv" else MARK_COMPLETE
+        n_columns = len(set(table.columns) - {"split"})
+        options = csv_files.write_options(n_columns) if self.file_format == "csv" else MARK_COMPLETE
         return table.write.format(self.file_format).mode("overwrite").options(**options)
 
 
