@@ -40,18 +40,23 @@ def has_repeats(items: Column) -> Column:
 
 
 def common_items(left: Column, right: Column) -> Column:
-    """The multiset intersection: each item as often as the side that has fewer of it."""
-    sides = F.transform(F.array(left, right), _numbered)
+    """The multiset intersection: each item as often as the side that has fewer of it.
+
+    That is the set intersection, plus the second, third, ... occurrences that both sides have.
+    """
+    sides = F.transform(F.array(left, right), _numbered_repeats)
     shared = bind(sides, lambda both: F.array_intersect(F.get(both, 0), F.get(both, 1)))
-    with_repeats = F.transform(shared, lambda item: F.substring_index(item, _OCCURRENCE_MARK, 1))
-    return F.when(has_repeats(left) & has_repeats(right), with_repeats).otherwise(F.array_intersect(left, right))
+    shared_repeats = F.transform(shared, lambda item: F.substring_index(item, _OCCURRENCE_MARK, 1))
+    further = F.when(has_repeats(right) & has_repeats(left), shared_repeats).otherwise(F.array())
+    return F.concat(F.array_intersect(left, right), further)
 
 
-def _numbered(items: Column) -> Column:
-    """Make repeats distinct by appending 1, 2, ... to the occurrences of each item."""
+def _numbered_repeats(items: Column) -> Column:
+    """The occurrences of each item after its first, made distinct by appending 1, 2, ..."""
 
     def occurrences(entry: Column) -> Column:
         numbers = F.sequence(F.lit(1), entry["count"])
         return F.transform(numbers, lambda number: F.concat_ws(_OCCURRENCE_MARK, entry["item"], number))
 
-    return F.flatten(F.transform(item_counts(items), occurrences))
+    repeats = bind(F.sort_array(items), lambda ordered: F.filter(ordered, lambda item, i: item == F.get(ordered, i - 1)))
+    return F.flatten(F.transform(item_counts(repeats), occurrences))

@@ -5,30 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairloom.functions.text import replace_all, words
+from pairloom.functions.text import WHITESPACE_CLASS, find_all, replace_all, words
 
 # The "13a" tokenisation that BLEU scores are reported with (Post 2018): literal replacements, then four passes that
 # put spaces around punctuation. Periods and commas between digits, and hyphens inside words, stay attached.
 MARKUP_REPLACEMENTS = {"<skipped>": "", "-\n": "", "\n": " ", "&quot;": '"', "&amp;": "&", "&lt;": "<", "&gt;": ">"}
+SYMBOL_CLASS = r"""!"#$%&()*+/:;<=>?@\[\\\]^_`{|}~"""
 SPACING_PASSES = {
-    r"([!-&(-+/:-@\[-`{-~])": " $1 ",
-    r"([^0-9])([.,])": "$1 $2 ",
-    r"([.,])([^0-9])": " $1 $2",
-    r"([0-9])(-)": "$1 $2 ",
+    f"([{SYMBOL_CLASS}])": " $1 ",
+    "([^0-9])([.,])": "$1 $2 ",
+    "([.,])([^0-9])": " $1 $2",
+    "([0-9])(-)": "$1 $2 ",
 }
 
+# Unless a text has markup, or a run of marks before a digit, the passes amount to one pattern that finds the tokens.
+_NEEDS_PASSES = r"(?=[-<&.,])(?:<skipped>|-\n|&[qalg]|[.,][.,][0-9])"
+_TOKEN = f"(?:[^{WHITESPACE_CLASS}{SYMBOL_CLASS}.,-]++|(?<![0-9])-|(?<=[0-9])[.,](?=[0-9]))++|[^{WHITESPACE_CLASS}]"
 
-def metric_tokens(text: Column | str, lower: bool = False) -> Column:
-    """Split a text into words and punctuation marks; null and blank texts have none."""
+
+def metric_tokens(text: Column | str) -> Column:
+    """Split a text into words and punctuation marks, keeping case; null and blank texts have none."""
     spaced = F.concat(F.lit(" "), replace_all(text, MARKUP_REPLACEMENTS), F.lit(" "))
     for pattern, replacement in SPACING_PASSES.items():
         spaced = F.regexp_replace(spaced, pattern, replacement)
-    return words(F.lower(spaced) if lower else spaced)
+    return F.when(F.rlike(text, F.lit(_NEEDS_PASSES)), words(spaced)).otherwise(find_all(text, _TOKEN))
+
+
+def lower_each(tokens: Column | str) -> Column:
+    return F.transform(tokens, lambda token: F.lower(token))
 
 
 def ngrams(tokens: Column, n: int) -> Column:
     """Every ``n`` consecutive tokens joined by a space. ``tokens`` is read per gram, so pass a plain column."""
     if n == 1:
         return tokens
-    firsts = F.slice(tokens, 1, F.greatest(F.size(tokens) - (n - 1), F.lit(0)))
-    return F.transform(firsts, lambda first, i: F.concat_ws(" ", first, *(F.get(tokens, i + k) for k in range(1, n))))
+
+    def gram(first: Column, i: Column) -> Column:
+        return F.concat(first, *(part for k in range(1, n) for part in (F.lit(" "), F.get(tokens, i + k))))
+
+    return F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - (n - 1), F.lit(0))), gram)

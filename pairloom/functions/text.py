@@ -8,9 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space throughout the library: Unicode White_Space plus the separators U+001C-U+001F, as in Python.
-# The first form lists the characters; the second is the inside of a regular-expression class.
+# The first form lists the characters. The second is the inside of a regular-expression class; it avoids ranges, each
+# of which Java would test in turn for every character of a text.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WHITESPACE_CLASS = r"\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+WHITESPACE_CLASS = r"\p{Z}\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85"
 
 # What a missing side of a pair reads as in the processed splits.
 MISSING_TEXT = "nan"

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairloom.functions.multisets import bind, has_repeats
-from pairloom.functions.ngrams import ngrams
+from pairloom.functions.ngrams import lower_each, ngrams
 from pairloom.functions.text import WHITESPACE, find_all, words
 
 # Phrases with which a model starts to explain its translation.
@@ -58,7 +58,7 @@ def has_repeated_phrase(text: Column | str, length: int = 3) -> Column:
 
 def english_words(text: Column | str) -> Column:
     """The distinct runs of ASCII letters, in lower case."""
-    return F.array_distinct(F.transform(find_all(text, "[A-Za-z]++"), lambda word: F.lower(word)))
+    return F.array_distinct(lower_each(find_all(text, r"\p{Alpha}++")))
 
 
 def korean_words(text: Column | str) -> Column:

@@ -7,10 +7,10 @@ are small enough to broadcast; beyond that, joins bring each row the few entries
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.functions.meteor import STAGES
+from pairloom.functions.ngrams import lower_each
 from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, is_small
 
 ALIGNMENT_TYPE = "array<struct<ref_pos: int, stage: tinyint>>"
 
 Stems = Mapping[str, str]
-Synonyms = Mapping[str, Sequence[str]]
+# A stem's synonyms are the keys of a dictionary, since two sets of keys intersect at the cost of the smaller.
+Synonyms = Mapping[str, dict[str, None]]
+
+_EXACT, _STEM, _SYNONYM = range(len(STAGES))
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ class Thesaurus:
             return None
         rows = list(zip(*entries.toArrow().to_pydict().values()))
         stems = {word: stem for is_stem, word, stem in rows if is_stem}
-        synonyms = _grouped({(stem, synonym) for is_stem, stem, synonym in rows if not is_stem})
+        synonyms = _synonym_index((stem, synonym) for is_stem, stem, synonym in rows if not is_stem)
         return entries.sparkSession.sparkContext.broadcast((stems, synonyms))
 
 
@@ -60,7 +65,8 @@ def with_alignment(rows: DataFrame, thesaurus: Thesaurus | None) -> DataFrame:
         @F.arrow_udf(ALIGNMENT_TYPE)
         def align_with_own_entries(hyps: pa.Array, refs: pa.Array, stems: pa.Array, synonyms: pa.Array) -> pa.Array:
             entries = zip(stems.to_pylist(), synonyms.to_pylist())
-            return _align_batch(hyps, refs, ((dict(own or ()), _grouped(pairs or ())) for own, pairs in entries))
+            word_lists = ((dict(own or ()), _synonym_index(pairs or ())) for own, pairs in entries)
+            return _align_batch(hyps, refs, word_lists)
 
         alignment = align_with_own_entries(*texts, "own_stems", "own_synonyms")
         return _with_own_entries(rows, thesaurus).select(*rows.columns, alignment.alias("alignment"))
@@ -80,23 +86,21 @@ def align_words(hyp: list[str], ref: list[str], stems: Stems, synonyms: Synonyms
     In each stage the unmatched hypothesis words, last first, take the last unmatched reference word that fits. Free
     reference positions wait in one stack per form, which keeps the pass linear in the length of the texts.
     """
-    taken, stages = [-1] * len(hyp), [0] * len(hyp)
-    unmatched, free = range(len(hyp) - 1, -1, -1), _grouped(zip(ref, range(len(ref))))
-    for stage in range(3):
-        if stage == 1:
-            hyp = [stems.get(word, word) for word in hyp]
-            left = sorted(j for stack in free.values() for j in stack)
-            free = _grouped((stems.get(ref[j], ref[j]), j) for j in left)
-        for i in unmatched:
-            if stage < 2:
-                stack = free.get(hyp[i])
-            else:
-                stack = max(filter(None, map(free.get, synonyms.get(hyp[i], ()))), key=lambda s: s[-1], default=None)
-            if stack:
-                taken[i], stages[i] = stack.pop(), stage
-        unmatched = [i for i in unmatched if taken[i] < 0]
-        if not unmatched:
-            break
+    free = _grouped(zip(ref, range(len(ref))))
+    taken = [stack.pop() if (stack := free.get(word)) else -1 for word in reversed(hyp)][::-1]
+    stages = [_EXACT] * len(hyp)
+
+    unmatched = [(i, stems.get(hyp[i], hyp[i])) for i in reversed(range(len(hyp))) if taken[i] < 0]
+    free = _grouped((stems.get(ref[j], ref[j]), j) for j in sorted(chain.from_iterable(free.values())))
+    for i, stem in unmatched:
+        if stack := free.get(stem):
+            taken[i], stages[i] = stack.pop(), _STEM
+
+    for i, stem in unmatched:
+        if taken[i] < 0 and stem in synonyms:
+            stacks = [free[synonym] for synonym in synonyms[stem].keys() & free.keys() if free[synonym]]
+            if stacks:
+                taken[i], stages[i] = max(stacks, key=lambda stack: stack[-1]).pop(), _SYNONYM
     return taken, stages
 
 
@@ -121,6 +125,10 @@ def _grouped(pairs: Iterable[tuple]) -> dict:
     return groups
 
 
+def _synonym_index(pairs: Iterable[tuple[str, str]]) -> Synonyms:
+    return {stem: dict.fromkeys(listed) for stem, listed in _grouped(pairs).items()}
+
+
 def _with_own_entries(rows: DataFrame, thesaurus: Thesaurus) -> DataFrame:
     """Add the [word, stem] and [stem, synonym] entries that apply within each row, found by joins.
 
@@ -130,8 +138,7 @@ def _with_own_entries(rows: DataFrame, thesaurus: Thesaurus) -> DataFrame:
     numbered = rows.withColumn("row_number", F.monotonically_increasing_id()).checkpoint()
 
     def stemmed(tokens: str) -> DataFrame:
-        lowered = F.array_distinct(F.transform(tokens, lambda token: F.lower(token)))
-        words = numbered.select("row_number", F.explode(lowered).alias("word"))
+        words = numbered.select("row_number", F.explode(F.array_distinct(lower_each(tokens))).alias("word"))
         return words.join(thesaurus.stems, "word", "left").withColumn("stem", F.coalesce("stem", "word"))
 
     def per_row(entries: DataFrame, first: str, second: str, name: str) -> DataFrame:

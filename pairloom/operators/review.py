@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions import bleu, quantities, wording
-from pairloom.functions.ngrams import metric_tokens
 from pairloom.functions.quantities import UNITS
 from pairloom.functions.text import normalize_text, sentences
 from pairloom.functions.times import utc_day

@@ -6,6 +6,7 @@ Each row is reduced, where it is read, to a dozen numbers that add up. Only thos
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,21 +33,17 @@ def with_reference(results: DataFrame) -> DataFrame:
 def with_tokens(results: DataFrame) -> DataFrame:
     """Add ``hyp_tokens`` and ``ref_tokens``, and their numbers ``hyp_len`` and ``ref_len``."""
     rows = spread(require_columns(results, SCORED_COLUMNS, "The table to score"))
-    tokens = rows.withColumns({"hyp_tokens": metric_tokens("translated"), "ref_tokens": metric_tokens("output")})
-    return tokens.withColumns({"hyp_len": F.size("hyp_tokens"), "ref_len": F.size("ref_tokens")})
+    return reduce(_add_columns, _token_columns(), rows)
 
 
 def with_bleu_counts(tokenized: DataFrame) -> DataFrame:
     """Add the additive counts behind BLEU to the result of ``with_tokens``."""
-    matched = tokenized.withColumn("ngram_matches", bleu.clipped_matches(F.col("hyp_tokens"), F.col("ref_tokens")))
-    matches = {f"matches_{n}": F.get("ngram_matches", n - 1) for n in bleu.ORDERS}
-    totals = {f"ngrams_{n}": bleu.ngram_count(F.col("hyp_len"), n) for n in bleu.ORDERS}
-    return matched.withColumns(matches | totals)
+    return reduce(_add_columns, _bleu_columns(), tokenized)
 
 
 def with_meteor(tokenized: DataFrame, thesaurus: Thesaurus | None) -> DataFrame:
     """Add ``alignment``, ``matches``, ``chunks`` and ``meteor`` to the result of ``with_tokens``."""
-    return _with_meteor_columns(with_alignment(tokenized, thesaurus))
+    return reduce(_add_columns, _meteor_columns(), with_alignment(tokenized, thesaurus))
 
 
 def row_statistics(results: DataFrame, thesaurus: Thesaurus | None) -> DataFrame:
@@ -130,7 +127,8 @@ def matched_words(results: DataFrame, thesaurus: Thesaurus | None, key: str) ->
 
 def meteor_report(results: DataFrame, thesaurus: Thesaurus | None, by: Sequence[str] = ()) -> DataFrame:
     """Mean METEOR per group, next to each stage's matches and the mean that equal forms alone would give."""
-    scored = _with_meteor_columns(with_meteor(with_tokens(with_reference(results)), thesaurus), stage="exact")
+    scored = with_meteor(with_tokens(with_reference(results)), thesaurus)
+    scored = reduce(_add_columns, _meteor_columns("exact"), scored)
     stage_totals = (
         F.sum(meteor.count_matches(meteor.ref_positions("alignment", stage))).alias(f"{stage}_matches")
         for stage in meteor.STAGES
@@ -165,14 +163,37 @@ def most_missed_ngrams(results: DataFrame, by: Sequence[str], orders: Sequence[i
     return ranked.where(F.col("place") <= top)
 
 
-def _with_meteor_columns(aligned: DataFrame, stage: str | None = None) -> DataFrame:
-    """Add ``matches``, ``chunks`` and ``meteor``; for a single stage, with its name as a suffix."""
-    suffix = f"_{stage}" if stage else ""
-    matches, chunks = F.col(f"matches{suffix}"), F.col(f"chunks{suffix}")
-    counts = {f"matches{suffix}": meteor.count_matches("positions"), f"chunks{suffix}": meteor.count_chunks("positions")}
+def _add_columns(table: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    return table.withColumns(columns)
+
+
+# Each function below gives successive sets of columns, of which the later read the earlier. The expressions take
+# thousands of calls into the JVM to put together, which a stream would otherwise repeat for every batch.
+
+
+@cache
+def _token_columns() -> tuple[dict[str, Column], ...]:
+    return (
+        {"hyp_tokens": metric_tokens("translated"), "ref_tokens": metric_tokens("output")},
+        {"hyp_len": F.size("hyp_tokens"), "ref_len": F.size("ref_tokens")},
+    )
+
+
+@cache
+def _bleu_columns() -> tuple[dict[str, Column], ...]:
+    matches = {f"matches_{n}": F.get("ngram_matches", n - 1) for n in bleu.ORDERS}
+    totals = {f"ngrams_{n}": bleu.ngram_count(F.col("hyp_len"), n) for n in bleu.ORDERS}
+    return {"ngram_matches": bleu.clipped_matches(F.col("hyp_tokens"), F.col("ref_tokens"))}, matches | totals
+
+
+@cache
+def _meteor_columns(stage: str | None = None) -> tuple[dict[str, Column], ...]:
+    """``matches``, ``chunks`` and ``meteor``; for a single stage, with its name as a suffix."""
+    positions, matches, chunks, score = (
+        f"{name}_{stage}" if stage else name for name in ("positions", "matches", "chunks", "meteor")
+    )
     return (
-        aligned.withColumn("positions", meteor.ref_positions("alignment", stage))
-        .withColumns(counts)
-        .withColumn(f"meteor{suffix}", meteor.score(matches, chunks, F.col("hyp_len"), F.col("ref_len")))
-        .drop("positions")
+        {positions: meteor.ref_positions("alignment", stage)},
+        {matches: meteor.count_matches(positions), chunks: meteor.count_chunks(positions)},
+        {score: meteor.score(*map(F.col, (matches, chunks, "hyp_len", "ref_len")))},
     )

@@ -1,7 +1,9 @@
 """The arithmetic that one task does on one block of the word model's training data.
 
 A *context* is a target word in one sentence pair. It has a *link* to each distinct source word of that pair, and every
-link belongs to a *cell*, a combination of source and target word. A block is one row that holds these as packed arrays.
+link belongs to a *cell*, a combination of source and target word. A block's *layout* is one row that holds these as
+packed arrays. Its *state* is one row per epoch: its cells' ``probability``, the ``losses`` under it, and the
+``expected`` counts and ``partial_sums`` that the next epoch starts from.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ MIN_LIKELIHOOD = 1e-9
 # When training continues from another model, no cell starts below this, or it could never be learned.
 MIN_START_PROBABILITY = 0.01
 
-_PACKED = {
+_WORD_LISTS = ("source_words", "target_words")
+_PACKED_LAYOUT = {
     "context_size": np.int32,
     "context_count": np.int64,
     "context_trains": np.bool_,
@@ -27,79 +30,82 @@ _PACKED = {
     "cell_target": np.int32,
     "shared_cells": np.int32,
 }
-BLOCK_SCHEMA = "block int, source_words array<string>, target_words array<string>, " + ", ".join(
-    f"{name} binary" for name in _PACKED
-)
+_PACKED = {**_PACKED_LAYOUT, "probability": np.float64, "expected": np.float64}
+_LOSS_TYPE = pa.struct([("trains", pa.bool_()), ("n_words", pa.int64()), ("loss_sum", pa.float64())])
+
 STATE_SCHEMA = (
     "block int, probability binary, expected binary, "
     "partial_sums array<struct<source_word: string, target_word: string, partial: double>>, "
     "losses array<struct<trains: boolean, n_words: bigint, loss_sum: double>>"
 )
+LAYOUT = dict.fromkeys(_WORD_LISTS, "array<string>") | dict.fromkeys(_PACKED_LAYOUT, "binary")
+BLOCK_SCHEMA = STATE_SCHEMA + "".join(f", {name} {kind}" for name, kind in LAYOUT.items())
 CELL_SCHEMA = "block int, cell int, source_word string, target_word string, probability double"
-_LOSS_TYPE = pa.struct([("trains", pa.bool_()), ("n_words", pa.int64()), ("loss_sum", pa.float64())])
 
 
 def pack(contexts: pa.Table) -> pa.Table:
-    """Number the words and cells of a block's contexts."""
+    """Lay a block out by numbering the words and cells of its contexts, and give it a state of equal probabilities."""
     column = {name: contexts[name].combine_chunks() for name in contexts.column_names}
     sources = pc.split_pattern(column["source_words"], " ")
     source, target = sources.flatten().dictionary_encode(), column["target_word"].dictionary_encode()
     sizes, target_ids = sources.value_lengths().to_numpy(), target.indices.to_numpy().astype(np.int64)
     n_sources = len(source.dictionary)
-    cells = pa.array(np.repeat(target_ids, sizes) * n_sources + source.indices.to_numpy()).dictionary_encode()
-    cell_target, cell_source = np.divmod(cells.dictionary.to_numpy(), n_sources)
-    shared_targets = target_ids[column["is_shared"].to_numpy(zero_copy_only=False)]
-    arrays = {
+    numbered = pa.array(np.repeat(target_ids, sizes) * n_sources + source.indices.to_numpy()).dictionary_encode()
+    cell_target, cell_source = np.divmod(numbered.dictionary.to_numpy(), n_sources)
+    block = {
+        "block": column["block"][0].as_py(),
+        "source_words": source.dictionary,
+        "target_words": target.dictionary,
         "context_size": sizes,
-        "context_count": column["count"],
-        "context_trains": column["trains"],
-        "link_cell": cells.indices,
-        "link_count": column["source_counts"].flatten(),
+        "context_count": np.asarray(column["count"]),
+        "context_trains": np.asarray(column["trains"]),
+        "link_cell": np.asarray(numbered.indices),
+        "link_count": np.asarray(column["source_counts"].flatten()),
         "cell_source": cell_source,
         "cell_target": cell_target,
-        "shared_cells": np.flatnonzero(np.isin(cell_target, shared_targets)),
+        "shared_cells": np.flatnonzero(np.isin(cell_target, target_ids[np.asarray(column["is_shared"])])),
     }
-    packed = {name: [np.asarray(arrays[name]).astype(dtype).tobytes()] for name, dtype in _PACKED.items()}
-    words = {"source_words": _one_list(source.dictionary), "target_words": _one_list(target.dictionary)}
-    return pa.table({"block": column["block"][:1], **words, **packed})
+    word_lists = {name: _one_list(block[name]) for name in _WORD_LISTS}
+    packed = {name: [block[name].astype(dtype).tobytes()] for name, dtype in _PACKED_LAYOUT.items()}
+    return pa.table(_state(block, np.ones(len(cell_source))) | word_lists | packed)
 
 
-def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The state before the first epoch: equal probabilities, except for the cells listed in ``known``."""
+def restart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's state under the probabilities of an earlier model, as listed in ``known``."""
     for block in _blocks(batches):
         probability = np.full(len(block["cell_source"]), MIN_START_PROBABILITY)
-        if known := block.get("known"):
+        if known := block["known"]:
             probability[known.field("cell")] = known.field("probability")
-        yield _expect(block, probability)
+        yield pa.record_batch(_state(block, probability))
 
 
 def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The state one epoch on, given ``sums``: each of the block's ``partial_sums`` added up over all blocks."""
+    """Each block's state one epoch on, given ``sums``: the totals of its ``partial_sums`` over all blocks."""
     for block in _blocks(batches):
-        source_totals, shared_counts = np.split(block["sums"].to_numpy(), [len(block["source_words"])])
-        counts = np.frombuffer(block["expected"]).copy()
+        totals = np.empty(len(block["sums"]))
+        totals[block["sums"].field("place")] = block["sums"].field("total")
+        source_totals, shared_counts = np.split(totals, [len(block["source_words"])])
+        counts = block["expected"].copy()
         counts[block["shared_cells"]] = shared_counts
-        yield _expect(block, _ratio(counts, source_totals[block["cell_source"]]))
+        yield pa.record_batch(_state(block, _ratio(counts, source_totals[block["cell_source"]])))
 
 
 def cells(batches: Iterator[pa.RecordBatch], min_probability: float) -> Iterator[pa.RecordBatch]:
-    """One row per cell that reaches ``min_probability``. Blocks without probabilities give all their cells."""
+    """One row per cell that reaches ``min_probability``."""
     for block in _blocks(batches):
-        n_cells = len(block["cell_source"])
-        probability = np.frombuffer(block["probability"]) if "probability" in block else np.ones(n_cells)
-        kept = np.flatnonzero(probability >= min_probability).astype(np.int32)
+        kept = np.flatnonzero(block["probability"] >= min_probability).astype(np.int32)
         yield pa.record_batch(
             {
                 "block": np.full(len(kept), block["block"], np.int32),
                 "cell": kept,
                 "source_word": block["source_words"].take(block["cell_source"][kept]),
                 "target_word": block["target_words"].take(block["cell_target"][kept]),
-                "probability": probability[kept],
+                "probability": block["probability"][kept],
             }
         )
 
 
-def _expect(block: dict, probability: np.ndarray) -> pa.RecordBatch:
+def _state(block: dict, probability: np.ndarray) -> dict:
     """Measure the loss under ``probability``, and divide each training context's count among its links."""
     sizes, counts, trains = block["context_size"], block["context_count"], block["context_trains"]
     starts = np.cumsum(sizes) - sizes
@@ -110,25 +116,22 @@ def _expect(block: dict, probability: np.ndarray) -> pa.RecordBatch:
 
     loss = -counts * np.log(np.maximum(mass / np.add.reduceat(block["link_count"], starts), MIN_LIKELIHOOD))
     losses = [(side, counts[trains == side].sum(), loss[trains == side].sum()) for side in np.unique(trains)]
-    return pa.record_batch(
-        {
-            "block": pa.array([block["block"]], pa.int32()),
-            "probability": [probability.tobytes()],
-            "expected": [expected.tobytes()],
-            "partial_sums": _one_list(_partial_sums(block, expected)),
-            "losses": _one_list(pa.array(losses, _LOSS_TYPE)),
-        }
-    )
+    return {
+        "block": pa.array([block["block"]], pa.int32()),
+        "probability": [probability.tobytes()],
+        "expected": [expected.tobytes()],
+        "partial_sums": _one_list(_partial_sums(block, expected)),
+        "losses": _one_list(pa.array(losses, _LOSS_TYPE)),
+    }
 
 
 def _partial_sums(block: dict, expected: np.ndarray) -> pa.StructArray:
     """What other blocks add to: the total of each source word, then the count of each cell that they share."""
     sources, shared = block["source_words"], block["shared_cells"]
+    shared_targets = block["target_words"].take(block["cell_target"][shared])
     fields = {
         "source_word": pa.concat_arrays([sources, sources.take(block["cell_source"][shared])]),
-        "target_word": pa.concat_arrays(
-            [pa.nulls(len(sources), sources.type), block["target_words"].take(block["cell_target"][shared])]
-        ),
+        "target_word": pa.concat_arrays([pa.nulls(len(sources), sources.type), shared_targets]),
         "partial": np.concatenate([np.bincount(block["cell_source"], expected), expected[shared]]),
     }
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
@@ -139,7 +142,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
     def unpack(name: str, value: pa.Scalar):
         if name in _PACKED:
-            return np.frombuffer(value.as_py(), _PACKED[name])
+            return np.frombuffer(value.as_buffer(), _PACKED[name])
         return value.values if isinstance(value, pa.ListScalar) else value.as_py()
 
     for batch in batches:

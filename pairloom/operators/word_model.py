@@ -2,8 +2,8 @@
 
 The table of probabilities grows with the corpus, so it is never collected or broadcast. Explaining a target word needs
 only that word's probabilities, so the corpus is shuffled once into blocks by target word and each block keeps its own
-part of the table. Blocks have a bounded size: a word too frequent for one is dealt out over several. After that, an
-epoch exchanges only the totals per source word and the counts of those frequent words.
+part of the table. Blocks have a bounded size: a word too frequent for one is dealt out over several. After that, all
+that blocks need from each other in an epoch are the totals per source word and the counts of those frequent words.
 """
 
 from __future__ import annotations
@@ -12,24 +12,26 @@ import logging
 import math
 import sys
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions.multisets import item_counts
-from pairloom.functions.ngrams import metric_tokens
+from pairloom.functions.ngrams import lower_each, metric_tokens
 from pairloom.operators import word_blocks
 from pairloom.operators.corpus import SIDES, drop_missing
 from pairloom.operators.layout import spread, with_columns_once
+from pairloom.operators.word_blocks import BLOCK_SCHEMA, STATE_SCHEMA
 from pairloom.sources.folders import is_complete, scratch_folder, store
 from pairloom.sources.results import NumberedParts
 from pairloom.sources.splits import TRAIN, VALIDATION
 
 log = logging.getLogger(__name__)
 
-# A block is a single row of some megabytes, so each gets a file of its own.
-_BLOCK_FILES = {"maxRecordsPerFile": 1, "parquet.enable.dictionary": "false"}
+# A block is a single row of some megabytes, and Parquet readers take in all the rows of a small file at once.
+_BLOCK_FILES = {"maxRecordsPerFile": 2, "parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
+_BLOCKS_PER_TASK = 16
 # No target word puts more than this fraction of the intended size into one block, which keeps blocks even.
 _WORD_SHARE_OF_BLOCK = 1 / 8
 
@@ -49,11 +51,11 @@ class WordModelTraining:
 
     def train(self, epochs: int) -> None:
         """Run whichever of the first ``epochs`` epochs have no checkpoint yet."""
-        done = self._epochs.last()
-        for epoch in range(done + 1, epochs + 1):
-            previous = self._epochs.read([epoch - 1]) if epoch > 1 else self._starting_state()
-            inputs = self._blocks().join(previous.select("block", "expected"), "block").join(_sums(previous), "block")
-            state = inputs.mapInArrow(word_blocks.advance, word_blocks.STATE_SCHEMA)
+        layouts = self._blocks().select("block", *word_blocks.LAYOUT)
+        for epoch in range(self._epochs.last() + 1, epochs + 1):
+            previous = self._epochs.read([epoch - 1]) if epoch > 1 else self._first_state()
+            inputs = layouts.join(previous.select("block", "expected"), "block", "left")
+            state = inputs.join(_sums(previous), "block", "left").mapInArrow(word_blocks.advance, STATE_SCHEMA)
             self._epochs.write(epoch, state.withColumn("epoch", F.lit(epoch)), **_BLOCK_FILES)
             log.info("Saved epoch %d under %s.", epoch, self.folder)
 
@@ -69,42 +71,40 @@ class WordModelTraining:
     def table(self, epochs: int, min_probability: float = sys.float_info.min) -> DataFrame:
         """``source_word``, ``target_word`` and ``probability`` after so many epochs; by default all that are not 0."""
         self.train(epochs)
-        blocks = self._cell_layout().join(self._epochs.read([epochs]).select("block", "probability"), "block")
-        return _cells(blocks, min_probability).groupBy("source_word", "target_word").agg(
-            F.max("probability").alias("probability")
-        )
+        trained = self._epochs.read([epochs]).select("block", "probability")
+        cells = _cells(self._blocks().drop("probability").join(trained, "block", "left"), min_probability)
+        # The cells of a frequent word occur in several blocks, with the same probability in each.
+        return cells.groupBy("source_word", "target_word").agg(F.max("probability").alias("probability"))
 
     @property
     def _epochs(self) -> NumberedParts:
-        return NumberedParts(self.pairs.sparkSession, f"{self.folder}/epochs", f"{word_blocks.STATE_SCHEMA}, epoch int")
+        return NumberedParts(self.pairs.sparkSession, f"{self.folder}/epochs", f"{STATE_SCHEMA}, epoch int")
 
     def _blocks(self) -> DataFrame:
         spark, path = self.pairs.sparkSession, f"{self.folder}/blocks"
         if not is_complete(spark, path):
             with scratch_folder(spark, "word-counts") as scratch:
-                contexts = _deal_into_blocks(store(_word_counts(self.pairs), scratch), self.links_per_block)
-                packed = contexts.groupBy("block").applyInArrow(word_blocks.pack, word_blocks.BLOCK_SCHEMA)
-                store(packed, path, **_BLOCK_FILES)
-        return spark.read.schema(word_blocks.BLOCK_SCHEMA).parquet(path)
-
-    def _cell_layout(self) -> DataFrame:
-        return self._blocks().select("block", "source_words", "target_words", "cell_source", "cell_target", "shared_cells")
+                contexts = _deal_into_blocks(self.pairs, self.links_per_block, scratch)
+                store(contexts.groupBy("block").applyInArrow(word_blocks.pack, BLOCK_SCHEMA), path, **_BLOCK_FILES)
+        return spark.read.schema(BLOCK_SCHEMA).parquet(path)
 
-    def _starting_state(self) -> DataFrame:
+    def _first_state(self) -> DataFrame:
         blocks = self._blocks()
-        if self.start is not None:
-            learned = self.start.where(F.col("probability") > word_blocks.MIN_START_PROBABILITY)
-            found = _cells(self._cell_layout(), 0).drop("probability").join(learned, ["source_word", "target_word"])
-            known = found.groupBy("block").agg(F.collect_list(F.struct("cell", "probability")).alias("known"))
-            blocks = blocks.join(known, "block", "left")
-        state = blocks.mapInArrow(word_blocks.start, word_blocks.STATE_SCHEMA)
-        return store(state, f"{self.folder}/start", **_BLOCK_FILES)
+        if self.start is None:
+            return blocks
+        inputs = blocks.select("block", *word_blocks.LAYOUT).join(_known_entries(blocks, self.start), "block", "left")
+        return store(inputs.mapInArrow(word_blocks.restart, STATE_SCHEMA), f"{self.folder}/start", **_BLOCK_FILES)
+
 
+@cache
+def _word_counts(side: str) -> Column:
+    return item_counts(lower_each(metric_tokens(side)))
 
-def _word_counts(pairs: DataFrame) -> DataFrame:
+
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     """Each distinct pair that has words on both sides: its number of ``copies`` and its words with their counts."""
     distinct = drop_missing(pairs).groupBy((F.col("split") == TRAIN).alias("trains"), *SIDES).count()
-    counted = with_columns_once(spread(distinct), {side: item_counts(metric_tokens(side, lower=True)) for side in SIDES})
+    counted = with_columns_once(spread(distinct), {side: _word_counts(side) for side in SIDES})
     return counted.where("size(input) > 0 AND size(output) > 0").selectExpr(
         "trains",
         "count AS copies",
@@ -115,42 +115,50 @@ def _word_counts(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _deal_into_blocks(pairs: DataFrame, links_per_block: int) -> DataFrame:
-    """One row per pair and distinct target word, with the block that it belongs to."""
-    n_links = pairs.selectExpr("sum(bigint(size(source_counts)) * size(targets))").first()[0] or 0
-    word_limit = links_per_block * _WORD_SHARE_OF_BLOCK
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_links / links_per_block), min(cores, math.ceil(n_links / word_limit)), 1)
+def _deal_into_blocks(pairs: DataFrame, links_per_block: int, scratch: str) -> DataFrame:
+    """One row per distinct pair and distinct target word, in the partition of the block that it belongs to."""
+    size = Observation()
+    n_links = F.expr("coalesce(sum(bigint(size(source_counts)) * size(targets)), 1) AS n_links")
+    distinct = store(_distinct_pairs(pairs).observe(size, n_links), scratch)
+    cores, word_limit = pairs.sparkSession.sparkContext.defaultParallelism, links_per_block * _WORD_SHARE_OF_BLOCK
+    n_blocks = math.ceil(max(size.get["n_links"] / links_per_block, min(cores, size.get["n_links"] / word_limit)))
+    n_tasks = min(n_blocks, max(cores, n_blocks // _BLOCKS_PER_TASK))
 
-    contexts = pairs.select("*", F.inline("targets").alias("target_word", "repeats"))
+    contexts = distinct.selectExpr("*", "inline(targets) AS (target_word, repeats)")
     frequent = (
         contexts.groupBy("target_word")
         .agg(F.ceil(F.sum(F.size("source_counts")) / word_limit).alias("n_parts"))
         .where("n_parts > 1")
     )
-    part = F.pmod(F.xxhash64("pair_no"), F.coalesce("n_parts", F.lit(1)))
-    dealt = contexts.join(frequent, "target_word", "left").select(
-        F.pmod(F.hash("target_word") + part, n_blocks).cast("int").alias("block"),
+    dealt = contexts.join(frequent, "target_word", "left").selectExpr(
+        f"int(pmod(hash(target_word) + pmod(xxhash64(pair_no), coalesce(n_parts, 1)), {n_blocks})) AS block",
         "target_word",
-        F.isnotnull("n_parts").alias("is_shared"),
+        "n_parts IS NOT NULL AS is_shared",
         "trains",
-        (F.col("copies") * F.col("repeats")).alias("count"),
+        "copies * repeats AS count",
         "source_words",
         "source_counts",
     )
-    return dealt.repartitionById(n_blocks, "block")
+    return dealt.repartitionById(n_tasks, "block")
 
 
 def _sums(state: DataFrame) -> DataFrame:
-    """For each block, its ``partial_sums`` added up over all blocks, in its own order.
+    """For each block, its ``partial_sums`` added up over all blocks, each with its place in the block's own list.
 
     The window holds at most one number per block, however frequent the word.
     """
-    partials = state.select("block", F.posexplode("partial_sums").alias("place", "entry"))
+    partials = state.selectExpr("block", "posexplode(partial_sums) AS (place, entry)")
     total = F.sum("entry.partial").over(Window.partitionBy("entry.source_word", "entry.target_word"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", "total")))["total"]
-    return partials.withColumn("total", total).groupBy("block").agg(in_order.alias("sums"))
+    return partials.withColumn("total", total).groupBy("block").agg(F.expr("collect_list(struct(place, total)) AS sums"))
+
+
+def _known_entries(blocks: DataFrame, start: DataFrame) -> DataFrame:
+    """For each block, those of its cells for which the earlier model has a probability worth starting from."""
+    learned = start.where(F.col("probability") > word_blocks.MIN_START_PROBABILITY)
+    found = _cells(blocks, 0).drop("probability").join(learned, ["source_word", "target_word"])
+    return found.groupBy("block").agg(F.expr("collect_list(struct(cell, probability)) AS known"))
 
 
 def _cells(blocks: DataFrame, min_probability: float) -> DataFrame:
-    return blocks.mapInArrow(partial(word_blocks.cells, min_probability=min_probability), word_blocks.CELL_SCHEMA)
+    needed = blocks.select("block", "source_words", "target_words", "cell_source", "cell_target", "probability")
+    return needed.mapInArrow(partial(word_blocks.cells, min_probability=min_probability), word_blocks.CELL_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.ngrams import metric_tokens
 from pairloom.functions.quantities import numbers
-from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, broadcast_if_small
+from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, broadcast_if_small, spread
 
 # English spends several words, up to this far apart, on what Korean says in one: 'was isolated from', 검체에서.
 ECHO_DISTANCE = 4
@@ -18,7 +18,8 @@ _HAS_WORD_CHARACTER = r"[\p{L}\p{N}]"
 def safe_entries(lexicon: DataFrame) -> DataFrame:
     """The entries that turn a word into a word and keep its numbers. Punctuation is always copied instead."""
     are_words = F.col("source_word").rlike(_HAS_WORD_CHARACTER) & F.col("target_word").rlike(_HAS_WORD_CHARACTER)
-    return lexicon.where(are_words & (numbers("source_word") == numbers("target_word")))
+    has_digit = F.concat("source_word", "target_word").rlike("[0-9]")
+    return lexicon.where(are_words & (~has_digit | (numbers("source_word") == numbers("target_word"))))
 
 
 def overlay(base: DataFrame, tuned: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def translate_words(
     """
     likeliest = F.max_by("target_word", F.struct(F.round("probability", 9), "target_word"))
     best = safe_entries(lexicon).groupBy("source_word").agg(likeliest.alias("target_word"))
-    words = rows.select(key, "input", F.posexplode_outer(metric_tokens("input")).alias("place", "word")).select(
+    tokens = spread(rows).select(key, "input", F.posexplode_outer(metric_tokens("input")).alias("place", "word"))
+    words = tokens.select(
         key,
         "place",
         "word",

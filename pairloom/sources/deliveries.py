@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.csv_text import csv_fields, csv_records, csv_value
+from pairloom.operators.layout import spread
 from pairloom.sources.folders import MARK_COMPLETE
 
 log = logging.getLogger(__name__)
@@ -122,7 +123,8 @@ def _with_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     header = F.transform(csv_fields(F.get("records", 0)), csv_value)
     fault = F.when(F.size("records") == 0, EMPTY).when(F.size("missing_columns") > 0, MISSING_COLUMN)
     return (
-        files.withColumn("records", csv_records(F.col("content")))
+        spread(files)
+        .withColumn("records", csv_records(F.col("content")))
         .withColumn("header", F.coalesce(header, F.array()))
         .withColumns(
             {

@@ -53,7 +53,7 @@ def test_a_rerun_replaces_all_splits(spark, out_dir, file_format):
         [("train", "a", "b"), ("007", "", None), ("", None, None)], "split string, input string, output string"
     )
     assert_same_rows(write_splits(table, out_dir, file_format).read(), table)
-    assert rows_of(write_splits(table.where("split = 'train'"), out_dir, file_format).read()) == [("train", "a")]
+    assert rows_of(write_splits(table.where("split = 'train'"), out_dir, file_format).read()) == [("train", "a", "b")]
     assert rows_of(write_splits(table.limit(0), out_dir, file_format).read()) == []
 
 
