@@ -5,23 +5,28 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, SparkContext
 from tokenizers import Tokenizer, pre_tokenizers
 
 from pairloom.functions.prompts import ChatTemplate
+from pairloom.functions.text import WHITESPACE
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_FILE_BYTES = 128 << 20
-WORD_CACHE_BYTES = 32 << 20
+WORD_CACHE_BYTES = 128 << 20
+_BYTES_PER_CACHE_ENTRY = 128
 
-_BEFORE_WORD = re.compile(r"(?<=\S)(?=[ \n])")
+# Marks where a text is to be cut. This byte occurs in no UTF-8 text.
+_CUT = b"\xff"
+_CUT_AFTER_WHITESPACE = f"({'|'.join(WHITESPACE)})".encode() + _CUT
 
 
 class Vocabulary:
@@ -72,18 +77,15 @@ class Vocabulary:
             self._broadcasts = {context.applicationId: context.broadcast(self)}
         return self._broadcasts[context.applicationId]
 
-    def encode(self, texts: Sequence[str | None]) -> pa.ListArray:
+    def encode(self, texts: pa.Array | Sequence[str | None]) -> pa.ListArray:
         """The ids of each whole text, with no tokens added; null for null.
 
-        Words recur so often that looking their ids up is several times faster than encoding every text afresh.
+        Words recur so often that looking their ids up is many times faster than encoding every text afresh.
         """
-        pieces = [self._pieces(text) if text else () for text in texts]
-        self._remember(chain.from_iterable(pieces))
-        rows = [b"".join(map(self._word_ids.__getitem__, row)) for row in pieces]
-        ids = np.frombuffer(b"".join(rows), dtype=np.uint32)
-        offsets = np.cumsum([0, *map(len, rows)]) // ids.itemsize
-        is_null = pa.array([text is None for text in texts], pa.bool_())
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.astype(np.int64), mask=is_null)
+        pieces = self._pieces(pa.array(texts, pa.string()).cast(pa.binary()))
+        words = pieces.values.dictionary_encode()
+        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values, mask=pieces.is_null())
 
     def encode_lists(self, texts: Sequence[str]) -> list[list[int]]:
         return [ids.tolist() for ids in self.encode(texts).to_numpy(zero_copy_only=False)]
@@ -115,17 +117,26 @@ class Vocabulary:
         tokenizer.no_truncation()
         return tokenizer
 
-    def _pieces(self, text: str) -> list[str]:
-        return _BEFORE_WORD.split(text) if self._encodes_words_apart else [text]
+    def _pieces(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """Cut texts before each space that follows a word, if the vocabulary allows it."""
+        if self._encodes_words_apart:
+            texts = pc.replace_substring(texts, b" ", _CUT + b" ")
+            texts = pc.replace_substring_regex(texts, _CUT_AFTER_WHITESPACE, rb"\1")
+        return pc.split_pattern(texts, _CUT)
 
-    def _remember(self, words: Iterable[str]) -> None:
+    def _ids_of(self, words: Sequence[bytes]) -> pa.ListArray:
         if self._cached_bytes > WORD_CACHE_BYTES:
             self._word_ids, self._cached_bytes = {}, 0
-        new_words = list(set(words).difference(self._word_ids))
-        encodings = self._tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
-        new_ids = [array("I", encoding.ids).tobytes() for encoding in encodings]
-        self._word_ids.update(zip(new_words, new_ids))
-        self._cached_bytes += sum(map(len, new_words)) + sum(map(len, new_ids))
+        new_words = [word for word in words if word not in self._word_ids]
+        encodings = self._tokenizer.encode_batch_fast([word.decode() for word in new_words], add_special_tokens=False)
+        for word, encoding in zip(new_words, encodings):
+            self._word_ids[word] = packed = array("I", encoding.ids).tobytes()
+            self._cached_bytes += len(word) + len(packed) + _BYTES_PER_CACHE_ENTRY
+
+        rows = list(map(self._word_ids.__getitem__, words))
+        ids = np.frombuffer(b"".join(rows), dtype=np.uint32)
+        offsets = np.cumsum([0, *map(len, rows)]) // ids.itemsize
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids.astype(np.int64))
 
 
 @cache

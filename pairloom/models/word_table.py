@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, is_small
+from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, collect_if_small
 from pairloom.sources.folders import new_folder, store
 
 
@@ -26,8 +26,8 @@ class WordTable:
     def of(cls, table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> WordTable:
         """From a table of two columns: a unique word, and its entry."""
         table = table.toDF("word", "entry")
-        if is_small(table, limit):
-            return cls(entries=_as_dict(table.toArrow()))
+        if (collected := collect_if_small(table, limit)) is not None:
+            return cls(entries=_as_dict(collected))
         path = new_folder(table.sparkSession, "word-table")
         store(table.orderBy("word"), path)
         return cls(path=path)

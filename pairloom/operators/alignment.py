@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.meteor import STAGES
 from pairloom.functions.ngrams import lower_each
-from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, is_small
+from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, collect_if_small
 
 ALIGNMENT_TYPE = "array<struct<ref_pos: int, stage: tinyint>>"
 
@@ -49,9 +49,9 @@ class Thesaurus:
         entries = self.stems.select(F.lit(True).alias("is_stem"), "word", F.col("stem").alias("entry")).union(
             self.synonyms.select(F.lit(False), "stem", "synonym")
         )
-        if not is_small(entries, self.broadcast_limit):
+        if (collected := collect_if_small(entries, self.broadcast_limit)) is None:
             return None
-        rows = list(zip(*entries.toArrow().to_pydict().values()))
+        rows = list(zip(*collected.to_pydict().values()))
         stems = {word: stem for is_stem, word, stem in rows if is_stem}
         synonyms = _synonym_index((stem, synonym) for is_stem, stem, synonym in rows if not is_stem)
         return entries.sparkSession.sparkContext.broadcast((stems, synonyms))

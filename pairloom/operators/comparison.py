@@ -97,7 +97,7 @@ def regressions(outputs: DataFrame, thesaurus: Thesaurus | None, baseline: str,
     worst_first = [loss.desc(), "pair_id"]
     worst = _paired_meteor(both, thesaurus, baseline).where(loss > 0).orderBy(*worst_first).limit(top)
     wanted = worst.select(
-        F.row_number().over(Window.orderBy(*worst_first)).alias("place"),
+        F.row_number().over(Window.partitionBy("system").orderBy(*worst_first)).alias("place"),
         "base_meteor",
         F.col("meteor").alias("tuned_meteor"),
         F.array("output_id", "base_output_id").alias("output_ids"),

@@ -5,44 +5,60 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 # How much larger a word list is in memory than in compressed Parquet, at a generous estimate.
 DECOMPRESSION_FACTOR = 8
+MIN_ROW_BYTES = 64
 
 SCAN_SPLIT_BYTES = 128 << 20
-MIN_TASK_BYTES = 64 << 10
+MIN_TASK_BYTES = 32 << 10
 
+# What Spark reports for a source without statistics.
+_UNKNOWN_SIZE = (1 << 63) - 1
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size of everything that a table is computed from. Sources of unknown size count as enormous."""
+
+def stored_bytes(table: DataFrame) -> int | None:
+    """The size of everything that a table is computed from, or None if Spark does not know it."""
+    if table.isStreaming:
+        return None
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return size if size < _UNKNOWN_SIZE else None
 
 
-def spread(table: DataFrame, min_task_bytes: int = MIN_TASK_BYTES) -> DataFrame:
+def spread(table: DataFrame) -> DataFrame:
     """Put every core to work on an input that is too small to give each of them a scan split.
 
     Call it before work that costs far more per row than a shuffle. Larger inputs are left as they are.
     """
-    if table.isStreaming:
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, stored_bytes(table)
+    if size is None or not MIN_TASK_BYTES < size < cores * SCAN_SPLIT_BYTES:
         return table
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    size = stored_bytes(table)
-    tasks = min(cores, math.ceil(size / min_task_bytes))
-    return table.repartition(tasks) if tasks > 1 and size < cores * SCAN_SPLIT_BYTES else table
+    return table.repartition(min(cores, math.ceil(size / MIN_TASK_BYTES)))
 
 
 def is_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether every executor can hold a word list: judged by its files if they are tiny, otherwise measured."""
-    if stored_bytes(table) * DECOMPRESSION_FACTOR <= limit:
+    size = stored_bytes(table)
+    if size is not None and size * DECOMPRESSION_FACTOR <= limit:
         return True
     measured = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (measured or 0) <= limit
 
 
+def collect_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> pa.Table | None:
+    """A small word list in local memory, or None. However well its files compress, only so many rows are fetched."""
+    if not is_small(table, limit):
+        return None
+    max_rows = limit // MIN_ROW_BYTES
+    rows = table.limit(max_rows + 1).toArrow()
+    return rows if len(rows) <= max_rows else None
+
+
 def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a word list for a broadcast join if it is small; otherwise leave it to a shuffle join."""
     return F.broadcast(table) if is_small(table, limit) else table

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.operators.layout import stored_bytes
 from pairloom.operators.translation import Translator
 from pairloom.sources.folders import child_names, scratch_folder
 from pairloom.sources.results import NumberedParts
@@ -15,17 +17,23 @@ from pairloom.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
+MIN_INSTALMENTS = 3
+INSTALMENT_BYTES_PER_CORE = 64 << 20
+
 
 @dataclass(frozen=True)
 class ResumableRun:
-    """Translates the distinct keys of ``rows`` in instalments, saving each under ``folder`` as soon as it is done."""
+    """Translates the distinct keys of ``rows`` in instalments, saving each under ``folder`` as soon as it is done.
+
+    A stop loses at most the instalment in progress. Unless their number is given, it grows with the input.
+    """
 
     rows: DataFrame
     translator: Translator
     folder: str
     key: str
     text: str = "text"
-    instalments: int = 3
+    instalments: int | None = None
 
     def advance(self, max_instalments: int | None = None) -> bool:
         """Translate what is not saved yet, stopping after ``max_instalments``. Returns whether nothing is left.
@@ -41,7 +49,7 @@ class ResumableRun:
             .join(self.saved(), self.key, "left_anti")
         )
         with scratch_folder(spark, "pending-translations") as queue:
-            dealt = pending.withColumn("instalment", F.pmod(F.xxhash64(self.key), self.instalments))
+            dealt = pending.withColumn("instalment", F.pmod(F.xxhash64(self.key), self._instalments()))
             dealt.write.parquet(queue, partitionBy="instalment")
             waiting = [name for name in child_names(spark, queue) if name.startswith("instalment=")]
             due = waiting[:max_instalments]
@@ -57,6 +65,11 @@ class ResumableRun:
         parts = self._parts()
         return parts.read(parts.numbers())
 
+    def _instalments(self) -> int:
+        per_instalment = self.rows.sparkSession.sparkContext.defaultParallelism * INSTALMENT_BYTES_PER_CORE
+        by_size = math.ceil((stored_bytes(self.rows) or 0) / per_instalment)
+        return self.instalments or max(MIN_INSTALMENTS, by_size)
+
     def _parts(self) -> NumberedParts:
         schema = self.rows.select(self.key, F.lit(None).cast("string").alias("translated")).schema
         return NumberedParts(self.rows.sparkSession, self.folder, schema)

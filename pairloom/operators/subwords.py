@@ -15,7 +15,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def encode_texts(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts.to_pylist())
+        return shared.value.encode(texts)
 
     return encode_texts(text)
 
@@ -26,7 +26,7 @@ def count_tokens(text: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("int")
     def count_ids(texts: pa.Array) -> pa.Array:
-        return shared.value.encode(texts.to_pylist()).value_lengths()
+        return shared.value.encode(texts).value_lengths()
 
     return count_ids(text)
 

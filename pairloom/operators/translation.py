@@ -23,6 +23,7 @@ from pairloom.operators.generations import answer_text, with_answers
 from pairloom.operators.layout import spread
 from pairloom.sources.tables import require_columns
 
+_WORKING_COLUMNS = {"model_call", "prompt_len", "token_ids", "generated_ids", "new_ids", "stop_reason"}
 _CALL_TYPE = pa.struct([("prompt_len", pa.int32()), ("token_ids", pa.list_(pa.int64()))])
 
 
@@ -48,10 +49,12 @@ class Translator:
         Each row's seed derives from ``seed``, its ``key`` and its text, so a retried task draws the same answers.
         """
         require_columns(rows, [text], "The table to translate")
+        if taken := _WORKING_COLUMNS.intersection(rows.columns):
+            raise ValueError(f"Rename {', '.join(sorted(taken))} before translating; model calls need those names.")
         placed = rows.repartition(self.tasks) if self.tasks else spread(rows)
         row_seed = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), key or text, text), 1)
         call = self._call_model(F.when(F.isnotnull(text), chat_messages(text, self.wording)), row_seed)
-        return placed.withColumn("model_call", call).select(*rows.columns, "model_call.*")
+        return placed.withColumn("model_call", call).select("*", "model_call.*").drop("model_call")
 
     def translate(self, rows: DataFrame, text: str = "text", key: str | None = None) -> DataFrame:
         """Add the model's answer for each row's text as ``translated``, replacing a column of that name."""

@@ -104,7 +104,7 @@ def flag_invented_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translation_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a system's answers to one and the same source differ, since it samples them."""
-    return review.consistency(_outputs(spark, data_dir))
+    return review.consistency(spread(_outputs(spark, data_dir)))
 
 
 def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.models.base import GenerationSettings, Model
@@ -92,9 +92,10 @@ def adapt_model_to_domain(
     translations = store(stacked, f"{out_dir}/translations.parquet")
 
     scores = scoring.evaluate(_with_references(translations, test), thesaurus=None, by=["system"])
-    of_base = {name: F.max(F.when(F.col("system") == BASELINE, F.col(name))) for name in ("bleu", "meteor")}
-    gains = {f"{name}_gain": F.col(name) - score.over(Window.partitionBy()) for name, score in of_base.items()}
-    _report(scores.withColumns(gains), out_dir)
+    metrics = ("bleu", "meteor")
+    both = scores.groupBy().pivot("system", [BASELINE, TUNED]).agg(*(F.max(name).alias(name) for name in metrics))
+    gains = {f"{name}_gain": F.col(f"{TUNED}_{name}") - F.col(f"{BASELINE}_{name}") for name in metrics}
+    _report(both.withColumns(gains), out_dir)
     return translations
 
 
@@ -131,6 +132,5 @@ def _with_references(translations: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _report(scores: DataFrame, out_dir: str) -> None:
-    """Save and log a table of one row per model."""
-    for row in store(scores, f"{out_dir}/scores.parquet").collect():
-        log.info("Scores: %s", row.asDict())
+    """Save and log one row of scores."""
+    log.info("Scores: %s", store(scores, f"{out_dir}/scores.parquet").first().asDict())

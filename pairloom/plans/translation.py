@@ -64,21 +64,19 @@ def resume_translation(
     data_dir: str,
     out_dir: str | None = None,
     translator: Translator | None = None,
-    instalments: int = 3,
-    instalments_per_run: int | None = 2,
+    instalments: int | None = None,
+    stop_after: int = 1,
 ) -> DataFrame:
-    """Translate the notes in short runs, each of which saves a few instalments, stops and leaves the rest to the next.
+    """Translate the notes in two runs: one that stops after ``stop_after`` instalments, and one that finishes the rest.
 
-    Every run starts from nothing but what is saved in ``out_dir``. Calling the job again after a crash therefore
+    A run knows of earlier ones only through what is saved in ``out_dir``. Calling the job again after a crash therefore
     carries on in the same way, and no saved note goes to the model twice.
     """
-    notes = read_notes(spark, data_dir)
     translator = translator or glossary_translator(spark, data_dir)
     folder = f"{out_dir or new_folder(spark, 'resumable-translation')}/translations"
-    run = ResumableRun(notes, translator, folder, key="note_id", instalments=instalments)
-    finished = False
-    while not finished:
-        finished = run.advance(instalments_per_run or None)
+    run = ResumableRun(read_notes(spark, data_dir), translator, folder, key="note_id", instalments=instalments)
+    if not run.advance(max_instalments=stop_after):
+        run.advance()
     return run.saved()
 
 

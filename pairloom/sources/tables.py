@@ -43,7 +43,7 @@ def require_columns(table: DataFrame, columns: Iterable[str], name: str = "The t
 
 def with_types(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast those columns of a table, typically read from CSV, whose type is given."""
-    return table.withColumns({name: F.col(name).cast(types[name]) for name in table.columns if name in types})
+    return table.withColumns({name: F.col(f"`{name}`").cast(types[name]) for name in table.columns if name in types})
 
 
 def read_path(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:

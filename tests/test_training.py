@@ -106,8 +106,9 @@ def test_tuning_beats_the_general_model_which_beats_copying(spark, sample_dir, o
     assert base > quality({row.pair_id: row.input for row in rows}, references) + 0.02
     assert tuned > base + 0.15
 
-    reported = {row["system"]: row for row in load(out_dir, "scores")}
-    assert reported["tuned"]["bleu_gain"] == pytest.approx(reported["tuned"]["bleu"] - reported["base"]["bleu"])
+    [reported] = load(out_dir, "scores")
+    assert reported["bleu_gain"] == pytest.approx(reported["tuned_bleu"] - reported["base_bleu"])
+    assert reported["meteor_gain"] == pytest.approx(tuned - base, abs=0.01)
     assert load(f"{out_dir}/base", "model") and load(f"{out_dir}/tuned", "model")
 
 
