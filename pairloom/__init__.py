@@ -2,9 +2,8 @@
 
 import sys
 
-from pyspark import cloudpickle
+from pairloom.shipping import ship_with_tasks
 
 __version__ = "0.1.0"
 
-# The few helpers that run inside tasks travel with those tasks, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(sys.modules[__name__])

@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", help="the folder of input tables; without it, the job is only described")
     parser.add_argument("--out", help="the folder for whatever the job saves")
     parser.add_argument("--set", metavar="NAME=VALUE", help="a parameter, as JSON or plain text", **assignments)
-    parser.add_argument("--make", metavar="NAME=MODULE:FUNCTION", help="a parameter that a function makes", **assignments)
+    parser.add_argument("--make", metavar="NAME=MODULE:FUNCTION", help="a parameter made by a function", **assignments)
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to show (default: 20)")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")

@@ -58,5 +58,8 @@ def _numbered_repeats(items: Column) -> Column:
         numbers = F.sequence(F.lit(1), entry["count"])
         return F.transform(numbers, lambda number: F.concat_ws(_OCCURRENCE_MARK, entry["item"], number))
 
-    repeats = bind(F.sort_array(items), lambda ordered: F.filter(ordered, lambda item, i: item == F.get(ordered, i - 1)))
+    def after_first(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, i: item == F.get(ordered, i - 1))
+
+    repeats = bind(F.sort_array(items), after_first)
     return F.flatten(F.transform(item_counts(repeats), occurrences))

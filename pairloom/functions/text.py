@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column
@@ -37,10 +38,10 @@ def strip_quotes(text: Column, mode: QuoteMode = "ends") -> Column:
     raise ValueError(f"Unknown quote mode {mode!r}; use 'keep', 'ends' or 'all'.")
 
 
-def cast_to_text(value: Column, missing_text: str | None = MISSING_TEXT) -> Column:
-    """Any value as text. Null and empty both count as missing, since CSV does not tell them apart."""
+def cast_to_text(value: Column, missing_text: str | None = MISSING_TEXT, na_values: Sequence[str] = ()) -> Column:
+    """Any value as text, with ``missing_text`` for null, for the empty string and for any of ``na_values``."""
     text = value.cast("string")
-    return F.when(text != "", text).otherwise(missing_text)
+    return F.when(~text.isin("", *na_values), text).otherwise(missing_text)
 
 
 def collapse_whitespace(text: Column | str) -> Column:

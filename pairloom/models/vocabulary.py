@@ -18,6 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from pairloom.functions.prompts import ChatTemplate
 from pairloom.functions.text import WHITESPACE
+from pairloom.shipping import broadcast_object
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_FILE_BYTES = 128 << 20
@@ -72,10 +73,10 @@ class Vocabulary:
 
     def broadcast(self) -> Broadcast:
         """This vocabulary as a broadcast variable of the running application."""
-        context = SparkContext.getOrCreate()
-        if context.applicationId not in self._broadcasts:
-            self._broadcasts = {context.applicationId: context.broadcast(self)}
-        return self._broadcasts[context.applicationId]
+        application = SparkContext.getOrCreate().applicationId
+        if application not in self._broadcasts:
+            self._broadcasts = {application: broadcast_object(self)}
+        return self._broadcasts[application]
 
     def encode(self, texts: pa.Array | Sequence[str | None]) -> pa.ListArray:
         """The ids of each whole text, with no tokens added; null for null.

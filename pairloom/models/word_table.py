@@ -17,7 +17,7 @@ from pairloom.sources.folders import new_folder, store
 
 @dataclass(frozen=True)
 class WordTable:
-    """Maps words to entries. A small table travels with the model; a large one is read, as needed, from shared files."""
+    """Maps words to entries. A small table travels with the model; a large one is read from shared files."""
 
     entries: Mapping[str, Any] | None = None
     path: str | None = None

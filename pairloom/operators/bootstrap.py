@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ CONFIDENCE = 0.95
 
 # Rows weighted at a time, few enough for their weights to stay in the processor's cache.
 _ROWS_PER_STEP = 64
+# A task that meets more groups than this passes the sums of the further ones on at once.
+_GROUPS_IN_MEMORY = 256
 # Interval ends are rounded, so that the order in which tasks add up fractions cannot show in them.
 _DECIMALS = 10
 
@@ -42,9 +45,13 @@ def resampled_sums(
             for code, group in enumerate(groups.dictionary.to_pylist()):
                 own = groups.indices.to_numpy() == code
                 totals[group] = totals.get(group, 0) + _weighted_sums(hashes[own], numbers[own], resamples, draw_counts)
-        for group, sums in totals.items():
-            labels = [pa.array([group] * len(sums), pa.string()), np.arange(len(sums), dtype=np.int32)]
-            yield pa.record_batch([*labels, *sums.T], names=[by, "resample", *names])
+                if len(totals) > _GROUPS_IN_MEMORY:
+                    yield as_rows(*totals.popitem())
+        yield from starmap(as_rows, totals.items())
+
+    def as_rows(group: str | None, sums: np.ndarray) -> pa.RecordBatch:
+        labels = [pa.array([group] * len(sums), pa.string()), np.arange(len(sums), dtype=np.int32)]
+        return pa.record_batch([*labels, *sums.T], names=[by, "resample", *names])
 
     hashed = rows.select(by, F.xxhash64(F.lit(seed), row_id).alias("row_hash"), *values)
     schema = ", ".join([f"{by} string", "resample int", *(f"{name} double" for name in names)])

@@ -1,4 +1,4 @@
-"""From raw corpora to clean sentence pairs. A pair has the source text in ``input`` and its translation in ``output``."""
+"""From raw corpora to clean sentence pairs, with the source text in ``input`` and its translation in ``output``."""
 
 from __future__ import annotations
 
@@ -47,14 +47,16 @@ def to_pairs(
     return pairs.withColumns({side: strip_quotes(F.col(side), quotes) for side in SIDES})
 
 
-def fill_missing(pairs: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
-    """Replace null and empty sides by ``missing_text``."""
-    return pairs.withColumns({side: cast_to_text(F.col(side), missing_text) for side in SIDES})
+def fill_missing(pairs: DataFrame, missing_text: str | None = MISSING_TEXT, na_values: Sequence[str] = ()) -> DataFrame:
+    """Replace sides that are null, empty or one of ``na_values``, such as 'NA', by ``missing_text``."""
+    return pairs.withColumns({side: cast_to_text(F.col(side), missing_text, na_values) for side in SIDES})
 
 
-def normalize_pairs(pairs: DataFrame, missing_text: str | None = MISSING_TEXT) -> DataFrame:
+def normalize_pairs(
+    pairs: DataFrame, missing_text: str | None = MISSING_TEXT, na_values: Sequence[str] = ()
+) -> DataFrame:
     """Fill in missing sides, then normalise both."""
-    return fill_missing(pairs, missing_text).withColumns({side: normalize_text(side) for side in SIDES})
+    return fill_missing(pairs, missing_text, na_values).withColumns({side: normalize_text(side) for side in SIDES})
 
 
 def drop_missing(pairs: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def stack(corpora: Mapping[str, DataFrame], label: str = "origin") -> DataFrame:
 
 
 def nth_of_each_split(pairs: DataFrame, splits: Sequence[str], index: int) -> DataFrame:
-    """The pair at ``index`` (from 0, by ``pair_id``) of each split. Tasks keep their first few rows; nothing is sorted."""
+    """The pair at ``index`` (from 0, by ``pair_id``) of each split. Each task keeps only its first few rows."""
     picks = (pairs.where(F.col("split") == name).orderBy("pair_id").offset(index).limit(1) for name in splits)
     return reduce(DataFrame.unionByName, picks)
 

@@ -15,7 +15,8 @@ def term_accuracy(outputs: DataFrame, glossary: DataFrame, broadcast_limit: int
     Renderings are sought as substrings, because Korean attaches particles to its nouns.
     """
     terms = broadcast_if_small(glossary.select("term", _renderings().alias("renderings")), broadcast_limit)
-    mentions = outputs.select("system", "translated", F.explode(english_words("input")).alias("term")).join(terms, "term")
+    source_words = outputs.select("system", "translated", F.explode(english_words("input")).alias("term"))
+    mentions = source_words.join(terms, "term")
     is_rendered = F.exists("renderings", lambda rendering: F.contains("translated", rendering))
     counts = mentions.groupBy("system", "term").agg(
         F.count("*").alias("n_mentions"), F.count_if(is_rendered).alias("n_rendered")

@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from pairloom.models.vocabulary import Vocabulary, default_vocabulary
 from pairloom.operators.chat import join_in_order
 from pairloom.operators.generations import answer_text, with_answers
 from pairloom.operators.layout import spread
+from pairloom.shipping import broadcast_object
 from pairloom.sources.tables import require_columns
 
 _WORKING_COLUMNS = {"model_call", "prompt_len", "token_ids", "generated_ids", "new_ids", "stop_reason"}
@@ -65,7 +65,7 @@ class Translator:
     def translate_by_sentence(self, rows: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Translate each sentence on its own and rejoin the answers: key, ``n_sentences``, ``translated``.
 
-        ``key`` must be unique. The sentences of one long text go to many tasks.
+        ``key`` must be unique, so that no more is ever gathered in one place than the sentences of a single text.
         """
         pieces = rows.select(
             key, F.isnotnull(text).alias("has_text"), F.posexplode_outer(sentences(text)).alias("place", "sentence")
@@ -82,8 +82,7 @@ class Translator:
 
     @cached_property
     def _call_model(self):
-        model = SparkContext.getOrCreate().broadcast(self.model)
-        vocabulary = self.vocabulary.broadcast()
+        model, vocabulary = broadcast_object(self.model), self.vocabulary.broadcast()
         settings, wording, batch_size = self.settings, self.wording, self.batch_size
 
         def calls(chats: pa.Array, seeds: pa.Array) -> Iterator[pa.Array]:

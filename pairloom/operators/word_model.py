@@ -21,7 +21,7 @@ from pairloom.functions.multisets import item_counts
 from pairloom.functions.ngrams import lower_each, metric_tokens
 from pairloom.operators import word_blocks
 from pairloom.operators.corpus import SIDES, drop_missing
-from pairloom.operators.layout import spread, with_columns_once
+from pairloom.operators.layout import broadcast_if_small, spread, with_columns_once
 from pairloom.operators.word_blocks import BLOCK_SCHEMA, STATE_SCHEMA
 from pairloom.sources.folders import is_complete, scratch_folder, store
 from pairloom.sources.results import NumberedParts
@@ -119,7 +119,7 @@ def _deal_into_blocks(pairs: DataFrame, links_per_block: int, scratch: str) -> D
     """One row per distinct pair and distinct target word, in the partition of the block that it belongs to."""
     size = Observation()
     n_links = F.expr("coalesce(sum(bigint(size(source_counts)) * size(targets)), 1) AS n_links")
-    distinct = store(_distinct_pairs(pairs).observe(size, n_links), scratch)
+    distinct = store(_distinct_pairs(pairs).observe(size, n_links), f"{scratch}/pairs")
     cores, word_limit = pairs.sparkSession.sparkContext.defaultParallelism, links_per_block * _WORD_SHARE_OF_BLOCK
     n_blocks = math.ceil(max(size.get["n_links"] / links_per_block, min(cores, size.get["n_links"] / word_limit)))
     n_tasks = min(n_blocks, max(cores, n_blocks // _BLOCKS_PER_TASK))
@@ -130,6 +130,7 @@ def _deal_into_blocks(pairs: DataFrame, links_per_block: int, scratch: str) -> D
         .agg(F.ceil(F.sum(F.size("source_counts")) / word_limit).alias("n_parts"))
         .where("n_parts > 1")
     )
+    frequent = broadcast_if_small(store(frequent, f"{scratch}/frequent_words"))
     dealt = contexts.join(frequent, "target_word", "left").selectExpr(
         f"int(pmod(hash(target_word) + pmod(xxhash64(pair_no), coalesce(n_parts, 1)), {n_blocks})) AS block",
         "target_word",
@@ -149,7 +150,8 @@ def _sums(state: DataFrame) -> DataFrame:
     """
     partials = state.selectExpr("block", "posexplode(partial_sums) AS (place, entry)")
     total = F.sum("entry.partial").over(Window.partitionBy("entry.source_word", "entry.target_word"))
-    return partials.withColumn("total", total).groupBy("block").agg(F.expr("collect_list(struct(place, total)) AS sums"))
+    summed = partials.withColumn("total", total)
+    return summed.groupBy("block").agg(F.expr("collect_list(struct(place, total)) AS sums"))
 
 
 def _known_entries(blocks: DataFrame, start: DataFrame) -> DataFrame:

@@ -24,11 +24,10 @@ def build_prompt_dataset(
 ) -> DataFrame:
     """Give every processed train and validation pair its tagged training prompt.
 
-    The pairs come from the raw corpus, or from ``processed_csvs``: one CSV per split name, relative to ``data_dir``.
+    The pairs come from the raw corpus, or from ``processed_csvs``: the path of one CSV per split name.
     """
     if processed_csvs:
-        paths = {split: f"{data_dir}/{path}" for split, path in processed_csvs.items()}
-        pairs = read_csv_splits(spark, paths, required=SIDES, multi_line=False).fillna("", list(SIDES))
+        pairs = read_csv_splits(spark, processed_csvs, required=SIDES, multi_line=False).fillna("", list(SIDES))
     else:
         pairs = corpus.normalize_pairs(domain_pairs(spark, data_dir))
     return training_set.with_prompts(pairs)

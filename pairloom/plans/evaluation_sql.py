@@ -145,7 +145,8 @@ SELECT system, count(*) AS n_scored, sum(exact_rows.matches)::BIGINT AS exact_ma
        sum(stem_rows.matches)::BIGINT AS stem_matches,
        sum(meteor_rows.matches - exact_rows.matches - stem_rows.matches)::BIGINT AS synonym_matches,
        avg(meteor_rows.meteor) AS meteor, avg(exact_rows.meteor) AS meteor_exact
-FROM system_outputs JOIN meteor_rows USING (output_id) JOIN exact_rows USING (output_id) JOIN stem_rows USING (output_id)
+FROM system_outputs
+JOIN meteor_rows USING (output_id) JOIN exact_rows USING (output_id) JOIN stem_rows USING (output_id)
 GROUP BY system
 """
 

@@ -35,12 +35,16 @@ def prepare_domain_corpus_csv(
 
 
 def normalize_splits(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, missing_text: str = MISSING_TEXT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    missing_text: str | None = MISSING_TEXT,
+    na_values: Sequence[str] = (),
 ) -> DataFrame:
     """Normalise both sides of the delivered pair files and save each split as CSV."""
     out_dir = out_dir or new_folder(spark, "delivered-pairs")
     records = deliveries.ingest(read_table(spark, data_dir, "pair_files"), SIDES, f"{out_dir}/records")
-    processed = corpus.normalize_pairs(records.drop("record_no"), missing_text)
+    processed = corpus.normalize_pairs(records.drop("record_no"), missing_text, na_values)
     write_splits(processed, f"{out_dir}/processed", "csv")
     return processed
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pairloom.operators.corpus import MEDICINE, MIN_CHARS, SIDES
 from pairloom.sources.csv_files import write_csv
 from pairloom.sources.folders import new_folder
 from pairloom.sources.splits import TEST, TRAIN, TRAINING_SPLITS, SplitDataset, select_splits, write_splits
-from pairloom.sources.tables import read_table
+from pairloom.sources.tables import read_table, with_key
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,8 @@ RAW_COLUMNS = ("domain", "en", "ko")
 
 
 def raw_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tech_corpus", required=RAW_COLUMNS)
+    """The multi-domain corpus."""
+    return with_key(read_table(spark, data_dir, "tech_corpus", required=RAW_COLUMNS), "pair_id")
 
 
 def domain_pairs(
@@ -42,7 +44,8 @@ def radiology_pairs(
     spark: SparkSession, data_dir: str, keep: Sequence[str] = ("pair_id",), quotes: QuoteMode = "keep"
 ) -> DataFrame:
     """The test set as pairs."""
-    return corpus.to_pairs(read_table(spark, data_dir, "test_corpus"), "eng", "kor", keep, quotes)
+    test_set = with_key(read_table(spark, data_dir, "test_corpus", required=["kor", "eng"]), "pair_id")
+    return corpus.to_pairs(test_set, "eng", "kor", keep, quotes)
 
 
 def processed_dataset(spark: SparkSession, out_dir: str) -> SplitDataset:
@@ -75,19 +78,23 @@ def preprocess_corpora(
     out_dir: str | None = None,
     domain: str = MEDICINE,
     quotes: QuoteMode = "keep",
-    missing_text: str = MISSING_TEXT,
+    missing_text: str | None = MISSING_TEXT,
+    na_values: Sequence[str] = (),
+    min_chars: int | None = None,
 ) -> DataFrame:
     """Make the normalised train, validation and test splits from both raw corpora.
 
     The splits are saved as CSV twice: under ``selected`` as they were found, and under ``processed`` normalised.
-    No pair is dropped; a missing side reads as ``missing_text``.
+    A side that is missing, or one of ``na_values``, reads as ``missing_text``. No pair is dropped unless ``min_chars``
+    asks for cleansing.
     """
     out_dir = out_dir or new_folder(spark, "corpora")
     test = radiology_pairs(spark, data_dir, quotes=quotes).withColumn("split", F.lit(TEST))
     selected = domain_pairs(spark, data_dir, domain, quotes=quotes).unionByName(test)
     write_splits(selected, f"{out_dir}/selected", "csv")
+    normalized = corpus.normalize_pairs(selected, missing_text, na_values)
     processed = processed_dataset(spark, out_dir)
-    processed.write(corpus.normalize_pairs(selected, missing_text))
+    processed.write(normalized if min_chars is None else corpus.cleanse(normalized, min_chars))
     return processed.read()
 
 
@@ -105,7 +112,8 @@ def filter_max_length(spark: SparkSession, data_dir: str, max_chars: int = 200)
 
 def strip_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every pair without the straight double quotes at its ends, and without any, to choose a quote mode."""
-    stripped = (text.strip_quotes(F.col(side), mode).alias(f"{side}_{mode}") for mode in ("ends", "all") for side in SIDES)
+    variants = product(("ends", "all"), SIDES)
+    stripped = (text.strip_quotes(F.col(side), mode).alias(f"{side}_{mode}") for mode, side in variants)
     return corpus.to_pairs(raw_corpus(spark, data_dir), "en", "ko").select("pair_id", *stripped)
 
 

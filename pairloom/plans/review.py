@@ -42,7 +42,8 @@ def review_sample(
     pairs = radiology_pairs(spark, data_dir, keep=["pair_id", "section"])
     has_all = F.array_min(F.array(*(F.bool_or(F.col("system") == name) for name in systems)))
     eligible = outputs.groupBy("pair_id").agg(has_all.alias("has_all")).where("has_all")
-    drawn = review.sample_per_group(pairs.join(eligible, "pair_id", "left_semi"), "section", "pair_id", per_section, seed)
+    candidates = pairs.join(eligible, "pair_id", "left_semi")
+    drawn = review.sample_per_group(candidates, "section", "pair_id", per_section, seed)
     saved = store(drawn.select("pair_id"), f"{out_dir or new_folder(spark, 'reading-sample')}/drawn_pairs.parquet")
     ids = broadcast_if_small(saved)
     translations = latest_by_system(outputs.join(ids, "pair_id", "left_semi"), systems)
@@ -97,7 +98,7 @@ def term_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_invented_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the medical terms in each translation that nothing in its source accounts for: possibly invented findings."""
+    """List the medical terms in each translation that its source does not account for: possibly invented findings."""
     glossary, stems = read_table(spark, data_dir, "glossary"), read_table(spark, data_dir, "word_stems")
     return terminology.invented_terms(spread(_outputs(spark, data_dir)), glossary, stems, key="output_id")
 

@@ -87,7 +87,8 @@ class _Run:
 
     def summary(self) -> DataFrame:
         """The saved results stacked into one table, so that a single aggregation sums up all stages."""
-        facts = self._pairs().selectExpr("split", "int(NULL) AS tokens", "double(NULL) AS bleu", "double(NULL) AS meteor")
+        no_figures = ("int(NULL) AS tokens", "double(NULL) AS bleu", "double(NULL) AS meteor")
+        facts = self._pairs().selectExpr("split", *no_figures)
         train_tokens = F.sum("tokens")
         if self.has_saved("encode"):
             encoded = SplitDataset(self.spark, self._folder("encode"), "attention_mask array<bigint>, split string")

@@ -1,4 +1,4 @@
-"""The single steps of the larger jobs, each run alone over a whole table, to see what that one step does to the data."""
+"""The single steps of the larger jobs, each run alone over a whole table to show what it does to the data."""
 
 from __future__ import annotations
 
@@ -82,7 +82,8 @@ def filter_min_length(spark: SparkSession, data_dir: str, min_chars: int = MIN_C
 
 def count_rows(spark: SparkSession, data_dir: str, min_chars: int = MIN_CHARS) -> DataFrame:
     """How many pairs of each split survive cleansing."""
-    return corpus.cleanse(_pairs(spark, data_dir, "split"), min_chars).groupBy("split").agg(F.count("*").alias("n_pairs"))
+    kept = corpus.cleanse(_pairs(spark, data_dir, "split"), min_chars)
+    return kept.groupBy("split").agg(F.count("*").alias("n_pairs"))
 
 
 def cast_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +194,8 @@ def _on_both_sides(spark: SparkSession, data_dir: str, step: Callable[[Column],
 
 
 def _source_ids(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | None) -> DataFrame:
-    return spread(_pairs(spark, data_dir)).withColumn("ids", subwords.encode("input", vocabulary or default_vocabulary()))
+    ids = subwords.encode("input", vocabulary or default_vocabulary())
+    return spread(_pairs(spark, data_dir)).withColumn("ids", ids)
 
 
 def _usable_records(spark: SparkSession, data_dir: str, table: str, columns: tuple[str, ...]) -> DataFrame:

@@ -87,7 +87,8 @@ def adapt_model_to_domain(
     tuned = store(word_translation.overlay(base, retrained), f"{out_dir}/{TUNED}/model.parquet")
 
     test = radiology_pairs(spark, data_dir)
-    by_system = {name: word_translation.translate_words(test, model) for name, model in ((BASELINE, base), (TUNED, tuned))}
+    models = {BASELINE: base, TUNED: tuned}
+    by_system = {name: word_translation.translate_words(test, model) for name, model in models.items()}
     stacked = corpus.stack(by_system, label="system").select("pair_id", "system", "input", "translated")
     translations = store(stacked, f"{out_dir}/translations.parquet")
 

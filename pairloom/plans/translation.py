@@ -82,7 +82,8 @@ def resume_translation(
 
 def attach_translations(spark: SparkSession, data_dir: str, system: str = TUNED) -> DataFrame:
     """Put a system's latest translation next to each test pair, matched by ``pair_id``."""
-    return attach_latest(read_table(spark, data_dir, "test_corpus"), read_table(spark, data_dir, "system_outputs"), system)
+    pairs, outputs = read_table(spark, data_dir, "test_corpus"), read_table(spark, data_dir, "system_outputs")
+    return attach_latest(pairs, outputs, system)
 
 
 def backfill_translations(
@@ -113,7 +114,8 @@ def upsert_translations(
 
     They go in as ``deliveries`` ranges of ``output_id``, oldest first, and the table is readable between any two.
     """
-    outputs = read_table(spark, data_dir, "system_outputs").select(*OUTPUT_KEY, "output_id", "translated", "finished_at")
+    columns = [*OUTPUT_KEY, "output_id", "translated", "finished_at"]
+    outputs = read_table(spark, data_dir, "system_outputs", required=columns).select(*columns)
     folder = f"{out_dir or new_folder(spark, 'newest-translations')}/translations"
     table = LatestTable(spark, folder, outputs.schema, OUTPUT_KEY, OUTPUT_ORDER)
     first, last = outputs.agg(F.min("output_id"), F.max("output_id")).first()

@@ -21,7 +21,7 @@ TRAINING_SPLITS = (TRAIN, VALIDATION)
 
 def select_splits(table: DataFrame, names: Sequence[str] = TRAINING_SPLITS) -> DataFrame:
     """The rows of the named splits. Where a dataset has a folder per split, the others are not opened."""
-    return table.where(F.col("split").isin(*names))
+    return require_columns(table, ["split"]).where(F.col("split").isin(*names))
 
 
 @dataclass(frozen=True)
@@ -74,10 +74,8 @@ def read_csv_splits(
     spark: SparkSession, paths: Mapping[str, str], required: Sequence[str] = (), multi_line: bool = True
 ) -> DataFrame:
     """Stack one CSV file or folder per split name. Each is read by its own header, so column orders may differ."""
-    splits = [
-        require_columns(csv_files.read_csv(spark, path, multi_line, keep_empty=True), required, path).withColumn(
-            "split", F.lit(name)
-        )
-        for name, path in paths.items()
-    ]
+    splits = []
+    for name, path in paths.items():
+        rows = csv_files.read_csv(spark, path, multi_line, keep_empty=True)
+        splits.append(require_columns(rows, required, path).withColumn("split", F.lit(name)))
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), splits)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.sources.csv_files import read_csv
-from pairloom.sources.folders import exists
+from pairloom.sources.folders import exists, new_folder, store
 
 # Declared schemas, for streams and for tables that come as CSV.
 SCHEMAS = {
@@ -46,6 +46,13 @@ def with_types(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return table.withColumns({name: F.col(f"`{name}`").cast(types[name]) for name in table.columns if name in types})
 
 
+def with_key(table: DataFrame, key: str) -> DataFrame:
+    """Number the rows of a table that lacks its key column. They are written out, so that every use sees the same."""
+    if key in table.columns:
+        return table
+    return store(table.withColumn(key, F.monotonically_increasing_id()), new_folder(table.sparkSession, "numbered"))
+
+
 def read_path(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Read a file or folder: CSV with a header if its name ends in ``.csv``, otherwise Parquet."""
     is_csv = path.rstrip("/").endswith(".csv")

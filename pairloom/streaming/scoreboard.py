@@ -55,4 +55,5 @@ class Scoreboard:
 
 
 def _signed(statistics: DataFrame, sign: str) -> DataFrame:
-    return statistics.selectExpr("system", *(f"cast({sign}{name} AS {kind}) AS {name}" for name, kind in _TOTAL_TYPES.items()))
+    signed = (f"cast({sign}{name} AS {kind}) AS {name}" for name, kind in _TOTAL_TYPES.items())
+    return statistics.selectExpr("system", *signed)

@@ -58,8 +58,23 @@ GLOSSARY = [
     ("x-ray", "엑스선", ["rib"]),
     ("a", "", None),
 ]
-STEMS = [("lungs", "lung"), ("폐에", "폐"), ("결절이", "결절"), ("종괴가", "종괴"), ("보입니다", "보이다"), ("보인다", "보이다")]
-SYNONYMS = [("결절", "종괴"), ("결절", "종괴"), ("종괴", "병변"), ("결절", "혹"), ("혹", "결절"), ("lung", "폐"), ("mm", "cm")]
+STEMS = [
+    ("lungs", "lung"),
+    ("폐에", "폐"),
+    ("결절이", "결절"),
+    ("종괴가", "종괴"),
+    ("보입니다", "보이다"),
+    ("보인다", "보이다"),
+]
+SYNONYMS = [
+    ("결절", "종괴"),
+    ("결절", "종괴"),
+    ("종괴", "병변"),
+    ("결절", "혹"),
+    ("혹", "결절"),
+    ("lung", "폐"),
+    ("mm", "cm"),
+]
 
 
 def random_text(generator):
@@ -102,11 +117,13 @@ def _instant(generator):
 
 
 def _domain(generator):
-    return generator.choice(["의학"] * 6 + ["기초의학", "의 학", unicodedata.normalize("NFD", "의학"), "ICT", "기계", "", None])
+    others = ["기초의학", "의 학", unicodedata.normalize("NFD", "의학"), "ICT", "기계", "", None]
+    return generator.choice(["의학"] * 6 + others)
 
 
 def _tech_corpus(generator):
-    sides = [(text, "폐에 결절이 보인다고 한다.") for text in TEXTS] + [("The lung has a nodule.", text) for text in TEXTS]
+    sides = [(text, "폐에 결절이 보인다고 한다.") for text in TEXTS]
+    sides += [("The lung has a nodule.", text) for text in TEXTS]
     rows = [(1, "train", "의학", None, en, ko) for en, ko in [*sides, ("lung rib " * 300, "폐 늑골 " * 300)]]
     for _ in range(200):
         split = generator.choice(["train", "train", "train", "validation", "holdout", "Train"])
@@ -134,7 +151,8 @@ def _files(generator, columns):
         ragged = [generator.choice([record] * 6 + [record[1:], [*record, ""], []]) for record in records]
         quoting = generator.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         line_end = generator.choice(["\n", "\r\n"])
-        content = generator.choice(["", "\ufeff"]) + csv_text([names, *ragged], quoting=quoting, lineterminator=line_end)
+        mark = generator.choice(["", "\N{BYTE ORDER MARK}"])
+        content = mark + csv_text([names, *ragged], quoting=quoting, lineterminator=line_end)
         contents.append(content.removesuffix(generator.choice([line_end, ""])))
     contents.append(contents[-1])
     return [(i, "part.csv", generator.choice(["train", "validation"]), content) for i, content in enumerate(contents)]

@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -18,7 +19,9 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Seoul",
     }
-    session = get_session("local[*]", settings)
+    # Started in another folder, the Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = get_session("local[*]", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
@@ -28,13 +31,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Sample tables of a few thousand rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(os.path.abspath(os.environ["TEST_DATA_DIR"]), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_dir():
     """A tenth of ``sample_dir``."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(os.path.abspath(os.environ["TEST_DATA_DIR"]), "sf0.001")
 
 
 @pytest.fixture(scope="session")

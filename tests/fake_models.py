@@ -6,9 +6,9 @@ import uuid
 from dataclasses import asdict, dataclass
 from pathlib import Path
 
-from pyspark import cloudpickle
+from pairloom.shipping import ship_with_tasks
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(sys.modules[__name__])
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us", "UTC")
 _FILES = {"file_id": _ID, "file_name": _TEXT, "split": _TEXT, "content": _TEXT}
 COLUMNS = {
-    "tech_corpus": {"pair_id": _ID, "source_id": _ID} | dict.fromkeys(["split", "domain", "subdomain", "en", "ko"], _TEXT),
+    "tech_corpus": {"pair_id": _ID, "source_id": _ID}
+    | dict.fromkeys(["split", "domain", "subdomain", "en", "ko"], _TEXT),
     "test_corpus": {"pair_id": _ID, "kor": _TEXT, "eng": _TEXT, "section": _TEXT},
     "corpus_files": _FILES,
     "pair_files": _FILES,

@@ -31,7 +31,9 @@ def test_parameters_reach_the_job(tiny_dir, tmp_path, out_dir):
         assert {len(ids) for ids in pq.read_table(folder)["input_ids"]} == {8}
 
 
-@pytest.mark.parametrize("arguments", [["nothing"], ["corpus_bleu", "--data", "x", "--set", "top=1"], ["list", "--set", "a"]])
+@pytest.mark.parametrize(
+    "arguments", [["nothing"], ["corpus_bleu", "--data", "x", "--set", "top=1"], ["list", "--set", "a"]]
+)
 def test_mistakes_end_with_a_usage_message(arguments, capsys):
     with pytest.raises(SystemExit):
         cli.main(arguments)

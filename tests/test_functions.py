@@ -25,7 +25,11 @@ def batches_of(pieces):
 @few_batches
 @given(batches_of([*text.WHITESPACE, " ", " ", "a", "폐", "🙂", "“", "”", "‘", "\N{ZERO WIDTH SPACE}"]))
 def test_normalising_matches_python_and_is_idempotent(spark, texts):
-    results = evaluate(spark, lambda t: F.array(text.normalize_text(t), text.normalize_text(text.normalize_text(t))), texts)
+    def once_and_twice(value):
+        once = text.normalize_text(value)
+        return F.array(once, text.normalize_text(once))
+
+    results = evaluate(spark, once_and_twice, texts)
     assert results == [[brute_force.normalize(t)] * 2 for t in texts]
 
 

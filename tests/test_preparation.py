@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -53,6 +54,20 @@ def test_preprocessing_also_saves_the_splits_as_they_were_found(spark, awkward_d
     assert_same_rows(saved, as_csv(load(awkward_dir, "test_corpus"), ["pair_id", "eng", "kor"]))
 
 
+def test_raw_files_without_ids_can_be_preprocessed_and_cleansed(spark, tmp_path):
+    test_set = pa.table({"kor": ["양쪽 폐는  깨끗하게 보인다."], "eng": ["The lungs are clear."]})
+    data_dir = write_tables(tmp_path, test_corpus=test_set)
+    (tmp_path / "tech_corpus.csv/split=train").mkdir(parents=True)
+    (tmp_path / "tech_corpus.csv/split=train/a.csv").write_bytes("ko,en,domain\n늑골,NA,의학\n축,shaft,기계\n".encode())
+    clear = ("test", "The lungs are clear.", "양쪽 폐는 깨끗하게 보인다.")
+
+    def processed(**options):
+        return preparation.preprocess_corpora(spark, data_dir, **options).drop("pair_id")
+
+    assert_same_rows(processed(na_values=["NA"]), [("train", "nan", "늑골"), clear])
+    assert_same_rows(processed(min_chars=10), [clear])
+
+
 def test_quotes_can_be_removed_while_selecting(spark, awkward_dir, out_dir):
     pairs = preparation.prepare_domain_corpus(spark, awkward_dir, out_dir, quotes="all")
     assert not any('"' in (row.input or "") + (row.output or "") for row in pairs.collect())
@@ -85,7 +100,8 @@ def test_equal_sources_share_a_split_of_the_right_size(spark, data_dir):
     rows = preparation.split_train_validation(spark, data_dir).collect()
 
     medical = [row for row in load(data_dir, "tech_corpus") if "의학" in (row["domain"] or "")]
-    assert_same_rows([(r.pair_id, r.input, r.output) for r in rows], [(r["pair_id"], r["en"], r["ko"]) for r in medical])
+    expected = [(row["pair_id"], row["en"], row["ko"]) for row in medical]
+    assert_same_rows([(row.pair_id, row.input, row.output) for row in rows], expected)
     splits = defaultdict(set)
     for row in rows:
         splits[row.input].add(row.split)
@@ -96,7 +112,8 @@ def test_equal_sources_share_a_split_of_the_right_size(spark, data_dir):
 
 def test_a_split_depends_only_on_text_and_seed(spark, tiny_dir, tmp_path):
     def assignment(data_dir, seed=42):
-        return {row.input: row.split for row in preparation.split_train_validation(spark, data_dir, seed=seed).collect()}
+        divided = preparation.split_train_validation(spark, data_dir, seed=seed)
+        return {row.input: row.split for row in divided.collect()}
 
     renumbered = [{**row, "pair_id": i} for i, row in enumerate(load(tiny_dir, "tech_corpus")[::-2])]
     whole = assignment(tiny_dir)

@@ -28,7 +28,8 @@ def test_the_sample_takes_its_share_of_eligible_pairs_from_each_section(spark, d
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_row_order(spark, sample_dir, tmp_path):
-    reordered = write_tables(tmp_path, **{name: load(sample_dir, name)[::-1] for name in ("test_corpus", "system_outputs")})
+    tables = {name: load(sample_dir, name)[::-1] for name in ("test_corpus", "system_outputs")}
+    reordered = write_tables(tmp_path, **tables)
     usual = set(rows_of(review.review_sample(spark, sample_dir)))
     assert set(rows_of(review.review_sample(spark, reordered))) == usual
     assert set(rows_of(review.review_sample(spark, sample_dir, seed=1))) != usual
@@ -43,7 +44,8 @@ def test_every_place_in_a_group_is_equally_likely_to_be_drawn(spark):
 def test_glossary_checks_are_the_same_without_a_broadcast(spark, awkward_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    outputs, glossary, stems = (read_table(session, awkward_dir, n) for n in ("system_outputs", "glossary", "word_stems"))
+    names = ("system_outputs", "glossary", "word_stems")
+    outputs, glossary, stems = (read_table(session, awkward_dir, name) for name in names)
 
     accuracy = terminology.term_accuracy(outputs, glossary, broadcast_limit=0)
     invented = terminology.invented_terms(outputs, glossary, stems, "output_id", broadcast_limit=0)

@@ -66,14 +66,22 @@ def test_filters_and_column_choice_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "job", [evaluation.compare_systems, evaluation.scores_by_section, evaluation.gain_confidence_interval, review.register_shift]
+    "job",
+    [
+        evaluation.compare_systems,
+        evaluation.scores_by_section,
+        evaluation.gain_confidence_interval,
+        review.register_shift,
+    ],
 )
 def test_no_text_is_shuffled(plan_of, job):
     for exchange in nodes(plan_of(job), "Exchange"):
         assert not re.search(r"\b(input|output|translated|hyp_tokens|ref_tokens)#", exchange)
 
 
-@pytest.mark.parametrize("job", [evaluation.evaluate_translations, evaluation.missed_ngrams, evaluation.system_win_loss])
+@pytest.mark.parametrize(
+    "job", [evaluation.evaluate_translations, evaluation.missed_ngrams, evaluation.system_win_loss]
+)
 def test_each_side_is_tokenised_once(plan_of, job):
     assert plan_of(job).count("&quot;") == 2
 

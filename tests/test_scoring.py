@@ -57,7 +57,8 @@ def test_alignment_matches_trying_every_candidate(spark, by_joins):
         spark.createDataFrame(synonyms, "stem string, synonym string"),
         broadcast_limit=0 if by_joins else 10_000,
     )
-    results = spark.createDataFrame([(i, *pair) for i, pair in enumerate(texts)], "n int, translated string, output string")
+    numbered = [(n, *pair) for n, pair in enumerate(texts)]
+    results = spark.createDataFrame(numbered, "n int, translated string, output string")
 
     expected = [
         (n, hyp_pos, *match)

@@ -16,7 +16,7 @@ from pairloom.sources.tables import MissingColumnError, read_table
 from tests import awkward
 from tests.support import assert_same_rows, csv_rows, load, rows_of
 
-CSV_TRAPS = ["\0", "a\0b", "\\", '\\"', '"\\', ",", '","', '"\n"', "\r\n", "a\r", "\r\r", "'", "#", "\x1a", '" ', "x" * 100_000]
+CSV_TRAPS = [*"\0\\,'#\x1a", "a\0b", '\\"', '"\\', '","', '"\n"', "\r\n", "a\r", "\r\r", '" ', "x" * 100_000]
 
 
 def test_csv_keeps_every_text(spark, out_dir):

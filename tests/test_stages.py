@@ -30,7 +30,8 @@ def test_summary_of_an_unbroken_run(spark, data_dir):
 
 def test_a_run_stops_at_a_failure_and_continues_from_what_was_saved(spark, awkward_dir, out_dir):
     def saved_files():
-        return {path: path.stat().st_mtime_ns for name in ("processed", "training_set") for path in Path(out_dir, name).rglob("*")}
+        paths = [*Path(out_dir, "processed").rglob("*"), *Path(out_dir, "training_set").rglob("*")]
+        return {path: path.stat().st_mtime_ns for path in paths}
 
     with pytest.raises(Exception, match="answers to"):
         run_all_stages(spark, awkward_dir, out_dir, translator=Translator(ForgetfulModel()))

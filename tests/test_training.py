@@ -102,7 +102,8 @@ def test_tuning_beats_the_general_model_which_beats_copying(spark, sample_dir, o
     assert_same_rows([row[:3] for row in rows], expected)
     assert all((row.input is None) == (row.translated is None) for row in rows)
     references = {pair["pair_id"]: pair["kor"] for pair in test if None not in (pair["eng"], pair["kor"])}
-    base, tuned = (quality({r.pair_id: r.translated for r in rows if r.system == s}, references) for s in ("base", "tuned"))
+    answers = ({row.pair_id: row.translated for row in rows if row.system == system} for system in ("base", "tuned"))
+    base, tuned = (quality(of_system, references) for of_system in answers)
     assert base > quality({row.pair_id: row.input for row in rows}, references) + 0.02
     assert tuned > base + 0.15
 

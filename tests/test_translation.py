@@ -51,7 +51,8 @@ def test_a_csv_keeps_its_columns_and_gets_a_new_translation(spark, tmp_path):
 
     result = translation.translate_table(spark, str(tmp_path), translator=Translator(model), table="report")
 
-    assert [row.asDict() for row in result.collect()] == [{"translated": "LUNG,\nRIB", "text": "lung,\nrib", "ward": "007"}]
+    [row] = result.collect()
+    assert row.asDict() == {"translated": "LUNG,\nRIB", "text": "lung,\nrib", "ward": "007"}
     [call] = model.calls()
     assert call["prompts"] == [brute_force.chat_ids("lung,\nrib")]
     assert call["settings"] == {
@@ -174,7 +175,8 @@ def test_decode_generations(spark, data_dir):
     rows = load(data_dir, "generations")
     expected = {call["generation_id"]: brute_force.read_call(call) for call in rows}
     assert_same_rows(translation.decode_generations(spark, data_dir), [(key, *rest) for key, rest in expected.items()])
-    transcripts = [(r["generation_id"], None if r["token_ids"] is None else brute_force.decode(r["token_ids"])) for r in rows]
+    id_lists = [(call["generation_id"], call["token_ids"]) for call in rows]
+    transcripts = [(key, None if ids is None else brute_force.decode(ids)) for key, ids in id_lists]
     assert_same_rows(steps.decode_tokens(spark, data_dir), transcripts)
 
 
