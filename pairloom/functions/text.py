@@ -77,3 +77,9 @@ def sentences(text: Column | str) -> Column:
     """The stripped, non-empty pieces of a text cut at line feeds and after ``.?!`` before white space."""
     lines = F.regexp_replace(text, f"([.?!])[{WHITESPACE_CLASS}]", "$1\n")
     return find_all(lines, rf"[^{WHITESPACE_CLASS}](?:[^\n]*[^{WHITESPACE_CLASS}])?")
+
+
+def join_in_order(text: Column, *order: Column | str, separator: str = "") -> Column:
+    """Aggregate: the non-null texts of a group, joined in ascending ``order``."""
+    pieces = F.collect_list(F.struct(F.struct(*order).alias("order"), text.alias("piece")))
+    return F.array_join(F.sort_array(pieces)["piece"], separator)

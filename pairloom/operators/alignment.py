@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.meteor import STAGES
 from pairloom.functions.ngrams import lower_each
 from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, collect_if_small
+from pairloom.sources.tables import with_key
 
 ALIGNMENT_TYPE = "array<struct<ref_pos: int, stage: tinyint>>"
 
@@ -133,9 +134,9 @@ def _with_own_entries(rows: DataFrame, thesaurus: Thesaurus) -> DataFrame:
     """Add the [word, stem] and [stem, synonym] entries that apply within each row, found by joins.
 
     A word joins once per row however often it occurs there, and adaptive execution splits the partitions of common
-    words. The row numbers are fixed by a checkpoint, because several branches of the plan read them.
+    words.
     """
-    numbered = rows.withColumn("row_number", F.monotonically_increasing_id()).checkpoint()
+    numbered = with_key(rows, "row_number")
 
     def stemmed(tokens: str) -> DataFrame:
         words = numbered.select("row_number", F.explode(F.array_distinct(lower_each(tokens))).alias("word"))

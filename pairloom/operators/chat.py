@@ -1,22 +1,16 @@
-"""Putting pieces of text that are spread over many rows back together in order."""
+"""Conversations that are stored as one row per turn."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.prompts import ChatTemplate, open_answer, render_turn
+from pairloom.functions.text import join_in_order
 
 TURNS_PER_STRETCH_BITS = 10
 
 
-def join_in_order(text: Column | str, *order: Column | str, separator: str = "") -> Column:
-    """Aggregate: the non-null texts of a group, joined in ascending ``order``."""
-    keys = (F.struct(key).alias(f"key_{i}") for i, key in enumerate(order))
-    piece = F.col(text) if isinstance(text, str) else text
-    return F.array_join(F.sort_array(F.collect_list(F.struct(*keys, piece.alias("piece"))))["piece"], separator)
-
-
 def render_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per ``conv_id`` with its turns in the chat format, ending in an open answer.
 
@@ -31,5 +25,5 @@ def render_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     )
     return stretches.groupBy("conv_id").agg(
         F.sum("n_turns").cast("int").alias("n_turns"),
-        open_answer(join_in_order("rendered", F.isnull("stretch"), "stretch"), template).alias("rendered"),
+        open_answer(join_in_order(F.col("rendered"), F.isnull("stretch"), "stretch"), template).alias("rendered"),
     )

@@ -5,32 +5,36 @@ Model calls cost far more than anything else here. Save what these functions ret
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import takewhile
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pairloom.functions.prompts import TranslationPrompt, chat_messages
-from pairloom.functions.text import sentences
+from pairloom.functions.text import join_in_order, sentences, strip_whitespace
 from pairloom.models.base import GenerationSettings, Model, PromptBatch
 from pairloom.models.vocabulary import Vocabulary, default_vocabulary
-from pairloom.operators.chat import join_in_order
-from pairloom.operators.generations import answer_text, with_answers
 from pairloom.operators.layout import spread
 from pairloom.shipping import broadcast_object
 from pairloom.sources.tables import require_columns
 
-_WORKING_COLUMNS = {"model_call", "prompt_len", "token_ids", "generated_ids", "new_ids", "stop_reason"}
-_CALL_TYPE = pa.struct([("prompt_len", pa.int32()), ("token_ids", pa.list_(pa.int64()))])
+_RAW_CALL = pa.struct([("prompt_len", pa.int32()), ("token_ids", pa.list_(pa.int64()))])
+
+# Turns a model's completions of a batch into one value per row.
+Reader = Callable[[PromptBatch, Sequence[Sequence[int]]], list]
 
 
 @dataclass(frozen=True)
 class Translator:
     """A model together with everything needed to prompt it.
 
+    Each row's seed derives from ``seed``, the row's key and its text, so a retried task draws the same answers.
     ``batch_size`` is the number of prompts per model call. ``tasks`` is the number of tasks that share the rows; for
     a slow model choose enough that one takes minutes, since a lost executor repeats its running tasks.
     """
@@ -43,24 +47,18 @@ class Translator:
     batch_size: int = 64
     tasks: int | None = None
 
-    def generate(self, rows: DataFrame, text: str = "text", key: str | None = None) -> DataFrame:
-        """Add the raw result of one model call per row, as ``prompt_len`` and ``token_ids``; null for null text.
+    def translate(self, rows: DataFrame, text: str = "text", key: str | None = None) -> DataFrame:
+        """Add the model's answer for each row's text as ``translated``, replacing a column of that name.
 
-        Each row's seed derives from ``seed``, its ``key`` and its text, so a retried task draws the same answers.
+        Rows with a null text do not reach the model and get a null.
         """
-        require_columns(rows, [text], "The table to translate")
-        if taken := _WORKING_COLUMNS.intersection(rows.columns):
-            raise ValueError(f"Rename {', '.join(sorted(taken))} before translating; model calls need those names.")
-        placed = rows.repartition(self.tasks) if self.tasks else spread(rows)
-        row_seed = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), key or text, text), 1)
-        call = self._call_model(F.when(F.isnotnull(text), chat_messages(text, self.wording)), row_seed)
-        return placed.withColumn("model_call", call).select("*", "model_call.*").drop("model_call")
+        answer = self._ask(text, key, _answer_texts, pa.string())
+        return self._placed(rows, text).withColumn("translated", strip_whitespace(answer))
 
-    def translate(self, rows: DataFrame, text: str = "text", key: str | None = None) -> DataFrame:
-        """Add the model's answer for each row's text as ``translated``, replacing a column of that name."""
-        answers = with_answers(self.generate(rows, text, key), self.vocabulary, self.settings.max_new_tokens)
-        translated = answers.withColumn("translated", answer_text("new_ids", self.vocabulary))
-        return translated.drop("prompt_len", "new_ids", "stop_reason")
+    def generate(self, rows: DataFrame, text: str = "text", key: str | None = None) -> DataFrame:
+        """Like ``translate``, but add the raw call instead, as ``prompt_len`` and ``token_ids``."""
+        called = self._placed(rows, text).withColumn("raw_call", self._ask(text, key, _raw_calls, _RAW_CALL))
+        return called.select("*", "raw_call.*").drop("raw_call")
 
     def translate_by_sentence(self, rows: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Translate each sentence on its own and rejoin the answers: key, ``n_sentences``, ``translated``.
@@ -81,26 +79,52 @@ class Translator:
         )
 
     @cached_property
-    def _call_model(self):
-        model, vocabulary = broadcast_object(self.model), self.vocabulary.broadcast()
-        settings, wording, batch_size = self.settings, self.wording, self.batch_size
+    def _shared_model(self) -> Broadcast:
+        return broadcast_object(self.model)
+
+    def _placed(self, rows: DataFrame, text: str) -> DataFrame:
+        require_columns(rows, [text], "The table to translate")
+        return rows.repartition(self.tasks) if self.tasks else spread(rows)
+
+    def _ask(self, text: str, key: str | None, read: Reader, result_type: pa.DataType) -> Column:
+        """A column that prompts the model for each row.
 
-        def calls(chats: pa.Array, seeds: pa.Array) -> Iterator[pa.Array]:
-            for start in range(0, len(chats), batch_size):
-                prompts = vocabulary.value.encode_chats(chats[start : start + batch_size].to_pylist())
-                prompt_lens = [len(prompt) for prompt in prompts]
-                batch_seeds = seeds[start : start + batch_size].to_pylist()
-                answers = model.value.generate(PromptBatch(prompts, batch_seeds, settings, vocabulary.value, wording))
-                if len(answers) != len(prompt_lens):
-                    raise ValueError(f"The model gave {len(answers)} answers to {len(prompt_lens)} prompts.")
-                yield pa.array(zip(prompt_lens, answers), _CALL_TYPE)
-
-        @F.arrow_udf("struct<prompt_len: int, token_ids: array<bigint>>")
-        def call_model(chats: pa.Array, seeds: pa.Array) -> pa.Array:
-            asked = chats.is_valid()
-            made = pa.chunked_array(calls(chats.filter(asked), seeds.filter(asked)), _CALL_TYPE).combine_chunks()
-            is_asked = asked.to_numpy(zero_copy_only=False)
-            return made.take(pa.array(is_asked.cumsum() - 1, mask=~is_asked))
+        Encoding, generating and reading share one Python step. A task then has a single worker, which keeps its loaded
+        model for the next task. Equal requests that meet in a batch of rows are sent only once.
+        """
+        model, vocabulary = self._shared_model, self.vocabulary.broadcast()
+        settings, wording, batch_size = self.settings, self.wording, self.batch_size
 
+        def call(chats: Sequence[list[dict]], seeds: Sequence[int]) -> list:
+            batch = PromptBatch(vocabulary.value.encode_chats(chats), seeds, settings, vocabulary.value, wording)
+            completions = model.value.generate(batch)
+            if len(completions) != len(chats):
+                raise ValueError(f"The model gave {len(completions)} answers to {len(chats)} prompts.")
+            return read(batch, completions)
+
+        @F.arrow_udf(from_arrow_type(result_type))
+        def ask_model(chats: pa.Array, seeds: pa.Array) -> pa.Array:
+            chats = chats.to_pylist()
+            requests = [(seed, str(chat)) for seed, chat in zip(seeds.to_pylist(), chats)]
+            chat_of = {request: chat for request, chat in zip(requests, chats) if chat is not None}
+            distinct, results = list(chat_of), {}
+            for start in range(0, len(distinct), batch_size):
+                due = distinct[start : start + batch_size]
+                results.update(zip(due, call([chat_of[request] for request in due], [seed for seed, _ in due])))
+            return pa.array([results.get(request) for request in requests], result_type)
+
+        chat = F.when(F.isnotnull(text), chat_messages(text, wording))
+        seed = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), key or text, text), 1)
         # This keeps the optimiser from copying the call into a filter and so paying for it twice.
-        return call_model.asNondeterministic()
+        return ask_model.asNondeterministic()(chat, seed)
+
+
+def _raw_calls(batch: PromptBatch, completions: Sequence[Sequence[int]]) -> list[tuple]:
+    return [(len(prompt), ids) for prompt, ids in zip(batch.prompts, completions)]
+
+
+def _answer_texts(batch: PromptBatch, completions: Sequence[Sequence[int]]) -> list[str]:
+    """Drop each echoed prompt, stop at the token limit or the end of text or turn, and decode."""
+    limit, stop_ids = batch.settings.max_new_tokens, batch.vocabulary.stop_ids
+    new_ids = (ids[len(prompt) : len(prompt) + limit] for prompt, ids in zip(batch.prompts, completions))
+    return batch.vocabulary.decode([list(takewhile(lambda token: token not in stop_ids, ids)) for ids in new_ids])

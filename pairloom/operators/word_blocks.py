@@ -2,8 +2,8 @@
 
 A *context* is a target word in one sentence pair. It has a *link* to each distinct source word of that pair, and every
 link belongs to a *cell*, a combination of source and target word. A block's *layout* is one row that holds these as
-packed arrays. Its *state* is one row per epoch: its cells' ``probability``, the ``losses`` under it, and the
-``expected`` counts and ``partial_sums`` that the next epoch starts from.
+packed arrays. Its *state* is one row per epoch: the ``losses`` under that epoch's probabilities, and the ``expected``
+counts and ``partial_sums`` from which the next epoch's probabilities follow.
 """
 
 from __future__ import annotations
@@ -30,17 +30,18 @@ _PACKED_LAYOUT = {
     "cell_target": np.int32,
     "shared_cells": np.int32,
 }
-_PACKED = {**_PACKED_LAYOUT, "probability": np.float64, "expected": np.float64}
+_PACKED = {**_PACKED_LAYOUT, "expected": np.float64}
 _LOSS_TYPE = pa.struct([("trains", pa.bool_()), ("n_words", pa.int64()), ("loss_sum", pa.float64())])
 
 STATE_SCHEMA = (
-    "block int, probability binary, expected binary, "
+    "block int, expected binary, "
     "partial_sums array<struct<source_word: string, target_word: string, partial: double>>, "
     "losses array<struct<trains: boolean, n_words: bigint, loss_sum: double>>"
 )
 LAYOUT = dict.fromkeys(_WORD_LISTS, "array<string>") | dict.fromkeys(_PACKED_LAYOUT, "binary")
 BLOCK_SCHEMA = STATE_SCHEMA + "".join(f", {name} {kind}" for name, kind in LAYOUT.items())
-CELL_SCHEMA = "block int, cell int, source_word string, target_word string, probability double"
+CELL_SCHEMA = "block int, cell int, source_word string, target_word string"
+ENTRY_SCHEMA = "source_word string, target_word string, probability double"
 
 
 def pack(contexts: pa.Table) -> pa.Table:
@@ -80,29 +81,34 @@ def restart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's state one epoch on, given ``sums``: the totals of its ``partial_sums`` over all blocks."""
+    """Each block's state one epoch on."""
     for block in _blocks(batches):
-        totals = np.empty(len(block["sums"]))
-        totals[block["sums"].field("place")] = block["sums"].field("total")
-        source_totals, shared_counts = np.split(totals, [len(block["source_words"])])
-        counts = block["expected"].copy()
-        counts[block["shared_cells"]] = shared_counts
-        yield pa.record_batch(_state(block, _ratio(counts, source_totals[block["cell_source"]])))
+        yield pa.record_batch(_state(block, _next_probabilities(block)))
 
 
-def cells(batches: Iterator[pa.RecordBatch], min_probability: float) -> Iterator[pa.RecordBatch]:
-    """One row per cell that reaches ``min_probability``."""
+def all_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per cell."""
     for block in _blocks(batches):
-        kept = np.flatnonzero(block["probability"] >= min_probability).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "block": np.full(len(kept), block["block"], np.int32),
-                "cell": kept,
-                "source_word": block["source_words"].take(block["cell_source"][kept]),
-                "target_word": block["target_words"].take(block["cell_target"][kept]),
-                "probability": block["probability"][kept],
-            }
-        )
+        cells = np.arange(len(block["cell_source"]), dtype=np.int32)
+        yield pa.record_batch({"block": np.full_like(cells, block["block"]), "cell": cells, **_words(block, cells)})
+
+
+def entries(batches: Iterator[pa.RecordBatch], min_probability: float) -> Iterator[pa.RecordBatch]:
+    """One row per cell whose probability, one epoch on, reaches ``min_probability``."""
+    for block in _blocks(batches):
+        probability = _next_probabilities(block)
+        cells = np.flatnonzero(probability >= min_probability)
+        yield pa.record_batch({**_words(block, cells), "probability": probability[cells]})
+
+
+def _next_probabilities(block: dict) -> np.ndarray:
+    """Scale each source word's counts to add up to 1, given ``sums``: the ``partial_sums`` over all blocks."""
+    totals = np.empty(len(block["sums"]))
+    totals[block["sums"].field("place")] = block["sums"].field("total")
+    source_totals, shared_counts = np.split(totals, [len(block["source_words"])])
+    counts = block["expected"].copy()
+    counts[block["shared_cells"]] = shared_counts
+    return _ratio(counts, source_totals[block["cell_source"]])
 
 
 def _state(block: dict, probability: np.ndarray) -> dict:
@@ -118,7 +124,6 @@ def _state(block: dict, probability: np.ndarray) -> dict:
     losses = [(side, counts[trains == side].sum(), loss[trains == side].sum()) for side in np.unique(trains)]
     return {
         "block": pa.array([block["block"]], pa.int32()),
-        "probability": [probability.tobytes()],
         "expected": [expected.tobytes()],
         "partial_sums": _one_list(_partial_sums(block, expected)),
         "losses": _one_list(pa.array(losses, _LOSS_TYPE)),
@@ -127,16 +132,22 @@ def _state(block: dict, probability: np.ndarray) -> dict:
 
 def _partial_sums(block: dict, expected: np.ndarray) -> pa.StructArray:
     """What other blocks add to: the total of each source word, then the count of each cell that they share."""
-    sources, shared = block["source_words"], block["shared_cells"]
-    shared_targets = block["target_words"].take(block["cell_target"][shared])
+    sources, shared = block["source_words"], _words(block, block["shared_cells"])
     fields = {
-        "source_word": pa.concat_arrays([sources, sources.take(block["cell_source"][shared])]),
-        "target_word": pa.concat_arrays([pa.nulls(len(sources), sources.type), shared_targets]),
-        "partial": np.concatenate([np.bincount(block["cell_source"], expected), expected[shared]]),
+        "source_word": pa.concat_arrays([sources, shared["source_word"]]),
+        "target_word": pa.concat_arrays([pa.nulls(len(sources), sources.type), shared["target_word"]]),
+        "partial": np.concatenate([np.bincount(block["cell_source"], expected), expected[block["shared_cells"]]]),
     }
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
+def _words(block: dict, cells: np.ndarray) -> dict[str, pa.Array]:
+    return {
+        "source_word": block["source_words"].take(block["cell_source"][cells]),
+        "target_word": block["target_words"].take(block["cell_target"][cells]),
+    }
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Each row as a dictionary, with lists as Arrow arrays and packed columns as NumPy arrays."""
 

@@ -1,6 +1,6 @@
 """Training word translation probabilities t(target word | source word): IBM Model 1 (Brown et al. 1993).
 
-The table of probabilities grows with the corpus, so it is never collected or broadcast. Explaining a target word needs
+The table of probabilities grows with the corpus, so no machine may have to hold it. Explaining a target word needs
 only that word's probabilities, so the corpus is shuffled once into blocks by target word and each block keeps its own
 part of the table. Blocks have a bounded size: a word too frequent for one is dealt out over several. After that, all
 that blocks need from each other in an epoch are the totals per source word and the counts of those frequent words.
@@ -11,8 +11,9 @@ from __future__ import annotations
 import logging
 import math
 import sys
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pairloom.functions.ngrams import lower_each, metric_tokens
 from pairloom.operators import word_blocks
 from pairloom.operators.corpus import SIDES, drop_missing
 from pairloom.operators.layout import broadcast_if_small, spread, with_columns_once
-from pairloom.operators.word_blocks import BLOCK_SCHEMA, STATE_SCHEMA
+from pairloom.operators.word_blocks import BLOCK_SCHEMA, CELL_SCHEMA, ENTRY_SCHEMA, STATE_SCHEMA
 from pairloom.sources.folders import is_complete, scratch_folder, store
 from pairloom.sources.results import NumberedParts
 from pairloom.sources.splits import TRAIN, VALIDATION
@@ -35,6 +36,8 @@ _BLOCKS_PER_TASK = 16
 # No target word puts more than this fraction of the intended size into one block, which keeps blocks even.
 _WORD_SHARE_OF_BLOCK = 1 / 8
 
+_CELL_COLUMNS = ("source_words", "target_words", "cell_source", "cell_target")
+
 
 @dataclass(frozen=True)
 class WordModelTraining:
@@ -51,11 +54,8 @@ class WordModelTraining:
 
     def train(self, epochs: int) -> None:
         """Run whichever of the first ``epochs`` epochs have no checkpoint yet."""
-        layouts = self._blocks().select("block", *word_blocks.LAYOUT)
         for epoch in range(self._epochs.last() + 1, epochs + 1):
-            previous = self._epochs.read([epoch - 1]) if epoch > 1 else self._first_state()
-            inputs = layouts.join(previous.select("block", "expected"), "block", "left")
-            state = inputs.join(_sums(previous), "block", "left").mapInArrow(word_blocks.advance, STATE_SCHEMA)
+            state = self._inputs_of(epoch, word_blocks.LAYOUT).mapInArrow(word_blocks.advance, STATE_SCHEMA)
             self._epochs.write(epoch, state.withColumn("epoch", F.lit(epoch)), **_BLOCK_FILES)
             log.info("Saved epoch %d under %s.", epoch, self.folder)
 
@@ -70,16 +70,25 @@ class WordModelTraining:
 
     def table(self, epochs: int, min_probability: float = sys.float_info.min) -> DataFrame:
         """``source_word``, ``target_word`` and ``probability`` after so many epochs; by default all that are not 0."""
-        self.train(epochs)
-        trained = self._epochs.read([epochs]).select("block", "probability")
-        cells = _cells(self._blocks().drop("probability").join(trained, "block", "left"), min_probability)
+        self.train(epochs - 1)
+        inputs = self._inputs_of(epochs, [*_CELL_COLUMNS, "shared_cells"])
+        entries = inputs.mapInArrow(partial(word_blocks.entries, min_probability=min_probability), ENTRY_SCHEMA)
         # The cells of a frequent word occur in several blocks, with the same probability in each.
-        return cells.groupBy("source_word", "target_word").agg(F.max("probability").alias("probability"))
+        return entries.groupBy("source_word", "target_word").agg(F.max("probability").alias("probability"))
+
+    def _inputs_of(self, epoch: int, layout: Iterable[str]) -> DataFrame:
+        """Each block's ``layout`` columns, with the counts and sums that an epoch starts from."""
+        if epoch < 1:
+            raise ValueError("Training takes at least one epoch.")
+        previous = self._epochs.read([epoch - 1]) if epoch > 1 else self._first_state()
+        with_counts = self._blocks.select("block", *layout).join(previous.select("block", "expected"), "block", "left")
+        return with_counts.join(_sums(previous), "block", "left")
 
     @property
     def _epochs(self) -> NumberedParts:
         return NumberedParts(self.pairs.sparkSession, f"{self.folder}/epochs", f"{STATE_SCHEMA}, epoch int")
 
+    @cached_property
     def _blocks(self) -> DataFrame:
         spark, path = self.pairs.sparkSession, f"{self.folder}/blocks"
         if not is_complete(spark, path):
@@ -89,7 +98,7 @@ class WordModelTraining:
         return spark.read.schema(BLOCK_SCHEMA).parquet(path)
 
     def _first_state(self) -> DataFrame:
-        blocks = self._blocks()
+        blocks = self._blocks
         if self.start is None:
             return blocks
         inputs = blocks.select("block", *word_blocks.LAYOUT).join(_known_entries(blocks, self.start), "block", "left")
@@ -157,10 +166,6 @@ def _sums(state: DataFrame) -> DataFrame:
 def _known_entries(blocks: DataFrame, start: DataFrame) -> DataFrame:
     """For each block, those of its cells for which the earlier model has a probability worth starting from."""
     learned = start.where(F.col("probability") > word_blocks.MIN_START_PROBABILITY)
-    found = _cells(blocks, 0).drop("probability").join(learned, ["source_word", "target_word"])
+    cells = blocks.select("block", *_CELL_COLUMNS).mapInArrow(word_blocks.all_cells, CELL_SCHEMA)
+    found = cells.join(learned, ["source_word", "target_word"])
     return found.groupBy("block").agg(F.expr("collect_list(struct(cell, probability)) AS known"))
-
-
-def _cells(blocks: DataFrame, min_probability: float) -> DataFrame:
-    needed = blocks.select("block", "source_words", "target_words", "cell_source", "cell_target", "probability")
-    return needed.mapInArrow(partial(word_blocks.cells, min_probability=min_probability), word_blocks.CELL_SCHEMA)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pairloom.models.vocabulary import Vocabulary
 from pairloom.operators import scoring
 from pairloom.operators.layout import spread
+from pairloom.operators.training_set import SEQUENCE_LENGTH
 from pairloom.operators.translation import Translator
 from pairloom.plans.encoding import save_training_set
 from pairloom.plans.evaluation import read_thesaurus
@@ -91,8 +92,9 @@ class _Run:
         facts = self._pairs().selectExpr("split", *no_figures)
         train_tokens = F.sum("tokens")
         if self.has_saved("encode"):
-            encoded = SplitDataset(self.spark, self._folder("encode"), "attention_mask array<bigint>, split string")
-            real_tokens = F.size(F.array_remove("attention_mask", 0)).alias("tokens")
+            encoded = SplitDataset(self.spark, self._folder("encode"), "n_tokens int, split string")
+            # The sum of a row's attention mask, without reading the mask.
+            real_tokens = F.least("n_tokens", F.lit(SEQUENCE_LENGTH)).alias("tokens")
             facts = facts.unionByName(encoded.read(TRAIN).select(real_tokens), allowMissingColumns=True)
             train_tokens = F.coalesce(train_tokens, F.lit(0))
         if self.has_saved("score"):

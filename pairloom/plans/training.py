@@ -22,7 +22,7 @@ from pairloom.operators.word_model import WordModelTraining
 from pairloom.plans.evaluation import BASELINE, TUNED
 from pairloom.plans.preparation import domain_pairs, radiology_pairs, raw_corpus
 from pairloom.plans.translation import read_notes
-from pairloom.sources.folders import new_folder, store
+from pairloom.sources.folders import new_folder, scratch_folder, store
 from pairloom.sources.splits import TRAIN, VALIDATION, select_splits
 
 log = logging.getLogger(__name__)
@@ -37,8 +37,8 @@ def learn_word_translations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 5, min_probability: float = 0.15
 ) -> DataFrame:
     """Learn from the medical train split how likely each Korean word is as the translation of each English word."""
-    folder = f"{out_dir or new_folder(spark, 'word-translations')}/checkpoints"
-    table = WordModelTraining(domain_pairs(spark, data_dir, splits=[TRAIN]), folder).table(epochs, min_probability)
+    path = f"{out_dir or new_folder(spark, 'word-translations')}/word_translations.parquet"
+    table = _learn(domain_pairs(spark, data_dir, splits=[TRAIN]), path, epochs, min_probability)
     return table.toDF("en_word", "ko_word", "probability")
 
 
@@ -49,7 +49,7 @@ def validation_loss_by_epoch(
 
     A run that was stopped continues from its last checkpoint when given the same ``out_dir``.
     """
-    folder = f"{out_dir or new_folder(spark, 'validated-training')}/validated_checkpoints"
+    folder = f"{out_dir or new_folder(spark, 'validated-training')}/checkpoints"
     return WordModelTraining(domain_pairs(spark, data_dir), folder).losses(epochs)
 
 
@@ -61,7 +61,7 @@ def train_translation_model(
     The validation scores are logged and saved next to the model.
     """
     out_dir = out_dir or new_folder(spark, "translation-model")
-    lexicon = store(_learn(domain_pairs(spark, data_dir, splits=[TRAIN]), out_dir, epochs), f"{out_dir}/model.parquet")
+    lexicon = _learn(domain_pairs(spark, data_dir, splits=[TRAIN]), f"{out_dir}/model.parquet", epochs)
     validation = domain_pairs(spark, data_dir, splits=[VALIDATION])
     translations = store(word_translation.translate_words(validation, lexicon), f"{out_dir}/translations.parquet")
     _report(scoring.evaluate(_with_references(translations, validation), thesaurus=None), out_dir)
@@ -82,8 +82,9 @@ def adapt_model_to_domain(
     out_dir = out_dir or new_folder(spark, "domain-tuning")
     general_rows = select_splits(raw_corpus(spark, data_dir), [TRAIN]).where(F.col("domain").isin(*general_domains))
     general = corpus.to_pairs(general_rows, "en", "ko", keep=["split"])
-    base = store(_learn(general, f"{out_dir}/{BASELINE}", epochs), f"{out_dir}/{BASELINE}/model.parquet")
-    retrained = _learn(domain_pairs(spark, data_dir, splits=[TRAIN]), f"{out_dir}/{TUNED}", epochs, start=base)
+    base = _learn(general, f"{out_dir}/{BASELINE}/model.parquet", epochs)
+    medical = domain_pairs(spark, data_dir, splits=[TRAIN])
+    retrained = _learn(medical, f"{out_dir}/{TUNED}/retrained_words.parquet", epochs, start=base)
     tuned = store(word_translation.overlay(base, retrained), f"{out_dir}/{TUNED}/model.parquet")
 
     test = radiology_pairs(spark, data_dir)
@@ -117,15 +118,25 @@ def translate_table_sampled(
     out_dir = out_dir or new_folder(spark, "sampled-translations")
     notes = read_notes(spark, data_dir).select("note_id", "text").distinct()
     if model is None:
-        learned = _learn(domain_pairs(spark, data_dir, splits=[TRAIN]), out_dir, TRANSLATOR_EPOCHS)
-        model = SampledWordModel.of(word_translation.safe_entries(store(learned, f"{out_dir}/model.parquet")))
+        learned = _learn(domain_pairs(spark, data_dir, splits=[TRAIN]), f"{out_dir}/model.parquet", TRANSLATOR_EPOCHS)
+        model = SampledWordModel.of(word_translation.safe_entries(learned))
     translator = Translator(model, vocabulary or default_vocabulary(), settings=settings, seed=seed)
     return store(translator.translate(notes, key="note_id"), f"{out_dir}/translations.parquet")
 
 
-def _learn(pairs: DataFrame, folder: str, epochs: int, start: DataFrame | None = None) -> DataFrame:
-    """A lexicon with every entry that could matter to training that continues from it."""
-    return WordModelTraining(pairs, f"{folder}/checkpoints", start).table(epochs, MIN_START_PROBABILITY)
+def _learn(
+    pairs: DataFrame,
+    path: str,
+    epochs: int,
+    min_probability: float = MIN_START_PROBABILITY,
+    start: DataFrame | None = None,
+) -> DataFrame:
+    """Train a lexicon and save it at ``path``, keeping none of its checkpoints, which are many times its size.
+
+    By default it has every entry that could matter to training that continues from it.
+    """
+    with scratch_folder(pairs.sparkSession, "checkpoints") as checkpoints:
+        return store(WordModelTraining(pairs, checkpoints, start).table(epochs, min_probability), path)
 
 
 def _with_references(translations: DataFrame, pairs: DataFrame) -> DataFrame:

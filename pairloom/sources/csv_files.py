@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairloom.sources.folders import MARK_COMPLETE
+from pairloom.sources.folders import WRITE_OPTIONS
 
 # By default Spark escapes quotes with a backslash, trims what it writes and keeps only milliseconds.
 _DIALECT = {
@@ -23,7 +23,7 @@ _DIALECT = {
 
 def write_options(n_columns: int) -> dict[str, object]:
     """Writer options for this dialect. A lone column is always quoted, or a null in it would be a line to skip."""
-    return {**_DIALECT, **MARK_COMPLETE, "quoteAll": n_columns == 1}
+    return {**_DIALECT, **WRITE_OPTIONS, "quoteAll": n_columns == 1}
 
 
 def read_options(multi_line: bool = True, keep_empty: bool = False) -> dict[str, object]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.csv_text import csv_fields, csv_records, csv_value
 from pairloom.operators.layout import spread
-from pairloom.sources.folders import MARK_COMPLETE
+from pairloom.sources.folders import WRITE_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def ingest(files: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
             F.count_if(F.col("record_no") == 0).alias("files"),
         )
         .withColumn("status", F.when(reason.isNull(), "accepted").otherwise("rejected"))
-        .write.options(**MARK_COMPLETE)
+        .write.options(**WRITE_OPTIONS)
         .parquet(folder, mode="overwrite", partitionBy="status")
     )
     log.log(

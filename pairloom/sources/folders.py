@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Spark leaves this marker in a folder once a write has committed. Restarts rely on it, so every write asks for it.
+# Spark leaves this marker in a folder once a write has committed. Restarts rely on it.
 COMPLETE_MARKER = "_SUCCESS"
-MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Whatever the cluster's defaults, a write leaves that marker and replaces its whole folder.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
@@ -34,7 +35,7 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
 
 def store(table: DataFrame, path: str, **options: object) -> DataFrame:
     """Write a table as Parquet and continue from the files, so a lost executor never repeats the work before it."""
-    table.write.mode("overwrite").options(**MARK_COMPLETE, **options).parquet(path)
+    table.write.mode("overwrite").options(**WRITE_OPTIONS, **options).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

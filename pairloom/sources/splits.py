@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairloom.sources import csv_files
-from pairloom.sources.folders import MARK_COMPLETE, is_complete
+from pairloom.sources.folders import WRITE_OPTIONS, is_complete
 from pairloom.sources.tables import require_columns
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
@@ -59,7 +59,7 @@ class SplitDataset:
 
     def _writer(self, table: DataFrame) -> DataFrameWriter:
         n_columns = len(set(table.columns) - {"split"})
-        options = csv_files.write_options(n_columns) if self.file_format == "csv" else MARK_COMPLETE
+        options = csv_files.write_options(n_columns) if self.file_format == "csv" else WRITE_OPTIONS
         return table.write.format(self.file_format).mode("overwrite").options(**options)
 
 

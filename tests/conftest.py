@@ -9,6 +9,9 @@ from pairloom.sources.folders import SHARED_FOLDER_SETTING
 from tests import awkward
 from tests.support import write_tables
 
+# A local session gives a task one attempt unless told otherwise.
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,12 +19,16 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, whose time goes into compiling rather than computing.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Seoul",
     }
     # Started in another folder, the Python workers cannot import the package, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("workers")):
-        session = get_session("local[*]", settings)
+        session = get_session(f"local[*,{TASK_ATTEMPTS}]", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")

@@ -1,11 +1,15 @@
 """Models that let a test see, or disturb, what the translation jobs send."""
 
 import json
+import os
 import sys
 import uuid
 from dataclasses import asdict, dataclass
+from functools import cached_property
 from pathlib import Path
 
+from pyspark import TaskContext
+
 from pairloom.shipping import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
@@ -36,6 +40,38 @@ class RecordingModel:
         return sorted(source for call in self.calls() for source in call["sources"])
 
 
+@dataclass(frozen=True)
+class SeedEchoModel:
+    """Answers with its seeds. If it ``dies``, it takes its worker down in the first attempt of every task."""
+
+    dies: bool
+
+    def generate(self, batch):
+        if self.dies and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return batch.completed_with([str(seed) for seed in batch.seeds])
+
+
+class LoadCountingModel:
+    """Answers with its process and with a mark that is new whenever the model is loaded."""
+
+    def generate(self, batch):
+        return batch.completed_with([f"{os.getpid()} {self.weights}"] * len(batch.prompts))
+
+    @cached_property
+    def weights(self):
+        return uuid.uuid4().hex
+
+
+class RamblingModel:
+    """Ignores the token limit, and goes on after the end of its turn if the source is short."""
+
+    def generate(self, batch):
+        [[dot]], end_turn = batch.vocabulary.encode_lists(["."]), batch.vocabulary.end_turn_id
+        endings = ([dot, end_turn, dot] if source == "short" else [dot] * 2000 for source in batch.source_texts())
+        return [[*prompt, *ending] for prompt, ending in zip(batch.prompts, endings)]
+
+
 class ForgetfulModel:
     """Leaves out one answer of every batch."""
 

@@ -20,7 +20,7 @@ from pairloom.operators.translation import Translator
 from pairloom.plans import intake, steps, translation
 from pairloom.sources.tables import MissingColumnError, read_table
 from tests import brute_force
-from tests.fake_models import ForgetfulModel, RecordingModel
+from tests.fake_models import ForgetfulModel, LoadCountingModel, RamblingModel, RecordingModel, SeedEchoModel
 from tests.support import assert_near_rank, assert_same_rows, csv_rows, load, rows_of, write_tables
 
 
@@ -93,6 +93,32 @@ def test_seeds_do_not_depend_on_batches_or_tasks(spark, tmp_path):
     assert seeds("reseeded", seed=1) != usual
 
 
+def test_copies_of_a_row_share_one_model_call(spark, tmp_path):
+    model = RecordingModel(tmp_path)
+    rows = spark.createDataFrame([("lung",), ("rib",), ("lung",), (None,)] * 50, "text string")
+    translated = Translator(model, tasks=1).translate(rows)
+    assert_same_rows(translated, [("lung", "LUNG"), ("rib", "RIB"), ("lung", "LUNG"), (None, None)] * 50)
+    assert model.sources() == ["lung", "rib"]
+
+
+def test_a_worker_loads_the_model_once_for_all_its_tasks(spark):
+    rows = spark.range(200).selectExpr("string(id) AS text")
+    loads = {row.translated for row in Translator(LoadCountingModel(), tasks=50).translate(rows).collect()}
+    assert len(loads) == len({answer.split()[0] for answer in loads})
+
+
+def test_answers_are_cut_even_if_the_model_does_not_stop(spark):
+    rows = spark.createDataFrame([("short",), ("long",), (None,)], "text string")
+    assert_same_rows(Translator(RamblingModel()).translate(rows), [("short", "."), ("long", "." * 1024), (None, None)])
+
+
+def test_losing_workers_changes_no_answer(spark, tiny_dir):
+    def answers(dies):
+        return translation.translate_table(spark, tiny_dir, translator=Translator(SeedEchoModel(dies), tasks=2))
+
+    assert_same_rows(answers(dies=True), answers(dies=False))
+
+
 def test_a_glossary_too_large_to_broadcast_is_read_from_files(spark, awkward_dir):
     renderings = WordTable.of(read_table(spark, awkward_dir, "glossary").select("term", "korean"), limit=0)
     assert renderings.entries is None
