@@ -25,8 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.job == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
     if options.job not in JOBS:
         parser.error(f"there is no job {options.job}; 'list' shows them all")

@@ -131,11 +131,11 @@ def _state(block: dict, probability: np.ndarray) -> dict:
 
 
 def _partial_sums(block: dict, expected: np.ndarray) -> pa.StructArray:
-    """What other blocks add to: the total of each source word, then the count of each cell that they share."""
+    """What other blocks add to: each source word's total, under an empty target, then each shared cell's count."""
     sources, shared = block["source_words"], _words(block, block["shared_cells"])
     fields = {
         "source_word": pa.concat_arrays([sources, shared["source_word"]]),
-        "target_word": pa.concat_arrays([pa.nulls(len(sources), sources.type), shared["target_word"]]),
+        "target_word": pa.concat_arrays([pa.repeat(pa.scalar("", sources.type), len(sources)), shared["target_word"]]),
         "partial": np.concatenate([np.bincount(block["cell_source"], expected), expected[block["shared_cells"]]]),
     }
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))

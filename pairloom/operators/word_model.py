@@ -11,11 +11,11 @@ from __future__ import annotations
 import logging
 import math
 import sys
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache, cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pairloom.functions.multisets import item_counts
@@ -36,7 +36,7 @@ _BLOCKS_PER_TASK = 16
 # No target word puts more than this fraction of the intended size into one block, which keeps blocks even.
 _WORD_SHARE_OF_BLOCK = 1 / 8
 
-_CELL_COLUMNS = ("source_words", "target_words", "cell_source", "cell_target")
+_CELL_COLUMNS = ("source_words", "target_words", "cell_source", "cell_target", "shared_cells")
 
 
 @dataclass(frozen=True)
@@ -53,11 +53,21 @@ class WordModelTraining:
     links_per_block: int = 2_000_000
 
     def train(self, epochs: int) -> None:
-        """Run whichever of the first ``epochs`` epochs have no checkpoint yet."""
-        for epoch in range(self._epochs.last() + 1, epochs + 1):
-            state = self._inputs_of(epoch, word_blocks.LAYOUT).mapInArrow(word_blocks.advance, STATE_SCHEMA)
-            self._epochs.write(epoch, state.withColumn("epoch", F.lit(epoch)), **_BLOCK_FILES)
-            log.info("Saved epoch %d under %s.", epoch, self.folder)
+        """Run whichever of the first ``epochs`` epochs have no checkpoint yet.
+
+        The layouts, by far the largest part, stay cached in their partitions while the states travel to them.
+        """
+        due = range(self._epochs.last() + 1, epochs + 1)
+        if not due:
+            return
+        layouts = self._by_block(self._blocks.select("block", *word_blocks.LAYOUT)).persist(StorageLevel.DISK_ONLY)
+        try:
+            for epoch in due:
+                state = self._with_counts(layouts, epoch).mapInArrow(word_blocks.advance, STATE_SCHEMA)
+                self._epochs.write(epoch, state.withColumn("epoch", F.lit(epoch)), **_BLOCK_FILES)
+                log.info("Saved epoch %d under %s.", epoch, self.folder)
+        finally:
+            layouts.unpersist()
 
     def losses(self, epochs: int) -> DataFrame:
         """Per epoch and split, the number of target words and their mean negative log-likelihood."""
@@ -71,18 +81,28 @@ class WordModelTraining:
     def table(self, epochs: int, min_probability: float = sys.float_info.min) -> DataFrame:
         """``source_word``, ``target_word`` and ``probability`` after so many epochs; by default all that are not 0."""
         self.train(epochs - 1)
-        inputs = self._inputs_of(epochs, [*_CELL_COLUMNS, "shared_cells"])
+        inputs = self._with_counts(self._by_block(self._blocks.select("block", *_CELL_COLUMNS)), epochs)
         entries = inputs.mapInArrow(partial(word_blocks.entries, min_probability=min_probability), ENTRY_SCHEMA)
         # The cells of a frequent word occur in several blocks, with the same probability in each.
         return entries.groupBy("source_word", "target_word").agg(F.max("probability").alias("probability"))
 
-    def _inputs_of(self, epoch: int, layout: Iterable[str]) -> DataFrame:
-        """Each block's ``layout`` columns, with the counts and sums that an epoch starts from."""
+    def _with_counts(self, layouts: DataFrame, epoch: int) -> DataFrame:
+        """Give each block the counts and sums that an epoch starts from."""
         if epoch < 1:
             raise ValueError("Training takes at least one epoch.")
         previous = self._epochs.read([epoch - 1]) if epoch > 1 else self._first_state()
-        with_counts = self._blocks.select("block", *layout).join(previous.select("block", "expected"), "block", "left")
-        return with_counts.join(_sums(previous), "block", "left")
+        counts = self._by_block(previous.select("block", "expected"))
+        sums = self._by_block(_totals(previous)).groupBy("block").agg(F.collect_list("entry").alias("sums"))
+        for part in (counts, sums):
+            layouts = layouts.join(part.hint("shuffle_hash"), "block", "left")
+        return layouts
+
+    def _by_block(self, table: DataFrame) -> DataFrame:
+        return _partition_by_block(table, self._n_blocks)
+
+    @cached_property
+    def _n_blocks(self) -> int:
+        return self._blocks.count()
 
     @property
     def _epochs(self) -> NumberedParts:
@@ -130,8 +150,8 @@ def _deal_into_blocks(pairs: DataFrame, links_per_block: int, scratch: str) -> D
     n_links = F.expr("coalesce(sum(bigint(size(source_counts)) * size(targets)), 1) AS n_links")
     distinct = store(_distinct_pairs(pairs).observe(size, n_links), f"{scratch}/pairs")
     cores, word_limit = pairs.sparkSession.sparkContext.defaultParallelism, links_per_block * _WORD_SHARE_OF_BLOCK
+    # A small corpus gets smaller blocks, so that every core has one.
     n_blocks = math.ceil(max(size.get["n_links"] / links_per_block, min(cores, size.get["n_links"] / word_limit)))
-    n_tasks = min(n_blocks, max(cores, n_blocks // _BLOCKS_PER_TASK))
 
     contexts = distinct.selectExpr("*", "inline(targets) AS (target_word, repeats)")
     frequent = (
@@ -149,18 +169,22 @@ def _deal_into_blocks(pairs: DataFrame, links_per_block: int, scratch: str) -> D
         "source_words",
         "source_counts",
     )
-    return dealt.repartitionById(n_tasks, "block")
+    return _partition_by_block(dealt, n_blocks)
 
 
-def _sums(state: DataFrame) -> DataFrame:
-    """For each block, its ``partial_sums`` added up over all blocks, each with its place in the block's own list.
+def _partition_by_block(table: DataFrame, n_blocks: int) -> DataFrame:
+    """Deal blocks out in turn, which is even where hashing so few keys would not be."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartitionById(max(min(cores, n_blocks), n_blocks // _BLOCKS_PER_TASK, 1), "block")
 
-    The window holds at most one number per block, however frequent the word.
-    """
-    partials = state.selectExpr("block", "posexplode(partial_sums) AS (place, entry)")
-    total = F.sum("entry.partial").over(Window.partitionBy("entry.source_word", "entry.target_word"))
-    summed = partials.withColumn("total", total)
-    return summed.groupBy("block").agg(F.expr("collect_list(struct(place, total)) AS sums"))
+
+def _totals(state: DataFrame) -> DataFrame:
+    """Each of a block's ``partial_sums`` added up over all blocks, with its place in the block's own list."""
+    key = ["source_word", "target_word"]
+    listed = state.selectExpr("block", "posexplode(partial_sums) AS (place, entry)")
+    partials = listed.select("block", "place", "entry.*")
+    totals = partials.groupBy(*key).agg(F.sum("partial").alias("total"))
+    return partials.join(totals, key, "left").selectExpr("block", "struct(place, total) AS entry")
 
 
 def _known_entries(blocks: DataFrame, start: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 import sys
 from collections import Counter
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -80,6 +81,11 @@ def test_metric_tokens_match_python(spark, texts):
     assert evaluate(spark, ngrams.metric_tokens, texts) == [brute_force.metric_tokens(t) for t in texts]
 
 
+def test_metric_tokens_of_every_short_text(spark):
+    texts = ["".join(characters) for length in range(6) for characters in product("a1.,- (\n", repeat=length)]
+    assert evaluate(spark, ngrams.metric_tokens, texts) == [brute_force.metric_tokens(t) for t in texts]
+
+
 @pytest.mark.parametrize(("n", "expected"), [(1, ["a", "b", "c"]), (2, ["a b", "b c"]), (3, ["a b c"]), (4, [])])
 def test_ngrams(spark, n, expected):
     assert evaluate(spark, lambda t: ngrams.ngrams(t, n), [["a", "b", "c"], []], "array<string>") == [expected, []]

@@ -129,6 +129,12 @@ def test_intervals_depend_on_the_seed_but_not_on_row_order(spark, tiny_dir, tmp_
     assert sorted(job(spark, tiny_dir, seed=1).collect()) != usual
 
 
+def test_more_groups_than_a_task_keeps_are_summed_whole(spark):
+    rows = spark.range(0, 24_000, 1, 1).selectExpr("id", "string(id % 300) AS system")
+    originals = bootstrap.resampled_sums(rows, "system", "id", ["id"], resamples=4).where("resample = 0")
+    assert_same_rows(originals.drop("resample"), [(str(k), 80, sum(range(k, 24_000, 300))) for k in range(300)])
+
+
 def test_resamples_have_poisson_sizes_in_any_partitioning(spark):
     def sizes(partitions):
         rows = spark.range(0, 30_000, 1, partitions).withColumn("system", F.lit("a"))

@@ -1,12 +1,14 @@
 """The word model against plain Python, its checkpoints, and the quality of the translators built on it."""
 
 import logging
+from itertools import permutations
 from pathlib import Path
 from statistics import mean
 
 import pyarrow.parquet as pq
 import pytest
 
+from pairloom.models.sampled import SampledWordModel
 from pairloom.operators import word_translation
 from pairloom.operators.word_blocks import MIN_START_PROBABILITY
 from pairloom.operators.word_model import WordModelTraining
@@ -113,15 +115,34 @@ def test_tuning_beats_the_general_model_which_beats_copying(spark, sample_dir, o
     assert load(f"{out_dir}/base", "model") and load(f"{out_dir}/tuned", "model")
 
 
-def test_sampled_translations_repeat_for_a_seed_and_note(spark, tiny_dir, tmp_path, out_dir):
-    def answers(data_dir, seed):
-        return set(rows_of(training.translate_table_sampled(spark, data_dir, out_dir, seed=seed)))
+def test_tuning_learns_new_words_and_senses_and_keeps_the_old_words(spark, tmp_path):
+    def corpus(domain, korean):
+        return [(domain, f"{a} {b}", f"{korean[a]} {korean[b]}") for a, b in permutations(korean, 2)]
 
-    notes = load(tiny_dir, "clinical_notes")
-    fewer = write_tables(tmp_path / "in", clinical_notes=notes[::-2], tech_corpus=load(tiny_dir, "tech_corpus"))
-    usual = answers(tiny_dir, 42)
+    pairs = corpus("기계", {"gear": "기어", "cell": "전지", "shaft": "축"})
+    pairs += corpus("기초의학", {"lung": "폐", "cell": "세포", "rib": "늑골"})
+    pairs += [("기계", None, "없음"), ("의학", "lung", None), ("의학", " ", ""), (None, "vein", "정맥")]
+    sources = ["gear cell lung vein", "", None]
+    data_dir = write_tables(
+        tmp_path,
+        tech_corpus=[(i, None, "train", domain, None, en, ko) for i, (domain, en, ko) in enumerate(pairs)],
+        test_corpus=[(i, None, source, None) for i, source in enumerate(sources)],
+    )
 
+    answers = {"base": ["기어 전지 lung vein", "", None], "tuned": ["기어 세포 폐 vein", "", None]}
+    expected = [(i, system, sources[i], texts[i]) for system, texts in answers.items() for i in range(3)]
+    assert_same_rows(training.adapt_model_to_domain(spark, data_dir), expected)
+
+
+def test_sampled_translations_repeat_for_a_seed_and_note(spark, awkward_dir, tmp_path, out_dir):
+    notes = load(awkward_dir, "clinical_notes")
+    usual = set(rows_of(training.translate_table_sampled(spark, awkward_dir, out_dir)))
     assert sorted(note_id for note_id, *_ in usual) == sorted({note["note_id"] for note in notes})
     assert all((text is None) == (translated is None) for _, text, translated in usual)
-    assert answers(fewer, 42) <= usual
-    assert answers(tiny_dir, 1) != usual
+
+    fewer = write_tables(tmp_path / "in", clinical_notes=notes[::-2], tech_corpus=load(awkward_dir, "tech_corpus"))
+    assert set(rows_of(training.translate_table_sampled(spark, fewer))) <= usual
+
+    saved = SampledWordModel.of(word_translation.safe_entries(spark.read.parquet(f"{out_dir}/model.parquet")))
+    assert set(rows_of(training.translate_table_sampled(spark, awkward_dir, model=saved))) == usual
+    assert set(rows_of(training.translate_table_sampled(spark, awkward_dir, model=saved, seed=1))) != usual
