@@ -22,6 +22,7 @@ examples:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """List the jobs, describe one, or run one and show or save its result."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.job == "list":

@@ -26,15 +26,18 @@ def ngram_count(length: Column, n: Column | int) -> Column:
 
 
 def precision(n: int, prefix: str = "") -> Column:
+    """The share of hypothesis n-grams that match; 0 if there are none."""
     return F.expr(f"coalesce(try_divide({prefix}matches_{n}, {prefix}ngrams_{n}), 0D)")
 
 
 def brevity_penalty(prefix: str = "") -> Column:
+    """The factor that keeps short hypotheses from scoring well on precision alone."""
     hyp, ref = f"{prefix}hyp_len", f"{prefix}ref_len"
     return F.expr(f"CASE WHEN {hyp} = 0 THEN 0D WHEN {hyp} > {ref} THEN 1D ELSE exp(1 - {ref} / {hyp}) END")
 
 
 def length_ratio(prefix: str = "") -> Column:
+    """Hypothesis tokens per reference token; null without reference tokens."""
     return F.try_divide(f"{prefix}hyp_len", f"{prefix}ref_len")
 
 

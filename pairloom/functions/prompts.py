@@ -29,6 +29,7 @@ class TranslationPrompt:
 
     @property
     def before_text(self) -> str:
+        """Everything in the system turn that precedes the source text."""
         return f"{self.instructions}\n{self.source_label}"
 
 

@@ -55,6 +55,7 @@ def unify_quotes(text: Column | str) -> Column:
 
 
 def strip_whitespace(text: Column | str) -> Column:
+    """Strip all kinds of white space from both ends, where ``trim`` strips only spaces."""
     return F.btrim(text, F.lit(WHITESPACE))
 
 

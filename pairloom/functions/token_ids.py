@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def truncate_tokens(ids: Column | str, length: int) -> Column:
+    """The first ``length`` ids."""
     return F.slice(ids, 1, length)
 
 

@@ -48,6 +48,7 @@ def register(text: Column | str) -> Column:
 
 
 def has_korean(text: Column | str) -> Column:
+    """Whether a text holds a Hangul syllable; false for null."""
     return F.rlike(F.coalesce(text, F.lit("")), F.lit(f"[{HANGUL_CLASS}]"))
 
 

@@ -69,6 +69,7 @@ class Vocabulary:
 
     @property
     def stop_ids(self) -> tuple[int, int]:
+        """The ids that end an answer."""
         return self.eos_id, self.end_turn_id
 
     def broadcast(self) -> Broadcast:
@@ -89,6 +90,7 @@ class Vocabulary:
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values, mask=pieces.is_null())
 
     def encode_lists(self, texts: Sequence[str]) -> list[list[int]]:
+        """Like ``encode``, as plain lists."""
         return [ids.tolist() for ids in self.encode(texts).to_numpy(zero_copy_only=False)]
 
     def encode_chats(self, chats: Sequence[Sequence[Mapping[str, str]]]) -> list[list[int]]:

@@ -30,6 +30,7 @@ Stems = Mapping[str, str]
 Synonyms = Mapping[str, dict[str, None]]
 
 _EXACT, _STEM, _SYNONYM = range(len(STAGES))
+_ROW = "aligned_row"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,10 @@ class Thesaurus:
 
 
 def with_alignment(rows: DataFrame, thesaurus: Thesaurus | None) -> DataFrame:
-    """Add ``alignment`` for the lower-cased ``hyp_tokens`` and ``ref_tokens``. No thesaurus means equal forms only."""
+    """Add the ``alignment`` of ``hyp_tokens`` with ``ref_tokens``, ignoring case.
+
+    Without a thesaurus only equal forms match.
+    """
     texts = [F.array_join(tokens, " ") for tokens in ("hyp_tokens", "ref_tokens")]
     if thesaurus is not None and thesaurus.broadcast is None:
 
@@ -136,20 +140,20 @@ def _with_own_entries(rows: DataFrame, thesaurus: Thesaurus) -> DataFrame:
     A word joins once per row however often it occurs there, and adaptive execution splits the partitions of common
     words.
     """
-    numbered = with_key(rows, "row_number")
+    numbered = with_key(rows, _ROW)
 
     def stemmed(tokens: str) -> DataFrame:
-        words = numbered.select("row_number", F.explode(F.array_distinct(lower_each(tokens))).alias("word"))
+        words = numbered.select(_ROW, F.explode(F.array_distinct(lower_each(tokens))).alias("word"))
         return words.join(thesaurus.stems, "word", "left").withColumn("stem", F.coalesce("stem", "word"))
 
     def per_row(entries: DataFrame, first: str, second: str, name: str) -> DataFrame:
-        return entries.groupBy("row_number").agg(F.collect_set(F.array(first, second)).alias(name))
+        return entries.groupBy(_ROW).agg(F.collect_set(F.array(first, second)).alias(name))
 
     hyp, ref = stemmed("hyp_tokens"), stemmed("ref_tokens")
     stems = hyp.unionByName(ref).where("stem != word")
     synonyms = hyp.join(thesaurus.synonyms.distinct(), "stem").join(
-        ref.withColumnRenamed("stem", "synonym"), ["row_number", "synonym"], "left_semi"
+        ref.withColumnRenamed("stem", "synonym"), [_ROW, "synonym"], "left_semi"
     )
-    return numbered.join(per_row(stems, "word", "stem", "own_stems"), "row_number", "left").join(
-        per_row(synonyms, "stem", "synonym", "own_synonyms"), "row_number", "left"
+    return numbered.join(per_row(stems, "word", "stem", "own_stems"), _ROW, "left").join(
+        per_row(synonyms, "stem", "synonym", "own_synonyms"), _ROW, "left"
     )

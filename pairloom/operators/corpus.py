@@ -26,6 +26,7 @@ def in_domain(term: str = MEDICINE) -> Column:
 
 
 def filter_domain(corpus: DataFrame, term: str = MEDICINE) -> DataFrame:
+    """Keep the rows of one domain; a null label belongs to none."""
     return require_columns(corpus, ["domain"]).where(in_domain(term))
 
 
@@ -60,6 +61,7 @@ def normalize_pairs(
 
 
 def drop_missing(pairs: DataFrame) -> DataFrame:
+    """Keep pairs whose sides are both not null."""
     return pairs.dropna(subset=list(SIDES))
 
 

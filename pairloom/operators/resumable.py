@@ -50,7 +50,8 @@ class ResumableRun:
         )
         with scratch_folder(spark, "pending-translations") as queue:
             dealt = pending.withColumn("instalment", F.pmod(F.xxhash64(self.key), self._instalments()))
-            dealt.write.parquet(queue, partitionBy="instalment")
+            # Otherwise every task would write a sliver of every instalment.
+            dealt.hint("rebalance", "instalment").write.parquet(queue, partitionBy="instalment")
             waiting = [name for name in child_names(spark, queue) if name.startswith("instalment=")]
             due = waiting[:max_instalments]
             for number, name in enumerate(due, start=parts.last() + 1):

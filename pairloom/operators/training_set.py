@@ -17,6 +17,7 @@ SEQUENCE_LENGTH = 128
 
 
 def with_prompts(pairs: DataFrame, template: str = TRAINING_TEMPLATE) -> DataFrame:
+    """Add ``prompt``: the template filled with both sides of the pair."""
     return pairs.withColumn("prompt", fill_template(template))
 
 

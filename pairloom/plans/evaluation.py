@@ -23,10 +23,12 @@ BASELINE, TUNED = "base", "tuned"
 
 
 def read_outputs(spark: SparkSession, data_dir: str, table: str = "system_outputs") -> DataFrame:
+    """A table of translations with their references."""
     return read_table(spark, data_dir, table, required=SCORED_COLUMNS)
 
 
 def read_thesaurus(spark: SparkSession, data_dir: str) -> Thesaurus:
+    """The data folder's stem and synonym lists, for METEOR."""
     stems = read_table(spark, data_dir, "word_stems", required=["word", "stem"])
     return Thesaurus(stems, read_table(spark, data_dir, "word_synonyms", required=["stem", "synonym"]))
 

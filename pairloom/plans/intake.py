@@ -12,8 +12,8 @@ from pairloom.functions.text import MISSING_TEXT
 from pairloom.operators import corpus
 from pairloom.operators.corpus import MEDICINE, SIDES
 from pairloom.plans.preparation import RAW_COLUMNS, domain_pairs
-from pairloom.sources import deliveries
 from pairloom.sources.csv_files import read_csv, write_csv
+from pairloom.sources.deliveries import check_files, ingest, read_delivery
 from pairloom.sources.folders import new_folder
 from pairloom.sources.splits import VALIDATION, SplitDataset, select_splits, write_splits
 from pairloom.sources.tables import read_table, with_types
@@ -21,7 +21,7 @@ from pairloom.sources.tables import read_table, with_types
 
 def validate_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered corpus file for absent columns, ragged records and empty values."""
-    return deliveries.check_files(read_table(spark, data_dir, "corpus_files"), RAW_COLUMNS)
+    return check_files(read_delivery(spark, data_dir, "corpus_files"), RAW_COLUMNS)
 
 
 def prepare_domain_corpus_csv(
@@ -29,7 +29,7 @@ def prepare_domain_corpus_csv(
 ) -> DataFrame:
     """Pick the medical pairs out of the delivered corpus files and save each split as CSV."""
     out_dir = out_dir or new_folder(spark, "delivered-corpus")
-    pairs = _delivered_pairs(read_table(spark, data_dir, "corpus_files"), domain, out_dir)
+    pairs = _delivered_pairs(read_delivery(spark, data_dir, "corpus_files"), domain, out_dir)
     write_splits(pairs, f"{out_dir}/selected", "csv")
     return pairs
 
@@ -43,7 +43,7 @@ def normalize_splits(
 ) -> DataFrame:
     """Normalise both sides of the delivered pair files and save each split as CSV."""
     out_dir = out_dir or new_folder(spark, "delivered-pairs")
-    records = deliveries.ingest(read_table(spark, data_dir, "pair_files"), SIDES, f"{out_dir}/records")
+    records = ingest(read_delivery(spark, data_dir, "pair_files"), SIDES, f"{out_dir}/records")
     processed = corpus.normalize_pairs(records.drop("record_no"), missing_text, na_values)
     write_splits(processed, f"{out_dir}/processed", "csv")
     return processed
@@ -55,7 +55,7 @@ def publish_corpus_dataset(spark: SparkSession, data_dir: str, out_dir: str | No
     Ids are given while the dataset is written and read from it ever after, which is what makes them last.
     """
     out_dir = out_dir or new_folder(spark, "published-corpus")
-    records = deliveries.ingest(read_table(spark, data_dir, "corpus_files"), RAW_COLUMNS, f"{out_dir}/records")
+    records = ingest(read_delivery(spark, data_dir, "corpus_files"), RAW_COLUMNS, f"{out_dir}/records")
     pair_id = F.monotonically_increasing_id().alias("pair_id")
     numbered = records.select("file_id", "record_no", pair_id, "split", *RAW_COLUMNS)
     return write_splits(numbered, f"{out_dir}/dataset").read()
@@ -72,7 +72,7 @@ def replace_validation_split(
     pair_store = SplitDataset(spark, f"{out_dir}/pairs", "split string, input string, output string")
     if not pair_store.is_complete():
         pair_store.write(corpus.fill_missing(domain_pairs(spark, data_dir, domain), None).drop("pair_id"))
-    files = select_splits(read_table(spark, data_dir, "corpus_files"), [VALIDATION])
+    files = select_splits(read_delivery(spark, data_dir, "corpus_files"), [VALIDATION])
     pair_store.replace_split(VALIDATION, _delivered_pairs(files, domain, out_dir).drop("file_id"))
     return pair_store.read()
 
@@ -86,5 +86,5 @@ def export_notes_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def _delivered_pairs(files: DataFrame, domain: str, out_dir: str) -> DataFrame:
-    records = deliveries.ingest(files, RAW_COLUMNS, f"{out_dir}/records")
+    records = ingest(files, RAW_COLUMNS, f"{out_dir}/records")
     return corpus.to_pairs(corpus.filter_domain(records, domain), "en", "ko", keep=["file_id", "split"])

@@ -67,4 +67,6 @@ UNION ALL
 SELECT split, input, output FROM ({DELIVERED_MEDICAL_PAIRS}) WHERE split = 'validation'
 """
 
-NOTES_AFTER_CSV = "SELECT note_id, patient_id, category, charted_at, nullif(text, '') AS text FROM clinical_notes"
+NOTES_AFTER_CSV = """
+SELECT note_id, patient_id, nullif(category, '') AS category, charted_at, nullif(text, '') AS text FROM clinical_notes
+"""

@@ -61,6 +61,8 @@ def run_all_stages(
 
 @dataclass(frozen=True)
 class _Run:
+    """The stages of one run, as methods named after them."""
+
     spark: SparkSession
     data_dir: str
     out_dir: str

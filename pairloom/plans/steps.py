@@ -199,5 +199,5 @@ def _source_ids(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | Non
 
 
 def _usable_records(spark: SparkSession, data_dir: str, table: str, columns: tuple[str, ...]) -> DataFrame:
-    records = deliveries.parse_records(read_table(spark, data_dir, table), columns)
+    records = deliveries.parse_records(deliveries.read_delivery(spark, data_dir, table), columns)
     return records.where(F.isnull("reason")).select("file_id", "split", "record_no", *columns)

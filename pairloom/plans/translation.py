@@ -26,10 +26,12 @@ TUNED = "tuned"
 
 
 def glossary_translator(spark: SparkSession, data_dir: str) -> Translator:
+    """The stand-in translator, made from the data folder's glossary."""
     return Translator(GlossaryModel.of(read_table(spark, data_dir, "glossary")))
 
 
 def read_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clinical notes. A note that was delivered twice has two equal rows."""
     return read_table(spark, data_dir, "clinical_notes", required=["note_id", "text"])
 
 

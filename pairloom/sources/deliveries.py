@@ -6,15 +6,15 @@ A delivery is a table with one file per row: ``file_id``, ``split`` and the file
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.csv_text import csv_fields, csv_records, csv_value
 from pairloom.operators.layout import spread
-from pairloom.sources.folders import WRITE_OPTIONS
+from pairloom.sources.folders import WRITE_OPTIONS, exists
+from pairloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -23,18 +23,19 @@ EMPTY, MISSING_COLUMN = "empty", "missing_column"
 RAGGED = "ragged"
 
 
-def read_delivery(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """Load folders of small CSV files, one folder per split name, as a delivery. ``file_id`` is a hash of the path."""
-    splits = [
-        spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv").select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            "_metadata.file_name",
-            F.lit(name).alias("split"),
-            F.col("value").alias("content"),
-        )
-        for name, folder in folders.items()
-    ]
-    return reduce(DataFrame.unionByName, splits)
+def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A delivery from the files ``NAME/SPLIT/*.csv`` of a data folder, or else from its table of that name.
+
+    Files are loaded whole, so this suits many files of modest size. Their ``file_id`` is a hash of their path.
+    """
+    if not exists(spark, f"{data_dir}/{name}"):
+        return read_table(spark, data_dir, name, required=["file_id", "split", "content"])
+    return spark.read.text(f"{data_dir}/{name}/*", wholetext=True, pathGlobFilter="*.csv").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        "_metadata.file_name",
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("split"),
+        F.col("value").alias("content"),
+    )
 
 
 def parse_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -32,6 +32,7 @@ class NumberedParts:
         return next((number for number in self._started()[::-1] if is_complete(self.spark, self.path(number))), 0)
 
     def write(self, number: int, table: DataFrame, **options: object) -> DataFrame:
+        """Save a part, over what a failed attempt may have left, and return the saved rows."""
         return store(table, self.path(number), **options)
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
@@ -42,6 +43,7 @@ class NumberedParts:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def size(self, numbers: Sequence[int]) -> int:
+        """The bytes that the given parts take up."""
         return sum(folder_bytes(self.spark, self.path(number)) for number in numbers if number)
 
     def _started(self) -> list[int]:

@@ -164,6 +164,7 @@ def _notes(generator):
         (i, generator.choice([7, None]), random_text(generator), generator.choice([_instant(generator), None]), text)
         for i, text in enumerate(texts)
     ]
+    rows.append((2**63 - 1, -(2**63), "", datetime(1500, 1, 1, 0, 0, 0, 1, UTC), "a\0b"))
     return rows + generator.sample(rows, 15)
 
 

@@ -88,14 +88,14 @@ def test_a_stray_quote_does_not_swallow_later_records(spark):
 
 
 def test_folders_of_files_are_a_delivery(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in/a.csv").write_bytes("input,output\nlung,폐\n".encode())
-    (tmp_path / "in/b.csv").write_bytes("output,input\n늑골,rib\nragged\n".encode())
-    files = deliveries.read_delivery(spark, {"train": str(tmp_path / "in")})
+    for split, content in {"train": "input,output\nlung,폐\n", "test": "output,input\n늑골,rib\nragged\n"}.items():
+        (tmp_path / "pair_files" / split).mkdir(parents=True)
+        (tmp_path / "pair_files" / split / "part.csv").write_bytes(content.encode())
+    files = deliveries.read_delivery(spark, str(tmp_path), "pair_files")
 
     accepted = deliveries.ingest(files, ["input", "output"], str(tmp_path / "records"))
 
-    assert_same_rows(accepted.drop("file_id"), [("train", 1, "lung", "폐"), ("train", 1, "rib", "늑골")])
+    assert_same_rows(accepted.drop("file_id"), [("train", 1, "lung", "폐"), ("test", 1, "rib", "늑골")])
     rejected = spark.read.parquet(str(tmp_path / "records/status=rejected"))
     assert rows_of(rejected.select("record_no", "reason", "rejected_text")) == [(2, "ragged", "ragged")]
 
