@@ -6,20 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.ngrams import metric_tokens
-from pairloom.functions.quantities import numbers
 from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, broadcast_if_small, spread
 
 # English spends several words, up to this far apart, on what Korean says in one: 'was isolated from', 검체에서.
 ECHO_DISTANCE = 4
+# A word whose likeliest translation stays below this has none, as 'the' and 'of' have none in Korean.
+MIN_CONFIDENCE = 0.1
 
-_HAS_WORD_CHARACTER = r"[\p{L}\p{N}]"
+_WORD_WITHOUT_DIGITS = r"^(?=.*\p{L})\P{N}+$"
 
 
 def safe_entries(lexicon: DataFrame) -> DataFrame:
-    """The entries that turn a word into a word and keep its numbers. Punctuation is always copied instead."""
-    are_words = F.col("source_word").rlike(_HAS_WORD_CHARACTER) & F.col("target_word").rlike(_HAS_WORD_CHARACTER)
-    has_digit = F.concat("source_word", "target_word").rlike("[0-9]")
-    return lexicon.where(are_words & (~has_digit | (numbers("source_word") == numbers("target_word"))))
+    """The entries that turn a word into a word. Numbers and punctuation are never rewritten or made up."""
+    is_word = F.col("source_word").rlike(_WORD_WITHOUT_DIGITS)
+    return lexicon.where(is_word & F.col("target_word").rlike(_WORD_WITHOUT_DIGITS))
 
 
 def overlay(base: DataFrame, tuned: DataFrame) -> DataFrame:
@@ -32,10 +32,12 @@ def translate_words(
 ) -> DataFrame:
     """Per unique ``key``: its ``input`` and ``translated``, each word replaced by its likeliest translation.
 
-    Unknown words are copied. Probabilities are compared rounded, so that ties fall the same way in every run.
+    Unknown words are copied, and known ones without a confident translation left out. Probabilities are compared
+    rounded, so that ties fall the same way in every run.
     """
     likeliest = F.max_by("target_word", F.struct(F.round("probability", 9), "target_word"))
-    best = safe_entries(lexicon).groupBy("source_word").agg(likeliest.alias("target_word"))
+    confident = F.when(F.round(F.max("probability"), 9) >= MIN_CONFIDENCE, likeliest).otherwise("")
+    best = safe_entries(lexicon).groupBy("source_word").agg(confident.alias("target_word"))
     tokens = spread(rows).select(key, "input", F.posexplode_outer(metric_tokens("input")).alias("place", "word"))
     words = tokens.select(
         key,
@@ -46,10 +48,11 @@ def translate_words(
         F.when(F.coalesce("place", F.lit(0)) == 0, F.col("input")).alias("input"),
     )
     replaced = F.struct("place", F.coalesce("target_word", "word").alias("word"))
+    in_order = F.array_remove(F.sort_array(F.collect_list(replaced))["word"], "")
     regrouped = (
         words.join(broadcast_if_small(best, broadcast_limit), "source_word", "left")
         .groupBy(key)
-        .agg(F.max("input").alias("input"), F.sort_array(F.collect_list(replaced))["word"].alias("words"))
+        .agg(F.max("input").alias("input"), in_order.alias("words"))
     )
     return regrouped.select(key, "input", F.when(F.isnotnull("input"), _sentence(F.col("words"))).alias("translated"))
 

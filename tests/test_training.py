@@ -61,9 +61,9 @@ def test_a_stopped_run_continues_from_its_last_checkpoint(spark, awkward_dir, ou
 
 
 def test_word_by_word_translation(spark):
-    entries = [("lung", "폐", 0.6), ("lung", "늑골", 0.4), ("the", "폐", 0.2), ("the", ".", 0.8), ("5", "7개", 0.9)]
-    lexicon = spark.createDataFrame([*entries, ("5", "5개", 0.1), (".", "다", 1.0)], LEXICON)
-    cases = {"The Lung (5 Ribs).": "폐 (5개 Ribs).", "3 or 3": "3 or 3", " ": "", None: None}
+    words = [("lung", "폐", 0.6), ("lung", "늑골", 0.4), ("field", "폐", 0.5), ("the", "있다", 0.05), ("the", ".", 0.8)]
+    lexicon = spark.createDataFrame([*words, ("5", "5mm", 0.9), ("or", "7개", 0.9), (".", "다", 1.0)], LEXICON)
+    cases = {"The Lung field (5 Ribs).": "폐 (5 Ribs).", "3 or 3": "3 or 3", "the": "", " ": "", None: None}
     rows = spark.createDataFrame(list(enumerate(cases)), "pair_id long, input string")
     expected = [(i, *case) for i, case in enumerate(cases.items())]
     assert_same_rows(word_translation.translate_words(rows, lexicon), expected)
