@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pairloom.functions.multisets import bind, has_repeats
-from pairloom.functions.ngrams import lower_each, ngrams
+from pairloom.functions.ngrams import ngrams
 from pairloom.functions.text import WHITESPACE, find_all, words
 
 # Phrases with which a model starts to explain its translation.
@@ -59,7 +60,8 @@ def has_repeated_phrase(text: Column | str, length: int = 3) -> Column:
 
 def english_words(text: Column | str) -> Column:
     """The distinct runs of ASCII letters, in lower case."""
-    return F.array_distinct(lower_each(find_all(text, r"\p{Alpha}++")))
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.array_distinct(find_all(lowered, "[a-z]++"))
 
 
 def korean_words(text: Column | str) -> Column:
