@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 64 << 20
@@ -30,6 +31,17 @@ def stored_bytes(table: DataFrame) -> int | None:
     return size if size < _UNKNOWN_SIZE else None
 
 
+def heap_bytes_per_core(spark: SparkSession) -> int:
+    """The share of its JVM's heap that one task can count on."""
+    context, settings = spark.sparkContext, spark.sparkContext.getConf()
+    if context.master.startswith("local"):
+        heap, cores = settings.get("spark.driver.memory", "1g"), context.defaultParallelism
+    else:
+        heap, cores = settings.get("spark.executor.memory", "1g"), int(settings.get("spark.executor.cores", "1"))
+    amount, unit = re.match(r"(\d+)([bkmgt]?)", heap.strip().lower()).groups()
+    return int(amount) * 1024 ** "bkmgt".index(unit or "m") // cores
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Put every core to work on an input that is too small to give each of them a scan split.
 

@@ -15,14 +15,14 @@ from dataclasses import dataclass
 from functools import cache, cached_property, partial
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.multisets import item_counts
 from pairloom.functions.ngrams import lower_each, metric_tokens
 from pairloom.operators import word_blocks
 from pairloom.operators.corpus import SIDES, drop_missing
-from pairloom.operators.layout import broadcast_if_small, spread, with_columns_once
+from pairloom.operators.layout import broadcast_if_small, heap_bytes_per_core, spread, with_columns_once
 from pairloom.operators.word_blocks import BLOCK_SCHEMA, CELL_SCHEMA, ENTRY_SCHEMA, STATE_SCHEMA
 from pairloom.sources.folders import is_complete, scratch_folder, store
 from pairloom.sources.results import NumberedParts
@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 # A block is a single row of some megabytes, and Parquet readers take in all the rows of a small file at once.
 _BLOCK_FILES = {"maxRecordsPerFile": 2, "parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
 _BLOCKS_PER_TASK = 16
+_MAX_LINKS_PER_BLOCK = 2_000_000
+# A link takes about 30 bytes, and joins, Arrow and Parquet each hold copies of the row that it is in.
+_HEAP_BYTES_PER_LINK = 512
 # No target word puts more than this fraction of the intended size into one block, which keeps blocks even.
 _WORD_SHARE_OF_BLOCK = 1 / 8
 
@@ -45,12 +48,13 @@ class WordModelTraining:
 
     ``pairs`` has ``split``, ``input`` and ``output``. Its train split trains; all other pairs are only measured, as
     validation. ``start`` is the ``table`` of an earlier run to continue from. A folder belongs to one set of pairs.
+    Unless ``links_per_block`` is given, blocks are as large as the memory of a task allows.
     """
 
     pairs: DataFrame
     folder: str
     start: DataFrame | None = None
-    links_per_block: int = 2_000_000
+    links_per_block: int | None = None
 
     def train(self, epochs: int) -> None:
         """Run whichever of the first ``epochs`` epochs have no checkpoint yet.
@@ -113,7 +117,7 @@ class WordModelTraining:
         spark, path = self.pairs.sparkSession, f"{self.folder}/blocks"
         if not is_complete(spark, path):
             with scratch_folder(spark, "word-counts") as scratch:
-                contexts = _deal_into_blocks(self.pairs, self.links_per_block, scratch)
+                contexts = _deal_into_blocks(self.pairs, self.links_per_block or _links_that_fit(spark), scratch)
                 store(contexts.groupBy("block").applyInArrow(word_blocks.pack, BLOCK_SCHEMA), path, **_BLOCK_FILES)
         return spark.read.schema(BLOCK_SCHEMA).parquet(path)
 
@@ -125,6 +129,10 @@ class WordModelTraining:
         return store(inputs.mapInArrow(word_blocks.restart, STATE_SCHEMA), f"{self.folder}/start", **_BLOCK_FILES)
 
 
+def _links_that_fit(spark: SparkSession) -> int:
+    return min(_MAX_LINKS_PER_BLOCK, heap_bytes_per_core(spark) // _HEAP_BYTES_PER_LINK)
+
+
 @cache
 def _word_counts(side: str) -> Column:
     return item_counts(lower_each(metric_tokens(side)))

@@ -2,6 +2,7 @@
 
 import re
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,19 @@ def test_a_table_of_unknown_size_is_measured_before_it_is_broadcast(spark):
     assert layout.is_small(words, limit=2000) and not layout.is_small(words, limit=1000)
 
 
+@pytest.mark.parametrize(
+    ("master", "settings", "megabytes"),
+    [
+        ("local[8]", {}, 128),
+        ("yarn", {"spark.executor.memory": "16G", "spark.executor.cores": "4"}, 4096),
+        ("yarn", {"spark.executor.memory": "512mb"}, 512),
+    ],
+)
+def test_the_heap_of_a_task_follows_the_settings(master, settings, megabytes):
+    context = SimpleNamespace(master=master, defaultParallelism=8, getConf=lambda: settings)
+    assert layout.heap_bytes_per_core(SimpleNamespace(sparkContext=context)) == megabytes << 20
+
+
 def test_a_costly_column_is_not_copied_into_its_filter(spark, capsys):
     layout.with_columns_once(spark.range(3), {"id": F.xxhash64("id")}).where("id > 0").explain()
     assert capsys.readouterr().out.count("xxhash64") == 1
