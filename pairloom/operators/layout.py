@@ -15,7 +15,6 @@ BROADCAST_LIMIT_BYTES = 64 << 20
 DECOMPRESSION_FACTOR = 8
 MIN_ROW_BYTES = 64
 
-SCAN_SPLIT_BYTES = 128 << 20
 MIN_TASK_BYTES = 32 << 10
 
 # What Spark reports for a source without statistics.
@@ -45,10 +44,12 @@ def heap_bytes_per_core(spark: SparkSession) -> int:
 def spread(table: DataFrame) -> DataFrame:
     """Put every core to work on an input that is too small to give each of them a scan split.
 
-    Call it before work that costs far more per row than a shuffle. Larger inputs are left as they are.
+    Call it before work that costs far more per row than a shuffle. Larger inputs, and those with a file for every
+    core, are left as they are.
     """
     cores, size = table.sparkSession.sparkContext.defaultParallelism, stored_bytes(table)
-    if size is None or not MIN_TASK_BYTES < size < cores * SCAN_SPLIT_BYTES:
+    split_bytes = table.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    if size is None or not MIN_TASK_BYTES < size < cores * split_bytes or len(table.inputFiles()) >= cores:
         return table
     return table.repartition(min(cores, math.ceil(size / MIN_TASK_BYTES)))
 
