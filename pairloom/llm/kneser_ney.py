@@ -31,7 +31,7 @@ from pairloom.llm.staging import keep, staging
 from pairloom.operators.layout import broadcast_if_small
 from pairloom.operators.skew import join_salted
 
-ORDER, MAX_ORDER = 4, 6
+ORDER, MAX_ORDER = 3, 6
 # Up to this many of the most frequent n-grams are broadcast, at 12 bytes each. All others are reached by a join.
 HEAD_ENTRIES = 1 << 21
 SHARD_ENTRIES = 1 << 16
