@@ -44,7 +44,7 @@ class RepeatFinder:
     """
 
     window: int = 400
-    bucket_size: int = 2048
+    bucket_size: int = 1024
 
     def __post_init__(self):
         if self.window < 1 or self.bucket_size < 2:
@@ -135,8 +135,8 @@ class RepeatFinder:
 
         Equal windows keep equal keys. Equal segments of one part have just been matched, so one goes on for them all.
         """
-        finer = {}
-        for doc_id, start, lead, key, _, data, part in zip(*(values.to_pylist() for values in segments.columns)):
+        finer, columns = {}, segments.select(["doc_id", "start", "lead", "key", "part", "data"]).to_pydict()
+        for doc_id, start, lead, key, part, data in zip(*columns.values()):
             least_lead = lead - (len(data) - self.window)
             for low in range(least_lead - least_lead % n_leads, lead + 1, n_leads):
                 high = min(low + n_leads - 1, self.window - self._seed)
