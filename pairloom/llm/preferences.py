@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.prompts import ChatTemplate
 from pairloom.llm.batches import Batches, Columns, map_batches, whole_groups
-from pairloom.llm.ragged import Ragged, offsets_of, ranges
+from pairloom.llm.ragged import Ragged, offsets_of
 from pairloom.llm.tokens import Encoder
 from pairloom.operators.skew import join_salted
 from pairloom.shipping import broadcast_object
@@ -28,6 +28,7 @@ _SCHEMA = (
     "chosen string, chosen_ids array<int>, chosen_mask array<tinyint>, "
     "rejected string, rejected_ids array<int>, rejected_mask array<tinyint>, trainable boolean"
 )
+_SIDES = ("in_chosen", "in_rejected")
 _UNNUMBERED = (1 << 63) - 1
 
 
@@ -63,7 +64,7 @@ def format_preferences(
 
     pairs = turns.groupBy("conv_id").agg(
         fork.alias("fork"),
-        F.min("turn").alias("first_turn"),
+        F.array(*(F.xxhash64(F.min(F.when(F.col(side), place))) for side in _SIDES)).alias("first_turns"),
         (answers_after_fork("in_chosen") & answers_after_fork("in_rejected")).alias("trainable"),
     )
     placed = join_salted(turns, pairs, "conv_id").select(
@@ -71,7 +72,7 @@ def format_preferences(
         "trainable",
         F.expr(f"turn div {turns_per_row}").alias("part"),
         F.coalesce(place < F.col("fork"), F.lit(True)).alias("is_shared"),
-        (F.col("turn") == F.col("first_turn")).alias("is_first"),
+        F.array_contains("first_turns", F.xxhash64(place)).alias("is_first"),
     )
     ordered = placed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "turn", "role", "text")
     writer = broadcast_object(_TurnWriter(Encoder(vocabulary, plain=True), template))
@@ -122,10 +123,9 @@ class _TurnWriter:
 def _format(batches: Batches, writer: Broadcast) -> Iterator[Columns]:
     for turns, bounds in whole_groups(batches, ["conv_id", "part"]):
         shared, in_chosen, in_rejected, is_first = (
-            turns[name].to_numpy(zero_copy_only=False) for name in ("is_shared", "in_chosen", "in_rejected", "is_first")
+            turns[name].to_numpy(zero_copy_only=False) for name in ("is_shared", *_SIDES, "is_first")
         )
-        opens = is_first & (ranges(0, np.diff(bounds)) == 0)
-        written = writer.value.write(turns["role"].cast(pa.string()), turns["text"].cast(pa.string()), opens)
+        written = writer.value.write(turns["role"].cast(pa.string()), turns["text"].cast(pa.string()), is_first)
         firsts = turns.select(["conv_id", "part", "trainable"]).take(bounds[:-1])
         yield (
             firsts["conv_id"],
