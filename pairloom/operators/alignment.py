@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.meteor import STAGES
 from pairloom.functions.ngrams import lower_each
 from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, collect_if_small
+from pairloom.operators.skew import join_salted
 from pairloom.sources.tables import with_key
 
 ALIGNMENT_TYPE = "array<struct<ref_pos: int, stage: tinyint>>"
@@ -137,21 +138,20 @@ def _synonym_index(pairs: Iterable[tuple[str, str]]) -> Synonyms:
 def _with_own_entries(rows: DataFrame, thesaurus: Thesaurus) -> DataFrame:
     """Add the [word, stem] and [stem, synonym] entries that apply within each row, found by joins.
 
-    A word joins once per row however often it occurs there, and adaptive execution splits the partitions of common
-    words.
+    A word joins once per row however often it occurs there, and common words are spread over several tasks.
     """
     numbered = with_key(rows, _ROW)
 
     def stemmed(tokens: str) -> DataFrame:
         words = numbered.select(_ROW, F.explode(F.array_distinct(lower_each(tokens))).alias("word"))
-        return words.join(thesaurus.stems, "word", "left").withColumn("stem", F.coalesce("stem", "word"))
+        return join_salted(words, thesaurus.stems, "word", "left").withColumn("stem", F.coalesce("stem", "word"))
 
     def per_row(entries: DataFrame, first: str, second: str, name: str) -> DataFrame:
         return entries.groupBy(_ROW).agg(F.collect_set(F.array(first, second)).alias(name))
 
     hyp, ref = stemmed("hyp_tokens"), stemmed("ref_tokens")
     stems = hyp.unionByName(ref).where("stem != word")
-    synonyms = hyp.join(thesaurus.synonyms.distinct(), "stem").join(
+    synonyms = join_salted(hyp, thesaurus.synonyms.distinct(), "stem").join(
         ref.withColumnRenamed("stem", "synonym"), [_ROW, "synonym"], "left_semi"
     )
     return numbered.join(per_row(stems, "word", "stem", "own_stems"), _ROW, "left").join(

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, is_small
+
 # Keys are counted in this many hash cells, which bounds what the census shuffles, collects and broadcasts.
 CELLS = 1 << 14
 MIN_LANE_ROWS = 500
@@ -20,13 +22,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_word_list(
+    rows: DataFrame, words: DataFrame, key: str | list[str], how: str = "inner", limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Look rows up in a word list: by a broadcast if it is small, otherwise by a join that splits frequent words."""
+    return rows.join(F.broadcast(words), key, how) if is_small(words, limit) else join_salted(rows, words, key, how)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``rows`` over several tasks.
 
     A census of the key column runs at once. Rows of crowded keys are then dealt into lanes by their content, and only
     the matching rows of ``table`` are copied to every lane.
     """
-    spark, cell = rows.sparkSession, F.pmod(F.xxhash64(key), F.lit(CELLS))
+    spark, keys = rows.sparkSession, [key] if isinstance(key, str) else key
+    cell = F.pmod(F.xxhash64(*keys), F.lit(CELLS))
     census = rows.groupBy(cell).count().toArrow()
     cells, counts = (column.to_pylist() for column in census.columns)
     lane_rows, most = max(MIN_LANE_ROWS, CROWDING * sum(counts) / CELLS), shuffle_partitions(spark)
@@ -41,10 +51,10 @@ def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
         return side.withColumn("_cell", cell).join(plan, "_cell", "left").select(*side.columns, lane.alias("_lane"))
 
     # Equal numbers of different types have different hashes.
-    table = table.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
+    table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
     dealt = in_lanes(rows, F.pmod(F.xxhash64(*rows.columns), lanes))
     copied = in_lanes(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+    return dealt.join(copied, [*keys, "_lane"], how).drop("_lane")
 
 
 def with_prefix_sum(

@@ -6,7 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.wording import english_words, korean_words
-from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, broadcast_if_small
+from pairloom.operators.layout import BROADCAST_LIMIT_BYTES
+from pairloom.operators.skew import join_salted, join_word_list
+
+
+def with_own_terms(rows: DataFrame, glossary: DataFrame, text: str, name: str) -> DataFrame:
+    """Add, by joins, the (term, korean) entries of the glossary for the words of each text; null if there are none."""
+    keyed = rows.withColumn("_text_hash", F.xxhash64(text))
+    words = keyed.select("_text_hash", F.explode(english_words(text)).alias("term")).distinct()
+    found = join_salted(words, glossary.select("term", "korean"), "term")
+    entries = found.groupBy("_text_hash").agg(F.collect_list(F.array("term", "korean")).alias(name))
+    return join_salted(keyed, entries, "_text_hash", "left").drop("_text_hash")
 
 
 def term_accuracy(outputs: DataFrame, glossary: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -14,9 +24,9 @@ def term_accuracy(outputs: DataFrame, glossary: DataFrame, broadcast_limit: int
 
     Renderings are sought as substrings, because Korean attaches particles to its nouns.
     """
-    terms = broadcast_if_small(glossary.select("term", _renderings().alias("renderings")), broadcast_limit)
+    terms = glossary.select("term", _renderings().alias("renderings"))
     source_words = outputs.select("system", "translated", F.explode(english_words("input")).alias("term"))
-    mentions = source_words.join(terms, "term")
+    mentions = join_word_list(source_words, terms, "term", limit=broadcast_limit)
     is_rendered = F.exists("renderings", lambda rendering: F.contains("translated", rendering))
     counts = mentions.groupBy("system", "term").agg(
         F.count("*").alias("n_mentions"), F.count_if(is_rendered).alias("n_rendered")
@@ -46,7 +56,7 @@ def invented_terms(
         return F.collect_set(F.when(F.col("side") == side, F.col("rendering")))
 
     return (
-        words.join(broadcast_if_small(word_list, broadcast_limit), ["word", "side"], "left")
+        join_word_list(words.drop("words"), word_list, ["word", "side"], "left", broadcast_limit)
         .groupBy(key)
         .agg(F.sort_array(F.array_except(found_in("translation"), found_in("source"))).alias("invented"))
         .withColumn("has_invented", F.size("invented") > 0)

@@ -16,7 +16,7 @@ from tests.support import write_tables
 @pytest.fixture
 def plan_of(spark, tiny_dir, monkeypatch, capsys):
     """A job's physical plan as it would be for an input that fills the cluster without being spread."""
-    monkeypatch.setattr(layout, "SCAN_SPLIT_BYTES", 0)
+    monkeypatch.setattr(layout, "MIN_TASK_BYTES", 1 << 40)
 
     def explain(job):
         result = job(spark, tiny_dir)
