@@ -3,7 +3,8 @@
 A *context* is a target word in one sentence pair. It has a *link* to each distinct source word of that pair, and every
 link belongs to a *cell*, a combination of source and target word. A block's *layout* is one row that holds these as
 packed arrays. Its *state* is one row per epoch: the ``losses`` under that epoch's probabilities, and the ``expected``
-counts and ``partial_sums`` from which the next epoch's probabilities follow.
+counts and ``partial_sums`` from which the next epoch's probabilities follow. Between blocks, a sum goes by a 128-bit
+id that is made once from its words, so no epoch reads or moves a word.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # The likelihood given to a word that the model cannot explain, so that the loss stays finite.
 MIN_LIKELIHOOD = 1e-9
-# When training continues from another model, no cell starts below this, or it could never be learned.
-MIN_START_PROBABILITY = 0.01
+# When training continues from another model, the cells that it never met start here; from 0 they could not be learned.
+UNSEEN_PROBABILITY = 0.01
 
 _WORD_LISTS = ("source_words", "target_words")
 _PACKED_LAYOUT = {
@@ -29,17 +31,20 @@ _PACKED_LAYOUT = {
     "cell_source": np.int32,
     "cell_target": np.int32,
     "shared_cells": np.int32,
+    "sum_ids": np.int64,
 }
 _PACKED = {**_PACKED_LAYOUT, "expected": np.float64}
 _LOSS_TYPE = pa.struct([("trains", pa.bool_()), ("n_words", pa.int64()), ("loss_sum", pa.float64())])
 
 STATE_SCHEMA = (
     "block int, expected binary, "
-    "partial_sums array<struct<source_word: string, target_word: string, partial: double>>, "
+    "partial_sums array<struct<id_high: bigint, id_low: bigint, partial: double>>, "
     "losses array<struct<trains: boolean, n_words: bigint, loss_sum: double>>"
 )
-LAYOUT = dict.fromkeys(_WORD_LISTS, "array<string>") | dict.fromkeys(_PACKED_LAYOUT, "binary")
-BLOCK_SCHEMA = STATE_SCHEMA + "".join(f", {name} {kind}" for name, kind in LAYOUT.items())
+LAYOUT = tuple(_PACKED_LAYOUT)
+BLOCK_SCHEMA = ", ".join(
+    [STATE_SCHEMA, *(f"{name} array<string>" for name in _WORD_LISTS), *(f"{name} binary" for name in LAYOUT)]
+)
 CELL_SCHEMA = "block int, cell int, source_word string, target_word string"
 ENTRY_SCHEMA = "source_word string, target_word string, probability double"
 
@@ -66,6 +71,7 @@ def pack(contexts: pa.Table) -> pa.Table:
         "cell_target": cell_target,
         "shared_cells": np.flatnonzero(np.isin(cell_target, target_ids[np.asarray(column["is_shared"])])),
     }
+    block["sum_ids"] = _sum_ids(block)
     word_lists = {name: _one_list(block[name]) for name in _WORD_LISTS}
     packed = {name: [block[name].astype(dtype).tobytes()] for name, dtype in _PACKED_LAYOUT.items()}
     return pa.table(_state(block, np.ones(len(cell_source))) | word_lists | packed)
@@ -74,7 +80,7 @@ def pack(contexts: pa.Table) -> pa.Table:
 def restart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's state under the probabilities of an earlier model, as listed in ``known``."""
     for block in _blocks(batches):
-        probability = np.full(len(block["cell_source"]), MIN_START_PROBABILITY)
+        probability = np.full(len(block["cell_source"]), UNSEEN_PROBABILITY)
         if known := block["known"]:
             probability[known.field("cell")] = known.field("probability")
         yield pa.record_batch(_state(block, probability))
@@ -105,7 +111,7 @@ def _next_probabilities(block: dict) -> np.ndarray:
     """Scale each source word's counts to add up to 1, given ``sums``: the ``partial_sums`` over all blocks."""
     totals = np.empty(len(block["sums"]))
     totals[block["sums"].field("place")] = block["sums"].field("total")
-    source_totals, shared_counts = np.split(totals, [len(block["source_words"])])
+    source_totals, shared_counts = np.split(totals, [len(totals) - len(block["shared_cells"])])
     counts = block["expected"].copy()
     counts[block["shared_cells"]] = shared_counts
     return _ratio(counts, source_totals[block["cell_source"]])
@@ -131,14 +137,16 @@ def _state(block: dict, probability: np.ndarray) -> dict:
 
 
 def _partial_sums(block: dict, expected: np.ndarray) -> pa.StructArray:
-    """What other blocks add to: each source word's total, under an empty target, then each shared cell's count."""
-    sources, shared = block["source_words"], _words(block, block["shared_cells"])
-    fields = {
-        "source_word": pa.concat_arrays([sources, shared["source_word"]]),
-        "target_word": pa.concat_arrays([pa.repeat(pa.scalar("", sources.type), len(sources)), shared["target_word"]]),
-        "partial": np.concatenate([np.bincount(block["cell_source"], expected), expected[block["shared_cells"]]]),
-    }
-    return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
+    """What other blocks add to: each source word's total, then each shared cell's count."""
+    partials = np.concatenate([np.bincount(block["cell_source"], expected), expected[block["shared_cells"]]])
+    return pa.StructArray.from_arrays([*block["sum_ids"].reshape(-1, 2).T, partials], ["id_high", "id_low", "partial"])
+
+
+def _sum_ids(block: dict) -> np.ndarray:
+    """Two numbers for each of the partial sums, which are the same in every block that has a share in it."""
+    cells = pc.binary_join_element_wise(*_words(block, block["shared_cells"]).values(), " ")
+    names = pa.concat_arrays([block["source_words"], cells]).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, names)), np.int64)
 
 
 def _words(block: dict, cells: np.ndarray) -> dict[str, pa.Array]:

@@ -22,7 +22,8 @@ from pairloom.functions.multisets import item_counts
 from pairloom.functions.ngrams import lower_each, metric_tokens
 from pairloom.operators import word_blocks
 from pairloom.operators.corpus import SIDES, drop_missing
-from pairloom.operators.layout import broadcast_if_small, heap_bytes_per_core, spread, with_columns_once
+from pairloom.operators.layout import heap_bytes_per_core, spread, with_columns_once
+from pairloom.operators.skew import join_word_list
 from pairloom.operators.word_blocks import BLOCK_SCHEMA, CELL_SCHEMA, ENTRY_SCHEMA, STATE_SCHEMA
 from pairloom.sources.folders import is_complete, scratch_folder, store
 from pairloom.sources.results import NumberedParts
@@ -30,6 +31,8 @@ from pairloom.sources.splits import TRAIN, VALIDATION
 
 log = logging.getLogger(__name__)
 
+ANY_PROBABILITY = sys.float_info.min
+
 # A block is a single row of some megabytes, and Parquet readers take in all the rows of a small file at once.
 _BLOCK_FILES = {"maxRecordsPerFile": 2, "parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
 _BLOCKS_PER_TASK = 16
@@ -82,7 +85,7 @@ class WordModelTraining:
             F.sum("n_words").alias("n_words"), (F.sum("loss_sum") / F.sum("n_words")).alias("loss")
         )
 
-    def table(self, epochs: int, min_probability: float = sys.float_info.min) -> DataFrame:
+    def table(self, epochs: int, min_probability: float = ANY_PROBABILITY) -> DataFrame:
         """``source_word``, ``target_word`` and ``probability`` after so many epochs; by default all that are not 0."""
         self.train(epochs - 1)
         inputs = self._with_counts(self._by_block(self._blocks.select("block", *_CELL_COLUMNS)), epochs)
@@ -167,8 +170,7 @@ def _deal_into_blocks(pairs: DataFrame, links_per_block: int, scratch: str) -> D
         .agg(F.ceil(F.sum(F.size("source_counts")) / word_limit).alias("n_parts"))
         .where("n_parts > 1")
     )
-    frequent = broadcast_if_small(store(frequent, f"{scratch}/frequent_words"))
-    dealt = contexts.join(frequent, "target_word", "left").selectExpr(
+    dealt = join_word_list(contexts, store(frequent, f"{scratch}/frequent_words"), "target_word", "left").selectExpr(
         f"int(pmod(hash(target_word) + pmod(xxhash64(pair_no), coalesce(n_parts, 1)), {n_blocks})) AS block",
         "target_word",
         "n_parts IS NOT NULL AS is_shared",
@@ -188,7 +190,7 @@ def _partition_by_block(table: DataFrame, n_blocks: int) -> DataFrame:
 
 def _totals(state: DataFrame) -> DataFrame:
     """Each of a block's ``partial_sums`` added up over all blocks, with its place in the block's own list."""
-    key = ["source_word", "target_word"]
+    key = ["id_high", "id_low"]
     listed = state.selectExpr("block", "posexplode(partial_sums) AS (place, entry)")
     partials = listed.select("block", "place", "entry.*")
     totals = partials.groupBy(*key).agg(F.sum("partial").alias("total"))
@@ -196,8 +198,7 @@ def _totals(state: DataFrame) -> DataFrame:
 
 
 def _known_entries(blocks: DataFrame, start: DataFrame) -> DataFrame:
-    """For each block, those of its cells for which the earlier model has a probability worth starting from."""
-    learned = start.where(F.col("probability") > word_blocks.MIN_START_PROBABILITY)
+    """For each block, those of its cells for which the earlier model has a probability."""
     cells = blocks.select("block", *_CELL_COLUMNS).mapInArrow(word_blocks.all_cells, CELL_SCHEMA)
-    found = cells.join(learned, ["source_word", "target_word"])
+    found = cells.join(start, ["source_word", "target_word"])
     return found.groupBy("block").agg(F.expr("collect_list(struct(cell, probability)) AS known"))

@@ -6,12 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.ngrams import metric_tokens
-from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, broadcast_if_small, spread
-
-# English spends several words, up to this far apart, on what Korean says in one: 'was isolated from', 검체에서.
-ECHO_DISTANCE = 4
-# A word whose likeliest translation stays below this has none, as 'the' and 'of' have none in Korean.
-MIN_CONFIDENCE = 0.1
+from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, spread
+from pairloom.operators.skew import join_word_list
 
 _WORD_WITHOUT_DIGITS = r"^(?=.*\p{L})\P{N}+$"
 
@@ -32,12 +28,11 @@ def translate_words(
 ) -> DataFrame:
     """Per unique ``key``: its ``input`` and ``translated``, each word replaced by its likeliest translation.
 
-    Unknown words are copied, and known ones without a confident translation left out. Probabilities are compared
-    rounded, so that ties fall the same way in every run.
+    No word is left out: one that the lexicon lacks is copied. Probabilities are compared rounded, so that ties fall the
+    same way in every run.
     """
     likeliest = F.max_by("target_word", F.struct(F.round("probability", 9), "target_word"))
-    confident = F.when(F.round(F.max("probability"), 9) >= MIN_CONFIDENCE, likeliest).otherwise("")
-    best = safe_entries(lexicon).groupBy("source_word").agg(confident.alias("target_word"))
+    best = safe_entries(lexicon).groupBy("source_word").agg(likeliest.alias("target_word"))
     tokens = spread(rows).select(key, "input", F.posexplode_outer(metric_tokens("input")).alias("place", "word"))
     words = tokens.select(
         key,
@@ -48,9 +43,9 @@ def translate_words(
         F.when(F.coalesce("place", F.lit(0)) == 0, F.col("input")).alias("input"),
     )
     replaced = F.struct("place", F.coalesce("target_word", "word").alias("word"))
-    in_order = F.array_remove(F.sort_array(F.collect_list(replaced))["word"], "")
+    in_order = F.sort_array(F.collect_list(replaced))["word"]
     regrouped = (
-        words.join(broadcast_if_small(best, broadcast_limit), "source_word", "left")
+        join_word_list(words, best, "source_word", "left", broadcast_limit)
         .groupBy(key)
         .agg(F.max("input").alias("input"), in_order.alias("words"))
     )
@@ -58,10 +53,5 @@ def translate_words(
 
 
 def _sentence(words: Column) -> Column:
-    """Join words, leaving out a Korean word that has only just been said and closing up punctuation."""
-
-    def is_new(word: Column, i: Column) -> Column:
-        recent = F.array(*(F.get(words, i - distance) for distance in range(1, ECHO_DISTANCE + 1)))
-        return ~(word.rlike(r"\p{IsHangul}") & (F.array_position(recent, word) > 0))
-
-    return F.regexp_replace(F.array_join(F.filter(words, is_new), " "), r" (?=[.,;:?!%)](?: |\z))|(?<=\() ", "")
+    """Join words, closing up punctuation."""
+    return F.regexp_replace(F.array_join(words, " "), r" (?=[.,;:?!%)](?: |\z))|(?<=\() ", "")

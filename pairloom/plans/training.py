@@ -12,16 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.models.base import GenerationSettings, Model
-from pairloom.models.sampled import SampledWordModel
-from pairloom.models.vocabulary import Vocabulary, default_vocabulary
 from pairloom.operators import corpus, scoring, word_translation
-from pairloom.operators.translation import Translator
-from pairloom.operators.word_blocks import MIN_START_PROBABILITY
-from pairloom.operators.word_model import WordModelTraining
+from pairloom.operators.word_model import ANY_PROBABILITY, WordModelTraining
 from pairloom.plans.evaluation import BASELINE, TUNED
 from pairloom.plans.preparation import domain_pairs, radiology_pairs, raw_corpus
-from pairloom.plans.translation import read_notes
 from pairloom.sources.folders import new_folder, scratch_folder, store
 from pairloom.sources.splits import TRAIN, VALIDATION, select_splits
 
@@ -101,40 +95,14 @@ def adapt_model_to_domain(
     return translations
 
 
-def translate_table_sampled(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    model: Model | None = None,
-    vocabulary: Vocabulary | None = None,
-    settings: GenerationSettings = GenerationSettings(),
-    seed: int = 42,
-) -> DataFrame:
-    """Translate each note with a model that samples its words, so that the same seed and note give the same answer.
-
-    Pass a language model, such as a ``PretrainedModel``, with its vocabulary. Without one, a word model is first
-    learned from the medical train split and sampled under the same settings.
-    """
-    out_dir = out_dir or new_folder(spark, "sampled-translations")
-    notes = read_notes(spark, data_dir).select("note_id", "text").distinct()
-    if model is None:
-        learned = _learn(domain_pairs(spark, data_dir, splits=[TRAIN]), f"{out_dir}/model.parquet", TRANSLATOR_EPOCHS)
-        model = SampledWordModel.of(word_translation.safe_entries(learned))
-    translator = Translator(model, vocabulary or default_vocabulary(), settings=settings, seed=seed)
-    return store(translator.translate(notes, key="note_id"), f"{out_dir}/translations.parquet")
-
-
 def _learn(
     pairs: DataFrame,
     path: str,
     epochs: int,
-    min_probability: float = MIN_START_PROBABILITY,
+    min_probability: float = ANY_PROBABILITY,
     start: DataFrame | None = None,
 ) -> DataFrame:
-    """Train a lexicon and save it at ``path``, keeping none of its checkpoints, which are many times its size.
-
-    By default it has every entry that could matter to training that continues from it.
-    """
+    """Train a lexicon and save it at ``path``, by default whole. Its checkpoints, which are larger, are not kept."""
     with scratch_folder(pairs.sparkSession, "checkpoints") as checkpoints:
         return store(WordModelTraining(pairs, checkpoints, start).table(epochs, min_probability), path)
 

@@ -8,13 +8,12 @@ from statistics import mean
 import pyarrow.parquet as pq
 import pytest
 
-from pairloom.models.sampled import SampledWordModel
 from pairloom.operators import word_translation
-from pairloom.operators.word_blocks import MIN_START_PROBABILITY
+from pairloom.operators.word_blocks import UNSEEN_PROBABILITY
 from pairloom.operators.word_model import WordModelTraining
 from pairloom.plans import training, training_sql
 from tests import awkward, brute_force
-from tests.support import assert_same_rows, load, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, load, run_sql, write_tables
 
 LEXICON = "source_word string, target_word string, probability double"
 
@@ -42,7 +41,7 @@ def test_training_continues_from_another_model(spark, out_dir):
 
     table = WordModelTraining(training_pairs(spark, texts), out_dir, start).table(epochs=2)
 
-    expected = brute_force.word_model(texts, 2, lambda *cell: max(known.get(cell, 0), MIN_START_PROBABILITY))
+    expected = brute_force.word_model(texts, 2, lambda *cell: known.get(cell, UNSEEN_PROBABILITY))
     assert_same_rows(table, [(*cell, p) for cell, p in expected.items()])
 
 
@@ -60,15 +59,22 @@ def test_a_stopped_run_continues_from_its_last_checkpoint(spark, awkward_dir, ou
     assert_same_rows(resumed, run_sql(training_sql.LOSS_BY_EPOCH, awkward_dir))
 
 
-def test_word_by_word_translation(spark):
+def test_word_by_word_translation_keeps_rare_terms_and_repeats(spark):
     words = [("lung", "폐", 0.6), ("lung", "늑골", 0.4), ("field", "폐", 0.5), ("the", "있다", 0.05), ("the", ".", 0.8)]
     lexicon = spark.createDataFrame([*words, ("5", "5mm", 0.9), ("or", "7개", 0.9), (".", "다", 1.0)], LEXICON)
-    cases = {"The Lung field (5 Ribs).": "폐 (5 Ribs).", "3 or 3": "3 or 3", "the": "", " ": "", None: None}
+    lexicon = lexicon.union(spark.createDataFrame([("sarcoidosis", "유육종증", 0.02)], LEXICON))
+    cases = {"The Lung field (5 Ribs).": "있다 폐 폐 (5 Ribs).", "3 or 3": "3 or 3", " ": "", None: None}
+    cases |= {"sarcoidosis": "유육종증", "left lung and right lung": "left 폐 and right 폐"}
     rows = spark.createDataFrame(list(enumerate(cases)), "pair_id long, input string")
     expected = [(i, *case) for i, case in enumerate(cases.items())]
     assert_same_rows(word_translation.translate_words(rows, lexicon), expected)
 
 
+def assert_whole_model(path):
+    totals = pq.read_table(path).group_by("source_word").aggregate([("probability", "sum")])["probability_sum"]
+    assert len(totals) > 100 and totals.to_numpy() == pytest.approx(1)
+
+
 def quality(answers, references):
     return mean(brute_force.meteor(answers[key], references[key]) for key in references)
 
@@ -87,7 +93,7 @@ def test_the_trained_translator_beats_copying_on_held_out_pairs(spark, sample_di
     [reported] = load(out_dir, "scores")
     scorable = {row["pair_id"]: row["ko"] for row in validation if row["ko"] is not None}
     assert reported["meteor"] == pytest.approx(quality(translated, scorable))
-    assert load(out_dir, "model")
+    assert_whole_model(f"{out_dir}/model.parquet")
 
 
 def test_validation_references_do_not_inform_the_translator(spark, awkward_dir, tmp_path):
@@ -112,7 +118,8 @@ def test_tuning_beats_the_general_model_which_beats_copying(spark, sample_dir, o
     [reported] = load(out_dir, "scores")
     assert reported["bleu_gain"] == pytest.approx(reported["tuned_bleu"] - reported["base_bleu"])
     assert reported["meteor_gain"] == pytest.approx(tuned - base, abs=0.01)
-    assert load(f"{out_dir}/base", "model") and load(f"{out_dir}/tuned", "model")
+    for system in ("base", "tuned"):
+        assert_whole_model(f"{out_dir}/{system}/model.parquet")
 
 
 def test_tuning_learns_new_words_and_senses_and_keeps_the_old_words(spark, tmp_path):
@@ -132,17 +139,3 @@ def test_tuning_learns_new_words_and_senses_and_keeps_the_old_words(spark, tmp_p
     answers = {"base": ["기어 전지 lung vein", "", None], "tuned": ["기어 세포 폐 vein", "", None]}
     expected = [(i, system, sources[i], texts[i]) for system, texts in answers.items() for i in range(3)]
     assert_same_rows(training.adapt_model_to_domain(spark, data_dir), expected)
-
-
-def test_sampled_translations_repeat_for_a_seed_and_note(spark, awkward_dir, tmp_path, out_dir):
-    notes = load(awkward_dir, "clinical_notes")
-    usual = set(rows_of(training.translate_table_sampled(spark, awkward_dir, out_dir)))
-    assert sorted(note_id for note_id, *_ in usual) == sorted({note["note_id"] for note in notes})
-    assert all((text is None) == (translated is None) for _, text, translated in usual)
-
-    fewer = write_tables(tmp_path / "in", clinical_notes=notes[::-2], tech_corpus=load(awkward_dir, "tech_corpus"))
-    assert set(rows_of(training.translate_table_sampled(spark, fewer))) <= usual
-
-    saved = SampledWordModel.of(word_translation.safe_entries(spark.read.parquet(f"{out_dir}/model.parquet")))
-    assert set(rows_of(training.translate_table_sampled(spark, awkward_dir, model=saved))) == usual
-    assert set(rows_of(training.translate_table_sampled(spark, awkward_dir, model=saved, seed=1))) != usual
