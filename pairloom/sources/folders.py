@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +30,13 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, path = _locate(spark, folder)
-        file_system.delete(path, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made, under a name of its own, during this run."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
 
 
 def store(table: DataFrame, path: str, **options: object) -> DataFrame:
@@ -62,9 +68,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    file_system, path = _locate(spark, folder)
-    return file_system.getContentSummary(path).getLength()
+def write_record(spark: SparkSession, location: str, record: object) -> None:
+    """Save a small value as a new JSON file, which appears whole or not at all."""
+    file_system, path = _locate(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(json.dumps(record).encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"{location} could not be made; another writer may have been first.")
+
+
+def read_record(spark: SparkSession, location: str) -> object:
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def stamp(spark: SparkSession, location: str) -> list:
+    """What tells this state of a file or folder from others: its full name, size and time of change."""
+    file_system, path = _locate(spark, location)
+    status = file_system.getFileStatus(path)
+    return [str(status.getPath()), file_system.getContentSummary(path).getLength(), status.getModificationTime()]
 
 
 def _shared_root(spark: SparkSession) -> str:

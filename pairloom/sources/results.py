@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
 from pairloom.operators.latest import latest_rows
-from pairloom.sources.folders import child_names, folder_bytes, is_complete, store
+from pairloom.sources.folders import (
+    child_names,
+    is_complete,
+    read_record,
+    remove_own_folder,
+    scratch_folder,
+    store,
+    write_record,
+)
+
+
+def read_parts(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """The rows of several Parquet folders, or of none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
 
 
 @dataclass(frozen=True)
@@ -37,63 +57,127 @@ class NumberedParts:
 
     def read(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of the given parts. Part 0 stands for the empty start."""
-        paths = [self.path(number) for number in numbers if number]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def size(self, numbers: Sequence[int]) -> int:
-        """The bytes that the given parts take up."""
-        return sum(folder_bytes(self.spark, self.path(number)) for number in numbers if number)
+        return read_parts(self.spark, self.schema, [self.path(number) for number in numbers if number])
 
     def _started(self) -> list[int]:
         return sorted(int(name) for name in child_names(self.spark, self.folder) if name.isdigit())
 
 
+class _Part(NamedTuple):
+    """The rows whose cells lie from ``start`` up to ``stop``, in a folder below the table's ``parts``."""
+
+    start: int
+    stop: int
+    n_rows: int = 0
+    folder: str = ""
+
+
 class LatestTable:
     """A stored table that shows the newest row per key. It expects one writer at a time.
 
-    Rewriting the table for every delivery would make small deliveries cost as much as the whole table. A merge
-    therefore saves only its own rows, and folds them into a new snapshot once the saved changes have grown as large
-    as the last snapshot, or too many. Folders numbered below the newest snapshot are no longer read and may be
-    expired by whoever owns the storage.
+    Keys are hashed into cells, neighbouring ids together, and each part of the table holds a range of cells. A merge
+    rewrites only the parts that its keys fall into, splits those that outgrow ``rows_per_part``, and takes effect with
+    a new list of parts. Reading never shuffles the table.
+
+    Parts that this object wrote are removed one merge after they were superseded, which lets readers of the version
+    before finish. What earlier runs or failed merges left is listed by ``unused_parts`` for the storage's owner.
     """
 
-    MAX_CHANGES = 64
+    CELLS = 1 << 16
+    # Ids mostly rise with arrival, so keeping this many together lets a delivery touch few parts.
+    NEIGHBOURING_IDS = 1 << 10
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str], order: Sequence[str]
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        order: Sequence[str],
+        rows_per_part: int = 1 << 15,
     ):
         self.key, self.order = list(key), list(order)
-        self._snapshots = NumberedParts(spark, f"{folder}/snapshots", schema)
-        self._changes = NumberedParts(spark, f"{folder}/changes", schema)
+        self._spark, self._folder, self._rows_per_part = spark, folder, rows_per_part
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._written: set[str] = set()
 
     def version(self) -> int:
         """The number of merges that have finished."""
-        return max(self._snapshots.last(), self._changes.last())
+        names = child_names(self._spark, f"{self._folder}/versions")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new keys and replace older rows. Deliveries may come in any order, and more than once."""
-        snapshot, changes = self._current_parts()
-        version = max([snapshot, *changes]) + 1
-        if len(changes) < self.MAX_CHANGES and self._changes.size(changes) < self._snapshots.size([snapshot]):
-            self._changes.write(version, latest_rows(delivery, self.key, self.order))
-        else:
-            rows = self._rows(snapshot, changes).unionByName(delivery)
-            self._snapshots.write(version, latest_rows(rows, self.key, self.order))
+        version = self.version()
+        parts = self._parts(version)
+        with scratch_folder(self._spark, "delivery") as scratch:
+            delivery = store(delivery.select(*self._schema.names), scratch)
+            arrivals = self._arrivals(parts, delivery)
+            rewritten = self._rewrite(arrivals, delivery) if arrivals else []
+        current = sorted([*(part for part in parts if part not in arrivals), *rewritten])
+        write_record(self._spark, self._version_path(version + 1), current)
+
+        self._written |= {part.folder for part in rewritten if part.n_rows}
+        for folder in self._written - {part.folder for part in (*parts, *current)}:
+            remove_own_folder(self._spark, self._path(folder))
+            self._written.remove(folder)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; given ``keys``, only those whose key occurs in that table."""
-        snapshot, changes = self._current_parts()
-        rows = self._rows(snapshot, changes)
-        if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi").select(*rows.columns)
-        return latest_rows(rows, self.key, self.order) if changes else rows
-
-    def _current_parts(self) -> tuple[int, list[int]]:
-        snapshot = self._snapshots.last()
-        return snapshot, self._changes.numbers(after=snapshot)
-
-    def _rows(self, snapshot: int, changes: list[int]) -> DataFrame:
-        rows = self._snapshots.read([snapshot])
-        return rows.unionByName(self._changes.read(changes)) if changes else rows
+        """The current rows. Given ``keys``, only those whose key occurs in that table, from only their parts."""
+        parts = self._parts(self.version())
+        if keys is None:
+            return self._rows(parts)
+        filled = [part for part in parts if part.n_rows]
+        rows = self._rows(filled and list(self._arrivals(filled, keys)))
+        return rows.join(keys, self.key, "left_semi").select(*rows.columns)
+
+    def unused_parts(self) -> list[str]:
+        """The folders that neither the current version nor the one before it reads."""
+        spark, version = self._spark, self.version()
+        used = {part.folder for number in (version, max(version - 1, 0)) for part in self._parts(number)}
+        merges = child_names(spark, self._path(""))
+        folders = (f"{merge}/{name}" for merge in merges for name in child_names(spark, self._path(merge)))
+        return [self._path(folder) for folder in folders if "=" in folder and folder not in used]
+
+    def _arrivals(self, parts: Sequence[_Part], rows: DataFrame) -> dict[_Part, int]:
+        """The parts that any of the rows fall into, and how many do."""
+        cells, counts = rows.groupBy(self._cell()).count().toArrow().columns
+        before = np.bincount(cells.to_numpy() + 1, counts.to_numpy(), self.CELLS + 1).cumsum()
+        return {part: count for part in parts if (count := int(before[part.stop] - before[part.start]))}
+
+    def _rewrite(self, arrivals: dict[_Part, int], delivery: DataFrame) -> list[_Part]:
+        ranges = []
+        for part, n_new in arrivals.items():
+            fill = (part.n_rows + n_new) / self._rows_per_part
+            n_pieces = 1 if fill <= 1 else math.ceil(2 * fill)
+            ranges += pairwise(np.unique(np.linspace(part.start, part.stop, n_pieces + 1, dtype=int)).tolist())
+        cells = np.concatenate([np.arange(*bounds) for bounds in ranges])
+        starts = np.concatenate([np.full(stop - start, start) for start, stop in ranges])
+        part_of_cell = F.broadcast(self._spark.createDataFrame(pa.table({"_cell": cells, "cells_from": starts})))
+
+        merge = uuid.uuid4().hex
+        rows = latest_rows(self._rows(list(arrivals)).unionByName(delivery), self.key, self.order)
+        placed = rows.join(part_of_cell, self._cell() == F.col("_cell")).drop("_cell")
+        placed.hint("rebalance", "cells_from").write.parquet(self._path(merge), partitionBy="cells_from")
+        written = read_parts(self._spark, placed.schema, [self._path(merge)])
+        sizes = dict(written.groupBy("cells_from").count().collect())
+        return [_Part(start, stop, sizes.get(start, 0), f"{merge}/cells_from={start}") for start, stop in ranges]
+
+    def _cell(self) -> Column:
+        name = self.key[0]
+        is_id = isinstance(self._schema[name].dataType, IntegralType)
+        return F.pmod(F.xxhash64(F.expr(f"`{name}` div {self.NEIGHBOURING_IDS}") if is_id else name), self.CELLS)
+
+    def _parts(self, version: int) -> list[_Part]:
+        if not version:
+            return [_Part(0, self.CELLS)]
+        return [_Part(*entry) for entry in read_record(self._spark, self._version_path(version))]
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        return read_parts(self._spark, self._schema, [self._path(part.folder) for part in parts if part.n_rows])
+
+    def _path(self, folder: str) -> str:
+        return f"{self._folder}/parts/{folder}"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self._folder}/versions/{version:08d}.json"

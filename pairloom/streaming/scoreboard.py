@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairloom.functions import bleu
 from pairloom.operators import scoring
 from pairloom.operators.alignment import Thesaurus
-from pairloom.operators.latest import OUTPUT_KEY, OUTPUT_ORDER, latest_rows
+from pairloom.operators.latest import OUTPUT_KEY, OUTPUT_ORDER
 from pairloom.operators.scoring import STATISTICS
 from pairloom.sources.folders import scratch_folder, store
 from pairloom.sources.results import LatestTable, NumberedParts
@@ -23,7 +24,7 @@ class Scoreboard:
     """Keeps, under ``folder``, the statistics of each pair's latest row and their totals per system.
 
     A delivery changes the totals by what its keys count for afterwards, less what they counted for before. No text is
-    scored twice, and only stored rows that the delivery touches are compared with it.
+    scored twice, and only the stored parts that the delivery touches are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, thesaurus: Thesaurus | None):
@@ -42,9 +43,8 @@ class Scoreboard:
         statistics = scoring.row_statistics(outputs, self._thesaurus).select(*OUTPUT_KEY, *OUTPUT_ORDER, *STATISTICS)
         with scratch_folder(self._spark, "scored-delivery") as scratch:
             delivery = store(statistics, scratch)
-            before = self._rows.read(keys=delivery.select(*OUTPUT_KEY).distinct())
-            after = latest_rows(before.unionByName(delivery))
-            entries = _signed(self._totals.read([version]), "+").union(_signed(after, "+")).union(_signed(before, "-"))
+            stored = self._rows.read(keys=delivery.select(*OUTPUT_KEY).distinct())
+            entries = self._totals.read([version]).select("system", *STATISTICS).union(_changes(stored, delivery))
             self._totals.write(version + 1, scoring.with_scores(scoring.sum_statistics(entries, ["system"])))
             self._rows.merge(delivery)
 
@@ -54,6 +54,17 @@ class Scoreboard:
         return current.selectExpr("system", "n_scored AS n_pairs", "bleu", "meteor")
 
 
-def _signed(statistics: DataFrame, sign: str) -> DataFrame:
-    signed = (f"cast({sign}{name} AS {kind}) AS {name}" for name, kind in _TOTAL_TYPES.items())
+def _changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """For each key, its newest row as a gain and its stored row, if it has one, as a loss."""
+    rows = stored.withColumn("is_stored", F.lit(True)).unionByName(delivery, allowMissingColumns=True)
+
+    def row(sign: int) -> Column:
+        return F.struct(*STATISTICS, F.lit(sign).alias("sign"))
+
+    both = F.array(F.max_by(row(1), F.struct(*OUTPUT_ORDER)), F.max_by(row(-1), "is_stored"))
+    return _signed(rows.groupBy(*OUTPUT_KEY).agg(both.alias("both")).select("system", F.inline("both")))
+
+
+def _signed(statistics: DataFrame) -> DataFrame:
+    signed = (f"cast(if(sign > 0, {name}, -{name}) AS {kind}) AS {name}" for name, kind in _TOTAL_TYPES.items())
     return statistics.selectExpr("system", *signed)
