@@ -25,6 +25,14 @@ def csv_records(content: Column) -> Column:
     return F.array_remove(find_all(body, f"{_FIELD}(?:,{_FIELD})*+"), "")
 
 
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line."""
+    closed_field = rf'(?:{_QUOTED}|(?!"))[^,]*+'
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    is_closed = text.rlike(rf"\A{closed_field}(?:,{closed_field})*+\z")
+    return F.when(line.contains('"'), ~is_closed).otherwise(starts_inside)
+
+
 def csv_fields(record: Column | str) -> Column:
     """The fields of one record, still quoted; null for a null record."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1)

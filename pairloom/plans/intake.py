@@ -5,6 +5,8 @@ Jobs that parse a delivery keep its records in ``out_dir/records``, the rejected
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from pairloom.operators import corpus
 from pairloom.operators.corpus import MEDICINE, SIDES
 from pairloom.plans.preparation import RAW_COLUMNS, domain_pairs
 from pairloom.sources.csv_files import read_csv, write_csv
-from pairloom.sources.deliveries import check_files, ingest, read_delivery
-from pairloom.sources.folders import new_folder
-from pairloom.sources.splits import VALIDATION, SplitDataset, select_splits, write_splits
+from pairloom.sources.csv_lines import CsvFiles
+from pairloom.sources.deliveries import RAGGED, check_files, ingest, read_delivery
+from pairloom.sources.folders import new_folder, store
+from pairloom.sources.splits import TRAINING_SPLITS, VALIDATION, SplitDataset, write_splits
 from pairloom.sources.tables import read_table, with_types
 
 
@@ -34,6 +37,30 @@ def prepare_domain_corpus_csv(
     return pairs
 
 
+def ingest_large_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files: Mapping[str, str] | None = None,
+    domain: str = MEDICINE,
+) -> DataFrame:
+    """Take in a corpus that came as one CSV file per split, however large, and save its medical pairs as CSV.
+
+    ``files`` names each split's file in the data folder; by default ``train.csv`` and ``validation.csv``. Every file is
+    read by many tasks. Returns the kept and the ragged records with their positions. ``out_dir/files.parquet`` tells
+    which file a ``file_id`` in the quarantine stands for.
+    """
+    out_dir, files = out_dir or new_folder(spark, "large-corpus"), files or {s: f"{s}.csv" for s in TRAINING_SPLITS}
+    delivery = CsvFiles(spark, {split: f"{data_dir}/{name}" for split, name in files.items()})
+    store(delivery.listing(), f"{out_dir}/files.parquet")
+    records = ingest(delivery, RAW_COLUMNS, f"{out_dir}/records")
+    pairs = corpus.to_pairs(corpus.filter_domain(records, domain), "en", "ko", keep=["split", "record_no"])
+    write_splits(pairs, f"{out_dir}/selected", "csv")
+    reasons = spark.read.schema("split string, record_no long, reason string").parquet(f"{out_dir}/records")
+    ragged = reasons.where(F.col("reason") == RAGGED).select("split", "record_no", F.col("reason").alias("status"))
+    return ragged.unionByName(pairs.withColumn("status", F.lit("kept")), allowMissingColumns=True)
+
+
 def normalize_splits(
     spark: SparkSession,
     data_dir: str,
@@ -72,7 +99,7 @@ def replace_validation_split(
     pair_store = SplitDataset(spark, f"{out_dir}/pairs", "split string, input string, output string")
     if not pair_store.is_complete():
         pair_store.write(corpus.fill_missing(domain_pairs(spark, data_dir, domain), None).drop("pair_id"))
-    files = select_splits(read_delivery(spark, data_dir, "corpus_files"), [VALIDATION])
+    files = read_delivery(spark, data_dir, "corpus_files", [VALIDATION])
     pair_store.replace_split(VALIDATION, _delivered_pairs(files, domain, out_dir).drop("file_id"))
     return pair_store.read()
 

@@ -19,19 +19,19 @@ from pairloom.plans.evaluation import read_outputs
 from pairloom.plans.preparation import RAW_COLUMNS, radiology_pairs, raw_corpus
 from pairloom.plans.translation import glossary_translator, read_notes, save_as_csv
 from pairloom.sources import deliveries
-from pairloom.sources.folders import new_folder
+from pairloom.sources.folders import new_folder, store
 from pairloom.sources.splits import select_splits, write_splits
 from pairloom.sources.tables import read_table
 
 
-def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable record of the delivered corpus files, each file read by its own header."""
-    return _usable_records(spark, data_dir, "corpus_files", RAW_COLUMNS)
+def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every usable record of the delivered corpus files. The others are counted in the log and quarantined."""
+    return _usable_records(spark, data_dir, out_dir, "corpus_files", RAW_COLUMNS)
 
 
-def scan_csv_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable record of the delivered pair files, as written, with the split that its file came in."""
-    return _usable_records(spark, data_dir, "pair_files", SIDES)
+def scan_csv_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every usable record of the delivered pair files, with its split. The others are logged and quarantined."""
+    return _usable_records(spark, data_dir, out_dir, "pair_files", SIDES)
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,10 +156,13 @@ def attention_mask(
     return ids.select("pair_id", token_ids.attention_mask("ids", length).alias("attention_mask"))
 
 
-def batch_generate(spark: SparkSession, data_dir: str, translator: Translator | None = None) -> DataFrame:
-    """The raw result of one model call per note: the echoed prompt and the new ids."""
+def batch_generate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, translator: Translator | None = None
+) -> DataFrame:
+    """Save and return the raw result of one model call per note: the echoed prompt and the new ids."""
     notes = read_notes(spark, data_dir).select("note_id", "text").distinct()
-    return (translator or glossary_translator(spark, data_dir)).generate(notes, key="note_id").drop("text")
+    calls = (translator or glossary_translator(spark, data_dir)).generate(notes, key="note_id").drop("text")
+    return store(calls, f"{out_dir or new_folder(spark, 'model-calls')}/calls.parquet")
 
 
 def drop_prompt_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,6 +201,8 @@ def _source_ids(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | Non
     return spread(_pairs(spark, data_dir)).withColumn("ids", ids)
 
 
-def _usable_records(spark: SparkSession, data_dir: str, table: str, columns: tuple[str, ...]) -> DataFrame:
-    records = deliveries.parse_records(deliveries.read_delivery(spark, data_dir, table), columns)
-    return records.where(F.isnull("reason")).select("file_id", "split", "record_no", *columns)
+def _usable_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None, table: str, columns: tuple[str, ...]
+) -> DataFrame:
+    folder = f"{out_dir or new_folder(spark, 'scanned-files')}/records"
+    return deliveries.ingest(deliveries.read_delivery(spark, data_dir, table), columns, folder)

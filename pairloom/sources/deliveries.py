@@ -1,6 +1,7 @@
 """Delivered CSV files, each with its own header and its own faults.
 
-A delivery is a table with one file per row: ``file_id``, ``split`` and the file's text in ``content``.
+A delivery is either files on disk, of any size, or a table with one small file per row: ``file_id``, ``split`` and the
+file's text in ``content``. Both give the same records.
 """
 
 from __future__ import annotations
@@ -8,12 +9,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions.csv_text import csv_fields, csv_records, csv_value
 from pairloom.operators.layout import spread
-from pairloom.sources.folders import WRITE_OPTIONS, exists
+from pairloom.operators.skew import join_salted
+from pairloom.sources.csv_lines import CsvFiles
+from pairloom.sources.folders import WRITE_OPTIONS, child_names, exists, is_file, new_folder, store
+from pairloom.sources.splits import select_splits
 from pairloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -21,34 +25,30 @@ log = logging.getLogger(__name__)
 # Why a whole file is rejected, and why a single record is.
 EMPTY, MISSING_COLUMN = "empty", "missing_column"
 RAGGED = "ragged"
+_INCOMPLETE = "incomplete"
 
+Delivery = DataFrame | CsvFiles
 
-def read_delivery(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A delivery from the files ``NAME/SPLIT/*.csv`` of a data folder, or else from its table of that name.
 
-    Files are loaded whole, so this suits many files of modest size. Their ``file_id`` is a hash of their path.
-    """
-    if not exists(spark, f"{data_dir}/{name}"):
-        return read_table(spark, data_dir, name, required=["file_id", "split", "content"])
-    return spark.read.text(f"{data_dir}/{name}/*", wholetext=True, pathGlobFilter="*.csv").select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        "_metadata.file_name",
-        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("split"),
-        F.col("value").alias("content"),
-    )
+def read_delivery(spark: SparkSession, data_dir: str, name: str, splits: Sequence[str] | None = None) -> Delivery:
+    """The given splits, or all, of the files ``NAME/SPLIT/*.csv`` of a data folder, or else of its table ``NAME``."""
+    folder = f"{data_dir}/{name}"
+    if not exists(spark, folder):
+        files = read_table(spark, data_dir, name, required=["file_id", "split", "content"])
+        return select_splits(files, splits) if splits else files
+    paths = {split: f"{folder}/{split}" for split in child_names(spark, folder) if not splits or split in splits}
+    return CsvFiles(spark, {split: path for split, path in paths.items() if not is_file(spark, path)}, "*.csv")
 
 
-def parse_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_records(files: Delivery, columns: Sequence[str]) -> DataFrame:
     """One row per record, with the named columns found by each file's own header.
 
     ``record_no`` counts from 1 after the header. ``reason`` is null for a usable record; any other keeps its raw text
     in ``rejected_text`` instead of values. A rejected file also gets a row for its header, as record 0.
     """
-    records = _with_header(files, columns).select(
-        "file_id", "split", "width", "places", "fault", F.posexplode_outer("records").alias("record_no", "record")
-    )
     checked = (
-        records.where("record_no > 0 OR fault IS NOT NULL")
+        _records(files, columns)
+        .where("record_no > 0 OR fault IS NOT NULL")
         .withColumn("fields", csv_fields("record"))
         .withColumn("reason", F.coalesce("fault", F.when(F.size("fields") != F.col("width"), RAGGED)))
     )
@@ -64,7 +64,7 @@ def parse_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     return raw.withColumns({name: csv_value(F.col(name)) for name in columns})
 
 
-def ingest(files: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
+def ingest(files: Delivery, columns: Sequence[str], folder: str) -> DataFrame:
     """Parse a delivery once, quarantine and report what is rejected, and return the usable records.
 
     The records are saved in ``folder``, under ``status=accepted`` and, with their reasons, under ``status=rejected``.
@@ -88,45 +88,63 @@ def ingest(files: DataFrame, columns: Sequence[str], folder: str) -> DataFrame:
         "Accepted %(accepted)d records; rejected %(files)d files and %(ragged)d ragged records. See %(folder)s.",
         {**counts.get, "folder": folder},
     )
-    stored = files.sparkSession.read.schema(records.withColumn("status", reason).schema).parquet(folder)
+    stored = records.sparkSession.read.schema(records.withColumn("status", reason).schema).parquet(folder)
     return stored.where("status = 'accepted'").select("file_id", "split", "record_no", *columns)
 
 
-def check_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def check_files(files: Delivery, columns: Sequence[str]) -> DataFrame:
     """One row per file: its status, the columns that it lacks, and its numbers of records and of faulty records."""
 
-    def faults(fields):
+    def fault_of(fields: Column) -> Column:
         is_incomplete = F.exists("places", lambda place: F.get(fields, place).isin("", '""'))
-        return F.when(F.size(fields) != F.col("width"), RAGGED).when(F.isnull("fault") & is_incomplete, "incomplete")
-
-    def count(fault: str):
-        return F.size(F.filter("record_faults", lambda found: found == fault)).cast("long")
-
-    body = F.transform(F.slice("records", 2, F.size("records")), lambda record: csv_fields(record))
-    counted = (
-        _with_header(files, columns)
-        .withColumn("record_faults", F.transform(body, faults))
-        .withColumns({"n_ragged": count(RAGGED), "n_incomplete": count("incomplete")})
-    )
+        return F.when(F.size(fields) != F.col("width"), RAGGED).when(F.isnull("fault") & is_incomplete, _INCOMPLETE)
+
+    def count_in_row(fault: str) -> Column:
+        return F.size(F.filter("record_faults", lambda found: found == fault))
+
+    if isinstance(files, CsvFiles):
+        is_body = F.col("record_no") > 0
+        records = _records(files, columns).withColumn("fields", csv_fields(F.when(is_body, F.col("record"))))
+        counts = (F.count_if(F.col("found") == fault).alias(f"n_{fault}") for fault in (RAGGED, _INCOMPLETE))
+        by_file = records.withColumn("found", fault_of(F.col("fields"))).groupBy("file_id", "fault", "missing_columns")
+        counted = by_file.agg(F.count_if(is_body).alias("n_records"), *counts)
+    else:
+        body = F.transform(F.slice("records", 2, F.size("records")), lambda record: csv_fields(record))
+        counts = {f"n_{fault}": count_in_row(fault) for fault in (RAGGED, _INCOMPLETE)}
+        checked = _with_records(files, columns).withColumn("record_faults", F.transform(body, fault_of))
+        counted = checked.withColumns({"n_records": F.size("record_faults"), **counts})
     return counted.select(
         "file_id",
         F.coalesce("fault", F.when(F.col("n_ragged") > 0, RAGGED), F.lit("ok")).alias("status"),
         "missing_columns",
-        F.size("record_faults").cast("long").alias("n_records"),
-        "n_ragged",
-        "n_incomplete",
+        *(F.col(name).cast("long") for name in ("n_records", "n_ragged", "n_incomplete")),
     )
 
 
-def _with_header(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each file's records, its number of columns, the places of the wanted ones, and what rejects the file."""
+def _records(files: Delivery, columns: Sequence[str]) -> DataFrame:
+    """Each raw ``record`` with its number and what its file's header says. An empty file has one row without any."""
+    if not isinstance(files, CsvFiles):
+        exploded = _with_records(files, columns).select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        return exploded.drop("content", "records")
+    records = store(files.records(), new_folder(files.spark, "csv-records"))
+    first_records = files.listing().drop("path").join(records.where("record_no = 0"), "file_id", "left")
+    headers = _with_header(first_records, F.col("record"), columns)
+    body = join_salted(records.where("record_no > 0"), headers.drop("record_no", "record"), "file_id")
+    return body.unionByName(headers)
+
+
+def _with_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cut = spread(files).withColumn("records", csv_records(F.col("content")))
+    return _with_header(cut, F.get("records", 0), columns)
+
+
+def _with_header(files: DataFrame, first_record: Column, columns: Sequence[str]) -> DataFrame:
+    """Add each file's number of columns, the places of the wanted ones, and what rejects the file."""
     wanted = F.array(*map(F.lit, columns))
-    header = F.transform(csv_fields(F.get("records", 0)), csv_value)
-    fault = F.when(F.size("records") == 0, EMPTY).when(F.size("missing_columns") > 0, MISSING_COLUMN)
+    header = F.transform(csv_fields(first_record), csv_value)
+    fault = F.when(first_record.isNull(), EMPTY).when(F.size("missing_columns") > 0, MISSING_COLUMN)
     return (
-        spread(files)
-        .withColumn("records", csv_records(F.col("content")))
-        .withColumn("header", F.coalesce(header, F.array()))
+        files.withColumn("header", F.coalesce(header, F.array()))
         .withColumns(
             {
                 "width": F.size("header"),

@@ -8,11 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from pairloom.plans import intake
 from pairloom.sources import deliveries, folders
 from pairloom.sources.csv_files import read_csv, write_csv
 from pairloom.sources.results import LatestTable
 from pairloom.sources.splits import read_csv_splits, write_splits
 from pairloom.sources.tables import MissingColumnError, read_table
+from pairloom.streaming.arrivals import default_settings
 from tests import awkward
 from tests.support import assert_same_rows, csv_rows, load, rows_of
 
@@ -100,6 +102,35 @@ def test_folders_of_files_are_a_delivery(spark, tmp_path):
     assert rows_of(rejected.select("record_no", "reason", "rejected_text")) == [(2, "ragged", "ragged")]
 
 
+def test_files_read_in_many_blocks_give_what_their_contents_give(spark, awkward_dir, tmp_path):
+    # CSV made up for the test: fields that span many blocks and look like records, stray quotes, and no bytes at all.
+    long_fields = [["domain", "en", "ko"], ["의학", 'a,"b",c\r\n\n' * 200, "x\n" * 900], *[["의학", "\n", '"']] * 200]
+    contents = [file["content"] for file in load(awkward_dir, "corpus_files")]
+    contents += [awkward.csv_text(long_fields), "en,ko,domain\n" + 'a 5" cyst,"b\n"c"d,e\r\n\r\nshort\n' * 99, ""]
+    (tmp_path / "corpus_files/train").mkdir(parents=True)
+    for number, content in enumerate(contents):
+        (tmp_path / f"corpus_files/train/{number}.csv").write_bytes(content.encode())
+    on_disk, columns = deliveries.read_delivery(spark, str(tmp_path), "corpus_files"), ["domain", "en", "ko"]
+    rows = [(file_id, split, contents[int(Path(path).stem)]) for file_id, split, path in on_disk.listing().collect()]
+    in_rows = spark.createDataFrame(rows, "file_id long, split string, content string")
+
+    assert len(rows) == len(contents)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}):
+        for read in (deliveries.parse_records, deliveries.check_files):
+            assert_same_rows(read(on_disk, columns), read(in_rows, columns))
+
+
+def test_a_corpus_of_one_file_per_split(spark, tmp_path, out_dir, caplog):
+    (tmp_path / "train.csv").write_text('ko,en,domain\n폐,"lung,\nNA",의학\n축,shaft,기계\n늑골,rib\n"",x,기초의학', "utf-8")
+    (tmp_path / "validation.csv").write_text("en,ko\nlung,폐\n", "utf-8")
+
+    records = intake.ingest_large_corpus(spark, str(tmp_path), out_dir)
+
+    kept = [("train", 1, "kept", "lung,\nNA", "폐"), ("train", 4, "kept", "x", None)]
+    assert_same_rows(records, [*kept, ("train", 3, "ragged", None, None)])
+    assert "rejected 1 files and 1 ragged records" in caplog.text and len(csv_rows(f"{out_dir}/selected")) == 2
+
+
 class TestLatestTable:
     SCHEMA = "key int, time int, value string"
     DELIVERIES = [
@@ -121,14 +152,26 @@ class TestLatestTable:
             self.table(spark, out_dir).merge(spark.createDataFrame(self.DELIVERIES[index], self.SCHEMA))
         assert_same_rows(self.table(spark, out_dir).read(), self.expected())
 
-    def test_small_deliveries_are_folded_in_only_now_and_then(self, spark, out_dir):
-        table = self.table(spark, out_dir)
-        table.MAX_CHANGES = 1
-        for delivery in self.DELIVERIES:
-            table.merge(spark.createDataFrame(delivery, self.SCHEMA))
-        parts = sorted(f"{path.parent.name}/{int(path.name)}" for path in Path(out_dir).glob("*/*"))
-        assert parts == ["changes/2", "snapshots/1", "snapshots/3"]
-        assert_same_rows(table.read(), self.expected())
+    def test_a_small_delivery_touches_only_its_parts_and_superseded_ones_expire(self, spark, out_dir):
+        def rows(keys, time):
+            return keys.selectExpr("int(id) AS key", f"{time} AS time", "'v' AS value")
+
+        def files():
+            return set(Path(out_dir).rglob("part-*.parquet"))
+
+        table = LatestTable(spark, out_dir, self.SCHEMA, ["key"], ["time"], rows_per_part=10_000)
+        table.merge(rows(spark.range(100_000), 1))
+        first_files, few = files(), spark.range(5000, 5010)
+        assert len(first_files) >= 15 and len(table.read(keys=rows(few, 2)).inputFiles()) == 1
+
+        table.merge(rows(few, 2))
+        assert len(files() - first_files) == 1 and first_files <= files()
+        table.merge(rows(few, 3))
+        assert len(first_files - files()) == 1 and table.unused_parts() == []
+
+        self.table(spark, out_dir).merge(rows(few, 4))
+        assert len(table.unused_parts()) == 1
+        assert_same_rows(table.read().groupBy("time").count(), [(1, 99_990), (4, 10)])
 
     def test_a_failed_merge_leaves_the_table_as_it_was(self, spark, out_dir):
         table = self.table(spark, out_dir)
@@ -136,7 +179,7 @@ class TestLatestTable:
         table.merge(first)
         with pytest.raises(Exception, match="disk full"):
             table.merge(others[0].withColumn("value", F.raise_error("disk full").cast("string")))
-        Path(out_dir, "snapshots/00000002").mkdir(exist_ok=True)
+        Path(out_dir, "versions/00000002.json.unfinished.draft").touch()
 
         assert_same_rows(table.read(), self.DELIVERIES[0])
         for delivery in others:
