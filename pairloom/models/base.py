@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -24,13 +24,17 @@ class GenerationSettings:
 
 @dataclass(frozen=True)
 class PromptBatch:
-    """The encoded prompts for one call of a model, with a seed for each."""
+    """The encoded prompts for one call of a model, with a seed for each.
+
+    ``terms`` holds, for each prompt, the preferred rendering of at least every glossary term in its text.
+    """
 
     prompts: Sequence[Sequence[int]]
     seeds: Sequence[int]
     settings: GenerationSettings
     vocabulary: Vocabulary
     wording: TranslationPrompt
+    terms: Sequence[Mapping[str, str]] = ()
 
     def source_texts(self) -> list[str]:
         """The text that each prompt asks to have translated, read back from its system turn."""

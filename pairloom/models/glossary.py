@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 from pairloom.models.base import PromptBatch
-from pairloom.models.word_table import WordTable
 
 _WORD = re.compile("[A-Za-z]+")
 
@@ -17,14 +15,9 @@ _WORD = re.compile("[A-Za-z]+")
 class GlossaryModel:
     """Copies the source text, replacing each word that the glossary lists by its preferred Korean rendering."""
 
-    renderings: WordTable
+    def generate(self, batch: PromptBatch) -> list[list[int]]:
+        return batch.completed_with(list(map(_with_terms_replaced, batch.source_texts(), batch.terms)))
 
-    @classmethod
-    def of(cls, glossary: DataFrame) -> GlossaryModel:
-        return cls(WordTable.of(glossary.select("term", "korean")))
 
-    def generate(self, batch: PromptBatch) -> list[list[int]]:
-        sources = batch.source_texts()
-        korean = self.renderings.covering({word.lower() for source in sources for word in _WORD.findall(source)})
-        answers = [_WORD.sub(lambda word: korean.get(word[0].lower(), word[0]), source) for source in sources]
-        return batch.completed_with(answers)
+def _with_terms_replaced(source: str, korean: Mapping[str, str]) -> str:
+    return _WORD.sub(lambda word: korean.get(word[0].lower(), word[0]), source)

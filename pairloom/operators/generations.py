@@ -46,10 +46,13 @@ def answer_text(new_ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def latest_translations(calls: DataFrame, vocabulary: Vocabulary, key: Sequence[str] = CALL_KEY) -> DataFrame:
-    """The decoded answer of the latest successful call per key. Prompts are not shuffled, nor losers decoded."""
-    answers = with_answers(calls.where(F.isnotnull("token_ids")), vocabulary).select(*key, *CALL_ORDER, "new_ids")
-    return latest_rows(answers, key, CALL_ORDER).select(
-        *key, "generation_id", "finished_at", answer_text("new_ids", vocabulary).alias("translated")
+    """The decoded answer and stop reason of the latest successful call per key.
+
+    Prompts are not shuffled, and the calls that lose are not decoded.
+    """
+    answers = with_answers(calls.where(F.isnotnull("token_ids")), vocabulary)
+    return latest_rows(answers.select(*key, *CALL_ORDER, "stop_reason", "new_ids"), key, CALL_ORDER).select(
+        *key, "generation_id", "finished_at", "stop_reason", answer_text("new_ids", vocabulary).alias("translated")
     )
 
 

@@ -4,28 +4,28 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.operators.layout import stored_bytes
 from pairloom.operators.translation import Translator
-from pairloom.sources.folders import child_names, scratch_folder
+from pairloom.sources.folders import child_names, scratch_folder, store
 from pairloom.sources.results import NumberedParts
 from pairloom.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
 
 MIN_INSTALMENTS = 3
-INSTALMENT_BYTES_PER_CORE = 64 << 20
 
 
 @dataclass(frozen=True)
 class ResumableRun:
     """Translates the distinct keys of ``rows`` in instalments, saving each under ``folder`` as soon as it is done.
 
-    A stop loses at most the instalment in progress. Unless their number is given, it grows with the input.
+    A stop loses at most the instalment in progress. There are at least ``instalments``, and enough that each is one
+    wave of tasks: the translator's ``rows_per_task`` for every core.
     """
 
     rows: DataFrame
@@ -33,7 +33,8 @@ class ResumableRun:
     folder: str
     key: str
     text: str = "text"
-    instalments: int | None = None
+    keep: Sequence[str] = ()
+    instalments: int = MIN_INSTALMENTS
 
     def advance(self, max_instalments: int | None = None) -> bool:
         """Translate what is not saved yet, stopping after ``max_instalments``. Returns whether nothing is left.
@@ -44,12 +45,15 @@ class ResumableRun:
         spark, parts = self.rows.sparkSession, self._parts()
         pending = (
             require_columns(self.rows, [self.key, self.text], "The table to translate")
-            .select(self.key, self.text)
+            .select(self.key, *self.keep, self.text)
             .dropDuplicates([self.key])
             .join(self.saved(), self.key, "left_anti")
         )
-        with scratch_folder(spark, "pending-translations") as queue:
-            dealt = pending.withColumn("instalment", F.pmod(F.xxhash64(self.key), self._instalments()))
+        with scratch_folder(spark, "pending-translations") as scratch:
+            pending, queue = store(pending, f"{scratch}/pending"), f"{scratch}/queue"
+            wave = spark.sparkContext.defaultParallelism * self.translator.rows_per_task
+            n_instalments = max(self.instalments, math.ceil(pending.count() / wave))
+            dealt = pending.withColumn("instalment", F.pmod(F.xxhash64(self.key), n_instalments))
             # Otherwise every task would write a sliver of every instalment.
             dealt.hint("rebalance", "instalment").write.parquet(queue, partitionBy="instalment")
             waiting = [name for name in child_names(spark, queue) if name.startswith("instalment=")]
@@ -57,20 +61,15 @@ class ResumableRun:
             for number, name in enumerate(due, start=parts.last() + 1):
                 instalment = spark.read.schema(pending.schema).parquet(f"{queue}/{name}")
                 translated = self.translator.translate(instalment, self.text, self.key)
-                parts.write(number, translated.select(self.key, "translated"))
+                parts.write(number, translated.select(self.key, *self.keep, "translated"))
         log.info("Saved %d of %d open instalments under %s.", len(due), len(waiting), self.folder)
         return len(due) == len(waiting)
 
     def saved(self) -> DataFrame:
-        """The translations saved so far: the key and ``translated``."""
+        """The translations saved so far: the key, the columns in ``keep`` and ``translated``."""
         parts = self._parts()
         return parts.read(parts.numbers())
 
-    def _instalments(self) -> int:
-        per_instalment = self.rows.sparkSession.sparkContext.defaultParallelism * INSTALMENT_BYTES_PER_CORE
-        by_size = math.ceil((stored_bytes(self.rows) or 0) / per_instalment)
-        return self.instalments or max(MIN_INSTALMENTS, by_size)
-
     def _parts(self) -> NumberedParts:
-        schema = self.rows.select(self.key, F.lit(None).cast("string").alias("translated")).schema
+        schema = self.rows.select(self.key, *self.keep, F.lit(None).cast("string").alias("translated")).schema
         return NumberedParts(self.rows.sparkSession, self.folder, schema)

@@ -53,6 +53,19 @@ def with_commentary(outputs: DataFrame, markers: Sequence[str] = COMMENTARY_MARK
     )
 
 
+def with_release_faults(notes: DataFrame) -> DataFrame:
+    """Add the ``reasons`` to hold a translation back, given also its ``stop_reason`` and ``has_invented``."""
+    faults = {
+        "cut_off": F.col("stop_reason").isin("length", "incomplete"),
+        "no_korean": ~wording.has_korean("translated"),
+        "commentary": wording.has_commentary("translated"),
+        "quantity_drift": quantities.quantities("input") != quantities.quantities("translated"),
+        "invented_term": F.col("has_invented"),
+    }
+    found = F.array_compact(F.array(*(F.when(applies, name) for name, applies in faults.items())))
+    return notes.withColumn("reasons", F.when(F.isnull("stop_reason"), F.lit(["missing"])).otherwise(found))
+
+
 def commentary_cost(outputs: DataFrame, markers: Sequence[str] = COMMENTARY_MARKERS) -> DataFrame:
     """Per system, the share of answers with notes, and BLEU with and without those notes.
 

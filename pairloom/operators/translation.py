@@ -5,8 +5,9 @@ Model calls cost far more than anything else here. Save what these functions ret
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, is_dataclass
 from functools import cached_property
 from itertools import takewhile
 
@@ -20,10 +21,15 @@ from pairloom.functions.prompts import TranslationPrompt, chat_messages
 from pairloom.functions.text import join_in_order, sentences, strip_whitespace
 from pairloom.models.base import GenerationSettings, Model, PromptBatch
 from pairloom.models.vocabulary import Vocabulary, default_vocabulary
-from pairloom.operators.layout import spread
+from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, collect_if_small
+from pairloom.operators.terminology import with_own_terms
 from pairloom.shipping import broadcast_object
+from pairloom.sources.folders import store
 from pairloom.sources.tables import require_columns
 
+MAX_TASKS = 1 << 17
+
+_OWN_TERMS = "_own_terms"
 _RAW_CALL = pa.struct([("prompt_len", pa.int32()), ("token_ids", pa.list_(pa.int64()))])
 
 # Turns a model's completions of a batch into one value per row.
@@ -35,8 +41,12 @@ class Translator:
     """A model together with everything needed to prompt it.
 
     Each row's seed derives from ``seed``, the row's key and its text, so a retried task draws the same answers.
-    ``batch_size`` is the number of prompts per model call. ``tasks`` is the number of tasks that share the rows; for
-    a slow model choose enough that one takes minutes, since a lost executor repeats its running tasks.
+    ``batch_size`` is the number of prompts per model call. The rows that need the model are counted and dealt out to
+    all cores, at most ``rows_per_task`` to a task, unless ``tasks`` fixes the number. A task should take minutes, since
+    a lost executor repeats its running tasks.
+
+    Each prompt comes with its entries of the ``glossary``. They are broadcast if the whole of it is within
+    ``broadcast_limit``, and otherwise joined to the rows.
     """
 
     model: Model
@@ -45,7 +55,10 @@ class Translator:
     settings: GenerationSettings = GenerationSettings()
     seed: int = 42
     batch_size: int = 64
+    rows_per_task: int = 256
     tasks: int | None = None
+    glossary: DataFrame | None = None
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES
 
     def translate(self, rows: DataFrame, text: str = "text", key: str | None = None) -> DataFrame:
         """Add the model's answer for each row's text as ``translated``, replacing a column of that name.
@@ -53,24 +66,25 @@ class Translator:
         Rows with a null text do not reach the model and get a null.
         """
         answer = self._ask(text, key, _answer_texts, pa.string())
-        return self._placed(rows, text).withColumn("translated", strip_whitespace(answer))
+        return self._placed(rows, text).withColumn("translated", strip_whitespace(answer)).drop(_OWN_TERMS)
 
     def generate(self, rows: DataFrame, text: str = "text", key: str | None = None) -> DataFrame:
         """Like ``translate``, but add the raw call instead, as ``prompt_len`` and ``token_ids``."""
         called = self._placed(rows, text).withColumn("raw_call", self._ask(text, key, _raw_calls, _RAW_CALL))
-        return called.select("*", "raw_call.*").drop("raw_call")
+        return called.select("*", "raw_call.*").drop("raw_call", _OWN_TERMS)
 
-    def translate_by_sentence(self, rows: DataFrame, key: str, text: str = "text") -> DataFrame:
+    def translate_by_sentence(self, rows: DataFrame, key: str, path: str, text: str = "text") -> DataFrame:
         """Translate each sentence on its own and rejoin the answers: key, ``n_sentences``, ``translated``.
 
-        ``key`` must be unique, so that no more is ever gathered in one place than the sentences of a single text.
+        The answers are saved at ``path`` before they are regrouped. ``key`` must be unique, so that no more is ever
+        gathered in one place than the sentences of a single text.
         """
         pieces = rows.select(
             key, F.isnotnull(text).alias("has_text"), F.posexplode_outer(sentences(text)).alias("place", "sentence")
         )
         joined = join_in_order(F.nullif("translated", F.lit("")), "place", separator=" ")
         return (
-            self.translate(pieces, "sentence", key)
+            store(self.translate(pieces, "sentence", key), path)
             .groupBy(key)
             .agg(
                 F.count("sentence").cast("int").alias("n_sentences"),
@@ -78,13 +92,32 @@ class Translator:
             )
         )
 
+    @property
+    def description(self) -> str:
+        """What decides the answers. A model is known by its fields if it is a dataclass, and otherwise by its class."""
+        model = self.model if is_dataclass(self.model) else type(self.model)
+        return repr([model, self.vocabulary.fingerprint, self.wording, self.settings, self.seed])
+
     @cached_property
     def _shared_model(self) -> Broadcast:
         return broadcast_object(self.model)
 
+    @cached_property
+    def _shared_terms(self) -> Broadcast | None:
+        """The whole glossary as a dictionary on every executor, or None if it is too large for that."""
+        if self.glossary is None:
+            return broadcast_object({})
+        entries = collect_if_small(self.glossary.select("term", "korean"), self.broadcast_limit)
+        return None if entries is None else broadcast_object(dict(zip(*entries.to_pydict().values())))
+
     def _placed(self, rows: DataFrame, text: str) -> DataFrame:
         require_columns(rows, [text], "The table to translate")
-        return rows.repartition(self.tasks) if self.tasks else spread(rows)
+        prompted = rows if self._shared_terms else with_own_terms(rows, self.glossary, text, _OWN_TERMS)
+        return prompted.repartition(self.tasks or self._n_tasks(rows.where(F.isnotnull(text))))
+
+    def _n_tasks(self, rows: DataFrame) -> int:
+        n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        return min(max(math.ceil(n_rows / self.rows_per_task), min(cores, n_rows), 1), MAX_TASKS)
 
     def _ask(self, text: str, key: str | None, read: Reader, result_type: pa.DataType) -> Column:
         """A column that prompts the model for each row.
@@ -92,31 +125,32 @@ class Translator:
         Encoding, generating and reading share one Python step. A task then has a single worker, which keeps its loaded
         model for the next task. Equal requests that meet in a batch of rows are sent only once.
         """
-        model, vocabulary = self._shared_model, self.vocabulary.broadcast()
+        model, vocabulary, all_terms = self._shared_model, self.vocabulary.broadcast(), self._shared_terms
         settings, wording, batch_size = self.settings, self.wording, self.batch_size
 
-        def call(chats: Sequence[list[dict]], seeds: Sequence[int]) -> list:
-            batch = PromptBatch(vocabulary.value.encode_chats(chats), seeds, settings, vocabulary.value, wording)
+        def call(chats: Sequence[list[dict]], seeds: Sequence[int], terms: Sequence[Mapping[str, str]]) -> list:
+            batch = PromptBatch(vocabulary.value.encode_chats(chats), seeds, settings, vocabulary.value, wording, terms)
             completions = model.value.generate(batch)
             if len(completions) != len(chats):
                 raise ValueError(f"The model gave {len(completions)} answers to {len(chats)} prompts.")
             return read(batch, completions)
 
         @F.arrow_udf(from_arrow_type(result_type))
-        def ask_model(chats: pa.Array, seeds: pa.Array) -> pa.Array:
-            chats = chats.to_pylist()
-            requests = [(seed, str(chat)) for seed, chat in zip(seeds.to_pylist(), chats)]
-            chat_of = {request: chat for request, chat in zip(requests, chats) if chat is not None}
-            distinct, results = list(chat_of), {}
+        def ask_model(chats: pa.Array, seeds: pa.Array, own_terms: pa.Array) -> pa.Array:
+            terms = (all_terms.value if all_terms else dict(own or ()) for own in own_terms.to_pylist())
+            rows = list(zip(chats.to_pylist(), seeds.to_pylist(), terms))
+            requests = [(seed, str(chat)) for chat, seed, _ in rows]
+            row_of = {request: row for request, row in zip(requests, rows) if row[0] is not None}
+            distinct, results = list(row_of), {}
             for start in range(0, len(distinct), batch_size):
                 due = distinct[start : start + batch_size]
-                results.update(zip(due, call([chat_of[request] for request in due], [seed for seed, _ in due])))
+                results.update(zip(due, call(*zip(*map(row_of.get, due)))))
             return pa.array([results.get(request) for request in requests], result_type)
 
         chat = F.when(F.isnotnull(text), chat_messages(text, wording))
         seed = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), key or text, text), 1)
         # This keeps the optimiser from copying the call into a filter and so paying for it twice.
-        return ask_model.asNondeterministic()(chat, seed)
+        return ask_model.asNondeterministic()(chat, seed, F.lit(None).cast("string") if all_terms else _OWN_TERMS)
 
 
 def _raw_calls(batch: PromptBatch, completions: Sequence[Sequence[int]]) -> list[tuple]:

@@ -11,23 +11,28 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairloom.models.base import GenerationSettings, Model
 from pairloom.models.glossary import GlossaryModel
 from pairloom.models.vocabulary import Vocabulary, default_vocabulary
-from pairloom.operators import generations
+from pairloom.operators import generations, review, terminology
 from pairloom.operators.latest import OUTPUT_KEY, OUTPUT_ORDER, attach_latest
-from pairloom.operators.resumable import ResumableRun
+from pairloom.operators.layout import spread
+from pairloom.operators.resumable import MIN_INSTALMENTS, ResumableRun
 from pairloom.operators.translation import Translator
 from pairloom.sources.csv_files import read_csv, write_csv
-from pairloom.sources.folders import new_folder, store
+from pairloom.sources.folders import new_folder, scratch_folder, store
 from pairloom.sources.results import LatestTable
 from pairloom.sources.tables import read_table, with_types
 
 TUNED = "tuned"
+# The stand-in answers thousands of prompts a second, where a language model takes seconds for one.
+STAND_IN_ROWS_PER_TASK = 100_000
 
 
-def glossary_translator(spark: SparkSession, data_dir: str) -> Translator:
+def glossary_translator(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | None = None) -> Translator:
     """The stand-in translator, made from the data folder's glossary."""
-    return Translator(GlossaryModel.of(read_table(spark, data_dir, "glossary")))
+    glossary, vocabulary = read_table(spark, data_dir, "glossary"), vocabulary or default_vocabulary()
+    return Translator(GlossaryModel(), vocabulary, rows_per_task=STAND_IN_ROWS_PER_TASK, glossary=glossary)
 
 
 def read_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +60,28 @@ def translate_table(
     return save_as_csv(translated, f"{out_dir or new_folder(spark, 'translated-table')}/translated.csv")
 
 
-def translate_long_notes(spark: SparkSession, data_dir: str, translator: Translator | None = None) -> DataFrame:
+def translate_table_sampled(
+    spark: SparkSession,
+    data_dir: str,
+    model: Model,
+    vocabulary: Vocabulary,
+    out_dir: str | None = None,
+    settings: GenerationSettings = GenerationSettings(),
+    seed: int = 42,
+) -> DataFrame:
+    """Translate each note with your language model, so that the same seed and note draw the same answer."""
+    notes = read_notes(spark, data_dir).select("note_id", "text").distinct()
+    translated = Translator(model, vocabulary, settings=settings, seed=seed).translate(notes, key="note_id")
+    return store(translated, f"{out_dir or new_folder(spark, 'sampled-translations')}/translations.parquet")
+
+
+def translate_long_notes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, translator: Translator | None = None
+) -> DataFrame:
     """Translate each note one sentence per prompt, so that the limit on new tokens does not cut long notes short."""
     notes = read_notes(spark, data_dir).select("note_id", "text").distinct()
-    return (translator or glossary_translator(spark, data_dir)).translate_by_sentence(notes, key="note_id")
+    path = f"{out_dir or new_folder(spark, 'long-notes')}/sentences.parquet"
+    return (translator or glossary_translator(spark, data_dir)).translate_by_sentence(notes, "note_id", path)
 
 
 def resume_translation(
@@ -66,7 +89,7 @@ def resume_translation(
     data_dir: str,
     out_dir: str | None = None,
     translator: Translator | None = None,
-    instalments: int | None = None,
+    instalments: int = MIN_INSTALMENTS,
     stop_after: int = 1,
 ) -> DataFrame:
     """Translate the notes in two runs: one that stops after ``stop_after`` instalments, and one that finishes the rest.
@@ -144,13 +167,40 @@ def assemble_translated_notes(
     system: str = TUNED,
 ) -> DataFrame:
     """Give each note the decoded answer of a system's latest successful call on it, and save the table as CSV."""
-    calls = read_table(spark, data_dir, "generations").where(F.col("system") == system)
-    answers = generations.latest_translations(calls, vocabulary or default_vocabulary(), key=["note_id"])
-    notes = read_notes(spark, data_dir).select("note_id", "category", "text").dropDuplicates(["note_id"])
-    assembled = notes.join(answers.drop("finished_at"), "note_id", "left")
+    assembled = _notes_with_answers(spark, data_dir, vocabulary, system).drop("stop_reason")
     return save_as_csv(assembled, f"{out_dir or new_folder(spark, 'translated-notes')}/translated_notes.csv")
 
 
+def release_translated_notes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    vocabulary: Vocabulary | None = None,
+    system: str = TUNED,
+) -> DataFrame:
+    """Check each note's latest translation against the rules, release those that pass and hold back the rest.
+
+    A note is held if its translation is missing, was cut off, has no Korean, adds commentary, changes a quantity or
+    states a term that the note does not. ``released.csv`` has the released notes with their translations.
+    ``held.csv`` has the others with their reasons, ready for ``translate_table``.
+    """
+    out_dir = out_dir or new_folder(spark, "released-notes")
+    glossary, stems = read_table(spark, data_dir, "glossary"), read_table(spark, data_dir, "word_stems")
+    with scratch_folder(spark, "answered-notes") as scratch:
+        notes = store(_notes_with_answers(spark, data_dir, vocabulary, system), scratch)
+        notes = spread(notes.withColumnRenamed("text", "input"))
+        inventions = terminology.invented_terms(notes, glossary, stems, key="note_id")
+        checked = review.with_release_faults(notes.join(inventions, "note_id")).withColumnRenamed("input", "text")
+        status = F.when(F.size("reasons") == 0, "released").otherwise("held")
+        checked = store(checked.withColumn("status", status), f"{out_dir}/checks.parquet")
+
+    saved_with = {"released": F.col("translated"), "held": F.array_join("reasons", " ").alias("reasons")}
+    for name, last_column in saved_with.items():
+        chosen = checked.where(F.col("status") == name).select("note_id", "category", "text", last_column)
+        write_csv(chosen, f"{out_dir}/{name}.csv")
+    return checked.select("note_id", "generation_id", "translated", "status", "reasons")
+
+
 def generation_report(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | None = None) -> DataFrame:
     """Account for each system's model calls: why they ended, how many tokens they used and how long they took."""
     return generations.call_totals(read_table(spark, data_dir, "generations"), vocabulary or default_vocabulary())
@@ -161,3 +211,10 @@ def approx_generation_latency(
 ) -> DataFrame:
     """Estimate the typical and the slowest times per translated record, by system and day."""
     return generations.latency_percentiles(read_table(spark, data_dir, "generations"), percents)
+
+
+def _notes_with_answers(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | None, system: str) -> DataFrame:
+    calls = read_table(spark, data_dir, "generations").where(F.col("system") == system)
+    answers = generations.latest_translations(calls, vocabulary or default_vocabulary(), key=["note_id"])
+    notes = read_notes(spark, data_dir).select("note_id", "category", "text").dropDuplicates(["note_id"])
+    return notes.join(answers.drop("finished_at"), "note_id", "left")

@@ -7,6 +7,8 @@ from types import ModuleType
 
 from pyspark import Broadcast, SparkContext, cloudpickle
 
+MAX_BROADCAST_BYTES = 256 << 20
+
 
 def ship_with_tasks(package: ModuleType) -> None:
     """Make the functions and classes of a package travel inside the tasks that use them."""
@@ -14,13 +16,19 @@ def ship_with_tasks(package: ModuleType) -> None:
 
 
 def broadcast_object(value: object) -> Broadcast:
-    """Broadcast an object together with its class. Spark's own broadcast only names the class for workers to import."""
-    return SparkContext.getOrCreate().broadcast(_Packed(value))
+    """Broadcast an object together with its class. Spark's own broadcast only names the class for workers to import.
+
+    Every Python worker holds a copy, so an object over ``MAX_BROADCAST_BYTES`` is refused.
+    """
+    pickled = cloudpickle.dumps(value)
+    if len(pickled) > MAX_BROADCAST_BYTES:
+        raise ValueError(f"This {type(value).__name__} is too large to broadcast. Let it open its data on first use.")
+    return SparkContext.getOrCreate().broadcast(_Packed(pickled))
 
 
 class _Packed:
-    def __init__(self, value: object):
-        self._pickled = cloudpickle.dumps(value)
+    def __init__(self, pickled: bytes):
+        self._pickled = pickled
 
     def __reduce__(self):
         return pickle.loads, (self._pickled,)

@@ -12,11 +12,12 @@ from pairloom.models.vocabulary import Vocabulary, default_vocabulary
 from pairloom.operators import corpus, generations, review
 from pairloom.operators.corpus import MEDICINE
 from pairloom.operators.latest import CALL_KEY, CALL_ORDER
+from pairloom.operators.resumable import ResumableRun
 from pairloom.operators.translation import Translator
 from pairloom.plans.evaluation import read_thesaurus
 from pairloom.plans.translation import glossary_translator
-from pairloom.sources.folders import new_folder
-from pairloom.sources.results import LatestTable
+from pairloom.sources.folders import child_names, new_folder
+from pairloom.sources.results import LatestTable, NumberedParts, read_parts
 from pairloom.sources.splits import select_splits
 from pairloom.streaming.arrivals import STATE_ON_DISK, Pace, default_settings, read_arrivals, run_stream
 from pairloom.streaming.scoreboard import Scoreboard
@@ -29,7 +30,10 @@ def stream_prepare_corpus(
     out_dir = out_dir or new_folder(spark, "growing-corpus")
     rows = corpus.filter_domain(select_splits(read_arrivals(spark, data_dir, "tech_corpus", pace)), domain)
     pairs = corpus.normalize_pairs(corpus.to_pairs(rows, "en", "ko", keep=["pair_id", "split"]))
-    return _append_to_table(pairs, out_dir, "processed", pace, partition_by=["split"])
+    # The table's own log shows readers each batch exactly once.
+    path = f"{out_dir}/processed"
+    run_stream(pairs.writeStream.format("parquet").partitionBy("split").option("path", path), out_dir, pace)
+    return spark.read.schema(pairs.schema).parquet(path).select(*pairs.columns)
 
 
 def stream_translate_notes(
@@ -39,12 +43,23 @@ def stream_translate_notes(
     pace: Pace = Pace(),
     translator: Translator | None = None,
 ) -> DataFrame:
-    """Translate each arriving note once. The stream remembers only the ids it has seen, and keeps them on disk."""
+    """Translate each arriving note once. The stream remembers only the ids it has seen, and keeps them on disk.
+
+    However large a batch is, it is saved in instalments of one wave of tasks, and a restart carries on within it.
+    """
     out_dir = out_dir or new_folder(spark, "arriving-notes")
-    translator = translator or glossary_translator(spark, data_dir)
+    translator, folder = translator or glossary_translator(spark, data_dir), f"{out_dir}/translations"
     notes = read_arrivals(spark, data_dir, "clinical_notes", pace).drop("category").dropDuplicates(["note_id"])
+
+    def translate(batch: DataFrame, number: int) -> None:
+        kept = ["patient_id", "charted_at"]
+        ResumableRun(batch, translator, f"{folder}/{number:08d}", "note_id", keep=kept, instalments=1).advance()
+
     with default_settings(spark, STATE_ON_DISK):
-        return _append_to_table(translator.translate(notes, key="note_id").drop("text"), out_dir, "translations", pace)
+        run_stream(notes.writeStream.foreachBatch(translate), out_dir, pace)
+    schema = notes.withColumnRenamed("text", "translated").schema
+    batches = [NumberedParts(spark, f"{folder}/{name}", schema) for name in child_names(spark, folder)]
+    return read_parts(spark, schema, [parts.path(number) for parts in batches for number in parts.numbers()])
 
 
 def stream_decode_generations(
@@ -87,12 +102,3 @@ def stream_daily_review(
     writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
     run_stream(writer, out_dir, pace)
     return table.read()
-
-
-def _append_to_table(
-    rows: DataFrame, out_dir: str, name: str, pace: Pace, partition_by: list[str] | None = None
-) -> DataFrame:
-    """Stream rows into a Parquet table whose own log shows readers each batch exactly once, and read it."""
-    path = f"{out_dir}/{name}"
-    run_stream(rows.writeStream.format("parquet").partitionBy(partition_by or []).option("path", path), out_dir, pace)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -30,6 +30,7 @@ class RecordingModel:
         if self.poison in sources and (self.folder / "broken").exists():
             raise RuntimeError("the model is broken")
         call = {"sources": sources, "prompts": batch.prompts, "seeds": batch.seeds, "settings": asdict(batch.settings)}
+        call["task"] = TaskContext.get().taskAttemptId()
         (self.folder / f"{uuid.uuid4()}.json").write_text(json.dumps(call))
         return batch.completed_with([source.upper() for source in sources])
 

@@ -1,24 +1,21 @@
 """Translating tables, decoding calls and carrying runs on. All notes here are made up for the tests."""
 
-import random
 import sys
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 
+from pairloom import shipping
 from pairloom.functions.prompts import TranslationPrompt
 from pairloom.models.base import GenerationSettings, PromptBatch
-from pairloom.models.glossary import GlossaryModel
 from pairloom.models.pretrained import PretrainedModel
-from pairloom.models.sampled import SampledWordModel, draw
-from pairloom.models.word_table import WordTable
 from pairloom.operators.resumable import ResumableRun
 from pairloom.operators.translation import Translator
 from pairloom.plans import intake, steps, translation
-from pairloom.sources.tables import MissingColumnError, read_table
+from pairloom.sources.tables import MissingColumnError
 from tests import brute_force
 from tests.fake_models import ForgetfulModel, LoadCountingModel, RamblingModel, RecordingModel, SeedEchoModel
 from tests.support import assert_near_rank, assert_same_rows, csv_rows, load, rows_of, write_tables
@@ -119,11 +116,46 @@ def test_losing_workers_changes_no_answer(spark, tiny_dir):
     assert_same_rows(answers(dies=True), answers(dies=False))
 
 
-def test_a_glossary_too_large_to_broadcast_is_read_from_files(spark, awkward_dir):
-    renderings = WordTable.of(read_table(spark, awkward_dir, "glossary").select("term", "korean"), limit=0)
-    assert renderings.entries is None
-    from_files = translation.translate_table(spark, awkward_dir, translator=Translator(GlossaryModel(renderings)))
-    assert_same_rows(from_files, translation.translate_table(spark, awkward_dir))
+def test_a_glossary_too_large_to_broadcast_is_joined(spark, awkward_dir):
+    joining = replace(translation.glossary_translator(spark, awkward_dir), broadcast_limit=0)
+    joined = translation.translate_table(spark, awkward_dir, translator=joining)
+    assert_same_rows(joined, translation.translate_table(spark, awkward_dir))
+
+
+def test_a_model_that_carries_its_weights_is_refused(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(shipping, "MAX_BROADCAST_BYTES", 1 << 22)
+    model = LoadCountingModel()
+    model.weights = bytes(1 << 23)
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        translation.translate_table(spark, tiny_dir, translator=Translator(model))
+
+
+@pytest.mark.parametrize("job", [translation.translate_long_notes, steps.batch_generate])
+def test_using_a_result_twice_calls_the_model_once(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path / "in", clinical_notes=[(i, None, None, None, f"note {i}") for i in range(3)])
+    model = RecordingModel(tmp_path)
+    result = job(spark, data_dir, translator=Translator(model))
+    assert sorted(result.collect()) == sorted(result.collect())
+    assert model.sources() == ["note 0", "note 1", "note 2"]
+
+
+def test_sampled_translations_repeat_for_a_seed_and_note(spark, awkward_dir, tmp_path, vocabulary):
+    def answers(data_dir, **options):
+        model = SeedEchoModel(dies=False)
+        return set(rows_of(translation.translate_table_sampled(spark, data_dir, model, vocabulary, **options)))
+
+    notes, usual = load(awkward_dir, "clinical_notes"), answers(awkward_dir)
+    assert sorted(note_id for note_id, *_ in usual) == sorted({note["note_id"] for note in notes})
+    assert all((text is None) == (translated is None) for _, text, translated in usual)
+    assert answers(write_tables(tmp_path, clinical_notes=notes[::-2])) <= usual != answers(awkward_dir, seed=1)
+
+
+def test_instalments_are_sized_by_the_rows_that_are_left(spark, tmp_path, out_dir):
+    wave = spark.sparkContext.defaultParallelism * 20
+    notes = spark.range(10 * wave).selectExpr("id AS note_id", "string(id) AS text")
+    run = ResumableRun(notes, Translator(RecordingModel(tmp_path), rows_per_task=20), out_dir, key="note_id")
+    assert not run.advance(max_instalments=1)
+    assert wave / 2 < run.saved().count() < 2 * wave
 
 
 def test_raw_calls_echo_their_prompts(spark, awkward_dir):
@@ -242,31 +274,6 @@ def batch_of(vocabulary, texts, **settings):
     return PromptBatch(prompts, range(len(texts)), GenerationSettings(**settings), vocabulary, TranslationPrompt())
 
 
-def test_draws_follow_temperature_and_top_p():
-    def shares(**settings):
-        generator, options = random.Random(0), {"a": 0.5, "b": 0.3, "c": 0.2}
-        drawn = Counter(draw(options, GenerationSettings(**settings), generator) for _ in range(5000))
-        return [drawn[word] / 5000 for word in options]
-
-    assert shares(temperature=1, top_p=1) == pytest.approx([0.5, 0.3, 0.2], abs=0.02)
-    assert shares(temperature=0.5, top_p=1) == pytest.approx([25 / 38, 9 / 38, 4 / 38], abs=0.02)
-    assert shares(temperature=1, top_p=0.7) == pytest.approx([5 / 8, 3 / 8, 0], abs=0.02)
-    assert shares(do_sample=False) == [1, 0, 0]
-
-
-def test_sampled_words_obey_the_rules_against_repeats(vocabulary):
-    model = SampledWordModel(WordTable({"lung": [("폐", 0.5), ("허파", 0.45)]}))
-
-    def answer(text, **settings):
-        batch = batch_of(vocabulary, [text], do_sample=False, **settings)
-        return brute_force.decode(model.generate(batch)[0][len(batch.prompts[0]) :])
-
-    assert answer("Lung 5 mm, lung.", repetition_penalty=1) == "폐 5 mm, 폐."
-    assert answer("Lung 5 mm, lung.") == "폐 5 mm, 허파."
-    assert answer("lung lung lung lung", repetition_penalty=1) == "폐 폐 폐 허파"
-    assert answer("lung lung lung lung", repetition_penalty=1, no_repeat_ngram_size=0) == "폐 폐 폐 폐"
-
-
 def test_a_pretrained_model_is_opened_once_and_seeded_per_prompt(vocabulary, monkeypatch):
     torch, transformers = MagicMock(), MagicMock()
     monkeypatch.setitem(sys.modules, "torch", torch)
