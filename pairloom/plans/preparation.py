@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.functions import text
@@ -14,7 +14,7 @@ from pairloom.functions.text import MISSING_TEXT, QuoteMode
 from pairloom.operators import corpus
 from pairloom.operators.corpus import MEDICINE, MIN_CHARS, SIDES
 from pairloom.sources.csv_files import write_csv
-from pairloom.sources.folders import new_folder
+from pairloom.sources.folders import new_folder, store
 from pairloom.sources.splits import TEST, TRAIN, TRAINING_SPLITS, SplitDataset, select_splits, write_splits
 from pairloom.sources.tables import read_table, with_key
 
@@ -89,19 +89,30 @@ def preprocess_corpora(
     asks for cleansing.
     """
     out_dir = out_dir or new_folder(spark, "corpora")
-    test = radiology_pairs(spark, data_dir, quotes=quotes).withColumn("split", F.lit(TEST))
-    selected = domain_pairs(spark, data_dir, domain, quotes=quotes).unionByName(test)
-    write_splits(selected, f"{out_dir}/selected", "csv")
+    selected = save_selected_pairs(spark, data_dir, out_dir, domain, quotes)
     normalized = corpus.normalize_pairs(selected, missing_text, na_values)
     processed = processed_dataset(spark, out_dir)
     processed.write(normalized if min_chars is None else corpus.cleanse(normalized, min_chars))
     return processed.read()
 
 
-def cleanse_pairs(spark: SparkSession, data_dir: str, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Drop the medical pairs with a missing or too short side, and log how many are left."""
-    kept = corpus.cleanse(domain_pairs(spark, data_dir), min_chars)
-    log.info("%d pairs are left after cleansing.", kept.count())
+def save_selected_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str, domain: str = MEDICINE, quotes: QuoteMode = "keep"
+) -> DataFrame:
+    """The pairs of all three splits as they were found, after saving them under ``out_dir/selected``."""
+    test = radiology_pairs(spark, data_dir, quotes=quotes).withColumn("split", F.lit(TEST))
+    selected = domain_pairs(spark, data_dir, domain, quotes=quotes).unionByName(test)
+    write_splits(selected, f"{out_dir}/selected", "csv")
+    return selected
+
+
+def cleanse_pairs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_chars: int = MIN_CHARS
+) -> DataFrame:
+    """Drop the medical pairs with a missing or too short side, save the others and log how many they are."""
+    size, path = Observation(), f"{out_dir or new_folder(spark, 'cleansed-corpus')}/cleansed.parquet"
+    kept = store(corpus.cleanse(domain_pairs(spark, data_dir), min_chars).observe(size, F.count("*")), path)
+    log.info("%d pairs are left after cleansing.", *size.get.values())
     return kept
 
 

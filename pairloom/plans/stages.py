@@ -6,29 +6,29 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.models.vocabulary import Vocabulary
-from pairloom.operators import scoring
+from pairloom.models.vocabulary import Vocabulary, default_vocabulary
+from pairloom.operators import corpus, scoring
 from pairloom.operators.layout import spread
 from pairloom.operators.training_set import SEQUENCE_LENGTH
 from pairloom.operators.translation import Translator
 from pairloom.plans.encoding import save_training_set
 from pairloom.plans.evaluation import read_thesaurus
-from pairloom.plans.preparation import preprocess_corpora, processed_dataset
+from pairloom.plans.preparation import processed_dataset, save_selected_pairs
 from pairloom.plans.translation import glossary_translator
-from pairloom.sources.folders import is_complete, new_folder, store
-from pairloom.sources.splits import TEST, TRAIN, TRAINING_SPLITS, VALIDATION, SplitDataset
+from pairloom.sources.folders import exists, new_folder, read_record, stamp, store, write_record
+from pairloom.sources.splits import TEST, TRAIN, TRAINING_SPLITS, VALIDATION
+from pairloom.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
-# The stages in order, each with the folder that it saves its result in.
-STAGE_FOLDERS = {
-    "preprocess": "processed",
-    "encode": "training_set",
-    "translate": "translations.parquet",
-    "score": "scores.parquet",
+STAGES = ("preprocess", "encode", "translate", "score")
+
+_FIGURES = {
+    **dict.fromkeys(["n_train", "n_validation", "n_test", "train_tokens"], "long"),
+    **dict.fromkeys(["bleu", "meteor"], "double"),
 }
 
 
@@ -44,72 +44,76 @@ def run_all_stages(
 
     Any stage but the first can be named in ``skip``; its figures are then null. The first failure ends the run. Stages
     whose result is already saved are not repeated, so running again with the same ``out_dir`` continues from there.
+    If one of them was made from other tables, another vocabulary or another model, the run is refused at once.
     """
-    optional = list(STAGE_FOLDERS)[1:]
-    if not set(skip) <= set(optional):
-        raise ValueError(f"Only these stages can be skipped: {', '.join(optional)}.")
-    run = _Run(spark, data_dir, out_dir or new_folder(spark, "experiment"), vocabulary, translator)
-    for stage in (run.preprocess, run.encode, run.translate, run.score):
-        name = stage.__name__
-        if name in skip or run.has_saved(name):
-            log.info("Stage %s is %s.", name, "skipped" if name in skip else "already saved")
+    if not set(skip) <= set(STAGES[1:]):
+        raise ValueError(f"Only these stages can be skipped: {', '.join(STAGES[1:])}.")
+    out_dir, vocabulary = out_dir or new_folder(spark, "experiment"), vocabulary or default_vocabulary()
+    run = _Run(spark, data_dir, out_dir, vocabulary, translator)
+    paths = {stage: f"{out_dir}/stages/{stage}.json" for stage in STAGES}
+    records = {stage: read_record(spark, path) for stage, path in paths.items() if exists(spark, path)}
+    if "score" not in skip and "translate" in skip and "translate" not in records:
+        raise ValueError("There are no saved translations to score; run or skip translate and score together.")
+    inputs = {stage: run.inputs_of(stage) for stage in STAGES if stage not in skip}
+    if stale := [stage for stage in inputs if stage in records and records[stage]["inputs"] != inputs[stage]]:
+        raise ValueError(f"{out_dir} holds the stage {stale[0]} as made from other inputs. Use a new folder.")
+
+    for stage in STAGES:
+        if stage in skip or stage in records:
+            log.info("Stage %s is %s.", stage, "skipped" if stage in skip else "already saved")
         else:
-            stage()
-            log.info("Stage %s is done.", name)
-    return run.summary()
+            records[stage] = {"inputs": inputs[stage], "figures": getattr(run, stage)()}
+            write_record(spark, paths[stage], records[stage])
+            log.info("Stage %s is done.", stage)
+    figures = {name: value for record in records.values() for name, value in record["figures"].items()}
+    return spark.range(1).select(*(F.lit(figures.get(name)).cast(kind).alias(name) for name, kind in _FIGURES.items()))
 
 
 @dataclass(frozen=True)
 class _Run:
-    """The stages of one run, as methods named after them."""
+    """The stages of one run, as methods named after them. Each saves its result and returns its figures."""
 
     spark: SparkSession
     data_dir: str
     out_dir: str
-    vocabulary: Vocabulary | None
+    vocabulary: Vocabulary
     translator: Translator | None
 
-    def preprocess(self) -> None:
-        preprocess_corpora(self.spark, self.data_dir, self.out_dir)
-
-    def encode(self) -> None:
-        save_training_set(spread(self._pairs(*TRAINING_SPLITS)), self.out_dir, self.vocabulary)
-
-    def translate(self) -> None:
-        translator = self.translator or glossary_translator(self.spark, self.data_dir)
-        store(translator.translate(self._pairs(TEST), "input", key="pair_id"), self._folder("translate"))
-
-    def score(self) -> None:
-        if not self.has_saved("translate"):
-            raise ValueError("There are no saved translations to score; run or skip translate and score together.")
-        translations = self.spark.read.parquet(self._folder("translate"))
-        store(scoring.evaluate(translations, read_thesaurus(self.spark, self.data_dir)), self._folder("score"))
-
-    def has_saved(self, stage: str) -> bool:
-        return is_complete(self.spark, self._folder(stage))
-
-    def summary(self) -> DataFrame:
-        """The saved results stacked into one table, so that a single aggregation sums up all stages."""
-        no_figures = ("int(NULL) AS tokens", "double(NULL) AS bleu", "double(NULL) AS meteor")
-        facts = self._pairs().selectExpr("split", *no_figures)
-        train_tokens = F.sum("tokens")
-        if self.has_saved("encode"):
-            encoded = SplitDataset(self.spark, self._folder("encode"), "n_tokens int, split string")
-            # The sum of a row's attention mask, without reading the mask.
-            real_tokens = F.least("n_tokens", F.lit(SEQUENCE_LENGTH)).alias("tokens")
-            facts = facts.unionByName(encoded.read(TRAIN).select(real_tokens), allowMissingColumns=True)
-            train_tokens = F.coalesce(train_tokens, F.lit(0))
-        if self.has_saved("score"):
-            scores = self.spark.read.schema("bleu double, meteor double").parquet(self._folder("score"))
-            facts = facts.unionByName(scores, allowMissingColumns=True)
-        return facts.agg(
-            *(F.count_if(F.col("split") == name).alias(f"n_{name}") for name in (TRAIN, VALIDATION, TEST)),
-            train_tokens.alias("train_tokens"),
-            *(F.max(name).alias(name) for name in ("bleu", "meteor")),
-        )
+    def preprocess(self) -> dict:
+        pairs = corpus.normalize_pairs(save_selected_pairs(self.spark, self.data_dir, self.out_dir))
+        sizes = Observation()
+        counts = (F.count_if(F.col("split") == name).alias(f"n_{name}") for name in (TRAIN, VALIDATION, TEST))
+        processed_dataset(self.spark, self.out_dir).write(pairs.observe(sizes, *counts))
+        return sizes.get
+
+    def encode(self) -> dict:
+        encoded = save_training_set(spread(self._pairs(*TRAINING_SPLITS)), self.out_dir, self.vocabulary)
+        # The sum of a row's attention mask, without reading the mask.
+        real_tokens = F.sum(F.least("n_tokens", F.lit(SEQUENCE_LENGTH)))
+        return {"train_tokens": encoded.where(F.col("split") == TRAIN).agg(real_tokens).first()[0] or 0}
+
+    def translate(self) -> dict:
+        translator = self.translator or glossary_translator(self.spark, self.data_dir, self.vocabulary)
+        store(translator.translate(self._pairs(TEST), "input", key="pair_id"), f"{self.out_dir}/translations.parquet")
+        return {}
+
+    def score(self) -> dict:
+        translations = self.spark.read.parquet(f"{self.out_dir}/translations.parquet")
+        scores = scoring.evaluate(translations, read_thesaurus(self.spark, self.data_dir))
+        return store(scores, f"{self.out_dir}/scores.parquet").first().asDict()
+
+    def inputs_of(self, stage: str) -> list:
+        """What a stage's result depends on, beyond the stages before it."""
+        if stage == "preprocess":
+            return self._stamps("tech_corpus", "test_corpus")
+        if stage == "score":
+            return self._stamps("word_stems", "word_synonyms")
+        if stage == "translate" and self.translator:
+            return [self.translator.description]
+        return [self.vocabulary.fingerprint, *(self._stamps("glossary") if stage == "translate" else [])]
+
+    def _stamps(self, *tables: str) -> list:
+        return [stamp(self.spark, table_path(self.spark, self.data_dir, name)) for name in tables]
 
     def _pairs(self, *splits: str) -> DataFrame:
         return processed_dataset(self.spark, self.out_dir).read(*splits)
-
-    def _folder(self, stage: str) -> str:
-        return f"{self.out_dir}/{STAGE_FOLDERS[stage]}"

@@ -8,10 +8,11 @@ import pytest
 
 from pairloom.operators.translation import Translator
 from pairloom.plans.stages import run_all_stages
+from pairloom.streaming.arrivals import default_settings
 from tests import brute_force
 from tests.brute_force import processed
-from tests.fake_models import ForgetfulModel
-from tests.support import assert_same_rows, load, word_lists
+from tests.fake_models import ForgetfulModel, RecordingModel
+from tests.support import assert_same_rows, load, word_lists, write_tables
 
 
 def expected_summary(data_dir):
@@ -49,3 +50,26 @@ def test_skipped_stages_leave_their_figures_null(spark, awkward_dir, out_dir):
         run_all_stages(spark, awkward_dir, out_dir, skip=["encode", "translate"])
     with pytest.raises(ValueError, match="can be skipped"):
         run_all_stages(spark, awkward_dir, out_dir, skip=["preprocess"])
+
+
+def test_an_impossible_choice_of_stages_is_refused_before_any_work(spark, awkward_dir, out_dir):
+    with pytest.raises(ValueError, match="no saved translations"):
+        run_all_stages(spark, awkward_dir, out_dir, skip=["translate"])
+    assert not Path(out_dir).exists()
+
+
+def test_a_small_test_split_reaches_the_model_in_several_tasks_and_stale_stages_are_refused(
+    spark, tiny_dir, tmp_path, out_dir
+):
+    test_set = [(i, "폐", f"lung {i}", None) for i in range(40)]
+    data_dir = write_tables(tmp_path / "in", tech_corpus=load(tiny_dir, "tech_corpus"), test_corpus=test_set)
+    model, skip = RecordingModel(tmp_path), ["encode", "score"]
+    # With scan splits this small, the train split counts as large.
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        run_all_stages(spark, data_dir, out_dir, skip, translator=Translator(model, rows_per_task=10))
+    assert len({call["task"] for call in model.calls()}) >= 4
+
+    with pytest.raises(ValueError, match="stage preprocess as made from other inputs"):
+        run_all_stages(spark, tiny_dir, out_dir)
+    with pytest.raises(ValueError, match="stage translate as made from other inputs"):
+        run_all_stages(spark, data_dir, out_dir, skip, translator=Translator(model, seed=1))
