@@ -12,6 +12,9 @@ from pairloom.functions.token_ids import attention_mask, pad_tokens, truncate_to
 from pairloom.models.vocabulary import Vocabulary
 from pairloom.operators import subwords
 from pairloom.operators.corpus import SIDES
+from pairloom.operators.skew import with_prefix_sum
+from pairloom.sources.folders import store
+from pairloom.sources.splits import TRAIN
 
 SEQUENCE_LENGTH = 128
 
@@ -39,6 +42,32 @@ def encode_prompts(prompts: DataFrame, vocabulary: Vocabulary, length: int = SEQ
     ).drop("all_ids")
 
 
+def in_batches(
+    pairs: DataFrame, vocabulary: Vocabulary, length: int, epochs: int, batch_size: int, seed: int, scratch: str
+) -> DataFrame:
+    """The encoded pairs in consecutive batches for every epoch and split, sorted.
+
+    Train pairs go by a hash of seed, epoch and id, and others by id. Only the ids are ranked, in ranges that are saved
+    at ``scratch``. The texts then move to their batches, and grow into padded arrays only after the last shuffle.
+    """
+    group, key = ["epoch", "split"], ["epoch", "split", "batch_no"]
+    shuffled = F.when(F.col("split") == TRAIN, F.xxhash64(F.lit(seed).cast("long"), "epoch", "pair_id"))
+    ids = pairs.select("pair_id", "split", F.explode(F.sequence(F.lit(1), F.lit(epochs))).alias("epoch"))
+    ranges = ids.withColumn("lot", shuffled).repartitionByRange(*group, "lot", "pair_id")
+    ranges = store(ranges.withColumn("range", F.spark_partition_id()), scratch)
+    ranked = with_prefix_sum(ranges, "place", F.lit(1), F.col("range"), ["lot", "pair_id"], group)
+    places = ranked.selectExpr("pair_id", "epoch", "place", f"place div {batch_size} + 1 AS batch_no")
+
+    encoded = encode_prompts(with_prompts(pairs.join(places, "pair_id").repartitionByRange(*key)), vocabulary, length)
+    members = F.sort_array(F.collect_list(F.struct("place", "pair_id", "input_ids", "attention_mask")))
+    return (
+        encoded.groupBy(*key)
+        .agg(F.count("*").cast("int").alias("n_pairs"), members.alias("members"))
+        .selectExpr(*key, "n_pairs", "members.pair_id AS pair_ids", "members.input_ids", "members.attention_mask")
+        .sortWithinPartitions(*key)
+    )
+
+
 def truncation_costs(
     pairs: DataFrame, vocabulary: Vocabulary, lengths: Sequence[int], template: str = TRAINING_TEMPLATE
 ) -> DataFrame:

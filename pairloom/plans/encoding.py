@@ -14,9 +14,9 @@ from pairloom.operators.corpus import MIN_CHARS, SIDES
 from pairloom.operators.layout import spread
 from pairloom.operators.training_set import SEQUENCE_LENGTH
 from pairloom.plans.preparation import domain_pairs
-from pairloom.sources.folders import new_folder
+from pairloom.sources.folders import WRITE_OPTIONS, new_folder, scratch_folder
 from pairloom.sources.splits import TRAINING_SPLITS, read_csv_splits, write_splits
-from pairloom.sources.tables import read_table
+from pairloom.sources.tables import read_table, with_key
 
 
 def build_prompt_dataset(
@@ -24,10 +24,12 @@ def build_prompt_dataset(
 ) -> DataFrame:
     """Give every processed train and validation pair its tagged training prompt.
 
-    The pairs come from the raw corpus, or from ``processed_csvs``: the path of one CSV per split name.
+    The pairs come from the raw corpus, or from ``processed_csvs``: the path of one CSV per split name. Unless all
+    of those have a ``pair_id`` column, the pairs are numbered afresh.
     """
     if processed_csvs:
-        pairs = read_csv_splits(spark, processed_csvs, required=SIDES, multi_line=False).fillna("", list(SIDES))
+        rows = read_csv_splits(spark, processed_csvs, required=SIDES, multi_line=False).fillna("", list(SIDES))
+        pairs = with_key(rows, "pair_id").select(F.col("pair_id").cast("long"), "split", *SIDES)
     else:
         pairs = corpus.normalize_pairs(domain_pairs(spark, data_dir))
     return training_set.with_prompts(pairs)
@@ -64,6 +66,30 @@ def save_training_set(
     return write_splits(encoded, f"{out_dir}/training_set").read()
 
 
+def training_batches(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    vocabulary: Vocabulary | None = None,
+    length: int = SEQUENCE_LENGTH,
+    epochs: int = 1,
+    batch_size: int = 8,
+    seed: int = 42,
+) -> DataFrame:
+    """Deal the encoded pairs into batches as a trainer takes them: train shuffled for each epoch, validation in order.
+
+    Each epoch and split has a folder under ``out_dir/batches``, whose files hold the batches in order of their names.
+    """
+    if epochs < 1 or batch_size < 1:
+        raise ValueError("There must be at least one epoch, and room for one pair in a batch.")
+    pairs, vocabulary = corpus.normalize_pairs(domain_pairs(spark, data_dir)), vocabulary or default_vocabulary()
+    path = f"{out_dir or new_folder(spark, 'training-batches')}/batches"
+    with scratch_folder(spark, "batch-order") as scratch:
+        batches = training_set.in_batches(pairs, vocabulary, length, epochs, batch_size, seed, scratch)
+        batches.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=["epoch", "split"])
+    return spark.read.schema(batches.schema).parquet(path).select(*batches.columns)
+
+
 def truncation_report(
     spark: SparkSession,
     data_dir: str,

@@ -73,9 +73,13 @@ def write_splits(table: DataFrame, path: str, file_format: Literal["parquet", "c
 def read_csv_splits(
     spark: SparkSession, paths: Mapping[str, str], required: Sequence[str] = (), multi_line: bool = True
 ) -> DataFrame:
-    """Stack one CSV file or folder per split name. Each is read by its own header, so column orders may differ."""
+    """Stack one CSV file or folder per split name. Each is read by its own header, so column orders may differ.
+
+    Only the columns that all of them have are kept.
+    """
     splits = []
     for name, path in paths.items():
         rows = csv_files.read_csv(spark, path, multi_line, keep_empty=True)
         splits.append(require_columns(rows, required, path).withColumn("split", F.lit(name)))
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), splits)
+    uneven = {name for rows in splits for name in rows.columns if any(name not in other.columns for other in splits)}
+    return reduce(DataFrame.unionByName, (rows.drop(*uneven) for rows in splits))
