@@ -106,15 +106,28 @@ def ngram_statistics(results: DataFrame, key: str) -> DataFrame:
 def bleu_report(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Corpus BLEU per group with all its parts."""
     totals = with_bleu_counts(with_tokens(with_reference(results))).groupBy(*by).agg(*bleu_totals())
-    return totals.select(
-        *by,
-        bleu.score().alias("bleu"),
-        *(bleu.precision(n).alias(f"p{n}") for n in bleu.ORDERS),
-        bleu.brevity_penalty().alias("brevity_penalty"),
-        bleu.length_ratio().alias("length_ratio"),
-        F.col("hyp_len").alias("translation_length"),
-        F.col("ref_len").alias("reference_length"),
-    )
+    return totals.select(*by, *(part.alias(name) for name, part in _bleu_parts().items()), *_lengths())
+
+
+def full_report(results: DataFrame, thesaurus: Thesaurus | None) -> DataFrame:
+    """One row for a whole table: rows scored and skipped, METEOR, and BLEU with all its parts; null without any."""
+    statistics = row_statistics(results, thesaurus).withColumn("n_skipped", 1 - F.col("n_scored"))
+    totals = with_scores(sum_statistics(statistics, [], also=["n_skipped"]).fillna(0))
+    parts = (F.when(F.col("n_scored") > 0, part).alias(name) for name, part in _bleu_parts().items())
+    return totals.select("n_scored", "n_skipped", "meteor", *parts, *_lengths())
+
+
+def _bleu_parts() -> dict[str, Column]:
+    return {
+        "bleu": bleu.score(),
+        **{f"p{n}": bleu.precision(n) for n in bleu.ORDERS},
+        "brevity_penalty": bleu.brevity_penalty(),
+        "length_ratio": bleu.length_ratio(),
+    }
+
+
+def _lengths() -> list[Column]:
+    return [F.col("hyp_len").alias("translation_length"), F.col("ref_len").alias("reference_length")]
 
 
 def matched_words(results: DataFrame, thesaurus: Thesaurus | None, key: str) -> DataFrame:

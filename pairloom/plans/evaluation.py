@@ -17,6 +17,7 @@ from pairloom.operators.alignment import Thesaurus
 from pairloom.operators.bootstrap import RESAMPLES
 from pairloom.operators.comparison import BASE, POINTS
 from pairloom.operators.scoring import SCORED_COLUMNS
+from pairloom.sources.csv_files import read_csv
 from pairloom.sources.tables import read_table
 
 BASELINE, TUNED = "base", "tuned"
@@ -58,9 +59,20 @@ def bleu_ngram_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.ngram_statistics(read_outputs(spark, data_dir), key="output_id")
 
 
-def corpus_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each system's corpus BLEU with its precisions, brevity penalty and lengths."""
-    return scoring.bleu_report(read_outputs(spark, data_dir), by=["system"])
+def corpus_bleu(
+    spark: SparkSession, data_dir: str, table: str = "system_outputs", by: Sequence[str] = ("system",)
+) -> DataFrame:
+    """Corpus BLEU with its precisions, brevity penalty and lengths: per system, or with an empty ``by`` as a whole."""
+    return scoring.bleu_report(read_outputs(spark, data_dir, table), by)
+
+
+def score_result_file(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The whole report for a plain CSV of ``translated`` and ``output``: METEOR, and BLEU with all its parts.
+
+    The file is the data folder's ``results.csv``, unless ``path`` names another. Records with an empty reference are
+    only counted.
+    """
+    return scoring.full_report(read_csv(spark, path or f"{data_dir}/results.csv"), read_thesaurus(spark, data_dir))
 
 
 def meteor_alignment(spark: SparkSession, data_dir: str) -> DataFrame:

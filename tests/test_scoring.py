@@ -18,13 +18,14 @@ HAND_WORKED = [
     ("stable", "unchanged appearance", 0.0),
     ("우측 폐에 작은 결절이 보입니다", "우측 폐에 작은 결절이 보인다", 0.793750),
 ]
+HAND_WORKED_BLEU = (0.555778, 18 / 22, 12 / 17, 8 / 13, 5 / 9, 0.833753, 22 / 26, 22, 26)
 
 
 def test_hand_worked_scores(spark):
     results = spark.createDataFrame(HAND_WORKED, "translated string, output string, expected double")
 
     report = scoring.bleu_report(results).first()
-    assert report == pytest.approx((0.555778, 18 / 22, 12 / 17, 8 / 13, 5 / 9, 0.833753, 22 / 26, 22, 26), abs=1e-6)
+    assert report == pytest.approx(HAND_WORKED_BLEU, abs=1e-6)
     for row in scoring.with_meteor(scoring.with_tokens(results), None).collect():
         assert row.meteor == pytest.approx(row.expected, abs=1e-6)
 
@@ -34,6 +35,17 @@ def test_a_result_csv_is_scored_as_a_whole(spark, tmp_path):
     (tmp_path / "results.csv").write_text(awkward.csv_text(records), encoding="utf-8")
     scores = evaluation.evaluate_translations(spark, str(tmp_path), table="results", by=(), exact_only=True)
     assert scores.first() == pytest.approx((5, 1, 0.555778, 0.541628), abs=1e-6)
+    report = evaluation.corpus_bleu(spark, str(tmp_path), table="results", by=()).first()
+    assert report == pytest.approx(HAND_WORKED_BLEU, abs=1e-6)
+    data_dir = write_tables(tmp_path, word_stems=[], word_synonyms=[])
+    report = evaluation.score_result_file(spark, data_dir).first()
+    assert report == pytest.approx((5, 1, 0.541628, *HAND_WORKED_BLEU), abs=1e-6)
+
+    (tmp_path / "results.csv").write_text('translated,output\n,\nx,""\n')
+    assert rows_of(evaluation.score_result_file(spark, data_dir)) == [(0, 2, *[None] * 8, 0, 0)]
+    (tmp_path / "results.csv").write_text("translated\nx\n")
+    with pytest.raises(MissingColumnError, match="lacks output"):
+        evaluation.score_result_file(spark, data_dir)
 
 
 def test_scoring_needs_both_columns(spark, tiny_dir):
