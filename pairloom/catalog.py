@@ -15,6 +15,7 @@ _JOBS = (
     preparation.preparation_funnel,
     intake.validate_corpus_files,
     intake.prepare_domain_corpus_csv,
+    intake.ingest_large_corpus,
     intake.normalize_splits,
     intake.publish_corpus_dataset,
     intake.replace_validation_split,
@@ -23,6 +24,7 @@ _JOBS = (
     encoding.trainable_prompts,
     encoding.preview_splits,
     encoding.build_training_set,
+    encoding.training_batches,
     encoding.truncation_report,
     encoding.approx_prompt_lengths,
     encoding.tokenize_corpus,
@@ -30,6 +32,7 @@ _JOBS = (
     encoding.encode_chat_prompts,
     encoding.render_chat,
     translation.translate_table,
+    translation.translate_table_sampled,
     translation.translate_long_notes,
     translation.resume_translation,
     translation.attach_translations,
@@ -37,9 +40,11 @@ _JOBS = (
     translation.upsert_translations,
     translation.decode_generations,
     translation.assemble_translated_notes,
+    translation.release_translated_notes,
     translation.generation_report,
     translation.approx_generation_latency,
     evaluation.evaluate_translations,
+    evaluation.score_result_file,
     evaluation.metric_tokens,
     evaluation.bleu_ngram_stats,
     evaluation.corpus_bleu,
@@ -70,7 +75,6 @@ _JOBS = (
     training.validation_loss_by_epoch,
     training.train_translation_model,
     training.adapt_model_to_domain,
-    training.translate_table_sampled,
     stages.run_all_stages,
     streams.stream_prepare_corpus,
     streams.stream_translate_notes,

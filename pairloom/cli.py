@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pairloom.catalog import JOBS
 from pairloom.session import get_session
@@ -21,16 +21,16 @@ examples:
 """
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """List the jobs, describe one, or run one and show or save its result."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.job == "list":
-        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
+        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items()))
         return
-    if options.job not in JOBS:
+    if options.job not in jobs:
         parser.error(f"there is no job {options.job}; 'list' shows them all")
-    job = JOBS[options.job]
+    job = jobs[options.job]
     if options.data is None:
         print(f"{inspect.getdoc(job)}\n\nGive --data to run it. Parameters: {', '.join(_parameters(job)) or 'none'}.")
         return
