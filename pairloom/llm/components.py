@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame, stage: Stage, edges_per_task: int = E
         seen = stage(stars.groupBy("node").agg(F.min("root").alias("root"), F.collect_set("root").alias("roots")))
         levels.append(seen.select("node", "root"))
         ties = seen.select(F.col("root").alias("a"), F.explode("roots").alias("b"))
-        edges = stage(ties.where("a != b").distinct())
+        edges = ties.where("a != b").distinct()
 
     roots = levels.pop()
     for level in reversed(levels):

@@ -2,42 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.llm.batches import Batches, Columns, map_batches, map_texts, whole_groups
-from pairloom.llm.components import connected_components, local_roots
+from pairloom.llm.batches import Columns, map_texts
+from pairloom.llm.components import connected_components
 from pairloom.llm.documents import texts_of
 from pairloom.llm.lsh_forest import Forest, candidate_edges
 from pairloom.llm.minhash import SHINGLE_WORDS, shingle_hashes, signatures, word_hashes
-from pairloom.llm.ragged import Ragged, offsets_of, run_bounds
+from pairloom.llm.ragged import Ragged, offsets_of
 from pairloom.llm.staging import Stage, keep, staging
-from pairloom.llm.words import number_words, window_codes, window_starts
+from pairloom.llm.verification import Verifier
+from pairloom.llm.words import number_words
 from pairloom.operators.skew import join_salted
 
-# A text weighs at least this share of a block, which bounds the number of texts in one.
-_MAX_BLOCK_TEXTS = 1024
-_MATRIX_CELLS = 1 << 22
-_TILE = ("neighbourhood", "low", "high")
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of at least ``threshold``.
 
     Documents with the same words are copies, and only their first takes part in the search. The forest joins
-    candidates into neighbourhoods, and all similarities within one are computed exactly, on the words themselves, as a
-    matrix product. A neighbourhood over ``block_bytes`` is cut into blocks, and each two blocks make a tile that any
-    task can take. Nothing is capped, and a tile reports a count for each text rather than its pairs.
+    candidates into neighbourhoods, within which every link is then established exactly. Nothing is capped, and no task
+    gets more than about twice ``block_bytes`` of one neighbourhood.
 
     Words are runs of anything but ASCII white space, with their case. A text with too few for a shingle is linked
     only to its copies, and one that is null or has none is linked to nothing. Rows without an id are left out, rows
@@ -56,8 +47,8 @@ class JaccardJoin:
         are similar enough, copies included. ``copy_of`` is the least id with the same words, which may be its own.
         """
         with staging(documents.sparkSession, "jaccard") as stage:
-            members, tiles = self._prepare(documents, stage)
-            counted = stage(map_batches(tiles, self._count_links, "copy_of long, root long, n_similar long"))
+            members, candidates = self._search(documents, stage)
+            counted = stage(self._verifier.link_counts(candidates, stage)).withColumnRenamed("doc_id", "copy_of")
             similar = counted.groupBy("copy_of").agg(F.sum("n_similar").alias("n_similar"))
             roots = connected_components(counted.select("copy_of", "root"), stage).toDF("copy_of", "class_id")
             classes = join_salted(stage(members), similar.join(roots, "copy_of"), "copy_of", "left").select(
@@ -75,12 +66,16 @@ class JaccardJoin:
         of a group of near copies. The second has every ``doc_id`` with the ``copy_of`` that stands for it there.
         """
         with staging(documents.sparkSession, "jaccard") as stage:
-            members, tiles = self._prepare(documents, stage)
-            links = map_batches(tiles, self._list_links, "doc_id long, other_id long, similarity double")
-            return keep(links, "similarity-links"), keep(members.select("doc_id", "copy_of"), "copies")
+            members, candidates = self._search(documents, stage)
+            links = keep(self._verifier.links(candidates), "similarity-links")
+            return links, keep(members.select("doc_id", "copy_of"), "copies")
+
+    @property
+    def _verifier(self) -> Verifier:
+        return Verifier(self.threshold, self.shingle_words, self.block_bytes)
 
-    def _prepare(self, documents: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-        """Every document's first copy, and the texts of the neighbourhoods sorted into tiles."""
+    def _search(self, documents: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+        """Every document's first copy, and the texts that have a neighbourhood."""
         texts = texts_of(documents)
         sketches = stage(map_texts(texts, self._sketch, "digest binary, signature binary"))
         sketches = sketches.withColumn("digest", F.coalesce("digest", F.col("doc_id").cast("string").cast("binary")))
@@ -94,21 +89,7 @@ class JaccardJoin:
         edges = candidate_edges(firsts, self.forest, self.threshold, stage)
         neighbours = connected_components(edges, stage).toDF("doc_id", "neighbourhood")
         candidates = texts.join(neighbours.join(firsts.select("doc_id", "n_copies"), "doc_id"), "doc_id")
-        weight = F.greatest(F.octet_length("text"), F.lit(self.block_bytes // _MAX_BLOCK_TEXTS))
-        return members, self._in_tiles(stage(candidates.withColumn("weight", weight)))
-
-    def _in_tiles(self, candidates: DataFrame) -> DataFrame:
-        n_blocks = F.least(F.ceil(F.sum("weight") / self.block_bytes), F.count("*"))
-        sized = join_salted(
-            candidates, candidates.groupBy("neighbourhood").agg(n_blocks.alias("n_blocks")), "neighbourhood"
-        )
-        dealt = sized.select(
-            *("neighbourhood", "doc_id", "n_copies", "text"),
-            F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block"),
-            F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"),
-        )
-        tiles = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
+        return members, stage(candidates)
 
     def _sketch(self, texts: pa.Array) -> Columns:
         """A digest of the words of each text that has any, and the signature of each that has shingles."""
@@ -117,56 +98,3 @@ class JaccardJoin:
         shingles, size = shingle_hashes(words, self.shingle_words), self.forest.signature_size
         labels = Ragged(signatures(shingles, size).ravel(), offsets_of(size * (shingles.lengths > 0)))
         return digests, pc.if_else(shingles.lengths > 0, labels.to_binary(), None)
-
-    def _count_links(self, batches: Batches) -> Iterator[Columns]:
-        """For each linked text of a tile: one text that it is connected with, and how many documents it is like."""
-        for doc_ids, n_copies, tiles in self._verified(batches):
-            roots, n_similar = doc_ids.copy(), np.zeros(len(doc_ids), np.int64)
-            for rows, a, b, _ in tiles:
-                roots[rows] = doc_ids[rows][local_roots(rows.stop - rows.start, a, b)]
-                np.add.at(n_similar[rows], a, n_copies[rows][b])
-                np.add.at(n_similar[rows], b, n_copies[rows][a])
-            yield doc_ids[n_similar > 0], roots[n_similar > 0], n_similar[n_similar > 0]
-
-    def _list_links(self, batches: Batches) -> Iterator[Columns]:
-        for doc_ids, _, tiles in self._verified(batches):
-            for rows, a, b, similarities in tiles:
-                ends = doc_ids[rows][a], doc_ids[rows][b]
-                yield np.minimum(*ends), np.maximum(*ends), similarities
-
-    def _verified(self, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, Iterator[tuple]]]:
-        """For each batch: its ids, their numbers of copies, and tile by tile the rows and links of the tile."""
-        for rows, bounds in whole_groups(batches, _TILE):
-            tiles = ((slice(*ends), *self._tile_links(rows[slice(*ends)])) for ends in pairwise(bounds.tolist()))
-            yield rows["doc_id"].to_numpy(), rows["n_copies"].to_numpy(), tiles
-
-    def _tile_links(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The linked rows within a tile's one block, or between its two, and their similarities."""
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        n_left = int(np.count_nonzero(tile["block"].to_numpy() == low))
-        first_right = 0 if low == high else n_left
-        sizes, shared = _shared_shingles(tile["text"], self.shingle_words, n_left, first_right)
-        similarities = shared / (sizes[:n_left, None] + sizes[first_right:] - shared)
-        a, b = np.nonzero(np.triu(similarities >= self.threshold, 1 - first_right))
-        return a, b + first_right, similarities[a, b]
-
-
-def _shared_shingles(texts: pa.Array, width: int, n_left: int, first_right: int) -> tuple[np.ndarray, np.ndarray]:
-    """How many different shingles each text has, and how many the first ones share with those from ``first_right``."""
-    words, n_texts = number_words(texts)[0], len(texts)
-    starts = window_starts(words, width)
-    cells = np.sort(pd.factorize(window_codes(words, starts.values, width))[0] * n_texts + starts.owners())
-    shingles, owners = np.divmod(cells[run_bounds(cells)[:-1]], n_texts)
-    sizes, n_owners = np.bincount(owners, minlength=n_texts), np.bincount(shingles)
-
-    # A shingle of one text adds nothing to any pair, and one of all texts adds one to each.
-    shared = np.full((n_left, n_texts - first_right), np.count_nonzero(n_owners == n_texts), float)
-    is_telling = (n_owners > 1) & (n_owners < n_texts)
-    owners = Ragged(owners[is_telling[shingles]], offsets_of(n_owners[is_telling]))
-    step = max(_MATRIX_CELLS // n_texts, 1)
-    for start in range(0, len(owners), step):
-        part = owners.take(np.arange(start, min(start + step, len(owners))))
-        incidence = np.zeros((n_texts, len(part)), np.float32)
-        incidence[part.values, part.owners()] = 1
-        shared += incidence[:n_left] @ incidence[first_right:].T
-    return sizes, shared

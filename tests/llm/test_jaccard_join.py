@@ -12,6 +12,7 @@ from pairloom.llm.jaccard_join import JaccardJoin
 from pairloom.llm.lsh_forest import Forest, candidate_edges
 from pairloom.llm.ragged import Ragged
 from pairloom.llm.staging import staging
+from pairloom.llm.verification import Verifier
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows
 
@@ -64,6 +65,15 @@ def test_links_between_different_texts(spark, texts):
     assert_same_rows(members, list(enumerate(firsts)))
 
 
+def test_a_large_group_of_close_copies_needs_no_tiles(spark):
+    rows = [(0, seed, 2, edited(prose(0, 200), 1, seed)) for seed in range(300)]
+    candidates = spark.createDataFrame(rows, "neighbourhood long, doc_id long, n_copies long, text string")
+    verifier = Verifier(threshold=0.8, shingle_words=5, block_bytes=20_000)
+    assert verifier._tiles(verifier._with_cores(candidates).checkpoint()).isEmpty()
+    with staging(spark, "test") as stage:
+        assert_same_rows(verifier.link_counts(candidates, stage), [(seed, 0, 598) for seed in range(300)])
+
+
 def test_labels_agree_as_often_as_texts_are_similar():
     texts = [" ".join(f"{pair}-{n}" for n in range(start, start + 94)) for pair in range(300) for start in (0, 10)]
     labels = Ragged.of_bytes(JaccardJoin()._sketch(pa.array(texts))[1], "u2").values.reshape(300, 2, -1)
