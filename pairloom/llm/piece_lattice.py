@@ -8,6 +8,7 @@ So the same search finds it, if every other step is ruled out.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from pairloom.llm.ragged import Ragged, run_bounds
 NO_PIECE = -1
 # How much less than the worst piece a character scores that the vocabulary lacks.
 UNKNOWN_PENALTY = 10
+# Hardly any word is longer, so beyond this an array step would serve a single one.
+_JOINT_STEPS = 512
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -34,22 +37,22 @@ class PieceLattice:
         candidates, lengths = self._keys.ending_at(words), words.lengths
         best, last_piece = np.zeros(len(words.values)), np.full(len(words.values), NO_PIECE)
         last_length = np.ones(len(words.values), np.int64)
-        for step, places in enumerate(_advancing(words)):
+        for step, places in enumerate(islice(_advancing(words), _JOINT_STEPS)):
             choices = candidates[places, : step + 1]
             exists = choices != NO_PIECE
             exists[:, 0] = True
             rows, columns = np.nonzero(exists)
             pieces, previous, is_first = choices[rows, columns], places[rows] - columns - 1, columns == step
-            if self._merges:
-                gains = np.where(self._merges.allow(np.where(is_first, NO_PIECE, last_piece[previous]), pieces), 0, -1)
-            else:
-                gains = self._scores[pieces]
+            gains = self._gains(np.where(is_first, NO_PIECE, last_piece[previous]), pieces)
             totals = np.full(choices.shape, -np.inf)
             totals[rows, columns] = np.where(is_first, 0, best[previous]) + gains
             # Of equally good last pieces the longest wins.
             winners = totals.shape[1] - 1 - totals[:, ::-1].argmax(axis=1)
             chosen = np.arange(len(places)), winners
             best[places], last_piece[places], last_length[places] = totals[chosen], choices[chosen], winners + 1
+        for word in np.flatnonzero(lengths > _JOINT_STEPS):
+            rest = range(words.offsets[word] + _JOINT_STEPS, words.offsets[word + 1])
+            self._advance_alone(rest, candidates, *map(memoryview, (best, last_piece, last_length)))
 
         is_end = np.zeros(len(words.values), bool)
         places, left = words.offsets[1:][lengths > 0] - 1, lengths[lengths > 0]
@@ -59,6 +62,25 @@ class PieceLattice:
             places, left = places[left > 0], left[left > 0]
         return np.flatnonzero(is_end), last_piece[is_end]
 
+    def _gains(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """What a path gains by each piece, given the piece before it."""
+        return self._merges.allow(before, pieces) - 1.0 if self._merges else self._scores[pieces]
+
+    def _advance_alone(
+        self, places: range, candidates: np.ndarray, best: memoryview, last_piece: memoryview, last_length: memoryview
+    ) -> None:
+        """The same steps through the rest of one very long word."""
+        gains: dict[tuple[int, int], float] = {}
+        for place in places:
+            paths = []
+            for length, piece in enumerate(candidates[place].tolist(), 1):
+                if piece != NO_PIECE or length == 1:
+                    pair = last_piece[place - length], piece
+                    if pair not in gains:
+                        gains[pair] = self._gains(*np.array([pair]).T).item()
+                    paths.append((best[place - length] + gains[pair], length, piece))
+            best[place], last_length[place], last_piece[place] = max(paths)
+
 
 def _advancing(words: Ragged) -> Iterator[np.ndarray]:
     """The positions of all first characters, then of all second ones, and so on. Equal lengths drop out together."""

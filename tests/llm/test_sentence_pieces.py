@@ -48,7 +48,7 @@ def test_a_merge_model_gives_the_ids_of_the_library(merge_model):
     pieces, generator = [library.id_to_piece(number) for number in range(259, 32_000)], random.Random(0)
     glued = ["".join(generator.choices(pieces, k=4)) for _ in range(5000)]
     runs = [character * count + ending for character in " a-=" for count in range(50) for ending in ("", "x")]
-    assert_agree(model, library, [*ODD_TEXTS, *glued, *runs, "th" * 1500])
+    assert_agree(model, library, [*ODD_TEXTS, *glued, *runs, "a" * 200_001, prose(0, 500).replace(" ", "")])
 
 
 @settings(deadline=None, max_examples=40)
@@ -59,7 +59,7 @@ def test_any_text_is_encoded_as_by_the_library(merge_model, texts):
 
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_a_unigram_model_gives_the_ids_of_the_library(merge_model, tmp_path, byte_fallback):
-    texts = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(100))]
+    texts = [*ODD_TEXTS, *(prose(seed, 30) for seed in range(100)), "there" * 300]
     assert_agree(*unigram_model(merge_model[1], tmp_path / "unigram.model", byte_fallback), texts)
 
 
