@@ -17,9 +17,8 @@ def one_row_per_id(table: DataFrame, key: str, prefer: str) -> DataFrame:
     table = require_columns(table, [key, prefer]).where(F.col(key).isNotNull())
     if table.groupBy(key).count().where("count > 1").isEmpty():
         return table
-    others = [column(name) for name in table.columns if name not in (key, prefer)]
-    greatest = table.groupBy(key).agg(F.max(F.struct(prefer, *others)).alias("row"))
-    return greatest.select(key, "row.*").select(*map(column, table.columns))
+    row = F.struct(*map(column, table.columns))
+    return table.groupBy(key).agg(F.max_by(row, F.struct(prefer, F.to_json(row))).alias("row")).select("row.*")
 
 
 def texts_of(documents: DataFrame, *others: str) -> DataFrame:

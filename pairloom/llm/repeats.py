@@ -22,6 +22,7 @@ from pairloom.llm.documents import column, one_row_per_id, texts_of
 from pairloom.llm.ragged import Ragged, offsets_of
 from pairloom.llm.staging import Stage, keep, staging
 from pairloom.llm.suffix_sort import repeated_around
+from pairloom.operators.layout import spread
 from pairloom.operators.skew import join_salted
 
 _ANCHORS = "doc_id long, start long, size int, lead int, key long, stretch long"
@@ -56,7 +57,7 @@ class RepeatFinder:
 
     def remove(self, documents: DataFrame) -> DataFrame:
         """Each ``doc_id`` with its ``n_bytes``, the maximal removed ``spans`` (start, end) and the ``kept`` bytes."""
-        return self._cut(texts_of(documents), documents)
+        return self._cut(texts_of(documents))
 
     def clean(self, documents: DataFrame) -> DataFrame:
         """The documents, with all their columns, without the repeats in ``text``.
@@ -67,7 +68,7 @@ class RepeatFinder:
         unique = one_row_per_id(documents, "doc_id", "text")
         others = F.struct(*(column(name) for name in unique.columns if name != "text")).alias("row")
         rows = unique.select(F.col("doc_id").cast("long"), "text", F.isnull("text").alias("is_null"), others)
-        cut = self._cut(rows, documents, whole_characters=True)
+        cut = self._cut(spread(rows), whole_characters=True)
         is_changed, text = F.size("spans") > 0, F.when(~F.col("is_null"), F.col("kept").cast("string"))
         columns = {name: F.col("row")[name] for name in unique.columns} | {"text": text}
         if "n_chars" in columns:
@@ -75,10 +76,9 @@ class RepeatFinder:
             columns["n_chars"] = F.when(is_changed, length).otherwise(columns["n_chars"])
         return cut.where(~is_changed | text.rlike(r"\S")).select(*columns.values()).toDF(*columns)
 
-    def matches(self, documents: DataFrame) -> DataFrame:
+    def _matches(self, texts: DataFrame) -> DataFrame:
         """Byte ranges (``doc_id``, ``start``, ``end``) that together cover exactly the repeats. They may overlap."""
-        texts = texts_of(documents)
-        with staging(documents.sparkSession, "repeats") as stage:
+        with staging(texts.sparkSession, "repeats") as stage:
             anchors = stage(map_batches(texts, self._find_anchors, _ANCHORS))
             periodic = anchors.where("stretch > 0").select("doc_id", "start", F.expr("start + stretch").alias("end"))
             wanted = F.collect_list(F.struct("start", "size", "lead", "key", "n_parts")).alias("wanted")
@@ -105,8 +105,9 @@ class RepeatFinder:
                 return
             segments = self._in_buckets(unsettled)
 
-    def _cut(self, rows: DataFrame, documents: DataFrame, whole_characters: bool = False) -> DataFrame:
-        ranges = self.matches(documents).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    def _cut(self, rows: DataFrame, whole_characters: bool = False) -> DataFrame:
+        matches = self._matches(rows.select("doc_id", "text"))
+        ranges = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         schema = f"{rows.drop('text').schema.toDDL()}, {_CUT}"
         return map_batches(rows.join(ranges, "doc_id", "left"), partial(_cut_out, widen=whole_characters), schema)
 

@@ -50,7 +50,7 @@ def documents(spark, texts, langs=None):
 
 
 def with_clashing_columns(table):
-    extras = (f"'extra' AS `{name}`" for name in CLASHING_COLUMNS if name not in table.columns)
+    extras = (f"map('extra', 1) AS `{name}`" for name in CLASHING_COLUMNS if name not in table.columns)
     return table.selectExpr("*", *extras).coalesce(3).checkpoint()
 
 

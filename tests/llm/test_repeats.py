@@ -101,7 +101,7 @@ def test_cleaning_keeps_columns_and_whole_characters(spark):
     assert cleaned.dtypes == table.dtypes
     expected = [(0, "ab", 2), (1, "cd", 2), (3, None, -1), (4, " ", -1), (5, "untouched", -1)]
     assert_same_rows(cleaned.select("doc_id", "text", "n_chars"), expected)
-    assert set(cleaned.first()[-len(CLASHING_COLUMNS) :]) == {"extra"}
+    assert all(value == {"extra": 1} for value in cleaned.first()[-len(CLASHING_COLUMNS) :])
 
 
 def test_the_job_reports_every_document(spark, tiny_dir):
