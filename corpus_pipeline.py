@@ -21,6 +21,9 @@ from pairloom.session import get_session
 from pairloom.sources.folders import new_folder, scratch_folder, store
 from pairloom.sources.tables import read_table
 
+# Fifty words of four letters, so that a repeat of more than fifty words of ordinary prose is never too short to be cut.
+PASSAGE_BYTES = 250
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and lie in their language's band of perplexity."""
@@ -34,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that still occurs more than once, and drop documents that held nothing else."""
-    return RepeatFinder().clean(docs)
+    return RepeatFinder(PASSAGE_BYTES).clean(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
