@@ -15,7 +15,7 @@ import numpy as np
 Configuration = tuple[int, ...]
 
 MAX_PASSES = 16
-TOLERANCE = 2e-4
+TOLERANCE = 1e-4
 LEARNING_RATE = 0.35
 # Long pieces start out slightly dearer per token, as short ones are easier to place.
 START_EXPONENT = 1.1
@@ -27,13 +27,14 @@ _NEGLIGIBLE = 1e-9
 def plan_packing(histogram: np.ndarray) -> Counter[Configuration]:
     """Whole numbers of configurations that hold exactly ``histogram[n]`` pieces of each length ``n``.
 
-    The capacity is the histogram's last index. The fractional solution has at most one configuration per length, so
-    rounding it leaves a bounded number of pieces over. Best fit places those.
+    The capacity is the histogram's last index. The fractional solution is rounded, and best fit places the pieces that
+    this leaves over. Rounding scatters small gaps, so the sequences that have one are then repacked if that saves any.
     """
     if not histogram.any():
         return Counter()
-    plan, left = _round(solve_fractions(histogram), histogram)
-    return best_fit(plan, left)
+    plan = best_fit(_round(solve_fractions(histogram), histogram), histogram)
+    full = Counter({chosen: times for chosen, times in plan.items() if sum(chosen) == len(histogram) - 1})
+    return min(plan, best_fit(full, histogram), key=Counter.total)
 
 
 def solve_fractions(demand: np.ndarray) -> Counter[Configuration]:
@@ -52,11 +53,10 @@ def solve_fractions(demand: np.ndarray) -> Counter[Configuration]:
         bound = max(bound, demand @ prices / knapsack_values(np.where(demand, prices, -np.inf))[-1])
         if best.total() <= bound * (1 + TOLERANCE) + 1:
             break
-        shortfall = np.zeros(len(demand))
-        mean_value = demand @ prices / amounts.total()
-        for chosen, amount in amounts.items():
-            np.add.at(shortfall, list(chosen), amount * (1 - prices[list(chosen)].sum() / mean_value))
-        prices = prices * np.exp(LEARNING_RATE * shortfall / np.maximum(demand, 1))
+        pieces, owners = np.array([(piece, n) for n, chosen in enumerate(amounts) for piece in chosen]).T
+        values, weights = np.bincount(owners, prices[pieces]), np.array(list(amounts.values()))
+        shortfalls = weights * (1 - values / np.average(values, weights=weights))
+        prices *= np.exp(LEARNING_RATE * np.bincount(pieces, shortfalls[owners], len(demand)) / np.maximum(demand, 1))
     return best
 
 
@@ -102,8 +102,8 @@ def _complete(length: int, prices: np.ndarray, values: np.ndarray) -> Configurat
     return tuple(sorted(pieces, reverse=True))
 
 
-def _round(amounts: Counter[Configuration], histogram: np.ndarray) -> tuple[Counter[Configuration], np.ndarray]:
-    """Round down, then round the fuller configurations up while pieces last. Also gives the histogram of the rest."""
+def _round(amounts: Counter[Configuration], histogram: np.ndarray) -> Counter[Configuration]:
+    """Round down, then round the fuller configurations up while pieces last."""
     mean_fill = sum(sum(chosen) * amount for chosen, amount in amounts.items()) / amounts.total()
     fuller = [chosen for chosen in amounts if sum(chosen) >= mean_fill - _NEGLIGIBLE]
     wishes = [(chosen, int(amount + _NEGLIGIBLE)) for chosen, amount in amounts.items() if amount + _NEGLIGIBLE >= 1]
@@ -114,19 +114,29 @@ def _round(amounts: Counter[Configuration], histogram: np.ndarray) -> tuple[Coun
         if times:
             taken[chosen] += times
             np.subtract.at(left, list(chosen), times)
-    return taken, left
+    return taken
 
 
-def best_fit(plan: Counter[Configuration], left: np.ndarray) -> Counter[Configuration]:
-    """Add each piece of the histogram ``left``, longest first, to the fullest sequence that has room for it."""
-    capacity = len(left) - 1
+def best_fit(plan: Counter[Configuration], histogram: np.ndarray) -> Counter[Configuration]:
+    """Add each piece that a plan lacks, longest first, to the fullest sequence that has room for it.
+
+    Equal sequences are served together, so the work does not grow with the number of pieces.
+    """
+    capacity, left = len(histogram) - 1, histogram.copy()
+    for chosen, times in plan.items():
+        np.subtract.at(left, list(chosen), times)
     by_room = sorted((capacity - sum(chosen), chosen, times) for chosen, times in plan.items())
-    for length in np.repeat(np.arange(capacity + 1), left)[::-1].tolist():
-        at = bisect_left(by_room, (length,))
-        room, chosen, times = by_room.pop(at) if at < len(by_room) else (capacity, (), 1)
-        if times > 1:
-            insort(by_room, (room, chosen, times - 1))
-        insort(by_room, (room - length, tuple(sorted((*chosen, length), reverse=True)), 1))
+    for length in np.flatnonzero(left)[::-1].tolist():
+        count = int(left[length])
+        while count:
+            at = bisect_left(by_room, (length,))
+            room, chosen, times = by_room.pop(at) if at < len(by_room) else (capacity, (), count)
+            each = min(room // length, count)
+            n_served = min(times, count // each)
+            if chosen and times > n_served:
+                insort(by_room, (room, chosen, times - n_served))
+            insort(by_room, (room - each * length, tuple(sorted(chosen + (length,) * each, reverse=True)), n_served))
+            count -= each * n_served
     filled = Counter()
     for _, chosen, times in by_room:
         filled[chosen] += times

@@ -57,6 +57,12 @@ def test_the_plan_nears_the_lower_bound_where_best_fit_alone_does_not(hot_pieces
     assert plan_packing(histogram).total() < 1.005 * bound and best_fit(Counter(), histogram).total() > 1.04 * bound
 
 
+@pytest.mark.parametrize("n_pieces", [1000, 20_000])
+def test_lengths_like_those_of_documents_leave_at_most_one_spare_sequence(n_pieces):
+    lengths = np.random.default_rng(0).lognormal(5, 1.2, n_pieces).astype(int) % 512 + 1
+    assert plan_packing(np.bincount(lengths, minlength=513)).total() <= math.ceil(lengths.sum() / 512) + 1
+
+
 def test_pieces_keep_every_id_and_sequences_can_be_assembled(spark):
     texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(60)), *["a hot text"] * 300, prose(1, 20_000)]
     pieces = cut_pieces(documents(spark, texts), Encoder(jobs.WORD_VOCABULARY), 64, 0)
