@@ -28,7 +28,7 @@ from pairloom.operators.skew import join_salted
 class Forest:
     """``recall`` is the least chance of finding a pair that just reaches the threshold; closer pairs fare better."""
 
-    n_trees: int = 24
+    n_trees: int = 48
     max_prefix: int = 8
     min_prefix: int = 4
     recall: float = 0.9999

@@ -83,7 +83,7 @@ def test_labels_agree_as_often_as_texts_are_similar():
 
 
 def test_prefixes_stop_short_of_a_passage_that_all_texts_share(spark):
-    texts = [f"{prose(0, 45)} {prose(seed, 65)}" for seed in range(1, 2000)]
+    texts = [f"{prose(0, 60)} {prose(seed, 50)}" for seed in range(1, 2000)]
     signatures = JaccardJoin()._sketch(pa.array([*texts, f"{texts[0]} and a few more words"]))[1].to_pylist()
     table = spark.createDataFrame(list(enumerate(signatures)), "doc_id long, signature binary")
     with staging(spark, "test") as stage:
