@@ -32,7 +32,8 @@ class JaccardJoin:
 
     Words are runs of anything but ASCII white space, with their case. A text with too few for a shingle is linked
     only to its copies, and one that is null or has none is linked to nothing. Rows without an id are left out, rows
-    that share one count once, and other columns are ignored.
+    that share one count once, and other columns are ignored. Texts of any length are compared whole, and no documents
+    give no rows.
     """
 
     threshold: float = 0.8

@@ -44,7 +44,7 @@ def nearest_neighbours(
     Both tables hold ``vec_id`` and ``embedding``. The score is the Euclidean distance in double precision, ties go to
     the smaller id, and a query never finds its own id. Only vectors of equal size are compared. Vectors that are null,
     zero, or hold a null or non-finite component take no part, nor do rows without an id. Rows that share an id count
-    once, and other columns are ignored. A query with fewer than ``k`` candidates gets them all.
+    once, and other columns are ignored. A query with fewer than ``k`` candidates gets them all, if any.
     """
     queries, candidates = _vectors(queries), _vectors(candidates)
     n_query_blocks = _n_blocks(queries, query_block_bytes, extra_bytes=16 * k)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.prompts import ChatTemplate
 from pairloom.llm.batches import Batches, Columns, map_batches, whole_groups
 from pairloom.llm.ragged import Ragged, offsets_of
+from pairloom.llm.staging import keep
 from pairloom.llm.tokens import Encoder
 from pairloom.operators.skew import join_salted
 from pairloom.shipping import broadcast_object
@@ -50,12 +51,11 @@ def format_preferences(
     A pair takes one row per ``turns_per_row`` turn numbers, to be joined in order of ``part``; that way no task needs
     the whole of an endless conversation. Turns with one number go by role and text, and those without come last, in a
     part of their own. Repeated rows count once, a null role is ``user``, and a null text is empty. Rows without a
-    ``conv_id`` and other columns are ignored.
+    ``conv_id`` and other columns are ignored. No text is shortened, and empty tables give no rows.
     """
     rows = _turns(chosen, True).unionByName(_turns(rejected, False))
-    turns = rows.groupBy("conv_id", "turn", "role", "text").agg(
-        F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected")
-    )
+    sides = F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected")
+    turns = keep(rows.groupBy("conv_id", "turn", "role", "text").agg(*sides), "turns")
     place, is_answer = F.struct("turn", "role", "text"), F.col("role") == template.answering_role
     fork = F.min(F.when(F.col("in_chosen") != F.col("in_rejected"), place))
 

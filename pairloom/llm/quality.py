@@ -61,7 +61,8 @@ def judge_quality(
     Bands come from all documents that pass the base rules.
 
     A null text is empty and fails the base rules, and a null ``lang`` is a language of its own. Rows without an id
-    are left out, rows that share one count once, and other columns are ignored.
+    are left out, rows that share one count once, and other columns are ignored. Texts of any length are measured
+    whole, and no documents give no rows.
     """
     texts = texts_of(documents, "lang")
     scores = kneser_ney.log_perplexities(texts, model or kneser_ney.train(texts))

@@ -41,7 +41,8 @@ class RepeatFinder:
     result is exact. A bucket over ``bucket_size`` is sorted in parts; what may still match across parts is sorted
     again under keys made of more of its bytes, until every bucket fits.
 
-    A null text is empty. Rows without an id are left out, and rows that share one count once.
+    A null text is empty, texts of any length are searched whole, and no documents give no rows. Rows without an id are
+    left out, and rows that share one count once. Other columns may have any name.
     """
 
     window: int = 400

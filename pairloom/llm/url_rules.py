@@ -27,7 +27,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A URL that is null or has no ``://`` has an empty host and path. Every row of ``pages`` gives one row, even with a
     null or repeated id, and other columns are ignored. A rule without a host or verdict is ignored, one without a path
-    fits all paths, and one listed as both allowed and blocked blocks.
+    fits all paths, and one listed as both allowed and blocked blocks. Either table may be empty, and a URL of any length
+    is compared whole.
 
     A first sweep finds the listed hosts that a page lies under, and a second one the longest path of each of those.
     """

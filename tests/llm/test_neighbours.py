@@ -19,7 +19,8 @@ def brute_force(queries, candidates, k):
 
     found, candidates = [], usable(candidates)
     for query_id, query in usable(queries).items():
-        others = [(math.dist(query, v), key) for key, v in candidates.items() if key != query_id and len(v) == len(query)]
+        alike = {key: vector for key, vector in candidates.items() if len(vector) == len(query)}
+        others = [(math.dist(query, vector), key) for key, vector in alike.items() if key != query_id]
         found += [(query_id, rank, key, score) for rank, (score, key) in enumerate(sorted(others)[:k], 1)]
     return found
 
@@ -28,7 +29,8 @@ def test_many_blocks_ties_and_odd_vectors(spark):
     generator = np.random.default_rng(0)
     vectors = (generator.normal(size=(300, 4)) * generator.choice([1e-3, 1, 1e3], (300, 1))).tolist()
     vectors += [[1.0, 2.0, 3.0, 4.0]] * 200 + (5 + generator.normal(size=(50, 4)) * 1e-7).tolist()
-    vectors += [None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [math.nan] * 4, [math.inf] * 4, [1.0], [2.0, 0.0], [3.0, 1.0]]
+    vectors += [None, [], [0.0] * 4, [1.0, None, 1.0, 1.0], [math.nan] * 4, [math.inf] * 4]
+    vectors += [[1.0], [2.0, 0.0], [3.0, 1.0]]
     rows = [*enumerate(vectors), (7, vectors[7]), (None, vectors[8])]
     table = with_clashing_columns(spark.createDataFrame(rows, VECTORS))
 

@@ -10,7 +10,6 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from pairloom.llm import jobs
-from pairloom.llm.ragged import Ragged
 from pairloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, load
@@ -75,9 +74,9 @@ def test_documents_survive_encoding_and_decoding(spark, merge_model):
 
 def test_odd_ids_are_decoded(spark, merge_model):
     model, library = merge_model
-    broken_character = [1, *library.encode("a😀🫠")[:-1], 2]
-    rows = spark.createDataFrame([(1, None), (2, [None, -5, 10**6]), (3, broken_character)], "doc_id int, ids array<int>")
-    expected = [(1, ""), (2, library.decode([0, 0, 0])), (3, library.decode(broken_character))]
+    cut_short = [1, *library.encode("a😀🫠")[:-1], 2]
+    rows = spark.createDataFrame([(1, None), (2, [None, -5, 10**6]), (3, cut_short)], "doc_id int, ids array<int>")
+    expected = [(1, ""), (2, library.decode([0, 0, 0])), (3, library.decode(cut_short))]
     assert_same_rows(decode_pieces(rows, model), expected)
 
 

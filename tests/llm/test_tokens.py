@@ -42,7 +42,8 @@ def test_a_vocabulary_with_tokens_across_words_gets_whole_texts(tmp_path):
 
 def expected_documents(texts, end_id):
     ids = [np.array([*row, end_id], "<u4") for row in library_ids(jobs.BYTE_VOCABULARY, texts.values())]
-    return [(key, start, len(row), row.tobytes()) for key, start, row in zip(texts, [0, *accumulate(map(len, ids))], ids)]
+    starts = accumulate(map(len, ids), initial=0)
+    return [(key, start, len(row), row.tobytes()) for key, start, row in zip(texts, starts, ids)]
 
 
 class TestTokenFiles:
@@ -100,7 +101,8 @@ class TestLedger:
             ledger.commit(2, recount.withColumn("n_tokens", F.raise_error("disk full").cast("long")))
         assert ledger.commit(2, recount) and ledger.commit("empty", inserted(counts()))
         assert ledger.commit("day-1", deleted(counts(book)))
-        assert not ledger.commit("day/1", inserted(counts(web))) and not TokenLedger(spark, out_dir).commit("2", recount)
+        assert not ledger.commit("day/1", inserted(counts(web)))
+        assert not TokenLedger(spark, out_dir).commit("2", recount)
 
         expected = [("v1", "web", "en", 1, 30, 10), ("v2", "web", "en", 1, 30, 8), ("v1", None, None, 1, 0, 0)]
         assert_same_rows(ledger.totals(), expected)
