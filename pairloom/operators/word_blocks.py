@@ -100,23 +100,33 @@ def all_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def entries(batches: Iterator[pa.RecordBatch], min_probability: float) -> Iterator[pa.RecordBatch]:
-    """One row per cell whose probability, one epoch on, reaches ``min_probability``."""
+    """One row per cell whose probability, one epoch on, reaches ``min_probability``.
+
+    A cell that several blocks share is reported by the first of them.
+    """
     for block in _blocks(batches):
         probability = _next_probabilities(block)
-        cells = np.flatnonzero(probability >= min_probability)
+        is_reported = probability >= min_probability
+        is_reported[block["shared_cells"]] &= _sums(block, "owner")[1] == block["block"]
+        cells = np.flatnonzero(is_reported)
         yield pa.record_batch({**_words(block, cells), "probability": probability[cells]})
 
 
 def _next_probabilities(block: dict) -> np.ndarray:
     """Scale each source word's counts to add up to 1, given ``sums``: the ``partial_sums`` over all blocks."""
-    totals = np.empty(len(block["sums"]))
-    totals[block["sums"].field("place")] = block["sums"].field("total")
-    source_totals, shared_counts = np.split(totals, [len(totals) - len(block["shared_cells"])])
+    source_totals, shared_counts = _sums(block, "total")
     counts = block["expected"].copy()
     counts[block["shared_cells"]] = shared_counts
     return _ratio(counts, source_totals[block["cell_source"]])
 
 
+def _sums(block: dict, field: str) -> list[np.ndarray]:
+    """One field of ``sums`` in the block's own order: for its source words, and for its shared cells."""
+    values = np.empty(len(block["sums"]))
+    values[block["sums"].field("place")] = block["sums"].field(field)
+    return np.split(values, [len(values) - len(block["shared_cells"])])
+
+
 def _state(block: dict, probability: np.ndarray) -> dict:
     """Measure the loss under ``probability``, and divide each training context's count among its links."""
     sizes, counts, trains = block["context_size"], block["context_count"], block["context_trains"]

@@ -89,9 +89,7 @@ class WordModelTraining:
         """``source_word``, ``target_word`` and ``probability`` after so many epochs; by default all that are not 0."""
         self.train(epochs - 1)
         inputs = self._with_counts(self._by_block(self._blocks.select("block", *_CELL_COLUMNS)), epochs)
-        entries = inputs.mapInArrow(partial(word_blocks.entries, min_probability=min_probability), ENTRY_SCHEMA)
-        # The cells of a frequent word occur in several blocks, with the same probability in each.
-        return entries.groupBy("source_word", "target_word").agg(F.max("probability").alias("probability"))
+        return inputs.mapInArrow(partial(word_blocks.entries, min_probability=min_probability), ENTRY_SCHEMA)
 
     def _with_counts(self, layouts: DataFrame, epoch: int) -> DataFrame:
         """Give each block the counts and sums that an epoch starts from."""
@@ -189,12 +187,12 @@ def _partition_by_block(table: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def _totals(state: DataFrame) -> DataFrame:
-    """Each of a block's ``partial_sums`` added up over all blocks, with its place in the block's own list."""
+    """Each of a block's ``partial_sums`` added up over all blocks, with its place and the first such block."""
     key = ["id_high", "id_low"]
     listed = state.selectExpr("block", "posexplode(partial_sums) AS (place, entry)")
     partials = listed.select("block", "place", "entry.*")
-    totals = partials.groupBy(*key).agg(F.sum("partial").alias("total"))
-    return partials.join(totals, key, "left").selectExpr("block", "struct(place, total) AS entry")
+    totals = partials.groupBy(*key).agg(F.sum("partial").alias("total"), F.min("block").alias("owner"))
+    return partials.join(totals, key, "left").selectExpr("block", "struct(place, total, owner) AS entry")
 
 
 def _known_entries(blocks: DataFrame, start: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pairloom.functions.ngrams import metric_tokens
 from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, spread
 from pairloom.operators.skew import join_word_list
+from pairloom.sources.folders import new_folder, store
 
 _WORD_WITHOUT_DIGITS = r"^(?=.*\p{L})\P{N}+$"
 
@@ -33,6 +34,7 @@ def translate_words(
     """
     likeliest = F.max_by("target_word", F.struct(F.round("probability", 9), "target_word"))
     best = safe_entries(lexicon).groupBy("source_word").agg(likeliest.alias("target_word"))
+    best = store(best, new_folder(rows.sparkSession, "likeliest-words"))
     tokens = spread(rows).select(key, "input", F.posexplode_outer(metric_tokens("input")).alias("place", "word"))
     words = tokens.select(
         key,
