@@ -29,9 +29,9 @@ class CsvFiles:
 
     def listing(self) -> DataFrame:
         """Every file, even an empty one: ``file_id``, ``split`` and ``path``. The id is a hash of split and name."""
-        files = [(split, path) for split in self.paths for path in self._text(split).inputFiles()]
-        columns = {name: pa.array([file[at] for file in files], pa.string()) for at, name in enumerate(["split", "path"])}
-        return self.spark.createDataFrame(pa.table(columns)).select(_file_id("path"), "split", "path")
+        files = [{"split": split, "path": path} for split in self.paths for path in self._text(split).inputFiles()]
+        table = pa.Table.from_pylist(files, pa.schema({"split": pa.string(), "path": pa.string()}))
+        return self.spark.createDataFrame(table).select(_file_id("path"), "split", "path")
 
     def records(self) -> DataFrame:
         """``file_id``, ``record_no`` (0 for the header) and the raw text of each ``record``, without empty lines.
@@ -99,7 +99,7 @@ def _with_record_numbers(lines: DataFrame) -> DataFrame:
 
 
 def _with_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Whether the text is inside quotes before and after each step, if the first starts outside and if it starts inside.
+    """Whether the text is inside quotes before and after each step, for either state before the first.
 
     A step gives the state that it leads to ``from_outside`` and ``from_inside``. The state after several is the one
     that was last forced, or else the first, turned over once for every flip since.

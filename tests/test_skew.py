@@ -31,5 +31,6 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, rows):
 def test_prefix_sums_run_through_the_lanes_of_each_group(spark):
     table = spark.range(100).selectExpr("id", "id % 2 AS side")
     summed = with_prefix_sum(table, "before", F.col("id"), F.expr("id div 7"), ["id"], ["side"])
-    expected = [pair for side in (0, 1) for pair in zip(range(side, 100, 2), accumulate(range(side, 100, 2), initial=0))]
+    sides = range(0, 100, 2), range(1, 100, 2)
+    expected = [pair for ids in sides for pair in zip(ids, accumulate(ids, initial=0))]
     assert_same_rows(summed.select("id", "before"), expected)
