@@ -9,6 +9,7 @@ id that is made once from its words, so no epoch reads or moves a word.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +50,12 @@ CELL_SCHEMA = "block int, cell int, source_word string, target_word string"
 ENTRY_SCHEMA = "source_word string, target_word string, probability double"
 
 
+def count_words(texts: pa.Array) -> pa.Array:
+    counted = [Counter(text.lower().split()) for text in texts.to_pylist()]
+    kind = pa.struct({"words": pa.string(), "counts": pa.list_(pa.int32())})
+    return pa.array([(" ".join(words), list(words.values())) for words in counted], kind)
+
+
 def pack(contexts: pa.Table) -> pa.Table:
     """Lay a block out by numbering the words and cells of its contexts, and give it a state of equal probabilities."""
     column = {name: contexts[name].combine_chunks() for name in contexts.column_names}

@@ -12,17 +12,16 @@ import logging
 import math
 import sys
 from dataclasses import dataclass
-from functools import cache, cached_property, partial
+from functools import cached_property, partial
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.functions.multisets import item_counts
-from pairloom.functions.ngrams import lower_each, metric_tokens
+from pairloom.functions.ngrams import metric_tokens
 from pairloom.operators import word_blocks
 from pairloom.operators.corpus import SIDES, drop_missing
-from pairloom.operators.layout import heap_bytes_per_core, spread, with_columns_once
+from pairloom.operators.layout import heap_bytes_per_core, spread
 from pairloom.operators.skew import join_word_list
 from pairloom.operators.word_blocks import BLOCK_SCHEMA, CELL_SCHEMA, ENTRY_SCHEMA, STATE_SCHEMA
 from pairloom.sources.folders import is_complete, scratch_folder, store
@@ -134,21 +133,23 @@ def _links_that_fit(spark: SparkSession) -> int:
     return min(_MAX_LINKS_PER_BLOCK, heap_bytes_per_core(spark) // _HEAP_BYTES_PER_LINK)
 
 
-@cache
 def _word_counts(side: str) -> Column:
-    return item_counts(lower_each(metric_tokens(side)))
+    """A text's distinct lower-cased ``words``, joined by spaces, and their ``counts``."""
+    count_words = F.arrow_udf(word_blocks.count_words, "words string, counts array<int>")
+    # This keeps the optimiser from copying the call into a filter.
+    return count_words.asNondeterministic()(F.array_join(metric_tokens(side), " "))
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     """Each distinct pair that has words on both sides: its number of ``copies`` and its words with their counts."""
     distinct = drop_missing(pairs).groupBy((F.col("split") == TRAIN).alias("trains"), *SIDES).count()
-    counted = with_columns_once(spread(distinct), {side: _word_counts(side) for side in SIDES})
-    return counted.where("size(input) > 0 AND size(output) > 0").selectExpr(
+    counted = spread(distinct).withColumns({side: _word_counts(side) for side in SIDES})
+    return counted.where("input.words != '' AND output.words != ''").selectExpr(
         "trains",
         "count AS copies",
-        "array_join(input.item, ' ') AS source_words",
-        "input.count AS source_counts",
-        "output AS targets",
+        "input.words AS source_words",
+        "input.counts AS source_counts",
+        "arrays_zip(split(output.words, ' '), output.counts) AS targets",
         "monotonically_increasing_id() AS pair_no",
     )
 
