@@ -147,7 +147,7 @@ def upsert_translations(
     if first is not None:
         bounds = sorted({first + (last + 1 - first) * i // deliveries for i in range(deliveries + 1)})
         for start, end in pairwise(bounds):
-            table.merge(outputs.where(F.col("output_id").between(start, end - 1)))
+            table.merge(outputs.where(F.col("output_id").between(start, end - 1)), is_stored=True)
     return table.read()
 
 

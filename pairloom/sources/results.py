@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Sequence
@@ -10,7 +11,6 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
@@ -106,12 +106,16 @@ class LatestTable:
         names = child_names(self._spark, f"{self._folder}/versions")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def merge(self, delivery: DataFrame) -> None:
-        """Insert new keys and replace older rows. Deliveries may come in any order, and more than once."""
+    def merge(self, delivery: DataFrame, is_stored: bool = False) -> None:
+        """Insert new keys and replace older rows. Deliveries may come in any order, and more than once.
+
+        A delivery is read twice, so it is first set aside unless it ``is_stored`` already.
+        """
         version = self.version()
         parts = self._parts(version)
         with scratch_folder(self._spark, "delivery") as scratch:
-            delivery = store(delivery.select(*self._schema.names), scratch)
+            delivery = delivery.select(*self._schema.names)
+            delivery = delivery if is_stored else store(delivery, scratch)
             arrivals = self._arrivals(parts, delivery)
             rewritten = self._rewrite(arrivals, delivery) if arrivals else []
         current = sorted([*(part for part in parts if part not in arrivals), *rewritten])
@@ -151,13 +155,10 @@ class LatestTable:
             fill = (part.n_rows + n_new) / self._rows_per_part
             n_pieces = 1 if fill <= 1 else math.ceil(2 * fill)
             ranges += pairwise(np.unique(np.linspace(part.start, part.stop, n_pieces + 1, dtype=int)).tolist())
-        cells = np.concatenate([np.arange(*bounds) for bounds in ranges])
-        starts = np.concatenate([np.full(stop - start, start) for start, stop in ranges])
-        part_of_cell = F.broadcast(self._spark.createDataFrame(pa.table({"_cell": cells, "cells_from": starts})))
 
         merge = uuid.uuid4().hex
         rows = latest_rows(self._rows(list(arrivals)).unionByName(delivery), self.key, self.order)
-        placed = rows.join(part_of_cell, self._cell() == F.col("_cell")).drop("_cell")
+        placed = rows.withColumn("cells_from", _floor_among([start for start, _ in ranges], self._cell()))
         placed.hint("rebalance", "cells_from").write.parquet(self._path(merge), partitionBy="cells_from")
         written = read_parts(self._spark, placed.schema, [self._path(merge)])
         sizes = dict(written.groupBy("cells_from").count().collect())
@@ -181,3 +182,14 @@ class LatestTable:
 
     def _version_path(self, version: int) -> str:
         return f"{self._folder}/versions/{version:08d}.json"
+
+
+def _floor_among(ascending: list[int], value: Column) -> Column:
+    """The greatest of the numbers that does not exceed the value, by binary search."""
+    numbers = F.from_json(F.lit(json.dumps(ascending)), "array<int>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(numbers, at + step) <= value, at + step).otherwise(at)
+
+    return F.get(numbers, F.aggregate(steps, F.lit(0), advance))

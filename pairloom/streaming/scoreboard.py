@@ -46,7 +46,7 @@ class Scoreboard:
             stored = self._rows.read(keys=delivery.select(*OUTPUT_KEY).distinct())
             entries = self._totals.read([version]).select("system", *STATISTICS).union(_changes(stored, delivery))
             self._totals.write(version + 1, scoring.with_scores(scoring.sum_statistics(entries, ["system"])))
-            self._rows.merge(delivery)
+            self._rows.merge(delivery, is_stored=True)
 
     def scores(self) -> DataFrame:
         """The current ``n_pairs``, ``bleu`` and ``meteor`` of each system that has a scored pair."""
