@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.csv_text import ends_inside_quotes
 from pairloom.functions.text import join_in_order
+from pairloom.sources.folders import new_folder, store
 
 
 @dataclass(frozen=True)
@@ -39,11 +40,12 @@ class CsvFiles:
         A quote that is never closed makes the rest of its file one record.
         """
         numbered = _with_record_numbers(self._lines()).where("is_inside OR NOT is_blank")
-        is_whole = ~F.col("is_inside") & ~F.col("from_outside")
+        columns = "file_id", "record_no", "block", "line_no", "line", "NOT (is_inside OR from_outside) AS is_whole"
+        numbered = store(numbered.selectExpr(*columns), new_folder(self.spark, "csv-lines"))
         record = join_in_order(F.col("line"), "block", "line_no", separator="\n")
-        joined = numbered.where(~is_whole).groupBy("file_id", "record_no").agg(record.alias("line"))
+        joined = numbered.where("NOT is_whole").groupBy("file_id", "record_no").agg(record.alias("line"))
         return (
-            numbered.where(is_whole)
+            numbered.where("is_whole")
             .select(*joined.columns)
             .unionByName(joined)
             .select("file_id", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record"))

@@ -16,7 +16,7 @@ from pairloom.functions.csv_text import csv_fields, csv_records, csv_value
 from pairloom.operators.layout import spread
 from pairloom.operators.skew import join_salted
 from pairloom.sources.csv_lines import CsvFiles
-from pairloom.sources.folders import WRITE_OPTIONS, child_names, exists, is_file, new_folder, store
+from pairloom.sources.folders import WRITE_OPTIONS, child_names, exists, is_file
 from pairloom.sources.splits import select_splits
 from pairloom.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def _records(files: Delivery, columns: Sequence[str]) -> DataFrame:
     if not isinstance(files, CsvFiles):
         exploded = _with_records(files, columns).select("*", F.posexplode_outer("records").alias("record_no", "record"))
         return exploded.drop("content", "records")
-    records = store(files.records(), new_folder(files.spark, "csv-records"))
+    records = files.records()
     first_records = files.listing().drop("path").join(records.where("record_no = 0"), "file_id", "left")
     headers = _with_header(first_records, F.col("record"), columns)
     body = join_salted(records.where("record_no > 0"), headers.drop("record_no", "record"), "file_id")
