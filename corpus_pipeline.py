@@ -18,7 +18,7 @@ from pairloom.llm.quality import judge_quality
 from pairloom.llm.repeats import RepeatFinder
 from pairloom.llm.tokens import Encoder
 from pairloom.session import get_session
-from pairloom.sources.folders import new_folder, scratch_folder, store
+from pairloom.sources.folders import exists, new_folder, scratch_folder, store
 from pairloom.sources.tables import read_table
 
 # Fifty words of four letters, so that a repeat of more than fifty words of ordinary prose is never too short to be cut.
@@ -54,18 +54,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each one's result is written as Parquet and read by the next."""
-    *cleaning, (last_name, last_stage) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the table ``documents``. Each one's result is written as Parquet and read by the next.
+
+    That of the last stage stays, in the new folder ``out_dir`` or else in the shared folder.
+    """
+    *cleaning, (_, last_stage) = STAGES
+    docs, out_dir = read_table(spark, sf_dir, "documents"), out_dir or new_folder(spark, "packed-corpus")
+    if exists(spark, out_dir):
+        raise FileExistsError(f"{out_dir} exists already.")
     with scratch_folder(spark, "corpus-stages") as folder:
         for name, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return store(last_stage(spark, docs, sf_dir), f"{out_dir or new_folder(spark, 'corpus')}/{last_name}")
+        return store(last_stage(spark, docs, sf_dir), out_dir)
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("out_dir", help="the folder for the packed pieces")
+    parser.add_argument("out_dir", help="a new folder for the packed pieces")
     options = parser.parse_args()
     run(get_session(), options.data_dir, options.out_dir)
