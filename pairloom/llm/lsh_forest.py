@@ -23,6 +23,9 @@ from pairloom.llm.ragged import Ragged, ranges, run_bounds
 from pairloom.llm.staging import Stage
 from pairloom.operators.skew import join_salted
 
+# Prefixes shorten no further once a pair at the threshold has this chance of sharing one.
+_ENOUGH_CHANCE = 0.4
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -30,20 +33,22 @@ class Forest:
 
     n_trees: int = 48
     max_prefix: int = 8
-    min_prefix: int = 4
     recall: float = 0.9999
 
     @property
     def signature_size(self) -> int:
         return self.n_trees * self.max_prefix
 
+    def min_prefix(self, similarity: float) -> int:
+        return max((n for n in range(1, self.max_prefix + 1) if similarity**n >= _ENOUGH_CHANCE), default=1)
+
     def recall_by_nodes_left(self, similarity: float) -> np.ndarray:
         """The recall that is assured while 0, 1, 2 or more of a text's nodes are unvisited, whichever they are.
 
         A partner is missed only if every node shared with it is unvisited. Each label agrees with a chance equal to
         the similarity, which gives the distribution of the number of shared nodes in a tree, and so in the forest.
         """
-        at_least = similarity ** np.arange(self.min_prefix, self.max_prefix + 1)
+        at_least = similarity ** np.arange(self.min_prefix(similarity), self.max_prefix + 1)
         in_one_tree = -np.diff([1, *at_least, 0])
         return 1 - np.cumsum(reduce(np.convolve, [in_one_tree] * self.n_trees))
 
@@ -51,7 +56,7 @@ class Forest:
         """How many nodes a text has left when it reaches the target recall."""
         recalls = self.recall_by_nodes_left(similarity)
         if recalls[0] < self.recall:
-            raise ValueError(f"The recall at {similarity} is at most {recalls[0]:.6f}; add trees or lower min_prefix.")
+            raise ValueError(f"The recall at {similarity} is at most {recalls[0]:.6f}; add trees.")
         return int(np.count_nonzero(recalls >= self.recall)) - 1
 
 
@@ -68,7 +73,7 @@ def candidate_edges(texts: DataFrame, forest: Forest, threshold: float, stage: S
     leaves = texts.where("signature IS NOT NULL").select("doc_id", F.explode(F.array(*spellings)).alias("spelling"))
     tries = leaves.repartitionByRange("spelling", "doc_id").sortWithinPartitions("spelling")
     schema = "doc_id long, node long, depth int, size long, leader long, is_whole boolean"
-    members = stage(map_batches(tries, partial(_nodes, min_prefix=forest.min_prefix), schema))
+    members = stage(map_batches(tries, partial(_nodes, min_prefix=forest.min_prefix(threshold)), schema))
 
     parts = members.where(~F.col("is_whole")).drop("size", "leader")
     totals = parts.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))

@@ -53,7 +53,7 @@ def write_token_files(
         records.sortWithinPartitions("shard", "kind", "position")
         .select("shard", "kind", F.col("record").cast("string"))
         .write.partitionBy("shard", "kind")
-        .options(**WRITE_OPTIONS, **terminator)
+        .options(**WRITE_OPTIONS, **terminator, maxRecordsPerFile=0)
         .text(f"{folder}/shards", compression="none")
     )
 

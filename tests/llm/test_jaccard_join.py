@@ -94,7 +94,8 @@ def test_prefixes_stop_short_of_a_passage_that_all_texts_share(spark):
 def test_a_higher_target_shortens_more_prefixes_and_an_unreachable_one_is_refused():
     assert Forest(recall=0.9).spare_nodes(0.8) > Forest(recall=0.9999).spare_nodes(0.8) > 0
     with pytest.raises(ValueError, match="add trees"):
-        Forest().spare_nodes(0.5)
+        Forest(n_trees=8).spare_nodes(0.5)
+    assert [Forest().min_prefix(threshold) for threshold in (0.3, 0.7, 0.8, 1)] == [1, 2, 4, 8]
 
 
 def test_components_of_a_chain_a_star_and_random_edges_over_many_tasks(spark):

@@ -1,5 +1,8 @@
 """The stages together, from raw documents to packed pieces."""
 
+import runpy
+import sys
+
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.llm.test_packing import assert_gapless, expected_pieces
@@ -25,3 +28,9 @@ def test_no_documents_pass_through_every_stage(spark):
     results = [stage(spark, nothing, "") for _, stage in corpus_pipeline.STAGES]
     assert [result.count() for result in results] == [0] * 4
     assert all(result.dtypes == nothing.dtypes for result in results[:-1])
+
+
+def test_the_command_line_lists_the_corpus_jobs(monkeypatch, capsys):
+    monkeypatch.setattr(sys, "argv", ["pairloom.llm", "list"])
+    runpy.run_module("pairloom.llm", run_name="__main__")
+    assert {"rate_quality", "build_sequences"} <= {line.split()[0] for line in capsys.readouterr().out.splitlines()}

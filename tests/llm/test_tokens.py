@@ -1,5 +1,6 @@
 """The cached encoder, token files and token totals against the tokenizer itself."""
 
+import os
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
@@ -65,6 +67,18 @@ class TestTokenFiles:
         with pytest.raises(ValueError, match="does not agree"):
             map_shard(folder, entries[0])
 
+    def test_workers_that_die_halfway_leave_no_trace(self, spark, out_dir):
+        class DyingEncoder(Encoder):
+            def encode(self, texts):
+                if "fatal" in texts.to_pylist() and TaskContext.get().attemptNumber() == 0:
+                    os._exit(1)
+                return super().encode(texts)
+
+        texts = [*(prose(seed, 90) for seed in range(60)), "fatal"]
+        manifest = write_token_files(documents(spark, texts), out_dir, DyingEncoder(jobs.BYTE_VOCABULARY), 2, 500)
+        assert_same_rows(read_token_files(spark, out_dir), expected_documents(dict(enumerate(texts)), 2))
+        assert len(list(Path(out_dir, "shards").rglob("part-*"))) == 2 * manifest.count()
+
     def test_no_documents_and_no_overwriting(self, spark, out_dir):
         encoder = Encoder(jobs.BYTE_VOCABULARY)
         assert write_token_files(documents(spark, []), out_dir, encoder, 2).count() == 0
