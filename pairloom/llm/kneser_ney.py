@@ -15,7 +15,6 @@ import operator
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -60,7 +59,7 @@ def train(texts: DataFrame, order: int = ORDER, head_entries: int = HEAD_ENTRIES
     with staging(texts.sparkSession, "n-grams") as stage:
         inputs = texts.select("text", _language())
         counted = map_batches(inputs, partial(_count, order=order), "language long, gram long, count long")
-        top_counts = counted.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+        top_counts = stage(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))
         counts = stage(_with_lower_orders(top_counts, order))
         entries = stage(_weights(stage(_discounted(counts, stage(_discounts(counts)))), order))
         return LanguageModel(order, keep(_sorted_arrays(entries, head_entries), "language-model"))
