@@ -14,7 +14,7 @@ import numpy as np
 
 Configuration = tuple[int, ...]
 
-MAX_PASSES = 16
+MAX_PASSES = 32
 TOLERANCE = 1e-4
 LEARNING_RATE = 0.35
 # Long pieces start out slightly dearer per token, as short ones are easier to place.
