@@ -50,13 +50,16 @@ def invented_terms(
         .union(inflected.selectExpr("word", "'translation'", "rendering"))
     )
     sides = F.create_map(F.lit("source"), english_words("input"), F.lit("translation"), korean_words("translated"))
-    words = outputs.select(key, F.explode(sides).alias("side", "words")).withColumn("word", F.explode_outer("words"))
+    texts = outputs.select(key, F.explode(sides).alias("side", "words"))
+    words = texts.select(key, "side", F.posexplode_outer("words").alias("place", "word"))
 
     def found_in(side: str) -> Column:
         return F.collect_set(F.when(F.col("side") == side, F.col("rendering")))
 
     return (
-        join_word_list(words.drop("words"), word_list, ["word", "side"], "left", broadcast_limit)
+        join_word_list(words, word_list, ["word", "side"], "left", broadcast_limit)
+        # Of the words that are no terms, one is enough to keep a row in the result.
+        .where("rendering IS NOT NULL OR side = 'source' AND coalesce(place, 0) = 0")
         .groupBy(key)
         .agg(F.sort_array(F.array_except(found_in("translation"), found_in("source"))).alias("invented"))
         .withColumn("has_invented", F.size("invented") > 0)
