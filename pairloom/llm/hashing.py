@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 BASE = 0x9E3779B97F4A7C15
@@ -16,6 +18,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def powers(base: int, count: int) -> np.ndarray:
     """``base`` to the powers from 1 to ``count``."""
     return np.cumprod(np.full(count, base, np.uint64))

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from pairloom.llm.hashing import BASE, mix
+from pairloom.llm.hashing import BASE, hash_strings, mix
 from pairloom.llm.ragged import Ragged
 from pairloom.llm.words import window_starts
 
@@ -16,9 +15,7 @@ LABEL_TYPE = ">u2"
 
 def word_hashes(words: Ragged, distinct: pa.Array) -> Ragged:
     """Numbered words as hashes, which mean the same in every batch."""
-    spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    return Ragged(hashes.take(words.values), words.offsets)
+    return Ragged(hash_strings(distinct).take(words.values), words.offsets)
 
 
 def shingle_hashes(words: Ragged, width: int) -> Ragged:

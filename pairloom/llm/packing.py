@@ -12,12 +12,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.llm.batches import BATCH_BYTES, Batches, Columns, map_batches, text_slices
+from pairloom.llm.batches import Batches, Columns, map_batches, text_slices
 from pairloom.llm.configurations import Configuration, plan_packing
 from pairloom.llm.documents import column, texts_of
 from pairloom.llm.ragged import Ragged, offsets_of, ranges
 from pairloom.llm.staging import keep
-from pairloom.llm.tokens import Encoder
+from pairloom.llm.tokens import ENCODE_BYTES, Encoder
 from pairloom.operators.skew import shuffle_partitions, with_prefix_sum
 from pairloom.shipping import broadcast_object
 
@@ -77,7 +77,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Batches, encoder: Broadcast, capacity: int, end_id: int) -> Iterator[Columns]:
-    for rows in text_slices(batches, BATCH_BYTES):
+    for rows in text_slices(batches, ENCODE_BYTES):
         ids = encoder.value.encode(rows["text"]).ending_in(end_id)
         n_pieces = -(-ids.lengths // capacity)
         owners, numbers = np.repeat(np.arange(len(ids)), n_pieces), ranges(0, n_pieces)

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from pairloom.llm.batches import BATCH_BYTES, Batches, Columns, map_batches, map_texts
+from pairloom.llm.batches import Batches, Columns, map_batches, map_texts
 from pairloom.llm.documents import texts_of
 from pairloom.llm.piece_lattice import NO_PIECE, PieceLattice
 from pairloom.llm.ragged import Ragged, offsets_of, ranges
-from pairloom.llm.tokens import WordCache, read_vocabulary
+from pairloom.llm.tokens import ENCODE_BYTES, WordCache, read_vocabulary
 from pairloom.shipping import broadcast_object
 from pairloom.sources.tables import require_columns
 
@@ -137,7 +137,7 @@ def encode_pieces(documents: DataFrame, model: PieceModel, check: bool = False)
     """
     schema = "ids array<int>, n_tokens long" + ", round_trip boolean" * check
     encode = partial(_encode, model=broadcast_object(model), check=check)
-    return map_texts(texts_of(documents), encode, schema, BATCH_BYTES // 2)
+    return map_texts(texts_of(documents), encode, schema, ENCODE_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pairloom.llm.batches import BATCH_BYTES, Batches, Columns, map_batches, portions, text_slices
 from pairloom.llm.documents import texts_of
 from pairloom.llm.ragged import Ragged
-from pairloom.llm.tokens import ID_TYPE, Encoder
+from pairloom.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder
 from pairloom.operators.skew import shuffle_partitions, with_prefix_sum
 from pairloom.shipping import broadcast_object
 from pairloom.sources.folders import WRITE_OPTIONS
@@ -121,7 +121,7 @@ def _records(
 
     def runs() -> Iterator[tuple[int, int, np.ndarray, Ragged]]:
         shard, position = TaskContext.get().partitionId() * _NUMBERS_PER_TASK, 0
-        for rows in text_slices(batches, min(BATCH_BYTES, shard_tokens)):
+        for rows in text_slices(batches, min(ENCODE_BYTES, shard_tokens)):
             if position >= shard_tokens:
                 shard, position = shard + 1, 0
                 if not shard % _NUMBERS_PER_TASK:

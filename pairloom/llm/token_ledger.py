@@ -11,10 +11,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.llm.batches import BATCH_BYTES, Columns, map_texts
+from pairloom.llm.batches import Columns, map_texts
 from pairloom.llm.documents import texts_of
 from pairloom.llm.ragged import Ragged
-from pairloom.llm.tokens import Encoder
+from pairloom.llm.tokens import ENCODE_BYTES, Encoder
 from pairloom.shipping import broadcast_object
 from pairloom.sources.folders import child_names, is_complete, store
 from pairloom.sources.results import NumberedParts
@@ -31,7 +31,7 @@ def count_tokens(documents: DataFrame, encoder: Encoder) -> DataFrame:
     count once, and other columns are ignored.
     """
     count = partial(_count, encoder=broadcast_object(encoder))
-    counts = map_texts(texts_of(documents, "source", "lang"), count, "n_bytes long, n_tokens long", BATCH_BYTES)
+    counts = map_texts(texts_of(documents, "source", "lang"), count, "n_bytes long, n_tokens long", ENCODE_BYTES)
     return counts.withColumn("tokenizer", F.lit(encoder.version))
 
 

@@ -12,15 +12,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
 from pairloom.functions.text import WHITESPACE
 from pairloom.llm.batches import portions
+from pairloom.llm.hashing import hash_strings
 from pairloom.llm.ragged import Ragged, offsets_of
 
 ID_TYPE = "<u4"
 MAX_VOCABULARY_BYTES = 128 << 20
+# This much text at a time repays the upkeep of the cache.
+ENCODE_BYTES = 2 << 20
+
 _NEW_WORD_BYTES = 1 << 17
+# The tokenizer's cost per call is spread by joining words with a noncharacter, which it is taught as an extra token.
+_WORDS_PER_CALL, _JOINT = 16, "\uffff"
+# What is cut from a word that ends in an ASCII letter, so that the word need not be learned again with it.
+_STOPS = ".,"
 
 # Steps of a tokenizer's definition that are known never to look across the place where white space follows a word.
 _WORDWISE_NORMALIZERS = (
@@ -47,9 +56,10 @@ def read_vocabulary(path: str) -> bytes:
 class WordCache:
     """Remembers the ids of words within a bounded memory. It changes no result, only how often words are encoded."""
 
-    def __init__(self, max_bytes: int = 48 << 20):
+    def __init__(self, max_bytes: int = 40 << 20):
         self._max_bytes = max_bytes
         self._words = self._ids = pa.array([], pa.large_binary())
+        self._sorted_hashes, self._hash_places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
 
     def encode(self, texts: Ragged, cuts: np.ndarray, encode_words: Callable[[pa.Array], Ragged]) -> Ragged:
         """The ids of each text, which are those of the words between the byte positions ``cuts``."""
@@ -57,24 +67,36 @@ class WordCache:
         is_bound[cuts] = is_bound[texts.offsets] = True
         bounds = np.flatnonzero(is_bound)
         self._make_room()
-        places = self._places(Ragged(texts.values, bounds).to_binary(), encode_words)
-        return Ragged.of_bytes(self._ids.take(places), ID_TYPE).regroup(np.searchsorted(bounds, texts.offsets))
-
-    def _places(self, words: pa.Array, encode_words: Callable[[pa.Array], Ragged]) -> pa.Array:
-        """Dictionary encoding numbers words as they first appear, so known words keep their places."""
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = numbered.dictionary[n_known:]
-        parts = portions(Ragged.of_bytes(new).lengths, _NEW_WORD_BYTES)
-        ids = [encode_words(new[start:stop]).astype(ID_TYPE).to_binary() for start, stop in parts]
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, *ids])
-        return numbered.indices[n_known:]
+        words = Ragged(texts.values, bounds).to_binary().dictionary_encode()
+        places = self._places(words.dictionary, encode_words)
+        ids = Ragged.of_bytes(self._ids.take(places).take(words.indices), ID_TYPE)
+        return ids.regroup(np.searchsorted(bounds, texts.offsets))
+
+    def _places(self, words: pa.Array, encode_words: Callable[[pa.Array], Ragged]) -> np.ndarray:
+        """Where each of some distinct words is kept, after taking in the new ones."""
+        hashes = hash_strings(words)
+        by_hash = np.argsort(hashes)
+        slots, places = np.searchsorted(self._sorted_hashes, hashes[by_hash]), np.full(len(words), -1)
+        if len(self._words):
+            places[by_hash] = self._hash_places[np.minimum(slots, len(self._words) - 1)]
+            places[pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)] = -1
+
+        is_new = places < 0
+        new_words, new = words.filter(is_new), np.flatnonzero(is_new[by_hash])
+        parts = portions(Ragged.of_bytes(new_words).lengths, _NEW_WORD_BYTES)
+        ids = [encode_words(new_words[start:stop]).astype(ID_TYPE).to_binary() for start, stop in parts]
+        places[is_new] = len(self._words) + np.arange(len(new_words))
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *ids])
+        self._sorted_hashes = np.insert(self._sorted_hashes, slots[new], hashes[by_hash[new]])
+        self._hash_places = np.insert(self._hash_places, slots[new], places[by_hash[new]])
+        return places
 
     def _make_room(self) -> None:
         """Frequent words are met early, so the older ones are those worth keeping."""
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             n_kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+            self._words, self._ids, kept = self._words[:n_kept], self._ids[:n_kept], self._hash_places < n_kept
+            self._sorted_hashes, self._hash_places = self._sorted_hashes[kept], self._hash_places[kept]
 
 
 class Encoder:
@@ -87,10 +109,10 @@ class Encoder:
         self._definition, self._plain = read_vocabulary(path).decode(), plain
         self.version = f"{Path(path).stem}@{hashlib.sha256(self._definition.encode()).hexdigest()[:12]}"
         self._wordwise = _is_wordwise(json.loads(self._definition))
-        self.size = self._tokenizer.get_vocab_size()
+        self.size = Tokenizer.from_str(self._definition).get_vocab_size()
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name not in ("_tokenizer", "_cache")}
+        return {name: value for name, value in vars(self).items() if not isinstance(value, Tokenizer | WordCache)}
 
     def token_id(self, token: str) -> int | None:
         return self._tokenizer.token_to_id(token)
@@ -103,8 +125,12 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        rows = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        return Ragged(np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(list(map(len, rows))))
+        if not self._wordwise or _JOINT in "".join(strings):
+            return _encode_each(self._tokenizer, strings)
+        groups = (strings[at : at + _WORDS_PER_CALL] for at in range(0, len(strings), _WORDS_PER_CALL))
+        ids = _encode_each(self._joining_tokenizer, [_JOINT.join(group) + _JOINT for group in groups]).values
+        joints = np.flatnonzero(ids == self._joining_tokenizer.token_to_id(_JOINT))
+        return Ragged(np.delete(ids, joints), np.append(0, joints - np.arange(len(joints))))
 
     @cached_property
     def _cache(self) -> WordCache:
@@ -112,40 +138,55 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        return self._load([])
+
+    @cached_property
+    def _joining_tokenizer(self) -> Tokenizer:
+        return self._load([AddedToken(_JOINT, normalized=False)])
+
+    def _load(self, extra_tokens: list[AddedToken]) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        tokenizer.add_tokens(extra_tokens)
         tokenizer.encode_special_tokens = self._plain
         return tokenizer
 
 
+def _encode_each(tokenizer: Tokenizer, strings: list[str]) -> Ragged:
+    rows = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    return Ragged(np.fromiter(chain.from_iterable(rows), ID_TYPE), offsets_of(list(map(len, rows))))
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that certainly follow a character other than white space."""
-    blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    """The spaces and line feeds that certainly follow something other than white space, and the stops after letters."""
+    rest = data[2:]
+    blanks, stops = (np.flatnonzero((rest == a) | (rest == b)) + 2 for a, b in (b" \n", _STOPS.encode()))
     last = data[blanks - 1]
-    last_two = data[blanks - 2].astype(np.uint16) << 8 | last
-    wide_space_ends = [int.from_bytes(space.encode()[-2:]) for space in WHITESPACE if not space.isascii()]
-    return blanks[(last > ord(" ")) & ~np.isin(last_two, wide_space_ends, kind="table")]
+    ends_space = np.zeros(1 << 16, bool)
+    ends_space[[int.from_bytes(space.encode()[-2:]) for space in WHITESPACE if not space.isascii()]] = True
+    blanks = blanks[(last > ord(" ")) & ~ends_space[data[blanks - 2].astype(np.uint16) << 8 | last]]
+    return np.concatenate([blanks, stops[(data[stops - 1] | 0x20) - ord("a") < 26]])
 
 
 def _is_wordwise(definition: dict) -> bool:
-    """Whether cutting a text where white space follows a word changes none of its ids."""
+    """Whether cutting a text at the ends of its words changes none of its ids."""
     normalizers = _steps(definition["normalizer"], "normalizers")
     first, *others = _steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
 
     def maps_bytes(step: dict) -> bool:
         return step.get("type") == "ByteLevel" and not step["add_prefix_space"]
 
-    def touches_spaces(token: dict) -> bool:
-        return token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    def spans_words(token: dict) -> bool:
+        return token["lstrip"] or token["rstrip"] or any(sign.isspace() or sign in _STOPS for sign in token["content"])
 
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and (first == _WORDWISE_SPLIT or maps_bytes(first) and first.get("use_regex", True))
         and all(map(maps_bytes, others))
-        and not any(map(touches_spaces, definition["added_tokens"]))
+        and not any(map(spans_words, definition["added_tokens"]))
     )
 
 
