@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +46,8 @@ def filter_urls(
     if isinstance(rules, str):
         table = read_table(spark, data_dir, rules)
     else:
-        fields = pa.schema(dict.fromkeys(["host", "path", "verdict"], pa.string()))
-        table = spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, rule)) for rule in rules], fields))
+        listed = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(rules)), "array<array<string>>")))
+        table = listed.toDF("rule").selectExpr("rule[0] AS host", "rule[1] AS path", "rule[2] AS verdict")
     return judge_urls(read_table(spark, data_dir, "pages"), table, default)
 
 
