@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from pairloom.sources.folders import new_folder, scratch_folder, store
 Stage = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A property of the calling thread, so that other jobs of the session are not affected.
+_KEPT_FOLDER_PROPERTY = "pairloom.llm.keptFolder"
 
 
 @contextmanager
@@ -24,7 +26,33 @@ def staging(spark: SparkSession, name: str) -> Iterator[Stage]:
 
 def keep(table: DataFrame, name: str) -> DataFrame:
     """Write a table that a returned result depends on. Like a checkpoint, it stays in the shared folder."""
-    return _write(table, new_folder(table.sparkSession, name))
+    return _write(table, _kept_folder(table.sparkSession, name))
+
+
+def keep_union(spark: SparkSession, tables: Iterable[DataFrame], schema: str, name: str) -> DataFrame:
+    """Like ``keep`` for several tables, which are written in turn so that only one at a time has shuffle files."""
+    folder = _kept_folder(spark, name)
+    for number, table in enumerate(tables):
+        _write(table, f"{folder}/{number}")
+    return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Removes at its end all tables that were kept within the block. Save the operators' results before leaving it."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_KEPT_FOLDER_PROPERTY)
+    with scratch_folder(spark, "results") as folder:
+        context.setLocalProperty(_KEPT_FOLDER_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_KEPT_FOLDER_PROPERTY, outer)
+
+
+def _kept_folder(spark: SparkSession, name: str) -> str:
+    parent = spark.sparkContext.getLocalProperty(_KEPT_FOLDER_PROPERTY)
+    return f"{parent}/{name}-{uuid.uuid4().hex}" if parent else new_folder(spark, name)
 
 
 def _write(table: DataFrame, path: str) -> DataFrame:
