@@ -14,19 +14,23 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Batches, Columns, map_batches, whole_groups
 from pairloom.llm.documents import one_row_per_id
 from pairloom.llm.ragged import Ragged, offsets_of, ranges, run_bounds
+from pairloom.llm.staging import keep_union
 from pairloom.sources.tables import require_columns
 
 # A task joins one block of queries with one block of candidates, and works through it in tiles that fit the cache.
 QUERY_BLOCK_BYTES = 8 << 20
 CANDIDATE_BLOCK_BYTES = 32 << 20
 TILE_QUERIES, TILE_CANDIDATES = 128, 4096
+# Every block of queries needs its own copy of the candidates, so only this many are under way at a time.
+BLOCKS_PER_WAVE = 2
 
+_NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _MAX_CODE = 127
 # Covers the rounding in distances between codes, relative to the lengths of the vectors.
 _ROUNDING = 1e-6
@@ -45,32 +49,42 @@ def nearest_neighbours(
     the smaller id, and a query never finds its own id. Only vectors of equal size are compared. Vectors that are null,
     zero, or hold a null or non-finite component take no part, nor do rows without an id. Rows that share an id count
     once, and other columns are ignored. A query with fewer than ``k`` candidates gets them all, if any.
+
+    The blocks of queries are joined in waves, and each wave's neighbours are saved before the next begins. However
+    many queries there are, the executors' disks hold only a few copies of the candidates.
     """
-    queries, candidates = _vectors(queries), _vectors(candidates)
-    n_query_blocks = _n_blocks(queries, query_block_bytes, extra_bytes=16 * k)
-    idle_cores = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / n_query_blocks)
-    n_candidate_blocks = max(_n_blocks(candidates, candidate_block_bytes), idle_cores)
+    spark, queries, candidates = queries.sparkSession, _vectors(queries), _vectors(candidates)
+    query_blocks = range(_n_blocks(queries, query_block_bytes, extra_bytes=16 * k))
+    waves = [query_blocks[first : first + BLOCKS_PER_WAVE] for first in query_blocks[::BLOCKS_PER_WAVE]]
+    idle_cores = math.ceil(spark.sparkContext.defaultParallelism / len(waves[0]))
+    candidate_blocks = range(max(_n_blocks(candidates, candidate_block_bytes), idle_cores))
+    queries = queries.withColumn("query_block", _own_block(query_blocks))
+    candidates = candidates.withColumn("candidate_block", _own_block(candidate_blocks))
+    found = (_join_wave(queries, candidates, wave, candidate_blocks, k) for wave in waves)
+    return keep_union(spark, found, _NEIGHBOURS, "neighbours")
+
+
+def _own_block(blocks: range) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(len(blocks))).cast("int")
 
-    def own(n_blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
 
-    def every(n_blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+def _join_wave(queries: DataFrame, candidates: DataFrame, wave: range, candidate_blocks: range, k: int) -> DataFrame:
+    """The neighbours of the queries in the blocks of one wave, among all candidates."""
 
-    def blocks(vectors: DataFrame, query_block: Column, candidate_block: Column):
-        keys = {"size": F.size("embedding"), "query_block": query_block, "candidate_block": candidate_block}
-        return vectors.withColumns(keys).groupBy(*keys)
+    def paired(vectors: DataFrame, other_side: str, blocks: range) -> GroupedData:
+        copies = vectors.withColumn(other_side, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
+        return copies.withColumn("size", F.size("embedding")).groupBy("size", "query_block", "candidate_block")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         return _search_blocks(left, right, k)
 
     lists = (
-        blocks(queries, own(n_query_blocks), every(n_candidate_blocks))
-        .cogroup(blocks(candidates, every(n_query_blocks), own(n_candidate_blocks)))
+        paired(queries.where(F.col("query_block").isin(*wave)), "candidate_block", candidate_blocks)
+        .cogroup(paired(candidates, "query_block", wave))
         .applyInArrow(search, "query_id long, scores array<double>, vec_ids array<long>")
     )
     by_query = lists.repartition("query_id").sortWithinPartitions("query_id")
-    return map_batches(by_query, partial(_merge_lists, k=k), "query_id long, rank int, vec_id long, score double")
+    return map_batches(by_query, partial(_merge_lists, k=k), _NEIGHBOURS)
 
 
 def _vectors(table: DataFrame) -> DataFrame:
