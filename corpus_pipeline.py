@@ -16,6 +16,7 @@ from pairloom.llm.jobs import PACKING_END_ID, SEQUENCE_TOKENS, WORD_VOCABULARY
 from pairloom.llm.packing import cut_pieces, pack
 from pairloom.llm.quality import judge_quality
 from pairloom.llm.repeats import RepeatFinder
+from pairloom.llm.staging import short_lived_results
 from pairloom.llm.tokens import Encoder
 from pairloom.session import get_session
 from pairloom.sources.folders import exists, new_folder, scratch_folder, store
@@ -56,16 +57,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents``. Each one's result is written as Parquet and read by the next.
 
-    That of the last stage stays, in the new folder ``out_dir`` or else in the shared folder.
+    Only that of the last stage stays, in the new folder ``out_dir`` or else in the shared folder.
     """
-    *cleaning, (_, last_stage) = STAGES
     docs, out_dir = read_table(spark, sf_dir, "documents"), out_dir or new_folder(spark, "packed-corpus")
     if exists(spark, out_dir):
         raise FileExistsError(f"{out_dir} exists already.")
     with scratch_folder(spark, "corpus-stages") as folder:
-        for name, stage in cleaning:
-            docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
-        return store(last_stage(spark, docs, sf_dir), out_dir)
+        paths = [f"{folder}/{name}" for name, _ in STAGES[:-1]] + [out_dir]
+        for (_, stage), path in zip(STAGES, paths):
+            with short_lived_results(spark):
+                docs = store(stage(spark, docs, sf_dir), path)
+    return docs
 
 
 if __name__ == "__main__":
