@@ -4,6 +4,8 @@ import runpy
 import sys
 
 import corpus_pipeline
+from pairloom.llm.staging import keep, short_lived_results
+from pairloom.sources.folders import child_names, exists, new_folder
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.llm.test_packing import assert_gapless, expected_pieces
 
@@ -16,13 +18,25 @@ def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, tmp_path
     texts = [*clean, *quoting, clean[0], edited(clean[1], 1, 0), *junk, *ODD_TEXTS]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
 
-    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    shared_folder = new_folder(spark, "any").rpartition("/")[0]
+    shared_before = child_names(spark, shared_folder)
 
+    rows = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/packed").collect()
+
+    assert child_names(spark, shared_folder) == shared_before
     kept = [*clean, *(text.replace(passage, "") for text in quoting)]
     assert sorted(row[:5] for row in rows) == list(expected_pieces(dict(enumerate(kept)), 2048))
     assert_gapless(rows, 2048)
 
 
+def test_only_the_results_of_the_block_are_short_lived(spark):
+    earlier = keep(spark.range(3), "earlier")
+    with short_lived_results(spark):
+        files = keep(earlier, "inside").inputFiles()
+    assert files and not any(exists(spark, file) for file in files)
+    assert keep(earlier, "later").count() == 3
+
+
 def test_no_documents_pass_through_every_stage(spark):
     nothing = documents(spark, [])
     results = [stage(spark, nothing, "") for _, stage in corpus_pipeline.STAGES]
