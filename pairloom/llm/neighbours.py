@@ -32,6 +32,8 @@ BLOCKS_PER_WAVE = 2
 
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _MAX_CODE = 127
+# Scales are divided by, even that of a vector at the origin. Any scale is sound, because errors are measured.
+_MIN_SCALE = 1e-100
 # Covers the rounding in distances between codes, relative to the lengths of the vectors.
 _ROUNDING = 1e-6
 
@@ -102,19 +104,35 @@ class _Codes:
     """Vectors as 8-bit codes with a scale each, and how far each vector is from what its code stands for."""
 
     def __init__(self, vectors: np.ndarray):
-        self.scales = np.maximum(np.abs(vectors).max(axis=1) / _MAX_CODE, np.finfo(float).tiny)
+        self.scales = np.maximum(np.abs(vectors).max(axis=1) / _MAX_CODE, _MIN_SCALE)
         self.codes = np.rint(vectors / self.scales[:, None]).astype(np.int8)
         restored = self.codes * self.scales[:, None]
         self.squares = np.square(restored).sum(axis=1)
         self.errors = np.linalg.norm(vectors - restored, axis=1) + _ROUNDING * np.sqrt(self.squares)
 
-    def distance_bounds(self, other: _Codes) -> tuple[np.ndarray, np.ndarray]:
+    def upper_bounds(self, other: _Codes) -> np.ndarray:
+        """For each pair, a distance that it does not exceed."""
+        products = self._products(other) * self.scales[:, None] * other.scales
+        distances = np.sqrt(np.maximum(self.squares[:, None] + other.squares - 2 * products, 0))
+        return distances + self.errors[:, None] + other.errors
+
+    def may_be_within(self, other: _Codes, limits: np.ndarray) -> np.ndarray:
+        """For each pair, whether its codes are no further apart than its row's limit plus both errors.
+
+        Squared and solved for the product of the codes, that condition has three terms, each a factor of the row times
+        one of the column. One thin matrix product thus gives every pair its least product, and no root is taken.
+        """
+        reach = limits + self.errors
+        with np.errstate(over="ignore", invalid="ignore"):
+            rows = np.stack([self.squares - reach**2, np.ones_like(reach), -2 * reach]) / (2 * self.scales)
+            columns = np.stack([np.ones_like(other.errors), other.squares - other.errors**2, other.errors])
+            # An infinite limit may give NaN, which drops nothing.
+            return ~(self._products(other) < rows.T @ (columns / other.scales))
+
+    def _products(self, other: _Codes) -> np.ndarray:
         # BLAS has no integer product, but floats add whole numbers exactly while the sums fit their mantissa.
         exact = np.float32 if self.codes.shape[1] * _MAX_CODE**2 < 1 << 24 else np.float64
-        products = (self.codes.astype(exact) @ other.codes.astype(exact).T) * self.scales[:, None] * other.scales
-        distances = np.sqrt(np.maximum(self.squares[:, None] + other.squares - 2 * products, 0))
-        errors = self.errors[:, None] + other.errors
-        return distances - errors, distances + errors
+        return self.codes.astype(exact) @ other.codes.astype(exact).T
 
 
 def _search_blocks(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
@@ -132,13 +150,13 @@ def _search_blocks(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
         tile_codes = _Codes(tile - origin)
         for first, query_codes in tiles:
             rows = slice(first, first + TILE_QUERIES)
-            lower, upper = query_codes.distance_bounds(tile_codes)
             if not start and len(tile) > k:
                 # One of the k + 1 smallest upper bounds may be the query's own.
-                limits[rows] = np.partition(upper, k, axis=1)[:, k]
-            survives = ~(lower > limits[rows, None]) & (query_ids[rows, None] != tile_ids)
+                limits[rows] = np.partition(query_codes.upper_bounds(tile_codes), k, axis=1)[:, k]
+            survives = query_codes.may_be_within(tile_codes, limits[rows])
             for row in np.flatnonzero(survives.any(axis=1)):
                 query, chosen = first + row, np.flatnonzero(survives[row])
+                chosen = chosen[tile_ids[chosen] != query_ids[query]]
                 scores = np.sqrt(np.square(tile[chosen] - queries[query]).sum(axis=1))
                 limits[query] = min(limits[query], _offer(heaps[query], scores, tile_ids[chosen], k))
 

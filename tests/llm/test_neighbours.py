@@ -54,9 +54,22 @@ def test_no_queries_or_no_candidates(spark):
 def test_bounds_hold_and_are_tight():
     for size in (64, 2000):
         a, b = np.random.default_rng(size).normal(size=(2, 40, size))
-        lower, upper = _Codes(a).distance_bounds(_Codes(b))
-        distances = np.linalg.norm(a[:, None] - b, axis=2)
-        assert (lower <= distances).all() and (distances <= upper).all() and (upper - lower < distances / 20).all()
+        left, right, distances = _Codes(a), _Codes(b), np.linalg.norm(a[:, None] - b, axis=2)
+        upper = left.upper_bounds(right)
+        assert (distances <= upper).all() and (upper < 1.025 * distances).all()
+        for column, limits in enumerate(distances.T):
+            assert left.may_be_within(right, limits)[:, column].all()
+            assert not left.may_be_within(right, 0.975 * limits)[:, column].any()
+
+
+def test_no_pair_within_the_limit_is_dropped_at_any_magnitude():
+    generator = np.random.default_rng(2)
+    vectors = generator.normal(size=(150, 8)) * generator.choice([0, 1e-120, 1e-30, 1, 1e30, 1e120], (150, 1))
+    vectors = np.concatenate([vectors, vectors * (1 + 1e-12), generator.choice([-127.0, 0, 127], (50, 8))])
+    codes = _Codes(vectors)
+    assert codes.may_be_within(codes, np.full(len(vectors), np.inf)).all()
+    for column, vector in enumerate(vectors):
+        assert codes.may_be_within(codes, np.linalg.norm(vectors - vector, axis=1))[:, column].all()
 
 
 def test_the_job_has_the_recall_of_brute_force(spark, sample_dir):
