@@ -71,11 +71,16 @@ def _own_block(blocks: range) -> Column:
 
 
 def _join_wave(queries: DataFrame, candidates: DataFrame, wave: range, candidate_blocks: range, k: int) -> DataFrame:
-    """The neighbours of the queries in the blocks of one wave, among all candidates."""
+    """The neighbours of the queries in the blocks of one wave, among all candidates.
+
+    Each pair of blocks gets a task of its own. Spark would merge partitions by their bytes, which understate the work.
+    """
+    task = (F.col("query_block") - wave[0]) * len(candidate_blocks) + F.col("candidate_block")
 
     def paired(vectors: DataFrame, other_side: str, blocks: range) -> GroupedData:
         copies = vectors.withColumn(other_side, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
-        return copies.withColumn("size", F.size("embedding")).groupBy("size", "query_block", "candidate_block")
+        keyed = copies.select("vec_id", "embedding", task.alias("task"), F.size("embedding").alias("size"))
+        return keyed.repartitionById(len(wave) * len(candidate_blocks), "task").groupBy("task", "size")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         return _search_blocks(left, right, k)
