@@ -27,8 +27,8 @@ class JaccardJoin:
     """Links documents whose sets of ``shingle_words``-word shingles have a similarity of at least ``threshold``.
 
     Documents with the same words are copies, and only their first takes part in the search. The forest joins
-    candidates into neighbourhoods, within which every link is then established exactly. Nothing is capped, and no task
-    gets more than about twice ``block_bytes`` of one neighbourhood.
+    candidates into neighbourhoods, within which every candidate link is then established exactly. Nothing is capped,
+    and no task holds more than about twice ``block_bytes`` of one neighbourhood at a time.
 
     Words are runs of anything but ASCII white space, with their case. A text with too few for a shingle is linked
     only to its copies, and one that is null or has none is linked to nothing. Rows without an id are left out, rows
@@ -48,8 +48,8 @@ class JaccardJoin:
         are similar enough, copies included. ``copy_of`` is the least id with the same words, which may be its own.
         """
         with staging(documents.sparkSession, "jaccard") as stage:
-            members, candidates = self._search(documents, stage)
-            counted = stage(self._verifier.link_counts(candidates, stage)).withColumnRenamed("doc_id", "copy_of")
+            members, candidates, edges = self._search(documents, stage)
+            counted = stage(self._verifier.link_counts(candidates, edges, stage)).withColumnRenamed("doc_id", "copy_of")
             similar = counted.groupBy("copy_of").agg(F.sum("n_similar").alias("n_similar"))
             roots = connected_components(counted.select("copy_of", "root"), stage).toDF("copy_of", "class_id")
             classes = join_salted(stage(members), similar.join(roots, "copy_of"), "copy_of", "left").select(
@@ -67,16 +67,16 @@ class JaccardJoin:
         of a group of near copies. The second has every ``doc_id`` with the ``copy_of`` that stands for it there.
         """
         with staging(documents.sparkSession, "jaccard") as stage:
-            members, candidates = self._search(documents, stage)
-            links = keep(self._verifier.links(candidates), "similarity-links")
+            members, candidates, edges = self._search(documents, stage)
+            links = keep(self._verifier.links(candidates, edges, stage), "similarity-links")
             return links, keep(members.select("doc_id", "copy_of"), "copies")
 
     @property
     def _verifier(self) -> Verifier:
         return Verifier(self.threshold, self.shingle_words, self.block_bytes)
 
-    def _search(self, documents: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-        """Every document's first copy, and the texts that have a neighbourhood."""
+    def _search(self, documents: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Every document's first copy, the texts that have a neighbourhood, and the forest's edges between those."""
         texts = texts_of(documents)
         sketches = stage(map_texts(texts, self._sketch, "digest binary, signature binary"))
         sketches = sketches.withColumn("digest", F.coalesce("digest", F.col("doc_id").cast("string").cast("binary")))
@@ -87,10 +87,10 @@ class JaccardJoin:
             "doc_id", F.coalesce("copy_of", "doc_id").alias("copy_of"), F.nvl("n_copies", F.lit(1)).alias("n_copies")
         )
 
-        edges = candidate_edges(firsts, self.forest, self.threshold, stage)
+        edges = stage(candidate_edges(firsts, self.forest, self.threshold, stage))
         neighbours = connected_components(edges, stage).toDF("doc_id", "neighbourhood")
         candidates = texts.join(neighbours.join(firsts.select("doc_id", "n_copies"), "doc_id"), "doc_id")
-        return members, stage(candidates)
+        return members, stage(candidates), edges
 
     def _sketch(self, texts: pa.Array) -> Columns:
         """A digest of the words of each text that has any, and the signature of each that has shingles."""

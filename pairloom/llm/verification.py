@@ -1,8 +1,9 @@
 """Exact similarities within neighbourhoods of candidates, however large those are.
 
 A neighbourhood is cut into blocks of bounded size. Two blocks make a tile, whose similarities one task gets as a matrix
-product. In a large neighbourhood, the texts that are so close to its typical text that any two of them must be linked
-form a core, and no two of these are ever compared. A huge group of close copies therefore costs linear work.
+product. A text goes only to the tiles in which it has a candidate, so a long chain of revisions costs linear work. So
+does a huge group of close copies: the texts that are so close to the typical one that any two of them must be linked
+form a core, and no two of these are ever compared.
 """
 
 from __future__ import annotations
@@ -35,36 +36,43 @@ _CANDIDATE = ("neighbourhood", "doc_id", "n_copies", "text")
 
 @dataclass(frozen=True)
 class Verifier:
-    """Works on stored candidates: ``neighbourhood``, ``doc_id``, ``text`` and the ``n_copies`` that it stands for."""
+    """Works on stored candidates: ``neighbourhood``, ``doc_id``, ``text`` and the ``n_copies`` that it stands for.
+
+    Stored ``edges`` lead from a ``doc_id`` to each ``leader`` that it follows. A leader and its followers are compared.
+    """
 
     threshold: float
     shingle_words: int
     block_bytes: int
 
-    def link_counts(self, candidates: DataFrame, stage: Stage) -> DataFrame:
+    def link_counts(self, candidates: DataFrame, edges: DataFrame, stage: Stage) -> DataFrame:
         """Rows of a ``doc_id``, a ``root`` that it is connected with, and ``n_similar`` documents, to be added up."""
         marked = stage(self._with_cores(candidates))
         members = marked.where("is_core").drop("text")
         cores = members.groupBy("neighbourhood").agg(F.min("doc_id").alias("root"), F.sum("n_copies").alias("size"))
         implied = join_salted(members, cores, "neighbourhood").selectExpr("doc_id", "root", "size - n_copies")
-        return map_batches(self._tiles(marked), self._count, "doc_id long, root long, n_similar long").union(implied)
+        tiles = self._tiles(marked, edges, stage)
+        return map_batches(tiles, self._count, "doc_id long, root long, n_similar long").union(implied)
 
-    def links(self, candidates: DataFrame) -> DataFrame:
+    def links(self, candidates: DataFrame, edges: DataFrame, stage: Stage) -> DataFrame:
         """Every linked ``doc_id`` and greater ``other_id`` with their ``similarity``."""
-        tiles = self._tiles(candidates.withColumn("is_core", F.lit(False)))
+        tiles = self._tiles(candidates.withColumn("is_core", F.lit(False)), edges, stage)
         return map_batches(tiles, self._list, "doc_id long, other_id long, similarity double")
 
     def _with_cores(self, candidates: DataFrame) -> DataFrame:
         """Add ``is_core``. The first block of a neighbourhood is its sample, against which every block is measured."""
         blocks = self._in_blocks(candidates.withColumn("is_core", F.lit(False)))
         n_others = F.when(F.col("block") == 0, F.col("n_blocks")).otherwise(1)
+        copies = blocks.where("n_blocks > 1").withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
         schema = "neighbourhood long, doc_id long, n_copies long, text string, is_core boolean"
-        measured = map_batches(_sorted_tiles(blocks.where("n_blocks > 1"), n_others), self._mark_cores, schema)
+        measured = map_batches(_sorted_tiles(copies), self._mark_cores, schema)
         return measured.union(blocks.where("n_blocks = 1").select(*measured.columns))
 
-    def _tiles(self, marked: DataFrame) -> DataFrame:
+    def _tiles(self, marked: DataFrame, edges: DataFrame, stage: Stage) -> DataFrame:
         blocks = self._in_blocks(marked).where("n_outer_blocks > 0")
-        return _sorted_tiles(blocks, F.expr("if(is_core, n_outer_blocks, n_blocks)"))
+        divided = blocks.where("n_blocks > 1")
+        at_home = blocks.where(~F.col("is_core")).withColumn("other", F.col("block"))
+        return _sorted_tiles(at_home.unionByName(divided.join(_partner_blocks(divided, edges, stage), "doc_id")))
 
     def _in_blocks(self, marked: DataFrame) -> DataFrame:
         """Deal each neighbourhood's outer texts into its first blocks, and its core into the others."""
@@ -140,10 +148,20 @@ class Verifier:
         return np.divmod(cells[run_bounds(cells)[:-1]], len(tile))
 
 
-def _sorted_tiles(blocks: DataFrame, n_others: Column) -> DataFrame:
-    """Copy each text to the tiles of its block with the first ``n_others`` blocks."""
-    copies = blocks.select(*_CANDIDATE, "block", F.explode(F.sequence(F.lit(0), n_others - 1)).alias("other"))
-    tiles = copies.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+def _partner_blocks(blocks: DataFrame, edges: DataFrame, stage: Stage) -> DataFrame:
+    """Each ``doc_id`` with every ``other`` block in which it has a candidate. Cores look for outer blocks only."""
+    places = blocks.select("doc_id", "block", "is_core")
+    members = stage(places.join(edges, "doc_id").unionByName(places.withColumn("leader", F.col("doc_id"))))
+    reached = members.select("leader", F.col("block").alias("other"), "is_core").distinct()
+    offered = reached.withColumn("is_core", F.expr("explode(if(is_core, array(false), array(false, true)))"))
+    found = join_salted(members, offered, ["leader", "is_core"])
+    return found.where("other != block").select("doc_id", "other").distinct()
+
+
+def _sorted_tiles(copies: DataFrame) -> DataFrame:
+    """Bring each copy of a text to the tile of its ``block`` and the ``other`` one."""
+    corners = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    tiles = copies.select(*_CANDIDATE, "block", *corners)
     return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block", "doc_id")
 
 

@@ -68,10 +68,24 @@ def test_links_between_different_texts(spark, texts):
 def test_a_large_group_of_close_copies_needs_no_tiles(spark):
     rows = [(0, seed, 2, edited(prose(0, 200), 1, seed)) for seed in range(300)]
     candidates = spark.createDataFrame(rows, "neighbourhood long, doc_id long, n_copies long, text string")
+    edges = spark.range(1, 300).selectExpr("id AS doc_id", "0L AS leader")
     verifier = Verifier(threshold=0.8, shingle_words=5, block_bytes=20_000)
-    assert verifier._tiles(verifier._with_cores(candidates).checkpoint()).isEmpty()
     with staging(spark, "test") as stage:
-        assert_same_rows(verifier.link_counts(candidates, stage), [(seed, 0, 598) for seed in range(300)])
+        assert verifier._tiles(stage(verifier._with_cores(candidates)), edges, stage).isEmpty()
+        assert_same_rows(verifier.link_counts(candidates, edges, stage), [(seed, 0, 598) for seed in range(300)])
+
+
+def test_a_long_chain_of_revisions_is_verified_in_linear_work(spark):
+    # Each text has 100 shingles, of which it shares 90 with the next one and 80 with the one after that.
+    chain = [" ".join(f"w{n}" for n in range(10 * step, 10 * step + 104)) for step in range(600)]
+    join = JaccardJoin(block_bytes=2000)
+    with staging(spark, "test") as stage:
+        _, candidates, edges = join._search(documents(spark, chain), stage)
+        tiles = join._verifier._tiles(candidates.selectExpr("*", "false AS is_core"), edges, stage)
+        n_blocks, n_copies = tiles.selectExpr("max(high)", "count(*)").first()
+        links = join._verifier.links(candidates, edges, stage)
+        assert_same_rows(links, [(a, b, 90 / 110) for a, b in pairwise(range(len(chain)))])
+    assert n_blocks > 150 and n_copies < 15 * len(chain)
 
 
 def test_labels_agree_as_often_as_texts_are_similar():
