@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_letters, digits
 
 import numpy as np
 import pandas as pd
@@ -25,9 +26,14 @@ SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
 REPEAT_WINDOW = 3
 
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, family long"
+_MEASURES = (
+    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "content_share double, family long"
+)
 # Quartiles are read from a histogram of log perplexities with this many bins per nat.
 _BINS_PER_NAT = 2000
+# A text without content would score ever higher with its length. This keeps perplexities finite and the bins few.
+MAX_NATS = 32.0
 
 
 @dataclass(frozen=True)
@@ -35,8 +41,9 @@ class QualityRules:
     """The base rules, and how each language's band of accepted perplexities is drawn.
 
     The band reaches ``fence`` times the distance between the quartiles of log perplexity beyond each of them, and at
-    least ``min_margin`` nats. A clean corpus therefore loses next to nothing, where fixed percentiles would always cut
-    their share. A language with fewer than ``min_texts`` different texts has no band.
+    least ``min_margin`` nats, which leaves a short text room for an address or a quotation. A clean corpus therefore
+    loses next to nothing, where fixed percentiles would always cut their share. A language with fewer than
+    ``min_texts`` different texts has no band.
 
     Copies and near copies count once for the quartiles. A text whose copies exceed ``max_copy_share`` of its language
     is predictable because it has taught the model itself, so the lower limit spares it and leaves it to deduplication.
@@ -45,7 +52,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     fence: float = 3.0
-    min_margin: float = 0.05
+    min_margin: float = 0.25
     min_texts: int = 20
     max_copy_share: float = 0.001
 
@@ -60,6 +67,9 @@ def judge_quality(
     the words in windows of three that occur more than once. Without a ``model``, one is trained on all the documents.
     Bands come from all documents that pass the base rules.
 
+    Perplexity is taken per byte of content: letters, digits, all that is not ASCII, and the byte that ends each run of
+    those. Other bytes cost their probability but add no length, so padding with predictable symbols raises it.
+
     A null text is empty and fails the base rules, and a null ``lang`` is a language of its own. Rows without an id
     are left out, rows that share one count once, and other columns are ignored. Texts of any length are measured
     whole, and no documents give no rows.
@@ -70,7 +80,8 @@ def judge_quality(
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     keys = {"language": F.xxhash64("lang"), "family": F.xxhash64("lang", "family")}
     measured = map_texts(texts, measure, _MEASURES).withColumns({"base_failed": base_failed, **keys})
-    scored = keep(measured.join(scores, "doc_id"), "quality")
+    per_content = F.least(value / F.col("content_share"), F.lit(MAX_NATS))
+    scored = keep(measured.join(scores, "doc_id").withColumn("log_perplexity", per_content), "quality")
 
     families = scored.where(~F.col("base_failed")).groupBy("language", "family")
     families = families.agg(F.count("*").alias("n_members"), F.max(value).alias("log_perplexity"))
@@ -114,7 +125,7 @@ def _bands(families: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def measure(texts: pa.Array) -> Columns:
-    """The counts that the base rules use, and a hash that near copies mostly share: that of their least shingle."""
+    """The base rules' counts, the share of content, and a hash that near copies mostly share: their least shingle."""
     data, (words, distinct) = Ragged.of_bytes(texts), number_words(texts)
     kinds = np.zeros(256, np.uint8)
     kinds[list(SPACES)] = kinds[0x80:0xC0] = 1
@@ -127,10 +138,21 @@ def measure(texts: pa.Array) -> Columns:
         data.count(kinds == 2),
         _n_repeated_lines(texts),
         _n_repeated_words(words),
+        _content_share(data),
         np.minimum.reduceat(shingles.values, shingles.offsets[:-1]).view(np.int64),
     )
 
 
+def _content_share(texts: Ragged) -> np.ndarray:
+    """The end of a text counts as one more byte of content, as the model predicts it too."""
+    letters = np.zeros(256, bool)
+    letters[list((ascii_letters + digits).encode())] = letters[0x80:] = True
+    is_letter = letters.take(texts.values)
+    follows_letter = np.append(False, is_letter)
+    follows_letter[texts.offsets] = False
+    return 1 - texts.count(~(is_letter | follows_letter[:-1])) / (texts.lengths + 1)
+
+
 def _n_repeated_lines(texts: pa.Array) -> np.ndarray:
     lines, distinct = number_parts(pc.split_pattern(texts.fill_null(""), "\n"))
     has_word = pc.binary_length(pc.ascii_ltrim_whitespace(distinct)).to_numpy() > 0

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pairloom.llm import jobs, kneser_ney
-from pairloom.llm.quality import judge_quality, measure
+from pairloom.llm.quality import MAX_NATS, judge_quality, measure
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import load
 
@@ -26,6 +27,11 @@ def measures(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def content_share(text):
+    data = (text or "").encode()
+    return (len(b"".join(re.findall(rb"(?s)[0-9A-Za-z\x80-\xff]+.?", data))) + 1) / (len(data) + 1)
+
+
 class TextbookModel:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
@@ -64,7 +70,9 @@ class TextbookModel:
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(ODD_TEXTS) | st.text("ab é\n\n  \r#\u00a0", max_size=60), min_size=1))
 def test_measures_follow_their_definitions(texts):
-    assert list(zip(*measure(pa.array(texts, pa.string()))[:5])) == list(map(measures, texts))
+    *counts, shares, _ = measure(pa.array(texts, pa.string()))
+    assert list(zip(*counts)) == list(map(measures, texts))
+    assert shares == pytest.approx(list(map(content_share, texts)))
 
 
 def test_perplexities_of_seen_and_unseen_texts_with_most_of_the_model_joined(spark):
@@ -102,6 +110,18 @@ def test_bands_reject_both_extremes_and_spare_a_large_group_of_copies(spark):
     assert rows[120].perplexity > rows[120].max_perplexity and rows[121].perplexity < rows[121].min_perplexity
 
 
+def test_padding_with_symbols_is_rejected_although_the_model_has_learned_it(spark):
+    clean = [prose(seed, 300) for seed in range(80)]
+    # Junk made up for the test: words that end in rows of symbols, and a text without a letter.
+    padded = [prose(seed, 300).replace(" ", f"{'#*$%&'[seed % 5] * 3} ") for seed in range(80, 90)]
+    no_content = " ".join(map("".join, product("#*$%&|<>", repeat=4)))
+
+    rows = sorted(judge_quality(documents(spark, [*clean, *padded, no_content])).collect())
+
+    assert [row.kept for row in rows] == [True] * 80 + [False] * 11 and not any(row.base_failed for row in rows)
+    assert rows[-1].perplexity == pytest.approx(math.exp(MAX_NATS))
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     rows = {row.doc_id: row for row in jobs.rate_quality(spark, sample_dir).collect()}
     assert {key: row[1:6] for key, row in rows.items()} == {
@@ -109,4 +129,4 @@ def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, sample_dir):
     }
     labelled = [(label["quality"], rows[label["doc_id"]]) for label in load(sample_dir, "labels")]
     bad, good = ([row.kept for label, row in labelled if label == grade and not row.base_failed] for grade in (0, 1))
-    assert mean(good) > 0.95 and mean(bad) < 0.7
+    assert mean(good) > 0.95 and mean(bad) < 0.1
