@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney model of byte n-grams for each language (Chen and Goodman 1998).
 
 Bytes need no vocabulary, suit scripts without spaces, and keep a model that scores its own training corpus from
-learning single documents by heart. Nothing is pruned.
+learning single documents by heart. Nothing is pruned. This model sees spelling; ``word_grams`` sees wording.
 
 The model gives each n-gram one weight: what knowing it adds to the log probability of its last byte, plus the log of
 the share that it leaves to shorter contexts when the next byte is predicted (Heafield, Koehn and Lavie 2012). A text's
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -51,18 +51,23 @@ class LanguageModel:
     order: int
     shards: DataFrame
 
+    def tail(self) -> DataFrame:
+        """The ``key`` and ``weight`` of each n-gram outside the head."""
+        rare = self.shards.where(~F.col("is_head"))
+        return rare.select(F.inline(F.arrays_zip("keys", "weights"))).toDF("key", "weight")
+
 
 def train(texts: DataFrame, order: int = ORDER, head_entries: int = HEAD_ENTRIES) -> LanguageModel:
     """Count all n-grams of ``text`` by ``lang`` and estimate the model. A null text is empty; null is a language."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 1 and {MAX_ORDER}.")
     with staging(texts.sparkSession, "n-grams") as stage:
-        inputs = texts.select("text", _language())
+        inputs = texts.select("text", language_key())
         counted = map_batches(inputs, partial(_count, order=order), "language long, gram long, count long")
         top_counts = stage(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))
         counts = stage(_with_lower_orders(top_counts, order))
-        entries = stage(_weights(stage(_discounted(counts, stage(_discounts(counts)))), order))
-        return LanguageModel(order, keep(_sorted_arrays(entries, head_entries), "language-model"))
+        entries = stage(_weights(stage(_discounted(counts, stage(estimate_discounts(counts)))), order))
+        return LanguageModel(order, keep(sorted_arrays(_with_keys(entries), head_entries), "language-model"))
 
 
 def log_perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -71,23 +76,28 @@ def log_perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
     Texts are not shuffled. Tasks add up the broadcast weights, and send out only the hashes of the rarer n-grams.
     A language that the model has not seen has the perplexity of random bytes.
     """
+    log_perplexity = math.log(N_SYMBOLS) - F.col("weight")
+    return mean_weights(texts, model, _score).select("doc_id", log_perplexity.alias("log_perplexity"))
+
+
+def mean_weights(texts: DataFrame, model: LanguageModel, scorer: Callable[..., Iterator[Columns]]) -> DataFrame:
+    """Each ``doc_id`` with its ``weight`` per symbol: what ``scorer`` finds in the head, and asks of the tail."""
     head = model.shards.where("is_head").toArrow()
     keys, weights = (Ragged.of_lists(head[name].combine_chunks()).values for name in ("keys", "weights"))
     by_key = np.argsort(keys)
     shared = texts.sparkSession.sparkContext.broadcast((keys[by_key], weights[by_key]))
-    score = partial(_score, order=model.order, head=shared)
+    score = partial(scorer, order=model.order, head=shared)
     schema = "doc_id long, key long, times long, weight double"
-    terms = keep(map_batches(texts.select("doc_id", "text", _language()), score, schema), "log-probabilities")
+    terms = keep(map_batches(texts.select("doc_id", "text", language_key()), score, schema), "log-probabilities")
 
-    tail = model.shards.where(~F.col("is_head")).select(F.inline(F.arrays_zip("keys", "weights"))).toDF("key", "weight")
-    looked_up = join_salted(terms.where("key IS NOT NULL").drop("weight"), tail, "key")
+    looked_up = join_salted(terms.where("key IS NOT NULL").drop("weight"), model.tail(), "key")
     rare = looked_up.select("doc_id", F.lit(0).alias("n_symbols"), (F.col("times") * F.col("weight")).alias("weight"))
     frequent = terms.where("key IS NULL").select("doc_id", F.col("times").alias("n_symbols"), "weight")
-    log_perplexity = math.log(N_SYMBOLS) - F.sum("weight") / F.sum("n_symbols")
-    return frequent.unionByName(rare).groupBy("doc_id").agg(log_perplexity.alias("log_perplexity"))
+    mean = F.sum("weight") / F.sum("n_symbols")
+    return frequent.unionByName(rare).groupBy("doc_id").agg(mean.alias("weight"))
 
 
-def _language() -> Column:
+def language_key() -> Column:
     return F.xxhash64("lang").alias("language")
 
 
@@ -105,7 +115,7 @@ def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def _discounts(counts: DataFrame) -> DataFrame:
+def estimate_discounts(counts: DataFrame) -> DataFrame:
     """The three discounts of each language and order, from how many grams have the counts 1 to 4."""
     having = {count: F.count_if(F.col("count") == count) for count in range(1, 5)}
     ratio = F.try_divide(having[1], having[1] + 2 * having[2])
@@ -146,19 +156,23 @@ def _weights(grams: DataFrame, order: int) -> DataFrame:
     return reduce(DataFrame.union, terms).groupBy("language", "n", "gram").agg(*totals)
 
 
-def _sorted_arrays(entries: DataFrame, head_entries: int) -> DataFrame:
-    """Hash the grams and store them in sorted shards. The head takes whole classes of frequency while they fit."""
+def _with_keys(entries: DataFrame) -> DataFrame:
+    @F.arrow_udf("long")
+    def hash_grams(languages: pa.Array, lengths: pa.Array, grams: pa.Array) -> pa.Array:
+        return pa.array(_keys(*(column.to_numpy().astype(np.uint64) for column in (languages, lengths, grams))))
+
+    return entries.withColumn("key", hash_grams("language", "n", "gram"))
+
+
+def sorted_arrays(entries: DataFrame, head_entries: int) -> DataFrame:
+    """Store keys and weights in sorted shards. The head takes whole classes of frequency while they fit."""
     rarity = -F.floor(4 * F.log2("frequency"))
     n_entries, head_rarity = 0, -math.inf
     for level, count in sorted(entries.groupBy(rarity).count().collect()):
         n_entries += count
         head_rarity = level if n_entries <= head_entries else head_rarity
 
-    @F.arrow_udf("long")
-    def hash_grams(languages: pa.Array, lengths: pa.Array, grams: pa.Array) -> pa.Array:
-        return pa.array(_keys(*(column.to_numpy().astype(np.uint64) for column in (languages, lengths, grams))))
-
-    hashed = entries.select(hash_grams("language", "n", "gram").alias("key"), "weight", rarity <= head_rarity)
+    hashed = entries.select("key", "weight", rarity <= head_rarity)
     shard = F.pmod("key", F.lit(n_entries // SHARD_ENTRIES + 1))
     rows = hashed.toDF("key", "weight", "is_head").withColumn("shard", shard)
     ordered = rows.repartition("shard").sortWithinPartitions("shard", "is_head", "key")

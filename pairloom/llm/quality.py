@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.llm import kneser_ney
+from pairloom.llm import kneser_ney, word_grams
 from pairloom.llm.batches import Columns, map_texts
 from pairloom.llm.documents import texts_of
 from pairloom.llm.minhash import SHINGLE_WORDS, shingle_hashes, word_hashes
@@ -30,6 +30,7 @@ _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "content_share double, family long"
 )
+_WORD_SCORES = ("wording", "vocabulary")
 # Quartiles are read from a histogram of log perplexities with this many bins per nat.
 _BINS_PER_NAT = 2000
 # A text without content would score ever higher with its length. This keeps perplexities finite and the bins few.
@@ -64,33 +65,54 @@ def judge_quality(
 
     Words are runs of anything but ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
     characters of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words``
-    the words in windows of three that occur more than once. Without a ``model``, one is trained on all the documents.
-    Bands come from all documents that pass the base rules.
+    the words in windows of three that occur more than once. Without a ``model`` of bytes, one is trained on all the
+    documents. Bands come from all documents that pass the base rules.
 
     Perplexity is taken per byte of content: letters, digits, all that is not ASCII, and the byte that ends each run of
     those. Other bytes cost their probability but add no length, so padding with predictable symbols raises it.
 
+    A model of the word n-grams of all the documents exposes junk that is well spelled, by ``wording_perplexity``. Loose
+    copies of such junk can vouch for each other's phrases, so ``vocabulary_perplexity`` asks the model's lowest order
+    alone. Both have upper limits only, because passages that recur elsewhere are a matter for deduplication.
+
     A null text is empty and fails the base rules, and a null ``lang`` is a language of its own. Rows without an id
     are left out, rows that share one count once, and other columns are ignored. Texts of any length are measured
     whole, and no documents give no rows.
     """
-    texts = texts_of(documents, "lang")
-    scores = kneser_ney.log_perplexities(texts, model or kneser_ney.train(texts))
-    n_words, value = F.col("n_words"), F.col("log_perplexity")
+    texts, n_words = texts_of(documents, "lang"), F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    keys = {"language": F.xxhash64("lang"), "family": F.xxhash64("lang", "family")}
-    measured = map_texts(texts, measure, _MEASURES).withColumns({"base_failed": base_failed, **keys})
+    measured = keep(map_texts(texts, measure, _MEASURES).withColumn("base_failed", base_failed), "measures")
+    return _verdicts(texts, measured, rules, model)
+
+
+def _verdicts(
+    texts: DataFrame, measured: DataFrame, rules: QualityRules, model: kneser_ney.LanguageModel | None = None
+) -> DataFrame:
+    measured = measured.withColumns({"language": F.xxhash64("lang"), "family": F.xxhash64("lang", "family")})
+    shared = measured.groupBy("family").count().where("count > 1").select("family")
+    copies = keep(join_salted(measured.select("doc_id", "family"), shared, "family"), "copies")
+    wording, vocabulary = (word_grams.log_perplexities(texts, words) for words in word_grams.train(texts, copies))
+    spelling = kneser_ney.log_perplexities(texts, model or kneser_ney.train(texts))
+    value = F.col("log_perplexity")
     per_content = F.least(value / F.col("content_share"), F.lit(MAX_NATS))
-    scored = keep(measured.join(scores, "doc_id").withColumn("log_perplexity", per_content), "quality")
+    scored = measured.join(spelling, "doc_id").join(wording.toDF("doc_id", "wording"), "doc_id")
+    scored = scored.join(vocabulary.toDF("doc_id", "vocabulary"), "doc_id")
+    scored = keep(scored.withColumn("log_perplexity", per_content), "quality")
 
+    worst = (F.max(name).alias(name) for name in ("log_perplexity", *_WORD_SCORES))
     families = scored.where(~F.col("base_failed")).groupBy("language", "family")
-    families = families.agg(F.count("*").alias("n_members"), F.max(value).alias("log_perplexity"))
-    bands = broadcast_if_small(keep(_bands(families, rules), "bands"))
+    families = families.agg(F.count("*").alias("n_members"), *worst)
+    bands = _bands(families, value, rules)
+    for name in _WORD_SCORES:
+        limits = _bands(families, F.col(name), rules).select("language", F.col("upper").alias(f"max_{name}"))
+        bands = bands.join(limits, "language")
+    bands = broadcast_if_small(keep(bands, "bands"))
     copied = families.where("n_members > 1").select("family", "n_members")
     judged = join_salted(scored, copied, "family", "left").join(bands, "language", "left")
 
     is_self_taught = F.zeroifnull(F.col("n_members") - 1) > rules.max_copy_share * F.col("n_documents")
     in_band = (value <= F.col("upper")) & ((value >= F.col("lower")) | is_self_taught)
+    in_band &= (F.col("wording") <= F.col("max_wording")) & (F.col("vocabulary") <= F.col("max_vocabulary"))
     return judged.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         (~F.col("base_failed") & F.coalesce(in_band, F.lit(True))).alias("kept"),
@@ -98,11 +120,12 @@ def judge_quality(
         F.exp(value).alias("perplexity"),
         F.exp("lower").alias("min_perplexity"),
         F.exp("upper").alias("max_perplexity"),
+        *(F.exp(name).alias(f"{name}_perplexity") for score in _WORD_SCORES for name in (score, f"max_{score}")),
     )
 
 
-def _bands(families: DataFrame, rules: QualityRules) -> DataFrame:
-    bins = families.groupBy("language", F.round(F.col("log_perplexity") * _BINS_PER_NAT).alias("bin"))
+def _bands(families: DataFrame, value: Column, rules: QualityRules) -> DataFrame:
+    bins = families.groupBy("language", F.round(value * _BINS_PER_NAT).alias("bin"))
     histogram = bins.agg(F.count("*").alias("n_texts"), F.sum("n_members").alias("n_documents"))
     language = Window.partitionBy("language")
     share_so_far = F.sum("n_texts").over(language.orderBy("bin")) / F.sum("n_texts").over(language)

@@ -1,6 +1,7 @@
 """Quality measures and the language model against their definitions, and the verdicts that follow from them."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import product
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairloom.llm import jobs, kneser_ney
+from pairloom.llm import jobs, kneser_ney, word_grams
 from pairloom.llm.quality import MAX_NATS, judge_quality, measure
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import load
@@ -35,6 +36,8 @@ def content_share(text):
 class TextbookModel:
     """Interpolated modified Kneser-Ney by its recursive definition."""
 
+    n_symbols = 256
+
     def __init__(self, texts, order):
         self.order, self.discounts, self.followers = order, {}, defaultdict(dict)
         counts = Counter(gram for text in texts for gram in self.grams(text))
@@ -55,7 +58,7 @@ class TextbookModel:
 
     def probability(self, gram):
         if not gram:
-            return 1 / 256
+            return 1 / self.n_symbols
         shorter, seen = self.probability(gram[1:]), self.followers.get(gram[:-1])
         if not seen:
             return shorter
@@ -67,6 +70,31 @@ class TextbookModel:
         return -sum(count * math.log(self.probability(gram)) for gram, count in grams.items()) / grams.total()
 
 
+class TextbookWordModel(TextbookModel):
+    """The same over the words of families of texts, taking each gram's count out before predicting it."""
+
+    def grams(self, family):
+        return {gram for text in family for gram in self.windows(text)}
+
+    def windows(self, text):
+        padded = ["begin"] * (self.order - 1) + (text or "").encode().split() + ["end"]
+        return [tuple(padded[at : at + self.order]) for at in range(len(padded) - self.order + 1)]
+
+    def left_out(self, gram):
+        self.n_symbols, before = len(self.followers[()]) + 1, {}
+        for at in range(self.order):
+            before[gram[at:-1]] = seen = self.followers[gram[at:-1]]
+            self.followers[gram[at:-1]] = Counter(seen) - Counter(gram[-1:])
+            if seen[gram[-1]] > 1:
+                break
+        probability = self.probability(gram)
+        self.followers.update(before)
+        return probability
+
+    def log_perplexity(self, text):
+        return -mean(math.log(self.left_out(gram)) for gram in self.windows(text))
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(ODD_TEXTS) | st.text("ab é\n\n  \r#\u00a0", max_size=60), min_size=1))
 def test_measures_follow_their_definitions(texts):
@@ -93,6 +121,47 @@ def test_perplexities_of_seen_and_unseen_texts_with_most_of_the_model_joined(spa
     assert 0 < sum(len(shard["keys"]) for shard in shards if shard.is_head) <= 200
 
 
+def test_word_perplexities_count_each_family_once_with_most_of_the_model_joined(spark):
+    original = prose(99, 150, 60)
+    relatives = [original, original, edited(original, 3, 0)]
+    families = [relatives, ["ab " * 50], *([prose(seed, 150, 60)] for seed in range(20))]
+    corpora = {"a": families, None: [[text] for text in ODD_TEXTS]}
+    texts = [(text, lang) for lang, corpus in corpora.items() for family in corpus for text in family]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, lang string")
+    copies = spark.range(len(relatives)).selectExpr("id AS doc_id", "7L AS family")
+
+    model, _ = word_grams.train(table, copies, head_entries=100)
+    found = dict(word_grams.log_perplexities(table, model).collect())
+
+    textbook = {lang: TextbookWordModel(corpus, 3) for lang, corpus in corpora.items()}
+    expected = {i: textbook[lang].log_perplexity(text) for i, (text, lang) in enumerate(texts)}
+    assert found == pytest.approx(expected, abs=1e-5)
+    assert model.tail().count() > 100
+
+
+def test_keyword_lists_without_symbols_and_shuffled_words_are_rejected(spark):
+    phrases = [prose(seed, 4) for seed in range(300)]
+    clean = [" ".join(random.Random(seed).sample(phrases, 60)) for seed in range(81)]
+    # Junk made up for the test: well-spelled words, once as a list without repeats and once in the wrong order.
+    keywords = " ".join(dict.fromkeys(random.Random(0).sample(" ".join(clean).split(), 120)))
+    shuffled = " ".join(random.Random(0).sample(clean.pop().split(), 240))
+
+    rows = sorted(judge_quality(documents(spark, [*clean, keywords, shuffled])).collect())
+
+    assert [row.kept for row in rows] == [True] * 80 + [False] * 2
+    assert all(not row.base_failed and row.min_perplexity < row.perplexity < row.max_perplexity for row in rows)
+
+
+def test_labelled_keyword_lists_are_rejected_without_their_separators(spark, sample_dir):
+    table = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    bad = {label["doc_id"] for label in load(sample_dir, "labels") if label["quality"] == 0}
+    lists = bad & {row["doc_id"] for row in load(sample_dir, "documents") if row["text"].count(" | ") > 20}
+
+    rows = judge_quality(table.selectExpr("doc_id", "lang", "replace(text, ' | ', ' ') AS text")).collect()
+
+    assert {row.kept for row in rows if row.doc_id in lists and not row.base_failed} == {False}
+
+
 def test_bands_reject_both_extremes_and_spare_a_large_group_of_copies(spark):
     clean = [prose(seed, 300) for seed in range(80)]
     copies = [clean[0]] * 30 + [edited(clean[0], 1, seed) for seed in range(10)]
