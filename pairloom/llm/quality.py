@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_letters, digits
 
 import numpy as np
@@ -44,7 +44,7 @@ class QualityRules:
     The band reaches ``fence`` times the distance between the quartiles of log perplexity beyond each of them, and at
     least ``min_margin`` nats, which leaves a short text room for an address or a quotation. A clean corpus therefore
     loses next to nothing, where fixed percentiles would always cut their share. A language with fewer than
-    ``min_texts`` different texts has no band.
+    ``min_texts`` different texts is judged by models and bands that are pooled over all documents, however few.
 
     Copies and near copies count once for the quartiles. A text whose copies exceed ``max_copy_share`` of its language
     is predictable because it has taught the model itself, so the lower limit spares it and leaves it to deduplication.
@@ -82,12 +82,20 @@ def judge_quality(
     texts, n_words = texts_of(documents, "lang"), F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
     measured = keep(map_texts(texts, measure, _MEASURES).withColumn("base_failed", base_failed), "measures")
-    return _verdicts(texts, measured, rules, model)
+    judged = _verdicts(texts, measured, rules, model)
+    lacks_band = ~F.col("base_failed") & F.isnull("max_perplexity")
+    unjudged = judged.where(lacks_band).select("doc_id", "lang")
+    if unjudged.isEmpty():
+        return judged
+    as_one_language = (table.withColumn("lang", F.lit("")) for table in (texts, measured))
+    pooled = _verdicts(*as_one_language, replace(rules, min_texts=1))
+    return judged.where(~lacks_band).unionByName(pooled.drop("lang").join(unjudged, "doc_id"))
 
 
 def _verdicts(
     texts: DataFrame, measured: DataFrame, rules: QualityRules, model: kneser_ney.LanguageModel | None = None
 ) -> DataFrame:
+    """``kept`` is null where a text passes the base rules and its language has no band."""
     measured = measured.withColumns({"language": F.xxhash64("lang"), "family": F.xxhash64("lang", "family")})
     shared = measured.groupBy("family").count().where("count > 1").select("family")
     copies = keep(join_salted(measured.select("doc_id", "family"), shared, "family"), "copies")
@@ -115,7 +123,7 @@ def _verdicts(
     in_band &= (F.col("wording") <= F.col("max_wording")) & (F.col("vocabulary") <= F.col("max_vocabulary"))
     return judged.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        (~F.col("base_failed") & F.coalesce(in_band, F.lit(True))).alias("kept"),
+        (~F.col("base_failed") & in_band).alias("kept"),
         "lang",
         F.exp(value).alias("perplexity"),
         F.exp("lower").alias("min_perplexity"),

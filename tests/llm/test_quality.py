@@ -174,11 +174,21 @@ def test_bands_reject_both_extremes_and_spare_a_large_group_of_copies(spark):
     rows = sorted(judge_quality(documents(spark, texts, langs)).collect())
 
     assert [row[1:6] for row in rows] == list(map(measures, texts))
-    assert [row.kept for row in rows] == [True] * 120 + [False] * (3 + len(ODD_TEXTS)) + [True] * 2
+    assert [row.kept for row in rows] == [True] * 120 + [False] * (3 + len(ODD_TEXTS)) + [False, True]
+    assert [row.lang for row in rows] == langs
     assert [row.base_failed for row in rows[120:124]] == [False, False, True, True]
     assert rows[120].perplexity > rows[120].max_perplexity and rows[121].perplexity < rows[121].min_perplexity
 
 
+def test_junk_is_rejected_although_no_language_has_enough_texts_for_a_band(spark):
+    # Junk made up for the test: words that end in rows of symbols.
+    texts = [*(prose(seed, 300) for seed in range(11)), prose(11, 300).replace(" ", "### ")]
+
+    rows = sorted(judge_quality(documents(spark, texts, ["a", "b", None] * 4)).collect())
+
+    assert [row.kept for row in rows] == [True] * 11 + [False] and not rows[-1].base_failed
+
+
 def test_padding_with_symbols_is_rejected_although_the_model_has_learned_it(spark):
     clean = [prose(seed, 300) for seed in range(80)]
     # Junk made up for the test: words that end in rows of symbols, and a text without a letter.
