@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, SparkContext
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, decoders, pre_tokenizers
 
 from pairloom.functions.prompts import ChatTemplate
 from pairloom.functions.text import WHITESPACE
@@ -30,6 +30,11 @@ _BYTES_PER_CACHE_ENTRY = 128
 _CUT = b"\xff"
 _CUT_AFTER_WHITESPACE = f"({'|'.join(WHITESPACE)})".encode() + _CUT
 
+# A byte-level vocabulary spells visible bytes as themselves, and the others as the characters from U+0100 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_INVISIBLE = sorted(set(range(0x100)) - set(_VISIBLE))
+_BYTE_OF = {chr(code): byte for code, byte in (*zip(_VISIBLE, _VISIBLE), *enumerate(_INVISIBLE, 0x100))}
+
 
 class Vocabulary:
     """Encodes and decodes batches of texts. It is broadcast once and parsed once per Python worker.
@@ -117,6 +122,15 @@ class Vocabulary:
         known = [ids[(ids >= 0) & (ids < self.size)].tolist() for ids in arrays]
         return self._tokenizer.decode_batch(known, skip_special_tokens=skip_special)
 
+    def token_bytes(self) -> dict[int, bytes] | None:
+        """The bytes of each id that is not special, or None if decoding is more than putting those in a row."""
+        tokenizer = self._tokenizer
+        if not isinstance(tokenizer.decoder, decoders.ByteLevel):
+            return None
+        special = {token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special}
+        tokens = enumerate(map(tokenizer.id_to_token, range(self.size)))
+        return {token_id: _bytes_of(token) for token_id, token in tokens if token and token not in special}
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -156,6 +170,11 @@ def default_vocabulary() -> Vocabulary:
     return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
 
 
+def _bytes_of(token: str) -> bytes:
+    """An added token may be spelled as plain text."""
+    return bytes(map(_BYTE_OF.get, token)) if _BYTE_OF.keys() >= set(token) else token.encode()
+
+
 def _first_known(*ids: int | None) -> int:
     return next(token_id for token_id in ids if token_id is not None)
 

@@ -1,12 +1,14 @@
-"""Columns that need a vocabulary, computed in Python over Arrow batches."""
+"""Columns that need a vocabulary, computed in Python over Arrow batches or by a join."""
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairloom.functions.text import join_in_order
 from pairloom.models.vocabulary import Vocabulary
+from pairloom.operators.layout import spread
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -53,3 +55,22 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         return pa.array([None if row is None else next(texts) for row in rows], pa.string())
 
     return decode_ids(ids)
+
+
+def decode_rows(table: DataFrame, ids: str, name: str, vocabulary: Vocabulary) -> DataFrame:
+    """Replace the column ``ids`` by its text, as ``decode`` gives it, by joining each id to its bytes.
+
+    Vocabularies that are not byte-level have decoding rules of their own, and go through ``decode``.
+    """
+    others, token_bytes = table.drop(ids).columns, vocabulary.token_bytes()
+    if token_bytes is None:
+        return spread(table).select(*others, decode(ids, vocabulary).alias(name))
+    # A token can end inside a character, so the bytes travel in hexadecimal until their row is whole.
+    spellings = pa.table({"_id": list(token_bytes), "_hex": [data.hex() for data in token_bytes.values()]})
+    # Rows are dealt out before they are exploded, so that regrouping them shuffles nothing.
+    rows = table.withColumn("_row", F.monotonically_increasing_id()).repartition("_row")
+    tokens = rows.select("_row", *others, F.isnull(ids).alias("_is_null"), F.posexplode_outer(ids).alias("_at", "_id"))
+    spelled = tokens.join(F.broadcast(table.sparkSession.createDataFrame(spellings)), "_id", "left")
+    joined = spelled.groupBy("_row", *others, "_is_null").agg(join_in_order(F.col("_hex"), "_at").alias("_hex"))
+    text = F.make_valid_utf8(F.unhex("_hex").cast("string"))
+    return joined.select(*others, F.when(~F.col("_is_null"), text).alias(name))

@@ -179,8 +179,8 @@ def cut_at_terminator(spark: SparkSession, data_dir: str, vocabulary: Vocabulary
 
 def decode_tokens(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | None = None) -> DataFrame:
     """The full transcript of each row of raw model calls, prompt included, without special tokens."""
-    transcript = subwords.decode("token_ids", vocabulary or default_vocabulary())
-    return spread(read_table(spark, data_dir, "generations")).select("generation_id", transcript.alias("transcript"))
+    calls = read_table(spark, data_dir, "generations").select("generation_id", "token_ids")
+    return subwords.decode_rows(calls, "token_ids", "transcript", vocabulary or default_vocabulary())
 
 
 def project_scoring_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Translating tables, decoding calls and carrying runs on. All notes here are made up for the tests."""
 
+import random
 import sys
 from collections import defaultdict
 from dataclasses import replace
@@ -238,6 +239,20 @@ def test_decode_generations(spark, data_dir):
     assert_same_rows(steps.decode_tokens(spark, data_dir), transcripts)
 
 
+def test_transcripts_are_decoded_without_python_even_from_broken_characters(spark, vocabulary, tmp_path):
+    # Ids made up for the test. The first 256 are single bytes, which in random order are mostly not UTF-8.
+    generator = random.Random(0)
+    id_lists = [generator.choices(range(256), k=40) for _ in range(2000)] + [[], list(range(-1, vocabulary.size + 3))]
+    calls = [*enumerate(id_lists), (None, None)] * 2
+    table = spark.createDataFrame(calls, "generation_id long, token_ids array<long>")
+    table.write.parquet(f"{tmp_path}/generations.parquet")
+
+    decoded = steps.decode_tokens(spark, str(tmp_path))
+
+    assert "EvalPython" not in decoded._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(decoded, [*enumerate(vocabulary.decode(id_lists)), (None, None)] * 2)
+
+
 def test_assembled_notes(spark, data_dir, out_dir):
     successful = [call for call in load(data_dir, "generations") if call["token_ids"] is not None]
     latest, expected = brute_force.latest(successful, ["note_id", "system"], "generation_id"), []
