@@ -22,8 +22,10 @@ from pairloom.session import get_session
 from pairloom.sources.folders import exists, new_folder, scratch_folder, store
 from pairloom.sources.tables import read_table
 
-# Fifty words of four letters, so that a repeat of more than fifty words of ordinary prose is never too short to be cut.
-PASSAGE_BYTES = 250
+# A repeat is cut if it has this many words or this many bytes.
+PASSAGE_WORDS, PASSAGE_BYTES = 51, 250
+# The shortest that so many words can be: one byte each, and one between them.
+SEARCH_BYTES = 2 * PASSAGE_WORDS - 1
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that still occurs more than once, and drop documents that held nothing else."""
-    return RepeatFinder(PASSAGE_BYTES).clean(docs)
+    return RepeatFinder(SEARCH_BYTES, min_bytes=PASSAGE_BYTES, min_words=PASSAGE_WORDS).clean(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

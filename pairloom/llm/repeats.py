@@ -41,12 +41,16 @@ class RepeatFinder:
     result is exact. A bucket over ``bucket_size`` is sorted in parts; what may still match across parts is sorted
     again under keys made of more of its bytes, until every bucket fits.
 
+    A maximal span of such bytes is removed if it has at least ``min_bytes`` bytes, or else ``min_words`` words.
+
     A null text is empty, texts of any length are searched whole, and no documents give no rows. Rows without an id are
     left out, and rows that share one count once. Other columns may have any name.
     """
 
     window: int = 400
     bucket_size: int = 1024
+    min_bytes: int = 0
+    min_words: int | None = None
 
     def __post_init__(self):
         if self.window < 1 or self.bucket_size < 2:
@@ -110,7 +114,8 @@ class RepeatFinder:
         matches = self._matches(rows.select("doc_id", "text"))
         ranges = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         schema = f"{rows.drop('text').schema.toDDL()}, {_CUT}"
-        return map_batches(rows.join(ranges, "doc_id", "left"), partial(_cut_out, widen=whole_characters), schema)
+        cut_out = partial(_cut_out, widen=whole_characters, min_bytes=self.min_bytes, min_words=self.min_words)
+        return map_batches(rows.join(ranges, "doc_id", "left"), cut_out, schema)
 
     def _find_anchors(self, batches: Batches) -> Iterator[Columns]:
         anchoring = Anchoring(self.window, self._seed)
@@ -161,8 +166,8 @@ def _read_segments(batches: Batches) -> Iterator[Columns]:
             yield rows["doc_id"].take(owners[first:last]), starts, *others, data.to_binary()
 
 
-def _cut_out(batches: Batches, widen: bool) -> Iterator[Columns]:
-    """Merge each text's ranges and cut them out. With ``widen``, ranges first grow to whole characters."""
+def _cut_out(batches: Batches, widen: bool, min_bytes: int, min_words: int | None) -> Iterator[Columns]:
+    """Merge each text's ranges and cut out the long ones. With ``widen``, ranges first grow to whole characters."""
     for rows in text_slices(batches):
         texts = Ragged.of_bytes(rows["text"])
         owners = np.repeat(np.arange(len(rows)), rows["ranges"].value_lengths().fill_null(0).to_numpy())
@@ -178,6 +183,11 @@ def _cut_out(batches: Batches, widen: bool) -> Iterator[Columns]:
         opens = np.ones(len(starts) + 1, bool)
         opens[1:-1] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
         owners, starts, ends = owners[opens[:-1]], starts[opens[:-1]], ends[opens[1:]]
+        is_long = ends - starts >= min_bytes
+        if min_words is not None:
+            for at in np.flatnonzero(~is_long):
+                is_long[at] = len(texts.values[starts[at] : ends[at]].tobytes().split()) >= min_words
+        owners, starts, ends = owners[is_long], starts[is_long], ends[is_long]
         first_spans = np.searchsorted(owners, np.arange(len(rows) + 1))
         places = pa.StructArray.from_arrays([at - texts.offsets[owners] for at in (starts, ends)], ["start", "end"])
 

@@ -2,6 +2,7 @@
 
 import runpy
 import sys
+from string import ascii_letters
 
 import corpus_pipeline
 from pairloom.llm.staging import keep, short_lived_results
@@ -29,6 +30,16 @@ def test_every_stage_takes_effect_and_clean_documents_stay_whole(spark, tmp_path
     assert_gapless(rows, 2048)
 
 
+def test_repeats_are_cut_from_51_words_however_short_and_from_250_bytes(spark):
+    cut = [" ".join(ascii_letters[:51]), "".join(map(str, range(10_000, 10_050)))]
+    spared = [" ".join(ascii_letters[::-1][:50]), "".join(map(str, range(70_000, 70_050)))[:249]]
+    texts = [f"{left}{passage}{right}" for passage in cut + spared for left, right in ("()", "[]")]
+
+    rows = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "").select("doc_id", "text").collect()
+
+    assert [row.text for row in sorted(rows)] == ["()", "[]"] * 2 + texts[4:]
+
+
 def test_only_the_results_of_the_block_are_short_lived(spark):
     earlier = keep(spark.range(3), "earlier")
     with short_lived_results(spark):
