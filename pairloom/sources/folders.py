@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +68,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def concatenate(spark: SparkSession, sources: Iterable[str], location: str) -> None:
+    """Copy the bytes of several files, in the given order, into one new file."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as target:
+        for source_system, source in (_locate(spark, name) for name in sources):
+            with closing(source_system.open(source)) as stream:
+                stream.transferTo(target)
+
+
 def write_record(spark: SparkSession, location: str, record: object) -> None:
     """Save a small value as a new JSON file, which appears whole or not at all."""
     file_system, path = _locate(spark, location)
