@@ -32,6 +32,7 @@ _JOBS = (
     encoding.encode_chat_prompts,
     encoding.render_chat,
     translation.translate_table,
+    translation.translate_and_score_file,
     translation.translate_table_sampled,
     translation.translate_long_notes,
     translation.resume_translation,

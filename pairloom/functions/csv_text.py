@@ -3,6 +3,11 @@
 ``from_csv`` takes one record and one column order for all rows. A delivered file holds many records and names its own
 order, and a record with a wrong number of fields has to be noticed. All repetition in the patterns is possessive, so
 matching needs no stack however long a field is.
+
+A quote opens a quoted field only at the start of a field; elsewhere it is an ordinary character, as is a lone CR. A
+quoted field runs on over a line break only if the next quote that is not doubled stands before a comma or a line end,
+and within ``MAX_SPAN`` characters. Otherwise its opening quote is an ordinary character too and its record ends with
+the line, so a quote that was never closed does not take the records after it along.
 """
 
 from __future__ import annotations
@@ -13,16 +18,30 @@ from pyspark.sql import functions as F
 from pairloom.functions.text import find_all, replace_all
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# The most characters that a quoted field may hold after its first line break.
+MAX_SPAN = 1 << 24
 
-# A quote opens a quoted field only at the start of a field; elsewhere it is an ordinary character, as is a lone CR.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
+_INSIDE = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE}"'
+_CLOSING_QUOTE = r'"(?=,|\r?\n|\r?\z)'
 
 
 def csv_records(content: Column) -> Column:
     """The header and the records of a file as raw text, without empty lines."""
+    later_lines = rf'\n(?:[^"]|""){{0,{MAX_SPAN}}}+{_CLOSING_QUOTE}'
+    field = rf'(?:"(?:[^"\n]++|"")*+(?:"|{later_lines}))?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
     body = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    return F.array_remove(find_all(body, f"{_FIELD}(?:,{_FIELD})*+"), "")
+    return F.array_remove(find_all(body, f"{field}(?:,{field})*+"), "")
+
+
+def before_lone_quote(line: Column) -> Column:
+    """What a line would add to an open quoted field: all before its first quote that is not doubled, still escaped."""
+    return F.when(line.contains('"'), F.regexp_extract(line, rf"\A{_INSIDE}", 0)).otherwise(line)
+
+
+def closes_field(line: Column) -> Column:
+    """Whether a line's first quote that is not doubled stands where a quoted field may end."""
+    return line.rlike(rf"\A{_INSIDE}{_CLOSING_QUOTE}")
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
@@ -38,8 +57,13 @@ def csv_fields(record: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"((?:{_QUOTED})?+[^,]*+),"), 1)
 
 
-def csv_value(field: Column) -> Column:
-    """The text that a field stands for; null if it is empty, quoted or not."""
+def csv_value(field: Column, keep_empty: bool = False) -> Column:
+    """The text that a field stands for. An empty field is null, unless it is quoted and ``keep_empty`` is set."""
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    unquoted = replace_all(F.substring(field, 2, F.length(field) - 2), {'""': '"'})
-    return F.when(field.isin("", '""'), None).when(is_quoted, unquoted).otherwise(field)
+    is_null = field == "" if keep_empty else field.isin("", '""')
+    return F.when(is_null, None).when(is_quoted, unescape(F.substring(field, 2, F.length(field) - 2))).otherwise(field)
+
+
+def unescape(text: Column | str) -> Column:
+    """The inside of a quoted field with each doubled quote made single."""
+    return replace_all(text, {'""': '"'})

@@ -51,7 +51,7 @@ def ingest_large_corpus(
     which file a ``file_id`` in the quarantine stands for.
     """
     out_dir, files = out_dir or new_folder(spark, "large-corpus"), files or {s: f"{s}.csv" for s in TRAINING_SPLITS}
-    delivery = CsvFiles(spark, {split: f"{data_dir}/{name}" for split, name in files.items()})
+    delivery = CsvFiles(spark, data_dir, files)
     store(delivery.listing(), f"{out_dir}/files.parquet")
     records = ingest(delivery, RAW_COLUMNS, f"{out_dir}/records")
     pairs = corpus.to_pairs(corpus.filter_domain(records, domain), "en", "ko", keep=["split", "record_no"])

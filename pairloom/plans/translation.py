@@ -5,6 +5,7 @@ Every job that calls a model takes a ``translator``. Without one it uses the glo
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -14,15 +15,18 @@ from pyspark.sql import functions as F
 from pairloom.models.base import GenerationSettings, Model
 from pairloom.models.glossary import GlossaryModel
 from pairloom.models.vocabulary import Vocabulary, default_vocabulary
-from pairloom.operators import generations, review, terminology
+from pairloom.operators import generations, review, scoring, terminology
 from pairloom.operators.latest import OUTPUT_KEY, OUTPUT_ORDER, attach_latest
 from pairloom.operators.layout import spread
 from pairloom.operators.resumable import MIN_INSTALMENTS, ResumableRun
+from pairloom.operators.scoring import SCORED_COLUMNS
 from pairloom.operators.translation import Translator
+from pairloom.plans.evaluation import read_thesaurus
 from pairloom.sources.csv_files import read_csv, write_csv
-from pairloom.sources.folders import new_folder, scratch_folder, store
+from pairloom.sources.csv_tables import CsvTable, write_csv_file
+from pairloom.sources.folders import is_file, new_folder, scratch_folder, store
 from pairloom.sources.results import LatestTable
-from pairloom.sources.tables import read_table, with_types
+from pairloom.sources.tables import read_table, require_columns, with_types
 
 TUNED = "tuned"
 # The stand-in answers thousands of prompts a second, where a language model takes seconds for one.
@@ -53,11 +57,50 @@ def translate_table(
     translator: Translator | None = None,
     table: str = "clinical_notes",
     text: str = "text",
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Translate the text column of a Parquet or CSV table, and save all its columns plus ``translated`` as CSV."""
-    rows = read_table(spark, data_dir, table, required=[text])
-    translated = (translator or glossary_translator(spark, data_dir)).translate(rows, text)
-    return save_as_csv(translated, f"{out_dir or new_folder(spark, 'translated-table')}/translated.csv")
+    """Translate the text column of a Parquet or CSV table, and save all its columns plus ``translated`` as CSV.
+
+    A CSV is parsed once, by many tasks, before the model is first called. A ragged record in it is an error, unless
+    ``quarantine`` names a folder for such records.
+    """
+    with scratch_folder(spark, "table-to-translate") as scratch:
+        rows = read_table(spark, data_dir, table, [text], scratch, quarantine)
+        translated = (translator or glossary_translator(spark, data_dir)).translate(rows, text)
+        return save_as_csv(translated, f"{out_dir or new_folder(spark, 'translated-table')}/translated.csv")
+
+
+def translate_and_score_file(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    translator: Translator | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """Translate one test CSV of any size into one result file with the same records in order, and score that file.
+
+    The test file is the data folder's ``test.csv``, unless ``path`` names another. It needs the source in ``text`` and
+    the reference in ``output``, but no id, and keeps all its other columns. ``out_dir/results.csv`` gains
+    ``translated`` as its last column, and ``out_dir/report.parquet`` holds METEOR and all parts of BLEU.
+
+    Returns the records as read back, empty fields being null, with their ``record_no`` and the whole file's
+    ``file_bleu`` and ``file_meteor``. Columns of the file that have one of these three names are saved but not shown.
+    """
+    path, out_dir = path or f"{data_dir}/test.csv", out_dir or new_folder(spark, "scored-file")
+    if not is_file(spark, path):
+        raise FileNotFoundError(f"{path} is not a single file.")
+    test_file = require_columns(CsvTable(spark, path), ["text", "output"], path)
+    translator, thesaurus = translator or glossary_translator(spark, data_dir), read_thesaurus(spark, data_dir)
+    position, results = f"position_{uuid.uuid4().hex}", f"{out_dir}/results.csv"
+    with scratch_folder(spark, "file-to-translate") as scratch:
+        records = test_file.read(f"{scratch}/records", position=position).drop("translated")
+        write_csv_file(store(translator.translate(records), f"{scratch}/translated"), results, order=position)
+
+    saved = CsvTable(spark, results).read(position=position)
+    report = store(scoring.full_report(saved.select(*SCORED_COLUMNS), thesaurus), f"{out_dir}/report.parquet").first()
+    scores = {f"file_{name}": F.lit(report[name]).cast("double") for name in ("bleu", "meteor")}
+    shown = saved.drop("record_no", *scores).select(F.col(position).alias("record_no"), "*")
+    return shown.drop(position).withColumns(scores)
 
 
 def translate_table_sampled(

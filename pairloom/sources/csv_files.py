@@ -45,5 +45,5 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True, keep_empty: bool = False) -> DataFrame:
-    """Read a CSV file or folder as text columns named by its header. 'NA' and '007' stay what they are."""
+    """Read back what ``write_csv`` wrote, one task per file, as text columns. For other files, use ``CsvTable``."""
     return spark.read.options(**read_options(multi_line, keep_empty)).csv(path)

@@ -1,119 +1,223 @@
-"""Reading CSV files of any size in parallel, although a quoted field may hold line breaks.
+"""Cutting CSV files of any size into records in parallel, although a quoted field may hold line breaks.
 
-Spark splits a file into blocks of whole lines. Whether a line starts inside a quoted field depends on all lines before
-it, but each line can only keep, flip or force that state. So every block first works out its effect and its number of
-records for both states that it might start in, and a scan over those summaries tells it which one holds.
+Spark splits a file into blocks of whole lines, and each task works through its blocks in stretches. Whether a stretch
+starts inside a quoted field depends on the rest of the file, so the task cuts it for both cases and saves the pieces
+with a summary. Two scans over the summaries settle the matter: one backwards, to see whether a quote that a stretch
+leaves open is ever closed, and one forwards, which hands on that state and the record numbers.
+
+The files are read once, and only the few records that lie across two stretches are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairloom.functions.csv_text import ends_inside_quotes
+from pairloom.functions import csv_text
 from pairloom.functions.text import join_in_order
-from pairloom.sources.folders import new_folder, store
+from pairloom.operators.layout import broadcast_if_small
+from pairloom.sources.folders import depth, new_folder, store
+
+STRETCH_BYTES = 16 << 20
+
+_BLANK = ("", "\r")
+_STRETCH = ["file_id", "block", "stretch"]
+_MARKS = ["line", "is_blank", "lead", "closes", "opens", "reopens"]
+_PIECES = (
+    "stretch int, place int, piece binary, n_outside int, n_inside int, partial_outside boolean, "
+    "partial_inside boolean, summary struct<lead long, closes boolean, opens boolean, reopens boolean>"
+)
+_SUMMARY = pa.struct({"lead": pa.int64(), "closes": pa.bool_(), "opens": pa.bool_(), "reopens": pa.bool_()})
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Files on disk: for each split name, the path of a file, a folder of files or a pattern."""
+    """Files in the folder ``root``: for each split name, the relative path of a file, a folder or a pattern."""
 
     spark: SparkSession
+    root: str
     paths: Mapping[str, str]
     name_pattern: str = "*"
 
     def listing(self) -> DataFrame:
-        """Every file, even an empty one: ``file_id``, ``split`` and ``path``. The id is a hash of split and name."""
+        """Every file, even an empty one: ``file_id``, ``split`` and ``path``.
+
+        The id is a hash of the split and the path below ``root``, so it stays the same when that folder moves.
+        """
         files = [{"split": split, "path": path} for split in self.paths for path in self._text(split).inputFiles()]
         table = pa.Table.from_pylist(files, pa.schema({"split": pa.string(), "path": pa.string()}))
-        return self.spark.createDataFrame(table).select(_file_id("path"), "split", "path")
-
-    def records(self) -> DataFrame:
-        """``file_id``, ``record_no`` (0 for the header) and the raw text of each ``record``, without empty lines.
+        return self.spark.createDataFrame(table).select(self._file_id(F.col("split"), "path"), "split", "path")
 
-        A quote that is never closed makes the rest of its file one record.
-        """
-        numbered = _with_record_numbers(self._lines()).where("is_inside OR NOT is_blank")
-        columns = "file_id", "record_no", "block", "line_no", "line", "NOT (is_inside OR from_outside) AS is_whole"
-        numbered = store(numbered.selectExpr(*columns), new_folder(self.spark, "csv-lines"))
-        record = join_in_order(F.col("line"), "block", "line_no", separator="\n")
-        joined = numbered.where("NOT is_whole").groupBy("file_id", "record_no").agg(record.alias("line"))
-        return (
-            numbered.where("is_whole")
-            .select(*joined.columns)
-            .unionByName(joined)
-            .select("file_id", "record_no", F.regexp_replace("line", r"\r\z", "").alias("record"))
-        )
+    def records(self, folder: str | None = None) -> DataFrame:
+        """The ``cut_records`` of all files, which read from ``folder`` or else from a new shared one."""
+        text = {split: self._text(split) for split in self.paths}
+        parts = [lines_of(text[split], self._file_id(F.lit(split), "_metadata.file_path")) for split in text]
+        none = self.spark.createDataFrame([], "file_id long, block long, line string").limit(0)
+        return cut_records(reduce(DataFrame.unionByName, parts, none), folder or new_folder(self.spark, "csv-records"))
 
     def _text(self, split: str) -> DataFrame:
-        return self.spark.read.text(self.paths[split], lineSep="\n", pathGlobFilter=self.name_pattern)
-
-    def _lines(self) -> DataFrame:
-        columns = "value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS block"
-        parts = [self._text(split).selectExpr(*columns).withColumn("split", F.lit(split)) for split in self.paths]
-        none = self.spark.createDataFrame([], "line string, path string, block long, split string").limit(0)
-        return reduce(DataFrame.unionByName, parts, none).select(
-            _file_id("path"),
-            "block",
-            # Only the order within a block matters, and that is the same whenever the block is read.
-            F.monotonically_increasing_id().alias("line_no"),
-            "line",
-            F.col("line").isin("", "\r").alias("is_blank"),
-            ends_inside_quotes(F.col("line"), starts_inside=False).alias("from_outside"),
-            ends_inside_quotes(F.col("line"), starts_inside=True).alias("from_inside"),
-        )
+        return self.spark.read.text(f"{self.root}/{self.paths[split]}", lineSep="\n", pathGlobFilter=self.name_pattern)
 
+    def _file_id(self, split: Column, path: str) -> Column:
+        root = rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth(self.spark, self.root)}}}"
+        return F.xxhash64(split, F.regexp_replace(path, root, "")).alias("file_id")
 
-def _file_id(path: str) -> Column:
-    return F.xxhash64("split", F.substring_index(path, "/", -2)).alias("file_id")
 
+def lines_of(text: DataFrame, file_id: Column, *others: Column) -> DataFrame:
+    """A scan of text files as ``cut_records`` takes it. The ``others`` must be constant within a file."""
+    block = F.col("_metadata.file_block_start").alias("block")
+    return text.select(file_id.alias("file_id"), block, F.col("value").alias("line"), *others)
 
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Add whether each line starts inside a quoted field, and the number of the record that it belongs to."""
-    in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
-    lines = _with_states(lines, in_block)
-    opens = {f"n_{start}": ~F.col(f"before_{start}") & ~F.col("is_blank") for start in ("outside", "inside")}
-    lines = lines.withColumns({name: F.count_if(flag).over(_so_far(in_block)) for name, flag in opens.items()})
 
-    last_line = F.max(F.struct("line_no", "after_outside", "after_inside", "n_outside", "n_inside"))
-    blocks = lines.groupBy("file_id", "block").agg(last_line.alias("last")).select("file_id", "block", "last.*")
-    blocks = blocks.withColumnsRenamed({"after_outside": "from_outside", "after_inside": "from_inside"})
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    n_records = F.expr("if(before_outside, n_inside, n_outside)")
-    starts = _with_states(blocks, in_file).select(
-        "file_id",
-        "block",
-        F.col("before_outside").alias("starts_inside"),
-        (F.sum(n_records).over(_so_far(in_file)) - n_records).alias("n_earlier"),
-    )
-    return lines.join(starts, ["file_id", "block"]).withColumns(
+def cut_records(lines: DataFrame, folder: str) -> DataFrame:
+    """``file_id``, ``record_no`` (0 for the header) and the raw text of each ``record``, without empty lines.
+
+    ``lines`` must come straight from ``lines_of``; its other columns are kept. The result reads from ``folder``.
+    """
+    others = [name for name in lines.columns if name not in ("file_id", "block", "line")]
+    pieces = store(_pieces(lines), f"{folder}/pieces")
+    starts = store(_starts(pieces.where("summary IS NOT NULL")), f"{folder}/starts")
+    numbered = pieces.join(broadcast_if_small(starts), _STRETCH).withColumns(
         {
-            "is_inside": F.expr("if(starts_inside, before_inside, before_outside)"),
             "record_no": F.expr("n_earlier + if(starts_inside, n_inside, n_outside) - 1"),
+            "is_partial": F.expr("if(starts_inside, partial_inside, partial_outside)"),
+            "record": F.col("piece").cast("string"),
         }
     )
+    record = F.col("record")
+    whole = numbered.where(~F.col("is_partial") & ~record.isin(*_BLANK))
+    text = join_in_order(record, "block", "stretch", "place", separator="\n")
+    joined = numbered.where("is_partial").groupBy("file_id", "record_no", *others).agg(text.alias("record"))
+    without_return = F.when(record.endswith("\r"), F.substring(record, 1, F.length(record) - 1)).otherwise(record)
+    return whole.select(*joined.columns).union(joined).withColumn("record", without_return)
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Mark what each line does to a quoted field, and cut the stretches where they are read.
+
+    ``lead`` is the number of characters that a line adds to an open field. The other marks are null unless it has a
+    quote that is not doubled: whether that ``closes`` the field, and whether the line ``opens`` one that it leaves
+    open if it starts outside, or ``reopens`` one if it starts inside.
+    """
+    line, max_span = F.col("line"), csv_text.MAX_SPAN
+    has_quote = F.octet_length("lead") < F.octet_length(line)
+    marked = (
+        lines.withColumn("lead", csv_text.before_lone_quote(line))
+        .withColumn("closes", F.when(has_quote, csv_text.closes_field(line)))
+        .withColumns(
+            {
+                "opens": F.when(has_quote, csv_text.ends_inside_quotes(line, starts_inside=False)),
+                "reopens": F.when(F.col("closes"), csv_text.ends_inside_quotes(line, starts_inside=True)),
+                "lead": F.length(csv_text.unescape("lead")) + F.when(has_quote, 0).otherwise(1),
+                "is_blank": line.isin(*_BLANK),
+                "line": line.cast("binary"),
+            }
+        )
+    )
+
+    def cut_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, stretch in enumerate(_stretches(batches)):
+            yield _cut(stretch, number, max_span)
+
+    return marked.mapInArrow(cut_stretches, f"{marked.drop(*_MARKS).schema.toNullable().toDDL()}, {_PIECES}")
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of one block that end with a lone quote or hold none, so that only their end depends on what follows."""
+
+    def runs() -> Iterator[tuple[tuple[int, int, int], pa.RecordBatch]]:
+        n_bytes = 0
+        for batch in filter(len, batches):
+            files, blocks = batch["file_id"].to_numpy(), batch["block"].to_numpy()
+            changes = np.flatnonzero((files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])) + 1
+            for start, stop in pairwise([0, *changes, len(batch)]):
+                yield (files[start], blocks[start], n_bytes // STRETCH_BYTES), batch[start:stop]
+            n_bytes += batch.nbytes
 
+    for _, parts in groupby(runs(), key=lambda run: run[0]):
+        lines = pa.concat_batches([part for _, part in parts])
+        end = np.flatnonzero(_flags(lines["closes"].is_valid())).max(initial=-1) + 1
+        yield from filter(len, (lines[:end], lines[end:]))
 
-def _with_states(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Whether the text is inside quotes before and after each step, for either state before the first.
 
-    A step gives the state that it leads to ``from_outside`` and ``from_inside``. The state after several is the one
-    that was last forced, or else the first, turned over once for every flip since.
+def _cut(lines: pa.RecordBatch, number: int, max_span: int) -> pa.RecordBatch:
+    """Join the lines that belong together however the stretch starts. Its last piece carries the summary.
+
+    For either start, a piece is told how many records have begun with it or before, and whether it is only a part.
+    """
+    closes, opens, reopens, is_blank = (_flags(lines[name]) for name in ("closes", "opens", "reopens", "is_blank"))
+    quoted, reach = np.flatnonzero(_flags(lines["closes"].is_valid())), np.cumsum(lines["lead"].to_numpy())
+    can_close = closes[quoted] & (np.diff(reach[quoted], prepend=0) <= max_span)
+    runs_on = np.append(can_close[1:], True)[: len(quoted)]
+    from_outside, from_inside = np.zeros(len(lines), bool), np.ones(len(lines), bool)
+    from_outside[quoted] = opens[quoted] & runs_on
+    from_inside[quoted] = np.where(can_close, reopens[quoted], opens[quoted]) & runs_on
+    cases = {"outside": _states(from_outside, from_inside, False), "inside": _states(from_outside, from_inside, True)}
+
+    firsts = np.flatnonzero(~(cases["outside"] & cases["inside"])[:-1])
+    bounds, places = np.append(firsts, len(lines)), np.arange(len(firsts), dtype=np.int32)
+    grouped = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), lines["line"].cast(pa.binary()))
+    summary = {
+        "lead": reach[quoted[0] if len(quoted) else -1],
+        "closes": closes[quoted[0]] if len(quoted) else None,
+        "opens": cases["outside"][-1],
+        "reopens": cases["inside"][-1],
+    }
+    kept = lines.drop_columns(_MARKS).take(firsts)
+    columns = {
+        **dict(zip(kept.column_names, kept.columns)),
+        "stretch": np.full(len(firsts), number, np.int32),
+        "place": places,
+        "piece": pc.binary_join(grouped, pa.scalar(b"\n")),
+        **{f"n_{name}": np.cumsum(~inside[:-1] & ~is_blank, dtype=np.int32)[firsts] for name, inside in cases.items()},
+        **{f"partial_{name}": inside[firsts] | inside[bounds[1:]] for name, inside in cases.items()},
+        "summary": pa.concat_arrays([pa.nulls(len(firsts) - 1, _SUMMARY), pa.array([summary], _SUMMARY)]),
+    }
+    return pa.record_batch(columns)
+
+
+def _states(from_outside: np.ndarray, from_inside: np.ndarray, start: bool) -> np.ndarray:
+    """Whether the text is inside quotes before each line and after the last.
+
+    A line keeps, flips or forces the state. After several, it is the one last forced, turned over for each flip since.
     """
-    outside, inside, is_flipped = F.col("from_outside"), F.col("from_inside"), F.col("is_flipped")
-    flips = steps.withColumn("is_flipped", F.count_if(outside & ~inside).over(_so_far(order)) % 2 == 1)
-    forced = F.last(F.when(outside == inside, outside != is_flipped), ignorenulls=True).over(_so_far(order))
-    starts = {"outside": False, "inside": True}
-    after = {f"after_{name}": F.coalesce("forced", F.lit(start)) != is_flipped for name, start in starts.items()}
-    before = {f"before_{name}": F.lag(f"after_{name}", 1, start).over(order) for name, start in starts.items()}
-    return flips.withColumn("forced", forced).withColumns(after).withColumns(before)
+    is_flipped = np.cumsum(from_outside & ~from_inside) % 2 == 1
+    last_forced = np.maximum.accumulate(np.arange(1, len(is_flipped) + 1) * (from_outside == from_inside))
+    return np.append(start, np.append(start, from_outside != is_flipped)[last_forced] != is_flipped)
+
+
+def _flags(column: pa.Array) -> np.ndarray:
+    return column.fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def _so_far(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _starts(last_pieces: DataFrame) -> DataFrame:
+    """Whether each stretch ``starts_inside`` a quoted field, and how many records of its file begin before it.
+
+    This applies to whole stretches the rules that ``_cut`` and ``_states`` apply to lines.
+    """
+    file = Window.partitionBy("file_id")
+    so_far = file.orderBy("block", "stretch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = file.orderBy(F.desc("block"), F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    has_quote, is_flipped = F.isnotnull("closes"), F.col("is_flipped")
+    is_near = F.col("next_quote.reach") - F.col("reach") <= csv_text.MAX_SPAN
+    runs_on = ~has_quote | F.coalesce(F.col("next_quote.closes") & is_near, F.lit(False))
+    from_outside, from_inside = F.col("opens") & runs_on, F.col("reopens") & runs_on
+    forced = F.last(F.when(from_outside == from_inside, from_outside != is_flipped), ignorenulls=True).over(so_far)
+    n_records = F.expr("if(starts_inside, n_inside, n_outside)")
+    return (
+        last_pieces.select(*_STRETCH, "n_outside", "n_inside", "summary.*")
+        .withColumn("reach", F.sum("lead").over(so_far))
+        .withColumn("next_quote", F.last(F.when(has_quote, F.struct("closes", "reach")), ignorenulls=True).over(later))
+        .withColumn("is_flipped", F.count_if(from_outside & ~from_inside).over(so_far) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(forced, F.lit(False)) != is_flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", 1, False).over(file.orderBy("block", "stretch")))
+        .select(*_STRETCH, "starts_inside", (F.sum(n_records).over(so_far) - n_records).alias("n_earlier"))
+    )

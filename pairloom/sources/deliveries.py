@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from pairloom.functions.csv_text import csv_fields, csv_records, csv_value
 from pairloom.operators.layout import spread
-from pairloom.operators.skew import join_salted
+from pairloom.operators.skew import join_word_list
 from pairloom.sources.csv_lines import CsvFiles
-from pairloom.sources.folders import WRITE_OPTIONS, child_names, exists, is_file
+from pairloom.sources.folders import WRITE_OPTIONS, child_names, exists, is_file, new_folder, scratch_folder, store
 from pairloom.sources.splits import select_splits
 from pairloom.sources.tables import read_table
 
@@ -36,18 +36,21 @@ def read_delivery(spark: SparkSession, data_dir: str, name: str, splits: Sequenc
     if not exists(spark, folder):
         files = read_table(spark, data_dir, name, required=["file_id", "split", "content"])
         return select_splits(files, splits) if splits else files
-    paths = {split: f"{folder}/{split}" for split in child_names(spark, folder) if not splits or split in splits}
-    return CsvFiles(spark, {split: path for split, path in paths.items() if not is_file(spark, path)}, "*.csv")
+    names = [name for name in child_names(spark, folder) if not splits or name in splits]
+    return CsvFiles(spark, folder, {name: name for name in names if not is_file(spark, f"{folder}/{name}")}, "*.csv")
 
 
-def parse_records(files: Delivery, columns: Sequence[str]) -> DataFrame:
+def parse_records(files: Delivery, columns: Sequence[str], work_dir: str | None = None) -> DataFrame:
     """One row per record, with the named columns found by each file's own header.
 
     ``record_no`` counts from 1 after the header. ``reason`` is null for a usable record; any other keeps its raw text
     in ``rejected_text`` instead of values. A rejected file also gets a row for its header, as record 0.
+
+    A quote that is never closed affects its own record only (see ``csv_text``). Files on disk are cut into records in
+    ``work_dir``, or else in a new shared folder, which the result reads.
     """
     checked = (
-        _records(files, columns)
+        _records(files, columns, work_dir)
         .where("record_no > 0 OR fault IS NOT NULL")
         .withColumn("fields", csv_fields("record"))
         .withColumn("reason", F.coalesce("fault", F.when(F.size("fields") != F.col("width"), RAGGED)))
@@ -71,18 +74,19 @@ def ingest(files: Delivery, columns: Sequence[str], folder: str) -> DataFrame:
     """
     reason = F.col("reason")
     counts = Observation()
-    records = parse_records(files, columns)
-    (
-        records.observe(
-            counts,
-            F.count_if(reason.isNull()).alias("accepted"),
-            F.count_if(reason == RAGGED).alias("ragged"),
-            F.count_if(F.col("record_no") == 0).alias("files"),
+    with scratch_folder(files.spark if isinstance(files, CsvFiles) else files.sparkSession, "csv-records") as scratch:
+        records = parse_records(files, columns, scratch)
+        (
+            records.observe(
+                counts,
+                F.count_if(reason.isNull()).alias("accepted"),
+                F.count_if(reason == RAGGED).alias("ragged"),
+                F.count_if(F.col("record_no") == 0).alias("files"),
+            )
+            .withColumn("status", F.when(reason.isNull(), "accepted").otherwise("rejected"))
+            .write.options(**WRITE_OPTIONS)
+            .parquet(folder, mode="overwrite", partitionBy="status")
         )
-        .withColumn("status", F.when(reason.isNull(), "accepted").otherwise("rejected"))
-        .write.options(**WRITE_OPTIONS)
-        .parquet(folder, mode="overwrite", partitionBy="status")
-    )
     log.log(
         logging.WARNING if counts.get["ragged"] or counts.get["files"] else logging.INFO,
         "Accepted %(accepted)d records; rejected %(files)d files and %(ragged)d ragged records. See %(folder)s.",
@@ -121,15 +125,16 @@ def check_files(files: Delivery, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _records(files: Delivery, columns: Sequence[str]) -> DataFrame:
+def _records(files: Delivery, columns: Sequence[str], work_dir: str | None = None) -> DataFrame:
     """Each raw ``record`` with its number and what its file's header says. An empty file has one row without any."""
     if not isinstance(files, CsvFiles):
         exploded = _with_records(files, columns).select("*", F.posexplode_outer("records").alias("record_no", "record"))
         return exploded.drop("content", "records")
-    records = files.records()
+    work_dir = work_dir or new_folder(files.spark, "csv-records")
+    records = files.records(work_dir)
     first_records = files.listing().drop("path").join(records.where("record_no = 0"), "file_id", "left")
-    headers = _with_header(first_records, F.col("record"), columns)
-    body = join_salted(records.where("record_no > 0"), headers.drop("record_no", "record"), "file_id")
+    headers = store(_with_header(first_records, F.col("record"), columns), f"{work_dir}/headers")
+    body = join_word_list(records.where("record_no > 0"), headers.drop("record_no", "record"), "file_id")
     return body.unionByName(headers)
 
 
@@ -141,7 +146,7 @@ def _with_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _with_header(files: DataFrame, first_record: Column, columns: Sequence[str]) -> DataFrame:
     """Add each file's number of columns, the places of the wanted ones, and what rejects the file."""
     wanted = F.array(*map(F.lit, columns))
-    header = F.transform(csv_fields(first_record), csv_value)
+    header = F.transform(csv_fields(first_record), lambda field: csv_value(field))
     fault = F.when(first_record.isNull(), EMPTY).when(F.size("missing_columns") > 0, MISSING_COLUMN)
     return (
         files.withColumn("header", F.coalesce(header, F.array()))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,19 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
         remove_own_folder(spark, folder)
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, location: str) -> Iterator[str]:
+    """A new hidden folder beside ``location``, and so on its file system, removed when the block ends."""
+    folder = f"{locate(spark, location)[1].getParent().toString() or '.'}/.draft-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        remove_own_folder(spark, folder)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself has made, under a name of its own, during this run."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.delete(path, True)
 
 
@@ -46,12 +57,12 @@ def store(table: DataFrame, path: str, **options: object) -> DataFrame:
 
 
 def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.isFile(path)
 
 
@@ -62,40 +73,69 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def concatenate(spark: SparkSession, sources: Iterable[str], location: str) -> None:
-    """Copy the bytes of several files, in the given order, into one new file."""
-    file_system, path = _locate(spark, location)
-    with closing(file_system.create(path, False)) as target:
-        for source_system, source in (_locate(spark, name) for name in sources):
-            with closing(source_system.open(source)) as stream:
-                stream.transferTo(target)
+def depth(spark: SparkSession, location: str) -> int:
+    """The number of names in the full path of a file or folder."""
+    file_system, path = locate(spark, location)
+    return file_system.makeQualified(path).depth()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = locate(spark, location)
+    file_system.mkdirs(path)
+
+
+def rename_own(spark: SparkSession, draft: str, location: str) -> None:
+    """Give a file or folder that the caller has just made its final name, which must be free."""
+    file_system, path = locate(spark, location)
+    if file_system.exists(path) or not file_system.rename(locate(spark, draft)[1], path):
+        raise FileExistsError(f"{location} could not be made; another writer may have been first.")
+
+
+def replace_file(spark: SparkSession, draft: str, location: str) -> None:
+    """Put a finished file in the place of an earlier one, if there is one. A folder is never replaced."""
+    (file_system, path), (_, source) = locate(spark, location), locate(spark, draft)
+    if file_system.isDirectory(path):
+        raise IsADirectoryError(f"{location} is a folder.")
+    if target := mounted_path(spark, location):
+        os.replace(mounted_path(spark, draft), target)
+        return
+    option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(option, 1)
+    overwrite[0] = option.OVERWRITE
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(file_system, source, path, overwrite)
+
+
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The name under which Python can open a location, or None if it lies in a store that only Spark reaches."""
+    file_system, path = locate(spark, location)
+    address = file_system.makeQualified(path).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
 
 
 def write_record(spark: SparkSession, location: str, record: object) -> None:
     """Save a small value as a new JSON file, which appears whole or not at all."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as stream:
         stream.write(json.dumps(record).encode())
-    if file_system.exists(path) or not file_system.rename(draft, path):
-        raise FileExistsError(f"{location} could not be made; another writer may have been first.")
+    rename_own(spark, draft.toString(), location)
 
 
 def read_record(spark: SparkSession, location: str) -> object:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     with closing(file_system.open(path)) as stream:
         return json.loads(stream.readAllBytes())
 
 
 def stamp(spark: SparkSession, location: str) -> list:
     """What tells this state of a file or folder from others: its full name, size and time of change."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     status = file_system.getFileStatus(path)
     return [str(status.getPath()), file_system.getContentSummary(path).getLength(), status.getModificationTime()]
 
@@ -111,6 +151,7 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pairloom.sources import csv_files
+from pairloom.sources.csv_tables import CsvTable
 from pairloom.sources.folders import WRITE_OPTIONS, is_complete
 from pairloom.sources.tables import require_columns
 
@@ -75,11 +76,13 @@ def read_csv_splits(
 ) -> DataFrame:
     """Stack one CSV file or folder per split name. Each is read by its own header, so column orders may differ.
 
-    Only the columns that all of them have are kept.
+    Only the columns that all of them have are kept. Every file is read by many tasks. Turn ``multi_line`` off for text
+    without line breaks, which Spark's own reader can split without saving it first.
     """
+    tables = {name: require_columns(CsvTable(spark, path), required, path) for name, path in paths.items()}
     splits = []
-    for name, path in paths.items():
-        rows = csv_files.read_csv(spark, path, multi_line, keep_empty=True)
-        splits.append(require_columns(rows, required, path).withColumn("split", F.lit(name)))
+    for name, table in tables.items():
+        rows = table.read(keep_empty=True) if multi_line else csv_files.read_csv(spark, table.path, False, True)
+        splits.append(rows.withColumn("split", F.lit(name)))
     uneven = {name for rows in splits for name in rows.columns if any(name not in other.columns for other in splits)}
     return reduce(DataFrame.unionByName, (rows.drop(*uneven) for rows in splits))

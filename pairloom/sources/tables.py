@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.sources.csv_files import read_csv
+from pairloom.sources.csv_tables import CsvTable
 from pairloom.sources.folders import exists, new_folder, store
 
 # Declared schemas, for streams and for tables that come as CSV.
@@ -28,12 +29,14 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+Table = TypeVar("Table", DataFrame, CsvTable)
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column that a job needs."""
 
 
-def require_columns(table: DataFrame, columns: Iterable[str], name: str = "The table") -> DataFrame:
+def require_columns(table: Table, columns: Iterable[str], name: str = "The table") -> Table:
     """Return the table, or fail before any work is done if it lacks one of the columns."""
     missing = [column for column in columns if column not in table.columns]
     if missing:
@@ -53,11 +56,21 @@ def with_key(table: DataFrame, key: str) -> DataFrame:
     return store(table.withColumn(key, F.monotonically_increasing_id()), new_folder(table.sparkSession, "numbered"))
 
 
-def read_path(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a file or folder: CSV with a header if its name ends in ``.csv``, otherwise Parquet."""
-    is_csv = path.rstrip("/").endswith(".csv")
-    table = read_csv(spark, path, keep_empty=True) if is_csv else spark.read.parquet(path)
-    return require_columns(table, required, path)
+def read_path(
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str] = (),
+    work_dir: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Read a file or folder: CSV with a header if its name ends in ``.csv``, otherwise Parquet.
+
+    A CSV that has the ``required`` columns is parsed at once, by many tasks, into ``work_dir`` or a new shared folder.
+    A ragged record in it is an error, unless there is a ``quarantine`` folder to set it aside in.
+    """
+    if not path.rstrip("/").endswith(".csv"):
+        return require_columns(spark.read.parquet(path), required, path)
+    return require_columns(CsvTable(spark, path), required, path).read(work_dir, keep_empty=True, quarantine=quarantine)
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -66,10 +79,17 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return csv if not exists(spark, parquet) and exists(spark, csv) else parquet
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read one input table of a data folder, checking that it has the ``required`` columns."""
+def read_table(
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    required: Iterable[str] = (),
+    work_dir: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Read one input table of a data folder as ``read_path`` does, with its declared types if it comes as CSV."""
     path = table_path(spark, data_dir, name)
-    table = read_path(spark, path, required)
+    table = read_path(spark, path, required, work_dir, quarantine)
     if path.endswith(".csv") and name in SCHEMAS:
         return with_types(table, dict(field.split() for field in SCHEMAS[name].split(", ")))
     return table
