@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import json
-import math
-import uuid
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from pairloom.operators.latest import latest_rows
 from pairloom.sources.folders import (
+    WRITE_OPTIONS,
     child_names,
+    exists,
     is_complete,
     read_record,
     remove_own_folder,
@@ -63,29 +61,20 @@ class NumberedParts:
         return sorted(int(name) for name in child_names(self.spark, self.folder) if name.isdigit())
 
 
-class _Part(NamedTuple):
-    """The rows whose cells lie from ``start`` up to ``stop``, in a folder below the table's ``parts``."""
-
-    start: int
-    stop: int
-    n_rows: int = 0
-    folder: str = ""
-
-
 class LatestTable:
-    """A stored table that shows the newest row per key. It expects one writer at a time.
+    """A Parquet table that shows the newest row per key. It expects one writer at a time.
 
-    Keys are hashed into cells, neighbouring ids together, and each part of the table holds a range of cells. A merge
-    rewrites only the parts that its keys fall into, splits those that outgrow ``rows_per_part``, and takes effect with
-    a new list of parts. Reading never shuffles the table.
+    It is partitioned as ``version=V/bucket=B``, where a bucket is a range of ``ids_per_bucket`` values of the first key
+    column. Ids mostly rise with arrival, so a delivery falls into few buckets. A merge writes only those again, under
+    the next version, which counts once Spark has marked it complete. A read prunes the table to the newest version of
+    each bucket and never shuffles it. A table keeps the ``ids_per_bucket`` of its first merge.
 
-    Parts that this object wrote are removed one merge after they were superseded, which lets readers of the version
-    before finish. What earlier runs or failed merges left is listed by ``unused_parts`` for the storage's owner.
+    Buckets that this object wrote are removed one merge after they were superseded, which lets readers of the version
+    before finish. What earlier runs left is listed by ``unused_parts`` for the storage's owner.
     """
 
-    CELLS = 1 << 16
-    # Ids mostly rise with arrival, so keeping this many together lets a delivery touch few parts.
-    NEIGHBOURING_IDS = 1 << 10
+    # Further ranges share these buckets, which bounds the number of folders however scattered the ids are.
+    MAX_BUCKETS = 1 << 12
 
     def __init__(
         self,
@@ -94,17 +83,22 @@ class LatestTable:
         schema: StructType | str,
         key: Sequence[str],
         order: Sequence[str],
-        rows_per_part: int = 1 << 15,
+        ids_per_bucket: int = 1 << 18,
     ):
         self.key, self.order = list(key), list(order)
-        self._spark, self._folder, self._rows_per_part = spark, folder, rows_per_part
+        self._spark, self._folder, self._width_file = spark, folder, f"{folder}/_ids_per_bucket.json"
+        self._ids_per_bucket = read_record(spark, self._width_file) if self._has_width() else ids_per_bucket
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._written: set[str] = set()
+        self._own_versions: dict[int, int] = {}
+        self._superseded: set[str] = set()
 
     def version(self) -> int:
         """The number of merges that have finished."""
-        names = child_names(self._spark, f"{self._folder}/versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        names = [name for name in child_names(self._spark, self._folder) if not name.startswith((".", "_"))]
+        if not all(name.startswith("version=") for name in names):
+            raise ValueError(f"{self._folder} holds something other than a table of versions.")
+        started = sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
+        return next((version for version in started if is_complete(self._spark, self._path(version))), 0)
 
     def merge(self, delivery: DataFrame, is_stored: bool = False) -> None:
         """Insert new keys and replace older rows. Deliveries may come in any order, and more than once.
@@ -112,84 +106,70 @@ class LatestTable:
         A delivery is read twice, so it is first set aside unless it ``is_stored`` already.
         """
         version = self.version()
-        parts = self._parts(version)
+        if not self._has_width():
+            write_record(self._spark, self._width_file, self._ids_per_bucket)
         with scratch_folder(self._spark, "delivery") as scratch:
             delivery = delivery.select(*self._schema.names)
             delivery = delivery if is_stored else store(delivery, scratch)
-            arrivals = self._arrivals(parts, delivery)
-            rewritten = self._rewrite(arrivals, delivery) if arrivals else []
-        current = sorted([*(part for part in parts if part not in arrivals), *rewritten])
-        write_record(self._spark, self._version_path(version + 1), current)
-
-        self._written |= {part.folder for part in rewritten if part.n_rows}
-        for folder in self._written - {part.folder for part in (*parts, *current)}:
-            remove_own_folder(self._spark, self._path(folder))
-            self._written.remove(folder)
+            buckets = self._buckets_of(delivery)
+            rows = latest_rows(self._rows(version, buckets).unionByName(delivery), self.key, self.order)
+            writer = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket").write.partitionBy("bucket")
+            writer.options(**WRITE_OPTIONS).parquet(self._path(version + 1), mode="overwrite")
+        self._expire(buckets, version + 1)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows. Given ``keys``, only those whose key occurs in that table, from only their parts."""
-        parts = self._parts(self.version())
-        if keys is None:
-            return self._rows(parts)
-        filled = [part for part in parts if part.n_rows]
-        rows = self._rows(filled and list(self._arrivals(filled, keys)))
-        return rows.join(keys, self.key, "left_semi").select(*rows.columns)
+        """The current rows. Given ``keys``, only those whose key occurs in that table, from only their buckets."""
+        version = self.version()
+        if keys is None or not version:
+            return self._rows(version)
+        return self._rows(version, self._buckets_of(keys)).join(keys, self.key, "left_semi").select(*self._schema.names)
 
     def unused_parts(self) -> list[str]:
         """The folders that neither the current version nor the one before it reads."""
-        spark, version = self._spark, self.version()
-        used = {part.folder for number in (version, max(version - 1, 0)) for part in self._parts(number)}
-        merges = child_names(spark, self._path(""))
-        folders = (f"{merge}/{name}" for merge in merges for name in child_names(spark, self._path(merge)))
-        return [self._path(folder) for folder in folders if "=" in folder and folder not in used]
-
-    def _arrivals(self, parts: Sequence[_Part], rows: DataFrame) -> dict[_Part, int]:
-        """The parts that any of the rows fall into, and how many do."""
-        cells, counts = rows.groupBy(self._cell()).count().toArrow().columns
-        before = np.bincount(cells.to_numpy() + 1, counts.to_numpy(), self.CELLS + 1).cumsum()
-        return {part: count for part in parts if (count := int(before[part.stop] - before[part.start]))}
-
-    def _rewrite(self, arrivals: dict[_Part, int], delivery: DataFrame) -> list[_Part]:
-        ranges = []
-        for part, n_new in arrivals.items():
-            fill = (part.n_rows + n_new) / self._rows_per_part
-            n_pieces = 1 if fill <= 1 else math.ceil(2 * fill)
-            ranges += pairwise(np.unique(np.linspace(part.start, part.stop, n_pieces + 1, dtype=int)).tolist())
-
-        merge = uuid.uuid4().hex
-        rows = latest_rows(self._rows(list(arrivals)).unionByName(delivery), self.key, self.order)
-        placed = rows.withColumn("cells_from", _floor_among([start for start, _ in ranges], self._cell()))
-        placed.hint("rebalance", "cells_from").write.parquet(self._path(merge), partitionBy="cells_from")
-        written = read_parts(self._spark, placed.schema, [self._path(merge)])
-        sizes = dict(written.groupBy("cells_from").count().collect())
-        return [_Part(start, stop, sizes.get(start, 0), f"{merge}/cells_from={start}") for start, stop in ranges]
-
-    def _cell(self) -> Column:
-        name = self.key[0]
-        is_id = isinstance(self._schema[name].dataType, IntegralType)
-        return F.pmod(F.xxhash64(F.expr(f"`{name}` div {self.NEIGHBOURING_IDS}") if is_id else name), self.CELLS)
+        before = self.version() - 1
+        history = _versions_by_bucket(self._scan(), before) if before > 0 else {}
+        return [self._path(version, bucket) for bucket in history for version in sorted(history[bucket])[:-1]]
 
-    def _parts(self, version: int) -> list[_Part]:
-        if not version:
-            return [_Part(0, self.CELLS)]
-        return [_Part(*entry) for entry in read_record(self._spark, self._version_path(version))]
+    def _has_width(self) -> bool:
+        return exists(self._spark, self._width_file)
 
-    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
-        return read_parts(self._spark, self._schema, [self._path(part.folder) for part in parts if part.n_rows])
-
-    def _path(self, folder: str) -> str:
-        return f"{self._folder}/parts/{folder}"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self._folder}/versions/{version:08d}.json"
-
-
-def _floor_among(ascending: list[int], value: Column) -> Column:
-    """The greatest of the numbers that does not exceed the value, by binary search."""
-    numbers = F.from_json(F.lit(json.dumps(ascending)), "array<int>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(ascending).bit_length()))])
+    def _bucket(self) -> Column:
+        name = self.key[0]
+        is_id = isinstance(self._schema[name].dataType, IntegralType)
+        number = F.expr(f"`{name}` div {self._ids_per_bucket}") if is_id else F.xxhash64(name)
+        return F.pmod(F.zeroifnull(number), self.MAX_BUCKETS)
 
-    def advance(at: Column, step: Column) -> Column:
-        return F.when(F.get(numbers, at + step) <= value, at + step).otherwise(at)
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for [bucket] in rows.select(self._bucket()).distinct().collect()}
 
-    return F.get(numbers, F.aggregate(steps, F.lit(0), advance))
+    def _rows(self, version: int, buckets: set[int] | None = None) -> DataFrame:
+        if not version:
+            return read_parts(self._spark, self._schema, [])
+        stored = self._scan()
+        history = _versions_by_bucket(stored, version)
+        newest = [f"{max(history[bucket])}/{bucket}" for bucket in history if buckets is None or bucket in buckets]
+        return stored.where(F.concat_ws("/", "version", "bucket").isin(newest)).select(*self._schema.names)
+
+    def _scan(self) -> DataFrame:
+        return self._spark.read.schema(f"{self._schema.toDDL()}, version int, bucket int").parquet(self._folder)
+
+    def _expire(self, rewritten: set[int], version: int) -> None:
+        for folder in self._superseded:
+            remove_own_folder(self._spark, folder)
+        replaced = {bucket: old for bucket, old in self._own_versions.items() if bucket in rewritten}
+        self._own_versions |= dict.fromkeys(rewritten, version)
+        in_use = set(self._own_versions.values())
+        self._superseded = {self._path(old, bucket if old in in_use else None) for bucket, old in replaced.items()}
+
+    def _path(self, version: int, bucket: int | None = None) -> str:
+        return f"{self._folder}/version={version}" + ("" if bucket is None else f"/bucket={bucket}")
+
+
+def _versions_by_bucket(stored: DataFrame, last_version: int) -> dict[int, set[int]]:
+    """The partitions that Spark has found, up to a version. No file is opened."""
+    history = defaultdict(set)
+    for file in stored.inputFiles():
+        version, bucket = map(int, re.search(r"version=(\d+)/bucket=(\d+)/[^/]+$", file).groups())
+        if version <= last_version:
+            history[bucket].add(version)
+    return history

@@ -24,7 +24,7 @@ class Scoreboard:
     """Keeps, under ``folder``, the statistics of each pair's latest row and their totals per system.
 
     A delivery changes the totals by what its keys count for afterwards, less what they counted for before. No text is
-    scored twice, and only the stored parts that the delivery touches are read.
+    scored twice, and only the stored buckets that the delivery touches are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, thesaurus: Thesaurus | None):

@@ -159,12 +159,19 @@ class TestLatestTable:
         def files():
             return set(Path(out_dir).rglob("part-*.parquet"))
 
-        table = LatestTable(spark, out_dir, self.SCHEMA, ["key"], ["time"], rows_per_part=10_000)
+        table = LatestTable(spark, out_dir, self.SCHEMA, ["key"], ["time"], ids_per_bucket=5000)
         table.merge(rows(spark.range(100_000), 1))
         first_files, few = files(), spark.range(5000, 5010)
-        assert len(first_files) >= 15 and len(table.read(keys=rows(few, 2)).inputFiles()) == 1
-
+        assert len(first_files) >= 15
+        # Every other bucket is spoilt for a moment, so that opening one would fail.
+        others = {file: file.read_bytes() for file in first_files if file.parent.name != "bucket=1"}
+        for file in others:
+            file.write_bytes(b"not Parquet")
+        assert table.read(keys=rows(few, 2)).count() == 10
         table.merge(rows(few, 2))
+        for file, content in others.items():
+            file.write_bytes(content)
+
         assert len(files() - first_files) == 1 and first_files <= files()
         table.merge(rows(few, 3))
         assert len(first_files - files()) == 1 and table.unused_parts() == []
@@ -179,13 +186,28 @@ class TestLatestTable:
         table.merge(first)
         with pytest.raises(Exception, match="disk full"):
             table.merge(others[0].withColumn("value", F.raise_error("disk full").cast("string")))
-        Path(out_dir, "versions/00000002.json.unfinished.draft").touch()
+        # A merge that died just before Spark marked it complete.
+        unfinished = first.selectExpr("key", "99 AS time", "value", "0 AS bucket").write.partitionBy("bucket")
+        unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{out_dir}/version=2")
 
         assert_same_rows(table.read(), self.DELIVERIES[0])
         for delivery in others:
             table.merge(delivery)
         assert_same_rows(table.read(), self.expected())
 
+    def test_scattered_and_missing_ids_and_empty_deliveries(self, spark, out_dir):
+        rows = [(key, 1, "v") for key in (None, -(1 << 31), -1, 0, (1 << 31) - 1)]
+        table = self.table(spark, out_dir)
+        for delivery in ([], rows, [], rows, rows, rows):
+            table.merge(spark.createDataFrame(delivery, self.SCHEMA).coalesce(1), is_stored=True)
+        assert table.version() == 6 and table.unused_parts() == [] and not Path(out_dir, "version=2").exists()
+        assert_same_rows(table.read(), rows)
+
+    def test_a_folder_with_other_contents_is_refused(self, spark, tmp_path):
+        (tmp_path / "parts").mkdir()
+        with pytest.raises(ValueError, match="other than a table of versions"):
+            self.table(spark, str(tmp_path)).read()
+
 
 def fake_session(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
