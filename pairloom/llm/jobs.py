@@ -9,16 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.llm.jaccard_join import JaccardJoin
+from pairloom.llm.merkle import MerkleTree
 from pairloom.llm.neighbours import nearest_neighbours
 from pairloom.llm.packing import assemble_sequences, cut_pieces, pack
 from pairloom.llm.preferences import format_preferences
+from pairloom.llm.prefix_trie import build_trie
 from pairloom.llm.quality import judge_quality
 from pairloom.llm.repeats import RepeatFinder
 from pairloom.llm.sentence_pieces import PieceModel, encode_pieces
+from pairloom.llm.staging import short_lived_results
 from pairloom.llm.token_files import read_token_files, write_token_files
 from pairloom.llm.token_ledger import TokenLedger, count_tokens, deleted, inserted
 from pairloom.llm.tokens import Encoder
 from pairloom.llm.url_rules import ALLOW, BLOCK, judge_urls
+from pairloom.llm.warc import read_archives, resolve_revisits, write_archives
 from pairloom.sources.folders import new_folder
 from pairloom.sources.tables import read_table
 
@@ -144,3 +148,35 @@ def build_preference_pairs(spark: SparkSession, data_dir: str, vocabulary: str =
     """Turn the tables ``chosen`` and ``rejected`` of conversation turns into preference training rows."""
     chosen, rejected = (read_table(spark, data_dir, name) for name in ("chosen", "rejected"))
     return format_preferences(chosen, rejected, vocabulary)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, repeats as revisits, and describe each record as read back and verified."""
+    folder = out_dir or new_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = resolve_revisits(read_archives(spark, folder, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def extract_pages(spark: SparkSession, data_dir: str, strict: bool = True) -> DataFrame:
+    """Read the pages out of a folder of WARC archives, giving every revisit the HTML of its response."""
+    records = resolve_revisits(read_archives(spark, data_dir, strict=strict))
+    return records.selectExpr("page_id", "url", "make_valid_utf8(string(payload)) AS html", "archive", "fault")
+
+
+def write_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save the Merkle manifest of the documents in a new folder: the root, and each document's leaf and proof."""
+    folder = out_dir or new_folder(spark, "manifest")
+    with short_lived_results(spark):
+        MerkleTree().manifest(read_table(spark, data_dir, "documents")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def audit_documents(spark: SparkSession, data_dir: str, manifest: str, trusted_root: str | None = None) -> DataFrame:
+    """Find the documents that were altered, lost or added since the saved ``manifest`` was made."""
+    return MerkleTree().audit(read_table(spark, data_dir, "documents"), spark.read.parquet(manifest), trusted_root)
+
+
+def find_shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every run of first turns, with how many conversations start so and what sharing it would save."""
+    return build_trie(read_table(spark, data_dir, "conversations")).nodes
