@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import operator
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -36,6 +36,8 @@ HEAD_ENTRIES = 1 << 21
 SHARD_ENTRIES = 1 << 16
 # The discounts of counts 1, 2 and 3 or more where the data are too few to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# The key under which the model also holds all languages pooled, for those that have too few texts of their own.
+POOLED = 0
 
 # Two bytes that UTF-8 never uses pad the beginning of a text and mark its end.
 BEGIN, END = 0xFF, 0xFE
@@ -65,36 +67,34 @@ def train(texts: DataFrame, order: int = ORDER, head_entries: int = HEAD_ENTRIES
         inputs = texts.select("text", language_key())
         counted = map_batches(inputs, partial(_count, order=order), "language long, gram long, count long")
         top_counts = stage(counted.groupBy("language", "gram").agg(F.sum("count").alias("count")))
-        counts = stage(_with_lower_orders(top_counts, order))
+        pooled = top_counts.groupBy(F.lit(POOLED).cast("long").alias("language"), "gram").sum("count")
+        counts = stage(_with_lower_orders(top_counts.union(pooled), order))
         entries = stage(_weights(stage(_discounted(counts, stage(estimate_discounts(counts)))), order))
-        return LanguageModel(order, keep(sorted_arrays(_with_keys(entries), head_entries), "language-model"))
+        return LanguageModel(order, keep(_sorted_arrays(_with_keys(entries), head_entries), "language-model"))
 
 
-def log_perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
+def log_perplexities(texts: DataFrame, model: LanguageModel, also_pooled: bool = False) -> DataFrame:
     """Each ``doc_id`` with its ``log_perplexity``: nats per byte of ``text``, the end of the text counting as one.
 
     Texts are not shuffled. Tasks add up the broadcast weights, and send out only the hashes of the rarer n-grams.
-    A language that the model has not seen has the perplexity of random bytes.
+    A language that the model has not seen has the perplexity of random bytes. With ``also_pooled``, the same pass gives
+    a ``pooled_log_perplexity`` under the model of all languages together.
     """
-    log_perplexity = math.log(N_SYMBOLS) - F.col("weight")
-    return mean_weights(texts, model, _score).select("doc_id", log_perplexity.alias("log_perplexity"))
-
-
-def mean_weights(texts: DataFrame, model: LanguageModel, scorer: Callable[..., Iterator[Columns]]) -> DataFrame:
-    """Each ``doc_id`` with its ``weight`` per symbol: what ``scorer`` finds in the head, and asks of the tail."""
     head = model.shards.where("is_head").toArrow()
     keys, weights = (Ragged.of_lists(head[name].combine_chunks()).values for name in ("keys", "weights"))
     by_key = np.argsort(keys)
     shared = texts.sparkSession.sparkContext.broadcast((keys[by_key], weights[by_key]))
-    score = partial(scorer, order=model.order, head=shared)
-    schema = "doc_id long, key long, times long, weight double"
+    score = partial(_score, order=model.order, head=shared, also_pooled=also_pooled)
+    schema = "doc_id long, key long, times long, weight double, is_pooled boolean"
     terms = keep(map_batches(texts.select("doc_id", "text", language_key()), score, schema), "log-probabilities")
 
     looked_up = join_salted(terms.where("key IS NOT NULL").drop("weight"), model.tail(), "key")
-    rare = looked_up.select("doc_id", F.lit(0).alias("n_symbols"), (F.col("times") * F.col("weight")).alias("weight"))
-    frequent = terms.where("key IS NULL").select("doc_id", F.col("times").alias("n_symbols"), "weight")
-    mean = F.sum("weight") / F.sum("n_symbols")
-    return frequent.unionByName(rare).groupBy("doc_id").agg(mean.alias("weight"))
+    rare = looked_up.selectExpr("doc_id", "is_pooled", "0 AS n_symbols", "times * weight AS weight")
+    frequent = terms.where("key IS NULL").selectExpr("doc_id", "is_pooled", "times AS n_symbols", "weight")
+    scores = {"log_perplexity": "NOT is_pooled"} | ({"pooled_log_perplexity": "is_pooled"} if also_pooled else {})
+    mean = "sum(weight) FILTER (WHERE {0}) / sum(n_symbols) FILTER (WHERE {0})"
+    means = ((math.log(N_SYMBOLS) - F.expr(mean.format(rows))).alias(name) for name, rows in scores.items())
+    return frequent.unionByName(rare).groupBy("doc_id").agg(*means)
 
 
 def language_key() -> Column:
@@ -115,9 +115,12 @@ def _with_lower_orders(counts: DataFrame, order: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
-def estimate_discounts(counts: DataFrame) -> DataFrame:
-    """The three discounts of each language and order, from how many grams have the counts 1 to 4."""
-    having = {count: F.count_if(F.col("count") == count) for count in range(1, 5)}
+def estimate_discounts(counts: DataFrame, times: Column | int = 1) -> DataFrame:
+    """The three discounts of each language and order, from how many grams have the counts 1 to 4.
+
+    Each row stands for ``times`` grams.
+    """
+    having = {count: F.sum(F.when(F.col("count") == count, times).otherwise(0)) for count in range(1, 5)}
     ratio = F.try_divide(having[1], having[1] + 2 * having[2])
     estimates = [count - (count + 1) * ratio * F.try_divide(having[count + 1], having[count]) for count in (1, 2, 3)]
     sound = reduce(operator.and_, [(value > 0) & (value < count) for count, value in enumerate(estimates, 1)])
@@ -164,7 +167,7 @@ def _with_keys(entries: DataFrame) -> DataFrame:
     return entries.withColumn("key", hash_grams("language", "n", "gram"))
 
 
-def sorted_arrays(entries: DataFrame, head_entries: int) -> DataFrame:
+def _sorted_arrays(entries: DataFrame, head_entries: int) -> DataFrame:
     """Store keys and weights in sorted shards. The head takes whole classes of frequency while they fit."""
     rarity = -F.floor(4 * F.log2("frequency"))
     n_entries, head_rarity = 0, -math.inf
@@ -234,23 +237,32 @@ def _count(batches: Batches, order: int) -> Iterator[Columns]:
         yield from (batch.columns for batch in combined().to_batches())
 
 
-def _score(batches: Batches, order: int, head: Broadcast) -> Iterator[Columns]:
+def _score(batches: Batches, order: int, head: Broadcast, also_pooled: bool) -> Iterator[Columns]:
     """Rows without a key hold a text's sum of head weights over ``times`` symbols; the others ask for a weight."""
     for rows in text_slices(batches):
         doc_ids = rows["doc_id"].to_numpy()
         for languages, grams in _grams(rows, order):
             places, distinct = pd.factorize(grams.values)
-            weights, unanswered = _head_weights(distinct, languages, order, *head.value)
-            present = np.flatnonzero(grams.lengths)
-            sums = np.add.reduceat(weights[places], grams.offsets[present])
-            yield doc_ids[present], pa.nulls(len(present)), grams.lengths[present], sums
-
-            rare = np.flatnonzero((unanswered.lengths > 0)[places])
-            owners = np.searchsorted(grams.offsets, rare, "right") - 1
-            pairs, times = np.unique(owners * len(distinct) + places[rare], return_counts=True)
-            asked = unanswered.take(pairs % len(distinct))
-            askers, times = (np.repeat(column, asked.lengths) for column in (doc_ids[pairs // len(distinct)], times))
-            yield askers, asked.values, times, pa.nulls(len(askers))
+            for is_pooled in (False, True)[: 1 + also_pooled]:
+                judges = np.full_like(languages, POOLED) if is_pooled else languages
+                found = _head_weights(distinct, judges, order, *head.value)
+                for columns in _terms(doc_ids, Ragged(places, grams.offsets), *found):
+                    yield *columns, np.full(len(columns[0]), is_pooled)
+
+
+def _terms(doc_ids: np.ndarray, grams: Ragged, weights: np.ndarray, unanswered: Ragged) -> Iterator[Columns]:
+    """``grams`` are places in the two results of ``_head_weights``."""
+    present = np.flatnonzero(grams.lengths)
+    sums = np.add.reduceat(weights.take(grams.values), grams.offsets[present])
+    yield doc_ids[present], pa.nulls(len(present)), grams.lengths[present], sums
+
+    if len(unanswered.values):
+        rare = np.flatnonzero((unanswered.lengths > 0).take(grams.values))
+        owners = np.searchsorted(grams.offsets, rare, "right") - 1
+        pairs, times = np.unique(owners * len(weights) + grams.values[rare], return_counts=True)
+        asked = unanswered.take(pairs % len(weights))
+        askers, times = (np.repeat(column, asked.lengths) for column in (doc_ids[pairs // len(weights)], times))
+        yield askers, asked.values, times, pa.nulls(len(askers))
 
 
 def _head_weights(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from string import ascii_letters, digits
 
 import numpy as np
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from pairloom.llm import kneser_ney, word_grams
 from pairloom.llm.batches import Columns, map_texts
 from pairloom.llm.documents import texts_of
-from pairloom.llm.minhash import SHINGLE_WORDS, shingle_hashes, word_hashes
 from pairloom.llm.ragged import Ragged
-from pairloom.llm.staging import keep
-from pairloom.llm.words import number_parts, number_words, window_codes, window_starts
+from pairloom.llm.staging import Stage, keep, short_lived_results, staging
+from pairloom.llm.word_counts import Waves
+from pairloom.llm.words import families, hash_words, number_parts, number_words, window_codes, window_starts
 from pairloom.operators.layout import broadcast_if_small
-from pairloom.operators.skew import join_salted
+from pairloom.operators.skew import join_salted, join_word_list
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\v\f\r"
@@ -43,11 +43,11 @@ class QualityRules:
 
     The band reaches ``fence`` times the distance between the quartiles of log perplexity beyond each of them, and at
     least ``min_margin`` nats, which leaves a short text room for an address or a quotation. A clean corpus therefore
-    loses next to nothing, where fixed percentiles would always cut their share. A language with fewer than
-    ``min_texts`` different texts is judged by models and bands that are pooled over all documents, however few.
+    loses next to nothing, where fixed percentiles would always cut their share. Copies and near copies count once, for
+    the quartiles as for the models, so no verdict depends on how often a text was copied.
 
-    Copies and near copies count once for the quartiles. A text whose copies exceed ``max_copy_share`` of its language
-    is predictable because it has taught the model itself, so the lower limit spares it and leaves it to deduplication.
+    A model of bytes learns a handful of texts by heart. The spelling of a language with fewer than ``min_texts``
+    different texts is therefore judged by the model and the band of all languages pooled, however few texts those have.
     """
 
     min_words: int = 50
@@ -55,7 +55,6 @@ class QualityRules:
     fence: float = 3.0
     min_margin: float = 0.25
     min_texts: int = 20
-    max_copy_share: float = 0.001
 
 
 def judge_quality(
@@ -65,8 +64,8 @@ def judge_quality(
 
     Words are runs of anything but ASCII white space. ``word_chars`` counts their code points, ``n_symbols`` the
     characters of ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words``
-    the words in windows of three that occur more than once. Without a ``model`` of bytes, one is trained on all the
-    documents. Bands come from all documents that pass the base rules.
+    the words in windows of three that occur more than once. Without a ``model`` of bytes, one is trained on the
+    first document of every family of copies. Bands come from all documents that pass the base rules.
 
     Perplexity is taken per byte of content: letters, digits, all that is not ASCII, and the byte that ends each run of
     those. Other bytes cost their probability but add no length, so padding with predictable symbols raises it.
@@ -81,88 +80,85 @@ def judge_quality(
     """
     texts, n_words = texts_of(documents, "lang"), F.col("n_words")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    measured = keep(map_texts(texts, measure, _MEASURES).withColumn("base_failed", base_failed), "measures")
-    judged = _verdicts(texts, measured, rules, model)
-    lacks_band = ~F.col("base_failed") & F.isnull("max_perplexity")
-    unjudged = judged.where(lacks_band).select("doc_id", "lang")
-    if unjudged.isEmpty():
-        return judged
-    as_one_language = (table.withColumn("lang", F.lit("")) for table in (texts, measured))
-    pooled = _verdicts(*as_one_language, replace(rules, min_texts=1))
-    return judged.where(~lacks_band).unionByName(pooled.drop("lang").join(unjudged, "doc_id"))
-
-
-def _verdicts(
-    texts: DataFrame, measured: DataFrame, rules: QualityRules, model: kneser_ney.LanguageModel | None = None
-) -> DataFrame:
-    """``kept`` is null where a text passes the base rules and its language has no band."""
-    measured = measured.withColumns({"language": F.xxhash64("lang"), "family": F.xxhash64("lang", "family")})
-    shared = measured.groupBy("family").count().where("count > 1").select("family")
-    copies = keep(join_salted(measured.select("doc_id", "family"), shared, "family"), "copies")
-    wording, vocabulary = (word_grams.log_perplexities(texts, words) for words in word_grams.train(texts, copies))
-    spelling = kneser_ney.log_perplexities(texts, model or kneser_ney.train(texts))
-    value = F.col("log_perplexity")
-    per_content = F.least(value / F.col("content_share"), F.lit(MAX_NATS))
-    scored = measured.join(spelling, "doc_id").join(wording.toDF("doc_id", "wording"), "doc_id")
-    scored = scored.join(vocabulary.toDF("doc_id", "vocabulary"), "doc_id")
-    scored = keep(scored.withColumn("log_perplexity", per_content), "quality")
-
-    worst = (F.max(name).alias(name) for name in ("log_perplexity", *_WORD_SCORES))
-    families = scored.where(~F.col("base_failed")).groupBy("language", "family")
-    families = families.agg(F.count("*").alias("n_members"), *worst)
-    bands = _bands(families, value, rules)
-    for name in _WORD_SCORES:
-        limits = _bands(families, F.col(name), rules).select("language", F.col("upper").alias(f"max_{name}"))
-        bands = bands.join(limits, "language")
-    bands = broadcast_if_small(keep(bands, "bands"))
-    copied = families.where("n_members > 1").select("family", "n_members")
-    judged = join_salted(scored, copied, "family", "left").join(bands, "language", "left")
-
-    is_self_taught = F.zeroifnull(F.col("n_members") - 1) > rules.max_copy_share * F.col("n_documents")
-    in_band = (value <= F.col("upper")) & ((value >= F.col("lower")) | is_self_taught)
-    in_band &= (F.col("wording") <= F.col("max_wording")) & (F.col("vocabulary") <= F.col("max_vocabulary"))
-    return judged.select(
-        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        (~F.col("base_failed") & in_band).alias("kept"),
-        "lang",
-        F.exp(value).alias("perplexity"),
-        F.exp("lower").alias("min_perplexity"),
-        F.exp("upper").alias("max_perplexity"),
-        *(F.exp(name).alias(f"{name}_perplexity") for score in _WORD_SCORES for name in (score, f"max_{score}")),
-    )
+    with staging(documents.sparkSession, "quality") as stage:
+        measured = stage(map_texts(texts, measure, _MEASURES).withColumn("base_failed", base_failed))
+        with short_lived_results(documents.sparkSession):
+            scored = stage(_with_scores(measured.select("*", kneser_ney.language_key()), texts, model, stage))
+        return keep(_verdicts(scored, stage(_bands(scored, rules)), rules), "verdicts")
 
 
-def _bands(families: DataFrame, value: Column, rules: QualityRules) -> DataFrame:
-    bins = families.groupBy("language", F.round(value * _BINS_PER_NAT).alias("bin"))
-    histogram = bins.agg(F.count("*").alias("n_texts"), F.sum("n_members").alias("n_documents"))
-    language = Window.partitionBy("language")
-    share_so_far = F.sum("n_texts").over(language.orderBy("bin")) / F.sum("n_texts").over(language)
+def _with_scores(
+    measured: DataFrame, texts: DataFrame, model: kneser_ney.LanguageModel | None, stage: Stage
+) -> DataFrame:
+    """Add the log perplexities ``spelling``, ``pooled``, ``wording`` and ``vocabulary``."""
+    family, members = ["language", "family"], measured.select("language", "family", "doc_id")
+    sizes = members.groupBy(*family).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_members"))
+    shared = stage(sizes.where("n_members > 1"))
+    waves = Waves.for_corpus(measured.agg(F.sum(F.col("n_words") + 2)).first()[0] or 0)
+    words = word_grams.log_perplexities(texts, word_grams.train(texts, shared, waves))
+    if model is None:
+        copies = stage(join_salted(members, shared, family).where("doc_id > first_id").select("doc_id"))
+        model = kneser_ney.train(texts.join(broadcast_if_small(copies), "doc_id", "left_anti"))
+    spelling = kneser_ney.log_perplexities(texts, model, also_pooled=True).toDF("doc_id", "spelling", "pooled")
+    per_content = {name: F.expr(f"least({name} / content_share, {MAX_NATS}D)") for name in ("spelling", "pooled")}
+    return measured.join(spelling, "doc_id").join(words, "doc_id").withColumns(per_content)
+
+
+def _bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each ``language``, and for all pooled: its ``n_texts``, and the ``lower`` and ``upper`` limit by score."""
+    worst = (F.max(name).alias(name) for name in ("spelling", "pooled", *_WORD_SCORES))
+    own = ", ".join(f"language, '{name}', {name}" for name in ("spelling", *_WORD_SCORES))
+    values = f"stack(4, {own}, {kneser_ney.POOLED}L, 'spelling', pooled) AS (language, score, value)"
+    texts = scored.where(~F.col("base_failed")).groupBy("language", "family").agg(*worst).selectExpr(values)
+    histogram = texts.groupBy("language", "score", F.round(F.col("value") * _BINS_PER_NAT).alias("bin")).count()
+    band = Window.partitionBy("language", "score")
+    share_so_far = F.sum("count").over(band.orderBy("bin")) / F.sum("count").over(band)
 
     def quantile(share: float) -> Column:
         return F.min(F.when(F.col("share_so_far") >= share, F.col("bin"))) / _BINS_PER_NAT
 
     margin = F.greatest(rules.fence * (quantile(0.75) - quantile(0.25)), F.lit(rules.min_margin))
+    limits = F.struct((quantile(0.25) - margin).alias("lower"), (quantile(0.75) + margin).alias("upper"))
+    by_score = F.map_from_entries(F.collect_list(F.struct("score", "limits")))
     return (
         histogram.withColumn("share_so_far", share_so_far)
-        .groupBy("language")
-        .agg(
-            (quantile(0.25) - margin).alias("lower"),
-            (quantile(0.75) + margin).alias("upper"),
-            F.sum("n_texts").alias("n_texts"),
-            F.sum("n_documents").alias("n_documents"),
-        )
-        .where(F.col("n_texts") >= rules.min_texts)
+        .groupBy("language", "score")
+        .agg(limits.alias("limits"), F.sum("count").alias("n_texts"))
+        .groupBy("language", "n_texts")
+        .agg(by_score.alias("limits"))
+    )
+
+
+def _verdicts(scored: DataFrame, bands: DataFrame, rules: QualityRules) -> DataFrame:
+    pooled_band = bands.where(F.col("language") == kneser_ney.POOLED).select("limits.spelling").scalar()
+    is_rare = F.zeroifnull("n_texts") < rules.min_texts
+    judged = join_word_list(scored, bands, "language", "left").withColumns(
+        {
+            "spelling": F.when(is_rare, F.col("pooled")).otherwise(F.col("spelling")),
+            "band": F.when(is_rare, pooled_band).otherwise(F.col("limits.spelling")),
+            **{f"max_{name}": F.col(f"limits.{name}.upper") for name in _WORD_SCORES},
+        }
+    )
+    in_band = F.col("spelling").between(F.col("band.lower"), F.col("band.upper"))
+    in_band &= (F.col("wording") <= F.col("max_wording")) & (F.col("vocabulary") <= F.col("max_vocabulary"))
+    return judged.select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
+        (~F.col("base_failed") & in_band).alias("kept"),
+        "lang",
+        F.exp("spelling").alias("perplexity"),
+        F.exp("band.lower").alias("min_perplexity"),
+        F.exp("band.upper").alias("max_perplexity"),
+        *(F.exp(name).alias(f"{name}_perplexity") for score in _WORD_SCORES for name in (score, f"max_{score}")),
     )
 
 
 def measure(texts: pa.Array) -> Columns:
-    """The base rules' counts, the share of content, and a hash that near copies mostly share: their least shingle."""
+    """The base rules' counts, the share of content, and the family, a hash that near copies mostly share."""
     data, (words, distinct) = Ragged.of_bytes(texts), number_words(texts)
     kinds = np.zeros(256, np.uint8)
     kinds[list(SPACES)] = kinds[0x80:0xC0] = 1
     kinds[list(SYMBOLS)] = 2
     kinds = kinds.take(data.values)
-    shingles = shingle_hashes(word_hashes(words, distinct), SHINGLE_WORDS).ending_in(np.iinfo(np.uint64).max)
     return (
         words.lengths,
         data.lengths - data.count(kinds == 1),
@@ -170,7 +166,7 @@ def measure(texts: pa.Array) -> Columns:
         _n_repeated_lines(texts),
         _n_repeated_words(words),
         _content_share(data),
-        np.minimum.reduceat(shingles.values, shingles.offsets[:-1]).view(np.int64),
+        families(hash_words(texts)).view(np.int64),
     )
 
 

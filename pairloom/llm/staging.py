@@ -50,17 +50,22 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_KEPT_FOLDER_PROPERTY, outer)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a step's shuffle files once it is written, so executors may free that disk space at once."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _kept_folder(spark: SparkSession, name: str) -> str:
     parent = spark.sparkContext.getLocalProperty(_KEPT_FOLDER_PROPERTY)
     return f"{parent}/{name}-{uuid.uuid4().hex}" if parent else new_folder(spark, name)
 
 
 def _write(table: DataFrame, path: str) -> DataFrame:
-    """Nothing reads a step's shuffle files once it is written, so executors may free that disk space at once."""
-    settings = table.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with short_lived_shuffles(table.sparkSession):
         return store(table, path, compression="zstd")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)

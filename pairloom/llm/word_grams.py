@@ -1,191 +1,318 @@
-"""An interpolated modified Kneser-Ney model of word n-grams for each language, made to score its own corpus.
+"""An interpolated modified Kneser-Ney model of word trigrams for each language, made to score its own corpus.
 
-Such a model would know every text by heart. Therefore an n-gram counts once in each family of copies, and each word is
+Such a model would know every text by heart. Therefore a trigram counts once in each family of copies, and each word is
 predicted with that one count left out (Ney, Essen and Kneser 1995), under the discounts of the whole corpus.
 
-Weights add up, and are stored, as those of ``kneser_ney``. Nothing is pruned: with its only count left out, an n-gram
-has a weight of exactly zero, so it enters all totals but needs no entry.
+Weights add up as those of ``kneser_ney`` do. Nothing is pruned: with its only count left out, an n-gram has a weight of
+exactly zero, so it enters all totals but needs no entry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairloom.llm import kneser_ney
-from pairloom.llm.batches import Batches, Columns, map_batches, text_slices
-from pairloom.llm.hashing import BASE, mix
-from pairloom.llm.kneser_ney import HEAD_ENTRIES, LanguageModel, language_key, sorted_arrays
-from pairloom.llm.minhash import word_hashes
+from pairloom.llm.batches import Batches, Columns, map_batches
+from pairloom.llm.hash_sets import BloomFilter, SortedHashes
+from pairloom.llm.hashing import mix
+from pairloom.llm.kneser_ney import HEAD_ENTRIES, estimate_discounts, language_key
+from pairloom.llm.packets import (
+    PACKETS,
+    Kind,
+    PacketStore,
+    Shard,
+    by_language,
+    held_back,
+    joined,
+    layout,
+    map_shards,
+    shard_of,
+)
 from pairloom.llm.ragged import Ragged
-from pairloom.llm.staging import Stage, keep, staging
-from pairloom.llm.words import number_words, window_starts
+from pairloom.llm.staging import keep, keep_union, staging
+from pairloom.llm.word_counts import (
+    PAIRS,
+    TALLIES,
+    TRIGRAMS,
+    WORDS,
+    Waves,
+    count_grams,
+    joined_keys,
+    language_slices,
+    language_word,
+    padded,
+    pair_keys,
+)
+from pairloom.llm.words import hash_words
 from pairloom.operators.layout import broadcast_if_small
-from pairloom.operators.skew import join_salted
+from pairloom.shipping import broadcast_object
+from pairloom.sources.folders import scratch_folder
+
+WEIGHTS = Kind("weights", layout(key="u8", weight="f4"))
+# ``commonness`` rises by four whenever the frequency doubles.
+_ENTRIES = Kind("entries", layout(key="u8", weight="f4", commonness="i4"))
+_EVERYWHERE = 255
+# What a longer gram needs to know of its context and of its suffix, and how it asks for that.
+_AS_CONTEXT = layout(key="u8", total="f4", freed="f4", backoff="f4")
+_AS_SUFFIX = layout(key="u8", full="f4", left_out="f4")
+_FACTS = {n: {"context": Kind(f"context{n}", _AS_CONTEXT), "suffix": Kind(f"suffix{n}", _AS_SUFFIX)} for n in (1, 2)}
+_QUESTIONS = {role: Kind(f"{role}_wanted", layout(key="u8", shard="u4")) for role in ("context", "suffix")}
+
+# A text's sums of weights in the whole model and in its lowest order, and the weight that each of its words has.
+_SCORES = ("wording", "vocabulary", "floor")
+_SUMS = Kind("sums", layout(doc_id="i8", n_symbols="i8", **dict.fromkeys(_SCORES, "f8")))
+_LOOKUPS = Kind("lookups", layout(key="u8", doc_id="i8", score="i8"))
+
+
+@dataclass(frozen=True)
+class WordModel:
+    """The ``head`` holds the hashes and weights of the most frequent grams on every executor.
+
+    ``shards`` are packets of all other hashes, in rising order, with their weights. ``tail_filter`` knows of those.
+    """
 
-ORDER = 3
-# In place of word hashes, these pad the beginning of a text and mark its end.
-BEGIN, END = 1, 2
-# A Bloom filter of this many 64-bit cells spares the join keys that it would not find. A full one only costs time.
-_FILTER_CELLS = 1 << 21
+    waves: Waves
+    shards: DataFrame
+    head: Broadcast
+    tail_filter: Broadcast
 
 
 def train(
-    texts: DataFrame, copies: DataFrame, order: int = ORDER, head_entries: int = HEAD_ENTRIES
-) -> tuple[LanguageModel, LanguageModel]:
-    """Count the n-grams of every ``text`` by ``lang``, and give the whole model and its lowest order alone.
+    texts: DataFrame, shared_families: DataFrame, waves: Waves = Waves(), head_entries: int = HEAD_ENTRIES
+) -> WordModel:
+    """Count the trigrams of every ``text`` by ``lang``, and estimate the model.
 
-    ``copies`` holds the ``family`` of each ``doc_id`` that is not alone in it.
+    ``shared_families`` lists each ``family`` (see ``words.families``) that has more than one text.
     """
-    if order < 1:
-        raise ValueError("The order must be at least 1.")
-    with staging(texts.sparkSession, "word-grams") as stage:
-        top = _occurrences(texts, copies, order).groupBy(*_gram(order)).count()
-        levels = [stage(top).withColumn("frequency", F.col("count"))]
-        for n in range(order - 1, 0, -1):
-            sums = F.count("*").alias("count"), F.sum("frequency").alias("frequency")
-            levels.insert(0, stage(levels[0].groupBy(*_gram(n)).agg(*sums)))
-        totals = F.max("frequency").alias("frequency"), F.sum("weight").cast("float").alias("weight")
-        terms = list(_weights(levels, stage))
-        entries = stage(reduce(DataFrame.union, terms).groupBy("key").agg(*totals))
-        whole, lowest = (keep(sorted_arrays(table, head_entries), "word-model") for table in (entries, terms[0]))
-        return LanguageModel(order, whole), LanguageModel(1, lowest)
-
-
-def log_perplexities(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each ``doc_id`` of the model's corpus with its ``log_perplexity``: nats per word, the end counting as one."""
-    bits = F.expr("bit_or(shiftleft(1L, int(key >>> 58)) | shiftleft(1L, int(key >>> 52 & 63)))")
-    filled = model.tail().groupBy(F.pmod("key", F.lit(_FILTER_CELLS))).agg(bits).toArrow()
-    cells = np.zeros(_FILTER_CELLS, np.int64)
-    cells[filled[0].to_numpy()] = filled[1].to_numpy()
-    score = partial(_score, tail_filter=texts.sparkSession.sparkContext.broadcast(cells))
-    return kneser_ney.mean_weights(texts, model, score).select("doc_id", (-F.col("weight")).alias("log_perplexity"))
-
-
-def _gram(n: int) -> list[str]:
-    """The columns of a gram: its language, then its words from the last to the first."""
-    return ["language", *(f"word_{back}" for back in range(n))]
-
-
-def _occurrences(texts: DataFrame, copies: DataFrame, order: int) -> DataFrame:
-    """One row for each gram and each family that has it. A text without a copy is a family of its own."""
-    schema = ", ".join(f"{name} long" for name in ["family", *_gram(order)])
-    alone = texts.join(copies, "doc_id", "left_anti").withColumn("family", F.col("doc_id"))
-    single, shared = (
-        map_batches(table.select("family", "text", language_key()), partial(_distinct_grams, order=order), schema)
-        for table in (alone, texts.join(copies, "doc_id"))
-    )
-    return single.union(shared.distinct()).drop("family")
+    spark = texts.sparkSession
+    with scratch_folder(spark, "word-grams") as folder, staging(spark, "discounts") as stage:
+        store = PacketStore(spark, folder)
+        count_grams(texts.select("text", language_key()), shared_families, waves, store)
+        languages = broadcast_if_small(stage(_language_totals(store.read(TALLIES))))
+        store.add(map_shards(store.read(WORDS).join(languages, "language"), partial(_weigh, n=1, waves=waves)))
+        store.discard(WORDS)
+        for n, kind in ((2, PAIRS), (3, TRIGRAMS)):
+            for grams in _in_turn(store.read(kind), "shard", math.ceil(waves.n_waves / 3)):
+                questions = map_batches(grams, partial(_ask, kind=kind, n_shards=waves.n_shards), PACKETS)
+                answers = map_shards(questions.union(store.read(*_FACTS[n - 1].values())), partial(_answer, n=n - 1))
+                informed = grams.union(answers).join(languages, "language")
+                store.add(map_shards(informed, partial(_weigh, n=n, waves=waves)))
+            store.discard(kind, *_FACTS[n - 1].values())
+        return _split_model(store.read(_ENTRIES), waves, head_entries)
+
+
+def log_perplexities(texts: DataFrame, model: WordModel) -> DataFrame:
+    """Each ``doc_id`` of the model's corpus in nats per word, the end counting as one.
+
+    ``wording`` is by the whole model and ``vocabulary`` by its lowest order alone. Texts are not shuffled: tasks add up
+    the weights of the head, and send only the hashes that pass the filter to the shards.
+    """
+    score = partial(_score, head=model.head, tail_filter=model.tail_filter, n_shards=model.waves.n_shards)
+    columns = "doc_id long, n_symbols long, wording double, vocabulary double, floor double"
+    means = [F.expr(f"-sum({name}) / sum(n_symbols) - sum(floor) AS {name}") for name in ("wording", "vocabulary")]
+    n_turns = math.ceil(model.waves.n_waves / 2)
+    turns = _in_turn(texts.select("doc_id", "text", language_key()), "xxhash64(doc_id)", n_turns)
+    sums = (map_shards(map_batches(own, score, PACKETS).union(model.shards), _look_up, columns) for own in turns)
+    scored = (table.groupBy("doc_id").agg(*means) for table in sums)
+    return keep_union(texts.sparkSession, scored, "doc_id long, wording double, vocabulary double", "word-scores")
 
 
-def _weights(levels: Sequence[DataFrame], stage: Stage) -> Iterator[DataFrame]:
-    """The ``key``, ``frequency`` and ``weight`` of the contexts and the grams of each order.
+def _in_turn(table: DataFrame, number: str, n_turns: int) -> Iterator[DataFrame]:
+    """Shares of a table. The steps after counting move less, so they need fewer turns than that needs waves."""
+    return (table.where(f"pmod({number}, {n_turns}) = {turn}") for turn in range(n_turns))
 
-    A gram has a ``full`` probability, and one with a count ``left_out``. Its suffix loses a count only if that was the
-    gram's last one. ``backoff`` is the share that a context then leaves to shorter ones.
-    """
-    count, total, freed, backoff = map(F.col, ("count", "total", "freed", "backoff"))
-    lower = None
-    for n, level in enumerate(levels, 1):
-        context = ["language", *_gram(n)[2:]]
-        discounts = stage(kneser_ney.estimate_discounts(level.withColumn("n", F.lit(n))).drop("n"))
-        contexts = stage(_contexts(level, context, discounts))
-        grams = join_salted(level.where("frequency > 1"), contexts.drop("frequency"), context)
-        if lower is None:
-            uniform = 1 / (F.col("n_followers") + 1)
-            grams = grams.withColumns({"shorter_full": uniform, "shorter_left_out": uniform})
-            as_contexts = _entries(contexts, context, backoff * uniform)
-        else:
-            grams = join_salted(stage(grams), lower, _gram(n - 1))
-            as_contexts = _entries(contexts.where("total > 1"), context, backoff)
-
-        discount, lesser, shorter = _discount(count), _discount(count - 1), F.col("shorter_full")
-        full = (count - discount + freed * shorter) / total
-        if_known = (count - 1 - lesser + (freed - discount + lesser) * shorter) / (total - 1)
-        if_new = backoff * F.col("shorter_left_out")
-        shares = {"full": full, "left_out": F.when(count > 1, if_known).otherwise(if_new), "if_new": if_new}
-        grams = stage(grams.withColumns(shares).select(*_gram(n), "count", "frequency", *shares))
-        yield as_contexts.union(_entries(grams.where(count > 1), _gram(n), F.col("left_out") / F.col("if_new")))
-        lower = grams.select(*_gram(n), "full", "left_out").toDF(*_gram(n), "shorter_full", "shorter_left_out")
-
-
-def _contexts(grams: DataFrame, context: list[str], discounts: DataFrame) -> DataFrame:
-    """The contexts that recur, with their ``total`` count, what the discounts have ``freed`` of it, and ``backoff``."""
-    count, total, n_once, n_twice = map(F.col, ("count", "total", "n_once", "n_twice"))
-    sums = grams.groupBy(*context).agg(
-        F.sum(count).alias("total"),
-        F.sum("frequency").alias("frequency"),
-        F.count("*").alias("n_followers"),
-        F.count_if(count == 1).alias("n_once"),
-        F.count_if(count == 2).alias("n_twice"),
+
+def _rows(packets: DataFrame, kind: Kind, *fields: str) -> DataFrame:
+    """One row per record: its ``language`` and the named whole numbers."""
+
+    def unpack(batches: Batches) -> Iterator[Columns]:
+        for language, rows in by_language(batches):
+            records = kind.unpacked(rows).values
+            yield np.full(len(records), language), *(records[name].astype(np.int64) for name in fields)
+
+    return map_batches(packets, unpack, ", ".join(f"{name} long" for name in ("language", *fields)))
+
+
+def _language_totals(tallies: DataFrame) -> DataFrame:
+    """The ``discounts`` of each language by order, and as ``root`` the numbers of the context that all words have."""
+    counts = _rows(tallies, TALLIES, *TALLIES.dtype.names)
+    orders = estimate_discounts(counts, F.col("times")).groupBy("language")
+    discounts = orders.agg(F.sort_array(F.collect_list(F.struct("n", "discounts")))["discounts"].alias("discounts"))
+    root = F.expr(
+        "struct(sum(total) AS total, sum(times) AS n_followers, "
+        "sum(times) FILTER (WHERE count = 1) AS n_once, sum(times) FILTER (WHERE count = 2) AS n_twice) AS root"
     )
-    once, twice, more = (F.col("discounts")[at] for at in range(3))
-    freed = n_once * once + n_twice * twice + (F.col("n_followers") - n_once - n_twice) * more
-    backoff = F.when(total == 1, 1.0).when(n_once > 0, (freed - once) / (total - 1)).otherwise(freed / total)
-    recurring = sums.where("frequency > 1").join(broadcast_if_small(discounts), "language")
-    return recurring.withColumns({"freed": freed, "backoff": backoff}).drop("n_once", "n_twice")
-
-
-def _discount(count: Column) -> Column:
-    return F.get("discounts", F.least(count, F.lit(3)).cast("int") - 1)
-
-
-def _entries(grams: DataFrame, columns: list[str], factor: Column) -> DataFrame:
-    @F.arrow_udf("long")
-    def hash_grams(*parts: pa.Array) -> pa.Array:
-        return pa.array(_keys([part.to_numpy() for part in parts])[-1])
-
-    return grams.select(hash_grams(*columns).alias("key"), "frequency", F.log(factor).alias("weight"))
-
-
-def _keys(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Hashes of the first column, of the first two, and so on. For grams, those are the keys of their suffixes."""
-    keys = [np.zeros(len(columns[0]), np.uint64)]
-    for column in columns:
-        keys.append(mix(keys[-1] * np.uint64(BASE) + column.view(np.uint64)))
-    return [key.view(np.int64) for key in keys[1:]]
-
-
-def _windows(texts: pa.Array, order: int, n_pads: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The text that each window lies in, and its hashed words from the last to the first."""
-    words = word_hashes(*number_words(texts)).ending_in(END)
-    values = np.insert(words.values, np.repeat(words.offsets[:-1], n_pads), BEGIN).view(np.int64)
-    starts = window_starts(Ragged(values, words.offsets + n_pads * np.arange(len(words) + 1)), order)
-    return starts.owners(), [values[starts.values + step] for step in reversed(range(order))]
-
-
-def _distinct_grams(batches: Batches, order: int) -> Iterator[Columns]:
-    for rows in text_slices(batches):
-        owners, words = _windows(rows["text"], order, order - 1)
-        columns = [rows["family"].to_numpy()[owners], rows["language"].to_numpy()[owners], *words]
-        is_first = ~pd.Index(_keys(columns)[-1]).duplicated()
-        yield [column[is_first] for column in columns]
-
-
-def _score(batches: Batches, order: int, head: Broadcast, tail_filter: Broadcast) -> Iterator[Columns]:
-    """Rows without a key hold a text's sum of head weights over ``times`` words; the others ask for a weight."""
-    keys, weights = head.value
-    for rows in text_slices(batches):
-        # A text's first window is all padding. It predicts nothing, but is the context of the first word.
-        owners, words = _windows(rows["text"], order, order)
-        empty, *longer = _keys([rows["language"].to_numpy()[owners], *words])
-        predicts, doc_ids = np.diff(owners, prepend=-1) == 0, rows["doc_id"].to_numpy()
-        wanted, askers = np.concatenate([empty[predicts], *longer]), np.append(owners[predicts], np.tile(owners, order))
-        by_key = np.argsort(wanted)
-        at = np.empty_like(by_key)
-        at[by_key] = np.searchsorted(keys, wanted[by_key])
-        found = at < len(keys)
-        found[found] = keys[at[found]] == wanted[found]
-        sums = np.bincount(askers[found], weights[at[found]], len(rows))
-        yield doc_ids, pa.nulls(len(rows)), np.bincount(owners[predicts]), sums
-
-        cells = tail_filter.value[wanted & _FILTER_CELLS - 1]
-        rare = ~found & (cells >> (wanted >> 58 & 63) & cells >> (wanted >> 52 & 63) & 1 == 1)
-        yield doc_ids[askers[rare]], wanted[rare], np.ones(rare.sum(), np.int64), pa.nulls(rare.sum())
+    return discounts.join(counts.where("n = 1").groupBy("language").agg(root), "language")
+
+
+def _ask(batches: Batches, kind: Kind, n_shards: int) -> Iterator[Columns]:
+    """A shard asks about a shorter gram once, however many of its own grams need it."""
+    for language, packets in by_language(batches):
+        grams = kind.unpacked(packets)
+        recurs = grams.values["frequency"] > 1
+        shards = packets["shard"].to_numpy().astype(np.uint32)[grams.owners()[recurs]]
+        for role, question in _QUESTIONS.items():
+            asked = _distinct(question.of(key=grams.values[role][recurs], shard=shards))
+            yield question.dealt(language, asked, shard_of(asked["key"], n_shards))
+
+
+def _answer(shard: Shard, n: int) -> Iterator[Columns]:
+    for role, kind in _FACTS[n].items():
+        asked = _distinct(shard.records(_QUESTIONS[role]))
+        facts, is_known = _find(shard.records(kind), asked["key"])
+        yield kind.dealt(shard.language, facts.compress(is_known), asked["shard"][is_known])
+
+
+def _distinct(questions: np.ndarray) -> np.ndarray:
+    return questions.compress(~pd.Index(joined_keys(questions["key"], questions["shard"])).duplicated())
+
+
+def _find(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The record with each key, or one of zeros, and whether there was one."""
+    known = records["key"].copy()
+    order = np.argsort(known)
+    at = np.append(order, len(order)).take(SortedHashes(known.take(order)).places(keys))
+    return joined([records, np.zeros(1, records.dtype)]).take(at), at < len(records)
+
+
+def _weigh(shard: Shard, n: int, waves: Waves) -> Iterator[Columns]:
+    """The weights of a shard's grams of ``n`` words, and the facts that longer grams will ask for."""
+    discounts = np.array(shard.packets["discounts"][0].as_py())
+    grams = shard.records((WORDS, PAIRS, TRIGRAMS)[n - 1])
+    keys = grams["suffix"] if n == 1 else (pair_keys, joined_keys)[n - 2](grams["context"], grams["suffix"])
+    recurs, weights = grams["frequency"] > 1, np.zeros(len(grams))
+    if n == 1:
+        root = WORDS.of(suffix=[language_word(shard.language)], **shard.packets["root"][0].as_py())
+        uniform = 1 / (root["n_followers"] + 1)
+        context, suffix = _as_contexts(root, root["suffix"], discounts[0]), {"full": uniform, "left_out": uniform}
+    else:
+        facts = (_find(shard.records(kind), grams[role]) for role, kind in _FACTS[n - 1].items())
+        (context, has_context), (suffix, has_suffix) = facts
+        # Either is absent only where two fingerprints have made one gram of two rare ones.
+        recurs &= has_context & has_suffix
+        context, suffix = context.compress(recurs), suffix.compress(recurs)
+
+    full, left_out, weights[recurs] = _probabilities(grams["count"][recurs], context, suffix, discounts[n - 1])
+    commonness = 4 * np.log2(np.maximum(grams["frequency"], grams["total"]))
+    # The lowest order alone is kept under keys that differ in their last bit.
+    entries = [_ENTRIES.of(key=keys ^ 1, weight=weights, commonness=commonness)] if n == 1 else []
+    if n == 1 and shard_of(root["suffix"], waves.n_shards) == shard.number:
+        floor = np.log(context["backoff"] * uniform)
+        entries.append(_ENTRIES.of(key=root["suffix"], weight=floor, commonness=_EVERYWHERE))
+    if n in _FACTS:
+        contexts, kinds = _as_contexts(grams, keys, discounts[n]), _FACTS[n]
+        weights += np.log(contexts["backoff"], dtype=float)
+        is_context_of_recurring = grams["total"] > (0 if n == 1 else grams["n_followers"])
+        yield shard.keep(kinds["context"], contexts.compress(is_context_of_recurring))
+        suffixes = kinds["suffix"].of(key=keys[recurs], full=full, left_out=left_out)
+        yield shard.keep(kinds["suffix"], suffixes.compress((grams["frequency"] > grams["count"])[recurs]))
+    entries = joined([*entries, _ENTRIES.of(key=keys, weight=weights, commonness=commonness)])
+    entries = entries.compress(entries["weight"] != 0)
+    yield shard.keep(_ENTRIES, entries.take(np.argsort(entries["key"])))
+
+
+def _as_contexts(grams: np.ndarray, keys: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """What the discounts have ``freed`` of each context, and the ``backoff`` share that it leaves to shorter ones."""
+    (once, twice, more), total, n_once, n_twice = discounts, grams["total"], grams["n_once"], grams["n_twice"]
+    freed = n_once * once + n_twice * twice + (grams["n_followers"] - n_once - n_twice) * more
+    backoff = np.where(n_once > 0, freed - once, freed) / np.maximum(total - (n_once > 0), 1)
+    return _FACTS[1]["context"].of(key=keys, total=total, freed=freed, backoff=np.where(total > 1, backoff, 1))
+
+
+def _probabilities(
+    counts: np.ndarray, context: np.ndarray, suffix: np.ndarray, discounts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each gram's full probability, that with one count left out, and the log of what the latter gains by the gram.
+
+    Its suffix loses a count only if that was the gram's last one.
+    """
+    discount, lesser = (np.append(0, discounts)[np.minimum(count, 3)] for count in (counts, counts - 1))
+    total, freed = np.maximum(context["total"], counts), np.maximum(context["freed"], discount)
+    full = (counts - discount + freed * suffix["full"]) / total
+    if_known = (counts - 1 - lesser + (freed - discount + lesser) * suffix["full"]) / np.maximum(total - 1, 1)
+    if_new = context["backoff"].astype(float) * suffix["left_out"]
+    left_out = np.where(counts > 1, if_known, if_new)
+    return full, left_out, np.log(left_out / if_new)
+
+
+def _split_model(entries: DataFrame, waves: Waves, head_entries: int) -> WordModel:
+    """The head takes whole classes of commonness while they fit. Its weights end in a zero, for absent hashes."""
+
+    def class_sizes(batches: Batches) -> Iterator[Columns]:
+        for packets in batches:
+            sizes = np.bincount(_ENTRIES.unpacked(packets).values["commonness"])
+            yield np.arange(len(sizes)), sizes
+
+    classes = map_batches(entries, class_sizes, "commonness int, size long").groupBy("commonness").sum("size")
+    least, n_entries = _EVERYWHERE + 1, 0
+    for commonness, size in sorted(classes.collect(), reverse=True):
+        n_entries += size
+        least = commonness if n_entries <= head_entries else least
+
+    def weights_of(batches: Batches, in_head: bool) -> Iterator[Columns]:
+        for packets in batches:
+            records = _ENTRIES.unpacked(packets)
+            chosen = np.flatnonzero((records.values["commonness"] >= least) == in_head)
+            weights = WEIGHTS.of(**{name: records.values[name][chosen] for name in WEIGHTS.dtype.names})
+            data = Ragged(weights, np.searchsorted(chosen, records.offsets)).to_binary()
+            yield packets["language"], packets["shard"], data, pa.repeat(WEIGHTS.name, len(data))
+
+    common, rare = (map_batches(entries, partial(weights_of, in_head=in_head), PACKETS) for in_head in (True, False))
+    head = np.frombuffer(b"".join(common.select("data").toArrow()["data"].to_pylist()), WEIGHTS.dtype)
+    head, shards = head.take(np.argsort(head["key"])), keep(rare, "word-model")
+    shared_head = broadcast_object((SortedHashes(head["key"]), np.append(head["weight"], np.float32(0))))
+    return WordModel(waves, shards, shared_head, broadcast_object(BloomFilter(_rows(shards, WEIGHTS, "key"))))
+
+
+def _score(batches: Batches, head: Broadcast, tail_filter: Broadcast, n_shards: int) -> Iterator[Columns]:
+    (head_keys, head_weights), unsent = head.value, []
+
+    def lookups_of(language: int, rows: pa.RecordBatch) -> np.ndarray:
+        words, doc_ids, lookups = padded(hash_words(rows["text"]), language), rows["doc_id"].to_numpy(), []
+        sums = _SUMS.of(doc_id=doc_ids, n_symbols=words.lengths - 2)
+        for name, keys, starts in _keys_to_score(words.values, words.offsets[:-1], language):
+            at = head_keys.places(keys)
+            sums[name] += np.add.reduceat(head_weights.take(at), starts, dtype=float)
+            absent = np.flatnonzero(at == len(head_keys))
+            rare = absent[tail_filter.value.may_hold(keys[absent])]
+            askers = np.repeat(doc_ids, np.diff(np.searchsorted(rare, starts), append=len(rare)))
+            lookups.append(_LOOKUPS.of(key=keys[rare], doc_id=askers, score=_SCORES.index(name)))
+        unsent.append(_SUMS.dealt(language, sums, shard_of(mix(doc_ids.view(np.uint64)), n_shards)))
+        return joined(lookups)
+
+    slices = language_slices(batches)
+    for language, lookups in held_back((language, lookups_of(language, rows)) for language, rows in slices):
+        yield _LOOKUPS.dealt(language, lookups, shard_of(lookups["key"], n_shards))
+        while unsent:
+            yield unsent.pop()
+
+
+def _keys_to_score(words: np.ndarray, starts: np.ndarray, language: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """Each score's keys, and where those of each text start. Grams that reach over two texts are in no model."""
+    pairs, singles = pair_keys(words[:-1], words[1:]), np.delete(words, starts)
+    single_starts = starts - np.arange(len(starts))
+    return [
+        ("wording", singles, single_starts),
+        ("vocabulary", singles ^ 1, single_starts),
+        ("wording", pairs, starts),
+        ("wording", joined_keys(pairs[:-1], pairs[1:]), starts),
+        ("floor", np.full(len(starts), language_word(language)), np.arange(len(starts))),
+    ]
+
+
+def _look_up(shard: Shard) -> Iterator[Columns]:
+    lookups, sums = shard.records(_LOOKUPS), shard.records(_SUMS)
+    weights = _find(shard.records(WEIGHTS), lookups["key"])[0]["weight"]
+    askers, doc_ids = pd.factorize(lookups["doc_id"])
+    found = np.bincount(lookups["score"] * len(doc_ids) + askers, weights, len(_SCORES) * len(doc_ids))
+    yield doc_ids, np.zeros_like(doc_ids), *found.reshape(len(_SCORES), len(doc_ids))
+    yield [sums[name].copy() for name in _SUMS.dtype.names]

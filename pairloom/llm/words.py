@@ -6,9 +6,50 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
+from pairloom.llm.hashing import BASE, mix
 from pairloom.llm.ragged import Ragged, offsets_of, ranges
 
+FAMILY_WORDS = 5
+# Words of up to this many bytes are hashed together, eight bytes at a time, and longer ones one by one.
+_SHORT_BYTES = 32
+
+
+def hash_words(texts: pa.Array) -> Ragged:
+    """Each text's words as 64-bit hashes, straight from its bytes. Only ASCII white space parts words."""
+    data = Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b" " * 8, b""))
+    edges = np.flatnonzero(np.diff((data.values == 0x20) | (data.values - 0x09 < 5), prepend=True))
+    starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+    eights = np.ndarray(max(len(data.values) - 7, 0), "<u8", data.values, strides=1)
+
+    def up_to_eight(at: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        return eights[at] << (64 - 8 * np.minimum(n_bytes, 8)).view(np.uint64)
+
+    hashes = mix(up_to_eight(starts, lengths) + lengths.view(np.uint64) * np.uint64(BASE))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_BYTES, 8):
+        hashes[longer] = mix(hashes[longer] + up_to_eight(starts[longer] + done, lengths[longer] - done))
+        longer = longer[lengths[longer] > done + 8]
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = np.fromiter((xxhash.xxh3_64_intdigest(data.values[at : at + n]) for at, n in spans), np.uint64)
+    return Ragged(hashes, np.searchsorted(starts, data.offsets))
+
+
+def families(words: Ragged) -> np.ndarray:
+    """For each text of ``hash_words``, an odd hash that its copies share, and mostly its near copies too.
+
+    It is that of its least run of ``FAMILY_WORDS`` words, or of all its words if it has fewer.
+    """
+    n_runs, values = len(words.values) + 1, np.pad(words.values, (0, FAMILY_WORDS))
+    runs, short = np.zeros(n_runs, np.uint64), np.zeros(len(words), np.uint64)
+    for step in range(FAMILY_WORDS):
+        runs *= np.uint64(BASE)
+        runs += values[step : step + n_runs]
+        short = short * np.uint64(BASE) + values[words.offsets[:-1] + step] * (step < words.lengths)
+    runs[np.maximum(words.offsets[1:, None] - np.arange(1, FAMILY_WORDS), -1)] = runs[-1] = (1 << 64) - 1
+    return mix(np.where(words.lengths < FAMILY_WORDS, short, np.minimum.reduceat(runs, words.offsets[:-1]))) | 1
+
 
 def number_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Each text's words as places in the returned list of distinct words. Only ASCII white space parts words."""

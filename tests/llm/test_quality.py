@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import product
 from statistics import mean
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -14,6 +15,9 @@ from hypothesis import strategies as st
 
 from pairloom.llm import jobs, kneser_ney, word_grams
 from pairloom.llm.quality import MAX_NATS, judge_quality, measure
+from pairloom.llm.word_counts import Waves
+from pairloom.llm.words import families, hash_words
+from pairloom.sources.folders import child_names, new_folder
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import load
 
@@ -94,6 +98,14 @@ class TextbookWordModel(TextbookModel):
     def log_perplexity(self, text):
         return -mean(math.log(self.left_out(gram)) for gram in self.windows(text))
 
+    def lowest_order(self, text):
+        counts, logs = self.followers[()], []
+        for *_, word in self.windows(text):
+            self.n_symbols, self.followers[()] = len(counts) + 1, Counter(counts) - Counter([word])
+            logs.append(math.log(self.probability((word,))))
+        self.followers[()] = counts
+        return -mean(logs)
+
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(ODD_TEXTS) | st.text("ab é\n\n  \r#\u00a0", max_size=60), min_size=1))
@@ -103,6 +115,20 @@ def test_measures_follow_their_definitions(texts):
     assert shares == pytest.approx(list(map(content_share, texts)))
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(ODD_TEXTS) | st.lists(st.sampled_from(["a" * 7, *"ab\0 \n"])).map("".join), min_size=1))
+def test_hashes_tell_words_apart_and_families_ignore_the_batch(texts):
+    words, hashes = [(text or "").encode().split() for text in texts], hash_words(pa.array(texts, pa.string()))
+    spellings = [word for own in words for word in own]
+    assert hashes.lengths.tolist() == list(map(len, words))
+    assert len(set(zip(spellings, hashes.values))) == len(set(spellings)) == len(set(hashes.values))
+    assert families(hashes).view("i8").tolist() == list(map(family_of, texts))
+
+
+def family_of(text):
+    return families(hash_words(pa.array([text], pa.string()))).view("i8").item()
+
+
 def test_perplexities_of_seen_and_unseen_texts_with_most_of_the_model_joined(spark):
     corpora = {"a": [prose(seed, 150) for seed in range(20)] + ["ab " * 750_000], None: ODD_TEXTS}
     seen = [(text, lang) for lang, texts in corpora.items() for text in texts]
@@ -121,22 +147,67 @@ def test_perplexities_of_seen_and_unseen_texts_with_most_of_the_model_joined(spa
     assert 0 < sum(len(shard["keys"]) for shard in shards if shard.is_head) <= 200
 
 
-def test_word_perplexities_count_each_family_once_with_most_of_the_model_joined(spark):
+@pytest.mark.parametrize("waves", [Waves(), Waves(n_waves=3, n_shards=5, shard_words=16)])
+def test_word_perplexities_count_each_family_once_with_most_of_the_model_joined(spark, waves):
     original = prose(99, 150, 60)
     relatives = [original, original, edited(original, 3, 0)]
-    families = [relatives, ["ab " * 50], *([prose(seed, 150, 60)] for seed in range(20))]
-    corpora = {"a": families, None: [[text] for text in ODD_TEXTS]}
+    groups = [relatives, ["ab " * 50], *([prose(seed, 150, 60)] for seed in range(20))]
+    corpora = {"a": groups, None: [[text] for text in ODD_TEXTS]}
     texts = [(text, lang) for lang, corpus in corpora.items() for family in corpus for text in family]
     table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, lang string")
-    copies = spark.range(len(relatives)).selectExpr("id AS doc_id", "7L AS family")
+    [family] = set(map(family_of, relatives))
 
-    model, _ = word_grams.train(table, copies, head_entries=100)
-    found = dict(word_grams.log_perplexities(table, model).collect())
+    model = word_grams.train(table, spark.createDataFrame([(family,)], "family long"), waves, head_entries=100)
+    found = dict(word_grams.log_perplexities(table, model).select("doc_id", "wording").collect())
 
     textbook = {lang: TextbookWordModel(corpus, 3) for lang, corpus in corpora.items()}
     expected = {i: textbook[lang].log_perplexity(text) for i, (text, lang) in enumerate(texts)}
     assert found == pytest.approx(expected, abs=1e-5)
-    assert model.tail().count() > 100
+    shards = [np.frombuffer(shard.data, word_grams.WEIGHTS.dtype)["key"].tolist() for shard in model.shards.collect()]
+    assert all(keys == sorted(keys) for keys in shards)
+    assert 0 < len(model.head.value[0]) <= 100 and sum(map(len, shards)) > 200
+
+
+def test_bands_and_verdicts_follow_from_the_textbook_models(spark):
+    # Junk made up for the test: unspeakable words, one syllable over and over, and a text in capitals.
+    noise, drone = " ".join(f"{n * 7919:x}Z" for n in range(60)), " ".join("mul" * n for n in range(1, 52))
+    corpora = {f"copies {n}": [*(prose(seed, 80) for seed in range(24)), noise, *[drone] * n] for n in (1, 2, 50)}
+    corpora |= {None: [prose(30, 80), prose(31, 80).upper(), None], "short only": ["two words"]}
+    rows = [(text, lang) for lang, texts in corpora.items() for text in texts]
+    shared_folder = new_folder(spark, "any").rpartition("/")[0]
+    table, before = documents(spark, *zip(*rows)), child_names(spark, shared_folder)
+
+    found = sorted(judge_quality(table).collect())
+
+    def spelling(model, text):
+        return model.log_perplexity(text) / content_share(text)
+
+    def band(values):
+        low, high = np.quantile(values, [0.25, 0.75], method="inverted_cdf")
+        return low - max(3 * (high - low), 0.25), high + max(3 * (high - low), 0.25)
+
+    pooled = TextbookModel([text for text, _ in dict.fromkeys(rows)], 3)
+    pooled_band = band([spelling(pooled, text) for text, _ in dict.fromkeys(rows) if measures(text)[0] >= 50])
+    for lang in list(corpora)[:-1]:
+        texts = list(dict.fromkeys(corpora[lang]))
+        bytes_model, words = TextbookModel(texts, 3) if lang else pooled, TextbookWordModel(zip(texts), 3)
+        scores = {
+            text: (spelling(bytes_model, text), words.log_perplexity(text), words.lowest_order(text))
+            for text in filter(None, texts)
+        }
+        spellings, *word_scores = zip(*scores.values())
+        limits = *(band(spellings) if lang else pooled_band), *(band(values)[1] for values in word_scores)
+        for row, (text, _) in zip(found, rows):
+            if row.lang == lang and text:
+                perplexities = row.perplexity, row.wording_perplexity, row.vocabulary_perplexity
+                bounds = [row[f"{name}_perplexity"] for name in ("min", "max", "max_wording", "max_vocabulary")]
+                assert np.log(perplexities) == pytest.approx(scores[text], abs=1e-5)
+                assert np.log(bounds) == pytest.approx(limits, abs=2e-3)
+                assert row.kept == (limits[0] <= scores[text][0] and all(np.less_equal(scores[text], limits[1:])))
+    drones = [row for row, (text, _) in zip(found, rows) if text == drone]
+    assert all(row.perplexity < row.min_perplexity and not row.kept for row in drones) and len(drones) == 53
+    assert [row.kept for row in found[-4:]] == [True, False, False, False]
+    assert len(child_names(spark, shared_folder)) == len(before) + 1
 
 
 def test_keyword_lists_without_symbols_and_shuffled_words_are_rejected(spark):
