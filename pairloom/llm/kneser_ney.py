@@ -242,7 +242,8 @@ def _score(batches: Batches, order: int, head: Broadcast, also_pooled: bool) ->
     for rows in text_slices(batches):
         doc_ids = rows["doc_id"].to_numpy()
         for languages, grams in _grams(rows, order):
-            places, distinct = pd.factorize(grams.values)
+            numbered = pa.array(grams.values).dictionary_encode()
+            places, distinct = numbered.indices.to_numpy().astype(np.intp), numbered.dictionary.to_numpy()
             for is_pooled in (False, True)[: 1 + also_pooled]:
                 judges = np.full_like(languages, POOLED) if is_pooled else languages
                 found = _head_weights(distinct, judges, order, *head.value)

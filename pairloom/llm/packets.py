@@ -25,6 +25,13 @@ from pairloom.sources.folders import remove_own_folder
 PACKETS = "language long, shard int, data binary, kind string"
 # A task holds back up to this many records, so that its packets are fuller.
 HELD_RECORDS = 1 << 19
+# No two packets are equal and none is looked up, so dictionaries and statistics would only cost time.
+_PARQUET = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
 
 
 @dataclass(frozen=True)
@@ -80,22 +87,25 @@ class PacketStore:
 
     spark: SparkSession
     folder: str
+    n_tasks: int
 
     def add(self, packets: DataFrame) -> None:
         with short_lived_shuffles(self.spark):
-            packets.write.parquet(self.folder, mode="append", partitionBy="kind", compression="zstd")
+            packets.write.options(**_PARQUET).parquet(self.folder, mode="append", partitionBy="kind")
 
     def read(self, *kinds: Kind) -> DataFrame:
         stored = self.spark.read.schema(PACKETS).parquet(self.folder)
-        return stored.where(F.col("kind").isin([kind.name for kind in kinds]))
+        return stored.where(F.col("kind").isin([kind.name for kind in kinds])).coalesce(self.n_tasks)
 
     def discard(self, *kinds: Kind) -> None:
         for kind in kinds:
             remove_own_folder(self.spark, f"{self.folder}/kind={kind.name}")
 
 
-def map_shards(packets: DataFrame, function: Callable[[Shard], Iterable[Columns]], schema: str = PACKETS) -> DataFrame:
-    """Shuffle the packets, and call the function once for each shard of each language."""
+def map_shards(
+    packets: DataFrame, function: Callable[[Shard], Iterable[Columns]], n_tasks: int, schema: str = PACKETS
+) -> DataFrame:
+    """Shuffle the packets to ``n_tasks``, and call the function once for each shard of each language."""
 
     def apply(batches: Batches) -> Iterator[Columns]:
         for rows, bounds in whole_groups(batches, ["language", "shard"]):
@@ -104,7 +114,7 @@ def map_shards(packets: DataFrame, function: Callable[[Shard], Iterable[Columns]
                 yield from function(Shard(own["language"][0].as_py(), own["shard"][0].as_py(), own))
 
     apply.__name__ = getattr(function, "func", function).__name__
-    dealt = packets.repartition("language", "shard").sortWithinPartitions("language", "shard")
+    dealt = packets.repartition(n_tasks, "language", "shard").sortWithinPartitions("language", "shard")
     return map_batches(dealt, apply, schema)
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pairloom.llm import kneser_ney, word_grams
 from pairloom.llm.batches import Columns, map_texts
 from pairloom.llm.documents import texts_of
+from pairloom.llm.minhash import shingle_hashes
 from pairloom.llm.ragged import Ragged
 from pairloom.llm.staging import Stage, keep, short_lived_results, staging
 from pairloom.llm.word_counts import Waves
-from pairloom.llm.words import families, hash_words, number_parts, number_words, window_codes, window_starts
+from pairloom.llm.words import families, hash_words, number_parts, window_starts
 from pairloom.operators.layout import broadcast_if_small
 from pairloom.operators.skew import join_salted, join_word_list
 
@@ -154,7 +155,7 @@ def _verdicts(scored: DataFrame, bands: DataFrame, rules: QualityRules) -> DataF
 
 def measure(texts: pa.Array) -> Columns:
     """The base rules' counts, the share of content, and the family, a hash that near copies mostly share."""
-    data, (words, distinct) = Ragged.of_bytes(texts), number_words(texts)
+    data, words = Ragged.of_bytes(texts), hash_words(texts)
     kinds = np.zeros(256, np.uint8)
     kinds[list(SPACES)] = kinds[0x80:0xC0] = 1
     kinds[list(SYMBOLS)] = 2
@@ -166,7 +167,7 @@ def measure(texts: pa.Array) -> Columns:
         _n_repeated_lines(texts),
         _n_repeated_words(words),
         _content_share(data),
-        families(hash_words(texts)).view(np.int64),
+        families(words).view(np.int64),
     )
 
 
@@ -189,7 +190,7 @@ def _n_repeated_lines(texts: pa.Array) -> np.ndarray:
 
 def _n_repeated_words(words: Ragged) -> np.ndarray:
     starts = window_starts(words, REPEAT_WINDOW)
-    codes = window_codes(words, starts.values, REPEAT_WINDOW, starts.owners())
+    codes = shingle_hashes(words, REPEAT_WINDOW).values + starts.owners().view(np.uint64)
     repeated = starts.values[pd.Index(codes).duplicated(keep=False)]
     covered = np.zeros(len(words.values), bool)
     covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True

@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Batches, Columns, map_batches, text_slices
@@ -51,9 +51,10 @@ BEGIN, END = 2, 4
 MAX_CROWDED_PAIRS = 1 << 20
 
 # A gram has a ``count`` (of families for a trigram, else of different words before it) and a ``frequency``. The other
-# numbers describe the grams that it is the context of. A single word is a suffix without a context.
+# numbers describe the grams that it is the context of. A single word is a suffix without a context. Single precision
+# holds them exactly up to 16 million, and to seven digits beyond.
 NUMBERS = ("count", "frequency", "total", "n_followers", "n_once", "n_twice")
-_GRAM = layout(context="u8", suffix="u8", **dict.fromkeys(NUMBERS, "i8"))
+_GRAM = layout(context="u8", suffix="u8", **dict.fromkeys(NUMBERS, "f4"))
 WORDS, PAIRS, TRIGRAMS = Kind("words", _GRAM), Kind("pairs", _GRAM), Kind("trigrams", _GRAM)
 # How many ``times`` grams of ``n`` words have a count, 5 standing for all higher ones, and the ``total`` of those.
 TALLIES = Kind("tallies", layout(n="i8", count="i8", times="i8", total="i8"))
@@ -84,6 +85,10 @@ class Waves:
         n_waves = min(math.ceil(n_shards / min_shards), max_waves)
         return cls(n_waves, math.ceil(n_shards / n_waves))
 
+    def n_tasks(self, spark: SparkSession) -> int:
+        """A task takes about four shards, unless that would leave cores idle."""
+        return max(math.ceil(self.n_shards / 4), min(self.n_shards, spark.sparkContext.defaultParallelism))
+
     def holds(self, wave: int, lots: np.ndarray) -> np.ndarray:
         """Which 16-bit lots fall to a wave. Each is a tenth smaller than the last, whose counts now take up disk."""
         bounds = np.append(0, np.cumsum(0.9 ** np.arange(self.n_waves)))
@@ -98,12 +103,13 @@ def count_grams(texts: DataFrame, shared_families: DataFrame, waves: Waves, stor
     """
     shared = broadcast_object(BloomFilter(shared_families.select(F.col("family").alias("key"))))
     counter = _Counter(waves, shared, broadcast_object(_crowded_pairs(texts, waves)))
+    n_shards, n_tasks = waves.n_shards, store.n_tasks
     for wave in range(waves.n_waves):
         occurrences = map_batches(texts, partial(counter.send_occurrences, wave=wave), PACKETS)
-        counted = map_shards(occurrences, partial(_count_shard, n_shards=waves.n_shards))
-        store.add(map_shards(counted, partial(_add_up_wave, n_shards=waves.n_shards)))
-    crowded = map_shards(store.read(_PAIR_PARTS), partial(_add_up_pairs, n_shards=waves.n_shards))
-    store.add(map_shards(store.read(_WORD_PARTS).union(crowded), _add_up_words))
+        counted = map_shards(occurrences, partial(_count_shard, n_shards=n_shards), n_tasks)
+        store.add(map_shards(counted, partial(_add_up_wave, n_shards=n_shards), n_tasks))
+    crowded = map_shards(store.read(_PAIR_PARTS), partial(_add_up_pairs, n_shards=n_shards), n_tasks)
+    store.add(map_shards(store.read(_WORD_PARTS).union(crowded), _add_up_words, n_tasks))
     store.discard(_PAIR_PARTS, _WORD_PARTS)
 
 
@@ -299,5 +305,5 @@ def _fill(grams: np.ndarray, owners: np.ndarray, **terms: np.ndarray | None) ->
 
 
 def _tally(shard: Shard, n: int, counts: np.ndarray) -> Columns:
-    times, totals = (np.bincount(np.minimum(counts, 5), weights, 6)[1:] for weights in (None, counts))
+    times, totals = (np.bincount(np.minimum(counts, 5).astype(int), weights, 6)[1:] for weights in (None, counts))
     return shard.keep(TALLIES, TALLIES.of(count=np.arange(1, 6), n=n, times=times, total=totals))

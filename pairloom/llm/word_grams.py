@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pairloom.llm.batches import Batches, Columns, map_batches
 from pairloom.llm.hash_sets import BloomFilter, SortedHashes
 from pairloom.llm.hashing import mix
-from pairloom.llm.kneser_ney import HEAD_ENTRIES, estimate_discounts, language_key
+from pairloom.llm.kneser_ney import estimate_discounts, language_key
 from pairloom.llm.packets import (
     PACKETS,
     Kind,
@@ -57,6 +57,9 @@ from pairloom.operators.layout import broadcast_if_small
 from pairloom.shipping import broadcast_object
 from pairloom.sources.folders import scratch_folder
 
+# Up to this many of the most frequent n-grams are broadcast, at 16 bytes each.
+HEAD_ENTRIES = 1 << 20
+
 WEIGHTS = Kind("weights", layout(key="u8", weight="f4"))
 # ``commonness`` rises by four whenever the frequency doubles.
 _ENTRIES = Kind("entries", layout(key="u8", weight="f4", commonness="i4"))
@@ -69,8 +72,9 @@ _QUESTIONS = {role: Kind(f"{role}_wanted", layout(key="u8", shard="u4")) for rol
 
 # A text's sums of weights in the whole model and in its lowest order, and the weight that each of its words has.
 _SCORES = ("wording", "vocabulary", "floor")
-_SUMS = Kind("sums", layout(doc_id="i8", n_symbols="i8", **dict.fromkeys(_SCORES, "f8")))
+_SUMS = Kind("sums", layout(doc_id="i8", n_symbols="i4", **dict.fromkeys(_SCORES, "f4")))
 _LOOKUPS = Kind("lookups", layout(key="u8", doc_id="i8", score="i8"))
+_PERPLEXITIES = "doc_id long, wording double, vocabulary double"
 
 
 @dataclass(frozen=True)
@@ -93,19 +97,22 @@ def train(
 
     ``shared_families`` lists each ``family`` (see ``words.families``) that has more than one text.
     """
-    spark = texts.sparkSession
+    spark, n_tasks = texts.sparkSession, waves.n_tasks(texts.sparkSession)
     with scratch_folder(spark, "word-grams") as folder, staging(spark, "discounts") as stage:
-        store = PacketStore(spark, folder)
-        count_grams(texts.select("text", language_key()), shared_families, waves, store)
+        store = PacketStore(spark, folder, n_tasks)
+        count_grams(texts.select("text", language_key()).coalesce(n_tasks), shared_families, waves, store)
         languages = broadcast_if_small(stage(_language_totals(store.read(TALLIES))))
-        store.add(map_shards(store.read(WORDS).join(languages, "language"), partial(_weigh, n=1, waves=waves)))
+
+        def weigh(grams: DataFrame, n: int) -> None:
+            store.add(map_shards(grams.join(languages, "language"), partial(_weigh, n=n, waves=waves), n_tasks))
+
+        weigh(store.read(WORDS), 1)
         store.discard(WORDS)
         for n, kind in ((2, PAIRS), (3, TRIGRAMS)):
-            for grams in _in_turn(store.read(kind), "shard", math.ceil(waves.n_waves / 3)):
+            facts = store.read(*_FACTS[n - 1].values())
+            for grams in _in_turn(store.read(kind), "shard", math.ceil(waves.n_waves / 4)):
                 questions = map_batches(grams, partial(_ask, kind=kind, n_shards=waves.n_shards), PACKETS)
-                answers = map_shards(questions.union(store.read(*_FACTS[n - 1].values())), partial(_answer, n=n - 1))
-                informed = grams.union(answers).join(languages, "language")
-                store.add(map_shards(informed, partial(_weigh, n=n, waves=waves)))
+                weigh(grams.union(map_shards(questions.union(facts), partial(_answer, n=n - 1), n_tasks)), n)
             store.discard(kind, *_FACTS[n - 1].values())
         return _split_model(store.read(_ENTRIES), waves, head_entries)
 
@@ -116,14 +123,16 @@ def log_perplexities(texts: DataFrame, model: WordModel) -> DataFrame:
     ``wording`` is by the whole model and ``vocabulary`` by its lowest order alone. Texts are not shuffled: tasks add up
     the weights of the head, and send only the hashes that pass the filter to the shards.
     """
-    score = partial(_score, head=model.head, tail_filter=model.tail_filter, n_shards=model.waves.n_shards)
-    columns = "doc_id long, n_symbols long, wording double, vocabulary double, floor double"
-    means = [F.expr(f"-sum({name}) / sum(n_symbols) - sum(floor) AS {name}") for name in ("wording", "vocabulary")]
-    n_turns = math.ceil(model.waves.n_waves / 2)
-    turns = _in_turn(texts.select("doc_id", "text", language_key()), "xxhash64(doc_id)", n_turns)
-    sums = (map_shards(map_batches(own, score, PACKETS).union(model.shards), _look_up, columns) for own in turns)
-    scored = (table.groupBy("doc_id").agg(*means) for table in sums)
-    return keep_union(texts.sparkSession, scored, "doc_id long, wording double, vocabulary double", "word-scores")
+    spark, waves = texts.sparkSession, model.waves
+    score = partial(_score, head=model.head, tail_filter=model.tail_filter, n_shards=waves.n_shards)
+    look_up, n_tasks = partial(_look_up, n_shards=waves.n_shards), waves.n_tasks(spark)
+
+    def scored(share: DataFrame) -> DataFrame:
+        lookups = map_batches(share.coalesce(n_tasks), score, PACKETS)
+        return map_shards(map_shards(lookups.union(model.shards), look_up, n_tasks), _means, n_tasks, _PERPLEXITIES)
+
+    turns = _in_turn(texts.select("doc_id", "text", language_key()), "xxhash64(doc_id)", math.ceil(waves.n_waves / 2))
+    return keep_union(spark, map(scored, turns), _PERPLEXITIES, "word-scores")
 
 
 def _in_turn(table: DataFrame, number: str, n_turns: int) -> Iterator[DataFrame]:
@@ -201,7 +210,8 @@ def _weigh(shard: Shard, n: int, waves: Waves) -> Iterator[Columns]:
         recurs &= has_context & has_suffix
         context, suffix = context.compress(recurs), suffix.compress(recurs)
 
-    full, left_out, weights[recurs] = _probabilities(grams["count"][recurs], context, suffix, discounts[n - 1])
+    counts = grams["count"][recurs].astype(np.int64)
+    full, left_out, weights[recurs] = _probabilities(counts, context, suffix, discounts[n - 1])
     commonness = 4 * np.log2(np.maximum(grams["frequency"], grams["total"]))
     # The lowest order alone is kept under keys that differ in their last bit.
     entries = [_ENTRIES.of(key=keys ^ 1, weight=weights, commonness=commonness)] if n == 1 else []
@@ -267,7 +277,7 @@ def _split_model(entries: DataFrame, waves: Waves, head_entries: int) -> WordMod
             yield packets["language"], packets["shard"], data, pa.repeat(WEIGHTS.name, len(data))
 
     common, rare = (map_batches(entries, partial(weights_of, in_head=in_head), PACKETS) for in_head in (True, False))
-    head = np.frombuffer(b"".join(common.select("data").toArrow()["data"].to_pylist()), WEIGHTS.dtype)
+    head = Ragged.of_bytes(common.select("data").toArrow()["data"].combine_chunks(), WEIGHTS.dtype).values
     head, shards = head.take(np.argsort(head["key"])), keep(rare, "word-model")
     shared_head = broadcast_object((SortedHashes(head["key"]), np.append(head["weight"], np.float32(0))))
     return WordModel(waves, shards, shared_head, broadcast_object(BloomFilter(_rows(shards, WEIGHTS, "key"))))
@@ -286,7 +296,7 @@ def _score(batches: Batches, head: Broadcast, tail_filter: Broadcast, n_shards:
             rare = absent[tail_filter.value.may_hold(keys[absent])]
             askers = np.repeat(doc_ids, np.diff(np.searchsorted(rare, starts), append=len(rare)))
             lookups.append(_LOOKUPS.of(key=keys[rare], doc_id=askers, score=_SCORES.index(name)))
-        unsent.append(_SUMS.dealt(language, sums, shard_of(mix(doc_ids.view(np.uint64)), n_shards)))
+        unsent.append(_to_their_texts(language, sums, n_shards))
         return joined(lookups)
 
     slices = language_slices(batches)
@@ -309,10 +319,21 @@ def _keys_to_score(words: np.ndarray, starts: np.ndarray, language: int) -> list
     ]
 
 
-def _look_up(shard: Shard) -> Iterator[Columns]:
-    lookups, sums = shard.records(_LOOKUPS), shard.records(_SUMS)
-    weights = _find(shard.records(WEIGHTS), lookups["key"])[0]["weight"]
+def _to_their_texts(language: int, sums: np.ndarray, n_shards: int) -> Columns:
+    return _SUMS.dealt(language, sums, shard_of(mix(sums["doc_id"].astype(np.uint64)), n_shards))
+
+
+def _look_up(shard: Shard, n_shards: int) -> Iterator[Columns]:
+    lookups = shard.records(_LOOKUPS)
+    weights = _find(shard.records(WEIGHTS), lookups["key"].copy())[0]["weight"]
     askers, doc_ids = pd.factorize(lookups["doc_id"])
     found = np.bincount(lookups["score"] * len(doc_ids) + askers, weights, len(_SCORES) * len(doc_ids))
-    yield doc_ids, np.zeros_like(doc_ids), *found.reshape(len(_SCORES), len(doc_ids))
-    yield [sums[name].copy() for name in _SUMS.dtype.names]
+    sums = _SUMS.of(doc_id=doc_ids, **dict(zip(_SCORES, found.reshape(len(_SCORES), len(doc_ids)))))
+    yield from (_to_their_texts(shard.language, sums, n_shards), shard.keep(_SUMS))
+
+
+def _means(shard: Shard) -> Iterator[Columns]:
+    parts = shard.records(_SUMS)
+    owners, doc_ids = pd.factorize(parts["doc_id"])
+    n_symbols, *weights, floor = (np.bincount(owners, parts[name]) for name in ("n_symbols", *_SCORES))
+    yield doc_ids, *(-weight / n_symbols - floor for weight in weights)

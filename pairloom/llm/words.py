@@ -69,10 +69,10 @@ def window_starts(words: Ragged, width: int) -> Ragged:
     return Ragged(ranges(words.offsets[:-1], counts), offsets_of(counts))
 
 
-def window_codes(words: Ragged, starts: np.ndarray, width: int, scopes: np.ndarray | None = None) -> np.ndarray:
-    """Numbers that are equal exactly where windows have the same words, and the same scope if scopes are given."""
+def window_codes(words: Ragged, starts: np.ndarray, width: int) -> np.ndarray:
+    """Numbers that are equal exactly where windows have the same words."""
     radix = int(words.values.max(initial=0)) + 1
-    codes = np.zeros(len(starts), np.int64) if scopes is None else scopes
+    codes = np.zeros(len(starts), np.int64)
     for step in range(width):
         if (int(codes.max(initial=0)) + 1) * radix >= 1 << 63:
             codes = pd.factorize(codes)[0]
