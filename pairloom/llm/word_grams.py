@@ -131,7 +131,8 @@ def log_perplexities(texts: DataFrame, model: WordModel) -> DataFrame:
         lookups = map_batches(share.coalesce(n_tasks), score, PACKETS)
         return map_shards(map_shards(lookups.union(model.shards), look_up, n_tasks), _means, n_tasks, _PERPLEXITIES)
 
-    turns = _in_turn(texts.select("doc_id", "text", language_key()), "xxhash64(doc_id)", math.ceil(waves.n_waves / 2))
+    n_turns = math.ceil(0.75 * waves.n_waves)
+    turns = _in_turn(texts.select("doc_id", "text", language_key()), "xxhash64(doc_id)", n_turns)
     return keep_union(spark, map(scored, turns), _PERPLEXITIES, "word-scores")
 
 
