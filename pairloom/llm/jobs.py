@@ -17,6 +17,7 @@ from pairloom.llm.prefix_trie import build_trie
 from pairloom.llm.quality import judge_quality
 from pairloom.llm.repeats import RepeatFinder
 from pairloom.llm.sentence_pieces import PieceModel, encode_pieces
+from pairloom.llm.shared_passages import count_shared_words
 from pairloom.llm.staging import short_lived_results
 from pairloom.llm.token_files import read_token_files, write_token_files
 from pairloom.llm.token_ledger import TokenLedger, count_tokens, deleted, inserted
@@ -130,10 +131,16 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_repeats(spark: SparkSession, data_dir: str, window: int = RepeatFinder.window) -> DataFrame:
-    """Show what removing all repeated passages takes from every document, with a digest of what remains."""
-    return (
+    """Show what removing all repeated passages takes from every document, with a digest of what remains.
+
+    A passage of short words can slip under the ``window`` of bytes, and a repeat may lie within one document. So
+    ``has_shared_passage`` and ``n_shared_words`` tell besides of passages of over 50 words that another document has.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    shared = count_shared_words(documents).select("doc_id", F.lit(True).alias("has_shared_passage"), "n_shared_words")
+    report = (
         RepeatFinder(window)
-        .remove(read_table(spark, data_dir, "documents"))
+        .remove(documents)
         .select(
             "doc_id",
             "n_bytes",
@@ -142,6 +149,7 @@ def report_repeats(spark: SparkSession, data_dir: str, window: int = RepeatFinde
             F.sha2("kept", 256).alias("kept_sha256"),
         )
     )
+    return report.join(shared, "doc_id", "left").fillna({"has_shared_passage": False, "n_shared_words": 0})
 
 
 def build_preference_pairs(spark: SparkSession, data_dir: str, vocabulary: str = BYTE_VOCABULARY) -> DataFrame:

@@ -81,8 +81,11 @@ class RepeatFinder:
             columns["n_chars"] = F.when(is_changed, length).otherwise(columns["n_chars"])
         return cut.where(~is_changed | text.rlike(r"\S")).select(*columns.values()).toDF(*columns)
 
-    def _matches(self, texts: DataFrame) -> DataFrame:
-        """Byte ranges (``doc_id``, ``start``, ``end``) that together cover exactly the repeats. They may overlap."""
+    def matches(self, texts: DataFrame) -> DataFrame:
+        """Byte ranges (``doc_id``, ``start``, ``end``) that together cover exactly the repeats. They may overlap.
+
+        ``texts`` must have one row per ``doc_id``. Its ``text`` may be binary.
+        """
         with staging(texts.sparkSession, "repeats") as stage:
             anchors = stage(map_batches(texts, self._find_anchors, _ANCHORS))
             periodic = anchors.where("stretch > 0").select("doc_id", "start", F.expr("start + stretch").alias("end"))
@@ -111,7 +114,7 @@ class RepeatFinder:
             segments = self._in_buckets(unsettled)
 
     def _cut(self, rows: DataFrame, whole_characters: bool = False) -> DataFrame:
-        matches = self._matches(rows.select("doc_id", "text"))
+        matches = self.matches(rows.select("doc_id", "text"))
         ranges = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
         schema = f"{rows.drop('text').schema.toDDL()}, {_CUT}"
         cut_out = partial(_cut_out, widen=whole_characters, min_bytes=self.min_bytes, min_words=self.min_words)

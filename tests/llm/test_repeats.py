@@ -15,6 +15,7 @@ from pairloom.llm import jobs
 from pairloom.llm.anchors import Anchoring
 from pairloom.llm.ragged import Ragged, run_bounds
 from pairloom.llm.repeats import RepeatFinder
+from pairloom.llm.shared_passages import count_shared_words
 from pairloom.llm.suffix_sort import HashCollision, Suffixes, repeated_around
 from tests.llm.corpora import CLASHING_COLUMNS, ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, load
@@ -32,6 +33,15 @@ def repeated_spans(texts, window):
         yield data, [run.span() for run in re.finditer(b"x+", marks)]
 
 
+def shared_words(texts, window):
+    """For each text, the number of words in the first occurrences of its windows that another text has too."""
+    firsts = []
+    for words in ((text or "").encode().split() for text in texts):
+        firsts.append({tuple(words[at : at + window]): at for at in reversed(range(len(words) - window + 1))})
+    n_texts = Counter(key for own in firsts for key in own)
+    return [len({at + n for key, at in own.items() if n_texts[key] > 1 for n in range(window)}) for own in firsts]
+
+
 def without(data, spans):
     edges = [0, *(edge for span in spans for edge in span), len(data)]
     return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))
@@ -104,10 +114,28 @@ def test_cleaning_keeps_columns_and_whole_characters(spark):
     assert all(value == {"extra": 1} for value in cleaned.first()[-len(CLASHING_COLUMNS) :])
 
 
+def test_passages_of_words_count_only_when_another_document_has_them(spark):
+    generator, passage, own = random.Random(0), prose(1, 6), prose(2, 30)
+    texts = [
+        *ODD_TEXTS * 2,
+        *(f"x {passage} y", passage.replace(" ", " \n"), f"{passage} z {passage}", passage.rpartition(" ")[0]),
+        *(f"{own} and {own}", "again " * 5000, prose(3, 40_000), prose(3, 40_000)[-200:]),
+        *(" ".join(generator.choices("abc", k=30)) for _ in range(20)),
+        *[prose(4, 12)] * 1500,
+    ]
+
+    found = count_shared_words(documents(spark, texts), min_words=6)
+
+    assert_same_rows(found, [row for row in enumerate(shared_words(texts, 6)) if row[1]])
+    assert count_shared_words(documents(spark, [])).count() == 0
+
+
 def test_the_job_reports_every_document(spark, tiny_dir):
     rows = load(tiny_dir, "documents")
     expected = [
         (row["doc_id"], len(data), len(data) - len(kept := without(data, spans)), len(spans), hashlib.sha256(kept))
         for row, (data, spans) in zip(rows, repeated_spans([row["text"] for row in rows], 400))
     ]
-    assert_same_rows(jobs.report_repeats(spark, tiny_dir), [(*row, digest.hexdigest()) for *row, digest in expected])
+    shared = shared_words([row["text"] for row in rows], 51)
+    expected = [(*row, digest.hexdigest(), n_words > 0, n_words) for (*row, digest), n_words in zip(expected, shared)]
+    assert_same_rows(jobs.report_repeats(spark, tiny_dir), expected)
