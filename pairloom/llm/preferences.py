@@ -10,22 +10,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions.prompts import ChatTemplate
 from pairloom.llm.batches import Batches, Columns, map_batches, whole_groups
 from pairloom.llm.ragged import Ragged, offsets_of
-from pairloom.llm.staging import keep
+from pairloom.llm.ranking import with_positions
+from pairloom.llm.staging import Stage, keep
 from pairloom.llm.tokens import Encoder
+from pairloom.llm.turns import LONG_TURNS, TURN_ORDER, split_by_length, turns_of
 from pairloom.operators.skew import join_salted
 from pairloom.shipping import broadcast_object
-from pairloom.sources.tables import require_columns
-
-TURNS_PER_ROW = 256
 
 _SCHEMA = (
-    "conv_id long, part long, n_prompt_turns int, prompt string, prompt_ids array<int>, "
+    "conv_id long, part long, n_parts long, n_prompt_turns int, prompt string, prompt_ids array<int>, "
     "chosen string, chosen_ids array<int>, chosen_mask array<tinyint>, "
     "rejected string, rejected_ids array<int>, rejected_mask array<tinyint>, trainable boolean"
 )
@@ -38,56 +37,70 @@ def format_preferences(
     rejected: DataFrame,
     vocabulary: str,
     template: ChatTemplate = ChatTemplate(),
-    turns_per_row: int = TURNS_PER_ROW,
+    turns_per_row: int = LONG_TURNS,
 ) -> DataFrame:
     """Split each pair of conversations into their longest common run of first turns and the two remainders.
 
-    Both tables hold ``conv_id``, ``turn``, ``role`` and ``text``, and number their shared turns alike. The common
-    turns are rendered and encoded once, as ``prompt`` and ``prompt_ids``. Each remainder gives a text, ids and a loss
-    mask, which is 1 for the content and end marker of the answering role's turns and 0 elsewhere. Markers inside a
-    text stay ordinary text. A pair is ``trainable`` if both remainders hold an answer, so equal and one-sided pairs
-    are returned but not trainable.
-
-    A pair takes one row per ``turns_per_row`` turn numbers, to be joined in order of ``part``; that way no task needs
-    the whole of an endless conversation. Turns with one number go by role and text, and those without come last, in a
-    part of their own. Repeated rows count once, a null role is ``user``, and a null text is empty. Rows without a
-    ``conv_id`` and other columns are ignored. No text is shortened, and empty tables give no rows.
-    """
-    rows = _turns(chosen, True).unionByName(_turns(rejected, False))
-    sides = F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected")
-    turns = keep(rows.groupBy("conv_id", "turn", "role", "text").agg(*sides), "turns")
-    place, is_answer = F.struct("turn", "role", "text"), F.col("role") == template.answering_role
-    fork = F.min(F.when(F.col("in_chosen") != F.col("in_rejected"), place))
+    Both tables hold ``conv_id``, ``turn``, ``role`` and ``text``. Turns are compared by their position, so the two
+    sides may be numbered in any way. The common turns are rendered and encoded once, as ``prompt`` and ``prompt_ids``.
+    Each remainder gives a text, ids and a loss mask, which is 1 for the content and end marker of the answering role's
+    turns and 0 elsewhere. Markers inside a text stay ordinary text. A row is ``trainable`` if it is a whole pair and
+    both remainders hold an answer, so equal and one-sided pairs are returned but not trainable.
 
-    def answers_after_fork(side: str) -> Column:
-        return F.coalesce(F.max(F.when(F.col(side) & is_answer, place)) >= fork, F.lit(False))
+    A pair is one row. Only one of more than ``turns_per_row`` turns comes in ``n_parts`` rows, to be joined in order of
+    ``part``; that way no task needs the whole of an endless conversation.
 
-    pairs = turns.groupBy("conv_id").agg(
-        fork.alias("fork"),
-        F.array(*(F.xxhash64(F.min(F.when(F.col(side), place))) for side in _SIDES)).alias("first_turns"),
-        (answers_after_fork("in_chosen") & answers_after_fork("in_rejected")).alias("trainable"),
-    )
-    placed = join_salted(turns, pairs, "conv_id").select(
-        *turns.columns,
-        "trainable",
-        F.expr(f"turn div {turns_per_row}").alias("part"),
-        F.coalesce(place < F.col("fork"), F.lit(True)).alias("is_shared"),
-        F.array_contains("first_turns", F.xxhash64(place)).alias("is_first"),
+    Turns with one number go by role and text, and those without come last. Repeated rows count once, a null role is
+    ``user``, and a null text is empty. Rows without a ``conv_id`` and other columns are ignored. No text is shortened,
+    and empty tables give no rows.
+    """
+    rows, stage = _turns(chosen, True).unionByName(_turns(rejected, False)), partial(keep, name="long-pairs")
+    position, is_answer = F.col("position"), F.col("role") == template.answering_role
+    marks = {
+        "fork": F.min(F.when(F.col("in_chosen") != F.col("in_rejected"), position)),
+        "last_position": F.max(position),
+        **{f"answer_{side}": F.max(F.when(F.col(side) & is_answer, position)) for side in _SIDES},
+    }
+    part = F.expr(f"position div {turns_per_row}")
+    short, long = split_by_length(rows, turns_per_row, stage)
+    marked = _marked_in_one_task(short, marks)
+    if long is not None:
+        marked = marked.unionByName(_marked_by_many_tasks(long, marks, stage).repartition("conv_id", part))
+    both_answer = F.expr("coalesce(answer_in_chosen >= fork AND answer_in_rejected >= fork, false)")
+    placed = marked.select(
+        *("conv_id", "position", "role", "text", *_SIDES, part.alias("part")),
+        F.expr(f"last_position div {turns_per_row} + 1").alias("n_parts"),
+        (both_answer & (F.col("last_position") < turns_per_row)).alias("trainable"),
+        F.coalesce(position < F.col("fork"), F.lit(True)).alias("is_shared"),
+        (position == 0).alias("is_first"),
     )
-    ordered = placed.repartition("conv_id", "part").sortWithinPartitions("conv_id", "turn", "role", "text")
     writer = broadcast_object(_TurnWriter(Encoder(vocabulary, plain=True), template))
-    return map_batches(ordered, partial(_format, writer=writer), _SCHEMA)
+    return map_batches(placed.sortWithinPartitions("conv_id", "position"), partial(_format, writer=writer), _SCHEMA)
 
 
 def _turns(conversations: DataFrame, is_chosen: bool) -> DataFrame:
-    require_columns(conversations, ["conv_id", "turn", "role", "text"], "The table of conversations")
-    return conversations.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("long"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(_UNNUMBERED)).alias("turn"),
-        F.coalesce("role", F.lit("user")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"),
-        F.lit(is_chosen).alias("is_chosen"),
-    )
+    columns = {"turn": F.coalesce("turn", F.lit(_UNNUMBERED)), "is_chosen": F.lit(is_chosen)}
+    return turns_of(conversations, missing_role="user").withColumns(columns)
+
+
+def _marked_in_one_task(rows: DataFrame, marks: dict[str, Column]) -> DataFrame:
+    """Number, align and mark ordinary pairs behind a single shuffle."""
+    side = Window.partitionBy("conv_id", "is_chosen").orderBy(*TURN_ORDER)
+    turns = _aligned(rows.repartition("conv_id").withColumn("position", F.dense_rank().over(side) - 1))
+    return turns.withColumns({name: mark.over(Window.partitionBy("conv_id")) for name, mark in marks.items()})
+
+
+def _marked_by_many_tasks(rows: DataFrame, marks: dict[str, Column], stage: Stage) -> DataFrame:
+    sides = stage(rows.distinct()).withColumn("side", F.struct("conv_id", "is_chosen"))
+    turns = stage(_aligned(with_positions(sides, "side", TURN_ORDER, stage)))
+    pairs = turns.groupBy("conv_id").agg(*(mark.alias(name) for name, mark in marks.items()))
+    return join_salted(turns, pairs, "conv_id")
+
+
+def _aligned(rows: DataFrame) -> DataFrame:
+    """One row for a turn that both sides have at one position, and otherwise one for each side's."""
+    sides = F.bool_or("is_chosen").alias("in_chosen"), F.bool_or(~F.col("is_chosen")).alias("in_rejected")
+    return rows.groupBy("conv_id", "position", "role", "text").agg(*sides)
 
 
 @dataclass(frozen=True)
@@ -126,10 +139,11 @@ def _format(batches: Batches, writer: Broadcast) -> Iterator[Columns]:
             turns[name].to_numpy(zero_copy_only=False) for name in ("is_shared", *_SIDES, "is_first")
         )
         written = writer.value.write(turns["role"].cast(pa.string()), turns["text"].cast(pa.string()), is_first)
-        firsts = turns.select(["conv_id", "part", "trainable"]).take(bounds[:-1])
+        firsts = turns.select(["conv_id", "part", "n_parts", "trainable"]).take(bounds[:-1])
         yield (
             firsts["conv_id"],
             firsts["part"],
+            firsts["n_parts"],
             np.add.reduceat(shared, bounds[:-1], dtype=np.int64),
             *_joined(written, shared, bounds)[:2],
             *_joined(written, in_chosen & ~shared, bounds),

@@ -2,6 +2,8 @@
 
 from itertools import takewhile
 
+import pytest
+
 from pairloom.functions.prompts import ChatTemplate
 from pairloom.llm import jobs
 from pairloom.llm.preferences import format_preferences
@@ -44,33 +46,39 @@ def expected_row(chosen, rejected):
 
     completions = [written(side[n_shared:], not n_shared) for side in (chosen, rejected)]
     trainable = all(any(mask) for _, _, mask in completions)
-    return [n_shared, *written(chosen[:n_shared], True)[:2], *completions[0], *completions[1]], {trainable}
+    return [n_shared, *written(chosen[:n_shared], True)[:2], *completions[0], *completions[1]], trainable
 
 
-def test_prompts_completions_and_masks(spark):
+@pytest.mark.parametrize(("limits", "n_parts"), [({}, 1), ({"turns_per_row": 256}, 5), ({"turns_per_row": 1201}, 1)])
+def test_prompts_completions_and_masks_with_sparse_and_unequal_numbers(spark, limits, n_parts):
     def side(index):
-        rows = [(key, 2 * n, *turn) for key, pair in enumerate(PAIRS) for n, turn in enumerate(pair[index])]
-        return with_clashing_columns(spark.createDataFrame([*rows[::-1], rows[0], (None, 0, *QUESTION)], TURNS))
+        turns = [(key, n, turn) for key, pair in enumerate(PAIRS) for n, turn in enumerate(pair[index])]
+        rows = [(key, [1000 * n, n + 1][index], *turn) for key, n, turn in turns]
+        return with_clashing_columns(spark.createDataFrame([*rows[::-1], rows[0], rows[-1], (None, 0, *GOOD)], TURNS))
 
-    rows = sorted(format_preferences(side(0), side(1), jobs.BYTE_VOCABULARY, TEMPLATE).collect())
+    rows = sorted(format_preferences(side(0), side(1), jobs.BYTE_VOCABULARY, TEMPLATE, **limits).collect())
 
-    assert len(rows) == len(PAIRS) + 9
+    assert len(rows) == len(PAIRS) - 1 + n_parts
     for key, pair in enumerate(PAIRS):
-        first, *others = [row for row in rows if row.conv_id == key]
-        joined = list(first[2:-1])
+        first, *others = parts = [row for row in rows if row.conv_id == key]
+        joined, (expected, is_trainable) = list(first[3:-1]), expected_row(*pair)
         for part in others:
-            joined = [so_far + more for so_far, more in zip(joined, part[2:-1])]
-        assert (joined, {row.trainable for row in (first, *others)}) == expected_row(*pair)
+            joined = [so_far + more for so_far, more in zip(joined, part[3:-1])]
+        assert joined == expected
+        assert {(row.n_parts, row.trainable) for row in parts} == {(len(parts), is_trainable and not others)}
 
 
-def test_tied_and_unnumbered_turns_and_empty_tables(spark, tmp_path):
+def test_tied_and_unnumbered_turns_and_empty_tables(spark, tmp_path, capsys):
     shared = [(1, 0, "user", "b"), (1, 0, "user", "a")]
     tables = {"chosen": [(1, None, *GOOD), *shared], "rejected": [(1, None, *BAD), *shared]}
     data_dir = write_tables(tmp_path, **{name: as_table("conversations", rows) for name, rows in tables.items()})
 
-    numbered, unnumbered = sorted(jobs.build_preference_pairs(spark, data_dir).collect())
+    pairs = jobs.build_preference_pairs(spark, data_dir)
 
-    assert numbered.prompt == "<|start_turn|>user\na<|eot_id|><|start_turn|>user\nb<|eot_id|>"
-    assert unnumbered.chosen == "<|start_turn|>assistant\nBecause.<|eot_id|>" and unnumbered.trainable
+    pairs.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    [pair] = pairs.collect()
+    assert pair.prompt == "<|start_turn|>user\na<|eot_id|><|start_turn|>user\nb<|eot_id|>"
+    assert pair.chosen == "<|start_turn|>assistant\nBecause.<|eot_id|>" and pair.trainable
     nothing = spark.createDataFrame([], TURNS)
     assert format_preferences(nothing, nothing, jobs.BYTE_VOCABULARY).count() == 0
