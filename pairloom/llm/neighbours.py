@@ -14,22 +14,26 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Batches, Columns, map_batches, whole_groups
 from pairloom.llm.documents import one_row_per_id
 from pairloom.llm.ragged import Ragged, offsets_of, ranges, run_bounds
-from pairloom.llm.staging import keep_union
+from pairloom.llm.staging import keep_union, staging
+from pairloom.operators.layout import spread
+from pairloom.shipping import broadcast_object
 from pairloom.sources.tables import require_columns
 
-# A task joins one block of queries with one block of candidates, and works through it in tiles that fit the cache.
-QUERY_BLOCK_BYTES = 8 << 20
-CANDIDATE_BLOCK_BYTES = 32 << 20
+# A wave broadcasts a block of queries of about this size. Tasks join it to their stored blocks of candidates in tiles.
+QUERY_BLOCK_BYTES = 16 << 20
+CANDIDATE_BLOCK_BYTES = 4 << 20
 TILE_QUERIES, TILE_CANDIDATES = 128, 4096
-# Every block of queries needs its own copy of the candidates, so only this many are under way at a time.
-BLOCKS_PER_WAVE = 2
 
+_BLOCKS = "size int, ids binary, vectors binary, origin binary, codes binary"
+_LISTS = "query_id long, scores array<double>, vec_ids array<long>"
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _MAX_CODE = 127
 # Scales are divided by, even that of a vector at the origin. Any scale is sound, because errors are measured.
@@ -52,44 +56,22 @@ def nearest_neighbours(
     zero, or hold a null or non-finite component take no part, nor do rows without an id. Rows that share an id count
     once, and other columns are ignored. A query with fewer than ``k`` candidates gets them all, if any.
 
-    The blocks of queries are joined in waves, and each wave's neighbours are saved before the next begins. However
-    many queries there are, the executors' disks hold only a few copies of the candidates.
+    The candidates are quantised once, saved, and never moved again. Blocks of queries come to them in waves, and only
+    each task's lists of ``k`` neighbours are shuffled. Each wave's neighbours are saved before the next begins.
     """
-    spark, queries, candidates = queries.sparkSession, _vectors(queries), _vectors(candidates)
-    query_blocks = range(_n_blocks(queries, query_block_bytes, extra_bytes=16 * k))
-    waves = [query_blocks[first : first + BLOCKS_PER_WAVE] for first in query_blocks[::BLOCKS_PER_WAVE]]
-    idle_cores = math.ceil(spark.sparkContext.defaultParallelism / len(waves[0]))
-    candidate_blocks = range(max(_n_blocks(candidates, candidate_block_bytes), idle_cores))
-    queries = queries.withColumn("query_block", _own_block(query_blocks))
-    candidates = candidates.withColumn("candidate_block", _own_block(candidate_blocks))
-    found = (_join_wave(queries, candidates, wave, candidate_blocks, k) for wave in waves)
-    return keep_union(spark, found, _NEIGHBOURS, "neighbours")
-
-
-def _own_block(blocks: range) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(len(blocks))).cast("int")
-
-
-def _join_wave(queries: DataFrame, candidates: DataFrame, wave: range, candidate_blocks: range, k: int) -> DataFrame:
-    """The neighbours of the queries in the blocks of one wave, among all candidates.
-
-    Each pair of blocks gets a task of its own. Spark would merge partitions by their bytes, which understate the work.
-    """
-    task = (F.col("query_block") - wave[0]) * len(candidate_blocks) + F.col("candidate_block")
-
-    def paired(vectors: DataFrame, other_side: str, blocks: range) -> GroupedData:
-        copies = vectors.withColumn(other_side, F.explode(F.sequence(F.lit(blocks[0]), F.lit(blocks[-1]))))
-        keyed = copies.select("vec_id", "embedding", task.alias("task"), F.size("embedding").alias("size"))
-        return keyed.repartitionById(len(wave) * len(candidate_blocks), "task").groupBy("task", "size")
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _search_blocks(left, right, k)
-
-    lists = (
-        paired(queries.where(F.col("query_block").isin(*wave)), "candidate_block", candidate_blocks)
-        .cogroup(paired(candidates, "query_block", wave))
-        .applyInArrow(search, "query_id long, scores array<double>, vec_ids array<long>")
-    )
+    with staging(queries.sparkSession, "vectors") as stage:
+        quantise = partial(_quantise, block_bytes=candidate_block_bytes, k=k)
+        blocks, queries = stage(map_batches(spread(_vectors(candidates)), quantise, _BLOCKS)), stage(_vectors(queries))
+        n_waves = _n_blocks(queries, query_block_bytes, extra_bytes=16 * k)
+        waves = (queries.where(f"pmod(xxhash64(vec_id), {n_waves}) = {wave}") for wave in range(n_waves))
+        found = (_join_wave(wave, blocks, k) for wave in waves)
+        return keep_union(queries.sparkSession, found, _NEIGHBOURS, "neighbours")
+
+
+def _join_wave(queries: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """The neighbours of one block of queries among all candidates. The broadcast refuses a block that is too large."""
+    shared = broadcast_object({vectors.shape[1]: (ids, vectors) for ids, vectors in _usable(queries.toArrow())})
+    lists = map_batches(blocks, partial(_search_blocks, queries=shared, k=k), _LISTS)
     by_query = lists.repartition("query_id").sortWithinPartitions("query_id")
     return map_batches(by_query, partial(_merge_lists, k=k), _NEIGHBOURS)
 
@@ -115,6 +97,16 @@ class _Codes:
         self.squares = np.square(restored).sum(axis=1)
         self.errors = np.linalg.norm(vectors - restored, axis=1) + _ROUNDING * np.sqrt(self.squares)
 
+    def to_bytes(self) -> bytes:
+        return np.stack([self.scales, self.squares, self.errors]).tobytes() + self.codes.tobytes()
+
+    @classmethod
+    def from_bytes(cls, data: bytes, n_vectors: int) -> _Codes:
+        restored, numbers = cls.__new__(cls), np.frombuffer(data, float, 3 * n_vectors)
+        restored.scales, restored.squares, restored.errors = numbers.reshape(3, n_vectors)
+        restored.codes = np.frombuffer(data, np.int8, offset=numbers.nbytes).reshape(n_vectors, -1)
+        return restored
+
     def upper_bounds(self, other: _Codes) -> np.ndarray:
         """For each pair, a distance that it does not exceed."""
         products = self._products(other) * self.scales[:, None] * other.scales
@@ -140,36 +132,62 @@ class _Codes:
         return self.codes.astype(exact) @ other.codes.astype(exact).T
 
 
-def _search_blocks(left: pa.Table, right: pa.Table, k: int) -> pa.Table:
-    """The sorted scores and ids of each query's nearest candidates in one pair of blocks."""
-    query_ids, queries = _usable(left)
-    ids, candidates = _without_surplus_copies(*_usable(right), k + 1)
-    # The root of a heap is the worst of the best so far.
-    heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
-    limits = np.full(len(query_ids), np.inf)
-    # Distances do not depend on the origin, and vectors that are short have small errors.
-    origin = np.median(queries, axis=0) if len(queries) else 0
-    tiles = [(at, _Codes(queries[at : at + TILE_QUERIES] - origin)) for at in range(0, len(queries), TILE_QUERIES)]
-    for start in range(0, len(ids) if tiles else 0, TILE_CANDIDATES):
-        tile_ids, tile = ids[start : start + TILE_CANDIDATES], candidates[start : start + TILE_CANDIDATES]
-        tile_codes = _Codes(tile - origin)
-        for first, query_codes in tiles:
+def _quantise(batches: Batches, block_bytes: int, k: int) -> Iterator[Columns]:
+    """Blocks of candidates of one size, with their codes. Vectors are kept in single precision where that is exact."""
+    for all_ids, all_vectors in (group for batch in batches for group in _usable(pa.table(batch))):
+        step = min(max(block_bytes // all_vectors[0].nbytes, 1), TILE_CANDIDATES)
+        for start in range(0, len(all_ids), step):
+            rows = slice(start, start + step)
+            ids, vectors = _without_surplus_copies(all_ids[rows], all_vectors[rows], k + 1)
+            # Distances do not depend on the origin, and vectors that are short have small errors.
+            origin = np.median(vectors, axis=0)
+            with np.errstate(over="ignore"):
+                single = vectors.astype(np.float32)
+            arrays = ids, single if (single == vectors).all() else vectors, origin
+            yield [len(origin)], *([array.tobytes()] for array in arrays), [_Codes(vectors - origin).to_bytes()]
+
+
+def _search_blocks(batches: Batches, queries: Broadcast, k: int) -> Iterator[Columns]:
+    """The sorted scores and ids of each query's nearest candidates in all the blocks of a task."""
+    searches = {size: _Search(ids, vectors, k) for size, (ids, vectors) in queries.value.items()}
+    for batch in batches:
+        for block in batch.to_pylist():
+            if block["size"] in searches:
+                searches[block["size"]].visit(block)
+    yield from (search.lists() for search in searches.values())
+
+
+class _Search:
+    """Queries of one size, each with a heap whose root is the worst of its best candidates so far."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self._ids, self._vectors, self._k = ids, vectors, k
+        self._heaps: list[list[tuple[float, int]]] = [[] for _ in ids]
+        self._limits = np.full(len(ids), np.inf)
+
+    def visit(self, block: dict) -> None:
+        ids, origin, k = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["origin"]), self._k
+        precision = f"f{len(block['vectors']) // len(ids) // len(origin)}"
+        vectors = np.frombuffer(block["vectors"], precision).reshape(len(ids), -1)
+        codes, limits = _Codes.from_bytes(block["codes"], len(ids)), self._limits
+        for first in range(0, len(self._ids), TILE_QUERIES):
             rows = slice(first, first + TILE_QUERIES)
-            if not start and len(tile) > k:
+            query_codes = _Codes(self._vectors[rows] - origin)
+            if len(ids) > k and np.isinf(limits[rows]).any():
                 # One of the k + 1 smallest upper bounds may be the query's own.
-                limits[rows] = np.partition(query_codes.upper_bounds(tile_codes), k, axis=1)[:, k]
-            survives = query_codes.may_be_within(tile_codes, limits[rows])
+                limits[rows] = np.fmin(limits[rows], np.partition(query_codes.upper_bounds(codes), k, axis=1)[:, k])
+            survives = query_codes.may_be_within(codes, limits[rows])
             for row in np.flatnonzero(survives.any(axis=1)):
                 query, chosen = first + row, np.flatnonzero(survives[row])
-                chosen = chosen[tile_ids[chosen] != query_ids[query]]
-                scores = np.sqrt(np.square(tile[chosen] - queries[query]).sum(axis=1))
-                limits[query] = min(limits[query], _offer(heaps[query], scores, tile_ids[chosen], k))
+                chosen = chosen[ids[chosen] != self._ids[query]]
+                scores = np.sqrt(np.square(vectors[chosen] - self._vectors[query]).sum(axis=1))
+                limits[query] = min(limits[query], _offer(self._heaps[query], scores, ids[chosen], k))
 
-    found = [sorted((-score, -vec_id) for score, vec_id in heap) for heap in heaps]
-    offsets = offsets_of([len(best) for best in found])
-    flat = np.array([pair for best in found for pair in best], [("scores", float), ("vec_ids", np.int64)])
-    lists = {name: Ragged(flat[name].copy(), offsets).to_lists() for name in flat.dtype.names}
-    return pa.table({"query_id": query_ids, **lists})
+    def lists(self) -> Columns:
+        found = [sorted((-score, -vec_id) for score, vec_id in heap) for heap in self._heaps]
+        offsets = offsets_of([len(best) for best in found])
+        flat = np.array([pair for best in found for pair in best], [("scores", float), ("vec_ids", np.int64)])
+        return self._ids, *(Ragged(flat[name].copy(), offsets).to_lists() for name in flat.dtype.names)
 
 
 def _offer(heap: list[tuple[float, int]], scores: np.ndarray, ids: np.ndarray, k: int) -> float:
@@ -180,12 +198,14 @@ def _offer(heap: list[tuple[float, int]], scores: np.ndarray, ids: np.ndarray, k
     return -heap[0][0] if len(heap) == k else np.inf
 
 
-def _usable(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    if not len(block):
-        return np.zeros(0, np.int64), np.zeros((0, 1))
-    vectors = Ragged.of_lists(block["embedding"].combine_chunks()).values.astype(float).reshape(len(block), -1)
-    usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-    return block["vec_id"].to_numpy()[usable], vectors[usable]
+def _usable(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and the vectors that take part, one size at a time."""
+    sizes = pc.list_value_length(table["embedding"]).to_numpy()
+    for size in np.unique(sizes):
+        rows = table.filter(sizes == size)
+        vectors = Ragged.of_lists(rows["embedding"].combine_chunks()).values.astype(float).reshape(len(rows), -1)
+        if (usable := np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)).any():
+            yield rows["vec_id"].to_numpy()[usable], vectors[usable]
 
 
 def _without_surplus_copies(ids: np.ndarray, vectors: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:

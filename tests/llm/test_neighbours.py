@@ -4,10 +4,10 @@ import math
 
 import numpy as np
 
-from pairloom.llm import jobs, jobs_sql
+from pairloom.llm import jobs, jobs_sql, neighbours
 from pairloom.llm.neighbours import TILE_CANDIDATES, _Codes, nearest_neighbours
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_same_rows, assert_same_table, run_sql
+from tests.support import assert_same_rows, assert_same_table, load, run_sql
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -39,6 +39,24 @@ def test_many_blocks_ties_and_odd_vectors(spark):
     assert_same_rows(found, brute_force(rows, rows, 5))
 
 
+def test_waves_neither_quantise_nor_shuffle_the_candidates_again(spark, monkeypatch, capsys):
+    def explained(*arguments):
+        wave = join_wave(*arguments)
+        wave.explain()
+        plans.append(capsys.readouterr().out)
+        return wave
+
+    join_wave, plans = neighbours._join_wave, []
+    monkeypatch.setattr(neighbours, "_join_wave", explained)
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(60, 4)).tolist()))
+    table = spark.createDataFrame(rows, VECTORS).coalesce(2)
+
+    assert_same_rows(nearest_neighbours(table, table, 2, query_block_bytes=1500), brute_force(rows, rows, 2))
+
+    assert len(plans) == 3 and not any("_quantise" in plan for plan in plans)
+    assert all(plan.count("Exchange") == plan.count("Exchange hashpartitioning(query_id") == 1 for plan in plans)
+
+
 def test_blocks_of_several_tiles(spark):
     n_rows = spark.sparkContext.defaultParallelism * TILE_CANDIDATES * 3 // 2
     rows = list(enumerate(np.random.default_rng(1).normal(size=(n_rows, 3)).tolist()))
@@ -73,4 +91,7 @@ def test_no_pair_within_the_limit_is_dropped_at_any_magnitude():
 
 
 def test_the_job_has_the_recall_of_brute_force(spark, sample_dir):
-    assert_same_table(jobs.search_embeddings(spark, sample_dir), run_sql(jobs_sql.NEAREST_EMBEDDINGS, sample_dir))
+    found = jobs.search_embeddings(spark, sample_dir)
+    assert_same_table(found, run_sql(jobs_sql.NEAREST_EMBEDDINGS, sample_dir))
+    rows = [(row["vec_id"], row["embedding"]) for row in load(sample_dir, "embeddings")]
+    assert_same_rows(found, brute_force([row for row in rows if row[0] % 100 == 0], rows, 10))
