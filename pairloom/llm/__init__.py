@@ -1,5 +1,5 @@
 """Preparing a web-scale corpus for language model training: filtering, deduplication, tokenising and packing.
 
-Every operator takes whole texts of any length and gives no rows for an empty table. Of several rows with one id, the
-one with the greatest text stands for them all.
+Every operator takes whole texts of any length and gives no rows for an empty table. Of several documents with one id,
+the one with the greatest text stands for them all, unless an operator says otherwise.
 """

@@ -27,7 +27,7 @@ def cut_pieces(documents: DataFrame, encoder: Encoder, capacity: int, end_id: in
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit integers). A null or empty text is one piece, the end id. Rows without an id are
-    left out, rows that share one count once, and other columns are ignored.
+    left out, rows that share one count once, and other columns are ignored. No documents give no pieces.
     """
     cut = partial(_cut, encoder=broadcast_object(encoder), capacity=capacity, end_id=end_id)
     return map_batches(texts_of(documents), cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -38,7 +38,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Only the histogram of lengths, ``capacity`` numbers at most, is collected to make the plan. The pieces of one
     length are then numbered in lanes, so any share of them may be equally long, and each looks up its own place.
-    Other columns are carried along. Equal lengths go by ``doc_id`` and ``piece``, which must identify a row.
+    Other columns are carried along. Equal lengths go by ``doc_id`` and ``piece``, which must identify a row. No
+    pieces give no rows.
     """
     spark = pieces.sparkSession
     carried = F.struct(*(column(name) for name in pieces.columns if name not in ("sequence_id", "offset")))

@@ -133,7 +133,7 @@ def encode_pieces(documents: DataFrame, model: PieceModel, check: bool = False)
 
     With ``check``, the ids are decoded again, and ``round_trip`` tells whether that gives the text back; it does
     unless the model normalises the text or cannot spell it. A null or empty text has no ids. Rows without an id are
-    left out, rows that share one count once, and other columns are ignored.
+    left out, rows that share one count once, and other columns are ignored. No documents give no rows.
     """
     schema = "ids array<int>, n_tokens long" + ", round_trip boolean" * check
     encode = partial(_encode, model=broadcast_object(model), check=check)

@@ -42,7 +42,8 @@ def write_token_files(
     """Encode each document, append ``end_id``, and write the shards into a new folder. Returns the manifest.
 
     A null or empty text is its end id alone, and no documents give no shards. Rows without an id are left out, rows
-    that share one count once, and other columns are ignored. A folder that already holds shards is refused.
+    that share one count once, and other columns are ignored. A text of any length goes whole into one shard. A folder
+    that already holds shards is refused.
     """
     spark, dtype = documents.sparkSession, np.dtype("<u2" if max(encoder.size - 1, end_id) < 1 << 16 else "<u4")
     ordered = texts_of(documents).repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id")

@@ -28,7 +28,7 @@ def count_tokens(documents: DataFrame, encoder: Encoder) -> DataFrame:
     """Each document's ``doc_id``, ``source``, ``lang``, ``n_bytes`` and ``n_tokens``, and the ``tokenizer`` version.
 
     A null or empty text counts as a document without tokens. Rows without an id are left out, rows that share one
-    count once, and other columns are ignored.
+    count once, and other columns are ignored. Texts of any length are counted whole, and no documents give no rows.
     """
     count = partial(_count, encoder=broadcast_object(encoder))
     counts = map_texts(texts_of(documents, "source", "lang"), count, "n_bytes long, n_tokens long", ENCODE_BYTES)

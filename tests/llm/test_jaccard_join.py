@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pairloom.llm import jobs
 from pairloom.llm.components import connected_components
 from pairloom.llm.jaccard_join import JaccardJoin
 from pairloom.llm.lsh_forest import Forest, candidate_edges
@@ -14,7 +15,7 @@ from pairloom.llm.ragged import Ragged
 from pairloom.llm.staging import staging
 from pairloom.llm.verification import Verifier
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, load
 
 
 def similar_pairs(texts):
@@ -119,3 +120,11 @@ def test_components_of_a_chain_a_star_and_random_edges_over_many_tasks(spark):
     with staging(spark, "test") as stage:
         found = connected_components(spark.createDataFrame(edges, "x long, y long"), stage, edges_per_task=150)
         assert_same_rows(found, list(roots_of({node for edge in edges for node in edge}, edges).items()))
+
+
+def test_the_job_gives_every_document_its_class_and_links(spark, tiny_dir):
+    keys, own_texts = zip(*sorted((row["doc_id"], row["text"]) for row in load(tiny_dir, "documents")))
+    links, _ = similar_pairs(own_texts)
+    roots = roots_of(range(len(keys)), links)
+    expected = [(key, keys[roots[at]], sum(at in link for link in links)) for at, key in enumerate(keys)]
+    assert_same_rows(jobs.group_similar_documents(spark, tiny_dir).select("doc_id", "class_id", "n_links"), expected)

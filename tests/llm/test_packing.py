@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -45,6 +46,19 @@ def test_a_plan_holds_exactly_the_histogram(counts):
     assert placed == Counter(dict(enumerate(counts, 1)))
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_small_plans_are_within_one_sequence_of_the_best_of_all_orders(seed):
+    def n_sequences(order):
+        count, room = 0, 0
+        for length in order:
+            count, room = (count, room - length) if length <= room else (count + 1, 20 - length)
+        return count
+
+    lengths = np.random.default_rng(seed).integers(3, 15, 8).tolist()
+    fewest = min(map(n_sequences, permutations(lengths)))
+    assert fewest <= plan_packing(np.bincount(lengths, minlength=21)).total() <= fewest + 1
+
+
 def test_knapsack_values():
     assert knapsack_values(np.array([-np.inf, -np.inf, 3, 5, -np.inf, 7, 9.5])).tolist() == [0, 0, 3, 5, 6, 8, 10]
 

@@ -136,3 +136,9 @@ class TestLedger:
             expected.update(dict.fromkeys([*groups, (None, None, "all")], len(ids)))
         found = totals.select("source", "lang", "level", "n_tokens")
         assert_same_rows(found, [(*group, count) for group, count in expected.items()])
+
+
+def test_no_documents_give_no_token_totals(spark, out_dir):
+    ledger = TokenLedger(spark, out_dir)
+    ledger.commit("nothing", inserted(count_tokens(documents(spark, []), Encoder(jobs.BYTE_VOCABULARY))))
+    assert ledger.totals().count() == 0
