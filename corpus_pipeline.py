@@ -2,6 +2,7 @@
 
 Every stage takes the documents that the one before it kept. In all of them a null text is empty, rows without an id
 are left out, rows that share an id count once, and no documents give no rows. All but the last pass on every column.
+Texts of any length are processed whole; one text must fit in a task's memory.
 """
 
 from __future__ import annotations
