@@ -57,11 +57,11 @@ class CsvFiles:
         return self.spark.createDataFrame(table).select(self._file_id(F.col("split"), "path"), "split", "path")
 
     def records(self, folder: str | None = None) -> DataFrame:
-        """The ``cut_records`` of all files, which read from ``folder`` or else from a new shared one."""
+        """The ``cut_records`` of all files, saved below ``folder`` or else the shared one."""
         text = {split: self._text(split) for split in self.paths}
         parts = [lines_of(text[split], self._file_id(F.lit(split), "_metadata.file_path")) for split in text]
         none = self.spark.createDataFrame([], "file_id long, block long, line string").limit(0)
-        return cut_records(reduce(DataFrame.unionByName, parts, none), folder or new_folder(self.spark, "csv-records"))
+        return cut_records(reduce(DataFrame.unionByName, parts, none), new_folder(self.spark, "csv-records", folder))
 
     def _text(self, split: str) -> DataFrame:
         return self.spark.read.text(f"{self.root}/{self.paths[split]}", lineSep="\n", pathGlobFilter=self.name_pattern)

@@ -55,13 +55,13 @@ class CsvTable:
         position: str | None = None,
         quarantine: str | None = None,
     ) -> DataFrame:
-        """Parse the files once, into Parquet in ``folder`` or a new shared one, and return the rows from there.
+        """Parse the files once, into Parquet below ``folder`` or the shared one, and return the rows from there.
 
         An empty field is null; with ``keep_empty``, a quoted one is the empty string. ``position`` names a further
         column for each record's number in its file, from 1.
 
         A record with more or fewer fields than the header raises ``MalformedCsvError`` before any row is used. Given a
-        ``quarantine`` folder, such records are instead saved there, with file and number, and left out.
+        ``quarantine`` folder, such records are instead added to it, with file and number, and left out.
         """
         if not self._header:
             raise MalformedCsvError(f"{self.path} has no header.")
@@ -69,7 +69,7 @@ class CsvTable:
         counts = F.count_if(is_faulty).alias("faulty"), F.count_if(is_faulty & F.expr("record_no = 0")).alias("headers")
         with scratch_folder(self.spark, "csv-records") as scratch:
             parsed = self._parsed(scratch, keep_empty).observe(found, *counts)
-            stored = store(parsed, folder or new_folder(self.spark, "csv-table"))
+            stored = store(parsed, new_folder(self.spark, "csv-table", folder))
         if found.get["headers"]:
             first = self._with_paths(stored.where(is_faulty).where("record_no = 0")).first()
             raise MalformedCsvError(f"The header of {first.path} differs from {','.join(self._header)}.")
@@ -117,7 +117,7 @@ class CsvTable:
 
     def _reject(self, ragged: DataFrame, n_ragged: int, quarantine: str | None) -> None:
         if quarantine:
-            store(ragged, quarantine)
+            ragged.write.parquet(quarantine, mode="append")
             log.warning("Left out %d ragged records of %s. See %s.", n_ragged, self.path, quarantine)
             return
         path, record_no = ragged.select("path", "record_no").orderBy("path", "record_no").first()

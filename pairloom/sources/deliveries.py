@@ -46,8 +46,8 @@ def parse_records(files: Delivery, columns: Sequence[str], work_dir: str | None
     ``record_no`` counts from 1 after the header. ``reason`` is null for a usable record; any other keeps its raw text
     in ``rejected_text`` instead of values. A rejected file also gets a row for its header, as record 0.
 
-    A quote that is never closed affects its own record only (see ``csv_text``). Files on disk are cut into records in
-    ``work_dir``, or else in a new shared folder, which the result reads.
+    A quote that is never closed affects its own record only (see ``csv_text``). Files on disk are cut into records,
+    which are saved below ``work_dir`` or else the shared folder for the result to read.
     """
     checked = (
         _records(files, columns, work_dir)
@@ -130,7 +130,7 @@ def _records(files: Delivery, columns: Sequence[str], work_dir: str | None = Non
     if not isinstance(files, CsvFiles):
         exploded = _with_records(files, columns).select("*", F.posexplode_outer("records").alias("record_no", "record"))
         return exploded.drop("content", "records")
-    work_dir = work_dir or new_folder(files.spark, "csv-records")
+    work_dir = new_folder(files.spark, "csv-records", work_dir)
     records = files.records(work_dir)
     first_records = files.listing().drop("path").join(records.where("record_no = 0"), "file_id", "left")
     headers = store(_with_header(first_records, F.col("record"), columns), f"{work_dir}/headers")

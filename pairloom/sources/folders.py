@@ -19,9 +19,9 @@ COMPLETE_MARKER = "_SUCCESS"
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
 
-def new_folder(spark: SparkSession, name: str) -> str:
-    """A path that nothing else uses, inside the folder that all executors share."""
-    return f"{_shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, name: str, parent: str | None = None) -> str:
+    """A path that nothing else uses, inside ``parent`` or else the folder that all executors share."""
+    return f"{(parent or _shared_root(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager

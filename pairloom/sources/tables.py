@@ -65,7 +65,7 @@ def read_path(
 ) -> DataFrame:
     """Read a file or folder: CSV with a header if its name ends in ``.csv``, otherwise Parquet.
 
-    A CSV that has the ``required`` columns is parsed at once, by many tasks, into ``work_dir`` or a new shared folder.
+    A CSV that has the ``required`` columns is parsed at once, by many tasks, below ``work_dir`` or the shared folder.
     A ragged record in it is an error, unless there is a ``quarantine`` folder to set it aside in.
     """
     if not path.rstrip("/").endswith(".csv"):
