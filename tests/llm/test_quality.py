@@ -169,10 +169,11 @@ def test_word_perplexities_count_each_family_once_with_most_of_the_model_joined(
 
 
 def test_bands_and_verdicts_follow_from_the_textbook_models(spark):
-    # Junk made up for the test: unspeakable words, one syllable over and over, and a text in capitals.
+    # Junk made up for the test: unspeakable words, one syllable over and over, and scrambled letters.
     noise, drone = " ".join(f"{n * 7919:x}Z" for n in range(60)), " ".join("mul" * n for n in range(1, 52))
     corpora = {f"copies {n}": [*(prose(seed, 80) for seed in range(24)), noise, *[drone] * n] for n in (1, 2, 50)}
-    corpora |= {None: [prose(30, 80), prose(31, 80).upper(), None], "short only": ["two words"]}
+    scrambled = "".join(random.Random(0).sample(prose(31, 80), len(prose(31, 80))))
+    corpora |= {None: [prose(30, 80), scrambled, None], "short only": ["two words"]}
     rows = [(text, lang) for lang, texts in corpora.items() for text in texts]
     shared_folder = new_folder(spark, "any").rpartition("/")[0]
     table, before = documents(spark, *zip(*rows)), child_names(spark, shared_folder)
