@@ -22,11 +22,13 @@ class SortedHashes:
     def places(self, wanted: np.ndarray) -> np.ndarray:
         """Where each wanted hash stands, or ``len(self)`` if it is absent."""
         at = self._starts.take((wanted >> self._shift).view(np.int64)).astype(np.int64)
-        behind = np.flatnonzero(self._keys.take(at) < wanted)
+        found = self._keys.take(at)
+        behind = np.flatnonzero(found < wanted)
         while len(behind):
             at[behind] = further = at.take(behind) + 1
-            behind = behind.compress(self._keys.take(further) < wanted.take(behind))
-        return np.maximum(at, (self._keys.take(at) != wanted) * len(self))
+            found[behind] = keys = self._keys.take(further)
+            behind = behind.compress(keys < wanted.take(behind))
+        return np.maximum(at, (found != wanted) * len(self), out=at)
 
 
 class BloomFilter:

@@ -13,9 +13,43 @@ _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit numbers."""
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        values = (values ^ values >> shift) * np.uint64(multiplier)
-    return values ^ values >> 31
+    mixed = values >> 30
+    mixed ^= values
+    for multiplier, shift in zip(_MULTIPLIERS, (27, 31)):
+        mixed *= np.uint64(multiplier)
+        mixed ^= mixed >> shift
+    return mixed
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned 64-bit numbers, and the numbers in that order.
+
+    Sorting values is several times faster than sorting places, so each number carries its place in its last bits.
+    Hashes hardly ever differ in those bits alone; where some do, a second sort puts them right.
+    """
+    last_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~last_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = np.bitwise_and(tagged, last_bits, out=tagged).view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        return order[again], ordered[again]
+    return order, ordered
+
+
+def repeats_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every hash that has occurred before: the place of that last occurrence, and its own."""
+    order, ordered = sort_hashes(hashes)
+    again = np.flatnonzero(ordered[1:] == ordered[:-1])
+    return order[again], order[again + 1]
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers as places in the returned distinct ones. This is fast where most of them recur."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.intp), encoded.dictionary.to_numpy()
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

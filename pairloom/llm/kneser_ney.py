@@ -24,14 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairloom.llm.batches import SLICE_BYTES, Batches, Columns, map_batches, text_slices, whole_groups
-from pairloom.llm.hashing import mix
+from pairloom.llm.hash_sets import SortedHashes
+from pairloom.llm.hashing import mix, numbered, sort_hashes
 from pairloom.llm.ragged import Ragged, offsets_of, run_bounds
 from pairloom.llm.staging import keep, staging
 from pairloom.operators.layout import broadcast_if_small
 from pairloom.operators.skew import join_salted
+from pairloom.shipping import broadcast_object
 
 ORDER, MAX_ORDER = 3, 6
-# Up to this many of the most frequent n-grams are broadcast, at 12 bytes each. All others are reached by a join.
+# Up to this many of the most frequent n-grams are broadcast, at 16 to 20 bytes each. All others are reached by a join.
 HEAD_ENTRIES = 1 << 21
 SHARD_ENTRIES = 1 << 16
 # The discounts of counts 1, 2 and 3 or more where the data are too few to estimate them.
@@ -82,8 +84,8 @@ def log_perplexities(texts: DataFrame, model: LanguageModel, also_pooled: bool =
     """
     head = model.shards.where("is_head").toArrow()
     keys, weights = (Ragged.of_lists(head[name].combine_chunks()).values for name in ("keys", "weights"))
-    by_key = np.argsort(keys)
-    shared = texts.sparkSession.sparkContext.broadcast((keys[by_key], weights[by_key]))
+    by_key, keys = sort_hashes(keys.view(np.uint64))
+    shared = broadcast_object((SortedHashes(keys), np.append(weights[by_key], np.float32(0))))
     score = partial(_score, order=model.order, head=shared, also_pooled=also_pooled)
     schema = "doc_id long, key long, times long, weight double, is_pooled boolean"
     terms = keep(map_batches(texts.select("doc_id", "text", language_key()), score, schema), "log-probabilities")
@@ -242,8 +244,7 @@ def _score(batches: Batches, order: int, head: Broadcast, also_pooled: bool) ->
     for rows in text_slices(batches):
         doc_ids = rows["doc_id"].to_numpy()
         for languages, grams in _grams(rows, order):
-            numbered = pa.array(grams.values).dictionary_encode()
-            places, distinct = numbered.indices.to_numpy().astype(np.intp), numbered.dictionary.to_numpy()
+            places, distinct = numbered(grams.values)
             for is_pooled in (False, True)[: 1 + also_pooled]:
                 judges = np.full_like(languages, POOLED) if is_pooled else languages
                 found = _head_weights(distinct, judges, order, *head.value)
@@ -267,7 +268,7 @@ def _terms(doc_ids: np.ndarray, grams: Ragged, weights: np.ndarray, unanswered:
 
 
 def _head_weights(
-    grams: np.ndarray, languages: np.ndarray, order: int, keys: np.ndarray, weights: np.ndarray
+    grams: np.ndarray, languages: np.ndarray, order: int, keys: SortedHashes, weights: np.ndarray
 ) -> tuple[np.ndarray, Ragged]:
     """For each gram, the summed weights of its suffixes that the head holds, and the keys of those that it lacks."""
     sums, asked = np.zeros(len(grams)), np.empty((len(grams), order + 1), np.int64)
@@ -277,11 +278,7 @@ def _head_weights(
         to_suffix, grams = pd.factorize(grams >> _LANGUAGE_SHIFT << _LANGUAGE_SHIFT | grams & last_bytes)
         places = to_suffix[places]
         wanted = _keys(languages[grams >> _LANGUAGE_SHIFT], n, grams & last_bytes)
-        at = np.searchsorted(keys, wanted)
-        found = at < len(keys)
-        found[found] = keys[at[found]] == wanted[found]
-        level = np.zeros(len(wanted))
-        level[found] = weights[at[found]]
-        sums += level[places]
-        asked[:, n], lacking[:, n] = wanted[places], ~found[places]
+        at = keys.places(wanted.view(np.uint64))[places]
+        sums += weights[at]
+        asked[:, n], lacking[:, n] = wanted[places], at == len(keys)
     return sums, Ragged(asked[lacking], offsets_of(lacking.sum(axis=1)))

@@ -6,6 +6,7 @@ and a task then works on one shard of one language at a time.
 
 from __future__ import annotations
 
+import gc
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Batches, Columns, map_batches, whole_groups
+from pairloom.llm.hashing import sort_hashes
 from pairloom.llm.ragged import Ragged, run_bounds
 from pairloom.llm.staging import short_lived_shuffles
 from pairloom.sources.folders import remove_own_folder
@@ -25,6 +27,7 @@ from pairloom.sources.folders import remove_own_folder
 PACKETS = "language long, shard int, data binary, kind string"
 # A task holds back up to this many records, so that its packets are fuller.
 HELD_RECORDS = 1 << 19
+_RECYCLED_BYTES = 24 << 20
 # No two packets are equal and none is looked up, so dictionaries and statistics would only cost time.
 _PARQUET = {
     "compression": "zstd",
@@ -54,11 +57,18 @@ class Kind:
         order = np.argsort(shards, kind="stable")
         bounds = run_bounds(shards[order])
         data = Ragged(records.take(order), bounds).to_binary()
-        return np.full(len(data), language), shards[order[bounds[:-1]]], data, pa.repeat(self.name, len(data))
+        return np.full(len(data), language), shards[order[bounds[:-1]]], data, pa.repeat(self._label, len(data))
 
     def unpacked(self, packets: pa.RecordBatch) -> Ragged:
-        """The records in each of the packets of this kind."""
-        return Ragged.of_bytes(packets["data"].filter(pc.equal(packets["kind"], self.name)), self.dtype)
+        """The records in each of the packets of this kind, for reading only. Adjacent packets are not copied."""
+        own = np.flatnonzero(pc.equal(packets["kind"], self._label).to_numpy(zero_copy_only=False))
+        are_adjacent = len(own) and own[-1] - own[0] < len(own)
+        data = packets["data"].slice(own[0], len(own)) if are_adjacent else packets["data"].take(own)
+        return Ragged.of_bytes(data, self.dtype)
+
+    @property
+    def _label(self) -> pa.Scalar:
+        return pa.scalar(self.name, pa.string())
 
 
 def layout(**fields: str) -> np.dtype:
@@ -108,16 +118,28 @@ def map_shards(
     """Shuffle the packets to ``n_tasks``, and call the function once for each shard of each language."""
 
     def apply(batches: Batches) -> Iterator[Columns]:
+        _prepare_worker()
         for rows, bounds in whole_groups(batches, ["language", "shard"]):
             for start, stop in pairwise(bounds):
                 own = rows[start:stop]
                 yield from function(Shard(own["language"][0].as_py(), own["shard"][0].as_py(), own))
 
     apply.__name__ = getattr(function, "func", function).__name__
-    dealt = packets.repartition(n_tasks, "language", "shard").sortWithinPartitions("language", "shard")
+    dealt = packets.repartition(n_tasks, "language", "shard").sortWithinPartitions("language", "shard", "kind")
     return map_batches(dealt, apply, schema)
 
 
+def _prepare_worker() -> None:
+    """Make a Python worker fit for very many short tasks. This lasts as long as the worker does.
+
+    Spark has it collect garbage after every task, which would visit all imported modules unless they are frozen. And
+    once glibc has freed one large block, it recycles smaller ones, which spares short-lived arrays their page faults.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+        np.empty(_RECYCLED_BYTES, np.uint8)
+
+
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     """Shards are equal ranges of unsigned 64-bit hashes."""
     return ((keys >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
@@ -150,10 +172,17 @@ def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
 
 def summed(records: np.ndarray, keys: np.ndarray, fields: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """One record for each key, with the totals of the named fields, and those keys in rising order."""
-    order = np.argsort(keys)
-    records, keys = records.take(order), keys[order]
-    firsts = run_bounds(keys)[:-1]
+    owners, firsts = grouped(keys)
     totals = records.take(firsts)
     for name in fields:
-        totals[name] = np.add.reduceat(records[name], firsts)
+        totals[name] = np.bincount(owners, records[name])
     return totals, keys[firsts]
+
+
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rank of each hash among the distinct ones, and where each of those first occurs."""
+    order, ordered = sort_hashes(keys)
+    is_first, ranks = np.ones(len(keys), bool), np.empty_like(order)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
+    ranks[order] = np.cumsum(is_first) - 1
+    return ranks, order.compress(is_first)

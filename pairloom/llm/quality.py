@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from string import ascii_letters, digits
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from pairloom.llm import kneser_ney, word_grams
 from pairloom.llm.batches import Columns, map_texts
 from pairloom.llm.documents import texts_of
-from pairloom.llm.minhash import shingle_hashes
+from pairloom.llm.hashing import mix, repeats_of
 from pairloom.llm.ragged import Ragged
 from pairloom.llm.staging import Stage, keep, short_lived_results, staging
 from pairloom.llm.word_counts import Waves
-from pairloom.llm.words import families, hash_words, number_parts, window_starts
+from pairloom.llm.words import families, hash_words, is_space, number_parts, run_polynomials
 from pairloom.operators.layout import broadcast_if_small
 from pairloom.operators.skew import join_salted, join_word_list
 
 SYMBOLS = b"#*$%&|<>"
-SPACES = b" \t\n\v\f\r"
 REPEAT_WINDOW = 3
 
 _MEASURES = (
@@ -156,14 +155,11 @@ def _verdicts(scored: DataFrame, bands: DataFrame, rules: QualityRules) -> DataF
 def measure(texts: pa.Array) -> Columns:
     """The base rules' counts, the share of content, and the family, a hash that near copies mostly share."""
     data, words = Ragged.of_bytes(texts), hash_words(texts)
-    kinds = np.zeros(256, np.uint8)
-    kinds[list(SPACES)] = kinds[0x80:0xC0] = 1
-    kinds[list(SYMBOLS)] = 2
-    kinds = kinds.take(data.values)
+    continues_character = data.values & 0xC0 == 0x80
     return (
         words.lengths,
-        data.lengths - data.count(kinds == 1),
-        data.count(kinds == 2),
+        data.lengths - data.count(is_space(data.values) | continues_character),
+        data.count(reduce(np.logical_or, (data.values == symbol for symbol in SYMBOLS))),
         _n_repeated_lines(texts),
         _n_repeated_words(words),
         _content_share(data),
@@ -173,9 +169,8 @@ def measure(texts: pa.Array) -> Columns:
 
 def _content_share(texts: Ragged) -> np.ndarray:
     """The end of a text counts as one more byte of content, as the model predicts it too."""
-    letters = np.zeros(256, bool)
-    letters[list((ascii_letters + digits).encode())] = letters[0x80:] = True
-    is_letter = letters.take(texts.values)
+    data = texts.values
+    is_letter = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
     follows_letter = np.append(False, is_letter)
     follows_letter[texts.offsets] = False
     return 1 - texts.count(~(is_letter | follows_letter[:-1])) / (texts.lengths + 1)
@@ -189,9 +184,10 @@ def _n_repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _n_repeated_words(words: Ragged) -> np.ndarray:
-    starts = window_starts(words, REPEAT_WINDOW)
-    codes = shingle_hashes(words, REPEAT_WINDOW).values + starts.owners().view(np.uint64)
-    repeated = starts.values[pd.Index(codes).duplicated(keep=False)]
+    owners, windows = words.owners(), run_polynomials(words.values, REPEAT_WINDOW)
+    windows += np.repeat(mix(np.arange(len(words), dtype=np.uint64)), words.lengths)[: len(windows)]
+    starts = np.flatnonzero(owners[: len(windows)] == owners[REPEAT_WINDOW - 1 :])
+    repeated = starts[np.concatenate(repeats_of(windows.take(starts)))]
     covered = np.zeros(len(words.values), bool)
     covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
     return words.count(covered)

@@ -18,7 +18,8 @@ class Ragged:
     @classmethod
     def of_bytes(cls, texts: pa.Array, dtype: np.dtype | str = "u1") -> Ragged:
         """The bytes of strings or binaries, read as numbers of the given type. Null is empty."""
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        texts = texts.cast(pa.large_binary())
+        texts = texts.fill_null(b"") if texts.null_count else texts
         _, bounds, data = texts.buffers()
         offsets = np.frombuffer(bounds, np.int64, len(texts) + 1, texts.offset * 8)
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)

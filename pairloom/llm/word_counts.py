@@ -19,7 +19,6 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +26,14 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Batches, Columns, map_batches, text_slices
 from pairloom.llm.hash_sets import BloomFilter, SortedHashes
-from pairloom.llm.hashing import BASE, mix
+from pairloom.llm.hashing import BASE, mix, numbered, repeats_of
 from pairloom.llm.packets import (
     PACKETS,
     Kind,
     PacketStore,
     Shard,
     by_language,
+    grouped,
     held_back,
     joined,
     layout,
@@ -61,10 +61,11 @@ TALLIES = Kind("tallies", layout(n="i8", count="i8", times="i8", total="i8"))
 
 _WORD_PARTS, _PAIR_PARTS = Kind("word_parts", _GRAM), Kind("pair_parts", _GRAM)
 # A neighbour of 0 is absent or already counted, and a family of 0 is that of a text without copies.
-_OCCURRENCE = layout(first="u8", last="u8", before="u4", after="u4", family="u8", times="i8")
-_ORDINARY, _CROWDED = Kind("ordinary", _OCCURRENCE), Kind("crowded", _OCCURRENCE)
+_OCCURRENCE = {"first": "u8", "last": "u8", "before": "u4", "after": "u4"}
+_ORDINARY = Kind("ordinary", layout(**_OCCURRENCE, family="u8"))
+_CROWDED = Kind("crowded", layout(**_OCCURRENCE, family="u8", times="i8"))
 # Most occurrences are of an ordinary pair in a text without copies, and travel in this shorter form.
-_PLAIN = Kind("plain", layout(first="u8", last="u8", before="u4", after="u4"))
+_PLAIN = Kind("plain", layout(**_OCCURRENCE))
 _SIDES = ("before", "after")
 # The census reads enough texts to meet a crowded pair this often.
 _CENSUS_SIGHTINGS = 64
@@ -176,7 +177,7 @@ class _Counter:
                 yield kind.dealt(language, _recast(records.compress(chosen), kind), shards[chosen])
             halves = [records.compress(is_crowded & (records[side] > 0)) for side in _SIDES]
             halves[0]["after"] = halves[1]["before"] = 0
-            trigrams, keys = _combined(joined(halves))
+            trigrams, keys = _combined(_recast(joined(halves), _CROWDED, times=1))
             yield _CROWDED.dealt(language, trigrams, shard_of(keys, n_shards))
 
     def _occurrences(self, texts: pa.Array, language: int, wave: int) -> np.ndarray:
@@ -195,9 +196,8 @@ class _Counter:
             before=_fingerprints(before) * (before != end),
             after=_fingerprints(after) * (after != begin),
             family=np.repeat(scopes, np.diff(np.searchsorted(at, words.offsets))),
-            times=1,
         )
-        _blank_repeats(records, np.arange(len(records)))
+        _blank_repeats(records)
         records["family"] *= records["family"] & 1
         return records.compress((records["before"] | records["after"]) > 0)
 
@@ -206,11 +206,15 @@ def _recast(records: np.ndarray, kind: Kind, **others: int) -> np.ndarray:
     return kind.of(**{name: records[name] for name in kind.dtype.names if name in records.dtype.names}, **others)
 
 
-def _blank_repeats(records: np.ndarray, chosen: np.ndarray) -> None:
-    """Leave each family only one mention of each neighbour of a pair, among the chosen records."""
-    scopes = joined_keys(pair_keys(records["first"][chosen], records["last"][chosen]), records["family"][chosen])
+def _blank_repeats(records: np.ndarray) -> None:
+    """Leave each family only one mention of each neighbour of a pair."""
+    scopes = joined_keys(pair_keys(records["first"], records["last"]), records["family"])
+    recurs = np.zeros(len(records), bool)
+    recurs[np.concatenate(repeats_of(scopes))] = True
+    chosen = np.flatnonzero(recurs)
     for side in _SIDES:
-        records[side][chosen[pd.Index(scopes + records[side][chosen]).duplicated()]] = 0
+        _, later = repeats_of(scopes[chosen] + records[side][chosen] * np.uint64(BASE))
+        records[side][chosen[later]] = 0
 
 
 def _combined(halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -224,8 +228,9 @@ def _combined(halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_shard(shard: Shard, n_shards: int) -> Iterator[Columns]:
     """Ordinary pairs are complete here. Of the crowded ones, each family's mentions of a trigram are."""
-    ordinary = joined([_recast(shard.records(_PLAIN), _ORDINARY, times=1), shard.records(_ORDINARY)])
-    _blank_repeats(ordinary, np.flatnonzero(ordinary["family"]))
+    in_families = shard.records(_ORDINARY).view(np.uint8).copy().view(_ORDINARY.dtype)
+    _blank_repeats(in_families)
+    ordinary = joined([shard.records(_PLAIN), _recast(in_families, _PLAIN)])
     pairs, trigram_packets = _count_neighbours(shard, ordinary, n_shards)
     yield from (*trigram_packets, *_settle_pairs(shard, pairs, n_shards))
 
@@ -262,24 +267,26 @@ def _word_totals(shard: Shard) -> np.ndarray:
 
 def _count_neighbours(shard: Shard, records: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[Columns]]:
     """The pairs of some occurrences with all their numbers, and packets for the trigrams that end in them."""
-    owners, keys = pd.factorize(pair_keys(records["first"], records["last"]))
-    pairs = np.zeros(len(keys), _GRAM)
-    pairs["context"][owners], pairs["suffix"][owners] = records["first"], records["last"]
+    keys = pair_keys(records["first"], records["last"])
+    owners, firsts = grouped(keys)
+    keys, pairs = keys[firsts], PAIRS.of(context=records["first"][firsts], suffix=records["last"][firsts])
 
     def trigrams(side: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        codes = owners << 32 | records[side]
-        order = np.argsort(codes)
-        firsts = run_bounds(codes[order])[:-1]
-        codes, counts = codes[order[firsts]], np.add.reduceat(records["times"][order], firsts)
-        present = codes.astype(np.uint32) > 0
-        return codes[present] >> 32, codes[present].astype(np.uint32), counts[present]
+        codes, present = owners << 32 | records[side], records[side] > 0
+        if "times" in records.dtype.names:
+            codes, places = np.unique(codes[present], return_inverse=True)
+            counts = np.bincount(places, records["times"][present])
+        else:
+            codes, counts = np.unique(codes.compress(present), return_counts=True)
+        return codes >> 32, codes.astype(np.uint32), counts
 
     owner, _, counts = trigrams("after")
     _fill(pairs, owner, total=counts, n_followers=None, n_once=counts == 1, n_twice=counts == 2)
     owner, before, counts = trigrams("before")
     _fill(pairs, owner, count=None, frequency=counts)
 
-    tally, (owner, before, counts) = _tally(shard, 3, counts), (part[counts > 1] for part in (owner, before, counts))
+    tally, repeated = _tally(shard, 3, counts), np.flatnonzero(counts > 1)
+    owner, before, counts = owner[repeated], before[repeated], counts[repeated]
     contexts = pair_keys(before, pairs["context"][owner])
     recurring = TRIGRAMS.of(context=contexts, suffix=keys[owner], count=counts, frequency=counts)
     shards = shard_of(joined_keys(contexts, keys[owner]), n_shards)
@@ -291,7 +298,7 @@ def _settle_pairs(shard: Shard, pairs: np.ndarray, n_shards: int) -> Iterator[Co
     counts = pairs["count"].copy()
     yield _tally(shard, 2, counts)
     yield shard.keep(PAIRS, pairs.compress((pairs["frequency"] > 1) | (pairs["total"] > 1)))
-    places, keys = pd.factorize(np.concatenate([pairs["context"], pairs["suffix"]]))
+    places, keys = numbered(np.concatenate([pairs["context"], pairs["suffix"]]))
     words = _WORD_PARTS.of(suffix=keys)
     _fill(words, places[: len(pairs)], total=counts, n_followers=counts > 0, n_once=counts == 1, n_twice=counts == 2)
     _fill(words, places[len(pairs) :], count=counts > 0, frequency=pairs["frequency"])
@@ -305,5 +312,7 @@ def _fill(grams: np.ndarray, owners: np.ndarray, **terms: np.ndarray | None) ->
 
 
 def _tally(shard: Shard, n: int, counts: np.ndarray) -> Columns:
-    times, totals = (np.bincount(np.minimum(counts, 5).astype(int), weights, 6)[1:] for weights in (None, counts))
+    times = np.array([*(np.count_nonzero(counts == count) for count in range(1, 5)), np.count_nonzero(counts > 4)])
+    totals = times * np.arange(1, 6)
+    totals[-1] = counts.sum(dtype=float) - totals[:-1].sum()
     return shard.keep(TALLIES, TALLIES.of(count=np.arange(1, 6), n=n, times=times, total=totals))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Batches, Columns, map_batches
 from pairloom.llm.hash_sets import BloomFilter, SortedHashes
-from pairloom.llm.hashing import mix
+from pairloom.llm.hashing import mix, numbered, sort_hashes
 from pairloom.llm.kneser_ney import estimate_discounts, language_key
 from pairloom.llm.packets import (
     PACKETS,
@@ -81,13 +81,13 @@ _PERPLEXITIES = "doc_id long, wording double, vocabulary double"
 class WordModel:
     """The ``head`` holds the hashes and weights of the most frequent grams on every executor.
 
-    ``shards`` are packets of all other hashes, in rising order, with their weights. ``tail_filter`` knows of those.
+    ``shards`` are packets of all other hashes, in rising order, with their weights. ``known`` is a filter of both.
     """
 
     waves: Waves
     shards: DataFrame
     head: Broadcast
-    tail_filter: Broadcast
+    known: Broadcast
 
 
 def train(
@@ -124,7 +124,7 @@ def log_perplexities(texts: DataFrame, model: WordModel) -> DataFrame:
     the weights of the head, and send only the hashes that pass the filter to the shards.
     """
     spark, waves = texts.sparkSession, model.waves
-    score = partial(_score, head=model.head, tail_filter=model.tail_filter, n_shards=waves.n_shards)
+    score = partial(_score, head=model.head, known=model.known, n_shards=waves.n_shards)
     look_up, n_tasks = partial(_look_up, n_shards=waves.n_shards), waves.n_tasks(spark)
 
     def scored(share: DataFrame) -> DataFrame:
@@ -188,9 +188,8 @@ def _distinct(questions: np.ndarray) -> np.ndarray:
 
 def _find(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The record with each key, or one of zeros, and whether there was one."""
-    known = records["key"].copy()
-    order = np.argsort(known)
-    at = np.append(order, len(order)).take(SortedHashes(known.take(order)).places(keys))
+    order, known = sort_hashes(records["key"].copy())
+    at = np.append(order, len(order)).take(SortedHashes(known).places(keys))
     return joined([records, np.zeros(1, records.dtype)]).take(at), at < len(records)
 
 
@@ -281,22 +280,29 @@ def _split_model(entries: DataFrame, waves: Waves, head_entries: int) -> WordMod
     head = Ragged.of_bytes(common.select("data").toArrow()["data"].combine_chunks(), WEIGHTS.dtype).values
     head, shards = head.take(np.argsort(head["key"])), keep(rare, "word-model")
     shared_head = broadcast_object((SortedHashes(head["key"]), np.append(head["weight"], np.float32(0))))
-    return WordModel(waves, shards, shared_head, broadcast_object(BloomFilter(_rows(shards, WEIGHTS, "key"))))
+    return WordModel(waves, shards, shared_head, broadcast_object(BloomFilter(_rows(entries, _ENTRIES, "key"))))
 
 
-def _score(batches: Batches, head: Broadcast, tail_filter: Broadcast, n_shards: int) -> Iterator[Columns]:
+def _score(batches: Batches, head: Broadcast, known: Broadcast, n_shards: int) -> Iterator[Columns]:
     (head_keys, head_weights), unsent = head.value, []
 
+    def probe(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's weight in the head, and whether the shards must be asked instead."""
+        weights, is_rare = np.zeros(len(keys)), known.value.may_hold(keys)
+        likely = np.flatnonzero(is_rare)
+        at = head_keys.places(keys.take(likely))
+        weights[likely], is_rare[likely] = head_weights.take(at), at == len(head_keys)
+        return weights, is_rare
+
     def lookups_of(language: int, rows: pa.RecordBatch) -> np.ndarray:
         words, doc_ids, lookups = padded(hash_words(rows["text"]), language), rows["doc_id"].to_numpy(), []
         sums = _SUMS.of(doc_id=doc_ids, n_symbols=words.lengths - 2)
-        for name, keys, starts in _keys_to_score(words.values, words.offsets[:-1], language):
-            at = head_keys.places(keys)
-            sums[name] += np.add.reduceat(head_weights.take(at), starts, dtype=float)
-            absent = np.flatnonzero(at == len(head_keys))
-            rare = absent[tail_filter.value.may_hold(keys[absent])]
+        for name, keys, uses, starts in _keys_to_score(words.values, words.offsets[:-1], language):
+            weights, is_rare = (column[uses] for column in probe(keys))
+            sums[name] += np.add.reduceat(weights, starts)
+            rare = np.flatnonzero(is_rare)
             askers = np.repeat(doc_ids, np.diff(np.searchsorted(rare, starts), append=len(rare)))
-            lookups.append(_LOOKUPS.of(key=keys[rare], doc_id=askers, score=_SCORES.index(name)))
+            lookups.append(_LOOKUPS.of(key=keys[uses][rare], doc_id=askers, score=_SCORES.index(name)))
         unsent.append(_to_their_texts(language, sums, n_shards))
         return joined(lookups)
 
@@ -307,16 +313,21 @@ def _score(batches: Batches, head: Broadcast, tail_filter: Broadcast, n_shards:
             yield unsent.pop()
 
 
-def _keys_to_score(words: np.ndarray, starts: np.ndarray, language: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Each score's keys, and where those of each text start. Grams that reach over two texts are in no model."""
-    pairs, singles = pair_keys(words[:-1], words[1:]), np.delete(words, starts)
-    single_starts = starts - np.arange(len(starts))
+def _keys_to_score(
+    words: np.ndarray, starts: np.ndarray, language: int
+) -> list[tuple[str, np.ndarray, np.ndarray | slice, np.ndarray]]:
+    """Each score's keys, the order in which the texts use them, and where each text's uses start.
+
+    Single words recur so often that each is listed once. Grams that reach over two texts are in no model.
+    """
+    pairs, (uses, singles) = pair_keys(words[:-1], words[1:]), numbered(np.delete(words, starts))
+    single_starts, each_once = starts - np.arange(len(starts)), slice(None)
     return [
-        ("wording", singles, single_starts),
-        ("vocabulary", singles ^ 1, single_starts),
-        ("wording", pairs, starts),
-        ("wording", joined_keys(pairs[:-1], pairs[1:]), starts),
-        ("floor", np.full(len(starts), language_word(language)), np.arange(len(starts))),
+        ("wording", singles, uses, single_starts),
+        ("vocabulary", singles ^ 1, uses, single_starts),
+        ("wording", pairs, each_once, starts),
+        ("wording", joined_keys(pairs[:-1], pairs[1:]), each_once, starts),
+        ("floor", np.full(len(starts), language_word(language)), each_once, np.arange(len(starts))),
     ]
 
 

@@ -14,19 +14,29 @@ from pairloom.llm.ragged import Ragged, offsets_of, ranges
 FAMILY_WORDS = 5
 # Words of up to this many bytes are hashed together, eight bytes at a time, and longer ones one by one.
 _SHORT_BYTES = 32
+# By the number of bytes that belong to a word: how far to shift eight bytes so that the others drop out.
+_SPARE_BITS = np.arange(64, -1, -8).astype(np.uint64)
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == 0x20) | (data - 0x09 < 5)
 
 
 def hash_words(texts: pa.Array) -> Ragged:
     """Each text's words as 64-bit hashes, straight from its bytes. Only ASCII white space parts words."""
-    data = Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b" " * 8, b""))
-    edges = np.flatnonzero(np.diff((data.values == 0x20) | (data.values - 0x09 < 5), prepend=True))
+    data = Ragged.of_bytes(pc.binary_join_element_wise(texts.cast(pa.binary()), b" " * 8, b"", null_handling="replace"))
+    edges = np.flatnonzero(np.diff(is_space(data.values), prepend=True))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
     eights = np.ndarray(max(len(data.values) - 7, 0), "<u8", data.values, strides=1)
 
     def up_to_eight(at: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
-        return eights[at] << (64 - 8 * np.minimum(n_bytes, 8)).view(np.uint64)
+        taken = eights[at]
+        return np.left_shift(taken, _SPARE_BITS.take(n_bytes, mode="clip"), out=taken)
 
-    hashes = mix(up_to_eight(starts, lengths) + lengths.view(np.uint64) * np.uint64(BASE))
+    hashes = up_to_eight(starts, lengths)
+    hashes += lengths.view(np.uint64) * np.uint64(BASE)
+    hashes = mix(hashes)
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_BYTES, 8):
         hashes[longer] = mix(hashes[longer] + up_to_eight(starts[longer] + done, lengths[longer] - done))
@@ -41,16 +51,25 @@ def families(words: Ragged) -> np.ndarray:
 
     It is that of its least run of ``FAMILY_WORDS`` words, or of all its words if it has fewer.
     """
-    n_runs, values = len(words.values) + 1, np.pad(words.values, (0, FAMILY_WORDS))
-    runs, short = np.zeros(n_runs, np.uint64), np.zeros(len(words), np.uint64)
+    values = np.append(words.values, np.zeros(FAMILY_WORDS, np.uint64))
+    runs, short = run_polynomials(values, FAMILY_WORDS), np.zeros(len(words), np.uint64)
     for step in range(FAMILY_WORDS):
-        runs *= np.uint64(BASE)
-        runs += values[step : step + n_runs]
         short = short * np.uint64(BASE) + values[words.offsets[:-1] + step] * (step < words.lengths)
     runs[np.maximum(words.offsets[1:, None] - np.arange(1, FAMILY_WORDS), -1)] = runs[-1] = (1 << 64) - 1
     return mix(np.where(words.lengths < FAMILY_WORDS, short, np.minimum.reduceat(runs, words.offsets[:-1]))) | 1
 
 
+def run_polynomials(values: np.ndarray, width: int) -> np.ndarray:
+    """The polynomial hash of every run of ``width`` values, put together from those of its halves."""
+    if width == 1:
+        return values
+    n_last = 1 if width % 2 else width // 2
+    firsts = run_polynomials(values, width - n_last)
+    runs = firsts[:-n_last] * np.uint64(pow(BASE, n_last, 1 << 64))
+    runs += (values if width % 2 else firsts)[width - n_last :]
+    return runs
+
+
 def number_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Each text's words as places in the returned list of distinct words. Only ASCII white space parts words."""
     numbers, distinct = number_parts(pc.ascii_split_whitespace(texts.fill_null("")))
