@@ -64,6 +64,21 @@ def csv_value(field: Column, keep_empty: bool = False) -> Column:
     return F.when(is_null, None).when(is_quoted, unescape(F.substring(field, 2, F.length(field) - 2))).otherwise(field)
 
 
+def typed_value(text: Column, kind: str) -> Column:
+    """The value of the SQL type ``kind`` that a text spells, or null if it spells none.
+
+    Data frame libraries write a column of integers with gaps as ``12.0`` and a list as ``[1, 2]``; both are understood.
+    A time without a zone is in UTC, whatever the session's zone.
+    """
+    if kind.startswith("array"):
+        return F.from_json(text, kind)
+    if kind in ("tinyint", "smallint", "int", "bigint"):
+        return F.regexp_replace(text, r"\.0+\z", "").try_cast(kind)
+    if kind == "timestamp":
+        return F.when(F.isnotnull(text.try_cast(kind)), F.from_csv(text, "time timestamp", {"timeZone": "UTC"})["time"])
+    return text.try_cast(kind)
+
+
 def unescape(text: Column | str) -> Column:
     """The inside of a quoted field with each doubled quote made single."""
     return replace_all(text, {'""': '"'})

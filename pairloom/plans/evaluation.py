@@ -17,6 +17,7 @@ from pairloom.operators.alignment import Thesaurus
 from pairloom.operators.bootstrap import RESAMPLES
 from pairloom.operators.comparison import BASE, POINTS
 from pairloom.operators.scoring import SCORED_COLUMNS
+from pairloom.sources.csv_lines import UTF_8
 from pairloom.sources.csv_tables import CsvTable
 from pairloom.sources.folders import new_folder, scratch_folder, store
 from pairloom.sources.tables import read_table, require_columns
@@ -42,14 +43,15 @@ def evaluate_translations(
     by: Sequence[str] = ("system",),
     exact_only: bool = False,
     quarantine: str | None = None,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Score a Parquet or CSV table of results with corpus BLEU and mean METEOR.
 
     An empty ``by`` scores the table as a whole. With ``exact_only``, METEOR needs no stem and synonym tables.
-    Even a single CSV file is parsed and scored by many tasks. A ragged record in it is an error, unless ``quarantine``
-    names a folder for such records.
+    Even a single CSV file is parsed and scored by many tasks. A record in it that is ragged or not in ``encoding`` is
+    an error, unless ``quarantine`` names a folder for such records.
     """
-    results = read_table(spark, data_dir, table, SCORED_COLUMNS, quarantine=quarantine)
+    results = read_table(spark, data_dir, table, SCORED_COLUMNS, quarantine=quarantine, encoding=encoding)
     return scoring.evaluate(results, None if exact_only else read_thesaurus(spark, data_dir), by)
 
 
@@ -71,15 +73,15 @@ def corpus_bleu(
 
 
 def score_result_file(
-    spark: SparkSession, data_dir: str, path: str | None = None, quarantine: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, quarantine: str | None = None, encoding: str = UTF_8
 ) -> DataFrame:
     """The whole report for a plain CSV of ``translated`` and ``output``: METEOR, and BLEU with all its parts.
 
     The file is the data folder's ``results.csv``, unless ``path`` names another, and may be of any size. Records with
-    an empty reference are only counted. A ragged record is an error, unless ``quarantine`` names a folder for those.
+    an empty reference are only counted. A faulty record is an error, unless ``quarantine`` names a folder for those.
     """
     path = path or f"{data_dir}/results.csv"
-    file = require_columns(CsvTable(spark, path), SCORED_COLUMNS, path)
+    file = require_columns(CsvTable(spark, path, encoding), SCORED_COLUMNS, path)
     with scratch_folder(spark, "result-records") as scratch:
         report = scoring.full_report(file.read(scratch, quarantine=quarantine), read_thesaurus(spark, data_dir))
         return store(report, new_folder(spark, "report"))

@@ -15,24 +15,24 @@ from pairloom.operators import corpus
 from pairloom.operators.corpus import MEDICINE, SIDES
 from pairloom.plans.preparation import RAW_COLUMNS, domain_pairs
 from pairloom.sources.csv_files import read_csv, write_csv
-from pairloom.sources.csv_lines import CsvFiles
-from pairloom.sources.deliveries import RAGGED, check_files, ingest, read_delivery
+from pairloom.sources.csv_lines import RAGGED, UNDECODABLE, UTF_8, CsvFiles
+from pairloom.sources.deliveries import check_files, ingest, read_delivery
 from pairloom.sources.folders import new_folder, store
 from pairloom.sources.splits import TRAINING_SPLITS, VALIDATION, SplitDataset, write_splits
 from pairloom.sources.tables import read_table, with_types
 
 
-def validate_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivered corpus file for absent columns, ragged records and empty values."""
-    return check_files(read_delivery(spark, data_dir, "corpus_files"), RAW_COLUMNS)
+def validate_corpus_files(spark: SparkSession, data_dir: str, encoding: str = UTF_8) -> DataFrame:
+    """Check each delivered corpus file for absent columns, a wrong encoding, ragged records and empty values."""
+    return check_files(read_delivery(spark, data_dir, "corpus_files", encoding=encoding), RAW_COLUMNS)
 
 
 def prepare_domain_corpus_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, domain: str = MEDICINE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, domain: str = MEDICINE, encoding: str = UTF_8
 ) -> DataFrame:
     """Pick the medical pairs out of the delivered corpus files and save each split as CSV."""
     out_dir = out_dir or new_folder(spark, "delivered-corpus")
-    pairs = _delivered_pairs(read_delivery(spark, data_dir, "corpus_files"), domain, out_dir)
+    pairs = _delivered_pairs(read_delivery(spark, data_dir, "corpus_files", encoding=encoding), domain, out_dir)
     write_splits(pairs, f"{out_dir}/selected", "csv")
     return pairs
 
@@ -43,22 +43,24 @@ def ingest_large_corpus(
     out_dir: str | None = None,
     files: Mapping[str, str] | None = None,
     domain: str = MEDICINE,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Take in a corpus that came as one CSV file per split, however large, and save its medical pairs as CSV.
 
     ``files`` names each split's file in the data folder; by default ``train.csv`` and ``validation.csv``. Every file is
-    read by many tasks. Returns the kept and the ragged records with their positions. ``out_dir/files.parquet`` tells
-    which file a ``file_id`` in the quarantine stands for.
+    read by many tasks. Returns the kept, the ragged and the undecodable records with their positions.
+    ``out_dir/files.parquet`` tells which file a ``file_id`` in the quarantine stands for.
     """
     out_dir, files = out_dir or new_folder(spark, "large-corpus"), files or {s: f"{s}.csv" for s in TRAINING_SPLITS}
-    delivery = CsvFiles(spark, data_dir, files)
+    delivery = CsvFiles(spark, data_dir, files, encoding=encoding)
     store(delivery.listing(), f"{out_dir}/files.parquet")
     records = ingest(delivery, RAW_COLUMNS, f"{out_dir}/records")
     pairs = corpus.to_pairs(corpus.filter_domain(records, domain), "en", "ko", keep=["split", "record_no"])
     write_splits(pairs, f"{out_dir}/selected", "csv")
     reasons = spark.read.schema("split string, record_no long, reason string").parquet(f"{out_dir}/records")
-    ragged = reasons.where(F.col("reason") == RAGGED).select("split", "record_no", F.col("reason").alias("status"))
-    return ragged.unionByName(pairs.withColumn("status", F.lit("kept")), allowMissingColumns=True)
+    faulty = reasons.where(F.col("reason").isin(RAGGED, UNDECODABLE))
+    rejected = faulty.select("split", "record_no", F.col("reason").alias("status"))
+    return rejected.unionByName(pairs.withColumn("status", F.lit("kept")), allowMissingColumns=True)
 
 
 def normalize_splits(
@@ -67,29 +69,33 @@ def normalize_splits(
     out_dir: str | None = None,
     missing_text: str | None = MISSING_TEXT,
     na_values: Sequence[str] = (),
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Normalise both sides of the delivered pair files and save each split as CSV."""
     out_dir = out_dir or new_folder(spark, "delivered-pairs")
-    records = ingest(read_delivery(spark, data_dir, "pair_files"), SIDES, f"{out_dir}/records")
+    records = ingest(read_delivery(spark, data_dir, "pair_files", encoding=encoding), SIDES, f"{out_dir}/records")
     processed = corpus.normalize_pairs(records.drop("record_no"), missing_text, na_values)
     write_splits(processed, f"{out_dir}/processed", "csv")
     return processed
 
 
-def publish_corpus_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_corpus_dataset(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = UTF_8
+) -> DataFrame:
     """Turn the delivered corpus files into a Parquet dataset with a folder per split and an id for every pair.
 
     Ids are given while the dataset is written and read from it ever after, which is what makes them last.
     """
     out_dir = out_dir or new_folder(spark, "published-corpus")
-    records = ingest(read_delivery(spark, data_dir, "corpus_files"), RAW_COLUMNS, f"{out_dir}/records")
+    files = read_delivery(spark, data_dir, "corpus_files", encoding=encoding)
+    records = ingest(files, RAW_COLUMNS, f"{out_dir}/records")
     pair_id = F.monotonically_increasing_id().alias("pair_id")
     numbered = records.select("file_id", "record_no", pair_id, "split", *RAW_COLUMNS)
     return write_splits(numbered, f"{out_dir}/dataset").read()
 
 
 def replace_validation_split(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, domain: str = MEDICINE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, domain: str = MEDICINE, encoding: str = UTF_8
 ) -> DataFrame:
     """Swap the validation split of the pair store for newly delivered files, without touching its train split.
 
@@ -99,7 +105,7 @@ def replace_validation_split(
     pair_store = SplitDataset(spark, f"{out_dir}/pairs", "split string, input string, output string")
     if not pair_store.is_complete():
         pair_store.write(corpus.fill_missing(domain_pairs(spark, data_dir, domain), None).drop("pair_id"))
-    files = read_delivery(spark, data_dir, "corpus_files", [VALIDATION])
+    files = read_delivery(spark, data_dir, "corpus_files", [VALIDATION], encoding)
     pair_store.replace_split(VALIDATION, _delivered_pairs(files, domain, out_dir).drop("file_id"))
     return pair_store.read()
 

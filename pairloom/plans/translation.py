@@ -23,10 +23,11 @@ from pairloom.operators.scoring import SCORED_COLUMNS
 from pairloom.operators.translation import Translator
 from pairloom.plans.evaluation import read_thesaurus
 from pairloom.sources.csv_files import read_csv, write_csv
+from pairloom.sources.csv_lines import UTF_8
 from pairloom.sources.csv_tables import CsvTable, write_csv_file
 from pairloom.sources.folders import is_file, new_folder, scratch_folder, store
 from pairloom.sources.results import LatestTable
-from pairloom.sources.tables import read_table, require_columns, with_types
+from pairloom.sources.tables import read_table, require_columns, table_path, with_types
 
 TUNED = "tuned"
 # The stand-in answers thousands of prompts a second, where a language model takes seconds for one.
@@ -58,16 +59,25 @@ def translate_table(
     table: str = "clinical_notes",
     text: str = "text",
     quarantine: str | None = None,
+    encoding: str = UTF_8,
+    one_file: bool = False,
 ) -> DataFrame:
     """Translate the text column of a Parquet or CSV table, and save all its columns plus ``translated`` as CSV.
 
-    A CSV is parsed once, by many tasks, before the model is first called. A ragged record in it is an error, unless
-    ``quarantine`` names a folder for such records.
+    A CSV is parsed once, by many tasks, before the model is first called. A record in it that is ragged or not in
+    ``encoding`` is an error, unless ``quarantine`` names a folder for such records.
+
+    ``out_dir/translated.csv`` is in UTF-8, and a folder of parts in no order. With ``one_file``, a table that is one
+    CSV file becomes one file again, with its records in their order and their values as they were written.
     """
+    saved = f"{out_dir or new_folder(spark, 'translated-table')}/translated.csv"
+    if one_file:
+        file = _single_file(spark, table_path(spark, data_dir, table), [text], encoding)
+        _translate_in_order(file, saved, translator or glossary_translator(spark, data_dir), text, quarantine)
+        return CsvTable(spark, saved).read()
     with scratch_folder(spark, "table-to-translate") as scratch:
-        rows = read_table(spark, data_dir, table, [text], scratch, quarantine)
-        translated = (translator or glossary_translator(spark, data_dir)).translate(rows, text)
-        return save_as_csv(translated, f"{out_dir or new_folder(spark, 'translated-table')}/translated.csv")
+        rows = read_table(spark, data_dir, table, [text], scratch, quarantine, encoding)
+        return save_as_csv((translator or glossary_translator(spark, data_dir)).translate(rows, text), saved)
 
 
 def translate_and_score_file(
@@ -76,6 +86,7 @@ def translate_and_score_file(
     out_dir: str | None = None,
     translator: Translator | None = None,
     path: str | None = None,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Translate one test CSV of any size into one result file with the same records in order, and score that file.
 
@@ -87,14 +98,10 @@ def translate_and_score_file(
     ``file_bleu`` and ``file_meteor``. Columns of the file that have one of these three names are saved but not shown.
     """
     path, out_dir = path or f"{data_dir}/test.csv", out_dir or new_folder(spark, "scored-file")
-    if not is_file(spark, path):
-        raise FileNotFoundError(f"{path} is not a single file.")
-    test_file = require_columns(CsvTable(spark, path), ["text", "output"], path)
+    test_file = _single_file(spark, path, ["text", "output"], encoding)
     translator, thesaurus = translator or glossary_translator(spark, data_dir), read_thesaurus(spark, data_dir)
     position, results = f"position_{uuid.uuid4().hex}", f"{out_dir}/results.csv"
-    with scratch_folder(spark, "file-to-translate") as scratch:
-        records = test_file.read(f"{scratch}/records", position=position).drop("translated")
-        write_csv_file(store(translator.translate(records), f"{scratch}/translated"), results, order=position)
+    _translate_in_order(test_file, results, translator)
 
     saved = CsvTable(spark, results).read(position=position)
     report = store(scoring.full_report(saved.select(*SCORED_COLUMNS), thesaurus), f"{out_dir}/report.parquet").first()
@@ -261,3 +268,20 @@ def _notes_with_answers(spark: SparkSession, data_dir: str, vocabulary: Vocabula
     answers = generations.latest_translations(calls, vocabulary or default_vocabulary(), key=["note_id"])
     notes = read_notes(spark, data_dir).select("note_id", "category", "text").dropDuplicates(["note_id"])
     return notes.join(answers.drop("finished_at"), "note_id", "left")
+
+
+def _single_file(spark: SparkSession, path: str, required: Sequence[str], encoding: str) -> CsvTable:
+    if path.endswith(".parquet") or not is_file(spark, path):
+        raise FileNotFoundError(f"{path} is not a single CSV file.")
+    return require_columns(CsvTable(spark, path, encoding), required, path)
+
+
+def _translate_in_order(
+    file: CsvTable, path: str, translator: Translator, text: str = "text", quarantine: str | None = None
+) -> None:
+    """The answers are saved before they are sorted, which reads them twice."""
+    position = f"position_{uuid.uuid4().hex}"
+    with scratch_folder(file.spark, "file-to-translate") as scratch:
+        records = file.read(f"{scratch}/records", position=position, quarantine=quarantine)
+        records = records if text == "translated" else records.drop("translated")
+        write_csv_file(store(translator.translate(records, text), f"{scratch}/translated"), path, order=position)

@@ -5,11 +5,16 @@ starts inside a quoted field depends on the rest of the file, so the task cuts i
 with a summary. Two scans over the summaries settle the matter: one backwards, to see whether a quote that a stretch
 leaves open is ever closed, and one forwards, which hands on that state and the record numbers.
 
-The files are read once, and only the few records that lie across two stretches are shuffled.
+The files are read once, and only the few records that lie across two stretches are shuffled. A bzip2 file splits like
+a plain one. A gzip file can only be inflated from its start, so one task cuts it, stretch by stretch.
+
+Bytes that do not fit a file's encoding never move the end of a record. They stay in it as invalid UTF-8, so that
+whoever reads the records can reject exactly those.
 """
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +32,10 @@ from pairloom.operators.layout import broadcast_if_small
 from pairloom.sources.folders import depth, new_folder, store
 
 STRETCH_BYTES = 16 << 20
+UTF_8 = "utf-8"
+CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+# Why a record is rejected: it has more or fewer fields than its header, or bytes that are not of its encoding.
+RAGGED, UNDECODABLE = "ragged", "undecodable"
 
 _BLANK = ("", "\r")
 _STRETCH = ["file_id", "block", "stretch"]
@@ -46,6 +55,7 @@ class CsvFiles:
     root: str
     paths: Mapping[str, str]
     name_pattern: str = "*"
+    encoding: str = UTF_8
 
     def listing(self) -> DataFrame:
         """Every file, even an empty one: ``file_id``, ``split`` and ``path``.
@@ -61,7 +71,8 @@ class CsvFiles:
         text = {split: self._text(split) for split in self.paths}
         parts = [lines_of(text[split], self._file_id(F.lit(split), "_metadata.file_path")) for split in text]
         none = self.spark.createDataFrame([], "file_id long, block long, line string").limit(0)
-        return cut_records(reduce(DataFrame.unionByName, parts, none), new_folder(self.spark, "csv-records", folder))
+        lines = reduce(DataFrame.unionByName, parts, none)
+        return cut_records(lines, new_folder(self.spark, "csv-records", folder), self.encoding)
 
     def _text(self, split: str) -> DataFrame:
         return self.spark.read.text(f"{self.root}/{self.paths[split]}", lineSep="\n", pathGlobFilter=self.name_pattern)
@@ -77,13 +88,28 @@ def lines_of(text: DataFrame, file_id: Column, *others: Column) -> DataFrame:
     return text.select(file_id.alias("file_id"), block, F.col("value").alias("line"), *others)
 
 
-def cut_records(lines: DataFrame, folder: str) -> DataFrame:
+def as_utf8(line: Column, encoding: str) -> Column:
+    """A line of a text scan, recoded from ``encoding``. It is valid UTF-8 exactly if it was valid before."""
+    if codecs.lookup(encoding).name in (UTF_8, "utf-8-sig"):
+        return line
+    if "\n".encode(encoding) != b"\n":
+        raise ValueError(f"A file in {encoding} cannot be split at its line ends; convert it to UTF-8 first.")
+
+    @F.arrow_udf("binary")
+    def recode(lines: pa.Array) -> pa.Array:
+        texts = (raw.decode(encoding, "surrogateescape") for raw in lines.to_pylist())
+        return pa.array([text.encode(errors="surrogatepass") for text in texts], pa.binary())
+
+    return recode(line.cast("binary")).cast("string")
+
+
+def cut_records(lines: DataFrame, folder: str, encoding: str = UTF_8) -> DataFrame:
     """``file_id``, ``record_no`` (0 for the header) and the raw text of each ``record``, without empty lines.
 
     ``lines`` must come straight from ``lines_of``; its other columns are kept. The result reads from ``folder``.
     """
     others = [name for name in lines.columns if name not in ("file_id", "block", "line")]
-    pieces = store(_pieces(lines), f"{folder}/pieces")
+    pieces = store(_pieces(lines.withColumn("line", as_utf8(F.col("line"), encoding))), f"{folder}/pieces")
     starts = store(_starts(pieces.where("summary IS NOT NULL")), f"{folder}/starts")
     numbered = pieces.join(broadcast_if_small(starts), _STRETCH).withColumns(
         {
@@ -96,7 +122,8 @@ def cut_records(lines: DataFrame, folder: str) -> DataFrame:
     whole = numbered.where(~F.col("is_partial") & ~record.isin(*_BLANK))
     text = join_in_order(record, "block", "stretch", "place", separator="\n")
     joined = numbered.where("is_partial").groupBy("file_id", "record_no", *others).agg(text.alias("record"))
-    without_return = F.when(record.endswith("\r"), F.substring(record, 1, F.length(record) - 1)).otherwise(record)
+    shortened = F.substring(record.cast("binary"), 1, F.octet_length(record) - 1).cast("string")
+    without_return = F.when(record.endswith("\r"), shortened).otherwise(record)
     return whole.select(*joined.columns).union(joined).withColumn("record", without_return)
 
 
@@ -107,10 +134,11 @@ def _pieces(lines: DataFrame) -> DataFrame:
     quote that is not doubled: whether that ``closes`` the field, and whether the line ``opens`` one that it leaves
     open if it starts outside, or ``reopens`` one if it starts inside.
     """
-    line, max_span = F.col("line"), csv_text.MAX_SPAN
+    line, max_span = F.col("legible"), csv_text.MAX_SPAN
     has_quote = F.octet_length("lead") < F.octet_length(line)
     marked = (
-        lines.withColumn("lead", csv_text.before_lone_quote(line))
+        lines.withColumn("legible", F.make_valid_utf8("line"))
+        .withColumn("lead", csv_text.before_lone_quote(line))
         .withColumn("closes", F.when(has_quote, csv_text.closes_field(line)))
         .withColumns(
             {
@@ -118,9 +146,10 @@ def _pieces(lines: DataFrame) -> DataFrame:
                 "reopens": F.when(F.col("closes"), csv_text.ends_inside_quotes(line, starts_inside=True)),
                 "lead": F.length(csv_text.unescape("lead")) + F.when(has_quote, 0).otherwise(1),
                 "is_blank": line.isin(*_BLANK),
-                "line": line.cast("binary"),
+                "line": F.col("line").cast("binary"),
             }
         )
+        .drop("legible")
     )
 
     def cut_stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

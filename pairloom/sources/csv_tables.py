@@ -8,15 +8,17 @@ from __future__ import annotations
 import csv
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pairloom.functions.csv_text import csv_fields, csv_value
+from pairloom.functions.csv_text import csv_fields, csv_value, typed_value
+from pairloom.operators.skew import join_word_list
 from pairloom.sources.csv_files import write_options
-from pairloom.sources.csv_lines import cut_records, lines_of
+from pairloom.sources.csv_lines import RAGGED, UNDECODABLE, UTF_8, as_utf8, cut_records, lines_of
 from pairloom.sources.folders import draft_folder, new_folder, scratch_folder, store
 from pairloom.sources.joined_files import join_files, part_files
 
@@ -24,21 +26,27 @@ log = logging.getLogger(__name__)
 
 # The column names are taken from at most this many first lines.
 HEADER_LINES = 32
+# Why a record is rejected whose value is not of the declared type. The column's name follows.
+MISTYPED = "mistyped"
+_OTHER_HEADER = "other_header"
 
 
 class MalformedCsvError(ValueError):
-    """A CSV table has a record with a wrong number of fields, or files with different headers."""
+    """A CSV table has a record that cannot be read as a row, or files with different headers."""
 
 
 @dataclass(frozen=True)
 class CsvTable:
-    """A UTF-8 CSV file with a header, or a folder of such files with equal headers.
+    """A CSV file with a header, or a folder of such files with equal headers. They may be compressed.
 
-    Every field is text, so 'NA' and '007' stay what they are. Folders named ``NAME=VALUE`` add a column.
+    Every field is text, so 'NA' and '007' stay what they are, unless ``types`` gives its column an SQL type. Folders
+    named ``NAME=VALUE`` add a column.
     """
 
     spark: SparkSession
     path: str
+    encoding: str = UTF_8
+    types: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -57,15 +65,16 @@ class CsvTable:
     ) -> DataFrame:
         """Parse the files once, into Parquet below ``folder`` or the shared one, and return the rows from there.
 
-        An empty field is null; with ``keep_empty``, a quoted one is the empty string. ``position`` names a further
-        column for each record's number in its file, from 1.
+        An empty field is null; with ``keep_empty``, a quoted one in a text column is the empty string. ``position``
+        names a further column for each record's number in its file, from 1.
 
-        A record with more or fewer fields than the header raises ``MalformedCsvError`` before any row is used. Given a
-        ``quarantine`` folder, such records are instead added to it, with file and number, and left out.
+        A record is faulty if its bytes are not of the encoding, if it has more or fewer fields than the header, or if
+        a value is not of its column's type. That raises ``MalformedCsvError`` before any row is used. Given a
+        ``quarantine`` folder, such records are instead added to it, with file, number and reason, and left out.
         """
         if not self._header:
             raise MalformedCsvError(f"{self.path} has no header.")
-        found, is_faulty = Observation(), F.isnotnull("faulty_text")
+        found, is_faulty = Observation(), F.isnotnull("reason")
         counts = F.count_if(is_faulty).alias("faulty"), F.count_if(is_faulty & F.expr("record_no = 0")).alias("headers")
         with scratch_folder(self.spark, "csv-records") as scratch:
             parsed = self._parsed(scratch, keep_empty).observe(found, *counts)
@@ -75,7 +84,7 @@ class CsvTable:
             raise MalformedCsvError(f"The header of {first.path} differs from {','.join(self._header)}.")
         if found.get["faulty"]:
             self._reject(self._with_paths(stored.where(is_faulty)), found.get["faulty"], quarantine)
-        rows = stored.where("record_no > 0").where(~is_faulty).drop("file_id", "faulty_text")
+        rows = stored.where("record_no > 0").where(~is_faulty).drop("file_id", "reason", "text")
         return rows.toDF(*self.columns, position) if position else rows.drop("record_no").toDF(*self.columns)
 
     @cached_property
@@ -84,9 +93,12 @@ class CsvTable:
 
     @cached_property
     def _header(self) -> list[str]:
-        first_lines = self._text.where("_metadata.file_block_start = 0").select("value").head(HEADER_LINES)
+        recoded = as_utf8(F.col("value"), self.encoding).cast("binary")
+        first_lines = self._text.where("_metadata.file_block_start = 0").select(recoded).head(HEADER_LINES)
         try:
-            return next(filter(None, csv.reader(f"{line}\n" for [line] in first_lines)), [])
+            return next(filter(None, csv.reader((f"{line.decode()}\n" for [line] in first_lines), strict=True)), [])
+        except UnicodeDecodeError as error:
+            raise MalformedCsvError(f"The header of {self.path} is not valid {self.encoding}.") from error
         except csv.Error as error:
             raise MalformedCsvError(f"The header of {self.path} cannot be read: {error}") from error
 
@@ -95,35 +107,53 @@ class CsvTable:
         return [name for name in self._text.columns[1:] if name not in self._header]
 
     def _parsed(self, scratch: str, keep_empty: bool) -> DataFrame:
-        """The values under neutral names, which cannot clash, and the ``faulty_text`` of a record that does not fit."""
+        """The values under neutral names, which cannot clash, and the ``reason`` and ``text`` of a faulty record."""
         from_folders = {f"folder_{place}": self._text[f"`{name}`"] for place, name in enumerate(self._folder_columns)}
         others = (value.alias(name) for name, value in from_folders.items())
-        records = cut_records(lines_of(self._text, F.xxhash64("_metadata.file_path"), *others), scratch)
-        names = F.transform("fields", lambda field: F.coalesce(csv_value(field), F.lit("")))
-        width = len(self._header)
-        fits = F.when(F.col("record_no") == 0, names == F.lit(self._header)).otherwise(F.size("fields") == width)
-        return records.withColumn("fields", csv_fields("record")).select(
-            "file_id",
-            F.when(~fits, F.col("record")).alias("faulty_text"),
-            *(csv_value(F.get("fields", place), keep_empty).alias(f"field_{place}") for place in range(width)),
-            *from_folders,
-            "record_no",
+        records = cut_records(lines_of(self._text, F.xxhash64("_metadata.file_path"), *others), scratch, self.encoding)
+        fields = [csv_value(F.get("fields", place), keep_empty) for place in range(len(self._header))]
+        values = [*fields, *map(F.col, from_folders)]
+        names = F.transform("fields", lambda name: F.coalesce(csv_value(name), F.lit("")))
+        reason = (
+            F.when(F.col("record_no") == 0, F.when(names != F.lit(self._header), _OTHER_HEADER))
+            .when(~F.is_valid_utf8("record"), UNDECODABLE)
+            .when(F.size("fields") != len(fields), RAGGED)
+        )
+        for place, name in enumerate(self.columns):
+            if name in self.types:
+                text = values[place].cast("string")
+                values[place] = typed_value(text, self.types[name])
+                if self.types[name] != "string":
+                    reason = reason.when((F.trim(text) != "") & values[place].isNull(), f"{MISTYPED} {name}")
+        return (
+            records.withColumn("fields", csv_fields("record"))
+            .withColumn("reason", reason)
+            .select(
+                *("file_id", "reason", F.when(F.isnotnull("reason"), F.make_valid_utf8("record")).alias("text")),
+                *(value.alias(f"value_{place}") for place, value in enumerate(values)),
+                "record_no",
+            )
         )
 
     def _with_paths(self, faulty: DataFrame) -> DataFrame:
+        """All records of a file may be faulty, as when its encoding is another."""
         files = self.spark.read.format("binaryFile").load(self.path)
         paths = files.select(F.xxhash64("_metadata.file_path").alias("file_id"), "path")
-        return faulty.join(paths, "file_id", "left").select("path", "record_no", F.col("faulty_text").alias("text"))
+        described = faulty.select("file_id", "record_no", "text", "reason")
+        return join_word_list(described, paths, "file_id", "left").select("path", "record_no", "text", "reason")
 
-    def _reject(self, ragged: DataFrame, n_ragged: int, quarantine: str | None) -> None:
+    def _reject(self, faulty: DataFrame, n_faulty: int, quarantine: str | None) -> None:
         if quarantine:
-            ragged.write.parquet(quarantine, mode="append")
-            log.warning("Left out %d ragged records of %s. See %s.", n_ragged, self.path, quarantine)
+            faulty.write.parquet(quarantine, mode="append")
+            log.warning("Left out %d faulty records of %s. See %s.", n_faulty, self.path, quarantine)
             return
-        path, record_no = ragged.select("path", "record_no").orderBy("path", "record_no").first()
-        raise MalformedCsvError(
-            f"Record {record_no} of {path} does not have the header's {len(self._header)} fields ({n_ragged} in all)."
-        )
+        path, record_no, reason = faulty.drop("text").orderBy("path", "record_no").first()
+        faults = {
+            RAGGED: f"does not have the header's {len(self._header)} fields",
+            UNDECODABLE: f"is not valid {self.encoding}",
+            **{f"{MISTYPED} {name}": f"has no {kind} in {name}" for name, kind in self.types.items()},
+        }
+        raise MalformedCsvError(f"Record {record_no} of {path} {faults[reason]} ({n_faulty} in all are faulty).")
 
 
 def write_csv_file(table: DataFrame, path: str, order: str) -> None:

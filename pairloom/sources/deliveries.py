@@ -15,29 +15,34 @@ from pyspark.sql import functions as F
 from pairloom.functions.csv_text import csv_fields, csv_records, csv_value
 from pairloom.operators.layout import spread
 from pairloom.operators.skew import join_word_list
-from pairloom.sources.csv_lines import CsvFiles
+from pairloom.sources.csv_lines import CSV_SUFFIXES, RAGGED, UNDECODABLE, UTF_8, CsvFiles
 from pairloom.sources.folders import WRITE_OPTIONS, child_names, exists, is_file, new_folder, scratch_folder, store
 from pairloom.sources.splits import select_splits
 from pairloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Why a whole file is rejected, and why a single record is.
+# Why a whole file is rejected.
 EMPTY, MISSING_COLUMN = "empty", "missing_column"
-RAGGED = "ragged"
 _INCOMPLETE = "incomplete"
 
 Delivery = DataFrame | CsvFiles
 
 
-def read_delivery(spark: SparkSession, data_dir: str, name: str, splits: Sequence[str] | None = None) -> Delivery:
-    """The given splits, or all, of the files ``NAME/SPLIT/*.csv`` of a data folder, or else of its table ``NAME``."""
+def read_delivery(
+    spark: SparkSession, data_dir: str, name: str, splits: Sequence[str] | None = None, encoding: str = UTF_8
+) -> Delivery:
+    """The given splits, or all, of the files ``NAME/SPLIT/*.csv`` of a data folder, or else of its table ``NAME``.
+
+    The files are in ``encoding``, and may be compressed as ``.csv.gz`` or ``.csv.bz2``.
+    """
     folder = f"{data_dir}/{name}"
     if not exists(spark, folder):
         files = read_table(spark, data_dir, name, required=["file_id", "split", "content"])
         return select_splits(files, splits) if splits else files
     names = [name for name in child_names(spark, folder) if not splits or name in splits]
-    return CsvFiles(spark, folder, {name: name for name in names if not is_file(spark, f"{folder}/{name}")}, "*.csv")
+    paths = {name: name for name in names if not is_file(spark, f"{folder}/{name}")}
+    return CsvFiles(spark, folder, paths, f"*{{{','.join(CSV_SUFFIXES)}}}", encoding)
 
 
 def parse_records(files: Delivery, columns: Sequence[str], work_dir: str | None = None) -> DataFrame:
@@ -49,11 +54,12 @@ def parse_records(files: Delivery, columns: Sequence[str], work_dir: str | None
     A quote that is never closed affects its own record only (see ``csv_text``). Files on disk are cut into records,
     which are saved below ``work_dir`` or else the shared folder for the result to read.
     """
+    own_fault = F.when(~F.is_valid_utf8("record"), UNDECODABLE).when(F.size("fields") != F.col("width"), RAGGED)
     checked = (
         _records(files, columns, work_dir)
         .where("record_no > 0 OR fault IS NOT NULL")
         .withColumn("fields", csv_fields("record"))
-        .withColumn("reason", F.coalesce("fault", F.when(F.size("fields") != F.col("width"), RAGGED)))
+        .withColumn("reason", F.coalesce("fault", own_fault))
     )
     is_usable = F.isnull("reason")
     raw = checked.select(
@@ -61,7 +67,7 @@ def parse_records(files: Delivery, columns: Sequence[str], work_dir: str | None
         "split",
         F.coalesce("record_no", F.lit(0)).cast("long").alias("record_no"),
         "reason",
-        F.when(~is_usable, F.col("record")).alias("rejected_text"),
+        F.when(~is_usable, F.make_valid_utf8("record")).alias("rejected_text"),
         *(F.when(is_usable, F.get("fields", F.get("places", i))).alias(name) for i, name in enumerate(columns)),
     )
     return raw.withColumns({name: csv_value(F.col(name)) for name in columns})
@@ -80,7 +86,7 @@ def ingest(files: Delivery, columns: Sequence[str], folder: str) -> DataFrame:
             records.observe(
                 counts,
                 F.count_if(reason.isNull()).alias("accepted"),
-                F.count_if(reason == RAGGED).alias("ragged"),
+                *(F.count_if(reason == fault).alias(fault) for fault in (RAGGED, UNDECODABLE)),
                 F.count_if(F.col("record_no") == 0).alias("files"),
             )
             .withColumn("status", F.when(reason.isNull(), "accepted").otherwise("rejected"))
@@ -92,12 +98,17 @@ def ingest(files: Delivery, columns: Sequence[str], folder: str) -> DataFrame:
         "Accepted %(accepted)d records; rejected %(files)d files and %(ragged)d ragged records. See %(folder)s.",
         {**counts.get, "folder": folder},
     )
+    if counts.get[UNDECODABLE]:
+        log.warning("Rejected %d records as undecodable. Are their files in another encoding?", counts.get[UNDECODABLE])
     stored = records.sparkSession.read.schema(records.withColumn("status", reason).schema).parquet(folder)
     return stored.where("status = 'accepted'").select("file_id", "split", "record_no", *columns)
 
 
 def check_files(files: Delivery, columns: Sequence[str]) -> DataFrame:
-    """One row per file: its status, the columns that it lacks, and its numbers of records and of faulty records."""
+    """One row per file: its status, the columns that it lacks, and its numbers of records and of faulty records.
+
+    The status is the first that applies of empty, missing_column, undecodable, ragged and ok.
+    """
 
     def fault_of(fields: Column) -> Column:
         is_incomplete = F.exists("places", lambda place: F.get(fields, place).isin("", '""'))
@@ -111,7 +122,9 @@ def check_files(files: Delivery, columns: Sequence[str]) -> DataFrame:
         records = _records(files, columns).withColumn("fields", csv_fields(F.when(is_body, F.col("record"))))
         counts = (F.count_if(F.col("found") == fault).alias(f"n_{fault}") for fault in (RAGGED, _INCOMPLETE))
         by_file = records.withColumn("found", fault_of(F.col("fields"))).groupBy("file_id", "fault", "missing_columns")
-        counted = by_file.agg(F.count_if(is_body).alias("n_records"), *counts)
+        is_garbled = F.bool_or(is_body & ~F.is_valid_utf8("record")).alias("is_garbled")
+        counted = by_file.agg(F.count_if(is_body).alias("n_records"), is_garbled, *counts)
+        counted = counted.withColumn("fault", F.coalesce("fault", F.when(F.col("is_garbled"), UNDECODABLE)))
     else:
         body = F.transform(F.slice("records", 2, F.size("records")), lambda record: csv_fields(record))
         counts = {f"n_{fault}": count_in_row(fault) for fault in (RAGGED, _INCOMPLETE)}

@@ -8,6 +8,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairloom.sources.csv_lines import CSV_SUFFIXES, UTF_8
 from pairloom.sources.csv_tables import CsvTable
 from pairloom.sources.folders import exists, new_folder, store
 
@@ -56,27 +57,35 @@ def with_key(table: DataFrame, key: str) -> DataFrame:
     return store(table.withColumn(key, F.monotonically_increasing_id()), new_folder(table.sparkSession, "numbered"))
 
 
+def is_csv(path: str) -> bool:
+    return path.rstrip("/").endswith(CSV_SUFFIXES)
+
+
 def read_path(
     spark: SparkSession,
     path: str,
     required: Iterable[str] = (),
     work_dir: str | None = None,
     quarantine: str | None = None,
+    encoding: str = UTF_8,
+    types: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a file or folder: CSV with a header if its name ends in ``.csv``, otherwise Parquet.
+    """Read a file or folder: CSV with a header if it is named ``.csv``, ``.csv.gz`` or ``.csv.bz2``, otherwise Parquet.
 
     A CSV that has the ``required`` columns is parsed at once, by many tasks, below ``work_dir`` or the shared folder.
-    A ragged record in it is an error, unless there is a ``quarantine`` folder to set it aside in.
+    A record that does not fit its header, ``encoding`` or ``types`` is an error, unless there is a ``quarantine``
+    folder to set it aside in.
     """
-    if not path.rstrip("/").endswith(".csv"):
+    if not is_csv(path):
         return require_columns(spark.read.parquet(path), required, path)
-    return require_columns(CsvTable(spark, path), required, path).read(work_dir, keep_empty=True, quarantine=quarantine)
+    file = require_columns(CsvTable(spark, path, encoding, types or {}), required, path)
+    return file.read(work_dir, keep_empty=True, quarantine=quarantine)
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a table is: ``NAME.parquet``, or ``NAME.csv`` if only that exists. Either may be a file or a folder."""
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    return csv if not exists(spark, parquet) and exists(spark, csv) else parquet
+    """Where a table is: ``NAME.parquet``, or ``NAME.csv`` if only that exists, be it compressed, a file or a folder."""
+    paths = [f"{data_dir}/{name}{suffix}" for suffix in (".parquet", *CSV_SUFFIXES)]
+    return next((path for path in paths if exists(spark, path)), paths[0])
 
 
 def read_table(
@@ -86,10 +95,8 @@ def read_table(
     required: Iterable[str] = (),
     work_dir: str | None = None,
     quarantine: str | None = None,
+    encoding: str = UTF_8,
 ) -> DataFrame:
     """Read one input table of a data folder as ``read_path`` does, with its declared types if it comes as CSV."""
-    path = table_path(spark, data_dir, name)
-    table = read_path(spark, path, required, work_dir, quarantine)
-    if path.endswith(".csv") and name in SCHEMAS:
-        return with_types(table, dict(field.split() for field in SCHEMAS[name].split(", ")))
-    return table
+    types = dict(field.split() for field in SCHEMAS[name].split(", ")) if name in SCHEMAS else None
+    return read_path(spark, table_path(spark, data_dir, name), required, work_dir, quarantine, encoding, types)

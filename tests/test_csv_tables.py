@@ -170,7 +170,8 @@ class TestTables:
         scores = evaluation.evaluate_translations(spark, str(tmp_path), "a b", (), True, f"{tmp_path}/ragged")
 
         assert scores.first().n_scored == 2
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/ragged").drop("path"), [(2, '"open'), (4, "c,c,c")])
+        set_aside = spark.read.parquet(f"{tmp_path}/ragged").drop("path")
+        assert_same_rows(set_aside, [(2, '"open', "ragged"), (4, "c,c,c", "ragged")])
 
     def test_files_with_different_headers_are_not_mixed(self, spark, tmp_path):
         save(tmp_path / "a.csv", "input,output\nlung,폐\n")
