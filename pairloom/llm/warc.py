@@ -1,7 +1,7 @@
 """Web pages to and from folders of WARC archives, in which a repeated payload is stored only once.
 
-Archives are written and read one per task. Only digests are shuffled to find the repeats, and only record ids to
-resolve them.
+Each task writes archives of bounded size, and reads one at a time. Only digests are shuffled to find the repeats, and
+only record ids to resolve them.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import io
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -34,6 +34,8 @@ from pairloom.sources.tables import require_columns
 
 # A revisit record would be no shorter than a payload under this size.
 MIN_REVISIT_BYTES = 100
+# A reading task may have to hold a whole archive.
+ARCHIVE_BYTES = 128 << 20
 # The fault of a revisit whose response is absent, damaged or has another digest.
 UNRESOLVED = "unresolved"
 
@@ -46,6 +48,8 @@ _RECORDS = (
     "payload binary"
 )
 _ROW_BYTES = 1024
+# Spark's writer can limit the rows of a file but not its bytes, so each row is a bundle of members of bounded size.
+_BUNDLES_PER_ARCHIVE = 32
 
 
 class DamagedArchiveError(ValueError):
@@ -53,7 +57,11 @@ class DamagedArchiveError(ValueError):
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime | None = None,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write a record for each ``page_id``, ``url`` and ``html`` into ``*.warc.gz`` files in the new ``folder``.
 
@@ -61,6 +69,9 @@ def write_archives(
     ``min_revisit_bytes``, the smallest id gets the response and the others revisit it. Any URL, even null, can be read
     back exactly. Rows without an id are left out, rows that share one count once, and other columns are ignored. No
     pages give a folder without archives. The folder appears when it is complete, and an existing one is refused.
+
+    However much a task writes, no archive passes ``archive_bytes``, unless single records compress to over a 32nd of
+    that. Such a record is written whole.
     """
     spark = pages.sparkSession
     if exists(spark, folder):
@@ -73,9 +84,11 @@ def write_archives(
     with staging(spark, "payload-digests") as stage, draft_folder(spark, folder) as draft:
         revisits = stage(_revisits(rows, min_revisit_bytes, stage))
         responses = rows.join(broadcast_if_small(revisits.select("page_id")), "page_id", "left_anti")
-        members = map_batches(responses.unionByName(revisits, allowMissingColumns=True), crawl.members, "member binary")
+        bundles_of = partial(crawl.bundles, limit=archive_bytes // _BUNDLES_PER_ARCHIVE)
+        bundles = map_batches(responses.unionByName(revisits, allowMissingColumns=True), bundles_of, "bundle binary")
         # Spark's line writer reaches every store and discards failed attempts. Its line end is a member's last byte.
-        writer = members.select(F.col("member").cast("string")).write.options(**WRITE_OPTIONS)
+        lines = bundles.select(F.col("bundle").cast("string"))
+        writer = lines.write.options(**WRITE_OPTIONS, maxRecordsPerFile=_BUNDLES_PER_ARCHIVE)
         writer.text(f"{draft}/parts", lineSep="\0", compression="none")
         _publish(spark, draft, folder)
 
@@ -142,14 +155,14 @@ class _Crawl:
     namespace: uuid.UUID
     date: str
 
-    def members(self, batches: Batches) -> Iterator[Columns]:
-        """Each page's gzip member without its last byte, which is the highest of its size and so nearly always zero.
+    def bundles(self, batches: Batches, limit: int) -> Iterator[Columns]:
+        """Runs of the pages' gzip members without their last byte, the highest of a size and so nearly always zero.
 
         A record of 16 MiB or more is followed by an empty member to make it so.
         """
-        for batch in batches:
-            members = (self._member(**page) for page in batch.to_pylist())
-            yield [[(member + warc_records.gzip_member(b"") if member[-1] else member)[:-1] for member in members]]
+        members = (self._member(**page) for batch in batches for page in batch.to_pylist())
+        ending_in_zero = (member + warc_records.gzip_member(b"") if member[-1] else member for member in members)
+        yield from ([[bundle[:-1]]] for bundle in _bundled(ending_in_zero, limit))
 
     def _member(
         self, page_id: int, url: str | None, payload: bytes | None, digest: bytes, n_bytes: int, original: dict | None
@@ -180,6 +193,18 @@ class _Crawl:
         return f"<{uuid.uuid5(self.namespace, str(page_id)).urn}>"
 
 
+def _bundled(members: Iterable[bytes], limit: int) -> Iterator[bytes]:
+    """Runs of members of at most ``limit`` bytes together. A longer member is a run of its own."""
+    bundle = bytearray()
+    for member in members:
+        if bundle and len(bundle) + len(member) > limit:
+            yield bytes(bundle)
+            bundle.clear()
+        bundle += member
+    if bundle:
+        yield bytes(bundle)
+
+
 def _target(page_id: int, url: str | None) -> str:
     """A URL that cannot break out of its header line."""
     return re.sub(r"[\x00-\x20\x7f<>]", lambda unsafe: quote(unsafe[0]), url or f"urn:page:{page_id}")

@@ -112,6 +112,16 @@ def test_damage_stops_a_strict_read_and_is_reported_by_a_lenient_one(spark, out_
     assert_same_rows(pages, [*faulty, *((*row, None) for row in rows[2:])])
 
 
+def test_one_task_fills_several_archives_of_bounded_size(spark, out_dir):
+    rows = [(n, f"http://example.com/{n}", prose(n, 20 + n % 150)) for n in range(600)]
+
+    write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), out_dir, archive_bytes=100_000)
+
+    sizes = [file.stat().st_size for file in Path(out_dir).glob("*.warc.gz")]
+    assert len(sizes) > 3 and 60_000 < max(sizes) <= 100_000
+    assert_same_rows(jobs.extract_pages(spark, out_dir).select("page_id", "url", "html"), rows)
+
+
 def test_no_pages_give_no_records(spark, out_dir):
     write_archives(spark.createDataFrame([], PAGES).limit(0), out_dir)
     assert jobs.extract_pages(spark, out_dir).count() == 0
