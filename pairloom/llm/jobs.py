@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -185,6 +186,13 @@ def audit_documents(spark: SparkSession, data_dir: str, manifest: str, trusted_r
     return MerkleTree().audit(read_table(spark, data_dir, "documents"), spark.read.parquet(manifest), trusted_root)
 
 
+def certify_documents(spark: SparkSession, data_dir: str, manifest: str, trusted_root: str) -> DataFrame:
+    """Tell in one row whether the documents are exactly those of a ``trusted_root``, whoever supplied the manifest."""
+    found = MerkleTree().certify(read_table(spark, data_dir, "documents"), spark.read.parquet(manifest), trusted_root)
+    values = {"is_whole": found.is_whole, **asdict(found), "coverage": float(found.coverage)}
+    return spark.range(1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def find_shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every run of first turns, with how many conversations start so and what sharing it would save."""
     return build_trie(read_table(spark, data_dir, "conversations")).nodes

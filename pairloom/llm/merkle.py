@@ -10,8 +10,10 @@ two children per node, four tiers cover a trillion rows. No task holds more than
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,28 @@ DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 INTACT, ALTERED, MISSING, UNLISTED = "intact", "altered", "missing", "unlisted"
 
 _PROOF = "array<struct<left string, right string>>"
+_HASH_CHARS = 64
+
+
+@dataclass(frozen=True)
+class Certificate:
+    """The totals of an audit. ``n_repeated`` counts the intact rows beyond the first for their place in the tree.
+
+    ``coverage`` is the share of the root that intact rows account for, if every node passes equal shares of its own on
+    to its children. By Kraft's equality it is 1 exactly if every leaf is there. It is no share of the rows.
+    """
+
+    n_intact: int
+    n_altered: int
+    n_missing: int
+    n_unlisted: int
+    n_repeated: int
+    coverage: Fraction
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether the copy has every row that the root commits to, once, and no other."""
+        return self.coverage == 1 and not (self.n_altered or self.n_missing or self.n_unlisted or self.n_repeated)
 
 
 @dataclass(frozen=True)
@@ -86,6 +110,28 @@ class MerkleTree:
             .drop("found_leaf")
         )
 
+    def certify(self, table: DataFrame, manifest: DataFrame, trusted_root: str) -> Certificate:
+        """Decide from the root alone whether a copy is whole, even if its manifest came along with it.
+
+        A row that was removed together with its entry leaves every other proof valid, so ``audit`` cannot see it. Here
+        it shows as a ``coverage`` below 1. An empty copy covers nothing. Only a count for each size of share leaves
+        the executors, which with two children per node is one for each level.
+        """
+
+        def split_further(n_shares: Column, step: Column) -> Column:
+            return n_shares * (F.length(F.concat(step["left"], step["right"])) / _HASH_CHARS + 1).cast("long")
+
+        n_shares = F.when(F.col("verified"), F.aggregate("proof", F.lit(1).cast("long"), split_further))
+        place = F.when(F.col("verified"), F.unhex(F.sha2(F.concat("leaf", F.to_json("proof")), 256)))
+        places = self.audit(table, manifest, trusted_root).groupBy("status", n_shares.alias("n_shares"), place).count()
+        totals = places.groupBy("status", "n_shares").agg(F.sum("count"), F.count("*"))
+        n_rows, n_repeated, coverage = Counter(), 0, Fraction()
+        for status, denominator, n_found, n_places in totals.collect():
+            n_rows[status] += n_found
+            if status == INTACT:
+                n_repeated, coverage = n_repeated + n_found - n_places, coverage + Fraction(n_places, denominator)
+        return Certificate(*(n_rows[status] for status in (INTACT, ALTERED, MISSING, UNLISTED)), n_repeated, coverage)
+
     def _leaf(self, table: DataFrame) -> Column:
         require_columns(table, self.fields, "The table to hash")
         texts = (column(name).cast("string") for name in self.fields)

@@ -1,13 +1,15 @@
 """Merkle manifests against trees built level by level in a list."""
 
 import hashlib
+import math
+from fractions import Fraction
 from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
 from pairloom.llm import jobs
-from pairloom.llm.merkle import DOCUMENT_FIELDS, MerkleTree, audit_report
+from pairloom.llm.merkle import DOCUMENT_FIELDS, Certificate, MerkleTree, audit_report
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import assert_same_rows, load
 
@@ -93,3 +95,39 @@ def test_an_audit_finds_altered_missing_and_unlisted_documents(spark, tiny_dir,
     assert_same_rows(audited.where("NOT verified").select("doc_id", "status"), faults)
     assert audited.where("status = 'intact'").count() == len(expected) - 2
     assert jobs.audit_documents(spark, tiny_dir, out_dir, trusted_root=sha256("other")).where("verified").isEmpty()
+
+
+@pytest.mark.parametrize("fanout", [2, 3])
+def test_a_certificate_notices_rows_that_vanished_with_their_entries(spark, fanout):
+    langs = ["en"] * 23 + [None] * 4 + ["fr", "de", "de"]
+    rows = [dict(zip(DOCUMENT_FIELDS, (n, None, lang, n, ODD_TEXTS[n % 5]))) for n, lang in enumerate(langs)]
+    entries = manifest(rows, fanout)
+
+    def certify(present, listed=None):
+        listed = {row["doc_id"] for row in present} if listed is None else listed
+        schema = "doc_id long, leaf string, subroot string, root string, proof array<struct<left string, right string>>"
+        saved = spark.createDataFrame([(key, *entries[key]) for key in listed], schema).coalesce(1)
+        copy = spark.createDataFrame(present, DOCUMENTS).coalesce(1)
+        return MerkleTree(fanout=fanout).certify(copy, saved, trusted_root=entries[0][2])
+
+    def share(key):
+        return Fraction(1, math.prod(len(step["left"] + step["right"]) // 64 + 1 for step in entries[key][3]))
+
+    assert certify(rows).is_whole and share(0) == share(1)
+    # Damage made up for the test: a row gives way to a second copy of its neighbour, whose share is the same.
+    swapped = certify([rows[1], *rows[1:]])
+    assert swapped == Certificate(30, 0, 0, 0, 1, 1 - share(0)) and not swapped.is_whole
+    damaged = certify([*rows[:27], rows[28] | {"text": "other"}, rows[29] | {"doc_id": None}], set(entries) - {27})
+    assert damaged == Certificate(27, 1, 1, 1, 0, 1 - share(27) - share(28) - share(29))
+    assert certify([]) == Certificate(0, 0, 0, 0, 0, 0)
+
+
+def test_the_job_certifies_only_the_copy_that_the_root_commits_to(spark, tiny_dir, tmp_path, out_dir):
+    saved = jobs.write_manifest(spark, tiny_dir, out_dir)
+    root, n_rows = saved.first().root, saved.count()
+    saved.where("doc_id <> 7").write.parquet(f"{tmp_path}/manifest")
+    spark.read.parquet(f"{tiny_dir}/documents.parquet").where("doc_id <> 7").write.save(f"{tmp_path}/documents.parquet")
+
+    assert_same_rows(jobs.certify_documents(spark, tiny_dir, out_dir, root), [(True, n_rows, 0, 0, 0, 0, 1.0)])
+    *counts, coverage = jobs.certify_documents(spark, str(tmp_path), f"{tmp_path}/manifest", root).first()
+    assert counts == [False, n_rows - 1, 0, 0, 0, 0] and coverage < 1
