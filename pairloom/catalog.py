@@ -56,6 +56,7 @@ _JOBS = (
     evaluation.scores_by_length,
     evaluation.missed_ngrams,
     evaluation.compare_systems,
+    evaluation.compare_result_files,
     evaluation.system_win_loss,
     evaluation.largest_regressions,
     evaluation.bleu_confidence_interval,

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ POINTS = 100
 DECIMALS = 9
 
 
+class MisalignedResultsError(ValueError):
+    """Result tables without ids do not hold the same test pairs in the same order."""
+
+
 def pair_with_baseline(statistics: DataFrame, baseline: str, values: Sequence[str]) -> DataFrame:
     """The latest scored row of each other system and pair, with the baseline's ``values`` beside its own.
 
@@ -28,14 +33,7 @@ def pair_with_baseline(statistics: DataFrame, baseline: str, values: Sequence[st
     """
     values = list(dict.fromkeys(["output_id", *values]))
     numbers = statistics.select(*OUTPUT_KEY, "finished_at", *values, F.isnotnull("output").alias("is_scored"))
-    scored = latest_rows(numbers, OUTPUT_KEY, OUTPUT_ORDER).where("is_scored")
-    is_baseline = F.col("system") == baseline
-    baseline_row = F.first(F.when(is_baseline, F.struct(*values)), ignorenulls=True).over(Window.partitionBy("pair_id"))
-    return (
-        scored.withColumn("baseline", baseline_row)
-        .where(~is_baseline & F.isnotnull("baseline"))
-        .selectExpr(*OUTPUT_KEY, *values, *(f"baseline.{name} AS {BASE}{name}" for name in values))
-    )
+    return _beside_baseline(latest_rows(numbers, OUTPUT_KEY, OUTPUT_ORDER).where("is_scored"), baseline, values)
 
 
 def paired_statistics(outputs: DataFrame, thesaurus: Thesaurus | None, baseline: str) -> DataFrame:
@@ -50,41 +48,32 @@ def bleu_gain() -> Column:
 
 def compare(outputs: DataFrame, thesaurus: Thesaurus | None, baseline: str) -> DataFrame:
     """Per system, its BLEU and METEOR, the baseline's on the same pairs, and the gains, all in points."""
-    totals = (
-        paired_statistics(outputs, thesaurus, baseline)
-        .groupBy("system")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            *((POINTS * F.avg(name)).alias(name) for name in ("meteor", "base_meteor")),
-            *scoring.bleu_totals(),
-            *scoring.bleu_totals(BASE),
-        )
-    )
-    return totals.select(
-        "system",
-        "n_pairs",
-        (POINTS * bleu.score()).alias("bleu"),
-        (POINTS * bleu.score(BASE)).alias("base_bleu"),
-        bleu_gain().alias("bleu_gain"),
-        "meteor",
-        "base_meteor",
-        (F.col("meteor") - F.col("base_meteor")).alias("meteor_gain"),
-    )
+    return _gains(paired_statistics(outputs, thesaurus, baseline))
 
 
 def win_loss(outputs: DataFrame, thesaurus: Thesaurus | None, baseline: str) -> DataFrame:
     """Per system, on how many pairs its METEOR is above, equal to and below the baseline's."""
-    lead, margin = F.col("meteor") - F.col("base_meteor"), 10.0**-DECIMALS
-    return (
-        _paired_meteor(outputs, thesaurus, baseline)
-        .groupBy("system")
-        .agg(
-            F.count("*").alias("n_pairs"),
-            F.count_if(lead > margin).alias("wins"),
-            F.count_if(F.abs(lead) <= margin).alias("ties"),
-            F.count_if(lead < -margin).alias("losses"),
-        )
+    outcomes = (count.alias(name) for name, count in _outcomes().items())
+    return _paired_meteor(outputs, thesaurus, baseline).groupBy("system").agg(F.count("*").alias("n_pairs"), *outcomes)
+
+
+def compare_by_position(results: Mapping[str, DataFrame], thesaurus: Thesaurus | None, baseline: str) -> DataFrame:
+    """``compare`` and ``win_loss`` in one pass, for each system's table of ``record_no``, translation and reference.
+
+    Without ids, only their places say which records belong together, and one lost record would shift all later ones.
+    So before anything is scored, ``MisalignedResultsError`` names the first place at which a table lacks a record or
+    has another reference than the baseline. Records without a reference are not compared.
+    """
+    if baseline not in results or len(results) < 2:
+        raise ValueError(f"A comparison needs {baseline} and another system, not {', '.join(results) or 'nothing'}.")
+    tables = (
+        table.select(F.col("record_no").alias("pair_id"), F.lit(system).alias("system"), *scoring.SCORED_COLUMNS)
+        for system, table in results.items()
     )
+    stacked, values = reduce(DataFrame.union, tables), [*bleu.COUNTS, "meteor"]
+    _require_aligned(stacked, list(results), baseline)
+    numbers = scoring.row_statistics(scoring.with_reference(stacked), thesaurus).select(*OUTPUT_KEY, *values)
+    return _gains(_beside_baseline(numbers, baseline, values), **_outcomes())
 
 
 def regressions(outputs: DataFrame, thesaurus: Thesaurus | None, baseline: str, system: str, top: int) -> DataFrame:
@@ -120,3 +109,55 @@ def regressions(outputs: DataFrame, thesaurus: Thesaurus | None, baseline: str,
 
 def _paired_meteor(outputs: DataFrame, thesaurus: Thesaurus | None, baseline: str) -> DataFrame:
     return pair_with_baseline(scoring.with_meteor(scoring.with_tokens(outputs), thesaurus), baseline, ["meteor"])
+
+
+def _beside_baseline(scored: DataFrame, baseline: str, values: Sequence[str]) -> DataFrame:
+    """``scored`` has at most one row per pair and system."""
+    is_baseline = F.col("system") == baseline
+    baseline_row = F.first(F.when(is_baseline, F.struct(*values)), ignorenulls=True).over(Window.partitionBy("pair_id"))
+    return (
+        scored.withColumn("baseline", baseline_row)
+        .where(~is_baseline & F.isnotnull("baseline"))
+        .selectExpr(*OUTPUT_KEY, *values, *(f"baseline.{name} AS {BASE}{name}" for name in values))
+    )
+
+
+def _gains(paired: DataFrame, **others: Column) -> DataFrame:
+    """Both scores of both sides and their differences per system, followed by the aggregates in ``others``."""
+    totals = paired.groupBy("system").agg(
+        F.count("*").alias("n_pairs"),
+        *((POINTS * F.avg(name)).alias(name) for name in ("meteor", "base_meteor")),
+        *scoring.bleu_totals(),
+        *scoring.bleu_totals(BASE),
+        *(aggregate.alias(name) for name, aggregate in others.items()),
+    )
+    return totals.select(
+        "system",
+        "n_pairs",
+        (POINTS * bleu.score()).alias("bleu"),
+        (POINTS * bleu.score(BASE)).alias("base_bleu"),
+        bleu_gain().alias("bleu_gain"),
+        "meteor",
+        "base_meteor",
+        (F.col("meteor") - F.col("base_meteor")).alias("meteor_gain"),
+        *others,
+    )
+
+
+def _outcomes() -> dict[str, Column]:
+    lead, margin = F.col("meteor") - F.col("base_meteor"), 10.0**-DECIMALS
+    cases = {"wins": lead > margin, "ties": F.abs(lead) <= margin, "losses": lead < -margin}
+    return {name: F.count_if(applies) for name, applies in cases.items()}
+
+
+def _require_aligned(stacked: DataFrame, systems: Sequence[str], baseline: str) -> None:
+    """Only hashes of the references are shuffled."""
+    hashes = stacked.select("pair_id", F.struct("system", F.xxhash64("output")).alias("entry"))
+    places = hashes.groupBy("pair_id").agg(F.map_from_entries(F.collect_list("entry")).alias("references"))
+    agree = (F.size("references") == len(systems)) & (F.size(F.array_distinct(F.map_values("references"))) == 1)
+    if first := places.where(~agree).orderBy("pair_id").first():
+        record_no, references = first
+        if lacking := [system for system in systems if system not in references]:
+            raise MisalignedResultsError(f"Record {record_no} is missing from the results of {', '.join(lacking)}.")
+        others = ", ".join(system for system in systems if references[system] != references[baseline])
+        raise MisalignedResultsError(f"Record {record_no} has another reference for {others} than for {baseline}.")

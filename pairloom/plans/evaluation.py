@@ -6,7 +6,8 @@ pair and system.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from pairloom.operators.comparison import BASE, POINTS
 from pairloom.operators.scoring import SCORED_COLUMNS
 from pairloom.sources.csv_lines import UTF_8
 from pairloom.sources.csv_tables import CsvTable
-from pairloom.sources.folders import new_folder, scratch_folder, store
-from pairloom.sources.tables import read_table, require_columns
+from pairloom.sources.folders import child_names, new_folder, scratch_folder, store
+from pairloom.sources.tables import is_csv, read_table, require_columns, single_csv_file
 
 BASELINE, TUNED = "base", "tuned"
 
@@ -135,6 +136,33 @@ def compare_systems(spark: SparkSession, data_dir: str, baseline: str = BASELINE
     return comparison.compare(read_outputs(spark, data_dir), read_thesaurus(spark, data_dir), baseline)
 
 
+def compare_result_files(
+    spark: SparkSession,
+    data_dir: str,
+    paths: Mapping[str, str] | None = None,
+    baseline: str = BASELINE,
+    encoding: str = UTF_8,
+) -> DataFrame:
+    """Compare systems by their plain result files without ids: gains over the baseline, and wins, ties and losses.
+
+    Each system has one CSV file of any size, with ``translated`` and ``output`` for the same test pairs in the same
+    order. They are the data folder's ``results/SYSTEM.csv``, unless ``paths`` names them by system. Files that do not
+    line up are an error, as is a faulty record.
+    """
+    if paths is None:
+        names = list(filter(is_csv, child_names(spark, f"{data_dir}/results")))
+        paths = {name.rpartition(".csv")[0]: f"{data_dir}/results/{name}" for name in names}
+        if len(paths) < len(names):
+            raise ValueError(f"A system has more than one file among {', '.join(names)}.")
+    files = {system: single_csv_file(spark, path, SCORED_COLUMNS, encoding) for system, path in paths.items()}
+    position = f"position_{uuid.uuid4().hex}"
+    with scratch_folder(spark, "result-records") as scratch:
+        wanted = F.col(position).alias("record_no"), *SCORED_COLUMNS
+        results = {system: file.read(scratch, position=position).select(*wanted) for system, file in files.items()}
+        report = comparison.compare_by_position(results, read_thesaurus(spark, data_dir), baseline)
+        return store(report, new_folder(spark, "comparison"))
+
+
 def system_win_loss(spark: SparkSession, data_dir: str, baseline: str = BASELINE) -> DataFrame:
     """On how many pairs each system beats, ties with and loses to the baseline by METEOR."""
     return comparison.win_loss(read_outputs(spark, data_dir), read_thesaurus(spark, data_dir), baseline)

@@ -25,9 +25,9 @@ from pairloom.plans.evaluation import read_thesaurus
 from pairloom.sources.csv_files import read_csv, write_csv
 from pairloom.sources.csv_lines import UTF_8
 from pairloom.sources.csv_tables import CsvTable, write_csv_file
-from pairloom.sources.folders import is_file, new_folder, scratch_folder, store
+from pairloom.sources.folders import new_folder, scratch_folder, store
 from pairloom.sources.results import LatestTable
-from pairloom.sources.tables import read_table, require_columns, table_path, with_types
+from pairloom.sources.tables import read_table, single_csv_file, table_path, with_types
 
 TUNED = "tuned"
 # The stand-in answers thousands of prompts a second, where a language model takes seconds for one.
@@ -72,7 +72,7 @@ def translate_table(
     """
     saved = f"{out_dir or new_folder(spark, 'translated-table')}/translated.csv"
     if one_file:
-        file = _single_file(spark, table_path(spark, data_dir, table), [text], encoding)
+        file = single_csv_file(spark, table_path(spark, data_dir, table), [text], encoding)
         _translate_in_order(file, saved, translator or glossary_translator(spark, data_dir), text, quarantine)
         return CsvTable(spark, saved).read()
     with scratch_folder(spark, "table-to-translate") as scratch:
@@ -98,7 +98,7 @@ def translate_and_score_file(
     ``file_bleu`` and ``file_meteor``. Columns of the file that have one of these three names are saved but not shown.
     """
     path, out_dir = path or f"{data_dir}/test.csv", out_dir or new_folder(spark, "scored-file")
-    test_file = _single_file(spark, path, ["text", "output"], encoding)
+    test_file = single_csv_file(spark, path, ["text", "output"], encoding)
     translator, thesaurus = translator or glossary_translator(spark, data_dir), read_thesaurus(spark, data_dir)
     position, results = f"position_{uuid.uuid4().hex}", f"{out_dir}/results.csv"
     _translate_in_order(test_file, results, translator)
@@ -270,12 +270,6 @@ def _notes_with_answers(spark: SparkSession, data_dir: str, vocabulary: Vocabula
     return notes.join(answers.drop("finished_at"), "note_id", "left")
 
 
-def _single_file(spark: SparkSession, path: str, required: Sequence[str], encoding: str) -> CsvTable:
-    if path.endswith(".parquet") or not is_file(spark, path):
-        raise FileNotFoundError(f"{path} is not a single CSV file.")
-    return require_columns(CsvTable(spark, path, encoding), required, path)
-
-
 def _translate_in_order(
     file: CsvTable, path: str, translator: Translator, text: str = "text", quarantine: str | None = None
 ) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pairloom.sources.csv_lines import CSV_SUFFIXES, UTF_8
 from pairloom.sources.csv_tables import CsvTable
-from pairloom.sources.folders import exists, new_folder, store
+from pairloom.sources.folders import exists, is_file, new_folder, store
 
 # Declared schemas, for streams and for tables that come as CSV.
 SCHEMAS = {
@@ -61,6 +61,13 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(CSV_SUFFIXES)
 
 
+def single_csv_file(spark: SparkSession, path: str, required: Iterable[str] = (), encoding: str = UTF_8) -> CsvTable:
+    """A table whose records have an order, which those of a folder do not. Only its header is read."""
+    if path.endswith(".parquet") or not is_file(spark, path):
+        raise FileNotFoundError(f"{path} is not a single CSV file.")
+    return require_columns(CsvTable(spark, path, encoding), required, path)
+
+
 def read_path(
     spark: SparkSession,
     path: str,
