@@ -19,19 +19,20 @@ from pairloom.plans.evaluation import read_outputs
 from pairloom.plans.preparation import RAW_COLUMNS, radiology_pairs, raw_corpus
 from pairloom.plans.translation import glossary_translator, read_notes, save_as_csv
 from pairloom.sources import deliveries
+from pairloom.sources.csv_lines import UTF_8
 from pairloom.sources.folders import new_folder, store
 from pairloom.sources.splits import select_splits, write_splits
 from pairloom.sources.tables import read_table
 
 
-def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = UTF_8) -> DataFrame:
     """Every usable record of the delivered corpus files. The others are counted in the log and quarantined."""
-    return _usable_records(spark, data_dir, out_dir, "corpus_files", RAW_COLUMNS)
+    return _usable_records(spark, data_dir, out_dir, "corpus_files", RAW_COLUMNS, encoding)
 
 
-def scan_csv_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_csv_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, encoding: str = UTF_8) -> DataFrame:
     """Every usable record of the delivered pair files, with its split. The others are logged and quarantined."""
-    return _usable_records(spark, data_dir, out_dir, "pair_files", SIDES)
+    return _usable_records(spark, data_dir, out_dir, "pair_files", SIDES, encoding)
 
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +203,7 @@ def _source_ids(spark: SparkSession, data_dir: str, vocabulary: Vocabulary | Non
 
 
 def _usable_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None, table: str, columns: tuple[str, ...]
+    spark: SparkSession, data_dir: str, out_dir: str | None, table: str, columns: tuple[str, ...], encoding: str
 ) -> DataFrame:
     folder = f"{out_dir or new_folder(spark, 'scanned-files')}/records"
-    return deliveries.ingest(deliveries.read_delivery(spark, data_dir, table), columns, folder)
+    return deliveries.ingest(deliveries.read_delivery(spark, data_dir, table, encoding=encoding), columns, folder)

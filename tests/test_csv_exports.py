@@ -87,6 +87,12 @@ class TestEncodings:
         taken = intake.ingest_large_corpus(spark, data_dir, files=files, encoding="cp949")
         assert rows_of(taken) == [("train", 1, "kept", "lung", "폐")]
 
+    def test_each_split_of_a_legacy_delivery_is_read_by_its_own_header(self, spark, tmp_path):
+        save_bytes(tmp_path / "pair_files/train/a.csv", "input,output\nlung,폐\n".encode("cp949"))
+        save_bytes(tmp_path / "pair_files/test/a.csv.gz", gzip.compress('output,input\n"늑\n골",rib'.encode("cp949")))
+        pairs = steps.scan_csv_splits(spark, str(tmp_path), encoding="cp949").drop("file_id")
+        assert_same_rows(pairs, [("train", 1, "lung", "폐"), ("test", 1, "rib", "늑\n골")])
+
 
 class TestCompression:
     @pytest.mark.parametrize(("suffix", "compress"), [("gz", gzip.compress), ("bz2", bz2.compress)])
