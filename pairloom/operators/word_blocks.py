@@ -3,49 +3,61 @@
 A *context* is a target word in one sentence pair. It has a *link* to each distinct source word of that pair, and every
 link belongs to a *cell*, a combination of source and target word. A block's *layout* is one row that holds these as
 packed arrays. Its *state* is one row per epoch: the ``losses`` under that epoch's probabilities, and the ``expected``
-counts and ``partial_sums`` from which the next epoch's probabilities follow. Between blocks, a sum goes by a 128-bit
-id that is made once from its words, so no epoch reads or moves a word.
+counts and ``partial_sums`` from which the next epoch's probabilities follow.
+
+Source words go by ids, the frequent ones by small ids. Contexts and cells are ordered by target word, and links and
+cells then by source id, so the gaps between them take about a byte each. Whatever blocks exchange travels in packets,
+one for each *shard* of the source ids, and no epoch reads or moves a word.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+
+from pairloom.operators.packed_numbers import (
+    from_gaps,
+    from_planes,
+    from_varints,
+    joined,
+    starts_of,
+    to_gaps,
+    to_planes,
+    to_varints,
+)
 
 # The likelihood given to a word that the model cannot explain, so that the loss stays finite.
 MIN_LIKELIHOOD = 1e-9
 # When training continues from another model, the cells that it never met start here; from 0 they could not be learned.
 UNSEEN_PROBABILITY = 0.01
 
-_WORD_LISTS = ("source_words", "target_words")
-_PACKED_LAYOUT = {
-    "context_size": np.int32,
-    "context_count": np.int64,
-    "context_trains": np.bool_,
-    "link_cell": np.int32,
-    "link_count": np.int32,
-    "cell_source": np.int32,
-    "cell_target": np.int32,
-    "shared_cells": np.int32,
-    "sum_ids": np.int64,
-}
-_PACKED = {**_PACKED_LAYOUT, "expected": np.float64}
+# Links and cells are handled about this many at a time, so that working arrays stay in the processor's cache.
+_STRETCH = 1 << 16
+
+# A target word has ``target_cells`` cells. Its ``shared_id`` is 0 unless other blocks have the word too.
+_CELL_VARINTS = ("source_gaps", "cell_source", "target_cells", "shared_id")
+_CONTEXT_VARINTS = ("target_contexts", "context_size", "context_count", "context_trains")
+CELLS = ("block", "n_shards", *_CELL_VARINTS)
+LAYOUT = (*CELLS, *_CONTEXT_VARINTS, "link_cell", "link_count")
 _LOSS_TYPE = pa.struct([("trains", pa.bool_()), ("n_words", pa.int64()), ("loss_sum", pa.float64())])
 
 STATE_SCHEMA = (
     "block int, expected binary, "
-    "partial_sums array<struct<id_high: bigint, id_low: bigint, partial: double>>, "
+    "partial_sums array<struct<shard: int, key_gaps: binary, partials: binary>>, "
     "losses array<struct<trains: boolean, n_words: bigint, loss_sum: double>>"
 )
-LAYOUT = tuple(_PACKED_LAYOUT)
 BLOCK_SCHEMA = ", ".join(
-    [STATE_SCHEMA, *(f"{name} array<string>" for name in _WORD_LISTS), *(f"{name} binary" for name in LAYOUT)]
+    [STATE_SCHEMA, "n_shards int", "target_words array<string>", *(f"{name} binary" for name in LAYOUT[2:])]
 )
+SOURCES_SCHEMA = "size int, gaps binary, counts binary"
+TOTALS_SCHEMA = "block int, shard int, totals binary, is_first binary"
+QUESTION_SCHEMA = "block int, shard int, gaps binary"
+SPELLING_SCHEMA = "block int, shard int, words string"
 CELL_SCHEMA = "block int, cell int, source_word string, target_word string"
 ENTRY_SCHEMA = "source_word string, target_word string, probability double"
 
@@ -56,32 +68,54 @@ def count_words(texts: pa.Array) -> pa.Array:
     return pa.array([(" ".join(words), list(words.values())) for words in counted], kind)
 
 
-def pack(contexts: pa.Table) -> pa.Table:
+def pack_sources(ids: pa.Array, counts: pa.Array) -> pa.Array:
+    """Each pair's source ids and counts in the small form in which they are copied to all of its contexts."""
+    sizes, values = ids.value_lengths().to_numpy(), ids.flatten().to_numpy()
+    order = np.argsort(np.repeat(np.arange(len(sizes)), sizes) << 32 | values)
+    packed = (to_varints(part, sizes) for part in (to_gaps(values[order], sizes), counts.flatten().to_numpy()[order]))
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), *packed], ["size", "gaps", "counts"])
+
+
+def pack(contexts: pa.Table, n_shards: int) -> pa.Table:
     """Lay a block out by numbering the words and cells of its contexts, and give it a state of equal probabilities."""
-    column = {name: contexts[name].combine_chunks() for name in contexts.column_names}
-    sources = pc.split_pattern(column["source_words"], " ")
-    source, target = sources.flatten().dictionary_encode(), column["target_word"].dictionary_encode()
-    sizes, target_ids = sources.value_lengths().to_numpy(), target.indices.to_numpy().astype(np.int64)
-    n_sources = len(source.dictionary)
-    numbered = pa.array(np.repeat(target_ids, sizes) * n_sources + source.indices.to_numpy()).dictionary_encode()
-    cell_target, cell_source = np.divmod(numbered.dictionary.to_numpy(), n_sources)
-    block = {
-        "block": column["block"][0].as_py(),
-        "source_words": source.dictionary,
-        "target_words": target.dictionary,
+    target = contexts["target_word"].combine_chunks().dictionary_encode()
+    order = pc.sort_indices(target.indices)
+    column = {name: contexts[name].combine_chunks().take(order) for name in contexts.column_names}
+    sizes, targets = column["size"].to_numpy(), target.indices.take(order).to_numpy().astype(np.int64)
+    target_contexts = np.bincount(targets)
+    bounds = np.append(0, np.cumsum(target_contexts))
+
+    link_cell, link_count, cells = np.empty(sizes.sum(), np.uint32), np.empty(sizes.sum(), np.uint32), []
+    for words, links in _stretches(np.add.reduceat(sizes, bounds[:-1])):
+        own = slice(bounds[words.start], bounds[words.stop])
+        ids = from_gaps(from_varints(joined(column["gaps"][own])), sizes[own])
+        distinct, places = _ranked(np.repeat(targets[own] << 32, sizes[own]) | ids)
+        link_cell[links] = to_gaps(places, sizes[own], np.searchsorted(distinct, targets[own] << 32))
+        link_count[links] = from_varints(joined(column["counts"][own]))
+        cells.append(distinct)
+    cells = np.concatenate(cells)
+    target_cells, (source_ids, cell_source) = np.bincount(cells >> 32), _ranked(cells & 0xFFFFFFFF)
+
+    numbers = {
+        "source_gaps": np.diff(source_ids, prepend=0),
+        "cell_source": to_gaps(cell_source, target_cells),
+        "target_cells": target_cells,
+        "shared_id": column["shared_id"].to_numpy()[bounds[:-1]],
+        "target_contexts": target_contexts,
         "context_size": sizes,
         "context_count": np.asarray(column["count"]),
         "context_trains": np.asarray(column["trains"]),
-        "link_cell": np.asarray(numbered.indices),
-        "link_count": np.asarray(column["source_counts"].flatten()),
-        "cell_source": cell_source,
-        "cell_target": cell_target,
-        "shared_cells": np.flatnonzero(np.isin(cell_target, target_ids[np.asarray(column["is_shared"])])),
     }
-    block["sum_ids"] = _sum_ids(block)
-    word_lists = {name: _one_list(block[name]) for name in _WORD_LISTS}
-    packed = {name: [block[name].astype(dtype).tobytes()] for name, dtype in _PACKED_LAYOUT.items()}
-    return pa.table(_state(block, np.ones(len(cell_source))) | word_lists | packed)
+    layout = {
+        "block": column["block"][:1],
+        "n_shards": pa.array([n_shards], pa.int32()),
+        "target_words": _one_list(target.dictionary),
+        **{name: to_varints(values) for name, values in numbers.items()},
+        "link_cell": pa.array([to_planes(link_cell)]),
+        "link_count": pa.array([to_planes(link_count, np.min_scalar_type(link_count.max()).itemsize)]),
+    }
+    [block] = _blocks([pa.record_batch(layout)])
+    return pa.table(_state(block, np.ones(len(cells))) | layout)
 
 
 def restart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,11 +133,41 @@ def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(_state(block, _next_probabilities(block)))
 
 
+def add_up(packets: pa.Table) -> pa.Table:
+    """Answer one shard's ``partial_sums`` with their totals, and tell each block for which of them it is the first."""
+    packets = packets.sort_by("block")
+    sizes = pc.binary_length(packets["partials"]).to_numpy() // 8
+    gaps, partials = (joined(packets[name].combine_chunks()) for name in ("key_gaps", "partials"))
+    places = pa.array(from_gaps(from_varints(gaps), sizes)).dictionary_encode().indices.to_numpy()
+    # Keys are numbered in the order in which they first occur.
+    is_first = np.diff(np.maximum.accumulate(places), prepend=-1) > 0
+    totals = np.bincount(places, np.frombuffer(partials))[places]
+    answers = {"totals": _packets(totals, sizes), "is_first": _packets(is_first, sizes)}
+    return pa.table({"block": packets["block"], "shard": packets["shard"], **answers})
+
+
+def ask_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's source ids, by shard."""
+    for block in _blocks(batches):
+        order, shards, sizes = _by_shard(block, block["source_ids"])
+        gaps = to_varints(to_gaps(block["source_ids"][order], sizes), sizes)
+        yield pa.record_batch({"block": np.full_like(shards, block["block"]), "shard": shards, "gaps": gaps})
+
+
+def spell(questions: pa.Table, vocabulary: pa.Table) -> pa.Table:
+    """Answer one shard's questions with the words, joined by spaces."""
+    vocabulary = vocabulary.sort_by("source_id")
+    ids, words = vocabulary["source_id"].to_numpy(), vocabulary["source_word"].combine_chunks()
+    asked = (np.searchsorted(ids, np.cumsum(from_varints(gaps))) for gaps in questions["gaps"].to_pylist())
+    answers = pa.chunked_array([pc.binary_join(_one_list(words.take(places)), " ") for places in asked], pa.string())
+    return pa.table({"block": questions["block"], "shard": questions["shard"], "words": answers})
+
+
 def all_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per cell."""
     for block in _blocks(batches):
-        cells = np.arange(len(block["cell_source"]), dtype=np.int32)
-        yield pa.record_batch({"block": np.full_like(cells, block["block"]), "cell": cells, **_words(block, cells)})
+        for cells, words in _with_words(block, np.arange(len(block["cell_source"]), dtype=np.int32)):
+            yield pa.record_batch({"block": np.full_like(cells, block["block"]), "cell": cells, **words})
 
 
 def entries(batches: Iterator[pa.RecordBatch], min_probability: float) -> Iterator[pa.RecordBatch]:
@@ -114,36 +178,44 @@ def entries(batches: Iterator[pa.RecordBatch], min_probability: float) -> Iterat
     for block in _blocks(batches):
         probability = _next_probabilities(block)
         is_reported = probability >= min_probability
-        is_reported[block["shared_cells"]] &= _sums(block, "owner")[1] == block["block"]
-        cells = np.flatnonzero(is_reported)
-        yield pa.record_batch({**_words(block, cells), "probability": probability[cells]})
+        is_reported[block["shared_cells"]] &= _sums(block, "is_first", np.bool_)[1]
+        for cells, words in _with_words(block, np.flatnonzero(is_reported)):
+            yield pa.record_batch({**words, "probability": probability[cells]})
 
 
 def _next_probabilities(block: dict) -> np.ndarray:
     """Scale each source word's counts to add up to 1, given ``sums``: the ``partial_sums`` over all blocks."""
-    source_totals, shared_counts = _sums(block, "total")
-    counts = block["expected"].copy()
+    source_totals, shared_counts = _sums(block, "totals", np.float64)
+    counts = np.frombuffer(block["expected"]).copy()
     counts[block["shared_cells"]] = shared_counts
     return _ratio(counts, source_totals[block["cell_source"]])
 
 
-def _sums(block: dict, field: str) -> list[np.ndarray]:
+def _sums(block: dict, field: str, dtype: type) -> list[np.ndarray]:
     """One field of ``sums`` in the block's own order: for its source words, and for its shared cells."""
-    values = np.empty(len(block["sums"]))
-    values[block["sums"].field("place")] = block["sums"].field(field)
-    return np.split(values, [len(values) - len(block["shared_cells"])])
+    order, _, _ = _by_shard(block, _sum_keys(block))
+    values = np.empty(len(order), dtype)
+    values[order] = np.frombuffer(joined(block["sums"].field(field)), dtype)
+    return np.split(values, [len(block["source_ids"])])
 
 
 def _state(block: dict, probability: np.ndarray) -> dict:
     """Measure the loss under ``probability``, and divide each training context's count among its links."""
-    sizes, counts, trains = block["context_size"], block["context_count"], block["context_trains"]
-    starts = np.cumsum(sizes) - sizes
-    share = probability[block["link_cell"]] * block["link_count"]
-    mass = np.add.reduceat(share, starts)
-    share *= np.repeat(_ratio(counts * trains, mass), sizes)
-    expected = np.bincount(block["link_cell"], share)
-
-    loss = -counts * np.log(np.maximum(mass / np.add.reduceat(block["link_count"], starts), MIN_LIKELIHOOD))
+    sizes, counts, trains = block["context_size"], block["context_count"], block["context_trains"] > 0
+    gaps, repeats = (np.frombuffer(block[name], "u1").reshape(-1, sizes.sum()) for name in ("link_cell", "link_count"))
+    first_cells = np.repeat(starts_of(block["target_cells"]), block["target_contexts"])
+    expected, likelihood = np.zeros(len(probability)), np.empty(len(sizes))
+    for own, links in _stretches(sizes):
+        cells, starts = from_gaps(from_planes(gaps[:, links]), sizes[own], first_cells[own]), starts_of(sizes[own])
+        share = from_planes(repeats[:, links]).astype(float)
+        n_words = np.add.reduceat(share, starts)
+        share *= probability.take(cells)
+        mass = np.add.reduceat(share, starts)
+        share *= np.repeat(_ratio(counts[own] * trains[own], mass), sizes[own])
+        np.add.at(expected, cells, share)
+        likelihood[own] = mass / n_words
+
+    loss = -counts * np.log(np.maximum(likelihood, MIN_LIKELIHOOD))
     losses = [(side, counts[trains == side].sum(), loss[trains == side].sum()) for side in np.unique(trains)]
     return {
         "block": pa.array([block["block"]], pa.int32()),
@@ -154,36 +226,74 @@ def _state(block: dict, probability: np.ndarray) -> dict:
 
 
 def _partial_sums(block: dict, expected: np.ndarray) -> pa.StructArray:
-    """What other blocks add to: each source word's total, then each shared cell's count."""
+    """Packets of what other blocks add to: each source word's total, then each shared cell's count."""
     partials = np.concatenate([np.bincount(block["cell_source"], expected), expected[block["shared_cells"]]])
-    return pa.StructArray.from_arrays([*block["sum_ids"].reshape(-1, 2).T, partials], ["id_high", "id_low", "partial"])
+    keys = _sum_keys(block)
+    order, shards, sizes = _by_shard(block, keys)
+    packets = [shards, to_varints(to_gaps(keys[order], sizes), sizes), _packets(partials[order], sizes)]
+    return pa.StructArray.from_arrays(packets, ["shard", "key_gaps", "partials"])
 
 
-def _sum_ids(block: dict) -> np.ndarray:
-    """Two numbers for each of the partial sums, which are the same in every block that has a share in it."""
-    cells = pc.binary_join_element_wise(*_words(block, block["shared_cells"]).values(), " ")
-    names = pa.concat_arrays([block["source_words"], cells]).cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, names)), np.int64)
+def _sum_keys(block: dict) -> np.ndarray:
+    """A number for each of the partial sums, which is the same in every block that has a share in it."""
+    ids, is_shared = block["source_ids"], block["shared_id"] > 0
+    targets = np.repeat(block["shared_id"][is_shared], block["target_cells"][is_shared])
+    return np.concatenate([ids, targets << 32 | ids[block["cell_source"][block["shared_cells"]]]])
 
 
-def _words(block: dict, cells: np.ndarray) -> dict[str, pa.Array]:
-    return {
-        "source_word": block["source_words"].take(block["cell_source"][cells]),
-        "target_word": block["target_words"].take(block["cell_target"][cells]),
-    }
+def _by_shard(block: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For keys that end in a source id: their order by shard and key, those shards, and how many keys each has."""
+    order = np.argsort(keys, kind="stable")
+    shards = ((keys[order] & 0xFFFFFFFF) % block["n_shards"]).astype(np.min_scalar_type(block["n_shards"]))
+    sizes = np.bincount(shards)
+    return order[np.argsort(shards, kind="stable")], np.flatnonzero(sizes).astype(np.int32), sizes[sizes > 0]
+
+
+def _with_words(block: dict, cells: np.ndarray) -> Iterator[tuple[np.ndarray, dict[str, pa.Array]]]:
+    """Some cells at a time with their two words, given the ``spellings`` that the block asked for."""
+    spellings = pc.split_pattern(block["spellings"].field("words"), " ").flatten()
+    sources = spellings.take(np.argsort(_by_shard(block, block["source_ids"])[0]))
+    target_ends = np.cumsum(block["target_cells"])
+    for start in range(0, len(cells), _STRETCH):
+        some = cells[start : start + _STRETCH]
+        targets = block["target_words"].take(np.searchsorted(target_ends, some, "right"))
+        yield some, {"source_word": sources.take(block["cell_source"][some]), "target_word": targets}
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Each row as a dictionary, with lists as Arrow arrays and packed columns as NumPy arrays."""
+    """Each row as a dictionary, with lists as Arrow arrays and all numbers but those of links as NumPy arrays."""
 
     def unpack(name: str, value: pa.Scalar):
-        if name in _PACKED:
-            return np.frombuffer(value.as_buffer(), _PACKED[name])
+        if isinstance(value, pa.BinaryScalar):
+            return from_varints(value.as_buffer()) if name in _CELL_VARINTS + _CONTEXT_VARINTS else value.as_buffer()
         return value.values if isinstance(value, pa.ListScalar) else value.as_py()
 
     for batch in batches:
         for row in range(len(batch)):
-            yield {name: unpack(name, batch[name][row]) for name in batch.column_names}
+            block = {name: unpack(name, batch[name][row]) for name in batch.column_names}
+            block["source_ids"] = np.cumsum(block["source_gaps"])
+            block["cell_source"] = from_gaps(block["cell_source"], block["target_cells"])
+            block["shared_cells"] = np.flatnonzero(np.repeat(block["shared_id"] > 0, block["target_cells"]))
+            yield block
+
+
+def _stretches(sizes: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Some whole runs of the given sizes at a time, and the places of their members."""
+    offsets = np.append(0, np.cumsum(sizes))
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // _STRETCH, prepend=-1))
+    for start, stop in pairwise([*firsts, len(sizes)]):
+        yield slice(start, stop), slice(offsets[start], offsets[stop])
+
+
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in rising order, and the place of each value among them."""
+    numbered = pa.array(values).dictionary_encode()
+    distinct, ranks = np.unique(numbered.dictionary.to_numpy(), return_inverse=True)
+    return distinct, ranks.take(numbered.indices.to_numpy())
+
+
+def _packets(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.array([part.tobytes() for part in np.split(values, starts_of(sizes)[1:])], pa.binary())
 
 
 def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:

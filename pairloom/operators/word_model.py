@@ -4,6 +4,7 @@ The table of probabilities grows with the corpus, so no machine may have to hold
 only that word's probabilities, so the corpus is shuffled once into blocks by target word and each block keeps its own
 part of the table. Blocks have a bounded size: a word too frequent for one is dealt out over several. After that, all
 that blocks need from each other in an epoch are the totals per source word and the counts of those frequent words.
+Blocks and checkpoints are bucketed alike, so each is written once and neither is ever shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ import sys
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairloom.functions.ngrams import metric_tokens
@@ -24,6 +24,7 @@ from pairloom.operators.corpus import SIDES, drop_missing
 from pairloom.operators.layout import heap_bytes_per_core, spread
 from pairloom.operators.skew import join_word_list
 from pairloom.operators.word_blocks import BLOCK_SCHEMA, CELL_SCHEMA, ENTRY_SCHEMA, STATE_SCHEMA
+from pairloom.sources.buckets import Buckets
 from pairloom.sources.folders import is_complete, scratch_folder, store
 from pairloom.sources.results import NumberedParts
 from pairloom.sources.splits import TRAIN, VALIDATION
@@ -33,16 +34,20 @@ log = logging.getLogger(__name__)
 ANY_PROBABILITY = sys.float_info.min
 
 # A block is a single row of some megabytes, and Parquet readers take in all the rows of a small file at once.
-_BLOCK_FILES = {"maxRecordsPerFile": 2, "parquet.enable.dictionary": False, "parquet.column.statistics.enabled": False}
-_BLOCKS_PER_TASK = 16
-_MAX_LINKS_PER_BLOCK = 2_000_000
-# A link takes about 30 bytes, and joins, Arrow and Parquet each hold copies of the row that it is in.
-_HEAP_BYTES_PER_LINK = 512
+_BLOCK_FILES = {
+    "maxRecordsPerFile": 1,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "parquet.column.statistics.enabled": False,
+}
+_BLOCKS_PER_TASK = 4
+_MAX_LINKS_PER_BLOCK = 4_000_000
+# A link takes up to about 15 bytes, and joins, Arrow and Parquet each hold copies of the row that it is in.
+_HEAP_BYTES_PER_LINK = 256
 # No target word puts more than this fraction of the intended size into one block, which keeps blocks even.
 _WORD_SHARE_OF_BLOCK = 1 / 8
 
-_CELL_COLUMNS = ("source_words", "target_words", "cell_source", "cell_target", "shared_cells")
-
 
 @dataclass(frozen=True)
 class WordModelTraining:
@@ -59,21 +64,12 @@ class WordModelTraining:
     links_per_block: int | None = None
 
     def train(self, epochs: int) -> None:
-        """Run whichever of the first ``epochs`` epochs have no checkpoint yet.
-
-        The layouts, by far the largest part, stay cached in their partitions while the states travel to them.
-        """
-        due = range(self._epochs.last() + 1, epochs + 1)
-        if not due:
-            return
-        layouts = self._by_block(self._blocks.select("block", *word_blocks.LAYOUT)).persist(StorageLevel.DISK_ONLY)
-        try:
-            for epoch in due:
-                state = self._with_counts(layouts, epoch).mapInArrow(word_blocks.advance, STATE_SCHEMA)
-                self._epochs.write(epoch, state.withColumn("epoch", F.lit(epoch)), **_BLOCK_FILES)
-                log.info("Saved epoch %d under %s.", epoch, self.folder)
-        finally:
-            layouts.unpersist()
+        """Run whichever of the first ``epochs`` epochs have no checkpoint yet."""
+        for epoch in range(self._epochs.last() + 1, epochs + 1):
+            inputs = self._with_counts(self._blocks.select(*word_blocks.LAYOUT), epoch)
+            state = inputs.mapInArrow(word_blocks.advance, STATE_SCHEMA).withColumn("epoch", F.lit(epoch))
+            self._buckets.write(state, self._epochs.path(epoch), **_BLOCK_FILES)
+            log.info("Saved epoch %d under %s.", epoch, self.folder)
 
     def losses(self, epochs: int) -> DataFrame:
         """Per epoch and split, the number of target words and their mean negative log-likelihood."""
@@ -87,46 +83,86 @@ class WordModelTraining:
     def table(self, epochs: int, min_probability: float = ANY_PROBABILITY) -> DataFrame:
         """``source_word``, ``target_word`` and ``probability`` after so many epochs; by default all that are not 0."""
         self.train(epochs - 1)
-        inputs = self._with_counts(self._by_block(self._blocks.select("block", *_CELL_COLUMNS)), epochs)
+        inputs = self._with_counts(self._spelled_cells(), epochs)
         return inputs.mapInArrow(partial(word_blocks.entries, min_probability=min_probability), ENTRY_SCHEMA)
 
     def _with_counts(self, layouts: DataFrame, epoch: int) -> DataFrame:
         """Give each block the counts and sums that an epoch starts from."""
         if epoch < 1:
             raise ValueError("Training takes at least one epoch.")
-        previous = self._epochs.read([epoch - 1]) if epoch > 1 else self._first_state()
-        counts = self._by_block(previous.select("block", "expected"))
-        sums = self._by_block(_totals(previous)).groupBy("block").agg(F.collect_list("entry").alias("sums"))
-        for part in (counts, sums):
-            layouts = layouts.join(part.hint("shuffle_hash"), "block", "left")
-        return layouts
-
-    def _by_block(self, table: DataFrame) -> DataFrame:
-        return _partition_by_block(table, self._n_blocks)
-
-    @cached_property
-    def _n_blocks(self) -> int:
-        return self._blocks.count()
+        previous = self._buckets.read(self._epochs.path(epoch - 1) if epoch > 1 else self._first_state(), STATE_SCHEMA)
+        partials = self._by_shard(previous.select("block", F.inline("partial_sums")))
+        totals = partials.applyInArrow(word_blocks.add_up, word_blocks.TOTALS_SCHEMA)
+        counted = layouts.join(previous.select("block", "expected").hint("shuffle_hash"), "block", "left")
+        return self._with_packets(counted, totals, "sums")
+
+    def _spelled_cells(self) -> DataFrame:
+        """Each block's cells, with its ``target_words`` and the ``spellings`` of its source words."""
+        cells = self._blocks.select(*word_blocks.CELLS, "target_words")
+        questions = cells.drop("target_words").mapInArrow(word_blocks.ask_spellings, word_blocks.QUESTION_SCHEMA)
+        vocabulary = self.pairs.sparkSession.read.parquet(f"{self.folder}/vocabulary")
+        words = self._by_shard(vocabulary.withColumn("shard", F.col("source_id") % self._buckets.count))
+        answers = self._by_shard(questions).cogroup(words).applyInArrow(word_blocks.spell, word_blocks.SPELLING_SCHEMA)
+        return self._with_packets(cells, answers, "spellings")
+
+    def _by_shard(self, table: DataFrame) -> GroupedData:
+        return table.repartition(self._buckets.count, "shard").groupBy("shard")
+
+    def _with_packets(self, blocks: DataFrame, packets: DataFrame, name: str) -> DataFrame:
+        """Give each block a list of the packets that are meant for it, in the order of their shards."""
+        listed = F.sort_array(F.collect_list(F.struct(*packets.drop("block").columns))).alias(name)
+        delivered = packets.repartition(self._buckets.count, "block").groupBy("block").agg(listed)
+        return blocks.join(delivered.hint("shuffle_hash"), "block", "left")
 
     @property
     def _epochs(self) -> NumberedParts:
         return NumberedParts(self.pairs.sparkSession, f"{self.folder}/epochs", f"{STATE_SCHEMA}, epoch int")
 
     @cached_property
-    def _blocks(self) -> DataFrame:
+    def _buckets(self) -> Buckets:
+        """How the blocks are bucketed, once they are made. There are as many buckets as shards."""
         spark, path = self.pairs.sparkSession, f"{self.folder}/blocks"
         if not is_complete(spark, path):
-            with scratch_folder(spark, "word-counts") as scratch:
-                contexts = _deal_into_blocks(self.pairs, self.links_per_block or _links_that_fit(spark), scratch)
-                store(contexts.groupBy("block").applyInArrow(word_blocks.pack, BLOCK_SCHEMA), path, **_BLOCK_FILES)
-        return spark.read.schema(BLOCK_SCHEMA).parquet(path)
+            self._make_blocks(path)
+        stored = spark.read.schema("n_shards int").parquet(path).first()
+        if stored and stored.n_shards is None:
+            raise ValueError(f"{self.folder} holds checkpoints in an earlier layout. Train in a new folder.")
+        return Buckets(spark, "block", stored.n_shards if stored else 1)
 
-    def _first_state(self) -> DataFrame:
-        blocks = self._blocks
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        return self._buckets.read(f"{self.folder}/blocks", BLOCK_SCHEMA)
+
+    def _make_blocks(self, path: str) -> None:
+        spark, size = self.pairs.sparkSession, Observation()
+        links_per_block, cores = self.links_per_block or _links_that_fit(spark), spark.sparkContext.defaultParallelism
+        word_limit = links_per_block * _WORD_SHARE_OF_BLOCK
+        links = F.expr("coalesce(sum(bigint(n_sources) * size(target_counts)), 1) AS n_links")
+        with scratch_folder(spark, "word-counts") as scratch:
+            distinct = store(_distinct_pairs(self.pairs).observe(size, links), f"{scratch}/pairs", compression="zstd")
+            # A small corpus gets smaller blocks, so that every core has one.
+            n_links = size.get["n_links"]
+            n_blocks = math.ceil(max(n_links / links_per_block, min(cores, n_links / word_limit)))
+            n_tasks = max(min(2 * cores, n_blocks), n_blocks // _BLOCKS_PER_TASK)
+
+            vocabulary = store(_source_vocabulary(distinct, n_tasks), f"{self.folder}/vocabulary")
+            frequent = store(_frequent_targets(distinct, word_limit, n_tasks), f"{scratch}/frequent_words")
+            contexts = _deal_into_blocks(_with_packed_sources(distinct, vocabulary, n_tasks), frequent, n_blocks)
+            blocks = contexts.groupBy("block").applyInArrow(lambda rows: word_blocks.pack(rows, n_tasks), BLOCK_SCHEMA)
+            Buckets(spark, "block", n_tasks).write(blocks, path, **_BLOCK_FILES)
+
+    def _first_state(self) -> str:
+        """The folder of the state that the first epoch starts from."""
         if self.start is None:
-            return blocks
-        inputs = blocks.select("block", *word_blocks.LAYOUT).join(_known_entries(blocks, self.start), "block", "left")
-        return store(inputs.mapInArrow(word_blocks.restart, STATE_SCHEMA), f"{self.folder}/start", **_BLOCK_FILES)
+            return f"{self.folder}/blocks"
+        cells = self._spelled_cells().mapInArrow(word_blocks.all_cells, CELL_SCHEMA)
+        known = cells.join(self.start, ["source_word", "target_word"])
+        listed = F.expr("collect_list(struct(cell, probability)) AS known")
+        by_block = known.repartition(self._buckets.count, "block").groupBy("block").agg(listed)
+        inputs = self._blocks.select(*word_blocks.LAYOUT).join(by_block.hint("shuffle_hash"), "block", "left")
+        state = inputs.mapInArrow(word_blocks.restart, STATE_SCHEMA)
+        self._buckets.write(state, f"{self.folder}/start", **_BLOCK_FILES)
+        return f"{self.folder}/start"
 
 
 def _links_that_fit(spark: SparkSession) -> int:
@@ -149,55 +185,55 @@ def _distinct_pairs(pairs: DataFrame) -> DataFrame:
         "count AS copies",
         "input.words AS source_words",
         "input.counts AS source_counts",
-        "arrays_zip(split(output.words, ' '), output.counts) AS targets",
+        "size(input.counts) AS n_sources",
+        "output.words AS target_words",
+        "output.counts AS target_counts",
         "monotonically_increasing_id() AS pair_no",
     )
 
 
-def _deal_into_blocks(pairs: DataFrame, links_per_block: int, scratch: str) -> DataFrame:
-    """One row per distinct pair and distinct target word, in the partition of the block that it belongs to."""
-    size = Observation()
-    n_links = F.expr("coalesce(sum(bigint(size(source_counts)) * size(targets)), 1) AS n_links")
-    distinct = store(_distinct_pairs(pairs).observe(size, n_links), f"{scratch}/pairs")
-    cores, word_limit = pairs.sparkSession.sparkContext.defaultParallelism, links_per_block * _WORD_SHARE_OF_BLOCK
-    # A small corpus gets smaller blocks, so that every core has one.
-    n_blocks = math.ceil(max(size.get["n_links"] / links_per_block, min(cores, size.get["n_links"] / word_limit)))
-
-    contexts = distinct.selectExpr("*", "inline(targets) AS (target_word, repeats)")
-    frequent = (
-        contexts.groupBy("target_word")
-        .agg(F.ceil(F.sum(F.size("source_counts")) / word_limit).alias("n_parts"))
-        .where("n_parts > 1")
-    )
-    dealt = join_word_list(contexts, store(frequent, f"{scratch}/frequent_words"), "target_word", "left").selectExpr(
-        f"int(pmod(hash(target_word) + pmod(xxhash64(pair_no), coalesce(n_parts, 1)), {n_blocks})) AS block",
-        "target_word",
-        "n_parts IS NOT NULL AS is_shared",
-        "trains",
-        "copies * repeats AS count",
-        "source_words",
-        "source_counts",
-    )
-    return _partition_by_block(dealt, n_blocks)
+def _each_word(pairs: DataFrame, side: str, *others: str) -> DataFrame:
+    """One row per ``source_word`` or ``target_word`` of a pair, with its ``repeats`` there and the other columns."""
+    words = f"inline(arrays_zip(split({side}_words, ' '), {side}_counts)) AS ({side}_word, repeats)"
+    return pairs.selectExpr(*others, words)
+
+
+def _word_ids(word: str, frequency: str, n_lanes: int) -> Column:
+    """Distinct numbers above 0, the smallest for the most frequent words. Each lane of words is ranked on its own."""
+    lane = F.pmod(F.hash(word), F.lit(n_lanes))
+    return (F.row_number().over(Window.partitionBy(lane).orderBy(F.desc(frequency), word)) - 1) * n_lanes + lane + 1
+
+
+def _source_vocabulary(pairs: DataFrame, n_tasks: int) -> DataFrame:
+    counted = _each_word(pairs, "source").groupBy("source_word").count()
+    return counted.select("source_word", _word_ids("source_word", "count", n_tasks).alias("source_id"))
 
 
-def _partition_by_block(table: DataFrame, n_blocks: int) -> DataFrame:
-    """Deal blocks out in turn, which is even where hashing so few keys would not be."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartitionById(max(min(cores, n_blocks), n_blocks // _BLOCKS_PER_TASK, 1), "block")
+def _frequent_targets(pairs: DataFrame, word_limit: float, n_tasks: int) -> DataFrame:
+    """The target words that have too many links for one block, with their ``n_parts`` and a ``shared_id``."""
+    n_parts = F.ceil(F.sum("n_sources") / word_limit).alias("n_parts")
+    frequent = _each_word(pairs, "target", "n_sources").groupBy("target_word").agg(n_parts).where("n_parts > 1")
+    return frequent.withColumn("shared_id", _word_ids("target_word", "n_parts", n_tasks))
 
 
-def _totals(state: DataFrame) -> DataFrame:
-    """Each of a block's ``partial_sums`` added up over all blocks, with its place and the first such block."""
-    key = ["id_high", "id_low"]
-    listed = state.selectExpr("block", "posexplode(partial_sums) AS (place, entry)")
-    partials = listed.select("block", "place", "entry.*")
-    totals = partials.groupBy(*key).agg(F.sum("partial").alias("total"), F.min("block").alias("owner"))
-    return partials.join(totals, key, "left").selectExpr("block", "struct(place, total, owner) AS entry")
+def _with_packed_sources(pairs: DataFrame, vocabulary: DataFrame, n_tasks: int) -> DataFrame:
+    pack = F.arrow_udf(word_blocks.pack_sources, word_blocks.SOURCES_SCHEMA)
+    numbered = join_word_list(_each_word(pairs, "source", "pair_no"), vocabulary, "source_word", "left")
+    lists = F.collect_list("source_id").alias("ids"), F.collect_list("repeats").alias("counts")
+    regrouped = numbered.repartition(n_tasks, "pair_no").groupBy("pair_no").agg(*lists)
+    sources = regrouped.select("pair_no", pack("ids", "counts").alias("sources"))
+    return pairs.repartition(n_tasks, "pair_no").join(sources.hint("merge"), "pair_no")
 
 
-def _known_entries(blocks: DataFrame, start: DataFrame) -> DataFrame:
-    """For each block, those of its cells for which the earlier model has a probability."""
-    cells = blocks.select("block", *_CELL_COLUMNS).mapInArrow(word_blocks.all_cells, CELL_SCHEMA)
-    found = cells.join(start, ["source_word", "target_word"])
-    return found.groupBy("block").agg(F.expr("collect_list(struct(cell, probability)) AS known"))
+def _deal_into_blocks(pairs: DataFrame, frequent: DataFrame, n_blocks: int) -> DataFrame:
+    """One row per distinct pair and distinct target word, in the partition of the block that it belongs to."""
+    contexts = _each_word(pairs, "target", "pair_no", "trains", "copies", "sources")
+    dealt = join_word_list(contexts, frequent, "target_word", "left").selectExpr(
+        f"int(pmod(hash(target_word) + pmod(xxhash64(pair_no), coalesce(n_parts, 1)), {n_blocks})) AS block",
+        "target_word",
+        "coalesce(shared_id, 0) AS shared_id",
+        "trains",
+        "copies * repeats AS count",
+        "sources.*",
+    )
+    return dealt.repartitionById(n_blocks, "block")

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -136,3 +137,16 @@ def _kind(arrow_type):
     if pa.types.is_struct(arrow_type):
         return {field.name: _kind(field.type) for field in arrow_type}
     return str(arrow_type)
+
+
+@contextmanager
+def shuffled(spark):
+    """Gives a dictionary that holds, once the block has ended, the ``bytes`` and ``rows`` that it shuffled."""
+    context, totals = spark.sparkContext._jsc.sc(), {}
+    first = context.dagScheduler().nextJobId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = [context.statusStore().lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+    totals["bytes"] = sum(stage.shuffleWriteBytes() for stage in stages)
+    totals["rows"] = sum(stage.shuffleWriteRecords() for stage in stages)
