@@ -46,3 +46,13 @@ def test_links_are_shuffled_once_in_a_small_form(spark, long_pairs, out_dir):
     with shuffled(spark) as moved:
         assert WordModelTraining(long_pairs, out_dir).table(epochs=2).count() == 200**2
     assert 0 < moved["bytes"] < 3 * N_LINKS
+
+
+def test_checkpoints_are_small_and_a_resumed_run_does_not_shuffle_them(spark, long_pairs, out_dir):
+    WordModelTraining(long_pairs, out_dir).train(epochs=1)
+    with shuffled(spark) as moved:
+        losses = sorted(WordModelTraining(long_pairs, out_dir).losses(epochs=2).collect())
+
+    assert [row[:3] for row in losses] == [(epoch, "train", N_PAIRS * N_WORDS) for epoch in (1, 2)]
+    assert 0 < moved["bytes"] < N_LINKS / 10
+    assert sum(file.stat().st_size for file in Path(out_dir).rglob("*.parquet")) < 2.5 * N_LINKS
