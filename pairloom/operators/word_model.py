@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from pairloom.functions.ngrams import metric_tokens
 from pairloom.operators import word_blocks
 from pairloom.operators.corpus import SIDES, drop_missing
-from pairloom.operators.layout import heap_bytes_per_core, spread
+from pairloom.operators.layout import heap_bytes_per_core, is_small, spread
 from pairloom.operators.skew import join_word_list
 from pairloom.operators.word_blocks import BLOCK_SCHEMA, CELL_SCHEMA, ENTRY_SCHEMA, STATE_SCHEMA
 from pairloom.sources.buckets import Buckets
-from pairloom.sources.folders import is_complete, scratch_folder, store
+from pairloom.sources.folders import is_complete, new_folder, scratch_folder, store
 from pairloom.sources.results import NumberedParts
 from pairloom.sources.splits import TRAIN, VALIDATION
 
@@ -155,15 +155,34 @@ class WordModelTraining:
         """The folder of the state that the first epoch starts from."""
         if self.start is None:
             return f"{self.folder}/blocks"
-        cells = self._spelled_cells().mapInArrow(word_blocks.all_cells, CELL_SCHEMA)
-        known = cells.join(self.start, ["source_word", "target_word"])
         listed = F.expr("collect_list(struct(cell, probability)) AS known")
-        by_block = known.repartition(self._buckets.count, "block").groupBy("block").agg(listed)
-        inputs = self._blocks.select(*word_blocks.LAYOUT).join(by_block.hint("shuffle_hash"), "block", "left")
-        state = inputs.mapInArrow(word_blocks.restart, STATE_SCHEMA)
-        self._buckets.write(state, f"{self.folder}/start", **_BLOCK_FILES)
+        with scratch_folder(self.pairs.sparkSession, "known-words") as scratch:
+            known = self._known_entries(scratch).repartition(self._buckets.count, "block").groupBy("block").agg(listed)
+            inputs = self._blocks.select(*word_blocks.LAYOUT).join(known.hint("shuffle_hash"), "block", "left")
+            state = inputs.mapInArrow(word_blocks.restart, STATE_SCHEMA)
+            self._buckets.write(state, f"{self.folder}/start", **_BLOCK_FILES)
         return f"{self.folder}/start"
 
+    def _known_entries(self, scratch: str) -> DataFrame:
+        """The cells for which the earlier model has a probability.
+
+        Most word pairs of either side have a word that the other side lacks, and those are not shuffled.
+        """
+        targets = self._blocks.select(F.explode("target_words").alias("target_word"))
+        sources = self.pairs.sparkSession.read.parquet(f"{self.folder}/vocabulary")
+        start = _narrowed(_narrowed(self.start, sources, "source_word", scratch), targets, "target_word", scratch)
+        start = store(start, f"{scratch}/entries", compression="zstd")
+        cells = self._spelled_cells().mapInArrow(word_blocks.all_cells, CELL_SCHEMA)
+        cells = _narrowed(_narrowed(cells, start, "source_word", scratch), start, "target_word", scratch)
+        return cells.join(start.hint("merge"), ["source_word", "target_word"])
+
+
+def _narrowed(rows: DataFrame, others: DataFrame, word: str, scratch: str) -> DataFrame:
+    """Before a join, drop rows whose ``word`` surely is not among ``others``, if a broadcast of hashes can tell."""
+    path = new_folder(rows.sparkSession, "hashes", scratch)
+    hashes = store(others.select(F.hash(word).alias("hash")).distinct(), path)
+    return rows.join(F.broadcast(hashes), F.hash(word) == hashes["hash"], "left_semi") if is_small(hashes) else rows
+
 
 def _links_that_fit(spark: SparkSession) -> int:
     return min(_MAX_LINKS_PER_BLOCK, heap_bytes_per_core(spark) // _HEAP_BYTES_PER_LINK)

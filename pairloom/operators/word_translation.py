@@ -21,7 +21,8 @@ def safe_entries(lexicon: DataFrame) -> DataFrame:
 
 def overlay(base: DataFrame, tuned: DataFrame) -> DataFrame:
     """The tuned lexicon, plus what the base lexicon knows about words that tuning never met."""
-    return tuned.unionByName(base.join(tuned, "source_word", "left_anti"))
+    met = store(tuned.select("source_word").distinct(), new_folder(tuned.sparkSession, "tuned-words"))
+    return tuned.unionByName(join_word_list(base, met, "source_word", "left_anti"))
 
 
 def translate_words(

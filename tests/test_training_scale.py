@@ -8,11 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairloom.operators import packed_numbers
+from pairloom.operators import packed_numbers, word_translation
+from pairloom.operators.word_blocks import UNSEEN_PROBABILITY
 from pairloom.operators.word_model import WordModelTraining
+from pairloom.sources.folders import store
 from tests import brute_force
 from tests.support import assert_same_rows, shuffled
-from tests.test_training import training_pairs
+from tests.test_training import LEXICON, training_pairs
 
 N_PAIRS, N_WORDS = 300, 60
 N_LINKS = N_PAIRS * N_WORDS**2
@@ -56,3 +58,33 @@ def test_checkpoints_are_small_and_a_resumed_run_does_not_shuffle_them(spark, lo
     assert [row[:3] for row in losses] == [(epoch, "train", N_PAIRS * N_WORDS) for epoch in (1, 2)]
     assert 0 < moved["bytes"] < N_LINKS / 10
     assert sum(file.stat().st_size for file in Path(out_dir).rglob("*.parquet")) < 2.5 * N_LINKS
+
+
+def unlikely_entries(spark, source_word):
+    """A hundred thousand entries with made-up target words, whose source words follow from ``id``."""
+    target_word = "translate(string(id), '0123456789', 'abcdefghij') AS target_word"
+    return spark.range(100_000).selectExpr(f"{source_word} AS source_word", target_word, "1e-6 AS probability")
+
+
+@pytest.fixture
+def no_automatic_broadcasts(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_tuning_does_not_shuffle_the_whole_earlier_model(spark, out_dir, no_automatic_broadcasts):
+    texts, known = [("the lung", "그 폐"), ("a lung", "폐")], {("lung", "그"): 0.7}
+    entries = spark.createDataFrame([(*cell, p) for cell, p in known.items()], LEXICON)
+    base = store(unlikely_entries(spark, "if(id % 2 = 0, 'the', 'gear')").union(entries), f"{out_dir}/base")
+
+    with shuffled(spark) as moved:
+        tuned = store(WordModelTraining(training_pairs(spark, texts), out_dir, base).table(1), f"{out_dir}/tuned")
+        merged = store(word_translation.overlay(base, tuned), f"{out_dir}/merged")
+
+    expected = brute_force.word_model(texts, 1, lambda *cell: known.get(cell, UNSEEN_PROBABILITY))
+    assert_same_rows(merged.where("source_word != 'gear'"), [(*cell, p) for cell, p in expected.items()])
+    assert merged.where("source_word = 'gear'").count() == 50_000
+    assert 0 < moved["rows"] < 1000
