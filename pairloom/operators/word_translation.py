@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairloom.functions.ngrams import metric_tokens
-from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, spread
+from pairloom.operators.layout import BROADCAST_LIMIT_BYTES, spread, with_columns_once
 from pairloom.operators.skew import join_word_list
-from pairloom.sources.folders import new_folder, store
+from pairloom.sources.folders import new_folder, scratch_folder, store
 
 _WORD_WITHOUT_DIGITS = r"^(?=.*\p{L})\P{N}+$"
+# Nearly every word has a translation at least this likely, and none can have more than a hundred of them.
+_LIKELY = 0.01
+_DIGITS = 9
 
 
 def safe_entries(lexicon: DataFrame) -> DataFrame:
@@ -33,9 +36,6 @@ def translate_words(
     No word is left out: one that the lexicon lacks is copied. Probabilities are compared rounded, so that ties fall the
     same way in every run.
     """
-    likeliest = F.max_by("target_word", F.struct(F.round("probability", 9), "target_word"))
-    best = safe_entries(lexicon).groupBy("source_word").agg(likeliest.alias("target_word"))
-    best = store(best, new_folder(rows.sparkSession, "likeliest-words"))
     tokens = spread(rows).select(key, "input", F.posexplode_outer(metric_tokens("input")).alias("place", "word"))
     words = tokens.select(
         key,
@@ -45,6 +45,7 @@ def translate_words(
         # The text rides along on its first word only.
         F.when(F.coalesce("place", F.lit(0)) == 0, F.col("input")).alias("input"),
     )
+    best = _likeliest_translations(words, lexicon, broadcast_limit)
     replaced = F.struct("place", F.coalesce("target_word", "word").alias("word"))
     in_order = F.sort_array(F.collect_list(replaced))["word"]
     regrouped = (
@@ -55,6 +56,30 @@ def translate_words(
     return regrouped.select(key, "input", F.when(F.isnotnull("input"), _sentence(F.col("words"))).alias("translated"))
 
 
+def _likeliest_translations(words: DataFrame, lexicon: DataFrame, broadcast_limit: int) -> DataFrame:
+    """The ``target_word`` of the likeliest safe entry for each ``source_word`` of ``words`` that has one.
+
+    The few likely entries settle most words. Only for the other words are all entries ranked.
+    """
+
+    def likeliest(entries: DataFrame, wanted: DataFrame) -> DataFrame:
+        found = join_word_list(entries, wanted, "source_word", "left_semi", broadcast_limit)
+        # This keeps the optimiser from matching the patterns before the join, on the whole lexicon.
+        found = with_columns_once(found, {name: F.col(name) for name in ("source_word", "target_word")})
+        rank = F.struct(F.round("probability", _DIGITS).alias("probability"), "target_word")
+        return safe_entries(found).groupBy("source_word").agg(F.max(rank).alias("best")).select("source_word", "best.*")
+
+    with scratch_folder(words.sparkSession, "wanted-words") as scratch:
+        distinct = words.select("source_word").distinct()
+        wanted = store(distinct.where(F.col("source_word").rlike(_WORD_WITHOUT_DIGITS)), f"{scratch}/all")
+        likely = likeliest(lexicon.where(F.col("probability") >= _LIKELY), wanted)
+        # An entry just below the bound may round to it, and so tie with one that is at the bound.
+        settled = store(likely.where(F.col("probability") > _LIKELY), f"{scratch}/settled")
+        others = store(wanted.join(settled, "source_word", "left_anti"), f"{scratch}/others")
+        best = settled.union(likeliest(lexicon, others)).drop("probability")
+        return store(best, new_folder(words.sparkSession, "likeliest-words"))
+
+
 def _sentence(words: Column) -> Column:
     """Join words, closing up punctuation."""
     return F.regexp_replace(F.array_join(words, " "), r" (?=[.,;:?!%)](?: |\z))|(?<=\() ", "")

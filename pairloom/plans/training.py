@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 GENERAL_DOMAINS = ("ICT", "전기", "전자", "기계")
 # The likeliest translation of a word has settled by then; further epochs only sharpen its probability.
 TRANSLATOR_EPOCHS = 3
+# A model has very many short rows. Small row groups let many tasks share the reading of one file.
+_MODEL_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
 
 def learn_word_translations(
@@ -79,7 +81,7 @@ def adapt_model_to_domain(
     base = _learn(general, f"{out_dir}/{BASELINE}/model.parquet", epochs)
     medical = domain_pairs(spark, data_dir, splits=[TRAIN])
     retrained = _learn(medical, f"{out_dir}/{TUNED}/retrained_words.parquet", epochs, start=base)
-    tuned = store(word_translation.overlay(base, retrained), f"{out_dir}/{TUNED}/model.parquet")
+    tuned = _save_model(word_translation.overlay(base, retrained), f"{out_dir}/{TUNED}/model.parquet")
 
     test = radiology_pairs(spark, data_dir)
     models = {BASELINE: base, TUNED: tuned}
@@ -104,7 +106,11 @@ def _learn(
 ) -> DataFrame:
     """Train a lexicon and save it at ``path``, by default whole. Its checkpoints, which are larger, are not kept."""
     with scratch_folder(pairs.sparkSession, "checkpoints") as checkpoints:
-        return store(WordModelTraining(pairs, checkpoints, start).table(epochs, min_probability), path)
+        return _save_model(WordModelTraining(pairs, checkpoints, start).table(epochs, min_probability), path)
+
+
+def _save_model(lexicon: DataFrame, path: str) -> DataFrame:
+    return store(lexicon, path, **_MODEL_FILES)
 
 
 def _with_references(translations: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -88,3 +88,15 @@ def test_tuning_does_not_shuffle_the_whole_earlier_model(spark, out_dir, no_auto
     assert_same_rows(merged.where("source_word != 'gear'"), [(*cell, p) for cell, p in expected.items()])
     assert merged.where("source_word = 'gear'").count() == 50_000
     assert 0 < moved["rows"] < 1000
+
+
+def test_translating_ranks_only_the_entries_that_can_matter(spark, out_dir):
+    words = [("lung", "폐", 0.6), ("rib", ".", 0.9), ("rib", "늑골", 0.002), ("rib", "뼈", 0.001)]
+    words += [("vein", "가", 0.01), ("vein", "나", 0.01 - 1e-12)]
+    unused = unlikely_entries(spark, "translate(string(id), '0123456789', 'qwertyuiop')")
+    lexicon = store(unused.union(spark.createDataFrame(words, LEXICON)), out_dir)
+    rows = spark.createDataFrame([(1, "lung rib vein")], "pair_id long, input string")
+
+    with shuffled(spark) as moved:
+        assert_same_rows(word_translation.translate_words(rows, lexicon), [(1, "lung rib vein", "폐 늑골 나")])
+    assert 0 < moved["rows"] < 1000
