@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from pairloom.llm.batches import Batches, Columns, map_batches
+
+_CELL_BITS = 21
+_N_SEGMENTS = 256
+_SEGMENTS = "segment int, cells binary"
 
 
 class SortedHashes:
@@ -32,16 +41,50 @@ class SortedHashes:
 
 
 class BloomFilter:
-    """The ``key`` column of a table, in 16 MB however long it is. A full filter lets more through but loses nothing."""
+    """The hashes in a table, in 16 MB however long it is. A full filter lets more through but loses nothing.
 
-    _CELL_BITS = 21
+    ``keys_of`` gives the hashes in a batch of rows. Tasks fill and merge the filter, and the driver only receives its
+    finished segments.
+    """
 
-    def __init__(self, keys: DataFrame):
-        bits = F.expr("bit_or(shiftleft(1L, int(key >> 1 & 63)) | shiftleft(1L, int(key >> 7 & 63)))")
-        filled = keys.groupBy(F.shiftrightunsigned("key", 64 - self._CELL_BITS).cast("int")).agg(bits).toArrow()
-        self._cells = np.zeros(1 << self._CELL_BITS, np.uint64)
-        self._cells[filled[0].to_numpy()] = filled[1].to_numpy().view(np.uint64)
+    def __init__(self, table: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]):
+        parts = map_batches(table, partial(_fill, keys_of=keys_of), _SEGMENTS)
+        self._cells = np.zeros(1 << _CELL_BITS, np.uint64)
+        for segment, cells in zip(*map_batches(parts.repartition("segment"), _merge, _SEGMENTS).toArrow().columns):
+            self._cells.reshape(_N_SEGMENTS, -1)[segment.as_py()] = np.frombuffer(cells.as_buffer(), np.uint64)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        cells = self._cells.take((keys >> 64 - self._CELL_BITS).view(np.int64))
-        return (cells >> (keys >> 1 & 63) & cells >> (keys >> 7 & 63) & 1).astype(bool)
+        places, bits = _marks(keys)
+        return self._cells.take(places) & bits == bits
+
+
+def _marks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each key, and the two bits that it sets there."""
+    single = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    return (keys >> 64 - _CELL_BITS).view(np.int64), (single[:, None] | single).take((keys >> 1 & 4095).view(np.int64))
+
+
+def _fill(batches: Batches, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> Iterator[Columns]:
+    cells = np.zeros(1 << _CELL_BITS, np.uint64)
+    for batch in batches:
+        places, bits = _marks(keys_of(batch))
+        # Of several keys in one cell only the last takes effect, so the others are set again.
+        while len(places):
+            cells[places] |= bits
+            lost = np.flatnonzero(cells.take(places) & bits != bits)
+            places, bits = places.take(lost), bits.take(lost)
+    yield _segments(cells)
+
+
+def _merge(batches: Batches) -> Iterator[Columns]:
+    merged: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for segment, cells in zip(batch["segment"].to_pylist(), batch["cells"]):
+            merged[segment] = merged.get(segment, 0) | np.frombuffer(cells.as_buffer(), np.uint64)
+    yield list(merged), [cells.tobytes() for cells in merged.values()]
+
+
+def _segments(cells: np.ndarray) -> Columns:
+    segments = cells.reshape(_N_SEGMENTS, -1)
+    used = np.flatnonzero(segments.max(axis=1))
+    return used, [segments[segment].tobytes() for segment in used]

@@ -109,11 +109,15 @@ class Encoder:
         self._definition, self._plain = read_vocabulary(path).decode(), plain
         self.version = f"{Path(path).stem}@{hashlib.sha256(self._definition.encode()).hexdigest()[:12]}"
         self._wordwise = _is_wordwise(json.loads(self._definition))
-        self.size = Tokenizer.from_str(self._definition).get_vocab_size()
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if not isinstance(value, Tokenizer | WordCache)}
 
+    @cached_property
+    def size(self) -> int:
+        """The number of ids. Asking for it builds a tokenizer, which takes tens of megabytes."""
+        return Tokenizer.from_str(self._definition).get_vocab_size()
+
     def token_id(self, token: str) -> int | None:
         return self._tokenizer.token_to_id(token)
 

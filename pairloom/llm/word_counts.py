@@ -102,7 +102,7 @@ def count_grams(texts: DataFrame, shared_families: DataFrame, waves: Waves, stor
 
     ``shared_families`` lists each ``family`` that has more than one ``text``.
     """
-    shared = broadcast_object(BloomFilter(shared_families.select(F.col("family").alias("key"))))
+    shared = broadcast_object(BloomFilter(shared_families.select("family"), lambda rows: rows[0].to_numpy().view("u8")))
     counter = _Counter(waves, shared, broadcast_object(_crowded_pairs(texts, waves)))
     n_shards, n_tasks = waves.n_shards, store.n_tasks
     for wave in range(waves.n_waves):

@@ -280,7 +280,9 @@ def _split_model(entries: DataFrame, waves: Waves, head_entries: int) -> WordMod
     head = Ragged.of_bytes(common.select("data").toArrow()["data"].combine_chunks(), WEIGHTS.dtype).values
     head, shards = head.take(np.argsort(head["key"])), keep(rare, "word-model")
     shared_head = broadcast_object((SortedHashes(head["key"]), np.append(head["weight"], np.float32(0))))
-    return WordModel(waves, shards, shared_head, broadcast_object(BloomFilter(_rows(entries, _ENTRIES, "key"))))
+    del head
+    known = BloomFilter(entries, lambda packets: _ENTRIES.unpacked(packets).values["key"])
+    return WordModel(waves, shards, shared_head, broadcast_object(known))
 
 
 def _score(batches: Batches, head: Broadcast, known: Broadcast, n_shards: int) -> Iterator[Columns]:

@@ -8,10 +8,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairloom.llm.hash_sets import SortedHashes
+from pairloom.llm.hash_sets import BloomFilter, SortedHashes
 from pairloom.llm.hashing import BASE, mix, numbered, repeats_of, sort_hashes
 from pairloom.llm.packets import Kind, layout, summed
 from pairloom.llm.words import run_polynomials
+from tests.support import shuffled
 
 LIMIT = 1 << 64
 HASHES = st.lists(st.integers(0, 9) | st.integers(LIMIT - 3, LIMIT - 1) | st.integers(0, LIMIT - 1))
@@ -77,3 +78,13 @@ def test_a_kind_finds_its_records_however_the_packets_are_mixed(packets):
     for name, kind in kinds.items():
         own, found = [values for label, values in packets if label == name], kind.unpacked(batch)
         assert found.values["value"].tolist() == sum(own, []) and found.lengths.tolist() == list(map(len, own))
+
+
+def test_a_filter_is_built_by_tasks_and_reaches_the_driver_in_a_few_segments(spark):
+    keys = mix(np.arange(600_000, dtype=np.uint64))
+
+    with shuffled(spark) as moved:
+        known = BloomFilter(spark.range(0, 300_000, 1, 3), lambda rows: mix(rows["id"].to_numpy().view(np.uint64)))
+
+    assert known.may_hold(keys[:300_000]).all() and known.may_hold(keys[300_000:]).mean() < 0.002
+    assert 0 < moved["rows"] < 1000

@@ -142,3 +142,10 @@ def test_no_documents_give_no_token_totals(spark, out_dir):
     ledger = TokenLedger(spark, out_dir)
     ledger.commit("nothing", inserted(count_tokens(documents(spark, []), Encoder(jobs.BYTE_VOCABULARY))))
     assert ledger.totals().count() == 0
+
+
+def test_making_an_encoder_builds_no_tokenizer(monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr("pairloom.llm.tokens.Tokenizer", None)
+        encoder = Encoder(jobs.WORD_VOCABULARY)
+    assert encoder.size == Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{jobs.WORD_VOCABULARY}").get_vocab_size()
