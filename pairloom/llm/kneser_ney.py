@@ -23,11 +23,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairloom.llm.batches import SLICE_BYTES, Batches, Columns, map_batches, text_slices, whole_groups
+from pairloom.llm.batches import SLICE_BYTES, Batches, Columns, map_batches, whole_groups
 from pairloom.llm.hash_sets import SortedHashes
 from pairloom.llm.hashing import mix, numbered, sort_hashes
 from pairloom.llm.ragged import Ragged, offsets_of, run_bounds
 from pairloom.llm.staging import keep, staging
+from pairloom.llm.word_counts import language_slices, language_word
 from pairloom.operators.layout import broadcast_if_small
 from pairloom.operators.skew import join_salted
 from pairloom.shipping import broadcast_object
@@ -44,7 +45,7 @@ POOLED = 0
 # Two bytes that UTF-8 never uses pad the beginning of a text and mark its end.
 BEGIN, END = 0xFF, 0xFE
 N_SYMBOLS = 256
-_LANGUAGE_SHIFT = 8 * MAX_ORDER
+_LENGTH_SHIFT = 8 * MAX_ORDER
 _COMBINED_GRAMS = 1 << 21
 
 
@@ -186,7 +187,7 @@ def _sorted_arrays(entries: DataFrame, head_entries: int) -> DataFrame:
 
 def _keys(languages: np.ndarray, n: np.ndarray | int, grams: np.ndarray) -> np.ndarray:
     """Hashes of grams of ``n`` bytes. Within a language no two are equal."""
-    return mix(languages ^ mix(grams | np.uint64(n) << _LANGUAGE_SHIFT)).view(np.int64)
+    return mix(languages ^ mix(grams | np.uint64(n) << _LENGTH_SHIFT)).view(np.int64)
 
 
 def _pack_shards(batches: Batches) -> Iterator[Columns]:
@@ -195,25 +196,39 @@ def _pack_shards(batches: Batches) -> Iterator[Columns]:
         yield rows["shard"].take(bounds[:-1]), rows["is_head"].take(bounds[:-1]), *arrays
 
 
-def _grams(rows: pa.RecordBatch, order: int) -> Iterator[tuple[np.ndarray, Ragged]]:
-    """The languages of a slice, and each text's grams with the place of its language in their top bits.
-
-    A slice that holds a very long text comes in several portions.
-    """
-    places, languages = pd.factorize(rows["language"].to_numpy().view(np.uint64))
-    texts = Ragged.of_bytes(rows["text"])
-    symbols = Ragged(np.minimum(texts.values, END - 1), texts.offsets).ending_in(END)
-    padded = np.pad(symbols.values, (7, 0))
-    eight_bytes = np.ndarray(len(symbols.values), ">u8", padded, strides=1)
-    for start in range(0, len(eight_bytes), 2 * SLICE_BYTES):
-        grams = eight_bytes[start : start + 2 * SLICE_BYTES].astype(np.uint64)
-        grams &= (1 << 8 * order) - 1
+def _grams(texts: pa.Array, order: int) -> Iterator[Ragged]:
+    """Each text's grams, as the narrowest numbers that hold them. A very long text comes in several portions."""
+    data, dtype = Ragged.of_bytes(texts), np.min_scalar_type((1 << 8 * order) - 1)
+    symbols = Ragged(np.minimum(data.values, END - 1), data.offsets).ending_in(END)
+    padded = np.pad(symbols.values, (order - 1, 0))
+    for start in range(0, len(symbols.values), 2 * SLICE_BYTES):
+        stop = min(start + 2 * SLICE_BYTES, len(symbols.values))
+        grams = padded[start:stop].astype(dtype)
+        for step in range(1, order):
+            grams <<= 8
+            grams |= padded[start + step : stop + step]
         for n_known in range(1, order):
             early = symbols.offsets[:-1] + n_known - 1 - start
             grams[early[(early >= 0) & (early < len(grams))]] |= (1 << 8 * order) - (1 << 8 * n_known)
-        offsets = np.clip(symbols.offsets - start, 0, len(grams))
-        grams |= np.repeat(places.astype(np.uint64) << _LANGUAGE_SHIFT, np.diff(offsets))
-        yield languages, Ragged(grams, offsets)
+        yield Ragged(grams, np.clip(symbols.offsets - start, 0, len(grams)))
+
+
+def _numbered_grams(grams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``numbered``. Short grams need no hashing, as a table can have a row for each context that occurs."""
+    if order > 3:
+        return numbered(grams)
+    contexts, is_context = np.right_shift(grams, 8, dtype=np.intp), np.zeros(1 << 16, bool)
+    is_context[contexts] = True
+    rows, shifts = np.flatnonzero(is_context), np.empty(1 << 16, np.intp)
+    if len(rows) * N_SYMBOLS > 2 * len(grams):
+        return numbered(grams)
+    shifts[rows] = (np.arange(len(rows)) - rows) * N_SYMBOLS
+    cells, is_gram = shifts.take(contexts), np.zeros(len(rows) * N_SYMBOLS, bool)
+    cells += grams
+    is_gram[cells] = True
+    used, places = np.flatnonzero(is_gram), np.empty(len(is_gram), np.intp)
+    places[used] = np.arange(len(used))
+    return places.take(cells), rows[used >> 8] << 8 | used & 0xFF
 
 
 def _count(batches: Batches, order: int) -> Iterator[Columns]:
@@ -224,13 +239,12 @@ def _count(batches: Batches, order: int) -> Iterator[Columns]:
         sums = pa.concat_tables(parts).group_by(["language", "gram"], use_threads=False).aggregate([("count", "sum")])
         return sums.select(["language", "gram", "count_sum"]).rename_columns(["language", "gram", "count"])
 
-    for rows in text_slices(batches):
-        for languages, grams in _grams(rows, order):
-            ordered = np.sort(grams.values)
-            bounds = run_bounds(ordered)
-            distinct = ordered[bounds[:-1]].view(np.int64)
-            language, gram = languages[distinct >> _LANGUAGE_SHIFT].view(np.int64), distinct & (1 << 8 * order) - 1
-            parts.append(pa.table({"language": language, "gram": gram, "count": np.diff(bounds)}))
+    for language, rows in language_slices(batches):
+        for grams in _grams(rows["text"], order):
+            grams.values.sort()
+            bounds = run_bounds(grams.values)
+            gram = grams.values[bounds[:-1]].astype(np.int64)
+            parts.append(pa.table({"language": np.full(len(gram), language), "gram": gram, "count": np.diff(bounds)}))
             if sum(map(len, parts)) > _COMBINED_GRAMS:
                 parts = [combined()]
                 if len(parts[0]) > _COMBINED_GRAMS // 2:
@@ -241,13 +255,13 @@ def _count(batches: Batches, order: int) -> Iterator[Columns]:
 
 def _score(batches: Batches, order: int, head: Broadcast, also_pooled: bool) -> Iterator[Columns]:
     """Rows without a key hold a text's sum of head weights over ``times`` symbols; the others ask for a weight."""
-    for rows in text_slices(batches):
+    for language, rows in language_slices(batches):
         doc_ids = rows["doc_id"].to_numpy()
-        for languages, grams in _grams(rows, order):
-            places, distinct = numbered(grams.values)
+        for grams in _grams(rows["text"], order):
+            places, distinct = _numbered_grams(grams.values, order)
             for is_pooled in (False, True)[: 1 + also_pooled]:
-                judges = np.full_like(languages, POOLED) if is_pooled else languages
-                found = _head_weights(distinct, judges, order, *head.value)
+                judge = language_word(POOLED if is_pooled else language)
+                found = _head_weights(distinct.astype(np.uint64), judge, order, *head.value)
                 for columns in _terms(doc_ids, Ragged(places, grams.offsets), *found):
                     yield *columns, np.full(len(columns[0]), is_pooled)
 
@@ -268,16 +282,16 @@ def _terms(doc_ids: np.ndarray, grams: Ragged, weights: np.ndarray, unanswered:
 
 
 def _head_weights(
-    grams: np.ndarray, languages: np.ndarray, order: int, keys: SortedHashes, weights: np.ndarray
+    grams: np.ndarray, language: np.uint64, order: int, keys: SortedHashes, weights: np.ndarray
 ) -> tuple[np.ndarray, Ragged]:
     """For each gram, the summed weights of its suffixes that the head holds, and the keys of those that it lacks."""
     sums, asked = np.zeros(len(grams)), np.empty((len(grams), order + 1), np.int64)
     lacking, places = np.empty(asked.shape, bool), np.arange(len(grams))
     for n in range(order, -1, -1):
         last_bytes = np.uint64((1 << 8 * n) - 1)
-        to_suffix, grams = pd.factorize(grams >> _LANGUAGE_SHIFT << _LANGUAGE_SHIFT | grams & last_bytes)
+        to_suffix, grams = pd.factorize(grams & last_bytes)
         places = to_suffix[places]
-        wanted = _keys(languages[grams >> _LANGUAGE_SHIFT], n, grams & last_bytes)
+        wanted = _keys(language, n, grams)
         at = keys.places(wanted.view(np.uint64))[places]
         sums += weights[at]
         asked[:, n], lacking[:, n] = wanted[places], at == len(keys)

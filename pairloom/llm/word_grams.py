@@ -73,7 +73,7 @@ _QUESTIONS = {role: Kind(f"{role}_wanted", layout(key="u8", shard="u4")) for rol
 # A text's sums of weights in the whole model and in its lowest order, and the weight that each of its words has.
 _SCORES = ("wording", "vocabulary", "floor")
 _SUMS = Kind("sums", layout(doc_id="i8", n_symbols="i4", **dict.fromkeys(_SCORES, "f4")))
-_LOOKUPS = Kind("lookups", layout(key="u8", doc_id="i8", score="i8"))
+_LOOKUPS = Kind("lookups", layout(key="u8", doc_id="i8", score="u1"))
 _PERPLEXITIES = "doc_id long, wording double, vocabulary double"
 
 
@@ -341,7 +341,7 @@ def _look_up(shard: Shard, n_shards: int) -> Iterator[Columns]:
     lookups = shard.records(_LOOKUPS)
     weights = _find(shard.records(WEIGHTS), lookups["key"].copy())[0]["weight"]
     askers, doc_ids = pd.factorize(lookups["doc_id"])
-    found = np.bincount(lookups["score"] * len(doc_ids) + askers, weights, len(_SCORES) * len(doc_ids))
+    found = np.bincount(lookups["score"] * np.int64(len(doc_ids)) + askers, weights, len(_SCORES) * len(doc_ids))
     sums = _SUMS.of(doc_id=doc_ids, **dict(zip(_SCORES, found.reshape(len(_SCORES), len(doc_ids)))))
     yield from (_to_their_texts(shard.language, sums, n_shards), shard.keep(_SUMS))
 

@@ -129,6 +129,17 @@ def family_of(text):
     return families(hash_words(pa.array([text], pa.string()))).view("i8").item()
 
 
+@pytest.mark.parametrize(("order", "width"), [(1, 1), (2, 2), (3, 4), (4, 4), (6, 8)])
+def test_byte_grams_are_as_narrow_as_their_order_allows(order, width):
+    texts = [*ODD_TEXTS, prose(0, 30_000)]
+    grams = np.concatenate([part.values for part in kneser_ney._grams(pa.array(texts, pa.string()), order)])
+    places, distinct = kneser_ney._numbered_grams(grams, order)
+
+    expected = [int.from_bytes(gram) for text in texts for gram in TextbookModel([], order).grams(text)]
+    assert grams.tolist() == distinct[places].tolist() == expected
+    assert grams.itemsize == width and len(distinct) == len(set(expected))
+
+
 def test_perplexities_of_seen_and_unseen_texts_with_most_of_the_model_joined(spark):
     corpora = {"a": [prose(seed, 150) for seed in range(20)] + ["ab " * 750_000], None: ODD_TEXTS}
     seen = [(text, lang) for lang, texts in corpora.items() for text in texts]
