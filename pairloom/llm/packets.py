@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pairloom.llm.batches import Batches, Columns, map_batches, whole_groups
 from pairloom.llm.hashing import sort_hashes
 from pairloom.llm.ragged import Ragged, run_bounds
-from pairloom.llm.staging import short_lived_shuffles
+from pairloom.operators.layout import short_lived_shuffles
 from pairloom.sources.folders import remove_own_folder
 
 PACKETS = "language long, shard int, data binary, kind string"

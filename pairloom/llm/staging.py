@@ -8,11 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairloom.operators.layout import short_lived_shuffles
 from pairloom.sources.folders import new_folder, scratch_folder, store
 
 Stage = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A property of the calling thread, so that other jobs of the session are not affected.
 _KEPT_FOLDER_PROPERTY = "pairloom.llm.keptFolder"
 
@@ -50,17 +50,6 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_KEPT_FOLDER_PROPERTY, outer)
 
 
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Nothing reads a step's shuffle files once it is written, so executors may free that disk space at once."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-
-
 def _kept_folder(spark: SparkSession, name: str) -> str:
     parent = spark.sparkContext.getLocalProperty(_KEPT_FOLDER_PROPERTY)
     return f"{parent}/{name}-{uuid.uuid4().hex}" if parent else new_folder(spark, name)

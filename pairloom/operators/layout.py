@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ MIN_TASK_BYTES = 32 << 10
 
 # What Spark reports for a source without statistics.
 _UNKNOWN_SIZE = (1 << 63) - 1
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored_bytes(table: DataFrame) -> int | None:
@@ -33,14 +35,28 @@ def stored_bytes(table: DataFrame) -> int | None:
 def heap_bytes_per_core(spark: SparkSession) -> int:
     """The share of its JVM's heap that one task can count on."""
     context, settings = spark.sparkContext, spark.sparkContext.getConf()
-    if context.master.startswith("local"):
+    # Despite its name, a local cluster runs its tasks in executors.
+    local_cluster = re.match(r"local-cluster\[[^,]+,\s*(\d+)", context.master)
+    if context.master.startswith("local") and not local_cluster:
         heap, cores = settings.get("spark.driver.memory", "1g"), context.defaultParallelism
     else:
-        heap, cores = settings.get("spark.executor.memory", "1g"), int(settings.get("spark.executor.cores", "1"))
+        heap = settings.get("spark.executor.memory", "1g")
+        cores = int(settings.get("spark.executor.cores", local_cluster[1] if local_cluster else "1"))
     amount, unit = re.match(r"(\d+)([bkmgt]?)", heap.strip().lower()).groups()
     return int(amount) * 1024 ** "bkmgt".index(unit or "m") // cores
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a step's shuffle files once it is written, so executors may free that disk space at once."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Put every core to work on an input that is too small to give each of them a scan split.
 

@@ -3,7 +3,8 @@
 A *context* is a target word in one sentence pair. It has a *link* to each distinct source word of that pair, and every
 link belongs to a *cell*, a combination of source and target word. A block's *layout* is one row that holds these as
 packed arrays. Its *state* is one row per epoch: the ``losses`` under that epoch's probabilities, and the ``expected``
-counts and ``partial_sums`` from which the next epoch's probabilities follow.
+counts and ``partial_sums`` from which the next epoch's probabilities follow. The counts of *shared* cells, whose
+target word other blocks have too, are in the partial sums alone.
 
 Source words go by ids, the frequent ones by small ids. Contexts and cells are ordered by target word, and links and
 cells then by source id, so the gaps between them take about a byte each. Whatever blocks exchange travels in packets,
@@ -52,10 +53,10 @@ STATE_SCHEMA = (
     "losses array<struct<trains: boolean, n_words: bigint, loss_sum: double>>"
 )
 BLOCK_SCHEMA = ", ".join(
-    [STATE_SCHEMA, "n_shards int", "target_words array<string>", *(f"{name} binary" for name in LAYOUT[2:])]
+    ["block int", "n_shards int", "target_words array<string>", *(f"{name} binary" for name in LAYOUT[2:])]
 )
 SOURCES_SCHEMA = "size int, gaps binary, counts binary"
-TOTALS_SCHEMA = "block int, shard int, totals binary, is_first binary"
+TOTALS_SCHEMA = "block int, shard int, values binary, is_first binary"
 QUESTION_SCHEMA = "block int, shard int, gaps binary"
 SPELLING_SCHEMA = "block int, shard int, words string"
 CELL_SCHEMA = "block int, cell int, source_word string, target_word string"
@@ -77,7 +78,7 @@ def pack_sources(ids: pa.Array, counts: pa.Array) -> pa.Array:
 
 
 def pack(contexts: pa.Table, n_shards: int) -> pa.Table:
-    """Lay a block out by numbering the words and cells of its contexts, and give it a state of equal probabilities."""
+    """Lay a block out by numbering the words and cells of its contexts."""
     target = contexts["target_word"].combine_chunks().dictionary_encode()
     order = pc.sort_indices(target.indices)
     column = {name: contexts[name].combine_chunks().take(order) for name in contexts.column_names}
@@ -114,8 +115,13 @@ def pack(contexts: pa.Table, n_shards: int) -> pa.Table:
         "link_cell": pa.array([to_planes(link_cell)]),
         "link_count": pa.array([to_planes(link_count, np.min_scalar_type(link_count.max()).itemsize)]),
     }
-    [block] = _blocks([pa.record_batch(layout)])
-    return pa.table(_state(block, np.ones(len(cells))) | layout)
+    return pa.table(layout)
+
+
+def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's state under equal probabilities."""
+    for block in _blocks(batches):
+        yield pa.record_batch(_state(block, np.ones(len(block["cell_source"]))))
 
 
 def restart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,15 +140,21 @@ def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def add_up(packets: pa.Table) -> pa.Table:
-    """Answer one shard's ``partial_sums`` with their totals, and tell each block for which of them it is the first."""
+    """Answer one shard's ``partial_sums``: a source word with its total, a shared cell with its probability.
+
+    Each block is also told for which of them it is the first.
+    """
     packets = packets.sort_by("block")
     sizes = pc.binary_length(packets["partials"]).to_numpy() // 8
     gaps, partials = (joined(packets[name].combine_chunks()) for name in ("key_gaps", "partials"))
-    places = pa.array(from_gaps(from_varints(gaps), sizes)).dictionary_encode().indices.to_numpy()
+    numbered = pa.array(from_gaps(from_varints(gaps), sizes)).dictionary_encode()
+    keys, places = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
     # Keys are numbered in the order in which they first occur.
     is_first = np.diff(np.maximum.accumulate(places), prepend=-1) > 0
-    totals = np.bincount(places, np.frombuffer(partials))[places]
-    answers = {"totals": _packets(totals, sizes), "is_first": _packets(is_first, sizes)}
+    counts, (_, sources) = np.bincount(places, np.frombuffer(partials)), _ranked(keys & 0xFFFFFFFF)
+    totals = np.bincount(sources, counts)[sources]
+    values = np.where(keys >> 32, _ratio(counts, totals), totals)[places]
+    answers = {"values": _packets(values, sizes), "is_first": _packets(is_first, sizes)}
     return pa.table({"block": packets["block"], "shard": packets["shard"], **answers})
 
 
@@ -185,18 +197,19 @@ def entries(batches: Iterator[pa.RecordBatch], min_probability: float) -> Iterat
 
 def _next_probabilities(block: dict) -> np.ndarray:
     """Scale each source word's counts to add up to 1, given ``sums``: the ``partial_sums`` over all blocks."""
-    source_totals, shared_counts = _sums(block, "totals", np.float64)
-    counts = np.frombuffer(block["expected"]).copy()
-    counts[block["shared_cells"]] = shared_counts
-    return _ratio(counts, source_totals[block["cell_source"]])
+    source_totals = np.zeros(len(block["source_ids"]))
+    source_totals[block["own_sources"]], shared_probability = _sums(block, "values", np.float64)
+    probability = _ratio(np.frombuffer(block["expected"]), source_totals[block["cell_source"]])
+    probability[block["shared_cells"]] = shared_probability
+    return probability
 
 
 def _sums(block: dict, field: str, dtype: type) -> list[np.ndarray]:
-    """One field of ``sums`` in the block's own order: for its source words, and for its shared cells."""
+    """One field of ``sums`` in the block's own order: for its ``own_sources``, and for its shared cells."""
     order, _, _ = _by_shard(block, _sum_keys(block))
     values = np.empty(len(order), dtype)
     values[order] = np.frombuffer(joined(block["sums"].field(field)), dtype)
-    return np.split(values, [len(block["source_ids"])])
+    return np.split(values, [len(block["own_sources"])])
 
 
 def _state(block: dict, probability: np.ndarray) -> dict:
@@ -217,17 +230,20 @@ def _state(block: dict, probability: np.ndarray) -> dict:
 
     loss = -counts * np.log(np.maximum(likelihood, MIN_LIKELIHOOD))
     losses = [(side, counts[trains == side].sum(), loss[trains == side].sum()) for side in np.unique(trains)]
+    shared_counts = expected[block["shared_cells"]]
+    # Runs of zeros take next to no room in a file.
+    expected[block["shared_cells"]] = 0
     return {
         "block": pa.array([block["block"]], pa.int32()),
         "expected": [expected.tobytes()],
-        "partial_sums": _one_list(_partial_sums(block, expected)),
+        "partial_sums": _one_list(_partial_sums(block, expected, shared_counts)),
         "losses": _one_list(pa.array(losses, _LOSS_TYPE)),
     }
 
 
-def _partial_sums(block: dict, expected: np.ndarray) -> pa.StructArray:
-    """Packets of what other blocks add to: each source word's total, then each shared cell's count."""
-    partials = np.concatenate([np.bincount(block["cell_source"], expected), expected[block["shared_cells"]]])
+def _partial_sums(block: dict, expected: np.ndarray, shared_counts: np.ndarray) -> pa.StructArray:
+    """Packets of what other blocks add to: each source word's total over unshared cells, then the shared counts."""
+    partials = np.concatenate([np.bincount(block["cell_source"], expected)[block["own_sources"]], shared_counts])
     keys = _sum_keys(block)
     order, shards, sizes = _by_shard(block, keys)
     packets = [shards, to_varints(to_gaps(keys[order], sizes), sizes), _packets(partials[order], sizes)]
@@ -238,7 +254,7 @@ def _sum_keys(block: dict) -> np.ndarray:
     """A number for each of the partial sums, which is the same in every block that has a share in it."""
     ids, is_shared = block["source_ids"], block["shared_id"] > 0
     targets = np.repeat(block["shared_id"][is_shared], block["target_cells"][is_shared])
-    return np.concatenate([ids, targets << 32 | ids[block["cell_source"][block["shared_cells"]]]])
+    return np.concatenate([ids[block["own_sources"]], targets << 32 | ids[block["cell_source"][block["shared_cells"]]]])
 
 
 def _by_shard(block: dict, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -261,7 +277,10 @@ def _with_words(block: dict, cells: np.ndarray) -> Iterator[tuple[np.ndarray, di
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Each row as a dictionary, with lists as Arrow arrays and all numbers but those of links as NumPy arrays."""
+    """Each row as a dictionary, with lists as Arrow arrays and all numbers but those of links as NumPy arrays.
+
+    ``own_sources`` are the places of those source words that have a cell which is not shared.
+    """
 
     def unpack(name: str, value: pa.Scalar):
         if isinstance(value, pa.BinaryScalar):
@@ -273,7 +292,9 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             block = {name: unpack(name, batch[name][row]) for name in batch.column_names}
             block["source_ids"] = np.cumsum(block["source_gaps"])
             block["cell_source"] = from_gaps(block["cell_source"], block["target_cells"])
-            block["shared_cells"] = np.flatnonzero(np.repeat(block["shared_id"] > 0, block["target_cells"]))
+            is_shared = np.repeat(block["shared_id"] > 0, block["target_cells"])
+            block["shared_cells"] = np.flatnonzero(is_shared)
+            block["own_sources"] = np.flatnonzero(np.bincount(block["cell_source"][~is_shared]))
             yield block
 
 

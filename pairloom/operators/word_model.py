@@ -5,6 +5,8 @@ only that word's probabilities, so the corpus is shuffled once into blocks by ta
 part of the table. Blocks have a bounded size: a word too frequent for one is dealt out over several. After that, all
 that blocks need from each other in an epoch are the totals per source word and the counts of those frequent words.
 Blocks and checkpoints are bucketed alike, so each is written once and neither is ever shuffled.
+
+A checkpoint is as large as the model, so a run has only two on disk at a time, and every step frees its shuffle files.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from __future__ import annotations
 import logging
 import math
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +24,11 @@ from pyspark.sql import functions as F
 from pairloom.functions.ngrams import metric_tokens
 from pairloom.operators import word_blocks
 from pairloom.operators.corpus import SIDES, drop_missing
-from pairloom.operators.layout import heap_bytes_per_core, is_small, spread
+from pairloom.operators.layout import heap_bytes_per_core, is_small, short_lived_shuffles, spread
 from pairloom.operators.skew import join_word_list
 from pairloom.operators.word_blocks import BLOCK_SCHEMA, CELL_SCHEMA, ENTRY_SCHEMA, STATE_SCHEMA
 from pairloom.sources.buckets import Buckets
-from pairloom.sources.folders import is_complete, new_folder, scratch_folder, store
+from pairloom.sources.folders import COMPLETE_MARKER, is_complete, new_folder, remove_own_folder, scratch_folder, store
 from pairloom.sources.results import NumberedParts
 from pairloom.sources.splits import TRAIN, VALIDATION
 
@@ -47,50 +50,90 @@ _MAX_LINKS_PER_BLOCK = 4_000_000
 _HEAP_BYTES_PER_LINK = 256
 # No target word puts more than this fraction of the intended size into one block, which keeps blocks even.
 _WORD_SHARE_OF_BLOCK = 1 / 8
+# Links take about three times as much room in a shuffle as in their blocks, so the blocks are made in several waves.
+_MAX_WAVES = 4
+_LOSS_SCHEMA = "epoch int, split string, n_words bigint, loss double"
 
 
 @dataclass(frozen=True)
 class WordModelTraining:
-    """A training run that keeps a checkpoint of every epoch under ``folder`` and carries on from the last one.
+    """A training run that saves a checkpoint after every epoch under ``folder`` and carries on from the last one.
 
     ``pairs`` has ``split``, ``input`` and ``output``. Its train split trains; all other pairs are only measured, as
     validation. ``start`` is the ``table`` of an earlier run to continue from. A folder belongs to one set of pairs.
     Unless ``links_per_block`` is given, blocks are as large as the memory of a task allows.
+
+    The losses of all epochs stay. Of the checkpoints that this object wrote, the last two stay, and any that a
+    ``table`` reads. Those of earlier runs are never removed.
     """
 
     pairs: DataFrame
     folder: str
     start: DataFrame | None = None
     links_per_block: int | None = None
+    _removable: dict[int, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def train(self, epochs: int) -> None:
-        """Run whichever of the first ``epochs`` epochs have no checkpoint yet."""
-        for epoch in range(self._epochs.last() + 1, epochs + 1):
-            inputs = self._with_counts(self._blocks.select(*word_blocks.LAYOUT), epoch)
-            state = inputs.mapInArrow(word_blocks.advance, STATE_SCHEMA).withColumn("epoch", F.lit(epoch))
-            self._buckets.write(state, self._epochs.path(epoch), **_BLOCK_FILES)
-            log.info("Saved epoch %d under %s.", epoch, self.folder)
+        """Run whichever of the first ``epochs`` epochs come after the last checkpoint."""
+        if epochs > self._epochs.last():
+            self._state_after(epochs)
 
     def losses(self, epochs: int) -> DataFrame:
         """Per epoch and split, the number of target words and their mean negative log-likelihood."""
         self.train(epochs)
-        measured = self._epochs.read(range(1, epochs + 1)).select("epoch", F.inline("losses"))
-        split = F.when(F.col("trains"), TRAIN).otherwise(VALIDATION)
-        return measured.groupBy("epoch", split.alias("split")).agg(
-            F.sum("n_words").alias("n_words"), (F.sum("loss_sum") / F.sum("n_words")).alias("loss")
-        )
+        for epoch in range(1, epochs + 1):
+            self._save_losses(epoch)
+        return self._losses.read(range(1, epochs + 1))
 
     def table(self, epochs: int, min_probability: float = ANY_PROBABILITY) -> DataFrame:
         """``source_word``, ``target_word`` and ``probability`` after so many epochs; by default all that are not 0."""
-        self.train(epochs - 1)
-        inputs = self._with_counts(self._spelled_cells(), epochs)
+        if epochs < 1:
+            raise ValueError("Training takes at least one epoch.")
+        state = self._state_after(epochs - 1)
+        self._removable.pop(epochs - 1, None)
+        inputs = self._with_counts(self._spelled_cells(), state)
         return inputs.mapInArrow(partial(word_blocks.entries, min_probability=min_probability), ENTRY_SCHEMA)
 
-    def _with_counts(self, layouts: DataFrame, epoch: int) -> DataFrame:
-        """Give each block the counts and sums that an epoch starts from."""
-        if epoch < 1:
-            raise ValueError("Training takes at least one epoch.")
-        previous = self._buckets.read(self._epochs.path(epoch - 1) if epoch > 1 else self._first_state(), STATE_SCHEMA)
+    def _state_after(self, epochs: int) -> str:
+        """The folder of the state after so many epochs, trained from the latest checkpoint that is not past them."""
+        done = max((epoch for epoch in self._epochs.numbers() if epoch <= epochs), default=0)
+        path = self._epochs.path(done) if done else self._first_state()
+        for epoch in range(done + 1, epochs + 1):
+            self._remove_own_state(epoch - 2)
+            inputs = self._with_counts(self._blocks.select(*word_blocks.LAYOUT), path)
+            state = inputs.mapInArrow(word_blocks.advance, STATE_SCHEMA)
+            path = self._save_state(state, epoch, self._epochs.path(epoch))
+            log.info("Saved epoch %d under %s.", epoch, self.folder)
+        return path
+
+    def _save_state(self, state: DataFrame, epoch: int, path: str) -> str:
+        with short_lived_shuffles(self.pairs.sparkSession):
+            self._buckets.write(state.withColumn("epoch", F.lit(epoch)), path, **_BLOCK_FILES)
+        self._removable[epoch] = path
+        return path
+
+    def _remove_own_state(self, epoch: int) -> None:
+        if path := self._removable.pop(epoch, None):
+            if epoch:
+                self._save_losses(epoch)
+            # The marker goes first, so that a run which stops here leaves nothing that passes for a checkpoint.
+            remove_own_folder(self.pairs.sparkSession, f"{path}/{COMPLETE_MARKER}")
+            remove_own_folder(self.pairs.sparkSession, path)
+
+    def _save_losses(self, epoch: int) -> None:
+        """Add up an epoch's losses over the blocks of its checkpoint, unless that has been done."""
+        if is_complete(self.pairs.sparkSession, self._losses.path(epoch)):
+            return
+        measured = self._epochs.read([epoch]).select("epoch", F.inline("losses"))
+        split = F.when(F.col("trains"), TRAIN).otherwise(VALIDATION)
+        losses = measured.groupBy("epoch", split.alias("split")).agg(
+            F.sum("n_words").alias("n_words"), (F.sum("loss_sum") / F.sum("n_words")).alias("loss")
+        )
+        self._losses.write(epoch, losses)
+
+    def _with_counts(self, layouts: DataFrame, state: str) -> DataFrame:
+        """Give each block the counts and sums that an epoch starts from, out of the folder ``state``."""
+        previous = self._buckets.read(state, STATE_SCHEMA)
         partials = self._by_shard(previous.select("block", F.inline("partial_sums")))
         totals = partials.applyInArrow(word_blocks.add_up, word_blocks.TOTALS_SCHEMA)
         counted = layouts.join(previous.select("block", "expected").hint("shuffle_hash"), "block", "left")
@@ -118,14 +161,18 @@ class WordModelTraining:
     def _epochs(self) -> NumberedParts:
         return NumberedParts(self.pairs.sparkSession, f"{self.folder}/epochs", f"{STATE_SCHEMA}, epoch int")
 
+    @property
+    def _losses(self) -> NumberedParts:
+        return NumberedParts(self.pairs.sparkSession, f"{self.folder}/losses", _LOSS_SCHEMA)
+
     @cached_property
     def _buckets(self) -> Buckets:
         """How the blocks are bucketed, once they are made. There are as many buckets as shards."""
         spark, path = self.pairs.sparkSession, f"{self.folder}/blocks"
         if not is_complete(spark, path):
             self._make_blocks(path)
-        stored = spark.read.schema("n_shards int").parquet(path).first()
-        if stored and stored.n_shards is None:
+        stored = spark.read.schema("n_shards int, expected binary").parquet(path).first()
+        if stored and (stored.n_shards is None or stored.expected is not None):
             raise ValueError(f"{self.folder} holds checkpoints in an earlier layout. Train in a new folder.")
         return Buckets(spark, "block", stored.n_shards if stored else 1)
 
@@ -138,7 +185,7 @@ class WordModelTraining:
         links_per_block, cores = self.links_per_block or _links_that_fit(spark), spark.sparkContext.defaultParallelism
         word_limit = links_per_block * _WORD_SHARE_OF_BLOCK
         links = F.expr("coalesce(sum(bigint(n_sources) * size(target_counts)), 1) AS n_links")
-        with scratch_folder(spark, "word-counts") as scratch:
+        with scratch_folder(spark, "word-counts") as scratch, short_lived_shuffles(spark):
             distinct = store(_distinct_pairs(self.pairs).observe(size, links), f"{scratch}/pairs", compression="zstd")
             # A small corpus gets smaller blocks, so that every core has one.
             n_links = size.get["n_links"]
@@ -147,21 +194,25 @@ class WordModelTraining:
 
             vocabulary = store(_source_vocabulary(distinct, n_tasks), f"{self.folder}/vocabulary")
             frequent = store(_frequent_targets(distinct, word_limit, n_tasks), f"{scratch}/frequent_words")
-            contexts = _deal_into_blocks(_with_packed_sources(distinct, vocabulary, n_tasks), frequent, n_blocks)
-            blocks = contexts.groupBy("block").applyInArrow(lambda rows: word_blocks.pack(rows, n_tasks), BLOCK_SCHEMA)
-            Buckets(spark, "block", n_tasks).write(blocks, path, **_BLOCK_FILES)
+            packed = store(_with_packed_sources(distinct, vocabulary, n_tasks), f"{scratch}/packed", compression="zstd")
+            frequent_links = frequent.agg(F.sum("n_links")).first()[0] or 0
+            contexts = _deal_into_blocks(packed, frequent, n_blocks, round(n_blocks * frequent_links / n_links))
+            waves = [_pack_blocks(contexts, numbers, n_tasks) for numbers in _waves(n_blocks, cores)]
+            Buckets(spark, "block", n_tasks).write_in_turn(waves, path, **_BLOCK_FILES)
 
     def _first_state(self) -> str:
         """The folder of the state that the first epoch starts from."""
+        layouts = self._blocks.select(*word_blocks.LAYOUT)
         if self.start is None:
-            return f"{self.folder}/blocks"
+            path = self._epochs.path(0)
+            if is_complete(self.pairs.sparkSession, path):
+                return path
+            return self._save_state(layouts.mapInArrow(word_blocks.begin, STATE_SCHEMA), 0, path)
         listed = F.expr("collect_list(struct(cell, probability)) AS known")
         with scratch_folder(self.pairs.sparkSession, "known-words") as scratch:
             known = self._known_entries(scratch).repartition(self._buckets.count, "block").groupBy("block").agg(listed)
-            inputs = self._blocks.select(*word_blocks.LAYOUT).join(known.hint("shuffle_hash"), "block", "left")
-            state = inputs.mapInArrow(word_blocks.restart, STATE_SCHEMA)
-            self._buckets.write(state, f"{self.folder}/start", **_BLOCK_FILES)
-        return f"{self.folder}/start"
+            inputs = layouts.join(known.hint("shuffle_hash"), "block", "left")
+            return self._save_state(inputs.mapInArrow(word_blocks.restart, STATE_SCHEMA), 0, f"{self.folder}/start")
 
     def _known_entries(self, scratch: str) -> DataFrame:
         """The cells for which the earlier model has a probability.
@@ -229,9 +280,9 @@ def _source_vocabulary(pairs: DataFrame, n_tasks: int) -> DataFrame:
 
 
 def _frequent_targets(pairs: DataFrame, word_limit: float, n_tasks: int) -> DataFrame:
-    """The target words that have too many links for one block, with their ``n_parts`` and a ``shared_id``."""
-    n_parts = F.ceil(F.sum("n_sources") / word_limit).alias("n_parts")
-    frequent = _each_word(pairs, "target", "n_sources").groupBy("target_word").agg(n_parts).where("n_parts > 1")
+    """The target words whose ``n_links`` are too many for one block, with their ``n_parts`` and a ``shared_id``."""
+    counted = _each_word(pairs, "target", "n_sources").groupBy("target_word").agg(F.sum("n_sources").alias("n_links"))
+    frequent = counted.withColumn("n_parts", F.ceil(F.col("n_links") / word_limit)).where("n_parts > 1")
     return frequent.withColumn("shared_id", _word_ids("target_word", "n_parts", n_tasks))
 
 
@@ -241,18 +292,35 @@ def _with_packed_sources(pairs: DataFrame, vocabulary: DataFrame, n_tasks: int)
     lists = F.collect_list("source_id").alias("ids"), F.collect_list("repeats").alias("counts")
     regrouped = numbered.repartition(n_tasks, "pair_no").groupBy("pair_no").agg(*lists)
     sources = regrouped.select("pair_no", pack("ids", "counts").alias("sources"))
-    return pairs.repartition(n_tasks, "pair_no").join(sources.hint("merge"), "pair_no")
+    targets = pairs.drop("source_words", "source_counts", "n_sources")
+    return targets.repartition(n_tasks, "pair_no").join(sources.hint("merge"), "pair_no")
+
 
+def _deal_into_blocks(pairs: DataFrame, frequent: DataFrame, n_blocks: int, n_shared: int) -> DataFrame:
+    """One row per distinct pair and distinct target word, with the block that it belongs to.
 
-def _deal_into_blocks(pairs: DataFrame, frequent: DataFrame, n_blocks: int) -> DataFrame:
-    """One row per distinct pair and distinct target word, in the partition of the block that it belongs to."""
+    Frequent words have the first ``n_shared`` blocks to themselves, which then need no totals per source word.
+    """
     contexts = _each_word(pairs, "target", "pair_no", "trains", "copies", "sources")
-    dealt = join_word_list(contexts, frequent, "target_word", "left").selectExpr(
-        f"int(pmod(hash(target_word) + pmod(xxhash64(pair_no), coalesce(n_parts, 1)), {n_blocks})) AS block",
+    shared_block = f"pmod(hash(target_word) + pmod(xxhash64(pair_no), n_parts), {max(n_shared, 1)})"
+    own_block = f"{n_blocks - 1} - pmod(hash(target_word), {max(n_blocks - n_shared, 1)})"
+    return join_word_list(contexts, frequent, "target_word", "left").selectExpr(
+        f"int(if(n_parts IS NULL, {own_block}, {shared_block})) AS block",
         "target_word",
         "coalesce(shared_id, 0) AS shared_id",
         "trains",
         "copies * repeats AS count",
         "sources.*",
     )
-    return dealt.repartitionById(n_blocks, "block")
+
+
+def _waves(n_blocks: int, cores: int) -> list[range]:
+    """The blocks that are made together. Every wave but the last has equally many for each core."""
+    size = cores * math.ceil(n_blocks / (cores * _MAX_WAVES))
+    return [range(*ends) for ends in pairwise([*range(0, n_blocks, size), n_blocks])]
+
+
+def _pack_blocks(contexts: DataFrame, numbers: range, n_shards: int) -> DataFrame:
+    """The blocks with the given numbers, each made by a task of its own."""
+    dealt = contexts.where(F.col("block").between(numbers[0], numbers[-1])).repartitionById(len(numbers), "block")
+    return dealt.groupBy("block").applyInArrow(lambda rows: word_blocks.pack(rows, n_shards), BLOCK_SCHEMA)

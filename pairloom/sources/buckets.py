@@ -6,7 +6,7 @@ Spark learns of buckets only from its catalog. Each folder is listed there for a
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairloom.sources.folders import WRITE_OPTIONS, locate
 
+_UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -24,16 +26,33 @@ class Buckets:
     count: int
 
     def write(self, table: DataFrame, path: str, **options: object) -> None:
-        writer = table.write.bucketBy(self.count, self.key).options(**WRITE_OPTIONS, **options)
+        writer = table.write.bucketBy(self.count, self.key).options(**WRITE_OPTIONS | options)
         with self._table_name() as name:
             writer.saveAsTable(name, "parquet", "overwrite", path=self._in_full(path))
 
+    def write_in_turn(self, tables: Sequence[DataFrame], path: str, **options: object) -> None:
+        """Write several tables into one folder, one after another. Only the last marks it as complete."""
+        for number, table in enumerate(tables, start=1):
+            settings = WRITE_OPTIONS | options | (_UNFINISHED if number < len(tables) else {})
+            if number == 1:
+                self.write(table, path, **settings)
+            else:
+                with self._listed(path, table.schema.toDDL(), settings) as name:
+                    table.write.insertInto(name)
+
     def read(self, path: str, schema: str) -> DataFrame:
-        location = self._in_full(path).replace("\\", "\\\\").replace("'", "\\'")
+        with self._listed(path, schema, {}) as name:
+            return self.spark.table(name)
+
+    @contextmanager
+    def _listed(self, path: str, schema: str, options: Mapping[str, object]) -> Iterator[str]:
+        settings = ", ".join(f"{_quoted(key)} {_quoted(value)}" for key, value in options.items())
+        source = f"parquet OPTIONS ({settings})" if options else "parquet"
         buckets = f"CLUSTERED BY ({self.key}) INTO {self.count} BUCKETS"
+        location = _quoted(self._in_full(path))
         with self._table_name() as name:
-            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {buckets} LOCATION '{location}'")
-            return self.spark.table(name)
+            self.spark.sql(f"CREATE TABLE {name} ({schema}) USING {source} {buckets} LOCATION {location}")
+            yield name
 
     def _in_full(self, location: str) -> str:
         """The catalog would take a relative path to lie in the warehouse."""
@@ -47,3 +66,7 @@ class Buckets:
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _quoted(value: object) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

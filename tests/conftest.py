@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Tests add up what their stages shuffled, and by default Spark forgets stages once it has a thousand.
+        "spark.ui.retainedStages": "100000",
         # The tests run thousands of tiny jobs, whose time goes into compiling rather than computing.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "5000",

@@ -102,6 +102,7 @@ def test_a_table_of_unknown_size_is_measured_before_it_is_broadcast(spark):
         ("local[8]", {}, 128),
         ("yarn", {"spark.executor.memory": "16G", "spark.executor.cores": "4"}, 4096),
         ("yarn", {"spark.executor.memory": "512mb"}, 512),
+        ("local-cluster[4,2,4096]", {"spark.executor.memory": "2g"}, 1024),
     ],
 )
 def test_the_heap_of_a_task_follows_the_settings(master, settings, megabytes):

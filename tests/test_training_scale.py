@@ -1,9 +1,11 @@
 """What training and translating shuffle and store, which must stay at a few bytes for each pair of words."""
 
 import random
+import time
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,13 +13,15 @@ from hypothesis import strategies as st
 from pairloom.operators import packed_numbers, word_translation
 from pairloom.operators.word_blocks import UNSEEN_PROBABILITY
 from pairloom.operators.word_model import WordModelTraining
-from pairloom.sources.folders import store
+from pairloom.sources.buckets import Buckets
+from pairloom.sources.folders import is_complete, store
 from tests import brute_force
 from tests.support import assert_same_rows, shuffled
 from tests.test_training import LEXICON, training_pairs
 
 N_PAIRS, N_WORDS = 300, 60
 N_LINKS = N_PAIRS * N_WORDS**2
+SHORT_TEXTS = [("the lung", "그 폐"), ("the rib", "그 늑골"), ("a lung", "폐")]
 
 
 @pytest.fixture
@@ -60,6 +64,82 @@ def test_checkpoints_are_small_and_a_resumed_run_does_not_shuffle_them(spark, lo
     assert sum(file.stat().st_size for file in Path(out_dir).rglob("*.parquet")) < 2.5 * N_LINKS
 
 
+def saved_epochs(folder):
+    return sorted(int(path.name) for path in Path(folder, "epochs").iterdir())
+
+
+def test_a_run_keeps_two_checkpoints_and_the_results_of_every_epoch(spark, out_dir):
+    run = WordModelTraining(training_pairs(spark, SHORT_TEXTS), out_dir)
+    early = run.losses(epochs=2)
+    early_rows, losses = early.collect(), run.losses(epochs=4)
+
+    assert saved_epochs(out_dir) == [3, 4]
+    assert sorted(row.epoch for row in losses.collect()) == [1, 2, 3, 4]
+    assert_same_rows(losses.where("epoch <= 2"), early_rows)
+    assert_same_rows(early, early_rows)
+    expected = brute_force.word_model(SHORT_TEXTS, epochs=2)
+    assert_same_rows(run.table(epochs=2), [(*cell, p) for cell, p in expected.items()])
+
+
+def test_checkpoints_stay_if_an_earlier_run_wrote_them_or_a_table_reads_them(spark, out_dir):
+    pairs = training_pairs(spark, SHORT_TEXTS)
+    WordModelTraining(pairs, out_dir).train(epochs=1)
+    resumed = WordModelTraining(pairs, out_dir)
+    table = resumed.table(epochs=3)
+
+    assert resumed.losses(epochs=5).count() == 5
+    assert saved_epochs(out_dir) == [0, 1, 2, 4, 5]
+    assert_same_rows(table, [(*cell, p) for cell, p in brute_force.word_model(SHORT_TEXTS, epochs=3).items()])
+
+
+def test_the_counts_of_frequent_words_are_saved_and_exchanged_once(spark, out_dir):
+    texts = [(f"the lung {number}", "폐") for number in range(200)]
+    table = WordModelTraining(training_pairs(spark, texts), out_dir, links_per_block=1000).table(epochs=2)
+
+    assert_same_rows(table, [(*cell, p) for cell, p in brute_force.word_model(texts, epochs=2).items()])
+    states = pq.read_table(f"{out_dir}/epochs/00000001").to_pylist()
+    saved = [state["expected"] for state in states]
+    saved += [packet["partials"] for state in states for packet in state["partial_sums"]]
+    assert np.frombuffer(b"".join(saved)).sum() == pytest.approx(len(texts))
+
+
+def test_a_folder_whose_blocks_hold_counts_is_refused(spark, out_dir):
+    store(spark.range(1).selectExpr("0 AS block", "1 AS n_shards", "X'00' AS expected"), f"{out_dir}/blocks")
+    with pytest.raises(ValueError, match="earlier layout"):
+        WordModelTraining(training_pairs(spark, SHORT_TEXTS), out_dir).train(epochs=1)
+
+
+def test_blocks_made_in_waves_give_the_same_model_and_leave_no_shuffle_files(spark, out_dir):
+    context = spark.sparkContext
+    folders = [Path(str(folder)) for folder in context._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {file for folder in folders for file in folder.rglob("shuffle_*.data")}
+
+    texts = [(f"the lung {number}", f"폐 {number % 7}") for number in range(50 * context.defaultParallelism)]
+    run, before = WordModelTraining(training_pairs(spark, texts), out_dir, links_per_block=120), shuffle_files()
+    run.train(epochs=2)
+
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert_same_rows(run.table(epochs=3), [(*cell, p) for cell, p in brute_force.word_model(texts, epochs=3).items()])
+
+
+def test_a_folder_written_in_turn_is_complete_only_with_its_last_table(spark, out_dir):
+    buckets, tables = Buckets(spark, "id", 2), [spark.range(start, start + 3) for start in (0, 3, 6)]
+    failing = spark.range(1).selectExpr("bigint(raise_error('out of room')) AS id")
+    with pytest.raises(Exception, match="out of room"):
+        buckets.write_in_turn([*tables[:2], failing], out_dir)
+    assert not is_complete(spark, out_dir)
+
+    buckets.write_in_turn(tables, out_dir, maxRecordsPerFile=1, compression="zstd")
+
+    assert is_complete(spark, out_dir) and len(list(Path(out_dir).glob("*.zstd.parquet"))) == 9
+    assert_same_rows(buckets.read(out_dir, "id bigint"), [(number,) for number in range(9)])
+
+
 def unlikely_entries(spark, source_word):
     """A hundred thousand entries with made-up target words, whose source words follow from ``id``."""
     target_word = "translate(string(id), '0123456789', 'abcdefghij') AS target_word"
