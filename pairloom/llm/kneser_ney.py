@@ -90,6 +90,7 @@ def log_perplexities(texts: DataFrame, model: LanguageModel, also_pooled: bool =
     score = partial(_score, order=model.order, head=shared, also_pooled=also_pooled)
     schema = "doc_id long, key long, times long, weight double, is_pooled boolean"
     terms = keep(map_batches(texts.select("doc_id", "text", language_key()), score, schema), "log-probabilities")
+    shared.destroy()
 
     looked_up = join_salted(terms.where("key IS NOT NULL").drop("weight"), model.tail(), "key")
     rare = looked_up.selectExpr("doc_id", "is_pooled", "0 AS n_symbols", "times * weight AS weight")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from pairloom.llm.batches import Batches, Columns, map_batches, whole_groups
 from pairloom.llm.hashing import sort_hashes
+from pairloom.llm.memory import release_if_due
 from pairloom.llm.ragged import Ragged, run_bounds
 from pairloom.operators.layout import short_lived_shuffles
 from pairloom.sources.folders import remove_own_folder
@@ -102,6 +103,7 @@ class PacketStore:
     def add(self, packets: DataFrame) -> None:
         with short_lived_shuffles(self.spark):
             packets.write.options(**_PARQUET).parquet(self.folder, mode="append", partitionBy="kind")
+        release_if_due(self.spark)
 
     def read(self, *kinds: Kind) -> DataFrame:
         stored = self.spark.read.schema(PACKETS).parquet(self.folder)

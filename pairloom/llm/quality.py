@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
 
@@ -95,7 +96,8 @@ def _with_scores(
     sizes = members.groupBy(*family).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n_members"))
     shared = stage(sizes.where("n_members > 1"))
     waves = Waves.for_corpus(measured.agg(F.sum(F.col("n_words") + 2)).first()[0] or 0)
-    words = word_grams.log_perplexities(texts, word_grams.train(texts, shared, waves))
+    with closing(word_grams.train(texts, shared, waves)) as word_model:
+        words = word_grams.log_perplexities(texts, word_model)
     if model is None:
         copies = stage(join_salted(members, shared, family).where("doc_id > first_id").select("doc_id"))
         model = kneser_ney.train(texts.join(broadcast_if_small(copies), "doc_id", "left_anti"))

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairloom.llm.memory import release_if_due
 from pairloom.operators.layout import short_lived_shuffles
 from pairloom.sources.folders import new_folder, scratch_folder, store
 
@@ -57,4 +58,6 @@ def _kept_folder(spark: SparkSession, name: str) -> str:
 
 def _write(table: DataFrame, path: str) -> DataFrame:
     with short_lived_shuffles(table.sparkSession):
-        return store(table, path, compression="zstd")
+        stored = store(table, path, compression="zstd")
+    release_if_due(table.sparkSession)
+    return stored

@@ -109,6 +109,8 @@ def count_grams(texts: DataFrame, shared_families: DataFrame, waves: Waves, stor
         occurrences = map_batches(texts, partial(counter.send_occurrences, wave=wave), PACKETS)
         counted = map_shards(occurrences, partial(_count_shard, n_shards=n_shards), n_tasks)
         store.add(map_shards(counted, partial(_add_up_wave, n_shards=n_shards), n_tasks))
+    counter.shared_families.destroy()
+    counter.crowded_pairs.destroy()
     crowded = map_shards(store.read(_PAIR_PARTS), partial(_add_up_pairs, n_shards=n_shards), n_tasks)
     store.add(map_shards(store.read(_WORD_PARTS).union(crowded), _add_up_words, n_tasks))
     store.discard(_PAIR_PARTS, _WORD_PARTS)

@@ -89,6 +89,11 @@ class WordModel:
     head: Broadcast
     known: Broadcast
 
+    def close(self) -> None:
+        """Free the broadcasts. Scores that are already made stay readable, but the model can make no more."""
+        self.head.destroy()
+        self.known.destroy()
+
 
 def train(
     texts: DataFrame, shared_families: DataFrame, waves: Waves = Waves(), head_entries: int = HEAD_ENTRIES
